@@ -1,0 +1,12 @@
+"""Array expressions for one stock's series."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def dense_array(points: str, length: int, filler: str = "NULL") -> Column:
+    """Lay out an array of ``(slot, x)`` structs, sorted by distinct slots, with ``filler`` in the other slots."""
+    blank = f"double({filler})"
+    gap = f"point.slot - coalesce(get({points}, i - 1).slot, -1) - 1"
+    through_last = f"flatten(transform({points}, (point, i) -> concat(array_repeat({blank}, {gap}), array(point.x))))"
+    return F.expr(f"concat({through_last}, array_repeat({blank}, {length - 1} - element_at({points}, -1).slot))")
