@@ -93,16 +93,14 @@ def _signed_sums(changes: DataFrame) -> DataFrame:
 def _fold(sums: DataFrame, capital: float, rate: float) -> DataFrame:
     """Run through each portfolio's executions in order, taking the directions of the trades as given."""
     steps = F.expr("sort_array(collect_list(struct(day, growth, signed_weight, signed_drifted))) AS steps")
-    fee = f"greatest({double(rate)} * (book.value * step.signed_weight - book.previous * step.signed_drifted), 0D)"
+    last = "element_at(charges, -1)"
+    value = f"({last}.value * step.growth - {last}.fee)"
+    fee = f"greatest({double(rate)} * ({value} * step.signed_weight - {last}.value * step.signed_drifted), 0D)"
+    opening = f"array(struct(-1, {double(capital)}, 0D, 0D))"
     charges = f"""
         aggregate(
             steps,
-            CAST(struct({double(capital)}, 0D, array()) AS STRUCT<value: DOUBLE, previous: DOUBLE,
-                charges: ARRAY<STRUCT<day: INT, value: DOUBLE, previous: DOUBLE, fee: DOUBLE>>>),
-            (book, step) -> struct(
-                book.value * step.growth - {fee} AS value,
-                book.value AS previous,
-                array_append(book.charges,
-                    struct(step.day AS day, book.value AS value, book.previous AS previous, {fee} AS fee)) AS charges),
-            book -> book.charges)"""
-    return sums.groupBy("portfolio_id").agg(steps).selectExpr("portfolio_id", f"inline({charges})")
+            CAST({opening} AS ARRAY<STRUCT<day: INT, value: DOUBLE, previous: DOUBLE, fee: DOUBLE>>),
+            (charges, step) -> array_append(
+                charges, struct(step.day AS day, {value} AS value, {last}.value AS previous, {fee} AS fee)))"""
+    return sums.groupBy("portfolio_id").agg(steps).selectExpr("portfolio_id", f"inline({charges})").where("day >= 0")

@@ -28,8 +28,9 @@ def impute_daily_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which ratios cleaning fills with the date's median, before it removes outliers."""
     market = Market(spark, data_dir)
     panel = cleaning.drop_incomplete(cleaning.pair_fetches(market.bar_fetches("close", "volume"), market.ratio_fetches()))
-    filled = cleaning.fill_with_medians(materialize(panel.select(*PANEL_KEY, *RATIOS)))
-    return filled.withColumnsRenamed({"pe_ttm_median": "pe_median", "pe_ttm_filled": "pe_filled"})
+    return cleaning.fill_with_medians(materialize(panel.select(*PANEL_KEY, *RATIOS))).selectExpr(
+        *PANEL_KEY, *RATIOS, "pe_ttm_median AS pe_median", "pb_median", "pe_ttm_filled AS pe_filled", "pb_filled"
+    )
 
 
 def simple_returns(spark: SparkSession, data_dir: str) -> DataFrame:

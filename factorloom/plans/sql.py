@@ -1,10 +1,12 @@
-"""What jobs return, stated as DuckDB SQL over the market tables, for checking the Spark plans against.
+"""What jobs return, stated as plain DuckDB SQL over the market tables, for checking the Spark plans against.
 
-Each ``.sql`` file under this package is one SELECT. A line ``-- uses: a, b`` names the other files whose
-rows it reads like tables.
+Each ``.sql`` file under this package is one SELECT, written for clarity and not for scale. A line
+``-- uses: a, b`` names other files whose rows it reads like tables. ``${a}`` stands for the whole
+statement of file ``a``, which lets that run over tables that the surrounding SELECT defines.
 """
 
 from pathlib import Path
+from string import Template
 
 _USES = "-- uses:"
 _FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/*.sql"))}
@@ -16,7 +18,7 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """A statement that runs on its own, with everything it uses in a WITH clause."""
+    """A statement that runs on its own, with everything that it uses in a WITH clause."""
     parts: dict[str, str] = {}
     _gather(name, parts)
     tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
@@ -31,4 +33,5 @@ def _gather(name: str, parts: dict[str, str]) -> None:
         if line.startswith(_USES):
             for used in line.removeprefix(_USES).split(","):
                 _gather(used.strip(), parts)
-    parts[name] = text
+    template = Template(text)
+    parts[name] = template.substitute({inner: statement(inner) for inner in template.get_identifiers()})

@@ -97,12 +97,15 @@ def buffered_portfolio(
 
 
 def constrained_portfolio_optimizer(
-    spark: SparkSession, data_dir: str, *, step_days: int = STEP_DAYS, **limits: float
+    spark: SparkSession, data_dir: str, *, step_days: int = STEP_DAYS, limits: Mapping[str, float] | None = None
 ) -> DataFrame:
-    """Choose weights at each rebalance that trade score against risk, within the limits of a ``Mandate``."""
+    """Choose weights at each rebalance that trade score against risk, under position, industry and turnover limits.
+
+    ``limits`` overrides fields of ``optimizer.Mandate``.
+    """
     market = Market(spark, data_dir)
     scored = scoring.composite_scores(calendars.on_rebalance_dates(market.factors(), step_days))
-    return optimizer.optimal_weights(scored, market.table("stock_profile"), optimizer.Mandate(**limits))
+    return optimizer.optimal_weights(scored, market.table("stock_profile"), optimizer.Mandate(**(limits or {})))
 
 
 def parameter_sweep(
