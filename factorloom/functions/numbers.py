@@ -1,5 +1,7 @@
 """Arithmetic and aggregates that give null, not an error or an infinity, where they are undefined."""
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ def double(number: float) -> str:
 
 def finite(number: str) -> Column:
     """Null in place of NaN and the infinities, which Spark would otherwise sort and average."""
-    return F.expr(f"IF(abs({number}) < double('Infinity'), {number}, NULL)")
+    return F.expr(f"nanvl({number} - ({number} - {number}), NULL)")
 
 
 def clipped(number: str, low: str, high: str) -> Column:
@@ -24,7 +26,7 @@ def percent_change(value: str, base: str) -> Column:
     return F.expr(f"IF({base} > 0, ({value} / {base} - 1) * 100, NULL)")
 
 
-def spread(number: str) -> Column:
+def deviation(number: str) -> Column:
     """Aggregate: the sample standard deviation, exactly 0 for equal values and null for a lone one."""
     return F.expr(f"stddev_samp({number}) * IF(min({number}) < max({number}), 1, 0)")
 
@@ -33,3 +35,8 @@ def correlation(x: str, y: str) -> Column:
     """Aggregate: the Pearson correlation of two columns without nulls, null if either is constant."""
     ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
     return clipped(f"IF(min({x}) < max({x}) AND min({y}) < max({y}), {ratio}, NULL)", "-1D", "1D")
+
+
+def array_sum(numbers: str) -> Column:
+    """Aggregate: the sum, element by element, of arrays of one length."""
+    return vector_to_array(Summarizer.sum(array_to_vector(F.expr(numbers))))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factorloom.operators.performance import with_daily_returns
 
 
-def excess_intervals(curves: DataFrame, level: float = 0.95, resamples: int = 2000, min_days: int = 20) -> DataFrame:
+def excess_intervals(curves: DataFrame, level: float = 0.95, resamples: int = 1000, min_days: int = 20) -> DataFrame:
     """A percentile interval around each portfolio's mean daily excess return.
 
     Draws are seeded by the portfolio, so reruns and retried tasks give the same bounds.
@@ -16,8 +16,8 @@ def excess_intervals(curves: DataFrame, level: float = 0.95, resamples: int = 20
     shares = [(1 - level) / 2, (1 + level) / 2]
 
     def interval(seed: int, returns: np.ndarray) -> np.ndarray:
-        draws = np.random.default_rng(seed % 2**64).choice(returns, size=(resamples, len(returns)))
-        return np.percentile(draws.mean(axis=1), np.multiply(shares, 100))
+        draws = np.random.default_rng(seed % 2**64).integers(len(returns), size=(resamples, len(returns)))
+        return np.percentile(returns.take(draws).mean(axis=1), np.multiply(shares, 100))
 
     @F.pandas_udf("array<double>")
     def intervals(seeds: pd.Series, returns: pd.Series) -> pd.Series:

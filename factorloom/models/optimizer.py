@@ -76,7 +76,9 @@ def optimal_weights(scored: DataFrame, profiles: DataFrame, mandate: Mandate = M
     ideal = first_rows(allowed.drop("place"), ["trade_date"], best_first, mandate.lots)
     ideal = materialize(ideal.groupBy("trade_date", "ts_code").agg(F.expr("count(*) AS ideal_lots")))
 
-    shortlist = stocks.join(ideal.select("ts_code"), "ts_code", "left_semi").join(ideal, ["trade_date", "ts_code"], "left")
+    wanted = ideal.groupBy("ts_code").agg(F.expr("min(trade_date) AS wanted_since"))
+    followed = stocks.join(wanted, "ts_code").where("trade_date >= wanted_since")
+    shortlist = followed.join(ideal, ["trade_date", "ts_code"], "left")
     every_date = stocks.select("trade_date").distinct().join(shortlist, "trade_date", "left").fillna(0, ["ideal_lots"])
 
     def follow(rows: pd.DataFrame) -> pd.DataFrame:

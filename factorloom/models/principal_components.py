@@ -1,20 +1,18 @@
 """The strongest common movements of returns.
 
-The matrix of returns has a row per stock and a column per date. It is tall and narrow, so Spark sums its
-date-by-date Gram matrix, whose size does not depend on the market, and the loadings follow from that
+The matrix of returns has a row per stock and a column per date. It is tall and narrow, so the tasks sum
+its date-by-date Gram matrix, whose size does not depend on the market, and the loadings follow from that
 matrix's eigenvectors in one more scan.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from factorloom.functions.arrays import dense_array
-from factorloom.functions.numbers import double
-from factorloom.operators.calendars import join_per_date, market_calendar
+from factorloom.functions.numbers import array_sum
+from factorloom.operators.factors import series_matrix
 from factorloom.sources.scratch import materialize
 
 # A component weaker than this share of the strongest is floating-point noise.
@@ -22,48 +20,52 @@ _NEGLIGIBLE = 1e-6
 _COLUMNS = "component int, ts_code string, singular_value double, explained_share double, loading double"
 
 
-def principal_factors(returns: DataFrame, components: int = 3) -> DataFrame:
-    """Every stock's loading on each leading component. ``returns`` is ``factors.plausible_returns``.
+def principal_factors(series: DataFrame, components: int = 3) -> DataFrame:
+    """Every stock's loading on each leading component. ``series`` is the result of ``factors.return_series``.
 
     Returns are centred per stock, and absent ones count as 0. A component's loadings have length 1 and a
     sum that is not negative.
     """
-    matrix = materialize(_centred_rows(materialize(returns)))
-    entries = [] if matrix.isEmpty() else _loading_expressions(_gram_with_sums(matrix), components)
-    if not entries:
-        return returns.sparkSession.createDataFrame([], _COLUMNS)
-    loadings = matrix.selectExpr("ts_code", f"inline(array({', '.join(entries)}))")
-    return loadings.select("component", "ts_code", "singular_value", "explained_share", "loading")
-
-
-def _centred_rows(returns: DataFrame) -> DataFrame:
-    days = returns.select("trade_date").distinct().count()
-    stocks = (
-        join_per_date(returns, market_calendar(returns))
-        .groupBy("ts_code")
-        .agg(F.expr("avg(simple_return) AS mean"), F.expr("sort_array(collect_list(struct(day, simple_return))) AS days"))
-        .selectExpr("ts_code", "transform(days, d -> struct(d.day AS slot, d.simple_return - mean AS x)) AS points")
-    )
-    return stocks.select("ts_code", dense_array("points", days, filler="0").alias("entries"))
-
-
-def _gram_with_sums(matrix: DataFrame) -> np.ndarray:
-    """The Gram matrix after appending a column of ones, which makes its last row the column sums."""
-    vectors = matrix.select(array_to_vector(F.expr("array_append(entries, 1D)")).alias("vector"))
-    return RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix().toArray()
-
-
-def _loading_expressions(bordered_gram: np.ndarray, components: int) -> list[str]:
-    gram, column_sums = bordered_gram[:-1, :-1], bordered_gram[-1, :-1]
-    squares, vectors = np.linalg.eigh(gram)
-    entries = []
-    for number, square, vector in zip(range(1, components + 1), squares[::-1], vectors.T[::-1]):
-        if square <= _NEGLIGIBLE**2 * squares[-1]:
-            break
-        weights = ", ".join(map(double, vector * np.copysign(square**-0.5, column_sums @ vector)))
-        loading = f"aggregate(zip_with(entries, array({weights}), (x, w) -> x * w), 0D, (total, x) -> total + x)"
-        entries.append(
-            f"struct({number} AS component, {double(square**0.5)} AS singular_value, "
-            f"{double(square / np.trace(gram))} AS explained_share, {loading} AS loading)"
-        )
-    return entries
+    stocks = materialize(series)
+    days = np.sort(stocks.selectExpr("explode(days) AS day").distinct().toArrow()["day"].to_numpy())
+    if len(days) == 0:
+        return series.sparkSession.createDataFrame([], _COLUMNS)
+    gram, column_sums = _gram_and_sums(stocks, days)
+    squares, vectors = (part[..., ::-1][..., :components] for part in np.linalg.eigh(gram))
+    squares = squares[squares > _NEGLIGIBLE**2 * squares[0]]
+    projections = [v * np.copysign(square**-0.5, column_sums @ v) for square, v in zip(squares, vectors.T)]
+    shares = squares / np.trace(gram)
+
+    def loadings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            matrix = _centred(batch, days)
+            for number, projection in enumerate(projections):
+                yield batch[["ts_code"]].assign(
+                    component=number + 1,
+                    singular_value=squares[number] ** 0.5,
+                    explained_share=shares[number],
+                    loading=matrix @ projection,
+                )
+
+    return stocks.mapInPandas(loadings, _COLUMNS)
+
+
+def _centred(stocks: pd.DataFrame, days: np.ndarray) -> np.ndarray:
+    matrix = series_matrix(stocks, days)
+    return np.nan_to_num(matrix - np.nanmean(matrix, axis=1, keepdims=True))
+
+
+def _gram_and_sums(stocks: DataFrame, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The Gram matrix and the column sums. The tasks' shares are added up by Spark, date by date."""
+
+    def shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        share = np.zeros((len(days), len(days) + 1))
+        for batch in batches:
+            matrix = _centred(batch, days)
+            share += np.column_stack([matrix.T @ matrix, matrix.sum(axis=0)])
+        yield pd.DataFrame({"day": days, "share": list(share)})
+
+    parts = stocks.mapInPandas(shares, "day int, share array<double>")
+    rows = parts.groupBy("day").agg(array_sum("share").alias("total")).toArrow().sort_by("day")
+    totals = np.stack(rows["total"].to_numpy())
+    return totals[:, :-1], totals[:, -1]

@@ -14,13 +14,12 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.arrays import dense_array
-from factorloom.operators.ordering import group_limit
+from factorloom.functions.numbers import array_sum
+from factorloom.operators.factors import series_days, series_matrix
+from factorloom.partitioning import group_limit, spread
 from factorloom.sources.scratch import materialize
 
 WINDOW_DAYS = 90
@@ -34,17 +33,17 @@ _TOLERANCE = 1e-11
 _MAX_STEPS = 200
 
 
-def parity_weights(targets: DataFrame, returns: DataFrame) -> DataFrame:
+def parity_weights(targets: DataFrame, series: DataFrame) -> DataFrame:
     """The ``parity_weight`` of every long target with enough recent returns; a basket's sum to 1.
 
-    ``returns`` is the result of ``factors.plausible_returns``.
+    ``targets`` is read several times, and ``series`` is the result of ``factors.return_series``.
     """
-    lines = materialize(targets.where("weight > 0").select(*_BASKET, "ts_code"))
+    lines = targets.where("weight > 0").select(*_BASKET, "ts_code")
     limit = min(_MAX_MATRIX_STOCKS, group_limit(lines.sparkSession))
     sizes = lines.groupBy(*_BASKET).count()
     all_lines, largest = sizes.selectExpr("coalesce(sum(count), 1)", "coalesce(max(count), 0)").first()
     batches = math.ceil(all_lines / _LINES_PER_BATCH)
-    histories = _with_history(lines, returns)
+    histories = _with_history(lines, series)
     if largest <= limit:
         return _solve_in_batches(histories, batches)
     large = materialize(sizes.where(f"count > {limit}").selectExpr(*_BASKET, f"ceil(count / {limit}) AS shards"))
@@ -52,21 +51,25 @@ def parity_weights(targets: DataFrame, returns: DataFrame) -> DataFrame:
     return ordinary.unionByName(_solve_in_shards(histories.join(large, _BASKET)))
 
 
-def _with_history(lines: DataFrame, returns: DataFrame) -> DataFrame:
-    """Add ``history``: the stock's return, or null, on each calendar day of the window ending on the line's date.
+def _with_history(lines: DataFrame, series: DataFrame) -> DataFrame:
+    """Add ``history``: the stock's return, if any, on each calendar day of the window ending on the line's date.
 
     Returns are laid out in overlapping stretches of two windows, so a line needs one equi-join and a slice.
     """
-    stretch, offset = f"floor(unix_date(trade_date) / {WINDOW_DAYS})", f"pmod(unix_date(trade_date), {WINDOW_DAYS})"
-    places = f"stack(2, {stretch}, {offset} + {WINDOW_DAYS}, {stretch} + 1, {offset}) AS (stretch, slot)"
-    stretches = (
-        returns.selectExpr("ts_code", "simple_return AS x", places)
-        .groupBy("ts_code", "stretch")
-        .agg(F.expr("sort_array(collect_list(struct(slot, x))) AS points"))
-        .select("ts_code", "stretch", dense_array("points", 2 * WINDOW_DAYS).alias("days"))
-    )
-    joined = lines.withColumn("stretch", F.expr(stretch)).join(stretches, ["ts_code", "stretch"])
-    return joined.selectExpr(*lines.columns, f"slice(days, {offset} + 2, {WINDOW_DAYS}) AS history")
+    stretches = series.mapInPandas(_stretches, "ts_code string, stretch bigint, returns array<double>")
+    placed = lines.selectExpr("*", f"floor(unix_date(trade_date) / {WINDOW_DAYS}) AS stretch")
+    history = f"slice(returns, pmod(unix_date(trade_date), {WINDOW_DAYS}) + 2, {WINDOW_DAYS}) AS history"
+    return placed.join(stretches.hint("merge"), ["ts_code", "stretch"]).selectExpr(*lines.columns, history)
+
+
+def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        days = series_days(batch)
+        by_day = pd.DataFrame(series_matrix(batch, days), batch["ts_code"], days)
+        for stretch in np.union1d(days // WINDOW_DAYS, days // WINDOW_DAYS + 1):
+            covered = by_day.reindex(columns=range((stretch - 1) * WINDOW_DAYS, (stretch + 1) * WINDOW_DAYS))
+            covered = covered.dropna(how="all")
+            yield pd.DataFrame({"ts_code": covered.index, "stretch": stretch, "returns": list(covered.to_numpy().copy())})
 
 
 def _usable(lines: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
@@ -82,7 +85,7 @@ def _usable(lines: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
 def _solve_in_batches(histories: DataFrame, batches: int) -> DataFrame:
     schema = histories.selectExpr(*_BASKET, "ts_code", "double(NULL) AS parity_weight").schema
     batched = histories.selectExpr("*", f"pmod(xxhash64({', '.join(_BASKET)}), {batches}) AS batch")
-    return batched.groupBy("batch").applyInPandas(_solve_batch, schema)
+    return spread(batched, "batch").groupBy("batch").applyInPandas(_solve_batch, schema)
 
 
 def _solve_batch(batch: pd.DataFrame) -> pd.DataFrame:
@@ -130,7 +133,7 @@ def _basket_returns(lines: DataFrame) -> DataFrame:
     finished = []
     for _ in range(_MAX_STEPS):
         parts = lines.join(searches.select(*_BASKET, "guess"), _BASKET).mapInPandas(_partial_sums, sums_schema)
-        sums = parts.groupBy(*_BASKET).agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
+        sums = parts.groupBy(*_BASKET).agg(array_sum("sums").alias("sums"))
         searches = materialize(searches.join(sums, _BASKET).mapInPandas(_next_guesses, searches.schema))
         finished.append(searches.where("done").select(*_BASKET, "guess"))
         searches = searches.where("NOT done")

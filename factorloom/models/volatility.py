@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 # Alpha and beta are multiples of 1 / _GRID whose sum is below 1.
 _GRID = 50
+_LEVELS = np.arange(_GRID) / _GRID
+_ALPHAS, _BETAS = np.nonzero(np.add.outer(np.arange(_GRID), np.arange(_GRID)) < _GRID)
+_DAYS_PER_LOGARITHM = 24
 _FIELDS = ["long_variance", "alpha", "beta", "loss", "next_vol"]
 
 
@@ -36,19 +39,30 @@ def forecast_volatility(series: DataFrame, min_returns: int = 60) -> DataFrame:
 def _fit(returns: np.ndarray) -> tuple[float, ...]:
     long_variance = np.mean(returns**2)
     squares = returns**2 / long_variance
-    levels = np.arange(_GRID) / _GRID
-    excess = np.zeros((len(returns) + 1, _GRID))
-    for day, square in enumerate(squares):
-        excess[day + 1] = levels * excess[day] + (square - 1)
-
-    alphas, betas = np.nonzero(np.add.outer(np.arange(_GRID), np.arange(_GRID)) < _GRID)
-    # Single precision is ample for choosing among the candidates, and twice as fast.
-    candidates = 1 + levels.astype(np.float32)[alphas, None] * excess[:-1].T.astype(np.float32)[betas]
-    best = np.argmin(_loss(squares.astype(np.float32), candidates))
-    variances = long_variance * (1 + levels[alphas[best]] * excess[:, betas[best]])
-    loss = _loss(returns**2, variances[:-1])
-    return long_variance, levels[alphas[best]], levels[betas[best]], loss, np.sqrt(variances[-1])
-
-
-def _loss(squares: np.ndarray, variances: np.ndarray) -> np.ndarray:
-    return np.mean(squares / variances + np.log(variances), axis=-1)
+    excess = _excess_variances(squares)
+    # Single precision is ample for choosing among the candidates.
+    best = np.argmin(_grid_losses(squares.astype(np.float32), excess[:-1].astype(np.float32)))
+    alpha, beta = _LEVELS[_ALPHAS[best]], _LEVELS[_BETAS[best]]
+    variances = long_variance * (1 + alpha * excess[:, _BETAS[best]])
+    loss = np.mean(returns**2 / variances[:-1] + np.log(variances[:-1]))
+    return long_variance, alpha, beta, loss, np.sqrt(variances[-1])
+
+
+def _excess_variances(squares: np.ndarray) -> np.ndarray:
+    """g, in units of v, for every day and the next, by beta. Each step doubles the days that are summed."""
+    excess = np.append(0, squares - 1)[:, None] * np.ones(_GRID)
+    reach = 1
+    while reach < len(excess):
+        excess[reach:] += _LEVELS**reach * excess[:-reach]
+        reach *= 2
+    return excess
+
+
+def _grid_losses(squares: np.ndarray, excess: np.ndarray) -> np.ndarray:
+    """The summed loss of every pair of parameters, up to a constant. One logarithm serves several days."""
+    alphas, losses = _LEVELS[_ALPHAS].astype(excess.dtype), np.zeros(len(_ALPHAS))
+    for start in range(0, len(squares), _DAYS_PER_LOGARITHM):
+        days = slice(start, start + _DAYS_PER_LOGARITHM)
+        variances = 1 + alphas * excess[days].take(_BETAS, axis=1)
+        losses += squares[days] @ (1 / variances) + np.log(variances.prod(axis=0, dtype=float))
+    return losses

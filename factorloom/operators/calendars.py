@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.defaults import STEP_DAYS
+from factorloom.partitioning import spread
+from factorloom.sources.scratch import materialize
+
+_BOUNDS = ("min(trade_date) AS first_date", "max(trade_date) AS last_date")
 
 
 def join_per_date(rows: DataFrame, per_date: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
@@ -23,11 +27,6 @@ def all_dates(rows: DataFrame, day: str = "trade_date") -> Column:
     return rows.selectExpr(f"{day} AS day").distinct().selectExpr("sort_array(collect_list(day))").scalar()
 
 
-def date_bounds(rows: DataFrame) -> DataFrame:
-    """One row with the table's ``first_date`` and ``last_date``."""
-    return rows.selectExpr("min(trade_date) AS first_date", "max(trade_date) AS last_date")
-
-
 def date_grid(rows: DataFrame, step_days: int = STEP_DAYS) -> DataFrame:
     """The table's first date and every ``step_days``-th calendar day after it, up to its last date."""
     return date_grids(rows, [step_days]).drop("step_days")
@@ -35,9 +34,8 @@ def date_grid(rows: DataFrame, step_days: int = STEP_DAYS) -> DataFrame:
 
 def date_grids(rows: DataFrame, steps: Sequence[int]) -> DataFrame:
     """The ``date_grid`` of each of several steps, told apart by ``step_days``."""
-    if min(steps) < 1:
-        raise ValueError(f"step_days must be positive, not {min(steps)}")
-    bounds = date_bounds(rows).withColumn("step_days", F.explode(F.lit(list(steps))))
+    _require_positive(min(steps))
+    bounds = rows.selectExpr(*_BOUNDS).withColumn("step_days", F.explode(F.lit(list(steps))))
     days = "explode(sequence(unix_date(first_date), unix_date(last_date), step_days)) AS day"
     return bounds.selectExpr("step_days", days).selectExpr("step_days", "date_from_unix_date(day) AS trade_date")
 
@@ -47,16 +45,17 @@ def on_rebalance_dates(factors: DataFrame, step_days: int = STEP_DAYS) -> DataFr
     return join_per_date(factors, date_grid(factors, step_days), "left_semi")
 
 
+def grid_coverage(factors: DataFrame, step_days: int = STEP_DAYS) -> DataFrame:
+    """Every date of the table's grid with the number of its rows as ``candidates``, which may be 0."""
+    counts = materialize(factors.groupBy("trade_date").agg(F.expr("count(*) AS candidates")))
+    return join_per_date(date_grid(counts, step_days), counts, "left").fillna(0, ["candidates"])
+
+
 def rebalance_calendar(factors: DataFrame, step_days: int = STEP_DAYS) -> DataFrame:
     """The grid dates that have rows, numbered as ``period``. One without rows is skipped, not moved."""
-    if step_days < 1:
-        raise ValueError(f"step_days must be positive, not {step_days}")
+    _require_positive(step_days)
     counts = factors.groupBy("trade_date").agg(F.expr("count(*) AS candidates"))
-    dates = counts.selectExpr(
-        "sort_array(collect_list(struct(trade_date, candidates))) AS dates",
-        "min(trade_date) AS first_date",
-        "max(trade_date) AS last_date",
-    )
+    dates = counts.selectExpr("sort_array(collect_list(struct(trade_date, candidates))) AS dates", *_BOUNDS)
     on_grid = f"filter(dates, d -> datediff(d.trade_date, first_date) % {step_days} = 0)"
     return dates.selectExpr(f"posexplode({on_grid}) AS (i, d)", "first_date", "last_date").selectExpr(
         "d.trade_date", "i + 1 AS period", "d.candidates", "first_date", "last_date"
@@ -78,7 +77,7 @@ def carry_forward(rows: DataFrame, calendar: DataFrame, key: str) -> DataFrame:
     adds ``day``, and ``source_date`` for the date that a row was carried from.
     """
     until = F.coalesce(F.lead("day").over(Window.partitionBy(key).orderBy("day")) - 1, F.col("last_day"))
-    spans = join_per_date(rows, calendar).withColumn("_until", until)
+    spans = spread(join_per_date(rows, calendar), key).withColumn("_until", until)
     carried = [f"`{name}`" for name in rows.columns if name != "trade_date"]
     daily = spans.selectExpr(*carried, "trade_date AS source_date", "explode(sequence(day, _until)) AS day")
     return daily.join(F.broadcast(calendar.select("day", "trade_date")), "day")
@@ -98,3 +97,8 @@ def as_of(dates: DataFrame, history: DataFrame, columns: Sequence[str]) -> DataF
         .where("_asked")
         .drop("_asked")
     )
+
+
+def _require_positive(step_days: int) -> None:
+    if step_days < 1:
+        raise ValueError(f"step_days must be positive, not {step_days}")

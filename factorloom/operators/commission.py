@@ -82,12 +82,16 @@ def _weight_changes(evaluation: Evaluation) -> DataFrame:
 
 def _signed_sums(changes: DataFrame) -> DataFrame:
     direction = "IF(value * weight >= previous * drifted, 1, -1)"
-    return changes.groupBy(*EXECUTION_KEY, "value", "previous", "fee").agg(
+    # Grouped by the bare keys, this would reuse the preceding join's partitioning and so keep Spark from
+    # splitting a huge basket in that join.
+    execution = F.struct(*EXECUTION_KEY, "value", "previous", "fee").alias("execution")
+    sums = changes.groupBy(execution).agg(
         F.expr(f"sum({direction} * weight) AS signed_weight"),
         F.expr(f"sum({direction} * drifted) AS signed_drifted"),
         F.expr("1 + sum(gained) AS growth"),
         F.expr("sum(abs(weight) + abs(drifted)) AS exposure"),
     )
+    return sums.selectExpr("execution.*", "* EXCEPT (execution)")
 
 
 def _fold(sums: DataFrame, capital: float, rate: float) -> DataFrame:

@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.operators.ordering import group_limit
+from factorloom.operators.factors import series_days, series_matrix
+from factorloom.partitioning import group_limit, spread
 from factorloom.sources.scratch import materialize
 
 MIN_COMMON_DAYS = 120
@@ -84,16 +85,7 @@ def _pairs_within(stocks: DataFrame, group: str, min_correlation: float, min_day
         return _compare_blocks(tile, first, second, min_correlation, min_days).assign(**{group: name})
 
     columns = f"{_PAIR_COLUMNS}, {group} {dict(stocks.dtypes)[group]}"
-    return tiles.groupBy(group, "first", "second").applyInPandas(compare, columns)
-
-
-def _as_matrix(stocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The days that occur, and a matrix with a row per stock that is NaN where it has no return."""
-    days, columns = np.unique(np.concatenate(stocks["days"].to_numpy()), return_inverse=True)
-    matrix = np.full((len(stocks), len(days)), np.nan)
-    rows = np.repeat(np.arange(len(stocks)), stocks["days"].map(len))
-    matrix[rows, columns] = np.concatenate(stocks["returns"].to_numpy())
-    return days, matrix
+    return spread(tiles, group, "first", "second").groupBy(group, "first", "second").applyInPandas(compare, columns)
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -103,7 +95,8 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 
 def _buckets(stocks: pd.DataFrame, bits: int, repeats: int) -> np.ndarray:
-    days, matrix = _as_matrix(stocks)
+    days = series_days(stocks)
+    matrix = series_matrix(stocks, days)
     # Seeding by day gives every task the same projections without sending them around.
     projections = np.array([np.random.default_rng(int(day) % 2**32).standard_normal(repeats * bits) for day in days])
     signs = (_unit_rows(matrix) @ projections > 0).reshape(len(stocks), repeats, bits)
@@ -112,7 +105,7 @@ def _buckets(stocks: pd.DataFrame, bits: int, repeats: int) -> np.ndarray:
 
 def _compare_blocks(tile: pd.DataFrame, first: int, second: int, min_correlation: float, min_days: int) -> pd.DataFrame:
     tile = tile.sort_values("ts_code")
-    _, matrix = _as_matrix(tile)
+    matrix = series_matrix(tile, series_days(tile))
     left, right = (np.flatnonzero(tile["block"] == block) for block in (first, second))
     likely = _screen(matrix[left], matrix[right], min_correlation, min_days)
     rows, columns = np.nonzero(np.triu(likely, 1) if first == second else likely)

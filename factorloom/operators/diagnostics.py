@@ -10,7 +10,8 @@ from factorloom.defaults import FACTORS, STEP_DAYS
 from factorloom.functions.numbers import correlation
 from factorloom.operators.calendars import join_per_date, rebalance_calendar
 from factorloom.operators.factors import BY_STOCK, FORWARD_HORIZONS
-from factorloom.operators.ordering import groups_fit, with_positions, with_ranks
+from factorloom.operators.ordering import with_positions, with_ranks
+from factorloom.partitioning import groups_fit
 from factorloom.schemas import PANEL_KEY
 
 _MIN_STOCKS = 3
@@ -23,7 +24,7 @@ def rank_ic(rows: DataFrame, factors: Sequence[str] = FACTORS, horizons: Sequenc
     group = ["trade_date", "horizon"]
     sliced = not groups_fit(rows, ["trade_date"])
     numbers = [*factors, *(f"forward_{h}" for h in horizons)]
-    rounded = rows.selectExpr(*PANEL_KEY, *(f"round({name}, {_RANK_DECIMALS}) AS {name}" for name in numbers))
+    rounded = rows.selectExpr(*PANEL_KEY, *(f"rint({name} * 1e{_RANK_DECIMALS}) AS {name}" for name in numbers))
     outcomes = ", ".join(f"{h}, forward_{h}" for h in horizons)
     pairs = rounded.selectExpr(*PANEL_KEY, *factors, f"stack({len(horizons)}, {outcomes}) AS (horizon, outcome)")
     ranks = pairs.where("outcome IS NOT NULL")

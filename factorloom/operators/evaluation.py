@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from factorloom.defaults import CAPITAL, CURVE_BASE
 from factorloom.functions.numbers import double
 from factorloom.operators.calendars import carry_forward, market_calendar
+from factorloom.partitioning import spread
 from factorloom.schemas import PANEL_KEY
 from factorloom.sources.scratch import materialize
 
@@ -25,6 +26,11 @@ BY_PORTFOLIO = "PARTITION BY portfolio_id ORDER BY day"
 EXECUTION_KEY = ["portfolio_id", "day"]
 
 
+def of_targeted_stocks(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """The rows of the stocks that any basket names."""
+    return rows.join(targets.select("ts_code").distinct(), "ts_code", "left_semi")
+
+
 def carry_forward_prices(clean: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every stock's last close, as ``mark``, on each market date from its first price onward."""
     prices = clean.where("close > 0").selectExpr(*PANEL_KEY, "close AS mark")
@@ -37,25 +43,17 @@ def carry_forward_prices(clean: DataFrame, benchmark: DataFrame) -> DataFrame:
 class Evaluation:
     """The accounts of many portfolios. Tables that several reports share are computed once, on first use.
 
-    ``targets`` has one ``weight`` per ``portfolio_id``, ``ts_code`` and signal ``trade_date``. ``clean``
-    supplies ``open`` and ``close``, and ``benchmark`` one ``close`` per date. The ids in ``portfolios`` are
-    evaluated even if they have no targets.
+    ``targets`` has one ``weight`` per ``portfolio_id``, ``ts_code`` and signal ``trade_date``, and is read
+    several times. A row with nothing but an id makes a portfolio known that may have no targets. ``clean``
+    supplies ``open`` and ``close``, and ``benchmark`` one ``close`` per date.
 
     A portfolio's calendar holds the dates on which the benchmark or any stock that it ever targets has a
     price, from the day by which all of them have begun. Baskets dated off that calendar never execute.
     Targets without any price stay in cash. Weights are not rescaled, so they may be short or leveraged.
     """
 
-    def __init__(
-        self,
-        targets: DataFrame,
-        clean: DataFrame,
-        benchmark: DataFrame,
-        capital: float = CAPITAL,
-        portfolios: DataFrame | None = None,
-    ):
-        lines = targets.select("portfolio_id", *PANEL_KEY, "weight")
-        self.targets = materialize(lines if portfolios is None else lines.unionByName(portfolios, allowMissingColumns=True))
+    def __init__(self, targets: DataFrame, clean: DataFrame, benchmark: DataFrame, capital: float = CAPITAL):
+        self.targets = targets
         self.capital = float(capital)
         self._clean = clean
         self._benchmark = benchmark
@@ -66,11 +64,8 @@ class Evaluation:
     ) -> "Evaluation":
         """The evaluation of a single portfolio, whose holdings need no ``portfolio_id``."""
         only = holdings.sparkSession.sql("SELECT 0 AS portfolio_id")
-        return cls(holdings.selectExpr("0 AS portfolio_id", "*"), clean, benchmark, capital, only)
-
-    def prices(self) -> DataFrame:
-        """The clean rows with a positive close of the stocks that any portfolio targets."""
-        return self._clean.where("close > 0").join(self.targets.select("ts_code").distinct(), "ts_code", "left_semi")
+        targets = holdings.selectExpr("0 AS portfolio_id", *PANEL_KEY, "weight")
+        return cls(materialize(targets.unionByName(only, allowMissingColumns=True)), clean, benchmark, capital)
 
     @cached_property
     def _series(self) -> DataFrame:
@@ -79,11 +74,12 @@ class Evaluation:
         Arrays let a target fetch the prices of its whole holding period in one join, instead of one join
         row per day. The benchmark is the row without a code.
         """
-        stocks = self.prices().selectExpr(*PANEL_KEY, "IF(open > 0, open, NULL) AS open", "close")
+        prices = of_targeted_stocks(self._clean.where("close > 0"), self.targets)
+        stocks = prices.selectExpr(*PANEL_KEY, "IF(open > 0, open, NULL) AS open", "close")
         index = self._benchmark.where("close IS NOT NULL").select("trade_date", "close")
-        quotes = materialize(stocks.unionByName(index, allowMissingColumns=True))
+        quotes = stocks.unionByName(index, allowMissingColumns=True)
         entry = "struct(day, trade_date, close, open, source_date = trade_date AS is_fresh)"
-        daily = carry_forward(quotes, market_calendar(quotes), "ts_code")
+        daily = carry_forward(quotes, market_calendar(self._clean, index), "ts_code")
         series = daily.groupBy("ts_code").agg(F.expr(f"sort_array(collect_list({entry})) AS days"))
         return materialize(
             series.selectExpr(
@@ -108,18 +104,21 @@ class Evaluation:
         stocks = self._series.withColumn("usual_days", self._of_benchmark("priced_days")).selectExpr(
             "ts_code", "first_day", "array_except(priced_days, usual_days) AS extra_days"
         )
-        portfolios = (
+        baskets = (
             self.targets.join(stocks, "ts_code", "left")
             .selectExpr("portfolio_id", "trade_date", "first_day", "explode_outer(extra_days) AS extra_day")
+            .groupBy("portfolio_id", "trade_date")
+            .agg(F.expr("max(first_day) AS start_day"), F.expr("collect_set(extra_day) AS extra_days"))
+        )
+        days = (
+            spread(baskets, "portfolio_id")
             .groupBy("portfolio_id")
             .agg(
-                F.expr("coalesce(max(first_day), 0) AS start_day"),
-                F.expr("collect_set(extra_day) AS extra_days"),
-                F.expr("collect_set(trade_date) AS signals"),
+                F.expr("coalesce(max(start_day), 0) AS start_day"),
+                F.expr("array_distinct(flatten(collect_set(extra_days))) AS extra_days"),
+                F.expr("collect_list(trade_date) AS signals"),
             )
-        )
-        days = (
-            portfolios.withColumn("benchmark_days", self._of_benchmark("benchmark_days"))
+            .withColumn("benchmark_days", self._of_benchmark("benchmark_days"))
             .selectExpr("portfolio_id", "start_day", "extra_days", "signals", "inline(benchmark_days)")
             .where("day >= start_day AND (is_fresh OR array_contains(extra_days, day))")
             .selectExpr(

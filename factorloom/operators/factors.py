@@ -6,12 +6,16 @@ partitioning and order, so any number of factors costs one shuffle and one sort.
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from factorloom.defaults import FACTORS, LOOKBACK, RETURN_LIMIT
 from factorloom.functions.numbers import double
+from factorloom.operators import rolling
 from factorloom.operators.ordering import with_neighbours
+from factorloom.partitioning import spread
 from factorloom.schemas import PANEL_KEY
 
 FORWARD_HORIZONS = (1, 5, 10, 20)
@@ -39,7 +43,7 @@ def low_vol(lookback: int = LOOKBACK, order: WindowSpec | None = None) -> Column
 
 def with_returns(clean: DataFrame) -> DataFrame:
     """Add ``simple_return`` since the stock's previous row, and that row's ``previous_date``."""
-    return clean.selectExpr(
+    return spread(clean, "ts_code").selectExpr(
         "*",
         f"lag(trade_date) OVER ({BY_STOCK}) AS previous_date",
         f"try_divide(close, lag(close) OVER ({BY_STOCK})) - 1 AS simple_return",
@@ -53,22 +57,33 @@ def with_forward_returns(clean: DataFrame, horizons: Sequence[int] = FORWARD_HOR
         later = f"lead(IF(close > 0, close, NULL), {rows_ahead}) OVER ({BY_STOCK})"
         columns.append(f"IF(close > 0, {later} / close - 1, NULL) AS forward_{rows_ahead}")
         columns.append(f"lead(trade_date, {rows_ahead}) OVER ({BY_STOCK}) AS forward_{rows_ahead}_date")
-    return clean.selectExpr("*", *columns)
-
-
-def plausible_returns(clean: DataFrame, limit: float = RETURN_LIMIT) -> DataFrame:
-    """The returns of at most ``limit`` either way. Larger ones are mostly bad prices."""
-    returns = with_returns(clean).select(*PANEL_KEY, "simple_return")
-    return returns.where(f"abs(simple_return) <= {double(limit)}")
+    return spread(clean, "ts_code").selectExpr("*", *columns)
 
 
 def return_series(clean: DataFrame, limit: float = RETURN_LIMIT) -> DataFrame:
-    """One row per stock, with its ``plausible_returns`` and their ``days`` since 1970 as arrays in date order."""
+    """One row per stock, with its ``returns`` and their ``days`` since 1970 as arrays in date order.
+
+    Returns beyond ``limit`` either way are mostly bad prices, and are left out.
+    """
+    plausible = with_returns(clean).where(f"abs(simple_return) <= {double(limit)}")
     points = F.expr("sort_array(collect_list(struct(unix_date(trade_date) AS day, simple_return))) AS points")
-    series = plausible_returns(clean, limit).groupBy("ts_code").agg(points)
+    series = plausible.groupBy("ts_code").agg(points)
     return series.selectExpr("ts_code", "points.day AS days", "points.simple_return AS returns")
 
 
+def series_matrix(series: pd.DataFrame, days: np.ndarray) -> np.ndarray:
+    """A batch of ``return_series`` as a matrix with a column for each of the sorted ``days``; NaN where absent."""
+    matrix = np.full((len(series), len(days)), np.nan)
+    rows = np.repeat(np.arange(len(series)), series["days"].map(len))
+    matrix[rows, np.searchsorted(days, np.concatenate(series["days"].tolist()))] = np.concatenate(series["returns"].tolist())
+    return matrix
+
+
+def series_days(series: pd.DataFrame) -> np.ndarray:
+    """The sorted days that occur in a batch of ``return_series``."""
+    return np.unique(np.concatenate(series["days"].tolist()))
+
+
 def factor_table(
     clean: DataFrame, lookback: int = LOOKBACK, volatility_scope: str = "stock", keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -99,12 +114,18 @@ def factor_table(
 
 def factor_library(clean: DataFrame, horizons: Sequence[int] = LIBRARY_HORIZONS) -> DataFrame:
     """Momentum and low volatility at every horizon for which a row has enough earlier rows."""
-    entries = [
-        F.struct(F.lit(h).alias("horizon"), momentum(h).alias("momentum"), low_vol(h).alias("low_vol")) for h in horizons
-    ]
-    earlier_rows = F.expr(f"row_number() OVER ({BY_STOCK}) - 1")
-    rows = with_returns(clean).withColumns({"entries": F.array(*entries), "earlier_rows": earlier_rows})
-    long = rows.selectExpr(*PANEL_KEY, "earlier_rows", "inline(entries)")
+    entries = ", ".join(
+        f"{h}, momentum_{h}, 0 - sqrt({rolling.scatter('r', 'r', h)} / {h - 1})" for h in horizons
+    )
+    returns = with_returns(clean).select(
+        *PANEL_KEY,
+        F.expr("simple_return AS r"),
+        F.expr(f"row_number() OVER ({BY_STOCK}) - 1 AS earlier_rows"),
+        *(momentum(h).alias(f"momentum_{h}") for h in horizons),
+    )
+    long = rolling.with_moments(returns, ["r"], horizons, BY_STOCK).selectExpr(
+        *PANEL_KEY, "earlier_rows", f"stack({len(horizons)}, {entries}) AS (horizon, momentum, low_vol)"
+    )
     return long.where("earlier_rows >= horizon").drop("earlier_rows")
 
 

@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import finite
 from factorloom.functions.text import padded_code
-from factorloom.operators.ordering import groups_fit, with_neighbours
+from factorloom.operators.ordering import with_neighbours
+from factorloom.partitioning import groups_fit
 from factorloom.schemas import BAR_MEASURES, FETCH_ORDER, PANEL_KEY, RATIOS
 
 _MEASURES = f"struct({', '.join(BAR_MEASURES)})"
 
 
+def without_unknowns(rows: DataFrame) -> DataFrame:
+    """Turn NaN and the infinities into null in every column."""
+    return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
+
+
 def normalize(rows: DataFrame) -> DataFrame:
-    """Pad stock codes, and turn NaN and the infinities into null. Every operator expects such rows."""
-    numbers = {name: finite(name) for name, kind in rows.dtypes if kind == "double"}
+    """Rows ``without_unknowns`` and with padded stock codes, as every other operator expects them."""
     codes = {name: padded_code(name) for name in ("ts_code", "code") if name in rows.columns}
-    return rows.withColumns(numbers | codes)
+    return without_unknowns(rows).withColumns(codes)
 
 
 def latest(rows: DataFrame, keys: Sequence[str] = PANEL_KEY, order: Sequence[str] = FETCH_ORDER) -> DataFrame:

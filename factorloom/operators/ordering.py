@@ -1,6 +1,6 @@
 """Positions, ranks and neighbours within groups of any size.
 
-A window sends a whole group to one task. That is fine while ``groups_fit`` holds. Beyond it, the rows
+A window sends a whole group to one task. That is fine while the ``groups_fit``. Beyond it, the rows
 are range-partitioned, which cuts a large group into ordered slices, and a row's position is its place
 in its slice plus the sizes of the slices before it. Both ways give the same result.
 
@@ -9,27 +9,15 @@ Throughout, ``keys`` must hold no nulls, and ``order`` must tell any two rows of
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from factorloom.partitioning import group_limit
 from factorloom.sources.scratch import materialize
 
-GROUP_LIMIT_SETTING = "spark.factorloom.maxGroupRows"
-_DEFAULT_GROUP_LIMIT = 250_000
-
 Order = Sequence[str | Column]
 
 
-def group_limit(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is asked to handle."""
-    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
-
-
-def groups_fit(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether every group is within ``group_limit``. Runs one counting job over the key columns."""
-    return rows.groupBy(*keys).count().where(f"count > {group_limit(rows.sparkSession)}").isEmpty()
-
-
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 as ``place``.
 

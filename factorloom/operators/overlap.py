@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import double
-from factorloom.operators.ordering import groups_fit, with_positions
+from factorloom.operators.ordering import with_positions
+from factorloom.partitioning import groups_fit, salted_join
 from factorloom.sources.scratch import materialize
 
 # Keeps floating-point error from raising a bound that is a whole number.
 _SLACK = 1e-9
-_SALTS = 16
 
 
 def similar_portfolios(targets: DataFrame, min_overlap: float = 0.5) -> DataFrame:
@@ -62,7 +62,7 @@ def _candidates(ordered: DataFrame, min_overlap: float) -> DataFrame:
         "ts_code", "set_id AS large", "group_rows AS large_size", "remaining AS large_remaining"
     )
     return (
-        _spread_join(larger, smaller, "ts_code", "large")
+        salted_join(larger, smaller, "ts_code", "large")
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(f"least(small_remaining, large_remaining) >= {both} * (small_size + large_size)")
         .selectExpr("small", "large", "small_size + large_size AS sizes")
@@ -85,7 +85,7 @@ def _verified(candidates: DataFrame, ordered: DataFrame, min_overlap: float) ->
 def _expanded(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
     """Turn pairs of sets into the pairs of portfolios that own them."""
     half = set_pairs.join(owners.selectExpr("set_id AS small", "portfolio_id AS one"), "small")
-    pairs = _spread_join(half, owners.selectExpr("set_id AS large", "portfolio_id AS other"), "large", "one")
+    pairs = salted_join(half, owners.selectExpr("set_id AS large", "portfolio_id AS other"), "large", "one")
     return pairs.where("small != large OR one < other").selectExpr(
         "least(one, other) AS portfolio_a",
         "greatest(one, other) AS portfolio_b",
@@ -93,10 +93,3 @@ def _expanded(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
         "all_stocks",
         "shared_stocks / all_stocks AS overlap",
     )
-
-
-def _spread_join(left: DataFrame, right: DataFrame, key: str, salt_by: str) -> DataFrame:
-    """A salted many-to-many join. Spark splits keys with much input, but not those with much output."""
-    salted = left.selectExpr("*", f"pmod(hash({salt_by}), {_SALTS}) AS salt")
-    copies = right.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
-    return salted.join(copies, [key, "salt"]).drop("salt")

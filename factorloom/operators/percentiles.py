@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import double
 from factorloom.operators.calendars import join_per_date
-from factorloom.operators.ordering import group_limit, groups_fit
+from factorloom.partitioning import group_limit, groups_fit
 from factorloom.sources.scratch import materialize
 
 _BINS = 1024

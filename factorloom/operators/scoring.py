@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.defaults import FACTORS
-from factorloom.functions.numbers import clipped, double, spread
+from factorloom.functions.numbers import clipped, deviation, double
 from factorloom.operators.calendars import join_per_date
 from factorloom.operators.percentiles import percentiles_by_date
 from factorloom.sources.scratch import materialize
@@ -24,7 +24,7 @@ def standardize(rows: DataFrame, factors: Sequence[str] = FACTORS, within: Seque
     """
     moments = [F.expr("count(*) AS peers")]
     for name in factors:
-        moments += [F.expr(f"avg({name}) AS _{name}_mean"), spread(name).alias(f"_{name}_spread")]
+        moments += [F.expr(f"avg({name}) AS _{name}_mean"), deviation(name).alias(f"_{name}_spread")]
     groups = rows.groupBy("trade_date", *within).agg(*moments)
     if within:
         # Nothing bounds the number of such groups, so Spark chooses the join by their written size.

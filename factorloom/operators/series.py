@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factorloom.defaults import CURVE_BASE
 from factorloom.functions.numbers import double
+from factorloom.operators import rolling
 from factorloom.operators.calendars import carry_forward, join_per_date, market_calendar
 from factorloom.operators.factors import BY_STOCK, with_returns
 from factorloom.schemas import PANEL_KEY
@@ -22,22 +23,15 @@ def rolling_beta(clean: DataFrame, benchmark: DataFrame, window: int = 60) -> Da
     steps = with_returns(rows).selectExpr(
         *PANEL_KEY, "simple_return AS r", f"level / lag(level) OVER ({BY_STOCK}) - 1 AS b"
     )
-    recent = f"OVER ({BY_STOCK} ROWS {window - 1} PRECEDING)"
-    moments = steps.where("r IS NOT NULL AND b IS NOT NULL").selectExpr(
-        *PANEL_KEY,
-        f"row_number() OVER ({BY_STOCK}) AS steps",
-        f"sum(r) {recent} / {window} AS r_mean",
-        f"sum(b) {recent} / {window} AS b_mean",
-        f"var_pop(r) {recent} AS r_variance",
-        f"var_pop(b) {recent} AS b_variance",
-        f"covar_pop(r, b) {recent} AS covariance",
-    )
-    fits = moments.where(f"steps >= {window}").selectExpr("*", "try_divide(covariance, b_variance) AS beta")
+    moments = rolling.with_moments(steps.where("r IS NOT NULL AND b IS NOT NULL"), ["r", "b"], [window], BY_STOCK)
+    r_mean, b_mean = (rolling.mean(name, window) for name in "rb")
+    rr, rb, bb = (rolling.scatter(*pair, window) for pair in ("rr", "rb", "bb"))
+    fits = moments.where(f"{r_mean} IS NOT NULL").selectExpr("*", f"try_divide({rb}, {bb}) AS beta")
     return fits.selectExpr(
         *PANEL_KEY,
         "beta",
-        "r_mean - beta * b_mean AS alpha",
-        f"sqrt(abs(r_variance - beta * covariance) * {window} / {window - 2}) AS residual_vol",
+        f"{r_mean} - beta * {b_mean} AS alpha",
+        f"sqrt(abs({rr} - beta * {rb}) / {window - 2}) AS residual_vol",
     )
 
 

@@ -16,8 +16,8 @@ def current_members(snapshots: DataFrame) -> DataFrame:
     ``selection.point_in_time_portfolio`` for the unbiased way.
     """
     newest = snapshots.groupBy("index_code").agg(F.expr("max(snapshot_date) AS snapshot_date"))
-    listed = snapshots.join(newest, ["index_code", "snapshot_date"], "left_semi")
-    return listed.groupBy("index_code", "code", "snapshot_date").agg(F.expr("min(list_pos) AS list_pos"))
+    listed = snapshots.groupBy("index_code", "code", "snapshot_date").agg(F.expr("min(list_pos) AS list_pos"))
+    return listed.join(newest, ["index_code", "snapshot_date"], "left_semi").select(*listed.columns)
 
 
 def first_members(members: DataFrame, n: int = QUICK_RUN_MEMBERS) -> DataFrame:

@@ -80,4 +80,4 @@ def correlation_clusters(spark: SparkSession, data_dir: str, *, min_correlation:
 
 def principal_risk_factors(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
     """Extract the strongest common movements of returns, and every stock's loading on them."""
-    return principal_components.principal_factors(factors.plausible_returns(Market(spark, data_dir).clean()), count)
+    return principal_components.principal_factors(factors.return_series(Market(spark, data_dir).clean()), count)

@@ -68,8 +68,9 @@ def incremental_factor_refresh(
     is_new = f"fetched_at >= TIMESTAMP_NTZ '{cutoff}'"
 
     def apply(condition: str) -> DataFrame:
+        fetched = (market.table(name).where(condition) for name in ("stock_daily", "valuation"))
         with scratch_scope(spark), store.update():
-            handlers.update_factors(store, *(market.table(name).where(condition) for name in ("stock_daily", "valuation")))
+            handlers.update_factors(store, *fetched, measures=BAR_MEASURES)
         return store.read("factors")
 
     before = store.read("factors") if store.partitions("current") else apply(f"NOT ({is_new})")

@@ -9,8 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.defaults import BENCHMARK, END_DATE, INDEX_CODE, QUICK_RUN_MEMBERS, START_DATE
-from factorloom.functions.numbers import finite
-from factorloom.operators import bars, universe
+from factorloom.operators import bars, fetches, universe
 from factorloom.plans import stages
 from factorloom.plans.market import Market
 from factorloom.schemas import BAR_MEASURES, PANEL_KEY
@@ -131,5 +130,5 @@ def ingest_all(
 
 def bars_csv_round_trip(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Hand every fetched bar over as CSV under the provider's headers, and read it back without loss."""
-    fetched = Market(spark, data_dir).table("stock_daily").withColumns({name: finite(name) for name in BAR_MEASURES})
+    fetched = fetches.without_unknowns(Market(spark, data_dir).table("stock_daily"))
     return OutputFolder(spark, output_dir).publish("stock_daily", fetched).select(*PANEL_KEY, *BAR_MEASURES)

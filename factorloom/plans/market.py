@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.concurrency import together
 from factorloom.defaults import BENCHMARK, CAPITAL, INDEX_CODE
 from factorloom.operators import baskets, cleaning, factors, fetches, scoring, universe
 from factorloom.operators.evaluation import Evaluation
@@ -72,4 +73,5 @@ class Market:
 
     def evaluation(self, capital: float = CAPITAL) -> Evaluation:
         """The accounts of all handed-in portfolios."""
-        return Evaluation(self.targets(), self.clean("open"), self.benchmark(), capital)
+        targets, clean = together(self.spark, lambda: materialize(self.targets()), lambda: self.clean("open"))
+        return Evaluation(targets, clean, self.benchmark(), capital)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.concurrency import together
 from factorloom.defaults import CAPITAL, COMMISSION
 from factorloom.models import bootstrap, risk_parity
 from factorloom.operators import baskets, commission, factors, overlap, performance
@@ -24,6 +25,12 @@ def evaluation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return Market(spark, data_dir).evaluation().windows()
 
 
+def evaluation_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out each portfolio's dates, with the benchmark's last close and the basket that executes on them."""
+    timeline = Market(spark, data_dir).evaluation().timeline
+    return timeline.select("portfolio_id", "trade_date", "benchmark_close", "signal_date")
+
+
 def execution_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the date and price at which each target trades: the next open after its signal."""
     legs = Market(spark, data_dir).evaluation().legs()
@@ -93,13 +100,14 @@ def profit_attribution(spark: SparkSession, data_dir: str, *, capital: float = C
 def portfolio_factor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strongly each basket leans towards value, momentum and low volatility."""
     market = Market(spark, data_dir)
-    return baskets.factor_exposure(materialize(market.targets()), market.scores())
+    return baskets.factor_exposure(*together(spark, lambda: materialize(market.targets()), market.scores))
 
 
 def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reweight every basket so that each of its stocks adds the same amount of risk."""
     market = Market(spark, data_dir)
-    return risk_parity.parity_weights(market.targets(), factors.plausible_returns(market.clean()))
+    targets, clean = together(spark, lambda: materialize(market.targets()), market.clean)
+    return risk_parity.parity_weights(targets, factors.return_series(clean))
 
 
 def portfolio_overlap(spark: SparkSession, data_dir: str, *, min_overlap: float = 0.5) -> DataFrame:

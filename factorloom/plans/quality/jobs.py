@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.defaults import BENCHMARK
 from factorloom.models import anomalies
-from factorloom.operators import bars, cleaning
+from factorloom.operators import bars, cleaning, factors, selection
 from factorloom.plans.market import Market
 from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import OutputFolder
@@ -18,6 +18,24 @@ def cleaning_rejects(spark: SparkSession, data_dir: str, *, output_dir: str | No
     return OutputFolder(spark, output_dir, "parquet").publish("cleaning_rejects", rejected)
 
 
+def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows, dates and stocks that are left after each step from fetched bars to holdings."""
+    market = Market(spark, data_dir)
+    fetched = market.bar_fetches("close", "volume")
+    current = materialize(cleaning.current_sides(cleaning.side_by_side(fetched, market.ratio_fetches())))
+    clean = cleaning.clean(cleaning.paired(current), is_stored=True)
+    table = materialize(factors.factor_table(clean))
+    steps = {
+        "fetched": fetched,
+        "current": current.where("bar IS NOT NULL"),
+        "paired": cleaning.paired(current),
+        "clean": clean,
+        "factors": table,
+        "holdings": selection.build_portfolio(table),
+    }
+    return bars.describe_tables(steps).withColumnRenamed("name", "step")
+
+
 def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every current bar that is impossible or incomplete, once for each rule that it breaks."""
     measures = ("open", "high", "low", "close", "volume", "amount", "turnover")

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.defaults import CAPITAL, END_DATE, FACTORS, INDEX_CODE, LOOKBACK, START_DATE, STEP_DAYS, TOP_N
-from factorloom.operators import bars, calendars, cleaning, evaluation, factors, performance, selection
+from factorloom.operators import bars, calendars, cleaning, evaluation, factors, performance, scoring, selection
 from factorloom.plans import stages
 from factorloom.plans.market import Market
 from factorloom.schemas import PANEL_KEY, RATIOS
@@ -67,6 +67,17 @@ def rebalance_dates(spark: SparkSession, data_dir: str, *, step_days: int = STEP
     return calendars.rebalance_calendar(selection.require_factors(Market(spark, data_dir).factors()), step_days)
 
 
+def date_grid(spark: SparkSession, data_dir: str, *, step_days: int = STEP_DAYS) -> DataFrame:
+    """List every planned rebalance with its number of candidates, which shows those lost to closed days."""
+    return calendars.grid_coverage(factors.factor_table(Market(spark, data_dir).clean()), step_days)
+
+
+def rebalance_candidates(spark: SparkSession, data_dir: str, *, step_days: int = STEP_DAYS) -> DataFrame:
+    """Show the factors and the score of every stock that competed on a rebalance date, to explain the picks."""
+    scored = scoring.composite_scores(calendars.on_rebalance_dates(Market(spark, data_dir).factors(), step_days))
+    return scored.select("trade_date", "ts_code", *FACTORS, "composite_score")
+
+
 def build_portfolio(
     spark: SparkSession, data_dir: str, *, top_n: int = TOP_N, step_days: int = STEP_DAYS, output_dir: str | None = None
 ) -> DataFrame:
@@ -78,6 +89,13 @@ def build_portfolio(
     return OutputFolder(spark, output_dir).publish("portfolio_holding", selection.build_portfolio(table, top_n, step_days))
 
 
+def held_stock_bars(spark: SparkSession, data_dir: str, *, top_n: int = TOP_N, step_days: int = STEP_DAYS) -> DataFrame:
+    """Extract all clean bars of the stocks that the strategy ever holds, as a price feed for other tools."""
+    clean = Market(spark, data_dir).clean("open", "high", "low")
+    feed = evaluation.of_targeted_stocks(clean, _strategy_holdings(clean, top_n, step_days))
+    return feed.select(*PANEL_KEY, "open", "high", "low", "close", "volume")
+
+
 def carry_forward_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stock a price on every market date, using its last close where it has no clean bar."""
     market = Market(spark, data_dir)
@@ -95,11 +113,7 @@ def performance_summary(
     spark: SparkSession, data_dir: str, *, top_n: int = TOP_N, step_days: int = STEP_DAYS, capital: float = CAPITAL
 ) -> DataFrame:
     """Report the strategy's total, benchmark and excess return, as numbers and as display text."""
-    curves = _strategy_curves(Market(spark, data_dir), top_n, step_days, capital)
-    summary = materialize(performance.summarize(curves).drop("portfolio_id", "mean_value"))
-    if not summary.where("return_pct IS NULL").isEmpty():
-        log.warning("returns are undefined, because the portfolio or the benchmark does not start above zero")
-    return performance.with_display_text(summary)
+    return _report(_strategy_curves(Market(spark, data_dir), top_n, step_days, capital))
 
 
 def files_to_holdings(
@@ -133,6 +147,23 @@ def files_to_holdings(
     return output.read("portfolio_holding")
 
 
+def files_to_performance(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    index_code: str = INDEX_CODE,
+    start: date = START_DATE,
+    end: date = END_DATE,
+    capital: float = CAPITAL,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run ``files_to_holdings``, evaluate the holdings against the landed benchmark, and report the returns."""
+    output = OutputFolder(spark, output_dir)
+    files_to_holdings(spark, data_dir, index_code=index_code, start=start, end=end, output_dir=output.path)
+    stages.run_stages(output, {"evaluate_portfolio": partial(stages.evaluate, capital=capital)})
+    return _report(output.read("value_curve").selectExpr("0 AS portfolio_id", "*"))
+
+
 def research_run(
     spark: SparkSession,
     data_dir: str,
@@ -171,8 +202,19 @@ def resume_research_run(
     return research_run(spark, data_dir, output_dir=folder)
 
 
+def _strategy_holdings(clean: DataFrame, top_n: int, step_days: int) -> DataFrame:
+    table = selection.require_factors(materialize(factors.factor_table(clean)))
+    return selection.build_portfolio(table, top_n, step_days)
+
+
 def _strategy_curves(market: Market, top_n: int, step_days: int, capital: float) -> DataFrame:
     clean = market.clean("open")
-    table = selection.require_factors(materialize(factors.factor_table(clean)))
-    holdings = selection.build_portfolio(table, top_n, step_days)
+    holdings = _strategy_holdings(clean, top_n, step_days)
     return evaluation.Evaluation.of_holdings(holdings, clean, market.benchmark(), capital).curves()
+
+
+def _report(curves: DataFrame) -> DataFrame:
+    summary = materialize(performance.summarize(curves).drop("portfolio_id", "mean_value"))
+    if not summary.where("return_pct IS NULL").isEmpty():
+        log.warning("returns are undefined, because the portfolio or the benchmark does not start above zero")
+    return performance.with_display_text(summary)

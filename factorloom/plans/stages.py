@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from factorloom.concurrency import together
 from factorloom.defaults import BENCHMARK, CAPITAL, END_DATE, INDEX_CODE, LOOKBACK, START_DATE, STEP_DAYS, TOP_N
 from factorloom.errors import StageError
 from factorloom.operators import calendars, cleaning, factors, fetches, selection, universe
@@ -26,7 +27,7 @@ log = logging.getLogger(__name__)
 def member_rows(files: DataFrame, feed: str, members: DataFrame, start: date, end: date) -> DataFrame:
     """The newest landed line of a feed for each member and date in the range."""
     lines = universe.within_dates(provider_files.parse_feed(files, feed), start, end)
-    return fetches.latest(universe.restrict_to_members(lines, members), order=LINE_ORDER).drop(*LINE_ORDER)
+    return universe.restrict_to_members(fetches.latest(lines, order=LINE_ORDER).drop(*LINE_ORDER), members)
 
 
 def index_rows(files: DataFrame, symbol: str, start: date, end: date) -> DataFrame:
@@ -48,10 +49,13 @@ def ingest(
     market = Market(output.spark, data_dir)
     files = market.table("provider_files")
     members = materialize(market.members(index_code, max_members))
-    output.write("index_constituents", members)
-    output.write("stock_daily", member_rows(files, "bars", members, start, end))
-    output.write("valuation", member_rows(files, "valuation", members, start, end))
-    output.write("benchmark", index_rows(files, benchmark, start, end))
+    together(
+        output.spark,
+        lambda: output.write("index_constituents", members),
+        lambda: output.write("stock_daily", member_rows(files, "bars", members, start, end)),
+        lambda: output.write("valuation", member_rows(files, "valuation", members, start, end)),
+        lambda: output.write("benchmark", index_rows(files, benchmark, start, end)),
+    )
     loaded = output.read("stock_daily"), output.read("valuation")
     output.write("ingest_report", universe.load_report(members, provider_files.file_status(files), *loaded))
 
@@ -80,7 +84,9 @@ def schedule(output: OutputFolder, step_days: int = STEP_DAYS) -> None:
 
 def select(output: OutputFolder, top_n: int = TOP_N, step_days: int = STEP_DAYS) -> None:
     """Write 'portfolio_holding' from 'factor_data'."""
-    rows = selection.require_factors(fetches.normalize(output.read("factor_data")))
+    rows = fetches.normalize(output.read("factor_data"))
+    # Selection scans the factors three times, which is cheap only in a columnar format.
+    rows = selection.require_factors(materialize(rows) if output.file_format == "csv" else rows)
     output.write("portfolio_holding", selection.build_portfolio(rows, top_n, step_days))
 
 

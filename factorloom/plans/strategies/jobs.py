@@ -6,11 +6,13 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.concurrency import together
 from factorloom.defaults import FACTORS, INDEX_CODE, STEP_DAYS, TOP_N
 from factorloom.models import optimizer
 from factorloom.operators import calendars, cleaning, factors, fetches, performance, scoring, selection, universe
 from factorloom.operators.evaluation import Evaluation
 from factorloom.plans.market import Market
+from factorloom.schemas import PANEL_KEY
 from factorloom.sources.scratch import materialize
 
 EXTRA_FACTORS = MappingProxyType({"book_yield": "1 / pb"})
@@ -83,12 +85,25 @@ def on_time_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the holdings built from only the data that arrived in time with those built with hindsight."""
     market = Market(spark, data_dir)
     timely = (fetches.on_time(rows) for rows in (market.bar_fetches("close", "volume"), market.ratio_fetches()))
-    timely_factors = materialize(factors.factor_table(cleaning.clean(cleaning.pair_fetches(*timely))))
+    on_time, hindsight = together(
+        spark, lambda: materialize(factors.factor_table(cleaning.clean(cleaning.pair_fetches(*timely)))), market.factors
+    )
     return selection.compare_holdings(
-        on_time=selection.build_portfolio(timely_factors), hindsight=selection.build_portfolio(market.factors())
+        on_time=selection.build_portfolio(on_time), hindsight=selection.build_portfolio(hindsight)
     )
 
 
+def volatility_scope_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which picks change when volatility runs over the whole table's row order instead of one stock."""
+    clean = Market(spark, data_dir).clean()
+
+    def holdings(scope: str) -> DataFrame:
+        return selection.build_portfolio(materialize(factors.factor_table(clean, volatility_scope=scope)))
+
+    by_stock, by_table = together(spark, lambda: holdings("stock"), lambda: holdings("table"))
+    return selection.compare_holdings(stock=by_stock, table=by_table)
+
+
 def buffered_portfolio(
     spark: SparkSession, data_dir: str, *, top_n: int = TOP_N, keep_rank: int = 2 * TOP_N, step_days: int = STEP_DAYS
 ) -> DataFrame:
@@ -116,12 +131,10 @@ def parameter_sweep(
     clean = market.clean("open")
     holdings = selection.portfolio_variants(materialize(factors.factor_table(clean)), sizes, steps)
     variants = ", ".join(f"struct({size} AS top_n, {step} AS step_days)" for size in sizes for step in steps)
-    evaluation = Evaluation(
-        holdings.selectExpr("struct(top_n, step_days) AS portfolio_id", "*"),
-        clean,
-        market.benchmark(),
-        portfolios=spark.sql(f"SELECT explode(array({variants})) AS portfolio_id"),
+    targets = holdings.selectExpr("struct(top_n, step_days) AS portfolio_id", *PANEL_KEY, "weight").unionByName(
+        spark.sql(f"SELECT explode(array({variants})) AS portfolio_id"), allowMissingColumns=True
     )
+    evaluation = Evaluation(materialize(targets), clean, market.benchmark())
     counts = evaluation.targets.groupBy("portfolio_id").agg(
         F.expr("count(ts_code) AS holdings"), F.expr("count(DISTINCT trade_date) AS signal_dates")
     )

@@ -1,7 +1,7 @@
 """Parsing the provider's answers, which land as one row per file with the CSV text in ``body``.
 
 Files of one feed differ in their columns and in the order of them, so every file is bound to the
-declared layout through its own header. Parsing is row-wise: nothing here shuffles, and nothing in a
+declared layout through its own header. Files are parsed independently, and nothing in a
 file can fail the job. What cannot be read is listed by ``unreadable``.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.text import code_of_file, padded_code, parse_date, parse_number, parse_whole
+from factorloom.partitioning import spread_small_scan
 from factorloom.schemas import LINE_ORDER, STAGE_TABLES, Layout
 
 
@@ -58,7 +59,7 @@ def parse_feed(files: DataFrame, feed_name: str) -> DataFrame:
     """
     feed = FEEDS[feed_name]
     names = feed.layout.schema.names
-    bound = _with_header(files.where(F.col("feed") == feed_name)).selectExpr(
+    bound = _with_header(spread_small_scan(files.where(F.col("feed") == feed_name), "file_id")).selectExpr(
         "*", "size(header) AS width", *(f"{_position(feed, name)} AS {name}_at" for name in names)
     )
     lines = bound.selectExpr("*", f"posexplode({_LINES}) AS (line, fields)").where("line > 0 AND size(fields) = width")
@@ -72,7 +73,9 @@ def parse_feed(files: DataFrame, feed_name: str) -> DataFrame:
     values = {column.name: _PARSERS[column.dataType.typeName()](column.name) for column in feed.layout.schema}
     if "ts_code" in names and "ts_code" not in feed.required:
         values["ts_code"] = code_of_file("file_name")
-    return texts.withColumns(values).dropna(subset=list(feed.required)).select(*LINE_ORDER, *names)
+    # Spark would copy the parsing of the date into every filter on it; it leaves the result of a generator alone.
+    dated = texts.dropna(subset=list(feed.required)).withColumn("trade_date", F.explode(F.array(values.pop("trade_date"))))
+    return dated.where("trade_date IS NOT NULL").withColumns(values).select(*LINE_ORDER, *names)
 
 
 def file_status(files: DataFrame) -> DataFrame:
@@ -82,7 +85,7 @@ def file_status(files: DataFrame) -> DataFrame:
 
 def unreadable(files: DataFrame) -> DataFrame:
     """The files (as line 0) and the nonempty lines that ``parse_feed`` skips, each with its reason."""
-    bound = _checked(files).withColumns(
+    bound = _checked(spread_small_scan(files, "file_id")).withColumns(
         {"width": F.size("header"), "date_at": _required_position("trade_date"), "code_at": _required_position("ts_code")}
     )
     lines = bound.selectExpr("*", f"posexplode_outer(IF(failure IS NULL, {_LINES}, NULL)) AS (line, fields)")

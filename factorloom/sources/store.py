@@ -75,8 +75,7 @@ class Store:
             return
         folder = f"{table}/{uuid4().hex}"
         labelled = rows.selectExpr("*", f"{self._state['partitioning']} AS part")
-        # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-        labelled.hint("rebalance", "part").write.parquet(f"{self.path}/{folder}", partitionBy="part")
+        labelled.write.parquet(f"{self.path}/{folder}", partitionBy="part")
         names = Location(self.spark, f"{self.path}/{folder}").names()
         written = {name.removeprefix("part="): f"{folder}/{name}" for name in names if name.startswith("part=")}
         if strays := written.keys() - set(partitions):

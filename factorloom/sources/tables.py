@@ -37,15 +37,17 @@ def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     Spark binds a schema by position, which would silently swap columns, so the declared types are
     first put into the order of the header. A missing column or a malformed value is an error.
     """
-    reader = spark.read.options(**_CSV_DIALECT, **_CSV_READING)
-    found = reader.csv(path).columns
+    return _read_csv_as(spark, path, layout, spark.read.options(**_CSV_DIALECT, **_CSV_READING).csv(path).columns)
+
+
+def _read_csv_as(spark: SparkSession, path: str, layout: Layout, found: list[str]) -> DataFrame:
     declared = {layout.header(column.name): column for column in layout.schema}
     if missing := [header for header in declared if header not in found]:
         raise ValueError(f"{path} lacks the columns {missing}")
     parsed = {header: column.dataType for header, column in declared.items() if column.dataType != LongType()}
     in_file_order = StructType([StructField(header, parsed.get(header, StringType())) for header in found])
     columns = (f"{_csv_value(header, column)} AS `{column.name}`" for header, column in declared.items())
-    return reader.schema(in_file_order).csv(path).selectExpr(*columns)
+    return spark.read.options(**_CSV_DIALECT, **_CSV_READING).csv(path, in_file_order).selectExpr(*columns)
 
 
 def _csv_value(header: str, column: StructField) -> str:
@@ -67,14 +69,20 @@ class OutputFolder:
         self.spark = spark
         self.path = path or new_folder(spark, "output")
         self.file_format = file_format
+        self._written: dict[str, Layout] = {}
 
     def path_of(self, name: str) -> str:
         """Where the named table lies."""
         return f"{self.path}/{name}.{self.file_format}"
 
     def read(self, name: str) -> DataFrame:
-        """A stage table, read against its declared layout."""
-        return self._read(name, STAGE_TABLES[name])
+        """A stage table, or any table written through this object, read against its layout."""
+        layout, path = self._written.get(name) or STAGE_TABLES[name], self.path_of(name)
+        if self.file_format == "parquet":
+            return self.spark.read.schema(layout.schema).parquet(path)
+        if name in self._written:
+            return _read_csv_as(self.spark, path, layout, [layout.header(column) for column in layout.schema.names])
+        return read_csv(self.spark, path, layout)
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Overwrite a table, and log how many rows and dates it has. They are counted while being written."""
@@ -86,14 +94,10 @@ class OutputFolder:
             write_csv(rows, self.path_of(name), layout)
         else:
             rows.select(*layout.schema.names).write.parquet(self.path_of(name), mode="overwrite")
+        self._written[name] = layout
         log.info("wrote %s: %s", self.path_of(name), ", ".join(f"{n} {unit}" for unit, n in written.get.items()))
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """``write`` a table and return it as read back from its files."""
         self.write(name, rows)
-        return self._read(name, STAGE_TABLES.get(name) or Layout(rows.schema))
-
-    def _read(self, name: str, layout: Layout) -> DataFrame:
-        if self.file_format == "csv":
-            return read_csv(self.spark, self.path_of(name), layout)
-        return self.spark.read.schema(layout.schema).parquet(self.path_of(name))
+        return self.read(name)

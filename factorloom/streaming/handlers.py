@@ -4,6 +4,8 @@ Every handler gives the same tables however the rows are divided into batches an
 come. Pass one to ``feeds.follow``, or call it inside ``Store.update`` for a scheduled refresh.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,15 +58,22 @@ def update_matches(store: Store, bars: DataFrame, ratios: DataFrame, within_hour
     store.replace("matches", matches, touched)
 
 
-def update_factors(store: Store, bars: DataFrame, ratios: DataFrame, lookback: int = LOOKBACK) -> list[str]:
-    """Keep 'current', 'clean' and 'factors'. Returns the partitions whose factors were revised.
+def update_factors(
+    store: Store,
+    bars: DataFrame,
+    ratios: DataFrame,
+    measures: Sequence[str] = ("close", "volume"),
+    lookback: int = LOOKBACK,
+) -> list[str]:
+    """Keep 'current' and 'clean' with the given bar measures, and 'factors'. Returns the partitions revised.
 
     A fetch can move its date's medians, and through them the clean rows of any stock, so the touched
     partitions are cleaned again. A changed row shifts its stock's later lags across gaps of any length, so
     factors are revised from the first touched partition onward. Of the partitions before it, only each
     stock's last ``lookback`` rows are needed. The store must be partitioned by time.
     """
-    sides = cleaning.side_by_side(fetches.normalize(bars), fetches.normalize(ratios))
+    narrow_bars = bars.select(*PANEL_KEY, *FETCH_ORDER, *measures)
+    sides = cleaning.side_by_side(fetches.normalize(narrow_bars), fetches.normalize(ratios))
     touched = store.upsert("current", sides, cleaning.current_sides)
     store.replace("clean", cleaning.clean(cleaning.paired(store.read("current", touched)), is_stored=True), touched)
 

@@ -1,11 +1,13 @@
 """Backfilling a store by sending stored history through the same stream as live data."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.concurrency import together
 from factorloom.sources.filesystem import Location
 from factorloom.sources.store import Store
 from factorloom.sources.tables import read_market_table
@@ -15,13 +17,13 @@ DELIVERIES = 3
 
 
 def delivery_number(tables: Sequence[DataFrame], deliveries: int = DELIVERIES) -> Column:
-    """Numbers rows from 0 by the time of their fetch, cutting the tables' common time span into equal parts."""
-    second = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {})"
+    """Numbers rows from 0 by the time of their fetch, cutting the tables' whole time span into equal parts."""
+    if deliveries < 1:
+        raise ValueError(f"deliveries must be positive, not {deliveries}")
     times = reduce(DataFrame.union, (table.select("fetched_at") for table in tables))
-    first, last = times.selectExpr(*(f"coalesce({second.format(f'{end}(fetched_at)')}, 0)" for end in ("min", "max"))).first()
-    starts = (first + (last - first + 1) * part // deliveries for part in range(1, deliveries))
-    passed = (f"int(fetched_at >= TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL {start} SECONDS)" for start in starts)
-    return F.expr(" + ".join(["0", *passed]))
+    first, last = times.selectExpr("min(fetched_at)", "max(fetched_at)").first()
+    starts = [] if first is None else [first + (last - first) * part / deliveries for part in range(1, deliveries)]
+    return F.expr(" + ".join(["0", *(f"int(fetched_at > TIMESTAMP_NTZ '{start}')" for start in starts)]))
 
 
 def replay(
@@ -34,19 +36,13 @@ def replay(
     """
     spark = store.spark
     history = {table: read_market_table(spark, data_dir, table) for table in tables}
-    waiting, inbox = f"{store.path}/_waiting", f"{store.path}/inbox"
-    prepared = Location(spark, f"{waiting}/_prepared")
-    if not prepared.exists():
-        delivery = delivery_number(list(history.values()), deliveries)
-        for table, rows in history.items():
-            rows.withColumn("delivery", delivery).write.parquet(f"{waiting}/{table}", "overwrite", "delivery")
-            Location(spark, f"{inbox}/{table}").make_folder()
-        prepared.write_text("")
-
+    waiting, inbox = _prepare_deliveries(store, history, deliveries), f"{store.path}/inbox"
     parts = {table: Location(spark, f"{waiting}/{table}").names() for table in tables}
     pending = sorted({name for names in parts.values() for name in names if name.startswith("delivery=")})
+    # Even with nothing left to deliver, the stream may not have caught up yet.
     for name in pending or [None]:
         for table in tables:
+            Location(spark, f"{inbox}/{table}").make_folder()
             if name in parts[table]:
                 target = Location(spark, f"{inbox}/{table}/{name.replace('=', '-')}")
                 Location(spark, f"{waiting}/{table}/{name}").move_to(target)
@@ -56,3 +52,19 @@ def replay(
         # The history is empty, so no batch ran; this creates the store's tables without rows.
         with store.update():
             handler(store, *history.values())
+
+
+def _prepare_deliveries(store: Store, history: Mapping[str, DataFrame], deliveries: int) -> str:
+    """The folder in which the history waits, cut into deliveries. It is written once for each store."""
+    record = Location(store.spark, f"{store.path}/_waiting/prepared")
+    name = record.read_text() if record.exists() else ""
+    if not name:
+        name, delivery = uuid4().hex, delivery_number(list(history.values()), deliveries)
+
+        def write(table: str) -> None:
+            rows = history[table].withColumn("delivery", delivery)
+            rows.write.parquet(f"{store.path}/_waiting/{name}/{table}", partitionBy="delivery")
+
+        together(store.spark, *(partial(write, table) for table in history))
+        record.write_text(name)
+    return f"{store.path}/_waiting/{name}"

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from factorloom.operators.ordering import GROUP_LIMIT_SETTING
+from factorloom.partitioning import GROUP_LIMIT_SETTING
 from factorloom.session import get_session
 from tests.markets import awkward_tables, write_market
 

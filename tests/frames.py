@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,6 +22,12 @@ def closes(spark: SparkSession, step: int = 1, **stocks: Sequence[float]) -> Dat
     return spark.createDataFrame(rows, "ts_code string, trade_date date, close double, pe_ttm double")
 
 
+def as_series(spark: SparkSession, table: pd.DataFrame) -> DataFrame:
+    """Returns with a column per stock and a row per day since 1970, in the layout of ``factors.return_series``."""
+    rows = [(code, table[code].dropna().index.tolist(), table[code].dropna().tolist()) for code in table]
+    return spark.createDataFrame(rows, "ts_code string, days array<int>, returns array<double>")
+
+
 def values(rows: DataFrame, column: str, *order: str) -> list:
     """One column as a list, sorted by other columns or else by itself."""
     return [row[column] for row in rows.orderBy(*(order or [column])).collect()]

@@ -27,7 +27,9 @@ NEED_FACTORS = [
     "build_portfolio",
     "evaluate_portfolio",
     "performance_summary",
+    "held_stock_bars",
     "files_to_holdings",
+    "files_to_performance",
     "research_run",
     "resume_research_run",
 ]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factorloom.operators import ordering
 from factorloom.operators.percentiles import percentiles_by_date
+from factorloom.partitioning import GROUP_LIMIT_SETTING, groups_fit
 from tests.frames import day, tuples, values
 
 
@@ -16,7 +17,7 @@ def sliced_spark(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "2")
-    session.conf.set(ordering.GROUP_LIMIT_SETTING, "7")
+    session.conf.set(GROUP_LIMIT_SETTING, "7")
     return session
 
 
@@ -58,9 +59,9 @@ def test_first_rows_below_and_above_the_pushdown_limit(sliced_spark, skewed, n):
 
 
 def test_group_sizes_are_checked_against_the_setting(spark, sliced_spark, skewed):
-    assert ordering.groups_fit(spark.createDataFrame(skewed), ["key"])
-    assert not ordering.groups_fit(sliced_spark.createDataFrame(skewed), ["key"])
-    assert ordering.groups_fit(sliced_spark.createDataFrame(skewed), ["id"])
+    assert groups_fit(spark.createDataFrame(skewed), ["key"])
+    assert not groups_fit(sliced_spark.createDataFrame(skewed), ["key"])
+    assert groups_fit(sliced_spark.createDataFrame(skewed), ["id"])
 
 
 def test_percentiles_are_exact_for_any_distribution(either_spark):

@@ -14,9 +14,7 @@ from factorloom.plans.learning import jobs as learning
 from factorloom.plans.portfolios import jobs as portfolios
 from factorloom.plans.strategies import jobs as strategies
 from tests.comparison import expected
-from tests.frames import day, values
-
-RETURN_COLUMNS = "trade_date date, ts_code string, simple_return double"
+from tests.frames import as_series, day, values
 
 
 @pytest.fixture(scope="module")
@@ -51,10 +49,11 @@ def test_every_stock_of_every_basket_adds_the_same_risk(either_spark, awkward_ma
 def test_a_basket_too_large_for_one_matrix_is_solved_in_shards(spark):
     chance = np.random.default_rng(0)
     moves = 0.02 * (chance.normal(size=(40, 1)) * chance.uniform(-0.3, 1.5, 1500) + chance.normal(size=(40, 1500)))
-    recent = pd.DataFrame(moves, [day(n) for n in range(40)], [f"S{n}" for n in range(1500)])
-    history = spark.createDataFrame(recent.stack().reset_index(), RETURN_COLUMNS)
-    targets = history.where(f"trade_date = DATE '{day(39)}'").selectExpr("1L AS portfolio_id", "*", "1D AS weight")
-    weights = risk_parity.parity_weights(targets, history).toPandas().set_index("ts_code").parity_weight
+    recent = pd.DataFrame(moves).add_prefix("S")
+    targets = as_series(spark, recent).selectExpr(
+        "1L AS portfolio_id", "date_from_unix_date(39) AS trade_date", "ts_code", "1D AS weight"
+    )
+    weights = risk_parity.parity_weights(targets, as_series(spark, recent)).toPandas().set_index("ts_code").parity_weight
     assert len(weights) == 1500
     assert_equal_risk(weights, recent)
 
@@ -72,7 +71,7 @@ def test_components_agree_with_a_singular_value_decomposition(spark, awkward_mar
 
 @pytest.mark.parametrize(("moves", "components"), [([0.1, -0.2, 0.05, 0.0], [1, 1]), ([0.0] * 4, [])])
 def test_components_that_are_only_noise_are_left_out(spark, moves, components):
-    rows = spark.createDataFrame([(day(n), code, move) for code in "AB" for n, move in enumerate(moves)], RETURN_COLUMNS)
+    rows = as_series(spark, pd.DataFrame({"A": moves, "B": moves}))
     assert values(principal_components.principal_factors(rows), "component") == components
 
 

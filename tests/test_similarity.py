@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from factorloom.operators import components, correlation, overlap
-from tests.frames import tuples
+from tests.frames import as_series, tuples
 
 
 def return_table(stocks, themes, seed):
@@ -20,11 +20,6 @@ def return_table(stocks, themes, seed):
     return pd.DataFrame(returns, columns=[f"S{number:04d}" for number in range(stocks)])
 
 
-def as_series(spark, table):
-    rows = [(code, table[code].dropna().index.tolist(), table[code].dropna().tolist()) for code in table]
-    return spark.createDataFrame(rows, "ts_code string, days array<int>, returns array<double>")
-
-
 def true_pairs(table, threshold):
     figures = table.corr(min_periods=120).stack()
     return {pair: figure for pair, figure in figures[figures >= threshold].items() if pair[0] < pair[1]}
