@@ -1,68 +1,116 @@
-"""Finding bars that are possible but implausible, such as a price that is ten times too high.
+"""Finding bars that are possible but implausible, such as a provisional close that is one percent off.
 
-Each bar is described by signals that stay steady while the data is sound, whatever the market does. The
-model is the centre and spread of each signal per industry, taken from percentiles so that the errors
-sought do not shape it. A bar's score is its largest deviation, in units of that spread.
+Each fetch is described by signals that stay steady while the data is sound, mostly because they compare
+figures that must agree. The model is the centre and spread of each signal per industry, taken from
+percentiles so that the errors sought do not shape it. A fetch's score is its largest deviation, in units
+of that spread together with the noise that the signal has anyway.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import double
 from factorloom.operators.bars import QUALITY_RULES
 from factorloom.operators.factors import BY_STOCK
-from factorloom.schemas import PANEL_KEY
+from factorloom.partitioning import never_broadcast, spread
+from factorloom.schemas import FETCH_ORDER, PANEL_KEY
+
+THRESHOLD = 5.0
+
+
+class Signal(NamedTuple):
+    """SQL for a signal, and for its noise: from figures given to two decimals, or from rare real moves."""
+
+    formula: str
+    noise: str
+
 
-# Each signal's formula, and the least spread assumed for it, which covers the precision of the feed.
 SIGNALS = {
-    "price_spike": ("ln(try_divide(close, usual_close))", 0.02),
-    "open_gap": ("ln(try_divide(open, close))", 0.02),
-    "day_range": ("ln(try_divide(high, low))", 0.02),
-    "traded_price": ("ln(try_divide(amount, volume * close))", 0.02),
-    "share_count": ("ln(try_divide(shares, usual_shares))", 0.05),
-    "stated_move": ("pct_change / 100 - try_divide(change, close - change)", 0.002),
+    "price_spike": Signal("ln(try_divide(close, usual_close))", "0.05D"),
+    "day_range": Signal("ln(try_divide(high, low))", "0.05D"),
+    "traded_price": Signal("ln(try_divide(amount, volume * close))", "0.03D"),
+    "activity": Signal("ln(try_divide(volume, usual_volume))", "0.2D"),
+    "share_count": Signal("ln(try_divide(volume, turnover * usual_shares))", "try_divide(0.003D, turnover)"),
+    "stated_move": Signal("pct_change / 100 - try_divide(change, close - change)", "try_divide(0.005D, close)"),
+    "continuity": Signal(
+        "array_min(transform(closes_before, c -> abs(try_divide(close - change, c) - 1)))", "try_divide(0.005D, close)"
+    ),
 }
 
 # The distance between the 10th and 90th percentile of a normal distribution, in standard deviations.
 _DECILE_RANGE = 2.563
+_LEAST_SPREAD = 1e-4
 
 
-def bar_signals(bars: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The signals of every current bar, with its stock's industry and whether a fixed rule catches it."""
-    nearby = f"sort_array(collect_list(IF(close > 0, close, NULL)) OVER ({BY_STOCK} ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING))"
-    context = bars.selectExpr("*", "IF(volume > 0 AND turnover > 0, volume / turnover, NULL) AS shares").selectExpr(
-        "*", f"{nearby} AS nearby", "median(shares) OVER (PARTITION BY ts_code) AS usual_shares"
-    )
-    # A lasting jump moves the median of the nearby closes along with it; a spike does not.
-    signals = context.selectExpr("*", "get(nearby, int((size(nearby) - 1) / 2)) AS usual_close").selectExpr(
-        *PANEL_KEY,
-        "row_id",
-        f"coalesce({' OR '.join(f'({rule})' for rule in QUALITY_RULES.values())}, false) AS breaks_rule",
-        *(f"{formula} AS {name}" for name, (formula, _) in SIGNALS.items()),
+def fetch_signals(bars: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The signals of every distinct fetch, with its stock's industry and whether a fixed rule catches it."""
+    context = _context(bars).join(profiles.select("ts_code", "industry"), "ts_code", "left")
+    any_rule = " OR ".join(f"({rule})" for rule in QUALITY_RULES.values())
+    return (
+        bars.distinct()
+        .join(never_broadcast(context), list(PANEL_KEY))
+        .selectExpr(
+            "row_id",
+            *PANEL_KEY,
+            "industry",
+            "row_id = current_row_id AS is_current",
+            f"coalesce({any_rule}, false) AS breaks_rule",
+            *(f"{signal.formula} AS {name}" for name, signal in SIGNALS.items()),
+            *(f"{signal.noise} AS {name}_noise" for name, signal in SIGNALS.items()),
+        )
     )
-    return signals.join(profiles.select("ts_code", "industry"), "ts_code", "left")
 
 
 def fit_normal_ranges(signals: DataFrame) -> DataFrame:
-    """``<signal>_centre`` and ``<signal>_spread`` per industry; stocks without one form a kind of their own."""
-    deciles = (F.expr(f"percentile_approx({name}, array(0.1D, 0.5D, 0.9D), 1000) AS {name}") for name in SIGNALS)
+    """``<signal>_centre`` and ``<signal>_spread`` per industry; stocks without one form a kind of their own.
+
+    Only current bars count, so a stock that is polled all day weighs no more than any other.
+    """
+    deciles = (F.expr(f"percentile_approx({name}, array(0.1D, 0.5D, 0.9D), 200) AS {name}") for name in SIGNALS)
     ranges = []
-    for name, (_, least_spread) in SIGNALS.items():
-        ranges.append(f"{name}[1] AS {name}_centre")
-        ranges.append(f"greatest(({name}[2] - {name}[0]) / {double(_DECILE_RANGE)}, {double(least_spread)}) AS {name}_spread")
-    return signals.groupBy("industry").agg(*deciles).selectExpr("industry", *ranges)
+    for name in SIGNALS:
+        width = f"({name}[2] - {name}[0]) / {double(_DECILE_RANGE)}"
+        ranges += [f"{name}[1] AS {name}_centre", f"greatest({width}, {double(_LEAST_SPREAD)}) AS {name}_spread"]
+    return signals.where("is_current").groupBy("industry").agg(*deciles).selectExpr("industry", *ranges)
 
 
-def anomaly_scores(signals: DataFrame, ranges: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """Every bar's ``score``, the ``signal`` behind it, and whether it exceeds the threshold."""
-    deviations = ", ".join(f"struct(abs({s} - {s}_centre) / {s}_spread AS score, '{s}' AS signal)" for s in SIGNALS)
-    judged = signals.join(ranges.withColumnRenamed("industry", "kind"), F.expr("industry <=> kind"), "left")
-    return judged.selectExpr("*", f"greatest({deviations}) AS worst").selectExpr(
-        *PANEL_KEY,
+def anomaly_scores(signals: DataFrame, ranges: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Every fetch's ``score``, the ``signal`` behind it, and whether it exceeds the threshold."""
+    deviations = ", ".join(
+        f"struct(abs({name} - {name}_centre) / hypot({name}_spread, {name}_noise) AS score, '{name}' AS signal)"
+        for name in SIGNALS
+    )
+    compared = signals.join(ranges.withColumnRenamed("industry", "kind"), F.expr("industry <=> kind"), "left")
+    return compared.selectExpr("*", f"greatest({deviations}) AS worst").selectExpr(
         "row_id",
+        *PANEL_KEY,
         "industry",
         "coalesce(worst.score, 0) AS score",
         "IF(worst.score IS NULL, NULL, worst.signal) AS signal",
         f"coalesce(worst.score, 0) > {double(threshold)} AS is_anomaly",
         "breaks_rule",
+        "is_current",
+    )
+
+
+def _context(bars: DataFrame) -> DataFrame:
+    """Per stock and date: what is usual for the stock, and its close on the weekday before.
+
+    That close is given both as first and as last reported, since prices are restated after dividends.
+    """
+    fetch = f"struct({', '.join(FETCH_ORDER)}, IF(close > 0, close, NULL) AS close, volume, turnover)"
+    days = bars.groupBy(*PANEL_KEY).agg(F.expr(f"min({fetch}).close AS first_close"), F.expr(f"max({fetch}) AS bar"))
+    in_order, overall = f"OVER ({BY_STOCK})", "OVER (PARTITION BY ts_code)"
+    follows = f"datediff(trade_date, lag(trade_date) {in_order}) = IF(weekday(trade_date) = 0, 3, 1)"
+    context = spread(days, "ts_code").selectExpr(
+        *PANEL_KEY,
+        "bar.row_id AS current_row_id",
+        f"IF({follows}, lag(array(first_close, bar.close)) {in_order}, NULL) AS closes_before",
+        f"sort_array(collect_list(bar.close) OVER ({BY_STOCK} ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)) AS nearby",
+        f"median(bar.volume) {overall} AS usual_volume",
+        f"median(try_divide(bar.volume, bar.turnover)) {overall} AS usual_shares",
     )
+    # A lasting jump moves the median of the nearby closes along with it; a spike does not.
+    return context.selectExpr("* EXCEPT (nearby)", "get(nearby, int((size(nearby) - 1) / 2)) AS usual_close")

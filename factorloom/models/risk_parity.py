@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import array_sum
 from factorloom.operators.factors import series_days, series_matrix
-from factorloom.partitioning import group_limit, spread
+from factorloom.partitioning import group_limit, never_broadcast, spread
 from factorloom.sources.scratch import materialize
 
 WINDOW_DAYS = 90
@@ -59,7 +59,7 @@ def _with_history(lines: DataFrame, series: DataFrame) -> DataFrame:
     stretches = series.mapInPandas(_stretches, "ts_code string, stretch bigint, returns array<double>")
     placed = lines.selectExpr("*", f"floor(unix_date(trade_date) / {WINDOW_DAYS}) AS stretch")
     history = f"slice(returns, pmod(unix_date(trade_date), {WINDOW_DAYS}) + 2, {WINDOW_DAYS}) AS history"
-    return placed.join(stretches.hint("merge"), ["ts_code", "stretch"]).selectExpr(*lines.columns, history)
+    return placed.join(never_broadcast(stretches), ["ts_code", "stretch"]).selectExpr(*lines.columns, history)
 
 
 def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from factorloom.defaults import FACTORS
 from factorloom.functions.numbers import double
 from factorloom.operators.calendars import all_dates, as_of, join_per_date
+from factorloom.partitioning import never_broadcast
 from factorloom.schemas import PANEL_KEY
 from factorloom.sources.scratch import materialize
 
@@ -35,7 +36,7 @@ def standing_targets(targets: DataFrame) -> DataFrame:
     """The nonzero targets, each with the ``next_date`` on which its basket is replaced, if it ever is."""
     following = "lead(trade_date) OVER (PARTITION BY portfolio_id ORDER BY trade_date) AS next_date"
     baskets = targets.select(*BASKET_KEY).distinct().selectExpr("*", following)
-    return targets.where("weight != 0").join(baskets, list(BASKET_KEY))
+    return targets.where("weight != 0").join(never_broadcast(baskets), list(BASKET_KEY))
 
 
 def position_exits(targets: DataFrame) -> DataFrame:
@@ -91,13 +92,18 @@ def basket_moves(standing: DataFrame, bars: DataFrame) -> DataFrame:
 
     ``standing`` is the result of ``standing_targets``.
     """
-    in_force = "filter(dates, day -> day > trade_date AND (next_date IS NULL OR day <= next_date))"
-    days = standing.withColumn("dates", all_dates(bars)).selectExpr(
-        "portfolio_id", "ts_code", "weight", "trade_date AS signal_date", f"explode({in_force}) AS day"
+    lines = standing.selectExpr(
+        "portfolio_id", "ts_code", "weight", "trade_date AS signal_date", "struct(trade_date, next_date) AS span"
     )
+    # Many baskets share a span, so its dates are looked up once. After a plain explode, Spark would filter
+    # out empty spans early, by repeating the lookup for every line.
+    in_force = "filter(dates, day -> day > span.trade_date AND (span.next_date IS NULL OR day <= span.next_date))"
+    spans = lines.select("span").distinct().withColumn("dates", all_dates(bars)).selectExpr("span", f"{in_force} AS days")
+    days = lines.join(never_broadcast(spans), "span").selectExpr("*", "explode_outer(days) AS day")
     quotes = bars.where("pct_change IS NOT NULL").selectExpr("ts_code", "trade_date AS day", "pct_change")
     return (
-        days.join(quotes, ["ts_code", "day"])
+        never_broadcast(days)
+        .join(quotes, ["ts_code", "day"])
         .groupBy("portfolio_id", F.expr("day AS trade_date"), "signal_date")
         .agg(F.expr("count(*) AS quoted_stocks"), F.expr("sum(weight * pct_change) AS move_pct"))
     )

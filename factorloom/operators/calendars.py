@@ -70,17 +70,37 @@ def market_calendar(*tables: DataFrame) -> DataFrame:
     )
 
 
-def carry_forward(rows: DataFrame, calendar: DataFrame, key: str) -> DataFrame:
-    """Repeat each row on every date of a ``market_calendar`` until its key's next row, or to the end.
+def benchmark_calendar(rows: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The ``market_calendar`` of a table and an index, with the index's last known close on each date.
 
-    ``rows`` has at most one row per key and date, and the calendar holds all of their dates. The result
-    adds ``day``, and ``source_date`` for the date that a row was carried from.
+    ``benchmark`` has one ``close`` per date, and ``is_benchmark_day`` marks the dates on which it is known.
     """
-    until = F.coalesce(F.lead("day").over(Window.partitionBy(key).orderBy("day")) - 1, F.col("last_day"))
-    spans = spread(join_per_date(rows, calendar), key).withColumn("_until", until)
+    both = rows.select("trade_date").unionByName(benchmark.select("trade_date", "close"), allowMissingColumns=True)
+    dates = both.groupBy("trade_date").agg(F.expr("max(close) AS close"))
+    return (
+        dates.selectExpr("sort_array(collect_list(struct(trade_date, close))) AS dates")
+        .selectExpr("dates", "posexplode(dates) AS (day, today)")
+        .selectExpr(
+            "day",
+            "today.trade_date",
+            "size(dates) - 1 AS last_day",
+            "try_element_at(array_compact(slice(dates.close, 1, day + 1)), -1) AS benchmark_close",
+            "today.close IS NOT NULL AS is_benchmark_day",
+        )
+    )
+
+
+def carry_forward(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Repeat each row on every date of a ``market_calendar`` until its stock's next row, or to the end.
+
+    ``rows`` has at most one row per stock and date, and the calendar holds all of their dates. The result
+    adds the calendar's columns, and ``source_date`` for the date that a row was carried from.
+    """
+    until = F.expr("coalesce(lead(day) OVER (PARTITION BY ts_code ORDER BY day) - 1, last_day)")
+    spans = spread(join_per_date(rows, calendar.select("trade_date", "day", "last_day")), "ts_code").withColumn("_until", until)
     carried = [f"`{name}`" for name in rows.columns if name != "trade_date"]
     daily = spans.selectExpr(*carried, "trade_date AS source_date", "explode(sequence(day, _until)) AS day")
-    return daily.join(F.broadcast(calendar.select("day", "trade_date")), "day")
+    return daily.join(F.broadcast(calendar), "day")
 
 
 def as_of(dates: DataFrame, history: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -11,14 +11,16 @@ over one row per date.
 """
 
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorloom.concurrency import together
 from factorloom.defaults import CAPITAL, CURVE_BASE
 from factorloom.functions.numbers import double
-from factorloom.operators.calendars import carry_forward, market_calendar
-from factorloom.partitioning import spread
+from factorloom.operators.calendars import benchmark_calendar, carry_forward, market_calendar
+from factorloom.partitioning import never_broadcast, spread
 from factorloom.schemas import PANEL_KEY
 from factorloom.sources.scratch import materialize
 
@@ -34,7 +36,7 @@ def of_targeted_stocks(rows: DataFrame, targets: DataFrame) -> DataFrame:
 def carry_forward_prices(clean: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every stock's last close, as ``mark``, on each market date from its first price onward."""
     prices = clean.where("close > 0").selectExpr(*PANEL_KEY, "close AS mark")
-    daily = carry_forward(prices, market_calendar(prices, benchmark.where("close IS NOT NULL")), "ts_code")
+    daily = carry_forward(prices, market_calendar(prices, benchmark.where("close IS NOT NULL")))
     return daily.selectExpr(
         *PANEL_KEY, "mark", "source_date AS price_date", "datediff(trade_date, source_date) AS stale_days"
     )
@@ -43,57 +45,53 @@ def carry_forward_prices(clean: DataFrame, benchmark: DataFrame) -> DataFrame:
 class Evaluation:
     """The accounts of many portfolios. Tables that several reports share are computed once, on first use.
 
-    ``targets`` has one ``weight`` per ``portfolio_id``, ``ts_code`` and signal ``trade_date``, and is read
-    several times. A row with nothing but an id makes a portfolio known that may have no targets. ``clean``
-    supplies ``open`` and ``close``, and ``benchmark`` one ``close`` per date.
+    ``targets`` has one ``weight`` per ``portfolio_id``, ``ts_code`` and signal ``trade_date``; a row with
+    nothing but an id stands for a portfolio that may have no targets. ``clean`` supplies ``open`` and
+    ``close``. ``calendar`` is a ``benchmark_calendar`` that has at least the dates of ``clean``. Targets
+    and calendar are read several times; ``prepare`` and ``of_holdings`` take care of that.
 
-    A portfolio's calendar holds the dates on which the benchmark or any stock that it ever targets has a
-    price, from the day by which all of them have begun. Baskets dated off that calendar never execute.
+    A portfolio's own calendar holds the dates on which the benchmark or any stock that it ever targets has
+    a price, from the day by which all of them have begun. Baskets dated off that calendar never execute.
     Targets without any price stay in cash. Weights are not rescaled, so they may be short or leveraged.
     """
 
-    def __init__(self, targets: DataFrame, clean: DataFrame, benchmark: DataFrame, capital: float = CAPITAL):
+    def __init__(self, targets: DataFrame, clean: DataFrame, calendar: DataFrame, capital: float = CAPITAL):
         self.targets = targets
         self.capital = float(capital)
         self._clean = clean
-        self._benchmark = benchmark
+        self._calendar = calendar
 
     @classmethod
-    def of_holdings(
-        cls, holdings: DataFrame, clean: DataFrame, benchmark: DataFrame, capital: float = CAPITAL
-    ) -> "Evaluation":
+    def prepare(cls, targets: DataFrame, clean: DataFrame, benchmark: DataFrame, capital: float = CAPITAL) -> Self:
+        """An evaluation of any targets against a ``benchmark`` that has one ``close`` per date."""
+        stored_targets, calendar = together(
+            targets.sparkSession, lambda: materialize(targets), lambda: materialize(benchmark_calendar(clean, benchmark))
+        )
+        return cls(stored_targets, clean, calendar, capital)
+
+    @classmethod
+    def of_holdings(cls, holdings: DataFrame, clean: DataFrame, benchmark: DataFrame, capital: float = CAPITAL) -> Self:
         """The evaluation of a single portfolio, whose holdings need no ``portfolio_id``."""
         only = holdings.sparkSession.sql("SELECT 0 AS portfolio_id")
         targets = holdings.selectExpr("0 AS portfolio_id", *PANEL_KEY, "weight")
-        return cls(materialize(targets.unionByName(only, allowMissingColumns=True)), clean, benchmark, capital)
+        return cls.prepare(targets.unionByName(only, allowMissingColumns=True), clean, benchmark, capital)
 
     @cached_property
     def _series(self) -> DataFrame:
         """One row per priced stock, with arrays that hold an entry for each market day from its ``first_day``.
 
         Arrays let a target fetch the prices of its whole holding period in one join, instead of one join
-        row per day. The benchmark is the row without a code.
+        row per day.
         """
-        prices = of_targeted_stocks(self._clean.where("close > 0"), self.targets)
-        stocks = prices.selectExpr(*PANEL_KEY, "IF(open > 0, open, NULL) AS open", "close")
-        index = self._benchmark.where("close IS NOT NULL").select("trade_date", "close")
-        quotes = stocks.unionByName(index, allowMissingColumns=True)
-        entry = "struct(day, trade_date, close, open, source_date = trade_date AS is_fresh)"
-        daily = carry_forward(quotes, market_calendar(self._clean, index), "ts_code")
-        series = daily.groupBy("ts_code").agg(F.expr(f"sort_array(collect_list({entry})) AS days"))
-        return materialize(
-            series.selectExpr(
-                "ts_code",
-                "days[0].day AS first_day",
-                "days.close AS marks",
-                "transform(days, d -> IF(d.is_fresh, d.open, NULL)) AS opens",
-                "filter(days, d -> d.is_fresh).day AS priced_days",
-                "IF(ts_code IS NULL, days, NULL) AS benchmark_days",
-            )
+        prices = of_targeted_stocks(self._clean.where("close > 0"), self.targets).select(*PANEL_KEY, "open", "close")
+        daily = carry_forward(prices, self._calendar).selectExpr("*", "source_date = trade_date AS is_fresh")
+        series = daily.groupBy("ts_code").agg(
+            F.expr("min(day) AS first_day"),
+            F.expr("count_if(is_fresh) AS price_rows"),
+            F.expr("collect_list(IF(is_fresh AND NOT is_benchmark_day, day, NULL)) AS extra_days"),
+            F.expr("sort_array(collect_list(struct(day, close, IF(is_fresh AND open > 0, open, NULL) AS open))) AS days"),
         )
-
-    def _of_benchmark(self, column: str) -> Column:
-        return self._series.where("ts_code IS NULL").select(column).scalar()
+        return materialize(series.selectExpr("* EXCEPT (days)", "days.close AS marks", "days.open AS opens"))
 
     @cached_property
     def timeline(self) -> DataFrame:
@@ -101,9 +99,8 @@ class Evaluation:
 
         On the days of an execution, ``signal_date`` names the basket and ``next_day`` the next execution.
         """
-        stocks = self._series.withColumn("usual_days", self._of_benchmark("priced_days")).selectExpr(
-            "ts_code", "first_day", "array_except(priced_days, usual_days) AS extra_days"
-        )
+        stocks = self._series.select("ts_code", "first_day", "extra_days")
+        market_days = self._calendar.where("benchmark_close IS NOT NULL").selectExpr("collect_list(struct(*))").scalar()
         baskets = (
             self.targets.join(stocks, "ts_code", "left")
             .selectExpr("portfolio_id", "trade_date", "first_day", "explode_outer(extra_days) AS extra_day")
@@ -118,13 +115,13 @@ class Evaluation:
                 F.expr("array_distinct(flatten(collect_set(extra_days))) AS extra_days"),
                 F.expr("collect_list(trade_date) AS signals"),
             )
-            .withColumn("benchmark_days", self._of_benchmark("benchmark_days"))
-            .selectExpr("portfolio_id", "start_day", "extra_days", "signals", "inline(benchmark_days)")
-            .where("day >= start_day AND (is_fresh OR array_contains(extra_days, day))")
+            .withColumn("market_days", market_days)
+            .selectExpr("portfolio_id", "start_day", "extra_days", "signals", "inline(market_days)")
+            .where("day >= start_day AND (is_benchmark_day OR array_contains(extra_days, day))")
             .selectExpr(
                 *EXECUTION_KEY,
                 "trade_date",
-                "close AS benchmark_close",
+                "benchmark_close",
                 f"lag(IF(array_contains(signals, trade_date), trade_date, NULL)) OVER ({BY_PORTFOLIO}) AS signal_date",
             )
         )
@@ -184,7 +181,7 @@ class Evaluation:
             F.expr("sum(weight * (mark / execution_price - 1)) AS gain"),
             F.expr("sum(weight * (next_price / execution_price - 1)) AS period_gain"),
         )
-        days = self.timeline.join(gains, EXECUTION_KEY, "left").selectExpr(
+        days = spread(self.timeline.join(never_broadcast(gains), EXECUTION_KEY, "left"), "portfolio_id").selectExpr(
             "*",
             "1 + coalesce(gain, 0) AS growth_so_far",
             f"IF(signal_date IS NULL, NULL, 1 + lag(period_gain) OVER ({BY_PORTFOLIO})) AS closed_growth",
@@ -228,7 +225,7 @@ class Evaluation:
             .selectExpr("*", "posexplode(path) AS (age, mark)")
             .withColumn("day", F.expr("day + age"))
         )
-        valued = held_days.join(self.values(), EXECUTION_KEY).selectExpr(
+        valued = never_broadcast(held_days).join(self.values(), EXECUTION_KEY).selectExpr(
             "*", "start_value * weight / execution_price AS shares"
         )
         return valued.selectExpr(
@@ -285,7 +282,7 @@ class Evaluation:
         stocks = (
             self.targets.select("portfolio_id", "ts_code")
             .distinct()
-            .join(self._series.selectExpr("ts_code", "size(priced_days) AS price_rows"), "ts_code", "left")
+            .join(self._series.select("ts_code", "price_rows"), "ts_code", "left")
             .groupBy("portfolio_id")
             .agg(
                 F.expr("count(*) AS targeted_stocks"),

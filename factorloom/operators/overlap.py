@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import double
 from factorloom.operators.ordering import with_positions
-from factorloom.partitioning import groups_fit, salted_join
+from factorloom.partitioning import groups_fit, never_broadcast, salted_join
 from factorloom.sources.scratch import materialize
 
 # Keeps floating-point error from raising a bound that is a whole number.
@@ -73,7 +73,8 @@ def _candidates(ordered: DataFrame, min_overlap: float) -> DataFrame:
 def _verified(candidates: DataFrame, ordered: DataFrame, min_overlap: float) -> DataFrame:
     """Count shared stocks by looking up each stock of the smaller set in the larger one."""
     shared = (
-        candidates.join(ordered.selectExpr("set_id AS small", "ts_code"), "small")
+        never_broadcast(candidates)
+        .join(ordered.selectExpr("set_id AS small", "ts_code"), "small")
         .join(ordered.selectExpr("set_id AS large", "ts_code"), ["large", "ts_code"])
         .groupBy("small", "large", "sizes")
         .agg(F.expr("count(*) AS shared_stocks"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factorloom.defaults import CURVE_BASE
 from factorloom.functions.numbers import double
 from factorloom.operators import rolling
-from factorloom.operators.calendars import carry_forward, join_per_date, market_calendar
+from factorloom.operators.calendars import benchmark_calendar, join_per_date
 from factorloom.operators.factors import BY_STOCK, with_returns
 from factorloom.schemas import PANEL_KEY
 
@@ -17,9 +17,8 @@ def rolling_beta(clean: DataFrame, benchmark: DataFrame, window: int = 60) -> Da
     """The least squares line of a stock's last ``window`` returns on the benchmark's over the same spans."""
     if window < 3:
         raise ValueError(f"window must be at least 3, not {window}")
-    closes = benchmark.where("close IS NOT NULL").select("index_symbol", "trade_date", "close")
-    levels = carry_forward(closes, market_calendar(clean, closes), "index_symbol")
-    rows = join_per_date(clean, levels.selectExpr("trade_date", "IF(close > 0, close, NULL) AS level"), "left")
+    levels = benchmark_calendar(clean, benchmark).where("benchmark_close > 0")
+    rows = join_per_date(clean, levels.selectExpr("trade_date", "benchmark_close AS level"), "left")
     steps = with_returns(rows).selectExpr(
         *PANEL_KEY, "simple_return AS r", f"level / lag(level) OVER ({BY_STOCK}) - 1 AS b"
     )

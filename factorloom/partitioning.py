@@ -38,8 +38,16 @@ def spread_small_scan(rows: DataFrame, key: str) -> DataFrame:
     return spread(rows, key) if is_small else rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of these rows a shuffled one, for neither side of which a size bound is known.
+
+    Spark estimates an exploded table by its size before the explosion, and might else broadcast gigabytes.
+    """
+    return rows.hint("merge")
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: str, salt_by: str) -> DataFrame:
     """An inner many-to-many join. Spark itself splits keys with much input, but not those with much output."""
     salted = left.selectExpr("*", f"pmod(hash({salt_by}), {_SALTS}) AS _salt")
     copies = right.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
-    return spread(salted, key, "_salt").join(copies, [key, "_salt"]).drop("_salt")
+    return spread(salted, key, "_salt").join(never_broadcast(copies), [key, "_salt"]).drop("_salt")

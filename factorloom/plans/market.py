@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from factorloom.concurrency import together
 from factorloom.defaults import BENCHMARK, CAPITAL, INDEX_CODE
-from factorloom.operators import baskets, cleaning, factors, fetches, scoring, universe
+from factorloom.operators import baskets, calendars, cleaning, factors, fetches, scoring, universe
 from factorloom.operators.evaluation import Evaluation
 from factorloom.schemas import BAR_MEASURES, FETCH_ORDER, PANEL_KEY
 from factorloom.sources.scratch import materialize
@@ -73,5 +73,10 @@ class Market:
 
     def evaluation(self, capital: float = CAPITAL) -> Evaluation:
         """The accounts of all handed-in portfolios."""
-        targets, clean = together(self.spark, lambda: materialize(self.targets()), lambda: self.clean("open"))
-        return Evaluation(targets, clean, self.benchmark(), capital)
+        inputs = together(
+            self.spark,
+            lambda: materialize(self.targets()),
+            lambda: self.clean("open"),
+            lambda: materialize(calendars.benchmark_calendar(self.table("valuation"), self.benchmark())),
+        )
+        return Evaluation(*inputs, capital)

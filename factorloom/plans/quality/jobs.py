@@ -43,14 +43,15 @@ def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_anomaly_scores(
-    spark: SparkSession, data_dir: str, *, threshold: float = 10.0, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, threshold: float = anomalies.THRESHOLD, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn what normal bars look like in each industry, save that, and score every current bar against it.
+    """Learn what normal bars look like in each industry, save that, and score every fetched bar against it.
 
-    The rows with ``is_anomaly`` but not ``breaks_rule`` are the likely errors that the audit misses.
+    The rows with ``is_anomaly`` but not ``breaks_rule`` are the likely errors that the audit misses, and
+    ``is_current`` tells whether they have not been corrected yet.
     """
     market = Market(spark, data_dir)
-    signals = materialize(anomalies.bar_signals(market.current_bars(), market.table("stock_profile")))
+    signals = materialize(anomalies.fetch_signals(market.bar_fetches(), market.table("stock_profile")))
     ranges = OutputFolder(spark, output_dir, "parquet").publish("normal_ranges", anomalies.fit_normal_ranges(signals))
     return anomalies.anomaly_scores(signals, ranges, threshold)
 

@@ -62,7 +62,7 @@ def winsorized_scores(spark: SparkSession, data_dir: str, *, tail: float = 0.01)
 def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stock its approximate score percentile on every date, for screening a very wide market."""
     scores = Market(spark, data_dir).scores().select("trade_date", "ts_code", "composite_score")
-    return scoring.with_approximate_percentile(scores, "composite_score")
+    return scoring.with_approximate_percentile(materialize(scores), "composite_score")
 
 
 def portfolio_per_index(
@@ -134,7 +134,7 @@ def parameter_sweep(
     targets = holdings.selectExpr("struct(top_n, step_days) AS portfolio_id", *PANEL_KEY, "weight").unionByName(
         spark.sql(f"SELECT explode(array({variants})) AS portfolio_id"), allowMissingColumns=True
     )
-    evaluation = Evaluation(materialize(targets), clean, market.benchmark())
+    evaluation = Evaluation.prepare(targets, clean, market.benchmark())
     counts = evaluation.targets.groupBy("portfolio_id").agg(
         F.expr("count(ts_code) AS holdings"), F.expr("count(DISTINCT trade_date) AS signal_dates")
     )

@@ -30,7 +30,7 @@ FEEDS = {
 }
 
 _PARSERS = {"date": parse_date, "double": parse_number, "long": parse_whole, "string": padded_code}
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _TEXT = rf"replace(replace(body, '{_BYTE_ORDER_MARK}'), '\r')"
 _HEADER = r"split(substring_index(text, '\n', 1), ',')"
 _LINES = r"transform(split(text, '\n'), line -> split(line, ','))"

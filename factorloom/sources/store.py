@@ -2,7 +2,7 @@
 
 An update rewrites only the partitions that it touches, into new folders, and then publishes a small
 JSON file that lists the current folder of every partition. Until that file exists, readers and
-restarts see the state before the update. Nothing is changed in place and nothing is deleted.
+restarts see the state before the update. Nothing is changed in place.
 """
 
 import json
@@ -25,13 +25,19 @@ WHOLE = "'all'"
 class Store:
     """Named tables under one folder, partitioned alike and updated together by one writer at a time.
 
-    ``partitioning`` applies when the store is created; an existing store keeps its own.
+    ``partitioning`` applies when the store is created; an existing store keeps its own. A folder that
+    this object wrote is removed once it has been out of use for ``retained_updates`` updates. Folders
+    from earlier runs are never removed, only listed by ``unused_folders``.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, partitioning: str = BY_MONTH):
+    def __init__(
+        self, spark: SparkSession, path: str | None = None, partitioning: str = BY_MONTH, retained_updates: int = 10
+    ):
         self.spark = spark
         self.path = path or new_folder(spark, "store")
         self._initial_partitioning = partitioning
+        self._retained_updates = retained_updates
+        self._own_folders_last_used: dict[str, int] = {}
         self._state = self._published_state()
 
     @property
@@ -49,7 +55,7 @@ class Store:
         return sorted(row.label for row in labels.collect())
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """A table, or only some of its partitions. Later updates do not change the returned rows."""
+        """A table, or only some of its partitions. The rows stay as they are for the retained updates."""
         entry = self._state["tables"][table]
         chosen = entry["folders"].keys() if partitions is None else entry["folders"].keys() & set(partitions)
         paths = [f"{self.path}/{entry['folders'][label]}" for label in sorted(chosen)]
@@ -67,6 +73,7 @@ class Store:
         except BaseException:
             self._state = self._published_state()
             raise
+        self._remove_expired()
 
     def replace(self, table: str, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make ``rows`` the whole content of the given partitions. Call inside ``update``."""
@@ -74,6 +81,7 @@ class Store:
         if not partitions:
             return
         folder = f"{table}/{uuid4().hex}"
+        self._own_folders_last_used[folder] = self._state["version"]
         labelled = rows.selectExpr("*", f"{self._state['partitioning']} AS part")
         labelled.write.parquet(f"{self.path}/{folder}", partitionBy="part")
         names = Location(self.spark, f"{self.path}/{folder}").names()
@@ -96,12 +104,22 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned updates, which may be archived once nobody reads them."""
-        unused = []
-        for table, entry in self._state["tables"].items():
-            current = {folder.split("/")[1] for folder in entry["folders"].values()}
-            names = Location(self.spark, f"{self.path}/{table}").names()
-            unused += [f"{self.path}/{table}/{name}" for name in names if name not in current]
-        return unused
+        tables = self._state["tables"]
+        present = {f"{table}/{name}" for table in tables for name in Location(self.spark, f"{self.path}/{table}").names()}
+        return [f"{self.path}/{folder}" for folder in sorted(present - self._folders_in_use())]
+
+    def _folders_in_use(self) -> set[str]:
+        tables = self._state["tables"].values()
+        return {partition.rpartition("/")[0] for entry in tables for partition in entry["folders"].values()}
+
+    def _remove_expired(self) -> None:
+        in_use, version = self._folders_in_use(), self._state["version"]
+        for folder, last_used in list(self._own_folders_last_used.items()):
+            if folder in in_use:
+                self._own_folders_last_used[folder] = version
+            elif version - last_used > self._retained_updates:
+                Location(self.spark, f"{self.path}/{folder}").delete()
+                del self._own_folders_last_used[folder]
 
     def _published_state(self) -> dict:
         versions = [name for name in Location(self.spark, f"{self.path}/_versions").names() if name.endswith(".json")]

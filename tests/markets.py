@@ -205,4 +205,4 @@ def _csv(chance: random.Random, rows: list[dict]) -> str:
         lines.append(",".join([*(field(row[name]) for name in header), "repeated column"]))
         if chance.random() < 0.1:
             lines.append(chance.choice(["", " ", lines[0], lines[-1], lines[-1][:-20], lines[-1] + ",", '"a,b"']))
-    return chance.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}"]) + chance.choice(["\n", "\r\n"]).join(lines)
+    return chance.choice(["", "\N{BYTE ORDER MARK}"]) + chance.choice(["\n", "\r\n"]).join(lines)

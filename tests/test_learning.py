@@ -85,10 +85,12 @@ def test_premiums_are_exact_or_null(spark):
     assert constant == pytest.approx((0.1, 0, 0, 0, None))
 
 
-def test_styles_are_settled_tight_and_reproducible(spark, medium_market):
-    clusters = jobs.style_clusters(spark, medium_market)
+@pytest.mark.parametrize("market", ["medium_market", "awkward_market"])
+def test_styles_are_settled_tight_and_reproducible(spark, request, market):
+    data_dir = request.getfixturevalue(market)
+    clusters = jobs.style_clusters(spark, data_dir)
     found = clusters.toPandas().set_index("ts_code").sort_index()
-    points = expected(medium_market, "learning_examples").groupby("ts_code")[["v", "m", "l"]].mean()
+    points = expected(data_dir, "learning_examples").groupby("ts_code")[["v", "m", "l"]].mean()
     assert found.iloc[:, :3].to_numpy() == pytest.approx(points.to_numpy())
     assert found["style"].unique().tolist() == [1, 2, 3, 4, 5]
     centres = points.groupby(found["style"]).mean().to_numpy()
@@ -98,7 +100,7 @@ def test_styles_are_settled_tight_and_reproducible(spark, medium_market):
     for axis in points:
         parts = np.array_split(points.sort_values(axis).to_numpy(), 5)
         assert (found.distance**2).sum() <= sum(((part - part.mean(axis=0)) ** 2).sum() for part in parts)
-    assert_same_rows(styles.style_clusters(Market(spark, medium_market).scores().repartition(5)), clusters)
+    assert_same_rows(styles.style_clusters(Market(spark, data_dir).scores().repartition(5)), clusters)
 
 
 @pytest.mark.parametrize(
@@ -128,7 +130,7 @@ def test_anomaly_model_finds_errors_planted_in_later_dates(spark, medium_market)
     for bar in planted:
         bar.update(chance.choice(corruptions)(bar))
 
-    signals = materialize(anomalies.bar_signals(spark.createDataFrame(rows, current.schema), profiles))
+    signals = materialize(anomalies.fetch_signals(spark.createDataFrame(rows, current.schema), profiles))
     ranges = anomalies.fit_normal_ranges(signals.where(signals.trade_date < CUTOFF))
     scores = anomalies.anomaly_scores(signals.where(signals.trade_date >= CUTOFF), ranges).toPandas()
     is_planted = scores.row_id.isin([bar["row_id"] for bar in planted])
@@ -137,8 +139,18 @@ def test_anomaly_model_finds_errors_planted_in_later_dates(spark, medium_market)
     assert scores.is_anomaly[~is_planted].mean() <= 0.01
 
 
-def test_every_current_bar_gets_a_finite_anomaly_score(spark, awkward_market):
+def test_anomaly_scores_foresee_the_corrections_that_the_provider_sends_later(spark, medium_market):
+    scores = quality.bar_anomaly_scores(spark, medium_market).where("NOT breaks_rule").toPandas()
+    fetched = expected(medium_market, "bar_fetches").merge(expected(medium_market, "upsert_daily_bars"), on=KEY)
+    corrected = scores.row_id.isin(fetched.query("amount_x == amount_y and abs(volume_x - volume_y) > 0").row_id_x)
+    assert corrected.sum() > 30
+    assert scores.is_anomaly[corrected].mean() >= 0.85
+    assert scores.is_anomaly[scores.is_current].mean() <= 0.002
+
+
+def test_every_fetch_gets_a_finite_anomaly_score(spark, awkward_market):
     scores = quality.bar_anomaly_scores(spark, awkward_market).toPandas()
-    assert sorted(scores.row_id) == sorted(expected(awkward_market, "upsert_daily_bars").row_id)
+    assert sorted(scores.row_id) == sorted(set(expected(awkward_market, "bar_fetches").row_id))
     assert np.isfinite(scores.score).all()
-    assert set(scores.row_id[scores.breaks_rule]) == set(expected(awkward_market, "bar_quality_audit").row_id)
+    audited = set(expected(awkward_market, "bar_quality_audit").row_id)
+    assert set(scores.row_id[scores.breaks_rule & scores.is_current]) == audited

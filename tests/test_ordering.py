@@ -1,11 +1,11 @@
-"""Positions, ranks, neighbours and percentiles, whole and in slices, against pandas and NumPy."""
+"""Positions, ranks, windows and percentiles, whole and in slices, against pandas and NumPy."""
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from factorloom.operators import ordering
+from factorloom.operators import ordering, rolling
 from factorloom.operators.percentiles import percentiles_by_date
 from factorloom.partitioning import GROUP_LIMIT_SETTING, groups_fit
 from tests.frames import day, tuples, values
@@ -64,6 +64,20 @@ def test_group_sizes_are_checked_against_the_setting(spark, sliced_spark, skewed
     assert groups_fit(sliced_spark.createDataFrame(skewed), ["id"])
 
 
+def test_long_windows_match_direct_sums_even_after_a_huge_outlier(spark):
+    table = pd.DataFrame(np.random.default_rng(2).normal(size=(400, 2)), columns=["x", "y"]).assign(id=range(400), key=1)
+    table.loc[20, "x"], table.loc[200:260, "x"] = 1e9, 0.1
+    lengths = [2, 5, 7, 25, 60, 131]
+    found = rolling.with_moments(spark.createDataFrame(table), ["x", "y"], lengths, "PARTITION BY key ORDER BY id")
+    found = found.orderBy("id").toPandas()
+    for length in lengths:
+        x, y = (np.lib.stride_tricks.sliding_window_view(table[name], length) for name in "xy")
+        scatter = ((x - x.mean(axis=1, keepdims=True)) * (y - y.mean(axis=1, keepdims=True))).sum(axis=1)
+        assert found[rolling.scatter("x", "y", length)].dropna().to_numpy() == pytest.approx(scatter, rel=1e-9)
+        assert found[rolling.mean("x", length)].dropna().to_numpy() == pytest.approx(x.mean(axis=1), rel=1e-9)
+    assert found[rolling.scatter("x", "x", 60)][260] == 0
+
+
 def test_percentiles_are_exact_for_any_distribution(either_spark):
     chance = np.random.default_rng(1)
     samples = [

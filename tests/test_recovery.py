@@ -75,6 +75,16 @@ def test_a_stopped_update_changes_no_table(spark):
     assert len(store.unused_folders()) == 1
 
 
+def test_a_store_removes_only_the_expired_folders_that_it_wrote_itself(spark, tmp_path):
+    for numbers in ([1], [2, 3, 4]):
+        store = Store(spark, str(tmp_path), WHOLE, retained_updates=1)
+        for number in numbers:
+            with store.update():
+                store.replace("t", dated(spark, number), ["all"])
+    assert values(store.read("t"), "x") == [4]
+    assert sorted(spark.read.parquet(folder).first().x for folder in store.unused_folders()) == [1, 3]
+
+
 def test_a_second_writer_and_stray_rows_are_refused(spark):
     store = Store(spark)
     rival = Store(spark, store.path)

@@ -8,6 +8,8 @@ import pandas as pd
 import pytest
 
 from factorloom.operators import components, correlation, overlap
+from factorloom.plans.analytics import jobs
+from tests.comparison import expected
 from tests.frames import as_series, tuples
 
 
@@ -52,6 +54,14 @@ def test_hashing_finds_nearly_all_pairs_and_only_true_ones(spark):
     assert found == pytest.approx({pair: wanted[pair] for pair in found}, rel=1e-12)
 
 
+def test_market_wide_search_copes_with_awkward_rows(spark, awkward_market):
+    returns = expected(awkward_market, "simple_returns").query("-0.25 <= simple_return <= 0.25")
+    table = returns.pivot(index="trade_date", columns="ts_code", values="simple_return").rename_axis(columns=None)
+    found = found_pairs(jobs.approx_correlated_pairs(spark, awkward_market, min_correlation=0.5))
+    assert len(found) > 5
+    assert found == pytest.approx(true_pairs(table, 0.5))
+
+
 def test_clusters_follow_long_chains_and_large_hubs(spark):
     codes = random.Random(2).sample([f"S{number:03d}" for number in range(300)], 300)
     chain, hub, ring, lone = codes[:180], codes[180:280], codes[280:298], codes[298:]
