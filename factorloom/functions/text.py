@@ -42,7 +42,7 @@ def parse_number(text: str) -> Column:
 def parse_whole(text: str) -> Column:
     """A whole number that fits BIGINT, such as 12, 12.0 or 1.2e1, or null.
 
-    Wholeness is judged on the digits, because a double would lose those beyond the sixteenth.
+    Wholeness is decided on the digits, because a double would lose those beyond the sixteenth.
     """
     before, after, exponent = (f"regexp_extract({text}, r'{_DECIMAL}', {group})" for group in (1, 2, 3))
     digits = f"trim(LEADING '0' FROM concat({before}, {after}))"

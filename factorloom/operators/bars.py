@@ -61,17 +61,23 @@ def resample(bars: DataFrame, frequencies: Sequence[str] = ("week", "month")) ->
     )
 
 
-def approximate_coverage(tables: Mapping[str, DataFrame], error: float = 0.01) -> DataFrame:
+def approximate_coverage(tables: Mapping[str, DataFrame], sketch_bits: int = 14) -> DataFrame:
     """Rows, and estimates of distinct stocks and stock days, per named table and month and overall.
 
-    HyperLogLog sketches of relative standard deviation ``error`` are all that is shuffled.
+    Only theta sketches are shuffled, and the months' sketches are merged for the totals. Counts are exact
+    up to ``2 ** sketch_bits``; beyond, their relative standard error is one over the root of that.
     """
     rows = reduce(DataFrame.union, (t.selectExpr(f"'{name}' AS source", *PANEL_KEY) for name, t in tables.items()))
-    periods = rows.selectExpr("*", "explode(array(substring_index(string(trade_date), '-', 2), 'all')) AS period")
-    return periods.groupBy("source", "period").agg(
+    months = rows.groupBy("source", F.expr("trunc(trade_date, 'month') AS month")).agg(
         F.expr("count(*) AS deliveries"),
-        F.approx_count_distinct("ts_code", error).alias("stocks"),
-        F.approx_count_distinct(F.xxhash64(*PANEL_KEY), error).alias("stock_days"),
+        F.expr(f"theta_sketch_agg(xxhash64(ts_code), {sketch_bits}) AS stocks"),
+        F.expr(f"theta_sketch_agg(xxhash64(ts_code, trade_date), {sketch_bits}) AS stock_days"),
+    )
+    periods = months.selectExpr("*", "explode(array(substring_index(string(month), '-', 2), 'all')) AS period")
+    return periods.groupBy("source", "period").agg(
+        F.expr("sum(deliveries) AS deliveries"),
+        F.expr(f"theta_sketch_estimate(theta_union_agg(stocks, {sketch_bits})) AS stocks"),
+        F.expr(f"theta_sketch_estimate(theta_union_agg(stock_days, {sketch_bits})) AS stock_days"),
     )
 
 

@@ -128,7 +128,7 @@ def monthly_returns(curves: DataFrame) -> DataFrame:
 
 
 def drawdown_episodes(curves: DataFrame, min_depth: float = 0.05) -> DataFrame:
-    """The spells below an earlier peak, judged in whole cents, that go at least ``min_depth`` deep."""
+    """The spells below an earlier peak, measured in whole cents, that go at least ``min_depth`` deep."""
     days = curves.selectExpr("portfolio_id", "trade_date", "round(nav, 2) AS nav").selectExpr(
         "*", f"max(nav) {_BY_PORTFOLIO} AS peak", f"lead(trade_date) {_BY_PORTFOLIO} AS next_date"
     )

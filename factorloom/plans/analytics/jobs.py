@@ -1,4 +1,4 @@
-"""Jobs that judge the factors and describe how stocks move together."""
+"""Jobs that test the factors and describe how stocks move together."""
 
 from collections.abc import Sequence
 

@@ -34,7 +34,7 @@ def impute_daily_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simple_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each clean row's return, and the forward returns against which factors are judged."""
+    """Compute each clean row's return, and the forward returns against which factors are tested."""
     returns = factors.with_forward_returns(factors.with_returns(Market(spark, data_dir).clean()))
     forward = (f"forward_{horizon}" for horizon in factors.FORWARD_HORIZONS)
     return returns.select(*PANEL_KEY, "previous_date", "simple_return", *forward, "forward_5_date")

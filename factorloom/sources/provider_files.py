@@ -97,10 +97,10 @@ def unreadable(files: DataFrame) -> DataFrame:
             WHEN trade_date IS NULL THEN 'bad_date'
             WHEN get(fields, code_at) = '' THEN 'no_code'
         END AS reason"""
-    judged = lines.withColumn("trade_date", parse_date("get(fields, date_at)")).selectExpr(
+    checked = lines.withColumn("trade_date", parse_date("get(fields, date_at)")).selectExpr(
         "file_id", "coalesce(line + 1, 0) AS line_no", "feed", reason, "array_join(fields, ',') AS raw_line", "fetched_at"
     )
-    return judged.where("reason IS NOT NULL")
+    return checked.where("reason IS NOT NULL")
 
 
 def _with_header(files: DataFrame) -> DataFrame:

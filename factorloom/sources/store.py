@@ -6,13 +6,15 @@ restarts see the state before the update. Nothing is changed in place.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from factorloom.partitioning import group_limit
 from factorloom.sources.filesystem import Location
 from factorloom.sources.scratch import new_folder
 
@@ -21,6 +23,10 @@ BY_MONTH = "string(trunc(trade_date, 'month'))"
 BY_DAY = "string(trade_date)"
 WHOLE = "'all'"
 
+Merge = Callable[[DataFrame], DataFrame]
+
+_SMALL_BATCH_ROWS = 50_000
+
 
 class Store:
     """Named tables under one folder, partitioned alike and updated together by one writer at a time.
@@ -45,14 +51,19 @@ class Store:
         """The number of the last streaming batch that was applied, or -1."""
         return self._state["last_batch"]
 
+    @property
+    def partitioning(self) -> str:
+        """The SQL expression that gives a row the label of its partition."""
+        return self._state["partitioning"]
+
     def partitions(self, table: str) -> list[str]:
         """The sorted labels of the partitions in which a table has rows."""
         return sorted(self._state["tables"].get(table, {}).get("folders", {}))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The sorted labels of the partitions into which rows fall; at most one for each date."""
-        labels = rows.selectExpr(f"{self._state['partitioning']} AS label").distinct()
-        return sorted(row.label for row in labels.collect())
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """How many of the rows fall into each partition. There is at most one partition for each date."""
+        counts = rows.groupBy(F.expr(self.partitioning)).count()
+        return dict(sorted(counts.collect()))
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or only some of its partitions. The rows stay as they are for the retained updates."""
@@ -82,7 +93,7 @@ class Store:
             return
         folder = f"{table}/{uuid4().hex}"
         self._own_folders_last_used[folder] = self._state["version"]
-        labelled = rows.selectExpr("*", f"{self._state['partitioning']} AS part")
+        labelled = rows.selectExpr("*", f"{self.partitioning} AS part")
         labelled.write.parquet(f"{self.path}/{folder}", partitionBy="part")
         names = Location(self.spark, f"{self.path}/{folder}").names()
         written = {name.removeprefix("part="): f"{folder}/{name}" for name in names if name.startswith("part=")}
@@ -90,17 +101,23 @@ class Store:
             raise ValueError(f"rows for {table} fall outside the partitions being replaced: {sorted(strays)}")
         entry["folders"] = {label: old for label, old in entry["folders"].items() if label not in partitions} | written
 
-    def upsert(self, table: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> list[str]:
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], merge: Merge) -> list[str]:
         """Add rows to a table and return the partitions that they touched. Call inside ``update``.
 
-        ``merge`` gets the stored rows of those partitions together with the new ones, and reduces
-        them to one row per key.
+        ``merge`` reduces stored and new rows to one for each value of ``keys``, which hold no nulls. If the
+        new rows are few, their keys are broadcast, and all other stored rows are copied without a shuffle.
         """
-        touched = self.partitions_of(rows)
-        if table in self._state["tables"]:
-            rows = self.read(table, touched).unionByName(rows)
-        self.replace(table, merge(rows), touched)
-        return touched
+        counts = self.partitions_of(rows)
+        if counts.keys().isdisjoint(self.partitions(table)):
+            merged = merge(rows)
+        elif sum(counts.values()) <= min(_SMALL_BATCH_ROWS, group_limit(self.spark)):
+            stored, changed = self.read(table, counts), F.broadcast(rows.select(*keys))
+            affected, others = (stored.join(changed, list(keys), how) for how in ("left_semi", "left_anti"))
+            merged = others.unionByName(merge(affected.unionByName(rows)))
+        else:
+            merged = merge(self.read(table, counts).unionByName(rows))
+        self.replace(table, merged, counts)
+        return list(counts)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned updates, which may be archived once nobody reads them."""

@@ -5,17 +5,19 @@ come. Pass one to ``feeds.follow``, or call it inside ``Store.update`` for a sch
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.concurrency import together
 from factorloom.defaults import LOOKBACK, TOP_N
 from factorloom.operators import baskets, cleaning, factors, fetches, scoring, selection
 from factorloom.operators.ordering import first_rows
 from factorloom.schemas import FETCH_ORDER, LINE_ORDER, PANEL_KEY
 from factorloom.sources import provider_files
 from factorloom.sources.scratch import materialize
-from factorloom.sources.store import Store
+from factorloom.sources.store import WHOLE, Store
 
 # The partitioning that a store for ``update_feed_health`` needs.
 BY_FETCH_MONTH = "string(trunc(date(hour_start), 'month'))"
@@ -23,39 +25,46 @@ BY_FETCH_MONTH = "string(trunc(date(hour_start), 'month'))"
 
 def update_bars(store: Store, bars: DataFrame) -> list[str]:
     """Keep 'bars': the latest fetch of each stock and date. Returns the partitions touched."""
-    return store.upsert("bars", fetches.normalize(bars), fetches.latest)
+    return store.upsert("bars", fetches.normalize(bars), PANEL_KEY, fetches.latest)
 
 
 def update_ratios(store: Store, ratios: DataFrame) -> None:
     """Keep 'ratios': the first and the latest report of each stock and date."""
-    store.upsert("ratios", fetches.with_first_report(fetches.normalize(ratios)), fetches.first_and_last)
+    store.upsert("ratios", fetches.with_first_report(fetches.normalize(ratios)), PANEL_KEY, fetches.first_and_last)
 
 
 def update_landed_bars(store: Store, files: DataFrame) -> None:
     """Keep 'bars', the latest landed line of each stock and date, and a 'quarantine' of what is unreadable."""
     bar_files = files.where("feed = 'bars'")
-    lines = materialize(provider_files.parse_feed(bar_files, "bars"))
-    store.upsert("bars", lines, lambda rows: fetches.latest(rows, order=LINE_ORDER))
+    lines = provider_files.parse_feed(bar_files, "bars")
     # Rejected lines have no date of their own, so they are filed under the day of their fetch.
     rejected = provider_files.unreadable(bar_files).selectExpr("*", "date(fetched_at) AS trade_date")
-    store.upsert("quarantine", materialize(rejected), DataFrame.distinct)
+    together(
+        store.spark,
+        lambda: store.upsert("bars", materialize(lines), PANEL_KEY, partial(fetches.latest, order=LINE_ORDER)),
+        lambda: store.upsert("quarantine", materialize(rejected), ["file_id", "line_no"], _without_copies),
+    )
 
 
 def update_quotes(store: Store, bars: DataFrame) -> None:
-    """Keep 'quotes': each stock's newest positive close. The store must not be partitioned by date."""
-    priced = fetches.normalize(bars.select(*PANEL_KEY, "close", "volume", *FETCH_ORDER)).where("close > 0")
-    store.upsert("quotes", priced, lambda rows: fetches.latest(rows, ["ts_code"], ["trade_date", *FETCH_ORDER]))
+    """Keep 'quotes': each stock's newest positive close. The store must not be partitioned."""
+    if store.partitioning != WHOLE:
+        raise ValueError("quotes need a store that is not partitioned, since a stock's date keeps changing")
+    priced = _with_measures(bars, "close", "volume").where("close > 0")
+    newest = partial(fetches.latest, keys=["ts_code"], order=["trade_date", *FETCH_ORDER])
+    store.upsert("quotes", priced, ["ts_code"], newest)
 
 
 def update_matches(store: Store, bars: DataFrame, ratios: DataFrame, within_hours: int = 24) -> None:
     """Keep 'matches' of bar and ratio fetches. A lone bar shows at once and is revised if its ratios come."""
-    narrow_bars = bars.select(*PANEL_KEY, *FETCH_ORDER, "close")
-    touched = {
-        *store.upsert("bar_fetches", fetches.normalize(narrow_bars), DataFrame.distinct),
-        *store.upsert("ratio_fetches", fetches.normalize(ratios), DataFrame.distinct),
-    }
-    matches = fetches.match_fetches(store.read("bar_fetches", touched), store.read("ratio_fetches", touched), within_hours)
-    store.replace("matches", matches, touched)
+    by_bars, by_ratios = together(
+        store.spark,
+        lambda: store.upsert("bar_fetches", _with_measures(bars, "close"), ["row_id"], _without_copies),
+        lambda: store.upsert("ratio_fetches", fetches.normalize(ratios), ["row_id"], _without_copies),
+    )
+    touched = {*by_bars, *by_ratios}
+    fetched = store.read("bar_fetches", touched), store.read("ratio_fetches", touched)
+    store.replace("matches", fetches.match_fetches(*fetched, within_hours), touched)
 
 
 def update_factors(
@@ -72,17 +81,16 @@ def update_factors(
     factors are revised from the first touched partition onward. Of the partitions before it, only each
     stock's last ``lookback`` rows are needed. The store must be partitioned by time.
     """
-    narrow_bars = bars.select(*PANEL_KEY, *FETCH_ORDER, *measures)
-    sides = cleaning.side_by_side(fetches.normalize(narrow_bars), fetches.normalize(ratios))
-    touched = store.upsert("current", sides, cleaning.current_sides)
+    sides = cleaning.side_by_side(_with_measures(bars, *measures), fetches.normalize(ratios))
+    touched = store.upsert("current", sides, PANEL_KEY, cleaning.current_sides)
     store.replace("clean", cleaning.clean(cleaning.paired(store.read("current", touched)), is_stored=True), touched)
 
     revised = [label for label in store.partitions("current") if touched and label >= touched[0]]
     earlier = [label for label in store.partitions("clean") if label not in revised]
     needed = [*PANEL_KEY, "close", "pe_ttm"]
-    warm_up = first_rows(store.read("clean", earlier).select(*needed), ["ts_code"], [F.desc("trade_date")], lookback)
-    rows = store.read("clean", revised).selectExpr(*needed, "true AS is_revised").union(warm_up.selectExpr(*needed, "false"))
-    table = factors.factor_table(rows, lookback, keep=["is_revised"])
+    rows = store.read("clean", revised).selectExpr(*needed, "true AS is_revised")
+    warm_up = first_rows(store.read("clean", earlier), ["ts_code"], [F.desc("trade_date")], lookback)
+    table = factors.factor_table(rows.union(warm_up.selectExpr(*needed, "false")), lookback, keep=["is_revised"])
     store.replace("factors", table.where("is_revised").drop("is_revised"), revised)
     return revised
 
@@ -96,17 +104,21 @@ def update_picks(store: Store, bars: DataFrame, ratios: DataFrame, top_n: int =
 
 def update_feed_health(store: Store, bars: DataFrame) -> None:
     """Keep 'health': exact counts per hour of fetch, backed by a 'ledger' of how often each fetch was delivered."""
-    deliveries = fetches.normalize(bars).selectExpr(
-        "make_timestamp_ntz(year(fetched_at), month(fetched_at), day(fetched_at), hour(fetched_at), 0, 0) AS hour_start",
-        "row_id",
-        "ts_code",
-        "date(fetched_at) > trade_date AS is_late",
-        "volume IS NULL OR close IS NULL AS is_incomplete",
-        "1L AS copies",
-    )
-    fetch = deliveries.columns[:-1]
-    touched = store.upsert("ledger", deliveries, lambda rows: rows.groupBy(*fetch).agg(F.expr("sum(copies) AS copies")))
-    health = store.read("ledger", touched).groupBy("hour_start").agg(
+    fetch = {
+        "hour_start": "CAST(date(fetched_at) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(fetched_at))",
+        "row_id": "row_id",
+        "ts_code": "ts_code",
+        "is_late": "date(fetched_at) > trade_date",
+        "is_incomplete": "volume IS NULL OR close IS NULL",
+    }
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*fetch).agg(F.expr("sum(copies) AS copies"))
+
+    deliveries = fetches.normalize(bars).selectExpr(*(f"{sql} AS {name}" for name, sql in fetch.items()), "1L AS copies")
+    touched = store.upsert("ledger", deliveries, ["row_id"], counted)
+    hours = store.read("ledger", touched).groupBy("hour_start")
+    health = hours.agg(
         F.expr("sum(copies) AS deliveries"),
         F.expr("count(*) AS fetches"),
         F.expr("count(DISTINCT ts_code) AS stocks"),
@@ -118,5 +130,13 @@ def update_feed_health(store: Store, bars: DataFrame) -> None:
 
 def update_basket_moves(store: Store, bars: DataFrame, standing: DataFrame) -> None:
     """Keep 'moves': each portfolio's indicative daily move. ``standing`` is ``baskets.standing_targets``."""
-    touched = update_bars(store, bars.select(*PANEL_KEY, *FETCH_ORDER, "pct_change"))
+    touched = store.upsert("bars", _with_measures(bars, "pct_change"), PANEL_KEY, fetches.latest)
     store.replace("moves", baskets.basket_moves(standing, store.read("bars", touched)), touched)
+
+
+def _with_measures(bars: DataFrame, *measures: str) -> DataFrame:
+    return fetches.normalize(bars.select(*PANEL_KEY, *measures, *FETCH_ORDER))
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
+    return rows.distinct()

@@ -21,6 +21,8 @@ SPLIT_LARGE_GROUPS = [
     "score_quintile_returns",
     "correlation_clusters",
     "portfolio_overlap",
+    "upsert_valuation",
+    "stream_feed_health",
 ]
 NEED_FACTORS = [
     "rebalance_dates",
@@ -33,7 +35,7 @@ NEED_FACTORS = [
     "research_run",
     "resume_research_run",
 ]
-ROWS_WITHOUT_DATA = {"ingest_all": 4, "parameter_sweep": 16}
+ROWS_WITHOUT_DATA = {"ingest_all": 4, "stage_counts": 6, "parameter_sweep": 16}
 
 
 def runs(names: list[str], market: str, session: str = "spark") -> list:

@@ -50,15 +50,19 @@ def stopping_once(handler, at_call):
     return stopping
 
 
-def test_an_update_rewrites_only_the_partitions_it_touches(spark):
-    store = Store(spark, partitioning=BY_DAY)
+def test_an_update_rewrites_only_the_partitions_it_touches(either_spark):
+    store = Store(either_spark, partitioning=BY_DAY)
+
+    def add(*numbers):
+        return store.upsert("t", dated(either_spark, *numbers), ["x"], lambda rows: rows.distinct())
+
     with store.update():
-        store.upsert("t", dated(spark, 1, 2, 3), lambda rows: rows.distinct())
+        add(1, 2, 3)
     untouched, before = store.read("t", [str(day(1))]).inputFiles(), store.read("t")
     with store.update():
-        assert store.upsert("t", dated(spark, 2, 4), lambda rows: rows.distinct()) == [str(day(2)), str(day(4))]
-        store.replace("t", dated(spark), [str(day(3))])
-    reopened = Store(spark, store.path)
+        assert add(2, 2, 4, 4) == [str(day(2)), str(day(4))]
+        store.replace("t", dated(either_spark), [str(day(3))])
+    reopened = Store(either_spark, store.path)
     assert values(reopened.read("t"), "x") == [1, 2, 4]
     assert reopened.read("t", [str(day(1))]).inputFiles() == untouched
     assert values(before, "x") == [1, 2, 3]
