@@ -29,5 +29,8 @@ def excess_intervals(curves: DataFrame, level: float = 0.95, resamples: int = 10
         F.expr("avg(excess_return) AS mean_excess"),
         F.expr("sort_array(collect_list(excess_return)) AS returns"),
     )
-    bounded = samples.where(f"days >= {min_days}").withColumn("bounds", intervals(F.xxhash64("portfolio_id"), "returns"))
-    return bounded.selectExpr("portfolio_id", "days", "mean_excess", "bounds[0] AS lower_bound", "bounds[1] AS upper_bound")
+    long_enough = samples.where(f"days >= {min_days}")
+    bounded = long_enough.withColumn("bounds", intervals(F.xxhash64("portfolio_id"), "returns"))
+    return bounded.selectExpr(
+        "portfolio_id", "days", "mean_excess", "bounds[0] AS lower_bound", "bounds[1] AS upper_bound"
+    )

@@ -76,7 +76,10 @@ def walk_forward_weights(rows: DataFrame, factors: Sequence[str] = FACTORS, pena
         by_outcome.withColumn("months", all_dates(rows, "trunc(trade_date, 'month')"))
         .withColumn("month_start", F.expr("explode(filter(months, month -> month > known_in))"))
         .groupBy("month_start")
-        .agg(F.expr("sum(examples) AS examples"), *(F.expr(f"sum({name}) / sum(examples) AS {name}") for name in products))
+        .agg(
+            F.expr("sum(examples) AS examples"),
+            *(F.expr(f"sum({name}) / sum(examples) AS {name}") for name in products),
+        )
     )
     equations = [[f"{_moment(i, j)} + {double(penalty * (i == j))}" for j in range(y + 1)] for i in range(y)]
     weights = [f"{name}_weight" for name in factors]
@@ -84,7 +87,11 @@ def walk_forward_weights(rows: DataFrame, factors: Sequence[str] = FACTORS, pena
 
 
 def learned_portfolio(
-    rows: DataFrame, weights: DataFrame, factors: Sequence[str] = FACTORS, top_n: int = TOP_N, step_days: int = STEP_DAYS
+    rows: DataFrame,
+    weights: DataFrame,
+    factors: Sequence[str] = FACTORS,
+    top_n: int = TOP_N,
+    step_days: int = STEP_DAYS,
 ) -> DataFrame:
     """Select by the ``walk_forward_weights`` of each date's month, or by equal weights until there are any."""
     daily = weights.selectExpr("*", "explode(sequence(0, day(last_day(month_start)) - 1)) AS days").withColumn(

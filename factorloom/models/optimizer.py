@@ -24,7 +24,15 @@ from factorloom.operators.ordering import first_rows
 from factorloom.operators.performance import TRADING_DAYS_PER_YEAR
 from factorloom.sources.scratch import materialize
 
-_COLUMNS = "trade_date date, ts_code string, industry string, score double, volatility double, weight double, turnover double"
+_COLUMNS = {
+    "trade_date": "date",
+    "ts_code": "string",
+    "industry": "string",
+    "score": "double",
+    "volatility": "double",
+    "weight": "double",
+    "turnover": "double",
+}
 
 
 @dataclass(frozen=True)
@@ -84,7 +92,7 @@ def optimal_weights(scored: DataFrame, profiles: DataFrame, mandate: Mandate = M
     def follow(rows: pd.DataFrame) -> pd.DataFrame:
         return _follow_ideal(rows, mandate)
 
-    return every_date.groupBy().applyInPandas(follow, _COLUMNS)
+    return every_date.groupBy().applyInPandas(follow, ", ".join(f"{n} {kind}" for n, kind in _COLUMNS.items()))
 
 
 def _follow_ideal(shortlist: pd.DataFrame, mandate: Mandate) -> pd.DataFrame:
@@ -98,7 +106,7 @@ def _follow_ideal(shortlist: pd.DataFrame, mandate: Mandate) -> pd.DataFrame:
         for code, lots in held.items():
             figures = (quotes[code].score, quotes[code].volatility) if code in quotes else (None, None)
             holdings.append((day, code, industry_of[code], *figures, lots / mandate.lots, moves / mandate.lots))
-    return pd.DataFrame(holdings, columns=[column.split()[0] for column in _COLUMNS.split(", ")])
+    return pd.DataFrame(holdings, columns=list(_COLUMNS))
 
 
 def _rebalance(held: Counter, quotes: dict, industry_of: dict, budget: int, mandate: Mandate) -> tuple[Counter, int]:

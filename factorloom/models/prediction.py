@@ -78,4 +78,6 @@ def compare_errors(rows: DataFrame, **models: PipelineModel) -> DataFrame:
     rows = rows.where("target IS NOT NULL")
     for name, model in models.items():
         rows = with_prediction(rows, model, name)
-    return rows.selectExpr("count(*) AS examples", *(f"avg(pow({name} - target, 2)) AS {name}_error" for name in models))
+    return rows.selectExpr(
+        "count(*) AS examples", *(f"avg(pow({name} - target, 2)) AS {name}_error" for name in models)
+    )

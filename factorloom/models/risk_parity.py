@@ -69,7 +69,9 @@ def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for stretch in np.union1d(days // WINDOW_DAYS, days // WINDOW_DAYS + 1):
             covered = by_day.reindex(columns=range((stretch - 1) * WINDOW_DAYS, (stretch + 1) * WINDOW_DAYS))
             covered = covered.dropna(how="all")
-            yield pd.DataFrame({"ts_code": covered.index, "stretch": stretch, "returns": list(covered.to_numpy().copy())})
+            yield pd.DataFrame(
+                {"ts_code": covered.index, "stretch": stretch, "returns": list(covered.to_numpy().copy())}
+            )
 
 
 def _usable(lines: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
@@ -114,9 +116,10 @@ def _equal_risk(units: np.ndarray) -> np.ndarray:
 
 
 def _solve_in_shards(histories: DataFrame) -> DataFrame:
-    lines = materialize(histories.repartition(*_BASKET, F.expr("pmod(xxhash64(ts_code), shards)")).sortWithinPartitions(_BASKET))
-    guesses = lines.join(_basket_returns(lines), _BASKET)
-    raw = materialize(guesses.mapInPandas(_raw_weights, lines.selectExpr(*_BASKET, "ts_code", "double(NULL) AS raw").schema))
+    shards = histories.repartition(*_BASKET, F.expr("pmod(xxhash64(ts_code), shards)"))
+    lines = materialize(shards.sortWithinPartitions(_BASKET))
+    schema = lines.selectExpr(*_BASKET, "ts_code", "double(NULL) AS raw").schema
+    raw = materialize(lines.join(_basket_returns(lines), _BASKET).mapInPandas(_raw_weights, schema))
     totals = materialize(raw.groupBy(*_BASKET).agg(F.expr("sum(raw) AS total")))
     return raw.join(totals, _BASKET).selectExpr(*_BASKET, "ts_code", "raw / total AS parity_weight")
 

@@ -79,8 +79,8 @@ def _labelled(points: DataFrame, centres: Centres, groups: Sequence[Row]) -> Dat
         f"WHEN {group.nearest} THEN struct({style} AS style, sqrt({_gap(group.centre)}) AS distance)"
         for style, group in enumerate(sorted(groups, key=lambda group: group.first_code), start=1)
     )
-    assigned = points.withColumn("now", _nearest(centres))
-    return assigned.selectExpr("*", f"CASE now.centre {' '.join(cases)} END AS label").select(*points.columns, "label.*")
+    label = F.expr(f"CASE now.centre {' '.join(cases)} END")
+    return points.withColumn("now", _nearest(centres)).withColumn("label", label).select(*points.columns, "label.*")
 
 
 def _nearest(centres: Centres) -> Column:

@@ -31,7 +31,9 @@ def coverage_gaps(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
     Either table may repeat its dates: a stock is reduced to its set of dates before the shuffle.
     """
     stocks = bars.groupBy("ts_code").agg(
-        F.expr("collect_set(trade_date) AS dates"), F.expr("min(trade_date) AS listed"), F.expr("max(trade_date) AS ended")
+        F.expr("collect_set(trade_date) AS dates"),
+        F.expr("min(trade_date) AS listed"),
+        F.expr("max(trade_date) AS ended"),
     )
     lacking = "filter(array_except(calendar, dates), day -> day > listed AND day < ended)"
     days = stocks.withColumn("calendar", all_dates(trading_days)).selectExpr(

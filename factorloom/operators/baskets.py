@@ -98,7 +98,8 @@ def basket_moves(standing: DataFrame, bars: DataFrame) -> DataFrame:
     # Many baskets share a span, so its dates are looked up once. After a plain explode, Spark would filter
     # out empty spans early, by repeating the lookup for every line.
     in_force = "filter(dates, day -> day > span.trade_date AND (span.next_date IS NULL OR day <= span.next_date))"
-    spans = lines.select("span").distinct().withColumn("dates", all_dates(bars)).selectExpr("span", f"{in_force} AS days")
+    spans = lines.select("span").distinct().withColumn("dates", all_dates(bars))
+    spans = spans.selectExpr("span", f"{in_force} AS days")
     days = lines.join(never_broadcast(spans), "span").selectExpr("*", "explode_outer(days) AS day")
     quotes = bars.where("pct_change IS NOT NULL").selectExpr("ts_code", "trade_date AS day", "pct_change")
     return (

@@ -97,7 +97,8 @@ def carry_forward(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     adds the calendar's columns, and ``source_date`` for the date that a row was carried from.
     """
     until = F.expr("coalesce(lead(day) OVER (PARTITION BY ts_code ORDER BY day) - 1, last_day)")
-    spans = spread(join_per_date(rows, calendar.select("trade_date", "day", "last_day")), "ts_code").withColumn("_until", until)
+    numbered = join_per_date(rows, calendar.select("trade_date", "day", "last_day"))
+    spans = spread(numbered, "ts_code").withColumn("_until", until)
     carried = [f"`{name}`" for name in rows.columns if name != "trade_date"]
     daily = spans.selectExpr(*carried, "trade_date AS source_date", "explode(sequence(day, _until)) AS day")
     return daily.join(F.broadcast(calendar), "day")

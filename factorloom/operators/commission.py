@@ -31,7 +31,8 @@ def net_values(evaluation: Evaluation, rate: float = COMMISSION) -> DataFrame:
     charged = _settle(evaluation, rate).selectExpr(*EXECUTION_KEY, "struct(value, fee) AS charge")
     so_far = f"OVER ({BY_PORTFOLIO} ROWS UNBOUNDED PRECEDING)"
     days = evaluation.values().join(charged, EXECUTION_KEY, "left")
-    return days.selectExpr("*", f"last(charge, true) {so_far} AS latest", f"sum(charge.fee) {so_far} AS fees").selectExpr(
+    booked = days.selectExpr("*", f"last(charge, true) {so_far} AS latest", f"sum(charge.fee) {so_far} AS fees")
+    return booked.selectExpr(
         "portfolio_id",
         "trade_date",
         "nav AS gross_nav",
@@ -66,7 +67,8 @@ def _settle(evaluation: Evaluation, rate: float) -> DataFrame:
 def _weight_changes(evaluation: Evaluation) -> DataFrame:
     """Per execution and stock: the new ``weight``, and what the old one has ``drifted`` to and ``gained``."""
     ends = """
-        stack(2, day, weight, 0D, 0D,
+        stack(2,
+            day, weight, 0D, 0D,
             next_day, 0D, weight * (next_price / execution_price), weight * (next_price / execution_price - 1))
         AS (at, target, drifted, gained)"""
     changes = (

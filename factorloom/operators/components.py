@@ -26,7 +26,9 @@ def linked_clusters(stocks: DataFrame, links: DataFrame) -> DataFrame:
         .join(roots, "ts_code", "left")
         .selectExpr("ts_code", "coalesce(root, ts_code) AS cluster_code", "links")
         .join(sizes, "cluster_code", "left")
-        .selectExpr("ts_code", "cluster_code", "coalesce(cluster_size, 1) AS cluster_size", "coalesce(links, 0) AS links")
+        .selectExpr(
+            "ts_code", "cluster_code", "coalesce(cluster_size, 1) AS cluster_size", "coalesce(links, 0) AS links"
+        )
     )
 
 

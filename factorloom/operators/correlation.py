@@ -116,7 +116,9 @@ def _compare_blocks(tile: pd.DataFrame, first: int, second: int, min_correlation
         part = slice(start, start + _BLOCK_STOCKS)
         common_days[part], correlation[part] = _row_correlations(matrix[a[part]], matrix[b[part]])
     codes = tile["ts_code"].to_numpy()
-    pairs = pd.DataFrame({"code_a": codes[a], "code_b": codes[b], "common_days": common_days, "correlation": correlation})
+    pairs = pd.DataFrame(
+        {"code_a": codes[a], "code_b": codes[b], "common_days": common_days, "correlation": correlation}
+    )
     return pairs[correlation >= min_correlation]
 
 

@@ -71,11 +71,15 @@ def factor_correlations(rows: DataFrame, factors: Sequence[str] = FACTORS, step_
     periods = rebalance_calendar(rows, step_days).select("trade_date", "period")
     current = join_per_date(rows, periods).selectExpr(*PANEL_KEY, "period", f"struct({', '.join(factors)}) AS a")
     before = f"IF(lag(period) OVER ({BY_STOCK}) = period - 1, lag(a) OVER ({BY_STOCK}), NULL) AS before"
-    pairs = current.selectExpr("*", before).selectExpr("trade_date", "a", "stack(2, 0, a, 1, before) AS (periods_back, b)")
+    pairs = current.selectExpr("*", before).selectExpr(
+        "trade_date", "a", "stack(2, 0, a, 1, before) AS (periods_back, b)"
+    )
     entries = ", ".join(f"'{one}', '{other}', a.{one}, b.{other}" for one, other in product(factors, repeat=2))
     return (
         pairs.where("b IS NOT NULL")
-        .selectExpr("trade_date", "periods_back", f"stack({len(factors) ** 2}, {entries}) AS (factor_a, factor_b, x, y)")
+        .selectExpr(
+            "trade_date", "periods_back", f"stack({len(factors) ** 2}, {entries}) AS (factor_a, factor_b, x, y)"
+        )
         .groupBy("trade_date", "periods_back", "factor_a", "factor_b")
         .agg(F.expr("count(*) AS stocks"), correlation("x", "y").alias("correlation"))
         .where(f"stocks >= {_MIN_STOCKS}")

@@ -65,7 +65,9 @@ class Evaluation:
     def prepare(cls, targets: DataFrame, clean: DataFrame, benchmark: DataFrame, capital: float = CAPITAL) -> Self:
         """An evaluation of any targets against a ``benchmark`` that has one ``close`` per date."""
         stored_targets, calendar = together(
-            targets.sparkSession, lambda: materialize(targets), lambda: materialize(benchmark_calendar(clean, benchmark))
+            targets.sparkSession,
+            lambda: materialize(targets),
+            lambda: materialize(benchmark_calendar(clean, benchmark)),
         )
         return cls(stored_targets, clean, calendar, capital)
 
@@ -85,11 +87,12 @@ class Evaluation:
         """
         prices = of_targeted_stocks(self._clean.where("close > 0"), self.targets).select(*PANEL_KEY, "open", "close")
         daily = carry_forward(prices, self._calendar).selectExpr("*", "source_date = trade_date AS is_fresh")
+        quote = "struct(day, close, IF(is_fresh AND open > 0, open, NULL) AS open)"
         series = daily.groupBy("ts_code").agg(
             F.expr("min(day) AS first_day"),
             F.expr("count_if(is_fresh) AS price_rows"),
             F.expr("collect_list(IF(is_fresh AND NOT is_benchmark_day, day, NULL)) AS extra_days"),
-            F.expr("sort_array(collect_list(struct(day, close, IF(is_fresh AND open > 0, open, NULL) AS open))) AS days"),
+            F.expr(f"sort_array(collect_list({quote})) AS days"),
         )
         return materialize(series.selectExpr("* EXCEPT (days)", "days.close AS marks", "days.open AS opens"))
 
@@ -99,30 +102,15 @@ class Evaluation:
 
         On the days of an execution, ``signal_date`` names the basket and ``next_day`` the next execution.
         """
-        stocks = self._series.select("ts_code", "first_day", "extra_days")
         market_days = self._calendar.where("benchmark_close IS NOT NULL").selectExpr("collect_list(struct(*))").scalar()
-        baskets = (
-            self.targets.join(stocks, "ts_code", "left")
-            .selectExpr("portfolio_id", "trade_date", "first_day", "explode_outer(extra_days) AS extra_day")
-            .groupBy("portfolio_id", "trade_date")
-            .agg(F.expr("max(first_day) AS start_day"), F.expr("collect_set(extra_day) AS extra_days"))
-        )
+        signal = "IF(array_contains(signals, trade_date), trade_date, NULL)"
         days = (
-            spread(baskets, "portfolio_id")
-            .groupBy("portfolio_id")
-            .agg(
-                F.expr("coalesce(max(start_day), 0) AS start_day"),
-                F.expr("array_distinct(flatten(collect_set(extra_days))) AS extra_days"),
-                F.expr("collect_list(trade_date) AS signals"),
-            )
+            self._calendar_rules()
             .withColumn("market_days", market_days)
-            .selectExpr("portfolio_id", "start_day", "extra_days", "signals", "inline(market_days)")
+            .selectExpr("*", "inline(market_days)")
             .where("day >= start_day AND (is_benchmark_day OR array_contains(extra_days, day))")
             .selectExpr(
-                *EXECUTION_KEY,
-                "trade_date",
-                "benchmark_close",
-                f"lag(IF(array_contains(signals, trade_date), trade_date, NULL)) OVER ({BY_PORTFOLIO}) AS signal_date",
+                *EXECUTION_KEY, "trade_date", "benchmark_close", f"lag({signal}) OVER ({BY_PORTFOLIO}) AS signal_date"
             )
         )
         upcoming = (
@@ -205,7 +193,12 @@ class Evaluation:
             self.values()
             .withColumns(rebased)
             .selectExpr(
-                "portfolio_id", "trade_date", "nav", "benchmark_close", *rebased, "nav_rebased - benchmark_rebased AS excess"
+                "portfolio_id",
+                "trade_date",
+                "nav",
+                "benchmark_close",
+                *rebased,
+                "nav_rebased - benchmark_rebased AS excess",
             )
         )
 
@@ -242,7 +235,9 @@ class Evaluation:
     def trades(self) -> DataFrame:
         """What every execution buys and sells: each position opens at one execution and closes at the next."""
         ends = """
-            stack(2, execution_date, execution_price, NULL, target_value, next_date, next_price, shares * next_price, NULL)
+            stack(2,
+                execution_date, execution_price, NULL, target_value,
+                next_date, next_price, shares * next_price, NULL)
             AS (traded_on, price, closed, opened)"""
         netted = (
             self.positions()
@@ -304,6 +299,21 @@ class Evaluation:
             .select(*stocks.columns, "start_date", "end_date", "curve_days", "signals", "executed_signals")
         )
 
+    def _calendar_rules(self) -> DataFrame:
+        """Per portfolio: its first day, the days that its stocks add to the benchmark's, and its signal dates."""
+        baskets = (
+            self.targets.join(self._series, "ts_code", "left")
+            .selectExpr("portfolio_id", "trade_date", "first_day", "explode_outer(extra_days) AS extra_day")
+            .groupBy("portfolio_id", "trade_date")
+            .agg(F.expr("max(first_day) AS start_day"), F.expr("collect_set(extra_day) AS extra_days"))
+        )
+        portfolios = spread(baskets, "portfolio_id").groupBy("portfolio_id")
+        return portfolios.agg(
+            F.expr("coalesce(max(start_day), 0) AS start_day"),
+            F.expr("array_distinct(flatten(collect_set(extra_days))) AS extra_days"),
+            F.expr("collect_list(trade_date) AS signals"),
+        )
+
     def _compounded(self, growth: str, through: int) -> Column:
         rows = Window.partitionBy("portfolio_id").orderBy("day").rowsBetween(Window.unboundedPreceding, through)
         return F.coalesce(F.product(growth).over(rows), F.lit(1.0)) * self.capital

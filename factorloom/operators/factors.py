@@ -75,7 +75,8 @@ def series_matrix(series: pd.DataFrame, days: np.ndarray) -> np.ndarray:
     """A batch of ``return_series`` as a matrix with a column for each of the sorted ``days``; NaN where absent."""
     matrix = np.full((len(series), len(days)), np.nan)
     rows = np.repeat(np.arange(len(series)), series["days"].map(len))
-    matrix[rows, np.searchsorted(days, np.concatenate(series["days"].tolist()))] = np.concatenate(series["returns"].tolist())
+    columns = np.searchsorted(days, np.concatenate(series["days"].tolist()))
+    matrix[rows, columns] = np.concatenate(series["returns"].tolist())
     return matrix
 
 

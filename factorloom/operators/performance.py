@@ -70,7 +70,9 @@ def leaderboard(curves: DataFrame, trades: DataFrame) -> DataFrame:
 
 def with_daily_returns(curves: DataFrame) -> DataFrame:
     """Add ``nav_return``, ``benchmark_return`` and ``excess_return``, null unless both previous values are positive."""
-    steps = curves.selectExpr("*", f"lag(nav) {_BY_PORTFOLIO} AS _nav", f"lag(benchmark_close) {_BY_PORTFOLIO} AS _close")
+    steps = curves.selectExpr(
+        "*", f"lag(nav) {_BY_PORTFOLIO} AS _nav", f"lag(benchmark_close) {_BY_PORTFOLIO} AS _close"
+    )
     returns = steps.selectExpr(
         *curves.columns,
         "IF(_nav > 0 AND _close > 0, nav / _nav - 1, NULL) AS nav_return",

@@ -97,7 +97,9 @@ def point_in_time_portfolio(
         .selectExpr(*factors.columns, "snapshot_date", "array_contains(listed, last_snapshot) AS still_member")
     )
     best = best_stocks(composite_scores(candidates), "composite_score", top_n)
-    return best.selectExpr("trade_date", "ts_code", "snapshot_date", "composite_score AS score", "weight", "still_member")
+    return best.selectExpr(
+        "trade_date", "ts_code", "snapshot_date", "composite_score AS score", "weight", "still_member"
+    )
 
 
 def buffered_portfolio(

@@ -72,7 +72,9 @@ def load_report(members: DataFrame, files: DataFrame, bars: DataFrame, ratios: D
         ratios.selectExpr("ts_code", "'valuation' AS feed", "trade_date")
     )
     loaded = rows.groupBy(*key).agg(
-        F.expr("count(*) AS loaded_rows"), F.expr("min(trade_date) AS first_date"), F.expr("max(trade_date) AS last_date")
+        F.expr("count(*) AS loaded_rows"),
+        F.expr("min(trade_date) AS first_date"),
+        F.expr("max(trade_date) AS last_date"),
     )
     status = """
         CASE

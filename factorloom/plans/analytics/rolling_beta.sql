@@ -12,5 +12,6 @@ WITH steps AS (
     WINDOW w AS (PARTITION BY ts_code ORDER BY trade_date ROWS 59 PRECEDING)
     QUALIFY count(*) OVER w = 60
 )
-SELECT ts_code, trade_date, beta, alpha, sqrt(list_sum([(p.r - alpha - beta * p.b) ^ 2 FOR p IN points]) / 58) AS residual_vol
+SELECT ts_code, trade_date, beta, alpha,
+    sqrt(list_sum([(p.r - alpha - beta * p.b) ^ 2 FOR p IN points]) / 58) AS residual_vol
 FROM fits

@@ -15,5 +15,6 @@ WITH expected AS (
 )
 SELECT ts_code, feed, coalesce(n, 0) AS files, coalesce(failed, 0) AS failed_files, coalesce(lines, 0) AS loaded_rows,
     first_date, last_date,
-    CASE WHEN lines > 0 THEN 'loaded' WHEN n IS NULL THEN 'missing' WHEN failed = n THEN 'failed' ELSE 'empty' END AS status
+    CASE WHEN lines > 0 THEN 'loaded' WHEN n IS NULL THEN 'missing' WHEN failed = n THEN 'failed'
+        ELSE 'empty' END AS status
 FROM expected LEFT JOIN arrived USING (ts_code, feed) LEFT JOIN loaded USING (ts_code, feed)

@@ -124,7 +124,9 @@ def ingest_all(
     output = OutputFolder(spark, output_dir)
     stages.ingest(output, data_dir, index_code, start, end, max_members=max_members)
     tables = {name: output.read(name) for name in ("index_constituents", "stock_daily", "valuation", "benchmark")}
-    tables["index_constituents"] = tables["index_constituents"].selectExpr("code AS ts_code", "snapshot_date AS trade_date")
+    tables["index_constituents"] = tables["index_constituents"].selectExpr(
+        "code AS ts_code", "snapshot_date AS trade_date"
+    )
     return bars.describe_tables(tables).withColumnRenamed("name", "table_name").drop("dates")
 
 

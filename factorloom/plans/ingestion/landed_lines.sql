@@ -10,7 +10,8 @@ WITH files AS (
     FROM files
 ), split AS (
     SELECT *, string_split(raw_line, ',') AS fields,
-        list_position(header, CASE feed WHEN 'bars' THEN '日期' WHEN 'index' THEN 'date' ELSE 'trade_date' END) AS date_at,
+        list_position(header, CASE feed WHEN 'bars' THEN '日期' WHEN 'index' THEN 'date'
+            ELSE 'trade_date' END) AS date_at,
         list_position(header, '股票代码') AS code_at,
         fields[date_at] AS written, fields[code_at] AS code, split_part(file_name, '.', 1) AS stem
     FROM lines

@@ -15,8 +15,10 @@ WITH pairs AS (
     GROUP BY trade_date
     HAVING stocks >= 5
 ), solved AS (
-    SELECT *, if(all_vary AND determinant > 1e-12 * a[1] * b[2] * c[3], [x1, x2, x3], NULL) AS x FROM (${cramer_solutions})
+    SELECT *, if(all_vary AND determinant > 1e-12 * a[1] * b[2] * c[3], [x1, x2, x3], NULL) AS x
+    FROM (${cramer_solutions})
 )
 SELECT trade_date, stocks, mean_r - list_dot_product(x, means) AS intercept,
-    x[1] AS value_premium, x[2] AS momentum_premium, x[3] AS low_vol_premium, list_dot_product(x, y) / variance AS r_squared
+    x[1] AS value_premium, x[2] AS momentum_premium, x[3] AS low_vol_premium,
+    list_dot_product(x, y) / variance AS r_squared
 FROM solved

@@ -34,7 +34,9 @@ def learned_weight_portfolio(
 ) -> DataFrame:
     """Select stocks with the factor weights learned for each month, and write 'portfolio_holding' as CSV."""
     rows = _learning_rows(spark, data_dir)
-    holdings = materialize(linear.learned_portfolio(rows, linear.walk_forward_weights(rows), top_n=top_n, step_days=step_days))
+    holdings = materialize(
+        linear.learned_portfolio(rows, linear.walk_forward_weights(rows), top_n=top_n, step_days=step_days)
+    )
     OutputFolder(spark, output_dir).write("portfolio_holding", holdings)
     return holdings
 
@@ -74,7 +76,9 @@ def nonlinear_return_ranker(
         baseline = prediction.fit_return_model(training, degree=1)
         errors = prediction.compare_errors(rows.where(rows.trade_date >= cutoff), model=model, linear=baseline)
         log.info("mean squared errors from %s: %s", cutoff, output.publish("held_out_errors", errors).first().asDict())
-    return prediction.with_prediction(rows, model).select("trade_date", "ts_code", "in_training", "target", "prediction")
+    return prediction.with_prediction(rows, model).select(
+        "trade_date", "ts_code", "in_training", "target", "prediction"
+    )
 
 
 def style_clusters(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:

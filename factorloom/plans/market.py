@@ -27,7 +27,9 @@ class Market:
 
     def bar_fetches(self, *measures: str) -> DataFrame:
         """Every fetch of a bar, with the named measures, or with all if none is named."""
-        return fetches.normalize(self.table("stock_daily").select(*PANEL_KEY, *(measures or BAR_MEASURES), *FETCH_ORDER))
+        return fetches.normalize(
+            self.table("stock_daily").select(*PANEL_KEY, *(measures or BAR_MEASURES), *FETCH_ORDER)
+        )
 
     def ratio_fetches(self) -> DataFrame:
         """Every fetch of a stock's valuation ratios."""

@@ -1,6 +1,7 @@
 -- uses: evaluate_target_portfolios
 WITH days AS (
-    SELECT portfolio_id, trade_date, round(nav, 2) AS cents, max(round(nav, 2)) OVER w AS peak, row_number() OVER w AS day,
+    SELECT portfolio_id, trade_date, round(nav, 2) AS cents, max(round(nav, 2)) OVER w AS peak,
+        row_number() OVER w AS day,
         lag(trade_date) OVER w AS day_before, lead(trade_date) OVER w AS day_after
     FROM evaluate_target_portfolios
     WINDOW w AS (PARTITION BY portfolio_id ORDER BY trade_date)

@@ -34,7 +34,9 @@ def evaluation_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def execution_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the date and price at which each target trades: the next open after its signal."""
     legs = Market(spark, data_dir).evaluation().legs()
-    return legs.select("portfolio_id", "signal_date", "ts_code", "execution_date", "weight", "execution_price", "stale_price")
+    return legs.select(
+        "portfolio_id", "signal_date", "ts_code", "execution_date", "weight", "execution_price", "stale_price"
+    )
 
 
 def compound_periods(spark: SparkSession, data_dir: str, *, capital: float = CAPITAL) -> DataFrame:

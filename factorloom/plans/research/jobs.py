@@ -27,7 +27,9 @@ def clean_panel(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 def impute_daily_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which ratios cleaning fills with the date's median, before it removes outliers."""
     market = Market(spark, data_dir)
-    panel = cleaning.drop_incomplete(cleaning.pair_fetches(market.bar_fetches("close", "volume"), market.ratio_fetches()))
+    panel = cleaning.drop_incomplete(
+        cleaning.pair_fetches(market.bar_fetches("close", "volume"), market.ratio_fetches())
+    )
     return cleaning.fill_with_medians(materialize(panel.select(*PANEL_KEY, *RATIOS))).selectExpr(
         *PANEL_KEY, *RATIOS, "pe_ttm_median AS pe_median", "pb_median", "pe_ttm_filled AS pe_filled", "pb_filled"
     )
@@ -86,7 +88,8 @@ def build_portfolio(
     Raises ``NoDataError`` if no rebalance date has factors.
     """
     table = selection.require_factors(Market(spark, data_dir).factors())
-    return OutputFolder(spark, output_dir).publish("portfolio_holding", selection.build_portfolio(table, top_n, step_days))
+    holdings = selection.build_portfolio(table, top_n, step_days)
+    return OutputFolder(spark, output_dir).publish("portfolio_holding", holdings)
 
 
 def held_stock_bars(spark: SparkSession, data_dir: str, *, top_n: int = TOP_N, step_days: int = STEP_DAYS) -> DataFrame:
@@ -190,7 +193,8 @@ def research_run(
         raise ValueError(f"stop_after must be one of {list(plan)}, not {stop_after!r}")
     wanted = list(plan)[: list(plan).index(stop_after) + 1]
     stages.run_stages(output, {name: plan[name][1] for name in wanted}, resume=True)
-    return bars.describe_tables({name: output.read(plan[name][0]) for name in wanted}).withColumnRenamed("name", "stage")
+    written = {name: output.read(plan[name][0]) for name in wanted}
+    return bars.describe_tables(written).withColumnRenamed("name", "stage")
 
 
 def resume_research_run(

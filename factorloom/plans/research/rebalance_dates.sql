@@ -1,6 +1,7 @@
 -- uses: factor_table
 WITH dates AS (
-    SELECT trade_date, count(*) AS candidates, min(trade_date) OVER () AS first_date, max(trade_date) OVER () AS last_date
+    SELECT trade_date, count(*) AS candidates, min(trade_date) OVER () AS first_date,
+        max(trade_date) OVER () AS last_date
     FROM factor_table
     GROUP BY trade_date
 )

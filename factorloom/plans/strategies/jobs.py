@@ -70,7 +70,9 @@ def portfolio_per_index(
 ) -> DataFrame:
     """Run the stock selection inside every index's current member list at once."""
     market = Market(spark, data_dir)
-    return selection.portfolio_per_index(market.factors(), universe.current_members(market.snapshots()), top_n, step_days)
+    return selection.portfolio_per_index(
+        market.factors(), universe.current_members(market.snapshots()), top_n, step_days
+    )
 
 
 def point_in_time_portfolio(

@@ -7,7 +7,8 @@ WITH lists AS (
     GROUP BY trade_date
 ), candidates AS (
     SELECT f.*, snapshot_date, 0 AS peer_group
-    FROM dates JOIN lists USING (snapshot_date) JOIN factor_table f ON f.trade_date = dates.trade_date AND ts_code = code
+    FROM dates JOIN lists USING (snapshot_date)
+    JOIN factor_table f ON f.trade_date = dates.trade_date AND ts_code = code
 )
 SELECT trade_date, ts_code, snapshot_date, score, 0.2::DOUBLE AS weight,
     ts_code IN (SELECT code FROM ingest_constituents) AS still_member

@@ -74,7 +74,8 @@ def parse_feed(files: DataFrame, feed_name: str) -> DataFrame:
     if "ts_code" in names and "ts_code" not in feed.required:
         values["ts_code"] = code_of_file("file_name")
     # Spark would copy the parsing of the date into every filter on it; it leaves the result of a generator alone.
-    dated = texts.dropna(subset=list(feed.required)).withColumn("trade_date", F.explode(F.array(values.pop("trade_date"))))
+    day = F.explode(F.array(values.pop("trade_date")))
+    dated = texts.dropna(subset=list(feed.required)).withColumn("trade_date", day)
     return dated.where("trade_date IS NOT NULL").withColumns(values).select(*LINE_ORDER, *names)
 
 
@@ -86,7 +87,11 @@ def file_status(files: DataFrame) -> DataFrame:
 def unreadable(files: DataFrame) -> DataFrame:
     """The files (as line 0) and the nonempty lines that ``parse_feed`` skips, each with its reason."""
     bound = _checked(spread_small_scan(files, "file_id")).withColumns(
-        {"width": F.size("header"), "date_at": _required_position("trade_date"), "code_at": _required_position("ts_code")}
+        {
+            "width": F.size("header"),
+            "date_at": _required_position("trade_date"),
+            "code_at": _required_position("ts_code"),
+        }
     )
     lines = bound.selectExpr("*", f"posexplode_outer(IF(failure IS NULL, {_LINES}, NULL)) AS (line, fields)")
     reason = """
@@ -98,7 +103,12 @@ def unreadable(files: DataFrame) -> DataFrame:
             WHEN get(fields, code_at) = '' THEN 'no_code'
         END AS reason"""
     checked = lines.withColumn("trade_date", parse_date("get(fields, date_at)")).selectExpr(
-        "file_id", "coalesce(line + 1, 0) AS line_no", "feed", reason, "array_join(fields, ',') AS raw_line", "fetched_at"
+        "file_id",
+        "coalesce(line + 1, 0) AS line_no",
+        "feed",
+        reason,
+        "array_join(fields, ',') AS raw_line",
+        "fetched_at",
     )
     return checked.where("reason IS NOT NULL")
 

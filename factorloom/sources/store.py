@@ -122,7 +122,9 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned updates, which may be archived once nobody reads them."""
         tables = self._state["tables"]
-        present = {f"{table}/{name}" for table in tables for name in Location(self.spark, f"{self.path}/{table}").names()}
+        present = {
+            f"{table}/{name}" for table in tables for name in Location(self.spark, f"{self.path}/{table}").names()
+        }
         return [f"{self.path}/{folder}" for folder in sorted(present - self._folders_in_use())]
 
     def _folders_in_use(self) -> set[str]:

@@ -13,7 +13,13 @@ log = logging.getLogger(__name__)
 
 # RFC 4180 quoting, with white space kept as part of a value.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_CSV_READING = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "positiveInf": "inf", "negativeInf": "-inf"}
+_CSV_READING = {
+    "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
+}
 # A file whose values may hold line breaks is read by one task, so no file may grow large.
 _CSV_WRITING = {"maxRecordsPerFile": 1_000_000}
 # Never null, so an empty field in these columns is an empty code.

@@ -115,7 +115,9 @@ def update_feed_health(store: Store, bars: DataFrame) -> None:
     def counted(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*fetch).agg(F.expr("sum(copies) AS copies"))
 
-    deliveries = fetches.normalize(bars).selectExpr(*(f"{sql} AS {name}" for name, sql in fetch.items()), "1L AS copies")
+    deliveries = fetches.normalize(bars).selectExpr(
+        *(f"{sql} AS {name}" for name, sql in fetch.items()), "1L AS copies"
+    )
     touched = store.upsert("ledger", deliveries, ["row_id"], counted)
     hours = store.read("ledger", touched).groupBy("hour_start")
     health = hours.agg(

@@ -97,7 +97,9 @@ def _history(chance: random.Random, days: list[date]) -> tuple[list[dict], list[
                 polls = (own.choice([before, before, close, None]) for _ in range(own.randrange(7)))
                 bars += [bar | {"close": seen, "fetched_at": _evening(day, -1 - i)} for i, seen in enumerate(polls)]
             if own.random() < 0.03:
-                bars.append(bar | {"close": round(close * 1.01, 2), "fetched_at": _evening(day, own.choice([0, 40, 900]))})
+                bars.append(
+                    bar | {"close": round(close * 1.01, 2), "fetched_at": _evening(day, own.choice([0, 40, 900]))}
+                )
                 ratios.append(ratio | {"pe_ttm": own.choice([None, 15.0, 500.0]), "fetched_at": _evening(day, 1200)})
     return bars, ratios
 
@@ -135,7 +137,9 @@ def _member_lists(chance: random.Random) -> list[dict]:
         for snapshot in snapshots:
             codes = chance.sample(PLAIN_CODES + ODD_CODES, size)
             for position, code in enumerate([*codes, "999999", codes[0].lstrip("0")]):
-                rows.append({"index_code": index_code, "snapshot_date": snapshot, "list_pos": position // 2 * 3, "code": code})
+                rows.append(
+                    {"index_code": index_code, "snapshot_date": snapshot, "list_pos": position // 2 * 3, "code": code}
+                )
     return rows + rows[:5]
 
 
@@ -159,7 +163,9 @@ def _portfolios(chance: random.Random, days: list[date]) -> list[dict]:
         pool = chance.sample(codes[:12], 6)
         for day in chance.sample([*days, SATURDAY], 14):
             for code in chance.choices(pool, k=5):
-                weight = chance.choices([chance.uniform(0.05, 0.4), 0.0, -0.15, chance.choice(_UNKNOWN)], [12, 1, 1, 1])[0]
+                weight = chance.choices(
+                    [chance.uniform(0.05, 0.4), 0.0, -0.15, chance.choice(_UNKNOWN)], [12, 1, 1, 1]
+                )[0]
                 lines.append((portfolio, code.lstrip("0") if chance.random() < 0.3 else code, day, weight))
     lines += [(copy, *line[1:]) for line in lines if line[0] == 10 for copy in (20, 2**40)]
     columns = ("row_id", "portfolio_id", "ts_code", "trade_date", "weight")
@@ -169,7 +175,9 @@ def _portfolios(chance: random.Random, days: list[date]) -> list[dict]:
 def _files(chance: random.Random) -> list[dict]:
     days = weekdays(date(2025, 5, 28), date(2025, 7, 2))
     files = [("bars", "000007.csv", body) for body in (None, "", "\r\n\n", "<html>\nbusy\n</html>", "\n日期,股票代码")]
-    files += [("news", "000007.csv", "date\n2025-06-02"), ("valuation", "999999", None), ("bars", "999999", "日期,股票代码\n")]
+    files += [
+        ("news", "000007.csv", "date\n2025-06-02"), ("valuation", "999999", None), ("bars", "999999", "日期,股票代码\n")
+    ]
     for code in [*PLAIN_CODES[1:], *ODD_CODES[1:3], *ODD_CODES[4:], "8", "9"]:
         close, bars, ratios = chance.uniform(10, 60), [], []
         for day in days:
@@ -179,9 +187,13 @@ def _files(chance: random.Random) -> list[dict]:
             ratios.append({"trade_date": day, "pe": 1, "pe_ttm": chance.uniform(5, 50), "pb": chance.uniform(1, 5)})
         files += [("bars", f"{code}.csv", _csv(chance, bars)), ("valuation", f"{code}.v2.csv", _csv(chance, ratios))]
     for name in ("sh000300.csv", "sh000300.csv", "sh000300.csv.old"):
-        levels = [{"date": day, "open": 1, "high": 2, "low": 3, "close": chance.random(), "volume": 7.0} for day in days]
+        levels = [
+            {"date": day, "open": 1, "high": 2, "low": 3, "close": chance.random(), "volume": 7.0} for day in days
+        ]
         files.append(("index", name, _csv(chance, levels)))
-    times = [_evening(date(2025, 5, 29)), _evening(date(2025, 7, 3)), _evening(date(2025, 7, 3)), _evening(date(2025, 6, 15))]
+    times = [
+        _evening(date(2025, 5, 29)), _evening(date(2025, 7, 3)), _evening(date(2025, 7, 3)), _evening(date(2025, 6, 15))
+    ]
     return [
         {"file_id": number, "feed": feed, "file_name": name, "fetched_at": chance.choice(times), "body": body}
         for number, (feed, name, body) in enumerate(files)
@@ -190,7 +202,9 @@ def _files(chance: random.Random) -> list[dict]:
 
 def _csv(chance: random.Random, rows: list[dict]) -> str:
     bad_dates = ["2025-06-31", "2025-6-3", "20251301", "2025-06-03 24:00:00", "2025-06-03T00:00:00", " 2025-06-03", ""]
-    bad_numbers = ["", "--", "nan", "Infinity", " 1", "1d", "0x1p3", "1e999", "+.5e1", "12.", "1.2e1", "12.5", "1e19", "１２"]
+    bad_numbers = [
+        "", "--", "nan", "Infinity", " 1", "1d", "0x1p3", "1e999", "+.5e1", "12.", "1.2e1", "12.5", "1e19", "１２"
+    ]
     header = chance.sample(list(rows[0]), len(rows[0]))
     header = [name for name in header if name not in ("换手率", "low") or chance.random() < 0.7]
 

@@ -25,7 +25,9 @@ def test_score_percentiles_of_a_market(spark, awkward_market):
 
 
 def test_percentiles_of_a_date_much_larger_than_its_sketch(spark):
-    rows = spark.range(60_000).selectExpr("DATE '2025-06-01' AS trade_date", "IF(id % 3 = 0, 1D, exp(3 * randn(1))) AS x")
+    rows = spark.range(60_000).selectExpr(
+        "DATE '2025-06-01' AS trade_date", "IF(id % 3 = 0, 1D, exp(3 * randn(1))) AS x"
+    )
     assert_close_percentiles(scoring.with_approximate_percentile(rows, "x").toPandas(), "x")
 
 
@@ -43,7 +45,9 @@ def test_coverage_counts_of_a_market(spark, awkward_market):
 
 
 def test_coverage_estimates_hold_for_many_stocks_and_ignore_repeats(spark):
-    rows = spark.range(150_000).selectExpr("string(id DIV 3) AS ts_code", "DATE '2025-06-01' + int(id % 3) AS trade_date")
+    rows = spark.range(150_000).selectExpr(
+        "string(id DIV 3) AS ts_code", "DATE '2025-06-01' + int(id % 3) AS trade_date"
+    )
     counts = bars.approximate_coverage({"once": rows, "twice": rows.union(rows).repartition(3)})
     (estimates,) = {(row.stocks, row.stock_days) for row in counts.collect()}
     assert estimates == pytest.approx((50_000, 150_000), rel=0.05)

@@ -16,7 +16,9 @@ from tests.markets import awkward_tables, write_market
 def evaluate(spark, targets, prices, index):
     """Targets are (stock, day, weight), prices (stock, day, open, close), and the index closes from day 1."""
     return Evaluation.of_holdings(
-        spark.createDataFrame([(s, day(d), w) for s, d, w in targets], "ts_code string, trade_date date, weight double"),
+        spark.createDataFrame(
+            [(s, day(d), w) for s, d, w in targets], "ts_code string, trade_date date, weight double"
+        ),
         spark.createDataFrame(
             [(s, day(d), o, c) for s, d, o, c in prices], "ts_code string, trade_date date, open double, close double"
         ),
@@ -56,13 +58,15 @@ def test_a_signal_trades_at_the_next_open_and_gaps_use_the_last_close(spark):
 
 
 def test_weights_drift_and_trades_restore_them(spark):
-    prices = [(code, n, price, price) for code, path in {"A": "1122", "B": "1111", "C": "1111"}.items()
-              for n, price in enumerate(map(float, path), 1)]
+    paths = {"A": [1.0, 1.0, 2.0, 2.0], "B": [1.0] * 4, "C": [1.0] * 4}
+    prices = [(code, n, price, price) for code, path in paths.items() for n, price in enumerate(path, 1)]
     accounts = evaluate(spark, [("A", 1, 0.5), ("B", 1, 0.5), ("A", 3, 0.5), ("C", 3, 0.5)], prices, [1.0] * 4)
     drifted = accounts.statements().where(f"trade_date = DATE '{day(3)}'")
     assert values(drifted, "drifted_weight", "ts_code") == pytest.approx([2 / 3, 1 / 3])
     trades = accounts.trades().where(f"execution_date = DATE '{day(4)}'")
-    assert tuples(trades, "ts_code", "action", "trade_value") == [("A", "resize", -250), ("B", "exit", -500), ("C", "enter", 750)]
+    assert tuples(trades, "ts_code", "action", "trade_value") == [
+        ("A", "resize", -250), ("B", "exit", -500), ("C", "enter", 750)
+    ]
 
 
 def test_a_wiped_out_portfolio_still_pays_for_closing_its_position(spark):

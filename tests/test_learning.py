@@ -42,7 +42,8 @@ def test_classifier_reaches_the_penalized_optimum(spark, awkward_market, example
     later = examples[examples.trade_date >= CUTOFF]
     assert found[KEY].to_numpy().tolist() == later[KEY].to_numpy().tolist()
     assert found.probability.to_numpy() == pytest.approx(1 / (1 + np.exp(-design(later) @ weights)), abs=1e-7)
-    assert PipelineModel.load(str(tmp_path / "outperformance_model")).stages[-1].intercept == pytest.approx(weights[0], 1e-4)
+    saved = PipelineModel.load(str(tmp_path / "outperformance_model"))
+    assert saved.stages[-1].intercept == pytest.approx(weights[0], 1e-4)
 
 
 def test_classifier_needs_both_outcomes(spark):
@@ -61,7 +62,9 @@ def test_ranker_scores_every_row_and_reports_its_error(spark, awkward_market, ex
     errors, linear_errors = (found.prediction - examples.target) ** 2, (design(examples) @ line - examples.target) ** 2
     assert errors[training].mean() <= linear_errors[training].mean()
     report = spark.read.parquet(str(tmp_path / "held_out_errors.parquet")).first()
-    assert (report.model_error, report.linear_error) == pytest.approx((errors[later].mean(), linear_errors[later].mean()))
+    assert (report.model_error, report.linear_error) == pytest.approx(
+        (errors[later].mean(), linear_errors[later].mean())
+    )
     assert PipelineModel.load(str(tmp_path / "return_model")).stages
 
 
@@ -78,7 +81,9 @@ def test_premiums_are_exact_or_null(spark):
     rows = [(day(1), v, m, low, 1 + 2 * v - m) for v, m, low in points]
     rows += [(day(2), v, m, v - 3 * m, low) for v, m, low in points]
     rows += [(day(3), v, m, low, 0.1) for v, m, low in points]
-    premiums = linear.factor_premiums(spark.createDataFrame(rows, f"trade_date date, {SCORE_COLUMNS}, forward_5 double"))
+    premiums = linear.factor_premiums(
+        spark.createDataFrame(rows, f"trade_date date, {SCORE_COLUMNS}, forward_5 double")
+    )
     exact, redundant, constant = (row[2:] for row in tuples(premiums, *premiums.columns))
     assert exact == pytest.approx((1, 2, -1, 0, 1))
     assert redundant == (None,) * 5
@@ -125,7 +130,9 @@ def test_anomaly_model_finds_errors_planted_in_later_dates(spark, medium_market)
     market, chance = Market(spark, medium_market), random.Random(0)
     current, profiles = market.current_bars(), market.table("stock_profile")
     rows = current.orderBy("row_id").toArrow().to_pylist()
-    complete = [bar for bar in rows if bar["trade_date"] >= CUTOFF and all(bar.values()) and min(bar["low"], bar["volume"]) > 0]
+    complete = [
+        bar for bar in rows if bar["trade_date"] >= CUTOFF and all(bar.values()) and min(bar["low"], bar["volume"]) > 0
+    ]
     planted = chance.sample(complete, 100)
     for bar in planted:
         bar.update(chance.choice(corruptions)(bar))

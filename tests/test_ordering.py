@@ -46,7 +46,9 @@ def test_neighbours_reach_across_blocks(sliced_spark, skewed, sliced):
     def columns(order):
         return {"near": F.sum("id").over(order.rowsBetween(-3, 3))}
 
-    rows = ordering.with_neighbours(sliced_spark.createDataFrame(skewed), ["key"], ["id"], columns, reach=3, sliced=sliced)
+    rows = ordering.with_neighbours(
+        sliced_spark.createDataFrame(skewed), ["key"], ["id"], columns, reach=3, sliced=sliced
+    )
     sums = skewed.groupby("key")["id"].transform(lambda ids: ids.rolling(7, min_periods=1, center=True).sum())
     assert values(rows, "near", "id") == sums.tolist()
 
@@ -54,7 +56,9 @@ def test_neighbours_reach_across_blocks(sliced_spark, skewed, sliced):
 @pytest.mark.parametrize("n", [2, 60])
 def test_first_rows_below_and_above_the_pushdown_limit(sliced_spark, skewed, n):
     first = ordering.first_rows(sliced_spark.createDataFrame(skewed), ["key"], [F.desc("x"), "id"], n)
-    places = skewed.assign(place=skewed.groupby("key")["x"].rank(method="first", ascending=False)).query(f"place <= {n}")
+    places = skewed.assign(place=skewed.groupby("key")["x"].rank(method="first", ascending=False)).query(
+        f"place <= {n}"
+    )
     assert tuples(first, "id", "place") == list(zip(places["id"], places["place"]))
 
 
@@ -65,7 +69,9 @@ def test_group_sizes_are_checked_against_the_setting(spark, sliced_spark, skewed
 
 
 def test_long_windows_match_direct_sums_even_after_a_huge_outlier(spark):
-    table = pd.DataFrame(np.random.default_rng(2).normal(size=(400, 2)), columns=["x", "y"]).assign(id=range(400), key=1)
+    table = pd.DataFrame(np.random.default_rng(2).normal(size=(400, 2)), columns=["x", "y"]).assign(
+        id=range(400), key=1
+    )
     table.loc[20, "x"], table.loc[200:260, "x"] = 1e9, 0.1
     lengths = [2, 5, 7, 25, 60, 131]
     found = rolling.with_moments(spark.createDataFrame(table), ["x", "y"], lengths, "PARTITION BY key ORDER BY id")

@@ -185,7 +185,9 @@ def test_only_finished_stages_with_unchanged_parameters_and_input_are_reused(spa
             raise Stop("disk full")
 
     def run(**sizes):
-        return stages.run_stages(output, {name: partial(stage, name, size=sizes.get(name)) for name in "abc"}, resume=True)
+        return stages.run_stages(
+            output, {name: partial(stage, name, size=sizes.get(name)) for name in "abc"}, resume=True
+        )
 
     assert run() == ["a", "b", "c"]
     assert run() == []
@@ -202,7 +204,9 @@ def test_a_half_written_output_is_not_taken_for_a_finished_one(spark, small_mark
     output = OutputFolder(spark, str(tmp_path), "parquet")
     finished = output.read("factor_data").inputFiles()
     output.write("portfolio_holding", spark.sql("SELECT 'A' AS ts_code, DATE '2025-01-01' AS trade_date, 1D AS weight"))
-    assert_matches(research.research_run(spark, small_market, output_dir=str(tmp_path)), small_market, "resume_research_run")
+    assert_matches(
+        research.research_run(spark, small_market, output_dir=str(tmp_path)), small_market, "resume_research_run"
+    )
     assert_matches(output.read("value_curve"), small_market, "evaluate_portfolio")
     assert output.read("factor_data").inputFiles() == finished
 

@@ -24,7 +24,9 @@ def one_date(spark, ratios, turnover=2.0):
 
 def ranked_by_value(spark, *dates):
     """Factor rows, three days apart, in which the letters of each string rank from best to worst."""
-    rows = [(day(3 * n), code, -float(place), 0.0, 0.0) for n, codes in enumerate(dates) for place, code in enumerate(codes)]
+    rows = [
+        (day(3 * n), code, -float(place), 0.0, 0.0) for n, codes in enumerate(dates) for place, code in enumerate(codes)
+    ]
     return spark.createDataFrame(rows, FACTOR_COLUMNS)
 
 
@@ -36,7 +38,9 @@ def clean(spark, awkward_market):
 @pytest.mark.parametrize(
     ("ratios", "kept"),
     [
-        pytest.param([(pe, 1.0) for pe in (-5.0, 10.0, 20.0, 500.0, None)], [10, 15, 20], id="outliers count in median"),
+        pytest.param(
+            [(pe, 1.0) for pe in (-5.0, 10.0, 20.0, 500.0, None)], [10, 15, 20], id="outliers count in median"
+        ),
         pytest.param([(pe, 1.0) for pe in (10.0, 200.0, 300.0, None)], [10], id="filled value is rejected"),
         pytest.param([(10.0, None), (20.0, None)], [], id="date without any pb"),
         pytest.param([(0.0, 1.0), (100.0, 1.0), (10.0, 0.0), (10.0, 20.0)], [], id="bounds are exclusive"),

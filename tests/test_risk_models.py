@@ -36,7 +36,8 @@ def test_every_stock_of_every_basket_adds_the_same_risk(either_spark, awkward_ma
     found = portfolios.risk_parity_weights(either_spark, awkward_market).toPandas()
     solved = dict(list(found.groupby(["portfolio_id", "trade_date"])))
     assert len(solved) > 100
-    for key, lines in expected(awkward_market, "basket_lines").query("weight > 0").groupby(["portfolio_id", "trade_date"]):
+    long_lines = expected(awkward_market, "basket_lines").query("weight > 0")
+    for key, lines in long_lines.groupby(["portfolio_id", "trade_date"]):
         recent = returns.loc[key[1] - timedelta(89) : key[1]].reindex(columns=lines.ts_code)
         usable = recent.columns[(recent.count() >= 20) & (recent.abs().sum() > 0)]
         if len(usable):
@@ -53,7 +54,8 @@ def test_a_basket_too_large_for_one_matrix_is_solved_in_shards(spark):
     targets = as_series(spark, recent).selectExpr(
         "1L AS portfolio_id", "date_from_unix_date(39) AS trade_date", "ts_code", "1D AS weight"
     )
-    weights = risk_parity.parity_weights(targets, as_series(spark, recent)).toPandas().set_index("ts_code").parity_weight
+    found = risk_parity.parity_weights(targets, as_series(spark, recent)).toPandas()
+    weights = found.set_index("ts_code").parity_weight
     assert len(weights) == 1500
     assert_equal_risk(weights, recent)
 
@@ -119,7 +121,9 @@ def test_optimizer_finds_the_best_allowed_portfolio_on_every_date(spark, seed):
     def moves(one, other):
         return (sum(abs(a - b) for a, b in zip(one, other)) + abs(sum(one) - sum(other))) / 2
 
-    possible = [lots for lots in product(range(4), repeat=6) if sum(lots) <= 8 and max(sum(lots[:3]), sum(lots[4:])) <= 4]
+    possible = [
+        lots for lots in product(range(4), repeat=6) if sum(lots) <= 8 and max(sum(lots[:3]), sum(lots[4:])) <= 4
+    ]
     before = None
     for when in map(day, range(12)):
         chosen = tuple(found.get((when, code), 0) for code in industries)

@@ -65,7 +65,9 @@ def test_market_wide_search_copes_with_awkward_rows(spark, awkward_market):
 def test_clusters_follow_long_chains_and_large_hubs(spark):
     codes = random.Random(2).sample([f"S{number:03d}" for number in range(300)], 300)
     chain, hub, ring, lone = codes[:180], codes[180:280], codes[280:298], codes[298:]
-    links = [*zip(chain, chain[1:]), *((max(hub), code) for code in hub if code != max(hub)), *zip(ring, ring[1:] + ring[:1])]
+    links = [
+        *zip(chain, chain[1:]), *((max(hub), code) for code in hub if code != max(hub)), *zip(ring, ring[1:] + ring[:1])
+    ]
     clusters = components.linked_clusters(
         spark.createDataFrame([(code,) for code in codes], "ts_code string"),
         spark.createDataFrame([sorted(link) for link in links], "code_a string, code_b string"),
@@ -81,7 +83,10 @@ def test_clusters_follow_long_chains_and_large_hubs(spark):
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 0.7, 1.0])
 def test_no_overlapping_portfolios_are_missed(spark, threshold):
     chance = random.Random(3)
-    sets = [{*chance.sample("ABCDEFGHIJKLMN", chance.randint(0, 11)), chance.choice(["hot", "hot", "A"])} for _ in range(120)]
+    sets = [
+        {*chance.sample("ABCDEFGHIJKLMN", chance.randint(0, 11)), chance.choice(["hot", "hot", "A"])}
+        for _ in range(120)
+    ]
     rows = [(portfolio, code, 0.1) for portfolio, codes in enumerate(sets) for code in codes] + [(999, "hot", -0.1)]
     targets = spark.createDataFrame(rows, "portfolio_id long, ts_code string, weight double")
     pairs = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2)]

@@ -19,7 +19,9 @@ from tests.frames import day, tuples, values
 from tests.markets import write_market
 
 VALUATION = STAGE_TABLES["valuation"]
-TRICKY_CODES = ["000001", "", " ", '"', '""', "a\rb", "a\r\nb", "\n", "#x", "\\", '\\"', "null", "\0", "\N{BYTE ORDER MARK}a", "a,b"]
+TRICKY_CODES = [
+    "000001", "", " ", '"', '""', "a\rb", "a\r\nb", "\n", "#x", "\\", '\\"', "null", "\0", "\N{BYTE ORDER MARK}a", "a,b"
+]
 
 
 def headers(folder: Path) -> set[str]:
@@ -37,7 +39,9 @@ def test_csv_returns_any_code_and_number_unchanged(spark, rows):
 
 def test_csv_columns_bind_by_name(spark, tmp_path):
     file = tmp_path / "benchmark.csv"
-    file.write_bytes("\N{BYTE ORDER MARK}volume,close,note,date,low,high,open\r\n12.0,4,x,2025-06-01,,inf,1\r\n".encode())
+    file.write_bytes(
+        "\N{BYTE ORDER MARK}volume,close,note,date,low,high,open\r\n12.0,4,x,2025-06-01,,inf,1\r\n".encode()
+    )
     assert [tuple(row) for row in OutputFolder(spark, str(tmp_path)).read("benchmark").collect()] == [
         (day(1), 1.0, float("inf"), None, 4.0, 12)
     ]
@@ -71,7 +75,9 @@ def test_failed_stocks_are_skipped_and_reported(spark, tmp_path):
     }
     market = write_market(
         tmp_path,
-        index_constituents=[{"index_code": "000300", "snapshot_date": day(0), "list_pos": 1, "code": c} for c in "1234"],
+        index_constituents=[
+            {"index_code": "000300", "snapshot_date": day(0), "list_pos": 1, "code": c} for c in "1234"
+        ],
         provider_files=[
             {"file_id": number, "feed": "bars", "file_name": name, "fetched_at": datetime(2025, 7, 1), "body": body}
             for number, (name, body) in enumerate(bodies.items())
