@@ -8,11 +8,16 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from factorloom.errors import NoDataError, StageError
+from pyspark.errors import AnalysisException
+
+from factorloom.errors import StageError
 from factorloom.plans import catalog, stages
 from factorloom.session import get_session
 from factorloom.sources.tables import OutputFolder
 
+# How a setting is read for a parameter of each type. All other types are read as JSON.
+_READERS = {str: str, str | None: str, date: date.fromisoformat}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status."""
@@ -22,22 +27,23 @@ def main(arguments: Sequence[str] | None = None) -> int:
         _list_jobs()
         return 0
 
-    action = catalog.jobs()[options.name] if options.command == "run" else stages.STAGES[options.name]
+    is_job = options.command == "run"
+    action = catalog.jobs()[options.name] if is_job else stages.STAGES[options.name]
     try:
-        parameters = dict(_parameter(action, setting) for setting in options.set)
+        parameters = _parameters(action, options.set, supplied=2 if is_job else 1)
     except ValueError as error:
-        parser.error(str(error))
+        parser.error(f"{options.name}: {error}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("factorloom").setLevel(logging.INFO)
     spark = get_session(options.master)
     try:
-        if options.command == "stage":
-            action(OutputFolder(spark, options.output_dir, options.format), **parameters)
+        if not is_job:
+            stages.run_stages(OutputFolder(spark, options.output_dir, options.format), {options.name: parameters})
         elif options.save:
             action(spark, options.data_dir, **parameters).write.parquet(options.save)
         else:
             action(spark, options.data_dir, **parameters).show(truncate=False)
-    except (NoDataError, StageError) as error:
+    except (AnalysisException, StageError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -71,14 +77,18 @@ def _list_jobs() -> None:
             print(f"  {name:<33}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _parameter(action: Callable, setting: str) -> tuple[str, object]:
-    """Read NAME=VALUE by the parameter's declared type: text as it is, dates as ISO, anything else as JSON."""
-    name, _, text = setting.partition("=")
-    declared = inspect.signature(action).parameters
-    if name not in declared:
-        raise ValueError(f"{action.__name__} has no parameter {name!r}; it takes {', '.join(list(declared)[1:])}")
-    readers = {str: str, str | None: str, date: date.fromisoformat}
-    try:
-        return name, readers.get(declared[name].annotation, json.loads)(text)
-    except ValueError as error:
-        raise ValueError(f"cannot read {text!r} as a value of {name}") from error
+def _parameters(action: Callable, settings: Sequence[str], supplied: int) -> dict[str, object]:
+    """Read NAME=VALUE settings for the parameters that follow the action's first ``supplied`` ones."""
+    declared = dict(list(inspect.signature(action).parameters.items())[supplied:])
+    values = {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in declared:
+            raise ValueError(f"there is no parameter {name!r}; it takes {', '.join(declared) or 'none'}")
+        try:
+            values[name] = _READERS.get(declared[name].annotation, json.loads)(text)
+        except ValueError as error:
+            raise ValueError(f"cannot read {text!r} as a value of {name}") from error
+    for name, parameter in declared.items():
+        if parameter.default is parameter.empty and name not in values:
+            raise ValueError(f"--set {name}=VALUE is required")
+    return values

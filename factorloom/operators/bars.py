@@ -36,7 +36,7 @@ def coverage_gaps(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
         F.expr("max(trade_date) AS ended"),
     )
     lacking = "filter(array_except(calendar, dates), day -> day > listed AND day < ended)"
-    days = stocks.withColumn("calendar", all_dates(trading_days)).selectExpr(
+    days = stocks.where("listed < ended").withColumn("calendar", all_dates(trading_days)).selectExpr(
         "ts_code", "calendar", f"posexplode({lacking}) AS (lacking_before, day)"
     )
     # The number of covered trading days before a day stays the same throughout one gap.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from factorloom.defaults import FACTORS
 from factorloom.functions.numbers import double
-from factorloom.operators.calendars import all_dates, as_of, join_per_date
+from factorloom.operators.calendars import all_dates, as_of, dates_through, join_per_date
 from factorloom.partitioning import never_broadcast
 from factorloom.schemas import PANEL_KEY
 from factorloom.sources.scratch import materialize
@@ -92,15 +92,13 @@ def basket_moves(standing: DataFrame, bars: DataFrame) -> DataFrame:
 
     ``standing`` is the result of ``standing_targets``.
     """
-    lines = standing.selectExpr(
-        "portfolio_id", "ts_code", "weight", "trade_date AS signal_date", "struct(trade_date, next_date) AS span"
+    spans = standing.withColumn("dates", all_dates(bars)).withColumns(
+        {"skipped": dates_through("dates", "trade_date"), "reached": dates_through("dates", "next_date")}
+    )
+    in_force = "slice(dates, skipped + 1, coalesce(reached, size(dates)) - skipped)"
+    days = spans.selectExpr(
+        "portfolio_id", "ts_code", "weight", "trade_date AS signal_date", f"explode({in_force}) AS day"
     )
-    # Many baskets share a span, so its dates are looked up once. After a plain explode, Spark would filter
-    # out empty spans early, by repeating the lookup for every line.
-    in_force = "filter(dates, day -> day > span.trade_date AND (span.next_date IS NULL OR day <= span.next_date))"
-    spans = lines.select("span").distinct().withColumn("dates", all_dates(bars))
-    spans = spans.selectExpr("span", f"{in_force} AS days")
-    days = lines.join(never_broadcast(spans), "span").selectExpr("*", "explode_outer(days) AS day")
     quotes = bars.where("pct_change IS NOT NULL").selectExpr("ts_code", "trade_date AS day", "pct_change")
     return (
         never_broadcast(days)

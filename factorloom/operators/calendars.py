@@ -27,6 +27,16 @@ def all_dates(rows: DataFrame, day: str = "trade_date") -> Column:
     return rows.selectExpr(f"{day} AS day").distinct().selectExpr("sort_array(collect_list(day))").scalar()
 
 
+def dates_through(dates: str, day: str) -> Column:
+    """How many entries of an array of dates are on or before a day; null if the day is."""
+    return F.expr(f"int(array_position(sort_array(concat({dates}, array({day} + 1))), {day} + 1)) - 1")
+
+
+def date_bounds(rows: DataFrame) -> DataFrame:
+    """One row with the table's ``first_date`` and ``last_date``."""
+    return rows.selectExpr(*_BOUNDS)
+
+
 def date_grid(rows: DataFrame, step_days: int = STEP_DAYS) -> DataFrame:
     """The table's first date and every ``step_days``-th calendar day after it, up to its last date."""
     return date_grids(rows, [step_days]).drop("step_days")
@@ -35,7 +45,7 @@ def date_grid(rows: DataFrame, step_days: int = STEP_DAYS) -> DataFrame:
 def date_grids(rows: DataFrame, steps: Sequence[int]) -> DataFrame:
     """The ``date_grid`` of each of several steps, told apart by ``step_days``."""
     _require_positive(min(steps))
-    bounds = rows.selectExpr(*_BOUNDS).withColumn("step_days", F.explode(F.lit(list(steps))))
+    bounds = date_bounds(rows).withColumn("step_days", F.explode(F.lit(list(steps))))
     days = "explode(sequence(unix_date(first_date), unix_date(last_date), step_days)) AS day"
     return bounds.selectExpr("step_days", days).selectExpr("step_days", "date_from_unix_date(day) AS trade_date")
 

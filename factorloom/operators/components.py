@@ -1,22 +1,38 @@
-"""Connected components by alternating star contractions (Kiveris and others, 2014).
+"""Connected components of linked stocks.
 
-The number of passes grows with the logarithm of a component's size, not with the length of its chains,
-and a node's neighbours are only ever reduced to their minimum.
+Each task first contracts the links that it found itself, so a dense group leaves one row per stock and
+not one per pair. Alternating star contractions (Kiveris and others, 2014) then join the pieces. Their
+passes grow with the logarithm of a component's size, not with the length of its chains.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.sources.scratch import materialize
 
+PIECE_COLUMNS = "ts_code string, root string, links bigint"
 
-def linked_clusters(stocks: DataFrame, links: DataFrame) -> DataFrame:
+
+def contract(pairs: pd.DataFrame) -> pd.DataFrame:
+    """For each stock in a batch of pairs, the lowest code that these connect it to, and its number of links."""
+    ends, codes = pd.factorize(pd.concat([pairs["code_a"], pairs["code_b"]]), sort=True)
+    opposite, roots = np.roll(ends, len(pairs)), np.arange(len(codes))
+    while (roots[ends] != roots[opposite]).any():
+        np.minimum.at(roots, ends, roots[opposite])
+        roots = roots[roots]
+    return pd.DataFrame({"ts_code": codes, "root": codes[roots], "links": np.bincount(ends)})
+
+
+def linked_clusters(stocks: DataFrame, pieces: DataFrame) -> DataFrame:
     """For every stock, the lowest code and the size of its cluster, and the number of its own links.
 
-    ``links`` holds each pair once, with ``code_a`` below ``code_b``.
+    ``pieces`` holds what ``contract`` made of batches in which every link occurs once.
     """
-    edges = materialize(links.selectExpr("code_b AS node", "code_a AS lower"))
-    degrees = _both_ways(edges).groupBy(F.expr("node AS ts_code")).agg(F.expr("count(*) AS links"))
+    pieces = materialize(pieces)
+    degrees = pieces.groupBy("ts_code").agg(F.expr("sum(links) AS links"))
+    edges = pieces.where("root != ts_code").selectExpr("ts_code AS node", "root AS lower").distinct()
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     roots = edges.selectExpr("node AS ts_code", "lower AS root")
@@ -32,13 +48,10 @@ def linked_clusters(stocks: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, node, lower, lower, node) AS (node, other)")
-
-
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.expr("count(*) > 1 AND min(other) < node AS is_inner"))
+    both_ways = edges.selectExpr("stack(2, node, lower, lower, node) AS (node, other)")
+    nodes = both_ways.groupBy("node").agg(F.expr("count(*) > 1 AND min(other) < node AS is_inner"))
     return nodes.where("is_inner").isEmpty()
 
 

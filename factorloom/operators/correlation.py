@@ -10,9 +10,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from factorloom.operators.components import PIECE_COLUMNS, contract, linked_clusters
 from factorloom.operators.factors import series_days, series_matrix
 from factorloom.partitioning import group_limit, spread
 from factorloom.sources.scratch import materialize
@@ -27,11 +28,27 @@ def pairs_within_industries(
     series: DataFrame, profiles: DataFrame, min_correlation: float = 0.7, min_days: int = MIN_COMMON_DAYS
 ) -> DataFrame:
     """All pairs in one industry that correlate at least this much. ``series`` is ``factors.return_series``."""
-    industries = profiles.where("industry IS NOT NULL").select("ts_code", "industry")
-    stocks = materialize(_comparable(series, min_days).join(industries, "ts_code"))
-    return _pairs_within(stocks, "industry", min_correlation, min_days).select(
-        "code_a", "code_b", "industry", "common_days", "correlation"
-    )
+
+    def pairs(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
+        return _compare_blocks(tile, min_correlation, min_days).assign(industry=key[0])
+
+    found = _industry_tiles(series, profiles, min_days).applyInPandas(pairs, f"{_PAIR_COLUMNS}, industry string")
+    return found.select("code_a", "code_b", "industry", "common_days", "correlation")
+
+
+def clusters_within_industries(
+    stocks: DataFrame,
+    series: DataFrame,
+    profiles: DataFrame,
+    min_correlation: float = 0.7,
+    min_days: int = MIN_COMMON_DAYS,
+) -> DataFrame:
+    """The clusters that chains of ``pairs_within_industries`` form among ``stocks``, without listing the pairs."""
+
+    def pieces(tile: pd.DataFrame) -> pd.DataFrame:
+        return contract(_compare_blocks(tile, min_correlation, min_days))
+
+    return linked_clusters(stocks, _industry_tiles(series, profiles, min_days).applyInPandas(pieces, PIECE_COLUMNS))
 
 
 def pairs_across_market(
@@ -61,9 +78,12 @@ def pairs_across_market(
         for batch in batches:
             yield batch.assign(buckets=list(_buckets(batch, bits, repeats)))
 
+    def pairs(tile: pd.DataFrame) -> pd.DataFrame:
+        return _compare_blocks(tile, min_correlation, min_days)
+
     columns = "ts_code string, days array<int>, returns array<double>, buckets array<bigint>"
     placed = materialize(stocks.mapInPandas(hashed, columns)).selectExpr(*stocks.columns, "explode(buckets) AS bucket")
-    found = _pairs_within(placed, "bucket", min_correlation, min_days)
+    found = _tiles(placed, "bucket").applyInPandas(pairs, _PAIR_COLUMNS)
     return found.groupBy("code_a", "code_b", "common_days").agg(F.expr("max(correlation) AS correlation"))
 
 
@@ -71,7 +91,13 @@ def _comparable(series: DataFrame, min_days: int) -> DataFrame:
     return series.where(f"size(returns) >= {min_days} AND array_min(returns) < array_max(returns)")
 
 
-def _pairs_within(stocks: DataFrame, group: str, min_correlation: float, min_days: int) -> DataFrame:
+def _industry_tiles(series: DataFrame, profiles: DataFrame, min_days: int) -> GroupedData:
+    industries = profiles.where("industry IS NOT NULL").select("ts_code", "industry")
+    return _tiles(materialize(_comparable(series, min_days).join(industries, "ts_code")), "industry")
+
+
+def _tiles(stocks: DataFrame, group: str) -> GroupedData:
+    """Cut each group into blocks, and gather the stocks of every ``first`` and ``second`` block of it."""
     block_stocks = min(_BLOCK_STOCKS, group_limit(stocks.sparkSession))
     sizes = materialize(stocks.groupBy(group).agg(F.expr(f"ceil(count(*) / {block_stocks}) AS blocks")))
     tiles = (
@@ -79,13 +105,7 @@ def _pairs_within(stocks: DataFrame, group: str, min_correlation: float, min_day
         .selectExpr("*", "pmod(xxhash64(ts_code), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
         .selectExpr(*stocks.columns, "block", "least(block, other) AS first", "greatest(block, other) AS second")
     )
-
-    def compare(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        name, first, second = key
-        return _compare_blocks(tile, first, second, min_correlation, min_days).assign(**{group: name})
-
-    columns = f"{_PAIR_COLUMNS}, {group} {dict(stocks.dtypes)[group]}"
-    return spread(tiles, group, "first", "second").groupBy(group, "first", "second").applyInPandas(compare, columns)
+    return spread(tiles, group, "first", "second").groupBy(group, "first", "second")
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -103,7 +123,9 @@ def _buckets(stocks: pd.DataFrame, bits: int, repeats: int) -> np.ndarray:
     return signs @ (1 << np.arange(bits)) + (np.arange(repeats) << bits)
 
 
-def _compare_blocks(tile: pd.DataFrame, first: int, second: int, min_correlation: float, min_days: int) -> pd.DataFrame:
+def _compare_blocks(tile: pd.DataFrame, min_correlation: float, min_days: int) -> pd.DataFrame:
+    """The qualifying pairs with one stock from each of the tile's two blocks."""
+    first, second = tile[["first", "second"]].iloc[0]
     tile = tile.sort_values("ts_code")
     matrix = series_matrix(tile, series_days(tile))
     left, right = (np.flatnonzero(tile["block"] == block) for block in (first, second))

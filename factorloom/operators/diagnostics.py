@@ -11,7 +11,7 @@ from factorloom.functions.numbers import correlation
 from factorloom.operators.calendars import join_per_date, rebalance_calendar
 from factorloom.operators.factors import BY_STOCK, FORWARD_HORIZONS
 from factorloom.operators.ordering import with_positions, with_ranks
-from factorloom.partitioning import groups_fit
+from factorloom.partitioning import by_group_size, spread
 from factorloom.schemas import PANEL_KEY
 
 _MIN_STOCKS = 3
@@ -21,21 +21,50 @@ _RANK_DECIMALS = 10
 
 def rank_ic(rows: DataFrame, factors: Sequence[str] = FACTORS, horizons: Sequence[int] = FORWARD_HORIZONS) -> DataFrame:
     """The Spearman correlation of each factor with each ``forward_<h>`` return on each date."""
-    group = ["trade_date", "horizon"]
-    sliced = not groups_fit(rows, ["trade_date"])
     numbers = [*factors, *(f"forward_{h}" for h in horizons)]
     rounded = rows.selectExpr(*PANEL_KEY, *(f"rint({name} * 1e{_RANK_DECIMALS}) AS {name}" for name in numbers))
+
+    def ranked(dates: DataFrame, are_large: bool) -> DataFrame:
+        return (_ranks_in_slices if are_large else _ranks_in_windows)(dates, factors, horizons)
+
+    ranks = by_group_size(rounded, ["trade_date"], ranked)
+    wide = ranks.groupBy("trade_date", "horizon").agg(
+        F.expr("count(*) AS stocks"), *(correlation(name, "outcome").alias(name) for name in factors)
+    )
+    long = wide.unpivot(["trade_date", "horizon", "stocks"], list(factors), "factor", "rank_ic")
+    return long.where(f"stocks >= {_MIN_STOCKS}").select("trade_date", "factor", "horizon", "stocks", "rank_ic")
+
+
+def _ranks_in_windows(rows: DataFrame, factors: Sequence[str], horizons: Sequence[int]) -> DataFrame:
+    """The mean ranks of factors and ``outcome`` among the rows that have an outcome at each ``horizon``.
+
+    A rank is a running count of such rows, so one sort by a factor serves all horizons.
+    """
+
+    def rank(column: str, horizon: int) -> str:
+        counted = f"count(forward_{horizon}) OVER (PARTITION BY trade_date ORDER BY {column} RANGE"
+        return f"{counted} UNBOUNDED PRECEDING) - ({counted} CURRENT ROW) - 1) / 2 AS {column}_at_{horizon}"
+
+    ranked = spread(rows, "trade_date").selectExpr(
+        "*", *(rank(column, h) for h in horizons for column in (*factors, f"forward_{h}"))
+    )
+    entries = (
+        f"{h}, {', '.join(f'{name}_at_{h}' for name in factors)}, IF(forward_{h} IS NULL, NULL, forward_{h}_at_{h})"
+        for h in horizons
+    )
+    by_horizon = f"stack({len(horizons)}, {', '.join(entries)}) AS (horizon, {', '.join(factors)}, outcome)"
+    return ranked.selectExpr("trade_date", by_horizon).where("outcome IS NOT NULL")
+
+
+def _ranks_in_slices(rows: DataFrame, factors: Sequence[str], horizons: Sequence[int]) -> DataFrame:
+    """The same ranks for dates that are too large for a window."""
     outcomes = ", ".join(f"{h}, forward_{h}" for h in horizons)
-    pairs = rounded.selectExpr(*PANEL_KEY, *factors, f"stack({len(horizons)}, {outcomes}) AS (horizon, outcome)")
+    pairs = rows.selectExpr(*PANEL_KEY, *factors, f"stack({len(horizons)}, {outcomes}) AS (horizon, outcome)")
     ranks = pairs.where("outcome IS NOT NULL")
     for name in (*factors, "outcome"):
-        ranks = with_ranks(ranks, group, name, ["ts_code"], sliced=sliced)
+        ranks = with_ranks(ranks, ["trade_date", "horizon"], name, ["ts_code"])
         ranks = ranks.withColumn(name, F.expr("(rank_from + rank_to) / 2")).drop("rank_from", "rank_to")
-    wide = ranks.groupBy(*group).agg(
-        F.expr("count(*) AS stocks"), *(correlation(name, "outcome").alias(name) for name in factors)
-    )
-    long = wide.where(f"stocks >= {_MIN_STOCKS}").unpivot([*group, "stocks"], list(factors), "factor", "rank_ic")
-    return long.select("trade_date", "factor", "horizon", "stocks", "rank_ic")
+    return ranks.drop("ts_code")
 
 
 def ic_summary(daily_ic: DataFrame) -> DataFrame:
@@ -52,9 +81,12 @@ def ic_summary(daily_ic: DataFrame) -> DataFrame:
 
 def quintile_returns(scored: DataFrame, score: str = "composite_score", outcome: str = "forward_5") -> DataFrame:
     """Cut each date into five equal groups by score, best first, and average the returns that follow."""
+
+    def numbered(dates: DataFrame, sliced: bool) -> DataFrame:
+        return with_positions(dates, ["trade_date"], [F.desc(score), "ts_code"], sliced=sliced)
+
     rows = scored.select(*PANEL_KEY, score, outcome)
-    sliced = not groups_fit(rows, ["trade_date"])
-    ordered = with_positions(rows, ["trade_date"], [F.desc(score), "ts_code"], sliced=sliced).where("group_rows >= 5")
+    ordered = by_group_size(rows, ["trade_date"], numbered).where("group_rows >= 5")
     groups = ordered.groupBy("trade_date", F.expr("int(1 + 5 * (position - 1) DIV group_rows) AS quintile")).agg(
         F.expr("count(*) AS stocks"),
         F.expr(f"avg({score}) AS mean_score"),

@@ -20,7 +20,7 @@ from factorloom.concurrency import together
 from factorloom.defaults import CAPITAL, CURVE_BASE
 from factorloom.functions.numbers import double
 from factorloom.operators.calendars import benchmark_calendar, carry_forward, market_calendar
-from factorloom.partitioning import never_broadcast, spread
+from factorloom.partitioning import lookup_table, never_broadcast, spread
 from factorloom.schemas import PANEL_KEY
 from factorloom.sources.scratch import materialize
 
@@ -94,7 +94,8 @@ class Evaluation:
             F.expr("collect_list(IF(is_fresh AND NOT is_benchmark_day, day, NULL)) AS extra_days"),
             F.expr(f"sort_array(collect_list({quote})) AS days"),
         )
-        return materialize(series.selectExpr("* EXCEPT (days)", "days.close AS marks", "days.open AS opens"))
+        arrays = series.selectExpr("* EXCEPT (days)", "days.close AS marks", "days.open AS opens")
+        return lookup_table(arrays, row_bytes="100 + 20 * size(marks)")
 
     @cached_property
     def timeline(self) -> DataFrame:

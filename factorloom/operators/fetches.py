@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.numbers import finite
 from factorloom.functions.text import padded_code
 from factorloom.operators.ordering import with_neighbours
-from factorloom.partitioning import groups_fit
+from factorloom.partitioning import by_group_size
 from factorloom.schemas import BAR_MEASURES, FETCH_ORDER, PANEL_KEY, RATIOS
 
 _MEASURES = f"struct({', '.join(BAR_MEASURES)})"
@@ -81,7 +81,10 @@ def revision_history(bars: DataFrame) -> DataFrame:
     Copies are merged first. If a bar was polled more often than one task should handle, the fetches are
     compared in slices.
     """
-    sliced = not groups_fit(bars, PANEL_KEY)
+    return by_group_size(bars, PANEL_KEY, _versions)
+
+
+def _versions(bars: DataFrame, sliced: bool) -> DataFrame:
     fetches = bars.distinct().selectExpr(*PANEL_KEY, *FETCH_ORDER, f"{_MEASURES} AS measures")
     compared = with_neighbours(
         fetches, PANEL_KEY, FETCH_ORDER, lambda w: {"before": F.lag("measures").over(w)}, reach=1, sliced=sliced

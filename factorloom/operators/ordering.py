@@ -1,8 +1,8 @@
 """Positions, ranks and neighbours within groups of any size.
 
-A window sends a whole group to one task. That is fine while the ``groups_fit``. Beyond it, the rows
-are range-partitioned, which cuts a large group into ordered slices, and a row's position is its place
-in its slice plus the sizes of the slices before it. Both ways give the same result.
+A window sends a whole group to one task. That is fine for groups of checked size (see
+``partitioning.by_group_size``). Others are ``sliced``: range partitioning cuts them into ordered slices, and
+a row's position is its place in its slice plus the sizes of the slices before it. The result is the same.
 
 Throughout, ``keys`` must hold no nulls, and ``order`` must tell any two rows of a group apart.
 """
@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from factorloom.partitioning import group_limit
+from factorloom.partitioning import group_limit, spread
 from factorloom.sources.scratch import materialize
 
 Order = Sequence[str | Column]
@@ -59,19 +59,12 @@ def with_positions(rows: DataFrame, keys: Sequence[str], order: Order, *, sliced
     return numbered.select(*rows.columns, F.expr("_id + _offset AS position"), "group_rows")
 
 
-def with_ranks(
-    rows: DataFrame, keys: Sequence[str], column: str, identity: Sequence[str], *, sliced: bool
-) -> DataFrame:
+def with_ranks(rows: DataFrame, keys: Sequence[str], column: str, identity: Sequence[str]) -> DataFrame:
     """Add ``rank_from`` and ``rank_to``: the first and last position that the row's value has in its group.
 
-    Values ascend and must not be null. ``identity`` tells rows with equal values apart, which lets a
-    very common value spread over several slices.
+    Values ascend and must not be null. Groups are always sliced; ``identity`` tells rows with equal values
+    apart, which lets a very common value spread over several slices.
     """
-    if not sliced:
-        ordered = Window.partitionBy(*keys).orderBy(column)
-        return rows.withColumns(
-            {"rank_from": F.rank().over(ordered).cast("long"), "rank_to": F.count("*").over(ordered)}
-        )
     numbered = with_positions(rows, keys, [column, *identity], sliced=True)
     spans = numbered.groupBy(*keys, column).agg(F.expr("min(position) AS _from"), F.expr("max(position) AS _to"))
     ties = materialize(spans.where("_from < _to"))
@@ -99,7 +92,7 @@ def with_neighbours(
     size = max(2 * reach, min(group_limit(rows.sparkSession), 1000 * reach))
     blocks = f"explode(sequence((position - {reach}) DIV {size}, (position + {reach}) DIV {size})) AS _block"
     return (
-        numbered.selectExpr("*", blocks)
+        spread(numbered.selectExpr("*", blocks), *keys, "_block")
         .withColumns(columns(Window.partitionBy(*keys, "_block").orderBy("position")))
         .where(f"_block = position DIV {size}")
         .drop("_block")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import double
 from factorloom.operators.ordering import with_positions
-from factorloom.partitioning import groups_fit, never_broadcast, salted_join
+from factorloom.partitioning import by_group_size, never_broadcast, salted_join
 from factorloom.sources.scratch import materialize
 
 # Keeps floating-point error from raising a bound that is a whole number.
@@ -26,14 +26,7 @@ def similar_portfolios(targets: DataFrame, min_overlap: float = 0.5) -> DataFram
     owners = materialize(_name_sets(picks))
     members = picks.join(owners.where("portfolio_id = set_id"), "portfolio_id").select("set_id", "ts_code")
     popularity = materialize(members.groupBy("ts_code").agg(F.expr("count(*) AS holders")))
-    ordered = materialize(
-        with_positions(
-            members.join(popularity, "ts_code"),
-            ["set_id"],
-            ["holders", "ts_code"],
-            sliced=not groups_fit(picks, ["portfolio_id"]),
-        )
-    )
+    ordered = materialize(by_group_size(members.join(popularity, "ts_code"), ["set_id"], _rarest_first))
     similar = _verified(_candidates(ordered, min_overlap), ordered, min_overlap)
     identical = owners.where("portfolio_id != set_id").selectExpr("set_id", "set_id", "stocks", "stocks").distinct()
     return _expanded(similar.union(identical), owners)
@@ -51,6 +44,10 @@ def _name_sets(picks: DataFrame) -> DataFrame:
     return prints.join(sets, fingerprint).select("portfolio_id", "set_id", "stocks")
 
 
+def _rarest_first(members: DataFrame, sliced: bool) -> DataFrame:
+    return with_positions(members, ["set_id"], ["holders", "ts_code"], sliced=sliced)
+
+
 def _candidates(ordered: DataFrame, min_overlap: float) -> DataFrame:
     """Pairs of a smaller and a larger set that meet early enough in their order to reach the overlap."""
     share, both = double(min_overlap - _SLACK), double(min_overlap / (1 + min_overlap) - _SLACK)

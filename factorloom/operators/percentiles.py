@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import double
 from factorloom.operators.calendars import join_per_date
-from factorloom.partitioning import group_limit, groups_fit
+from factorloom.partitioning import by_group_size, group_limit
 from factorloom.sources.scratch import materialize
 
 _BINS = 1024
@@ -28,8 +28,14 @@ def percentiles_by_date(rows: DataFrame, wanted: Wanted) -> DataFrame:
     Of n sorted values, percentile p lies at position p * (n - 1), linear between neighbours. Values
     must be finite, and nulls are skipped. ``rows`` is read more than once.
     """
-    if not groups_fit(rows, ["trade_date"]):
-        return _by_histograms(rows, wanted)
+
+    def percentiles(dates: DataFrame, are_large: bool) -> DataFrame:
+        return _by_histograms(dates, wanted) if are_large else _by_sorting(dates, wanted)
+
+    return by_group_size(rows, ["trade_date"], percentiles)
+
+
+def _by_sorting(rows: DataFrame, wanted: Wanted) -> DataFrame:
     columns = dict.fromkeys(column for column, _ in wanted.values())
     ordered = rows.groupBy("trade_date").agg(*(F.expr(f"sort_array(collect_list({c})) AS _{c}") for c in columns))
     picks = (

@@ -62,7 +62,7 @@ def leaderboard(curves: DataFrame, trades: DataFrame) -> DataFrame:
         "IF(mean_value > 0, traded_value / (2 * mean_value), NULL) AS turnover",
         "coalesce(0 - round(excess_return_pct, 4), double('Infinity')) AS shortfall",
     )
-    ranked = with_ranks(rows, [], "shortfall", ["portfolio_id"], sliced=True)
+    ranked = with_ranks(rows, [], "shortfall", ["portfolio_id"])
     return ranked.selectExpr(
         "* EXCEPT (shortfall, rank_from, rank_to)", "IF(excess_return_pct IS NULL, NULL, rank_from) AS place"
     )

@@ -34,10 +34,18 @@ def best_stocks(scored: DataFrame, score: str, top_n: int = TOP_N, within: Seque
 
 
 def build_portfolio(
-    factors: DataFrame, top_n: int = TOP_N, step_days: int = STEP_DAYS, names: Sequence[str] = FACTORS
+    factors: DataFrame,
+    top_n: int = TOP_N,
+    step_days: int = STEP_DAYS,
+    names: Sequence[str] = FACTORS,
+    dates: DataFrame | None = None,
 ) -> DataFrame:
-    """On every rebalance date, hold the stocks with the best summed z-scores at equal weights."""
-    scored = composite_scores(on_rebalance_dates(factors, step_days), names)
+    """On every rebalance date, hold the stocks with the best summed z-scores at equal weights.
+
+    The rebalance dates are the grid of ``step_days``, or else the ``trade_date`` values of ``dates``.
+    """
+    calendar = date_grid(factors, step_days) if dates is None else dates.select("trade_date").distinct()
+    scored = composite_scores(join_per_date(factors, calendar, "left_semi"), names)
     return best_stocks(scored, "composite_score", top_n).select(*PANEL_KEY, "weight")
 
 

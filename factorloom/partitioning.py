@@ -1,12 +1,16 @@
 """How much work one task gets."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from factorloom.sources.scratch import materialize
 
 GROUP_LIMIT_SETTING = "spark.factorloom.maxGroupRows"
 
 _DEFAULT_GROUP_LIMIT = 250_000
+_BROADCAST_LIMIT_BYTES = 64 * 2**20
 _SALTS = 16
 
 
@@ -15,9 +19,17 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
 
 
-def groups_fit(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether every group is within ``group_limit``. Runs one counting job over the key columns."""
-    return rows.groupBy(*keys).count().where(f"count > {group_limit(rows.sparkSession)}").isEmpty()
+def by_group_size(rows: DataFrame, keys: Sequence[str], transform: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """Apply ``transform(rows, are_large)`` separately to the groups within and beyond ``group_limit``.
+
+    This costs one counting job over the key columns, which must hold no nulls.
+    """
+    large = rows.groupBy(*keys).count().where(f"count > {group_limit(rows.sparkSession)}").select(*keys)
+    if large.isEmpty():
+        return transform(rows, False)
+    large = materialize(large)
+    ordinary, oversized = (rows.join(large, list(keys), how).select(rows.columns) for how in ("left_anti", "left_semi"))
+    return transform(ordinary, False).unionByName(transform(oversized, True))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -46,6 +58,16 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def lookup_table(rows: DataFrame, row_bytes: str) -> DataFrame:
+    """Materialize rows for joins, to be broadcast only if the sum of the SQL expression ``row_bytes`` is small.
+
+    Spark goes by the size on disk, which for arrays that compress well is no guide to the size in memory.
+    """
+    measured = Observation()
+    table = materialize(rows.observe(measured, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
+    return F.broadcast(table) if measured.get["bytes"] <= _BROADCAST_LIMIT_BYTES else never_broadcast(table)
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: str, salt_by: str) -> DataFrame:
     """An inner many-to-many join. Spark itself splits keys with much input, but not those with much output."""
     salted = left.selectExpr("*", f"pmod(hash({salt_by}), {_SALTS}) AS _salt")

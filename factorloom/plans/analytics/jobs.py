@@ -74,10 +74,8 @@ def correlation_clusters(spark: SparkSession, data_dir: str, *, min_correlation:
     """Group stocks linked by chains of high correlation, so that a basket need not hold the same bet twice."""
     market = Market(spark, data_dir)
     clean = market.clean()
-    links = correlation.pairs_within_industries(
-        factors.return_series(clean), market.table("stock_profile"), min_correlation
-    )
-    return components.linked_clusters(clean.select("ts_code").distinct(), links)
+    stocks, returns = clean.select("ts_code").distinct(), factors.return_series(clean)
+    return correlation.clusters_within_industries(stocks, returns, market.table("stock_profile"), min_correlation)
 
 
 def principal_risk_factors(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:

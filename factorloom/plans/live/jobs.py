@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.defaults import TOP_N
 from factorloom.operators import baskets
+from factorloom.partitioning import spread
 from factorloom.plans.market import Market
 from factorloom.schemas import BAR_MEASURES, PANEL_KEY
 from factorloom.sources.scratch import materialize
@@ -69,6 +70,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str, *, store_dir: str | N
 def stream_basket_moves(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Show an indicative daily move for every portfolio's standing targets as bars stream in."""
     store = Store(spark, store_dir)
-    standing = materialize(baskets.standing_targets(Market(spark, data_dir).targets()))
+    targets = baskets.standing_targets(Market(spark, data_dir).targets())
+    standing = materialize(spread(targets, "portfolio_id", "ts_code"))
     replay(data_dir, _BARS, store, partial(handlers.update_basket_moves, standing=standing))
     return store.read("moves")

@@ -2,7 +2,6 @@
 
 import logging
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +15,14 @@ from factorloom.sources.tables import OutputFolder
 
 log = logging.getLogger(__name__)
 
+_STAGE_OUTPUTS = {
+    "clean_panel": "clean_data",
+    "factor_table": "factor_data",
+    "rebalance_dates": "rebalance_dates",
+    "build_portfolio": "portfolio_holding",
+    "evaluate_portfolio": "value_curve",
+}
+
 
 def clean_panel(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Pair bars with ratios, drop incomplete rows, fill gaps, remove outliers, and write 'clean_data' as CSV."""
@@ -139,12 +146,10 @@ def files_to_holdings(
     """
     output = OutputFolder(spark, output_dir, file_format)
     plan = {
-        "ingest": partial(
-            stages.ingest, data_dir=data_dir, index_code=index_code, start=start, end=end, max_members=max_members
-        ),
-        "clean_panel": partial(stages.clean),
-        "factor_table": partial(stages.compute_factors, volatility_scope=volatility_scope),
-        "build_portfolio": partial(stages.select, top_n=top_n, step_days=step_days),
+        "ingest": dict(data_dir=data_dir, index_code=index_code, start=start, end=end, max_members=max_members),
+        "clean_panel": {},
+        "factor_table": dict(volatility_scope=volatility_scope),
+        "build_portfolio": dict(top_n=top_n, step_days=step_days),
     }
     stages.run_stages(output, plan)
     return output.read("portfolio_holding")
@@ -163,7 +168,7 @@ def files_to_performance(
     """Run ``files_to_holdings``, evaluate the holdings against the landed benchmark, and report the returns."""
     output = OutputFolder(spark, output_dir)
     files_to_holdings(spark, data_dir, index_code=index_code, start=start, end=end, output_dir=output.path)
-    stages.run_stages(output, {"evaluate_portfolio": partial(stages.evaluate, capital=capital)})
+    stages.run_stages(output, {"evaluate_portfolio": dict(capital=capital)})
     return _report(output.read("value_curve").selectExpr("0 AS portfolio_id", "*"))
 
 
@@ -183,17 +188,17 @@ def research_run(
     """
     output = OutputFolder(spark, output_dir, "parquet")
     plan = {
-        "clean_panel": ("clean_data", partial(stages.clean, data_dir=data_dir)),
-        "factor_table": ("factor_data", partial(stages.compute_factors)),
-        "rebalance_dates": ("rebalance_dates", partial(stages.schedule, step_days=step_days)),
-        "build_portfolio": ("portfolio_holding", partial(stages.select, top_n=top_n, step_days=step_days)),
-        "evaluate_portfolio": ("value_curve", partial(stages.evaluate, capital=capital, data_dir=data_dir)),
+        "clean_panel": dict(data_dir=data_dir),
+        "factor_table": {},
+        "rebalance_dates": dict(step_days=step_days),
+        "build_portfolio": dict(top_n=top_n, step_days=step_days),
+        "evaluate_portfolio": dict(capital=capital, data_dir=data_dir),
     }
     if stop_after not in plan:
         raise ValueError(f"stop_after must be one of {list(plan)}, not {stop_after!r}")
     wanted = list(plan)[: list(plan).index(stop_after) + 1]
-    stages.run_stages(output, {name: plan[name][1] for name in wanted}, resume=True)
-    written = {name: output.read(plan[name][0]) for name in wanted}
+    stages.run_stages(output, {name: plan[name] for name in wanted}, resume=True)
+    written = {name: output.read(_STAGE_OUTPUTS[name]) for name in wanted}
     return bars.describe_tables(written).withColumnRenamed("name", "stage")
 
 

@@ -4,7 +4,6 @@ import json
 import logging
 from collections.abc import Mapping
 from datetime import date
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -100,20 +99,27 @@ def evaluate(output: OutputFolder, capital: float = CAPITAL, data_dir: str | Non
     output.write("value_curve", Evaluation.of_holdings(holdings, prices, benchmark, capital).curves())
 
 
-STAGES = {stage.__name__: stage for stage in (ingest, clean, compute_factors, schedule, select, evaluate)}
+STAGES = {
+    "ingest": ingest,
+    "clean_panel": clean,
+    "factor_table": compute_factors,
+    "rebalance_dates": schedule,
+    "build_portfolio": select,
+    "evaluate_portfolio": evaluate,
+}
 
 
-def run_stages(output: OutputFolder, stages: Mapping[str, partial], resume: bool = False) -> list[str]:
-    """Run stages in order, and return the names of those that ran. A failure raises ``StageError``.
+def run_stages(output: OutputFolder, plan: Mapping[str, dict], resume: bool = False) -> list[str]:
+    """Run the named stages in order with their parameters, and return those that ran. Raises ``StageError``.
 
     A stage's record is blanked before it starts and filled in once its output is complete. The record
     holds the stage's parameters and identifies the input that it was built on, so with ``resume`` a
     stage is reused only if it finished, with the same parameters, and no earlier stage has run since.
     """
     ran, upstream = [], ""
-    for name, stage in stages.items():
+    for name, parameters in plan.items():
         record = Location(output.spark, f"{output.path}/_finished/{name}")
-        basis = json.dumps({"upstream": upstream, **stage.keywords}, default=str, sort_keys=True)
+        basis = json.dumps({"upstream": upstream, **parameters}, default=str, sort_keys=True)
         attempt, _, recorded_basis = (record.read_text() if resume and record.exists() else "").partition(" ")
         if recorded_basis == basis:
             log.info("stage %s has finished before and is reused", name)
@@ -121,7 +127,7 @@ def run_stages(output: OutputFolder, stages: Mapping[str, partial], resume: bool
             record.write_text("")
             try:
                 with scratch_scope(output.spark):
-                    stage(output)
+                    STAGES[name](output, **parameters)
             except Exception as error:
                 raise StageError(name, error) from error
             attempt = uuid4().hex

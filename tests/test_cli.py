@@ -23,20 +23,28 @@ def test_run_reads_parameters_by_their_type(spark, small_market, tmp_path):
 
 def test_stages_run_one_by_one_give_the_same_holdings(spark, small_market, tmp_path):
     assert main(["stage", "ingest", str(tmp_path), "--set", f"data_dir={small_market}"]) == 0
-    for stage in ("clean", "compute_factors", "schedule", "select", "evaluate"):
+    for stage in ("clean_panel", "factor_table", "rebalance_dates", "build_portfolio", "evaluate_portfolio"):
         assert main(["stage", stage, str(tmp_path)]) == 0
     output = OutputFolder(spark, str(tmp_path))
     assert_same_rows(output.read("portfolio_holding"), run_sql(small_market, sql.statement("files_to_holdings")))
     assert values(output.read("value_curve"), "nav_rebased", "trade_date")[0] == 100
 
 
-@pytest.mark.parametrize("setting", ["size=5", "top_n=five"])
-def test_bad_parameters_are_explained(setting, capsys):
+@pytest.mark.parametrize(
+    ("command", "hint"),
+    [
+        ("run build_portfolio anywhere --set size=5", "it takes top_n, step_days"),
+        ("run build_portfolio anywhere --set top_n=five", "cannot read 'five'"),
+        ("stage ingest anywhere", "--set data_dir=VALUE is required"),
+    ],
+)
+def test_bad_parameters_are_explained(command, hint, capsys):
     with pytest.raises(SystemExit):
-        main(["run", "build_portfolio", "anywhere", "--set", setting])
-    assert "top_n" in capsys.readouterr().err
+        main(command.split())
+    assert hint in capsys.readouterr().err
 
 
-def test_a_job_without_data_ends_with_a_message(spark, empty_market, capsys):
-    assert main(["run", "build_portfolio", empty_market]) == 1
-    assert "no rebalance date" in capsys.readouterr().err
+@pytest.mark.parametrize(("folder", "hint"), [("", "no rebalance date"), ("/absent", "does not exist")])
+def test_a_job_without_data_ends_with_a_message(spark, empty_market, folder, hint, capsys):
+    assert main(["run", "build_portfolio", empty_market + folder]) == 1
+    assert hint in capsys.readouterr().err

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from factorloom.operators import ordering, rolling
 from factorloom.operators.percentiles import percentiles_by_date
-from factorloom.partitioning import GROUP_LIMIT_SETTING, groups_fit
+from factorloom.partitioning import GROUP_LIMIT_SETTING, by_group_size
 from tests.frames import day, tuples, values
 
 
@@ -31,12 +31,16 @@ def skewed():
 
 
 @pytest.mark.parametrize("sliced", [False, True])
-def test_positions_and_ranks(sliced_spark, skewed, sliced):
+def test_positions(sliced_spark, skewed, sliced):
     rows, by_key = sliced_spark.createDataFrame(skewed), skewed.groupby("key")["x"]
     numbered = ordering.with_positions(rows, ["key"], ["x", "id"], sliced=sliced)
     assert values(numbered, "position", "id") == by_key.rank(method="first").tolist()
     assert values(numbered, "group_rows", "id") == by_key.transform("size").tolist()
-    ranked = ordering.with_ranks(rows, ["key"], "x", ["id"], sliced=sliced)
+
+
+def test_ties_are_ranked_together_across_slices(sliced_spark, skewed):
+    ranked = ordering.with_ranks(sliced_spark.createDataFrame(skewed), ["key"], "x", ["id"])
+    by_key = skewed.groupby("key")["x"]
     assert values(ranked, "rank_from", "id") == by_key.rank(method="min").tolist()
     assert values(ranked, "rank_to", "id") == by_key.rank(method="max").tolist()
 
@@ -62,10 +66,15 @@ def test_first_rows_below_and_above_the_pushdown_limit(sliced_spark, skewed, n):
     assert tuples(first, "id", "place") == list(zip(places["id"], places["place"]))
 
 
-def test_group_sizes_are_checked_against_the_setting(spark, sliced_spark, skewed):
-    assert groups_fit(spark.createDataFrame(skewed), ["key"])
-    assert not groups_fit(sliced_spark.createDataFrame(skewed), ["key"])
-    assert groups_fit(sliced_spark.createDataFrame(skewed), ["id"])
+def test_only_groups_beyond_the_limit_are_treated_as_large(spark, sliced_spark, skewed):
+    def treatment(session):
+        rows = session.createDataFrame(skewed)
+        marked = by_group_size(rows, ["key"], lambda part, are_large: part.withColumn("large", F.lit(are_large)))
+        assert values(marked, "id") == skewed["id"].tolist()
+        return dict(tuples(marked, "key", "large"))
+
+    assert treatment(spark) == {"hot": False, "warm": False, "lone": False}
+    assert treatment(sliced_spark) == {"hot": True, "warm": True, "lone": False}
 
 
 def test_long_windows_match_direct_sums_even_after_a_huge_outlier(spark):

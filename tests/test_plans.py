@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from factorloom.operators import commission
 from factorloom.operators.evaluation import Evaluation
+from factorloom.partitioning import lookup_table
 from factorloom.plans import catalog
 
 JOBS = catalog.jobs()
@@ -67,6 +68,12 @@ def test_filters_reach_the_scans(cluster_like, small_market):
     assert "EqualTo(index_symbol,sh000300)" in plan_of(JOBS["rolling_beta"](cluster_like, small_market))
 
 
+@pytest.mark.parametrize(("length", "join"), [(10, "BroadcastHashJoin"), (100_000, "SortMergeJoin")])
+def test_lookup_tables_are_broadcast_by_their_size_in_memory_and_not_on_disk(spark, length, join):
+    table = lookup_table(spark.range(100).selectExpr("id", f"array_repeat(1D, {length}) AS marks"), "8 * size(marks)")
+    assert join in plan_of(spark.range(10**9).join(table, "id"))
+
+
 def test_a_huge_basket_is_split_in_every_join_on_its_key(cluster_like, written):
     stocks = cluster_like.range(0, 8000, 1, 8).selectExpr("string(id) AS ts_code", "1 + rand(1) AS open")
     days = "explode(sequence(DATE '2025-06-01', DATE '2025-06-02')) AS trade_date"

@@ -177,7 +177,7 @@ def test_merging_the_same_files_again_keeps_every_bar(spark, awkward_market, tmp
     assert_same_rows(second.drop("action"), first.drop("action"))
 
 
-def test_only_finished_stages_with_unchanged_parameters_and_input_are_reused(spark):
+def test_only_finished_stages_with_unchanged_parameters_and_input_are_reused(spark, monkeypatch):
     output, broken = OutputFolder(spark), set()
 
     def stage(name, _output, size):
@@ -185,10 +185,9 @@ def test_only_finished_stages_with_unchanged_parameters_and_input_are_reused(spa
             raise Stop("disk full")
 
     def run(**sizes):
-        return stages.run_stages(
-            output, {name: partial(stage, name, size=sizes.get(name)) for name in "abc"}, resume=True
-        )
+        return stages.run_stages(output, {name: {"size": sizes.get(name)} for name in "abc"}, resume=True)
 
+    monkeypatch.setattr(stages, "STAGES", {name: partial(stage, name) for name in "abc"})
     assert run() == ["a", "b", "c"]
     assert run() == []
     assert run(b=2) == ["b", "c"]

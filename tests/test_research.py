@@ -105,6 +105,12 @@ def test_basket_size_and_step_are_parameters(spark):
     assert set(values(holdings, "weight")) == {0.5}
 
 
+def test_a_calendar_of_your_own_replaces_the_grid(spark):
+    dates = spark.createDataFrame([(day(3),), (day(3),), (day(4),)], "trade_date date")
+    holdings = selection.build_portfolio(ranked_by_value(spark, "ABC", "CBA"), top_n=1, dates=dates)
+    assert tuples(holdings, "trade_date", "ts_code") == [(day(3), "C")]
+
+
 def test_buffer_keeps_a_stock_until_it_falls_out(spark):
     held = selection.buffered_portfolio(ranked_by_value(spark, "ABC", "BAC", "BCA", "AC"), top_n=1, keep_rank=2)
     assert [row[1:] for row in tuples(held, "trade_date", "ts_code", "score_rank", "held_since")] == [

@@ -67,6 +67,12 @@ def test_ingestion_overwrites_its_tables_under_the_provider_headers(spark, small
     assert headers(tmp_path / "benchmark.csv") == {"date,open,high,low,close,volume"}
 
 
+def test_a_quick_run_ingests_only_the_first_members(spark, medium_market):
+    tables = jobs.ingest_all(spark, medium_market, max_members=20)
+    stocks = dict(tuples(tables, "table_name", "stocks"))
+    assert 0 < stocks["stock_daily"] <= stocks["index_constituents"] == 20
+
+
 def test_failed_stocks_are_skipped_and_reported(spark, tmp_path):
     bodies = {
         "1.csv": "股票代码,日期\n1,2025-05-31\n1,2025-06-01\n1,2025-06-30\n1,2025-07-01\n,2025-06-02",
