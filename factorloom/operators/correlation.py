@@ -21,6 +21,8 @@ from factorloom.sources.scratch import materialize
 MIN_COMMON_DAYS = 120
 
 _BLOCK_STOCKS = 1024
+# More than the square root of any single-precision error in a sum over a series of length 1.
+_SCREEN_MARGIN = 0.01
 _PAIR_COLUMNS = "code_a string, code_b string, common_days bigint, correlation double"
 
 
@@ -145,14 +147,14 @@ def _compare_blocks(tile: pd.DataFrame, min_correlation: float, min_days: int) -
 
 
 def _screen(left: np.ndarray, right: np.ndarray, min_correlation: float, min_days: int) -> np.ndarray:
-    """Which rows of one matrix may correlate enough with which of the other, erring towards yes."""
-    x, y = _unit_rows(left), _unit_rows(right).T
-    has_x, has_y = 1.0 - np.isnan(left), 1.0 - np.isnan(right).T
+    """Which rows of one matrix may correlate enough with which of the other, in single precision and erring to yes."""
+    x, y = _unit_rows(left).astype(np.float32), _unit_rows(right).T.astype(np.float32)
+    has_x, has_y = np.isfinite(left).astype(np.float32), np.isfinite(right).T.astype(np.float32)
     common = has_x @ has_y
     sum_x, sum_y, per_day = x @ has_y, has_x @ y, 1 / np.maximum(common, 1)
     covariance = x @ y - sum_x * sum_y * per_day
     variances = (x**2 @ has_y - sum_x**2 * per_day) * (has_x @ y**2 - sum_y**2 * per_day)
-    return (common >= min_days) & (covariance >= min_correlation * np.sqrt(np.abs(variances)) - 1e-6)
+    return (common >= min_days) & (covariance >= min_correlation * np.sqrt(np.abs(variances)) - _SCREEN_MARGIN)
 
 
 def _row_correlations(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

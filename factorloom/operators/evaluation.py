@@ -305,14 +305,14 @@ class Evaluation:
         baskets = (
             self.targets.join(self._series, "ts_code", "left")
             .selectExpr("portfolio_id", "trade_date", "first_day", "explode_outer(extra_days) AS extra_day")
-            .groupBy("portfolio_id", "trade_date")
-            .agg(F.expr("max(first_day) AS start_day"), F.expr("collect_set(extra_day) AS extra_days"))
+            .groupBy("portfolio_id", "trade_date", "extra_day")
+            .agg(F.expr("max(first_day) AS start_day"))
         )
         portfolios = spread(baskets, "portfolio_id").groupBy("portfolio_id")
         return portfolios.agg(
             F.expr("coalesce(max(start_day), 0) AS start_day"),
-            F.expr("array_distinct(flatten(collect_set(extra_days))) AS extra_days"),
-            F.expr("collect_list(trade_date) AS signals"),
+            F.expr("collect_set(extra_day) AS extra_days"),
+            F.expr("collect_set(trade_date) AS signals"),
         )
 
     def _compounded(self, growth: str, through: int) -> Column:

@@ -44,10 +44,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(spark.sparkContext.defaultParallelism, *configured), *keys)
 
 
-def spread_small_scan(rows: DataFrame, key: str) -> DataFrame:
+def spread_small_scan(rows: DataFrame, *keys: str) -> DataFrame:
     """``spread`` a scan that has too few splits to keep the cores busy. A large one is not shuffled."""
     is_small = rows.rdd.getNumPartitions() < 2 * rows.sparkSession.sparkContext.defaultParallelism
-    return spread(rows, key) if is_small else rows
+    return spread(rows, *keys) if is_small else rows
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

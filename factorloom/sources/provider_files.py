@@ -31,9 +31,12 @@ FEEDS = {
 
 _PARSERS = {"date": parse_date, "double": parse_number, "long": parse_whole, "string": padded_code}
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_TEXT = rf"replace(replace(body, '{_BYTE_ORDER_MARK}'), '\r')"
-_HEADER = r"split(substring_index(text, '\n', 1), ',')"
-_LINES = r"transform(split(text, '\n'), line -> split(line, ','))"
+_STRIPPED = rf"replace(replace({{}}, '{_BYTE_ORDER_MARK}'), '\r')"
+_FIRST_LINE = r"substring_index(body, '\n', 1)"
+_HEADER = f"split({_STRIPPED.format(_FIRST_LINE)}, ',')"
+_LINES = rf"split({_STRIPPED.format('body')}, '\n')"
+_IS_EMPTY = rf"body IS NULL OR NOT body RLIKE '[^\n\r{_BYTE_ORDER_MARK}]'"
+_LINES_PER_CHUNK = 2000
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -59,17 +62,11 @@ def parse_feed(files: DataFrame, feed_name: str) -> DataFrame:
     """
     feed = FEEDS[feed_name]
     names = feed.layout.schema.names
-    bound = _with_header(spread_small_scan(files.where(F.col("feed") == feed_name), "file_id")).selectExpr(
-        "*", "size(header) AS width", *(f"{_position(feed, name)} AS {name}_at" for name in names)
-    )
-    lines = bound.selectExpr("*", f"posexplode({_LINES}) AS (line, fields)").where("line > 0 AND size(fields) = width")
-    texts = lines.selectExpr(
-        "file_id",
-        "file_name",
-        "fetched_at",
-        "line + 1 AS line_no",
-        *(f"nullif(get(fields, {name}_at), '') AS {name}" for name in names),
+    bound = _with_header(files.where(F.col("feed") == feed_name)).selectExpr(
+        "*", *(f"{_position(feed, name)} AS {name}_at" for name in names)
     )
+    lines = _split_lines(bound).where("line_no > 1 AND size(fields) = width")
+    texts = lines.selectExpr(*LINE_ORDER, "file_name", *(f"nullif(get(fields, {n}_at), '') AS {n}" for n in names))
     values = {column.name: _PARSERS[column.dataType.typeName()](column.name) for column in feed.layout.schema}
     if "ts_code" in names and "ts_code" not in feed.required:
         values["ts_code"] = code_of_file("file_name")
@@ -86,25 +83,25 @@ def file_status(files: DataFrame) -> DataFrame:
 
 def unreadable(files: DataFrame) -> DataFrame:
     """The files (as line 0) and the nonempty lines that ``parse_feed`` skips, each with its reason."""
-    bound = _checked(spread_small_scan(files, "file_id")).withColumns(
+    bound = _checked(files).withColumns(
         {
-            "width": F.size("header"),
             "date_at": _required_position("trade_date"),
             "code_at": _required_position("ts_code"),
+            "body": F.expr("IF(failure IS NULL, body, NULL)"),
         }
     )
-    lines = bound.selectExpr("*", f"posexplode_outer(IF(failure IS NULL, {_LINES}, NULL)) AS (line, fields)")
+    lines = _split_lines(bound)
     reason = """
         CASE
             WHEN failure IS NOT NULL THEN failure
-            WHEN line = 0 OR fields = array('') THEN NULL
+            WHEN line_no = 1 OR fields = array('') THEN NULL
             WHEN size(fields) != width THEN 'field_count'
             WHEN trade_date IS NULL THEN 'bad_date'
             WHEN get(fields, code_at) = '' THEN 'no_code'
         END AS reason"""
     checked = lines.withColumn("trade_date", parse_date("get(fields, date_at)")).selectExpr(
         "file_id",
-        "coalesce(line + 1, 0) AS line_no",
+        "coalesce(line_no, 0) AS line_no",
         "feed",
         reason,
         "array_join(fields, ',') AS raw_line",
@@ -114,13 +111,26 @@ def unreadable(files: DataFrame) -> DataFrame:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    return files.selectExpr("*", f"{_TEXT} AS text").selectExpr("*", f"{_HEADER} AS header")
+    return files.selectExpr("*", f"{_HEADER} AS header").selectExpr("*", "size(header) AS width")
+
+
+def _split_lines(files: DataFrame) -> DataFrame:
+    """A row per line with its ``line_no`` and ``fields``, or one row with nulls for a file without a body.
+
+    Lines travel in chunks, so that a file that makes up much of the input is parsed by many tasks.
+    """
+    starts = f"sequence(1, array_size(lines), {_LINES_PER_CHUNK})"
+    pieces = f"transform({starts}, n -> struct(n AS first_line, slice(lines, n, {_LINES_PER_CHUNK}) AS chunk))"
+    chunks = files.selectExpr("*", f"{_LINES} AS lines").selectExpr("*", f"inline_outer({pieces})")
+    lines = spread_small_scan(chunks, "file_id", "first_line").selectExpr(
+        "*", "posexplode_outer(transform(chunk, line -> split(line, ','))) AS (offset, fields)"
+    )
+    return lines.selectExpr(*files.columns, "first_line + offset AS line_no", "fields")
 
 
 def _checked(files: DataFrame) -> DataFrame:
     lacks_column = F.least(_required_position("trade_date"), _required_position("ts_code")) < 0
-    is_empty = F.expr(r"text IS NULL OR NOT text RLIKE '[^\n]'")
-    failure = F.when(is_empty, "empty_file").when(lacks_column, "bad_header")
+    failure = F.when(F.expr(_IS_EMPTY), "empty_file").when(lacks_column, "bad_header")
     return _with_header(files.where(F.col("feed").isin(*FEEDS))).withColumn("failure", failure)
 
 

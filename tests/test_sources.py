@@ -10,7 +10,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from factorloom.plans.ingestion import jobs
-from factorloom.schemas import BAR_HEADERS, STAGE_TABLES
+from factorloom.schemas import BAR_HEADERS, MARKET_TABLES, STAGE_TABLES
 from factorloom.sources import provider_files
 from factorloom.sources.scratch import materialize, scratch_scope, shared_folder
 from factorloom.sources.tables import OutputFolder, read_csv
@@ -95,6 +95,14 @@ def test_failed_stocks_are_skipped_and_reported(spark, tmp_path):
     assert tuples(jobs.ingest_quarantine(spark, market), "line_no", "reason") == [(0, "bad_header"), (6, "no_code")]
 
 
+def test_one_huge_file_is_parsed_by_several_tasks_and_keeps_its_line_numbers(spark):
+    body = "\n".join(["trade_date,pb", *(f"2025-06-02,{number}" for number in range(2, 9001))])
+    files = spark.createDataFrame([(1, "valuation", "1", datetime(2025, 7, 1), body)], MARKET_TABLES["provider_files"])
+    lines = provider_files.parse_feed(files, "valuation").selectExpr("*", "spark_partition_id() AS task")
+    assert tuples(lines, "line_no", "pb") == [(number, number) for number in range(2, 9001)]
+    assert len(set(values(lines, "task"))) > 1
+
+
 def test_landing_folder_reads_like_the_table_of_files(spark, tmp_path):
     (tmp_path / "monday" / "valuation").mkdir(parents=True)
     (tmp_path / "monday" / "valuation" / "42.csv").write_text("pb,trade_date\n1.5,20250602\n")
