@@ -18,12 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import array_sum
-from factorloom.operators.factors import series_days, series_matrix
-from factorloom.partitioning import group_limit, never_broadcast, spread
+from factorloom.models.scenarios import MIN_RETURNS, WINDOW_DAYS, with_history
+from factorloom.partitioning import group_limit, spread
 from factorloom.sources.scratch import materialize
 
-WINDOW_DAYS = 90
-MIN_RETURNS = 20
 OFF_DIAGONAL_SHARE = 0.9
 
 _BASKET = ["portfolio_id", "trade_date"]
@@ -43,7 +41,7 @@ def parity_weights(targets: DataFrame, series: DataFrame) -> DataFrame:
     sizes = lines.groupBy(*_BASKET).count()
     all_lines, largest = sizes.selectExpr("coalesce(sum(count), 1)", "coalesce(max(count), 0)").first()
     batches = math.ceil(all_lines / _LINES_PER_BATCH)
-    histories = _with_history(lines, series)
+    histories = with_history(lines, series)
     if largest <= limit:
         return _solve_in_batches(histories, batches)
     large = materialize(sizes.where(f"count > {limit}").selectExpr(*_BASKET, f"ceil(count / {limit}) AS shards"))
@@ -51,29 +49,6 @@ def parity_weights(targets: DataFrame, series: DataFrame) -> DataFrame:
     return ordinary.unionByName(_solve_in_shards(histories.join(large, _BASKET)))
 
 
-def _with_history(lines: DataFrame, series: DataFrame) -> DataFrame:
-    """Add ``history``: the stock's return, if any, on each calendar day of the window ending on the line's date.
-
-    Returns are laid out in overlapping stretches of two windows, so a line needs one equi-join and a slice.
-    """
-    stretches = series.mapInPandas(_stretches, "ts_code string, stretch bigint, returns array<double>")
-    placed = lines.selectExpr("*", f"floor(unix_date(trade_date) / {WINDOW_DAYS}) AS stretch")
-    history = f"slice(returns, pmod(unix_date(trade_date), {WINDOW_DAYS}) + 2, {WINDOW_DAYS}) AS history"
-    return placed.join(never_broadcast(stretches), ["ts_code", "stretch"]).selectExpr(*lines.columns, history)
-
-
-def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        days = series_days(batch)
-        by_day = pd.DataFrame(series_matrix(batch, days), batch["ts_code"], days)
-        for stretch in np.union1d(days // WINDOW_DAYS, days // WINDOW_DAYS + 1):
-            covered = by_day.reindex(columns=range((stretch - 1) * WINDOW_DAYS, (stretch + 1) * WINDOW_DAYS))
-            covered = covered.dropna(how="all")
-            yield pd.DataFrame(
-                {"ts_code": covered.index, "stretch": stretch, "returns": list(covered.to_numpy().copy())}
-            )
-
-
 def _usable(lines: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
     """The lines with enough returns, their histories scaled to length 1, and the lengths they had."""
     histories = np.stack(lines["history"].to_numpy()).astype(float)

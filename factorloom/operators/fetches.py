@@ -84,11 +84,35 @@ def revision_history(bars: DataFrame) -> DataFrame:
     return by_group_size(bars, PANEL_KEY, _versions)
 
 
-def _versions(bars: DataFrame, sliced: bool) -> DataFrame:
+def price_adjustments(bars: DataFrame, min_bars: int = 3) -> DataFrame:
+    """The days on which the provider rescaled a stock's past prices, as it does after a dividend or a split.
+
+    A bar counts as rescaled if it comes again with the same volume and amount, but with both its close and
+    its high moved the same way. ``price_factor`` is the ratio of the new closes to the old ones.
+    """
+    rescaled = by_group_size(bars, PANEL_KEY, _with_previous_fetch).where(
+        """measures.volume = before.volume AND measures.amount = before.amount
+        AND measures.close > 0 AND before.close > 0
+        AND (measures.close - before.close) * (measures.high - before.high) > 0"""
+    )
+    events = rescaled.groupBy("ts_code", F.expr("date(fetched_at) AS adjusted_on")).agg(
+        F.expr("count(*) AS bars"),
+        F.expr("min(trade_date) AS first_date"),
+        F.expr("max(trade_date) AS last_date"),
+        F.expr("sum(measures.close) / sum(before.close) AS price_factor"),
+    )
+    return events.where(f"bars >= {min_bars}")
+
+
+def _with_previous_fetch(bars: DataFrame, sliced: bool) -> DataFrame:
     fetches = bars.distinct().selectExpr(*PANEL_KEY, *FETCH_ORDER, f"{_MEASURES} AS measures")
-    compared = with_neighbours(
+    return with_neighbours(
         fetches, PANEL_KEY, FETCH_ORDER, lambda w: {"before": F.lag("measures").over(w)}, reach=1, sliced=sliced
     )
+
+
+def _versions(bars: DataFrame, sliced: bool) -> DataFrame:
+    compared = _with_previous_fetch(bars, sliced)
     starts = compared.where("NOT measures <=> before").selectExpr(
         *PANEL_KEY, *FETCH_ORDER, "measures.close", "measures.volume", "position AS start", "group_rows AS all_fetches"
     )

@@ -1,7 +1,7 @@
-"""Reports on value curves.
+"""Reports on value curves and trades.
 
-``curves`` has a ``nav`` and a ``benchmark_close`` per ``portfolio_id`` and ``trade_date``. Everything is
-keyed by portfolio, so these reports reuse the partitioning that the evaluation ends with.
+``curves`` has a ``nav`` and a ``benchmark_close`` per ``portfolio_id`` and ``trade_date``. Reports that are
+keyed by portfolio reuse the partitioning that the evaluation ends with.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.numbers import double, percent_change
 from factorloom.functions.text import money_text, percent_text
 from factorloom.operators.ordering import with_ranks
+from factorloom.schemas import PANEL_KEY
 
 TRADING_DAYS_PER_YEAR = 252
 
@@ -146,3 +147,16 @@ def drawdown_episodes(curves: DataFrame, min_depth: float = 0.05) -> DataFrame:
         )
     )
     return episodes.where(f"depth >= {double(min_depth)}")
+
+
+def order_flow(trades: DataFrame, clean: DataFrame) -> DataFrame:
+    """All portfolios' trades per stock and date, netted, and the net as a share of the ``amount`` traded that day."""
+    orders = trades.groupBy("ts_code", F.expr("execution_date AS trade_date")).agg(
+        F.expr("count(*) AS portfolios"),
+        F.expr("sum(greatest(trade_value, 0)) AS bought"),
+        F.expr("sum(greatest(0 - trade_value, 0)) AS sold"),
+    )
+    amounts = clean.where("amount > 0").select(*PANEL_KEY, "amount")
+    return orders.join(amounts, list(PANEL_KEY), "left").selectExpr(
+        *orders.columns, "bought - sold AS net_value", "abs(bought - sold) / amount AS participation"
+    )

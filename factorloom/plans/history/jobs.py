@@ -83,6 +83,11 @@ def bar_revision_history(spark: SparkSession, data_dir: str, *, output_dir: str
     return OutputFolder(spark, output_dir, "parquet").publish("bar_versions", versions)
 
 
+def price_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which a stock's past prices were rescaled, which explains why old results change."""
+    return fetches.price_adjustments(Market(spark, data_dir).bar_fetches())
+
+
 def join_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every fetched bar with every fetched ratio row of its stock and date, repeats included."""
     market = Market(spark, data_dir)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.concurrency import together
 from factorloom.defaults import CAPITAL, COMMISSION
-from factorloom.models import bootstrap, risk_parity
+from factorloom.models import bootstrap, risk_parity, scenarios
 from factorloom.operators import baskets, commission, factors, overlap, performance
+from factorloom.operators.evaluation import Evaluation
 from factorloom.plans.market import Market
 from factorloom.sources.scratch import materialize
 
@@ -59,6 +60,14 @@ def rebalance_trades(spark: SparkSession, data_dir: str, *, capital: float = CAP
     return Market(spark, data_dir).evaluation(capital).trades()
 
 
+def net_order_flow(spark: SparkSession, data_dir: str, *, capital: float = CAPITAL) -> DataFrame:
+    """Net all portfolios' trades per stock and date, and set them against what the market traded."""
+    market = Market(spark, data_dir)
+    clean = market.clean("open", "amount")
+    evaluation = Evaluation.prepare(market.targets(), clean, market.benchmark(), capital)
+    return performance.order_flow(evaluation.trades(), clean)
+
+
 def nav_with_commission(
     spark: SparkSession, data_dir: str, *, rate: float = COMMISSION, capital: float = CAPITAL
 ) -> DataFrame:
@@ -105,6 +114,12 @@ def portfolio_factor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.factor_exposure(*together(spark, lambda: materialize(market.targets()), market.scores))
 
 
+def basket_value_at_risk(spark: SparkSession, data_dir: str, *, tail: float = 0.05) -> DataFrame:
+    """Estimate what each basket could lose in a day, from the 90 days of returns known when it was chosen."""
+    market = Market(spark, data_dir)
+    return scenarios.value_at_risk(market.targets(), factors.return_series(market.clean()), tail)
+
+
 def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reweight every basket so that each of its stocks adds the same amount of risk."""
     market = Market(spark, data_dir)

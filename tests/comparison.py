@@ -11,7 +11,7 @@ from factorloom.plans import sql
 from factorloom.schemas import MARKET_TABLES
 
 # Differences of large sums of money, in which rounding errors do not shrink with the result.
-_MONEY_DIFFERENCES = {"trade_value", "profit", "invested_value"}
+_MONEY_DIFFERENCES = {"trade_value", "profit", "invested_value", "bought", "sold", "net_value"}
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:

@@ -16,6 +16,7 @@ from factorloom.schemas import BAR_HEADERS, BAR_MEASURES, MARKET_TABLES
 ODD_CODES = ["a,b\"c'd", " 00042 ", "LONGCODE123", "line\nbreak", "～～～～～～", "𝄞𝄞𝄞𝄞𝄞𝄞", "股票", ""]
 PLAIN_CODES = [f"{number:06d}" for number in range(1, 19)]
 TWINS, FLAT, LATE, DELISTED, POLLED = ("000001", "000002"), "000003", "000004", "000005", "000006"
+DIVIDEND_PAYER = "000007"
 SATURDAY = date(2025, 1, 11)
 
 _UNKNOWN = [None, math.nan, math.inf, -math.inf]
@@ -101,6 +102,9 @@ def _history(chance: random.Random, days: list[date]) -> tuple[list[dict], list[
                     bar | {"close": round(close * 1.01, 2), "fetched_at": _evening(day, own.choice([0, 40, 900]))}
                 )
                 ratios.append(ratio | {"pe_ttm": own.choice([None, 15.0, 500.0]), "fetched_at": _evening(day, 1200)})
+    for bar in [bar for bar in bars if bar["ts_code"] == DIVIDEND_PAYER and bar["trade_date"] < days[25]]:
+        prices = {name: bar[name] and bar[name] * 0.97 for name in ("open", "close", "high", "low")}
+        bars.append(bar | prices | {"fetched_at": _evening(days[25], 4)})
     return bars, ratios
 
 
