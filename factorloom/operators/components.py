@@ -1,7 +1,7 @@
 """Connected components of linked stocks.
 
-Each task first contracts the links that it found itself, so a dense group leaves one row per stock and
-not one per pair. Alternating star contractions (Kiveris and others, 2014) then join the pieces. Their
+Each task first collapses the links that it found itself, so a dense group leaves one row per stock and
+not one per pair. Large-star and small-star steps (Kiveris and others, 2014) then join the pieces. Their
 passes grow with the logarithm of a component's size, not with the length of its chains.
 """
 
@@ -15,7 +15,7 @@ from factorloom.sources.scratch import materialize
 PIECE_COLUMNS = "ts_code string, root string, links bigint"
 
 
-def contract(pairs: pd.DataFrame) -> pd.DataFrame:
+def collapse(pairs: pd.DataFrame) -> pd.DataFrame:
     """For each stock in a batch of pairs, the lowest code that these connect it to, and its number of links."""
     ends, codes = pd.factorize(pd.concat([pairs["code_a"], pairs["code_b"]]), sort=True)
     opposite, roots = np.roll(ends, len(pairs)), np.arange(len(codes))
@@ -28,7 +28,7 @@ def contract(pairs: pd.DataFrame) -> pd.DataFrame:
 def linked_clusters(stocks: DataFrame, pieces: DataFrame) -> DataFrame:
     """For every stock, the lowest code and the size of its cluster, and the number of its own links.
 
-    ``pieces`` holds what ``contract`` made of batches in which every link occurs once.
+    ``pieces`` holds what ``collapse`` made of batches in which every link occurs once.
     """
     pieces = materialize(pieces)
     degrees = pieces.groupBy("ts_code").agg(F.expr("sum(links) AS links"))

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from factorloom.operators.components import PIECE_COLUMNS, contract, linked_clusters
+from factorloom.operators.components import PIECE_COLUMNS, collapse, linked_clusters
 from factorloom.operators.factors import series_days, series_matrix
 from factorloom.partitioning import group_limit, spread
 from factorloom.sources.scratch import materialize
@@ -48,7 +48,7 @@ def clusters_within_industries(
     """The clusters that chains of ``pairs_within_industries`` form among ``stocks``, without listing the pairs."""
 
     def pieces(tile: pd.DataFrame) -> pd.DataFrame:
-        return contract(_compare_blocks(tile, min_correlation, min_days))
+        return collapse(_compare_blocks(tile, min_correlation, min_days))
 
     return linked_clusters(stocks, _industry_tiles(series, profiles, min_days).applyInPandas(pieces, PIECE_COLUMNS))
 

@@ -13,65 +13,103 @@ from factorloom.plans.market import Market
 def multi_horizon_factors(
     spark: SparkSession, data_dir: str, *, horizons: Sequence[int] = factors.LIBRARY_HORIZONS
 ) -> DataFrame:
-    """Compute momentum and low volatility for several look-back lengths, as a factor library."""
+    """Compute momentum and low volatility for several look-back lengths, as a factor library.
+
+    One row per stock, date and horizon for which there are enough earlier rows, even if a factor is
+    undefined.
+    """
     return factors.factor_library(Market(spark, data_dir).clean(), horizons)
 
 
 def factor_rank_ic(
     spark: SparkSession, data_dir: str, *, horizons: Sequence[int] = factors.FORWARD_HORIZONS
 ) -> DataFrame:
-    """Measure on each date how well each factor ranks the returns that follow, at several horizons."""
+    """Measure on each date how well each factor ranks the returns that follow, at several horizons.
+
+    ``rank_ic`` is the Spearman correlation over the stocks that have an outcome, of which there must be
+    three.
+    """
     return diagnostics.rank_ic(Market(spark, data_dir).factors(*horizons), horizons=horizons)
 
 
 def factor_ic_summary(
     spark: SparkSession, data_dir: str, *, horizons: Sequence[int] = factors.FORWARD_HORIZONS
 ) -> DataFrame:
-    """Summarize each factor's predictive strength, its steadiness and its decay over horizons."""
+    """Summarize each factor's predictive strength, its steadiness and its decay over horizons.
+
+    ``ic_ratio`` is the mean daily rank correlation over its deviation, and ``hit_rate`` the share of
+    positive days.
+    """
     return diagnostics.ic_summary(factor_rank_ic(spark, data_dir, horizons=horizons))
 
 
 def score_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort stocks into five score groups on each date, and compare the returns that follow."""
+    """Sort stocks into five score groups on each date, and compare the returns that follow.
+
+    Quintile 1 is the best. Returns are over the next five rows, and ``excess_return`` is against the date's
+    mean.
+    """
     return diagnostics.quintile_returns(Market(spark, data_dir).scores(5))
 
 
 def factor_correlations(spark: SparkSession, data_dir: str, *, step_days: int = STEP_DAYS) -> DataFrame:
-    """Show how much the factors repeat each other, and how long they persist from one rebalance to the next."""
+    """Show how much the factors repeat each other, and how long they persist from one rebalance to the next.
+
+    With ``periods_back`` 1, ``factor_b`` is taken from the previous rebalance date.
+    """
     return diagnostics.factor_correlations(Market(spark, data_dir).factors(), step_days=step_days)
 
 
 def rolling_beta(spark: SparkSession, data_dir: str, *, window: int = 60) -> DataFrame:
-    """Estimate each stock's moving sensitivity to the benchmark, and its own remaining volatility."""
+    """Estimate each stock's moving sensitivity to the benchmark, and its own remaining volatility.
+
+    One row per stock and date with a full window of returns. Nothing is annualized.
+    """
     market = Market(spark, data_dir)
     return series.rolling_beta(market.clean(), market.benchmark(), window)
 
 
 def ewma_volatility(spark: SparkSession, data_dir: str, *, decay: float = 0.94) -> DataFrame:
-    """Track an exponentially weighted volatility per stock, a smoother form of the low-volatility factor."""
+    """Track an exponentially weighted volatility per stock, a smoother form of the low-volatility factor.
+
+    The first variance is the stock's first squared return, and its whole history counts from there.
+    """
     return series.ewma_volatility(Market(spark, data_dir).clean(), decay)
 
 
 def industry_index_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build value-weighted industry indexes from the estimated market values, as further benchmarks."""
+    """Build value-weighted industry indexes from the estimated market values, as further benchmarks.
+
+    Levels compound from 100. Each stock's return is weighted by its market value on its previous row.
+    """
     market = Market(spark, data_dir)
     return series.industry_indexes(market.clean("turnover"), market.table("stock_profile"))
 
 
 def correlated_pairs(spark: SparkSession, data_dir: str, *, min_correlation: float = 0.7) -> DataFrame:
-    """Find all pairs of stocks in one industry whose daily returns move closely together."""
+    """Find all pairs of stocks in one industry whose daily returns move closely together.
+
+    A pair needs 120 dates on which both have a return of at most 25 percent either way.
+    """
     market = Market(spark, data_dir)
     returns = factors.return_series(market.clean())
     return correlation.pairs_within_industries(returns, market.table("stock_profile"), min_correlation)
 
 
 def approx_correlated_pairs(spark: SparkSession, data_dir: str, *, min_correlation: float = 0.8) -> DataFrame:
-    """Search the whole market, across industries, for stocks that move closely together. A few may be missed."""
+    """Search the whole market, across industries, for stocks that move closely together. A few may be missed.
+
+    Every reported pair really qualifies, and its figures are exact.
+    """
     return correlation.pairs_across_market(factors.return_series(Market(spark, data_dir).clean()), min_correlation)
 
 
 def correlation_clusters(spark: SparkSession, data_dir: str, *, min_correlation: float = 0.7) -> DataFrame:
-    """Group stocks linked by chains of high correlation, so that a basket need not hold the same bet twice."""
+    """Group stocks linked by chains of high correlation, so that a basket need not hold the same bet twice.
+
+    The links are the ``correlated_pairs``. A cluster is named by its lowest code, and may be a single
+    stock.
+    """
     market = Market(spark, data_dir)
     clean = market.clean()
     stocks, returns = clean.select("ts_code").distinct(), factors.return_series(clean)
@@ -79,5 +117,9 @@ def correlation_clusters(spark: SparkSession, data_dir: str, *, min_correlation:
 
 
 def principal_risk_factors(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
-    """Extract the strongest common movements of returns, and every stock's loading on them."""
+    """Extract the strongest common movements of returns, and every stock's loading on them.
+
+    These are principal components of the centred returns; ``explained_share`` is their part of the
+    variance.
+    """
     return principal_components.principal_factors(factors.return_series(Market(spark, data_dir).clean()), count)

@@ -28,7 +28,10 @@ _LANDED_ROW_ID = 2**63 - 1
 def upsert_daily_bars(
     spark: SparkSession, data_dir: str, *, batches: int = DELIVERIES, store_dir: str | None = None
 ) -> DataFrame:
-    """Apply all bar fetches, batch by batch, to a stored table of current bars, and return that table."""
+    """Apply all bar fetches, batch by batch, to a stored table of current bars, and return that table.
+
+    One row per stock and date. An older fetch never replaces a newer one, whenever it is applied.
+    """
     store = Store(spark, store_dir)
     _apply_in_batches(store, Market(spark, data_dir).table("stock_daily"), handlers.update_bars, batches)
     return store.read("bars").select(*PANEL_KEY, *BAR_MEASURES, "row_id", "fetched_at")
@@ -37,14 +40,21 @@ def upsert_daily_bars(
 def upsert_valuation(
     spark: SparkSession, data_dir: str, *, batches: int = DELIVERIES, store_dir: str | None = None
 ) -> DataFrame:
-    """Apply all ratio fetches, batch by batch, to a stored table of current and first reported ratios."""
+    """Apply all ratio fetches, batch by batch, to a stored table of current and first reported ratios.
+
+    ``restated`` marks the stocks and dates whose ratios have changed since they were first reported.
+    """
     store = Store(spark, store_dir)
     _apply_in_batches(store, Market(spark, data_dir).table("valuation"), handlers.update_ratios, batches)
     return fetches.restatements(store.read("ratios"))
 
 
 def merge_landed_bars(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Store the bar history, merge the newly landed files into it, and say what happened to each bar."""
+    """Store the bar history, merge the newly landed files into it, and say what happened to each bar.
+
+    The ``action`` is 'inserted' for a new bar, 'updated' if a file that is not older changed a measure, and
+    otherwise 'kept'. Nothing is deleted.
+    """
     market, store = Market(spark, data_dir), Store(spark, store_dir)
     with store.update():
         handlers.update_bars(store, market.table("stock_daily"))
@@ -78,7 +88,10 @@ def incremental_factor_refresh(
 
 
 def bar_revision_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write every version of each bar with the time span in which it was believed, for audits and replays."""
+    """Write every version of each bar with the time span in which it was believed, for audits and replays.
+
+    A version begins with each fetch that differs from the one before. The last one has no ``valid_to``.
+    """
     versions = fetches.revision_history(Market(spark, data_dir).bar_fetches())
     return OutputFolder(spark, output_dir, "parquet").publish("bar_versions", versions)
 
@@ -89,21 +102,31 @@ def price_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair every fetched bar with every fetched ratio row of its stock and date, repeats included."""
+    """Pair every fetched bar with every fetched ratio row of its stock and date, repeats included.
+
+    A stock and date with m bar rows and n ratio rows gives m times n rows, which shows what a join of the
+    raw tables would do to any count or average.
+    """
     market = Market(spark, data_dir)
     pairs = fetches.join_fetches(market.bar_fetches("close", "volume"), market.ratio_fetches())
     return pairs.select(*PANEL_KEY, "bar_row_id", "valuation_row_id", "close", "volume", *RATIOS)
 
 
 def valuation_asof_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every bar its stock's latest known ratios, so that days without a ratio row are not lost."""
+    """Give every bar its stock's latest known ratios, so that days without a ratio row are not lost.
+
+    Each ratio is looked up on its own, with no age limit, and comes with the date that it is from.
+    """
     market = Market(spark, data_dir)
     sides = cleaning.side_by_side(market.bar_fetches("close"), market.ratio_fetches())
     return cleaning.latest_known_ratios(cleaning.current_sides(sides))
 
 
 def resample_bars(spark: SparkSession, data_dir: str, *, frequencies: Sequence[str] = ("week", "month")) -> DataFrame:
-    """Roll the current daily bars up into weekly and monthly ones, for slower strategies."""
+    """Roll the current daily bars up into weekly and monthly ones, for slower strategies.
+
+    Only bars with a close and a volume count. A period starts on its Monday or its first of the month.
+    """
     current = Market(spark, data_dir).current_bars("open", "high", "low", "close", "volume", "amount")
     return bars.resample(cleaning.drop_incomplete(current), frequencies)
 

@@ -20,22 +20,34 @@ from factorloom.sources.tables import OutputFolder
 def ingest_constituents(
     spark: SparkSession, data_dir: str, *, index_code: str = INDEX_CODE, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish an index's latest member list, the universe to which ingestion is limited, as CSV."""
+    """Publish an index's latest member list, the universe to which ingestion is limited, as CSV.
+
+    One row per distinct code, at the lowest position that the list gives it.
+    """
     return OutputFolder(spark, output_dir).publish("index_constituents", Market(spark, data_dir).members(index_code))
 
 
 def limit_universe(spark: SparkSession, data_dir: str, *, max_members: int = QUICK_RUN_MEMBERS) -> DataFrame:
-    """Cut every index to its first members in the provider's order, for a quick research run."""
+    """Cut every index to its first members in the provider's order, for a quick research run.
+
+    Each index's own latest list counts, and ``place`` numbers the kept codes from 1.
+    """
     return universe.first_members(universe.current_members(Market(spark, data_dir).snapshots()), max_members)
 
 
 def membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stocks that entered or left each index from one member list to the next."""
+    """List the stocks that entered or left each index from one member list to the next.
+
+    One row per index, list date and code that was 'added' or 'removed'. An index's first list gives none.
+    """
     return universe.membership_changes(Market(spark, data_dir).snapshots())
 
 
 def scan_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every landed bar file, whatever its layout, into one typed table with English column names."""
+    """Read every landed bar file, whatever its layout, into one typed table with English column names.
+
+    One row per readable line, identified by ``file_id`` and ``line_no``. Repeated lines all stay.
+    """
     lines = provider_files.parse_feed(Market(spark, data_dir).table("provider_files"), "bars")
     return lines.select("file_id", "line_no", *PANEL_KEY, *BAR_MEASURES)
 
@@ -49,7 +61,10 @@ def ingest_daily_bars(
     end: date = END_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Collect the members' newest landed bars in the date range, as CSV under the provider's headers."""
+    """Collect the members' newest landed bars in the date range, as CSV under the provider's headers.
+
+    One row per stock and date. The last line of the latest file wins whole, nulls included.
+    """
     market = Market(spark, data_dir)
     rows = stages.member_rows(market.table("provider_files"), "bars", market.members(index_code), start, end)
     return OutputFolder(spark, output_dir).publish("stock_daily", rows).select(*PANEL_KEY, *BAR_MEASURES)
@@ -64,7 +79,10 @@ def ingest_valuation(
     end: date = END_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Collect the members' newest landed ratios in the date range, tagged with their stock, as CSV."""
+    """Collect the members' newest landed ratios in the date range, tagged with their stock, as CSV.
+
+    One row per stock and date. Ratio files carry no code, so it is taken from the file's name.
+    """
     market = Market(spark, data_dir)
     rows = stages.member_rows(market.table("provider_files"), "valuation", market.members(index_code), start, end)
     return OutputFolder(spark, output_dir).publish("valuation", rows)
@@ -79,13 +97,20 @@ def ingest_index_daily(
     end: date = END_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Cut the benchmark's landed history to the date range, as CSV."""
+    """Cut the benchmark's landed history to the date range, as CSV.
+
+    One row per date, from the latest file that has it.
+    """
     rows = stages.index_rows(Market(spark, data_dir).table("provider_files"), benchmark, start, end)
     return OutputFolder(spark, output_dir).publish("benchmark", rows)
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write the landed files and lines that cannot be read to a quarantine table, each with its reason."""
+    """Write the landed files and lines that cannot be read to a quarantine table, each with its reason.
+
+    Line 0 stands for a whole file that is an 'empty_file' or has a 'bad_header'. Single lines fail for
+    their 'field_count', a 'bad_date' or 'no_code'. An unreadable number only becomes null.
+    """
     rejected = provider_files.unreadable(Market(spark, data_dir).table("provider_files")).drop("fetched_at")
     return OutputFolder(spark, output_dir, "parquet").publish("ingest_quarantine", rejected)
 
@@ -99,7 +124,10 @@ def ingest_report(
     end: date = END_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write a status table that says whether each member's bars and ratios loaded, failed or never arrived."""
+    """Write a status table that says whether each member's bars and ratios loaded, failed or never arrived.
+
+    One row per member and feed, with its counts of files and loaded rows, even if nothing arrived.
+    """
     market = Market(spark, data_dir)
     files = market.table("provider_files")
     loaded = (
@@ -120,7 +148,10 @@ def ingest_all(
     max_members: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write members, bars, ratios and benchmark as four CSV tables, and describe them as read back."""
+    """Write members, bars, ratios and benchmark as four CSV tables, and describe them as read back.
+
+    Members that did not load are skipped, and listed in a fifth table, 'ingest_report'.
+    """
     output = OutputFolder(spark, output_dir)
     stages.ingest(output, data_dir, index_code, start, end, max_members=max_members)
     tables = {name: output.read(name) for name in ("index_constituents", "stock_daily", "valuation", "benchmark")}
@@ -131,6 +162,9 @@ def ingest_all(
 
 
 def bars_csv_round_trip(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Hand every fetched bar over as CSV under the provider's headers, and read it back without loss."""
+    """Hand every fetched bar over as CSV under the provider's headers, and read it back without loss.
+
+    Repeats stay, codes come back exactly as stored, and unknown numbers travel as empty fields.
+    """
     fetched = fetches.without_unknowns(Market(spark, data_dir).table("stock_daily"))
     return OutputFolder(spark, output_dir).publish("stock_daily", fetched).select(*PANEL_KEY, *BAR_MEASURES)

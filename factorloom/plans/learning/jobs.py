@@ -17,14 +17,20 @@ log = logging.getLogger(__name__)
 
 
 def factor_return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on each date what each factor paid over the following five rows, holding the others fixed."""
+    """Fit on each date what each factor paid over the following five rows, holding the others fixed.
+
+    One row per date with at least five outcomes. The premiums are per standard deviation of a factor.
+    """
     return linear.factor_premiums(Market(spark, data_dir).scores(5))
 
 
 def walk_forward_factor_weights(
     spark: SparkSession, data_dir: str, *, penalty: float = 0.01, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn the factors' weights anew each month from earlier outcomes only, and write them."""
+    """Learn the factors' weights anew each month from earlier outcomes only, and write them.
+
+    They are ridge coefficients of five-row returns on z-scores, with no constant, and may be negative.
+    """
     weights = linear.walk_forward_weights(_learning_rows(spark, data_dir), penalty=penalty)
     return OutputFolder(spark, output_dir, "parquet").publish("factor_weights", weights)
 
@@ -32,7 +38,10 @@ def walk_forward_factor_weights(
 def learned_weight_portfolio(
     spark: SparkSession, data_dir: str, *, top_n: int = TOP_N, step_days: int = STEP_DAYS, output_dir: str | None = None
 ) -> DataFrame:
-    """Select stocks with the factor weights learned for each month, and write 'portfolio_holding' as CSV."""
+    """Select stocks with the factor weights learned for each month, and write 'portfolio_holding' as CSV.
+
+    Until there are outcomes to learn from, the weights are equal and ``learned`` is false.
+    """
     rows = _learning_rows(spark, data_dir)
     holdings = materialize(
         linear.learned_portfolio(rows, linear.walk_forward_weights(rows), top_n=top_n, step_days=step_days)
@@ -44,7 +53,10 @@ def learned_weight_portfolio(
 def outperformance_classifier(
     spark: SparkSession, data_dir: str, *, cutoff: date = prediction.TRAINING_CUTOFF, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn the chance that a stock beats the average, save the model, and score the dates from the cutoff."""
+    """Learn the chance that a stock beats the average, save the model, and score the dates from the cutoff.
+
+    The model is a logistic regression. ``probability`` is null if training did not see both outcomes.
+    """
     rows = materialize(_learning_rows(spark, data_dir))
     model = prediction.fit_outperformance(rows.where(prediction.is_training(cutoff)))
     if model is not None:
@@ -82,12 +94,18 @@ def nonlinear_return_ranker(
 
 
 def style_clusters(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
-    """Group stocks into styles by their typical value, momentum and volatility scores."""
+    """Group stocks into styles by their typical value, momentum and volatility scores.
+
+    One row per stock, with its mean z-scores, its ``style`` and its ``distance`` from that style's centre.
+    """
     return styles.style_clusters(Market(spark, data_dir).scores(), count)
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a GARCH(1,1) model to every stock, and forecast the volatility of its next return."""
+    """Fit a GARCH(1,1) model to every stock, and forecast the volatility of its next return.
+
+    A stock needs 60 plausible returns. ``alpha`` weighs the last shock and ``beta`` the last variance.
+    """
     return volatility.forecast_volatility(factors.return_series(Market(spark, data_dir).clean()))
 
 

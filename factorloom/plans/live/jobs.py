@@ -22,14 +22,20 @@ _BARS_AND_RATIOS = ("stock_daily", "valuation")
 
 
 def stream_landed_files(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Ingest bar files as they land, keeping a table of the latest bars and a quarantine."""
+    """Ingest bar files as they land, keeping a table of the latest bars and a quarantine.
+
+    One row per stock and date. A file that comes late counts, but never replaces a newer file's line.
+    """
     store = Store(spark, store_dir)
     replay(data_dir, ["provider_files"], store, handlers.update_landed_bars)
     return store.read("bars").select(*PANEL_KEY, *BAR_MEASURES, "file_id")
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Keep each stock's newest known price from the stream of bar fetches."""
+    """Keep each stock's newest known price from the stream of bar fetches.
+
+    Fetches without a positive close are ignored, and a correction of an older day replaces no newer one.
+    """
     store = Store(spark, store_dir, WHOLE)
     replay(data_dir, _BARS, store, handlers.update_quotes)
     return store.read("quotes")
@@ -38,14 +44,21 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str, *, store_dir: str |
 def stream_bar_valuation_match(
     spark: SparkSession, data_dir: str, *, within_hours: int = 24, store_dir: str | None = None
 ) -> DataFrame:
-    """Match the streams of bars and ratios, and expose the bars whose ratios never came in time."""
+    """Match the streams of bars and ratios, and expose the bars whose ratios never came in time.
+
+    One row per bar fetch and ratio fetch of a stock and date made ``within_hours`` of each other, or one
+    with null ratios for a bar fetch that has no such partner.
+    """
     store = Store(spark, store_dir)
     replay(data_dir, _BARS_AND_RATIOS, store, partial(handlers.update_matches, within_hours=within_hours))
     return store.read("matches")
 
 
 def stream_factor_updates(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Keep the factor table current while bars and ratios stream in, with late rows and corrections."""
+    """Keep the factor table current while bars and ratios stream in, with late rows and corrections.
+
+    After every batch, the stored factors are those that a full run over all fetches so far would give.
+    """
     store = Store(spark, store_dir)
     replay(data_dir, _BARS_AND_RATIOS, store, handlers.update_factors)
     return store.read("factors")
@@ -54,21 +67,31 @@ def stream_factor_updates(spark: SparkSession, data_dir: str, *, store_dir: str
 def stream_daily_picks(
     spark: SparkSession, data_dir: str, *, top_n: int = TOP_N, store_dir: str | None = None
 ) -> DataFrame:
-    """Publish the best scored stocks of every date as the fetches stream in."""
+    """Publish the best scored stocks of every date as the fetches stream in.
+
+    When late or corrected rows change a date's ranking, its new list replaces the old one whole.
+    """
     store = Store(spark, store_dir)
     replay(data_dir, _BARS_AND_RATIOS, store, partial(handlers.update_picks, top_n=top_n))
     return store.read("picks")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Watch the bar feed hour by hour for volume, repeated deliveries, late rows and incomplete bars."""
+    """Watch the bar feed hour by hour for volume, repeated deliveries, late rows and incomplete bars.
+
+    Rows count in the hour of their fetch, whenever they arrive. A fetch is late if made after its trade
+    date.
+    """
     store = Store(spark, store_dir, handlers.BY_FETCH_MONTH)
     replay(data_dir, _BARS, store, handlers.update_feed_health)
     return store.read("health")
 
 
 def stream_basket_moves(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Show an indicative daily move for every portfolio's standing targets as bars stream in."""
+    """Show an indicative daily move for every portfolio's standing targets as bars stream in.
+
+    ``move_pct`` sums weight times the provider's ``pct_change`` over the last basket dated before the day.
+    """
     store = Store(spark, store_dir)
     targets = baskets.standing_targets(Market(spark, data_dir).targets())
     standing = materialize(spread(targets, "portfolio_id", "ts_code"))

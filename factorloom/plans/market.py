@@ -79,6 +79,7 @@ class Market:
             self.spark,
             lambda: materialize(self.targets()),
             lambda: self.clean("open"),
+            # Every clean date has ratios, so the calendar need not wait for cleaning.
             lambda: materialize(calendars.benchmark_calendar(self.table("valuation"), self.benchmark())),
         )
         return Evaluation(*inputs, capital)

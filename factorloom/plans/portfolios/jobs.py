@@ -12,17 +12,27 @@ from factorloom.sources.scratch import materialize
 
 
 def holdings_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather each portfolio's lines into one map of stock to weight per signal date."""
+    """Gather each portfolio's lines into one map of stock to weight per signal date.
+
+    A stock's last line counts, an unknown weight is 0, and ``invested`` is the sum of the weights.
+    """
     return baskets.basket_maps(Market(spark, data_dir).targets())
 
 
 def position_exits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stocks that each new basket drops and that must therefore be closed."""
+    """List the stocks that each new basket drops and that must therefore be closed.
+
+    A stock is dropped if it had a nonzero weight and is now absent or at 0. Prices play no part.
+    """
     return baskets.position_exits(Market(spark, data_dir).targets())
 
 
 def evaluation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when each portfolio's evaluation can begin, and how many of its targets and signals are lost."""
+    """Show when each portfolio's evaluation can begin, and how many of its targets and signals are lost.
+
+    Targets are lost if their stock has no price, and signals if they fall off the portfolio's calendar or
+    on its last date.
+    """
     return Market(spark, data_dir).evaluation().windows()
 
 
@@ -33,7 +43,10 @@ def evaluation_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def execution_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the date and price at which each target trades: the next open after its signal."""
+    """Find the date and price at which each target trades: the next open after its signal.
+
+    Without a positive open on that date, the last close is used and marked as a ``stale_price``.
+    """
     legs = Market(spark, data_dir).evaluation().legs()
     return legs.select(
         "portfolio_id", "signal_date", "ts_code", "execution_date", "weight", "execution_price", "stale_price"
@@ -41,27 +54,43 @@ def execution_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compound_periods(spark: SparkSession, data_dir: str, *, capital: float = CAPITAL) -> DataFrame:
-    """Chain each portfolio's holding periods, reinvesting its whole value at every rebalance."""
+    """Chain each portfolio's holding periods, reinvesting its whole value at every rebalance.
+
+    One row per executed basket. A period's ``start_value`` times its ``growth`` is the next one's.
+    """
     return Market(spark, data_dir).evaluation(capital).periods().drop("day")
 
 
 def evaluate_target_portfolios(spark: SparkSession, data_dir: str, *, capital: float = CAPITAL) -> DataFrame:
-    """Follow every portfolio's daily net asset value against the benchmark."""
+    """Follow every portfolio's daily net asset value against the benchmark.
+
+    One row per portfolio and date of its own calendar, under the rules of ``evaluation.Evaluation``.
+    """
     return Market(spark, data_dir).evaluation(capital).curves()
 
 
 def holdings_asof(spark: SparkSession, data_dir: str, *, capital: float = CAPITAL) -> DataFrame:
-    """Produce daily position statements: the shares in force, their value and their drifted weight."""
+    """Produce daily position statements: the shares in force, their value and their drifted weight.
+
+    One row per portfolio, date and held stock, from the first execution onward.
+    """
     return Market(spark, data_dir).evaluation(capital).statements()
 
 
 def rebalance_trades(spark: SparkSession, data_dir: str, *, capital: float = CAPITAL) -> DataFrame:
-    """Produce the trade list of every rebalance: entries, resizes and exits with their money values."""
+    """Produce the trade list of every rebalance: entries, resizes and exits with their money values.
+
+    ``trade_value`` is positive for a purchase. A stock in both baskets is a 'resize' even if nothing
+    trades.
+    """
     return Market(spark, data_dir).evaluation(capital).trades()
 
 
 def net_order_flow(spark: SparkSession, data_dir: str, *, capital: float = CAPITAL) -> DataFrame:
-    """Net all portfolios' trades per stock and date, and set them against what the market traded."""
+    """Net all portfolios' trades per stock and date, and set them against what the market traded.
+
+    A high ``participation`` warns that the portfolios together could not have traded at the assumed price.
+    """
     market = Market(spark, data_dir)
     clean = market.clean("open", "amount")
     evaluation = Evaluation.prepare(market.targets(), clean, market.benchmark(), capital)
@@ -71,45 +100,70 @@ def net_order_flow(spark: SparkSession, data_dir: str, *, capital: float = CAPIT
 def nav_with_commission(
     spark: SparkSession, data_dir: str, *, rate: float = COMMISSION, capital: float = CAPITAL
 ) -> DataFrame:
-    """Follow every portfolio's value net of a commission on all that it trades."""
+    """Follow every portfolio's value net of a commission on all that it trades.
+
+    Positions are sized before fees, which then come out of cash. ``gross_nav`` is the value without fees.
+    """
     return commission.net_values(Market(spark, data_dir).evaluation(capital), rate)
 
 
 def portfolio_leaderboard(spark: SparkSession, data_dir: str, *, capital: float = CAPITAL) -> DataFrame:
-    """Rank all portfolios by excess return, with their total return and turnover."""
+    """Rank all portfolios by excess return, with their total return and turnover.
+
+    Ties share a ``place``. ``turnover`` is the money traded over twice the mean value.
+    """
     evaluation = Market(spark, data_dir).evaluation(capital)
     return performance.leaderboard(evaluation.values(), evaluation.trades())
 
 
 def portfolio_risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each portfolio's risk: volatility, Sharpe ratio, beta, tracking error and worst drawdown."""
+    """Summarize each portfolio's risk: volatility, Sharpe ratio, beta, tracking error and worst drawdown.
+
+    Figures come from daily returns and are annualized with 252 days and no risk-free rate. They are null
+    where there are too few days or nothing varies.
+    """
     return performance.risk_metrics(Market(spark, data_dir).evaluation().values())
 
 
 def monthly_excess_returns(spark: SparkSession, data_dir: str, *, capital: float = CAPITAL) -> DataFrame:
-    """Break each portfolio's performance against the benchmark into calendar months."""
+    """Break each portfolio's performance against the benchmark into calendar months.
+
+    Each month starts from the last value before it, so the months compound to the total return.
+    """
     return performance.monthly_returns(Market(spark, data_dir).evaluation(capital).values())
 
 
 def drawdown_episodes(spark: SparkSession, data_dir: str, *, min_depth: float = 0.05) -> DataFrame:
-    """List each portfolio's falls of five percent or more, from peak through trough to recovery."""
+    """List each portfolio's falls of five percent or more, from peak through trough to recovery.
+
+    ``recovery_date`` is null if the portfolio is still below the peak at the end.
+    """
     return performance.drawdown_episodes(Market(spark, data_dir).evaluation().values(), min_depth)
 
 
 def bootstrap_excess_interval(spark: SparkSession, data_dir: str, *, level: float = 0.95) -> DataFrame:
-    """Put a confidence interval around each portfolio's mean daily excess return, to tell skill from luck."""
+    """Put a confidence interval around each portfolio's mean daily excess return, to tell skill from luck.
+
+    Days are resampled independently. Portfolios with under 20 of them are left out.
+    """
     return bootstrap.excess_intervals(Market(spark, data_dir).evaluation().values(), level)
 
 
 def profit_attribution(spark: SparkSession, data_dir: str, *, capital: float = CAPITAL) -> DataFrame:
-    """Split each portfolio's profit among the stocks that it held, labelled by industry."""
+    """Split each portfolio's profit among the stocks that it held, labelled by industry.
+
+    ``profit`` includes what is still held at the end, so a portfolio's profits add up to its whole gain.
+    """
     market = Market(spark, data_dir)
     labelled = market.evaluation(capital).profits().join(market.table("stock_profile"), "ts_code", "left")
     return labelled.select("portfolio_id", "ts_code", "industry", "entries", "final_value", "profit")
 
 
 def portfolio_factor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how strongly each basket leans towards value, momentum and low volatility."""
+    """Measure how strongly each basket leans towards value, momentum and low volatility.
+
+    Each stock counts with its last z-scores up to the basket's date. Stocks without any are not covered.
+    """
     market = Market(spark, data_dir)
     return baskets.factor_exposure(*together(spark, lambda: materialize(market.targets()), market.scores))
 
@@ -121,17 +175,27 @@ def basket_value_at_risk(spark: SparkSession, data_dir: str, *, tail: float = 0.
 
 
 def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reweight every basket so that each of its stocks adds the same amount of risk."""
+    """Reweight every basket so that each of its stocks adds the same amount of risk.
+
+    Only long targets with at least 20 returns in the 90 days up to the basket's date take part.
+    """
     market = Market(spark, data_dir)
     targets, clean = together(spark, lambda: materialize(market.targets()), market.clean)
     return risk_parity.parity_weights(targets, factors.return_series(clean))
 
 
 def portfolio_overlap(spark: SparkSession, data_dir: str, *, min_overlap: float = 0.5) -> DataFrame:
-    """Find all pairs of portfolios that pick largely the same stocks, to spot near copies of a strategy."""
+    """Find all pairs of portfolios that pick largely the same stocks, to spot near copies of a strategy.
+
+    ``overlap`` is the number of stocks that both ever held long, over the number that either did.
+    """
     return overlap.similar_portfolios(Market(spark, data_dir).targets(), min_overlap)
 
 
 def crowded_stocks(spark: SparkSession, data_dir: str, *, min_share: float = 0.002) -> DataFrame:
-    """Find the stocks that the portfolios crowd into each month."""
+    """Find the stocks that the portfolios crowd into each month.
+
+    A pick is a positive weight in one basket. Stocks with at least ``min_share`` of a month's picks are
+    listed.
+    """
     return baskets.crowded_stocks(Market(spark, data_dir).targets(), min_share)

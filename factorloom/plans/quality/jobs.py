@@ -11,7 +11,10 @@ from factorloom.sources.tables import OutputFolder
 
 
 def cleaning_rejects(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write every stock and date that cleaning drops to a quarantine table, with the reason."""
+    """Write every stock and date that cleaning drops to a quarantine table, with the reason.
+
+    These rows and the clean ones together cover each stock and date of the bars and ratios exactly once.
+    """
     market = Market(spark, data_dir)
     sides = cleaning.side_by_side(market.bar_fetches("close", "volume"), market.ratio_fetches())
     rejected = cleaning.rejects(cleaning.current_sides(sides))
@@ -37,7 +40,10 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every current bar that is impossible or incomplete, once for each rule that it breaks."""
+    """List every current bar that is impossible or incomplete, once for each rule that it breaks.
+
+    The rules are ``bars.QUALITY_RULES``. Fetches that have since been replaced are not reported.
+    """
     measures = ("open", "high", "low", "close", "volume", "amount", "turnover")
     return bars.broken_rules(Market(spark, data_dir).current_bars(*measures))
 
@@ -57,13 +63,19 @@ def bar_anomaly_scores(
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMARK) -> DataFrame:
-    """Find the runs of trading days on which a stock has no bar, which the factors' lags silently span."""
+    """Find the runs of trading days on which a stock has no bar, which the factors' lags silently span.
+
+    Trading days are the benchmark's dates. Only those between a stock's first and last bar can be missing.
+    """
     market = Market(spark, data_dir)
     indexes = market.table("index_daily")
     return bars.coverage_gaps(market.bar_fetches(), indexes.where(indexes.index_symbol == benchmark))
 
 
 def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many stocks and stock days the bar and ratio tables cover, by month and overall."""
+    """Estimate how many stocks and stock days the bar and ratio tables cover, by month and overall.
+
+    ``deliveries`` is the exact number of rows. The distinct counts are typically within one percent.
+    """
     market = Market(spark, data_dir)
     return bars.approximate_coverage({"stock_daily": market.bar_fetches(), "valuation": market.ratio_fetches()})

@@ -25,14 +25,21 @@ _STAGE_OUTPUTS = {
 
 
 def clean_panel(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Pair bars with ratios, drop incomplete rows, fill gaps, remove outliers, and write 'clean_data' as CSV."""
+    """Pair bars with ratios, drop incomplete rows, fill gaps, remove outliers, and write 'clean_data' as CSV.
+
+    One row per stock and date, with an estimated ``market_cap``. The files are in date and code order.
+    """
     output = OutputFolder(spark, output_dir)
     stages.clean(output, data_dir)
     return output.read("clean_data")
 
 
 def impute_daily_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which ratios cleaning fills with the date's median, before it removes outliers."""
+    """Show which ratios cleaning fills with the date's median, before it removes outliers.
+
+    One row per stock and date that has a complete bar and a ratio row, with both medians and a flag for
+    each fill.
+    """
     market = Market(spark, data_dir)
     panel = cleaning.drop_incomplete(
         cleaning.pair_fetches(market.bar_fetches("close", "volume"), market.ratio_fetches())
@@ -43,7 +50,10 @@ def impute_daily_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simple_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each clean row's return, and the forward returns against which factors are tested."""
+    """Compute each clean row's return, and the forward returns against which factors are tested.
+
+    Offsets count the stock's clean rows. A forward return is null unless both of its closes are positive.
+    """
     returns = factors.with_forward_returns(factors.with_returns(Market(spark, data_dir).clean()))
     forward = (f"forward_{horizon}" for horizon in factors.FORWARD_HORIZONS)
     return returns.select(*PANEL_KEY, "previous_date", "simple_return", *forward, "forward_5_date")
@@ -52,7 +62,10 @@ def simple_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_table(
     spark: SparkSession, data_dir: str, *, lookback: int = LOOKBACK, output_dir: str | None = None
 ) -> DataFrame:
-    """Compute value, momentum and low volatility for every stock and date, and write 'factor_data' as CSV."""
+    """Compute value, momentum and low volatility for every stock and date, and write 'factor_data' as CSV.
+
+    A row needs all three factors, so a stock's first ``lookback`` rows give none. The row count is logged.
+    """
     table = factors.factor_table(Market(spark, data_dir).clean(), lookback)
     return OutputFolder(spark, output_dir).publish("factor_data", table)
 
@@ -60,19 +73,28 @@ def factor_table(
 def table_order_factors(
     spark: SparkSession, data_dir: str, *, lookback: int = LOOKBACK, output_dir: str | None = None
 ) -> DataFrame:
-    """Write 'factor_data' with volatility over neighbouring rows of the whole table, to match older results."""
+    """Write 'factor_data' with volatility over neighbouring rows of the whole table, to match older results.
+
+    The order is by date and then code, so the window mixes stocks. Value and momentum are as usual.
+    """
     table = factors.factor_table(Market(spark, data_dir).clean(), lookback, volatility_scope="table")
     return OutputFolder(spark, output_dir).publish("factor_data", table)
 
 
 def composite_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardize the factors across stocks on every date, and sum them into one score."""
+    """Standardize the factors across stocks on every date, and sum them into one score.
+
+    A factor that is the same for all stocks of a date adds 0, and so does that of a lone stock.
+    """
     standardized = (f"standardized_{name}" for name in FACTORS)
     return Market(spark, data_dir).scores().select("trade_date", "ts_code", *standardized, "composite_score")
 
 
 def rebalance_dates(spark: SparkSession, data_dir: str, *, step_days: int = STEP_DAYS) -> DataFrame:
-    """Lay out the rebalance calendar. Raises ``NoDataError`` if there is no date to rebalance on."""
+    """Lay out the rebalance calendar. Raises ``NoDataError`` if there is no date to rebalance on.
+
+    One row for every ``step_days``-th calendar day from the first factor date, if it has factor rows.
+    """
     return calendars.rebalance_calendar(selection.require_factors(Market(spark, data_dir).factors()), step_days)
 
 
@@ -107,7 +129,10 @@ def held_stock_bars(spark: SparkSession, data_dir: str, *, top_n: int = TOP_N, s
 
 
 def carry_forward_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every stock a price on every market date, using its last close where it has no clean bar."""
+    """Give every stock a price on every market date, using its last close where it has no clean bar.
+
+    Market dates are those with any price or a benchmark close. ``stale_days`` is the age of the price.
+    """
     market = Market(spark, data_dir)
     return evaluation.carry_forward_prices(market.clean(), market.benchmark())
 
@@ -115,14 +140,22 @@ def carry_forward_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_portfolio(
     spark: SparkSession, data_dir: str, *, top_n: int = TOP_N, step_days: int = STEP_DAYS, capital: float = CAPITAL
 ) -> DataFrame:
-    """Follow the strategy's daily net asset value against the benchmark, both also rebased to 100."""
+    """Follow the strategy's daily net asset value against the benchmark, both also rebased to 100.
+
+    The curve starts once the benchmark and every stock that is ever held have a price. ``excess`` is the
+    gap between the two rebased curves, in points.
+    """
     return _strategy_curves(Market(spark, data_dir), top_n, step_days, capital).drop("portfolio_id")
 
 
 def performance_summary(
     spark: SparkSession, data_dir: str, *, top_n: int = TOP_N, step_days: int = STEP_DAYS, capital: float = CAPITAL
 ) -> DataFrame:
-    """Report the strategy's total, benchmark and excess return, as numbers and as display text."""
+    """Report the strategy's total, benchmark and excess return, as numbers and as display text.
+
+    One row, or none without a benchmark. If a curve does not start above zero, the returns are null and a
+    warning is logged.
+    """
     return _report(_strategy_curves(Market(spark, data_dir), top_n, step_days, capital))
 
 
@@ -162,12 +195,27 @@ def files_to_performance(
     index_code: str = INDEX_CODE,
     start: date = START_DATE,
     end: date = END_DATE,
+    max_members: int | None = None,
+    volatility_scope: str = "stock",
+    top_n: int = TOP_N,
+    step_days: int = STEP_DAYS,
     capital: float = CAPITAL,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run ``files_to_holdings``, evaluate the holdings against the landed benchmark, and report the returns."""
     output = OutputFolder(spark, output_dir)
-    files_to_holdings(spark, data_dir, index_code=index_code, start=start, end=end, output_dir=output.path)
+    files_to_holdings(
+        spark,
+        data_dir,
+        index_code=index_code,
+        start=start,
+        end=end,
+        max_members=max_members,
+        volatility_scope=volatility_scope,
+        top_n=top_n,
+        step_days=step_days,
+        output_dir=output.path,
+    )
     stages.run_stages(output, {"evaluate_portfolio": dict(capital=capital)})
     return _report(output.read("value_curve").selectExpr("0 AS portfolio_id", "*"))
 

@@ -38,7 +38,10 @@ def custom_score_portfolio(
 
 
 def industry_neutral_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score stocks against their own industry, so that the selection is not a bet on one industry."""
+    """Score stocks against their own industry, so that the selection is not a bet on one industry.
+
+    ``peers`` counts the industry's stocks on the date. Stocks without an industry are each other's peers.
+    """
     market = Market(spark, data_dir)
     industries = market.table("stock_profile").select("ts_code", "industry")
     table = materialize(factors.factor_table(market.clean()).join(industries, "ts_code", "left"))
@@ -53,14 +56,21 @@ def industry_neutral_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def winsorized_scores(spark: SparkSession, data_dir: str, *, tail: float = 0.01) -> DataFrame:
-    """Score stocks after pulling in extreme factor values, so that one bad price cannot distort a date."""
+    """Score stocks after pulling in extreme factor values, so that one bad price cannot distort a date.
+
+    Values beyond the date's exact percentiles ``tail`` and ``1 - tail`` are set to these. No row is
+    dropped.
+    """
     scored = scoring.composite_scores(scoring.winsorize(Market(spark, data_dir).factors(), tail=tail))
     pulled_in = (f"{name} AS clipped_{name}" for name in FACTORS)
     return scored.selectExpr("trade_date", "ts_code", *pulled_in, "composite_score AS robust_score")
 
 
 def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every stock its approximate score percentile on every date, for screening a very wide market."""
+    """Give every stock its approximate score percentile on every date, for screening a very wide market.
+
+    ``percentile`` is within 0.005 of the share of the date's stocks that score no higher.
+    """
     scores = Market(spark, data_dir).scores().select("trade_date", "ts_code", "composite_score")
     return scoring.with_approximate_percentile(materialize(scores), "composite_score")
 
@@ -68,7 +78,10 @@ def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_per_index(
     spark: SparkSession, data_dir: str, *, top_n: int = TOP_N, step_days: int = STEP_DAYS
 ) -> DataFrame:
-    """Run the stock selection inside every index's current member list at once."""
+    """Run the stock selection inside every index's current member list at once.
+
+    Factors and rebalance dates are those of the whole market, but z-scores are taken among the members.
+    """
     market = Market(spark, data_dir)
     return selection.portfolio_per_index(
         market.factors(), universe.current_members(market.snapshots()), top_n, step_days
@@ -78,13 +91,20 @@ def portfolio_per_index(
 def point_in_time_portfolio(
     spark: SparkSession, data_dir: str, *, index_code: str = INDEX_CODE, top_n: int = TOP_N, step_days: int = STEP_DAYS
 ) -> DataFrame:
-    """Select among the index members of the time, and show which picks today's member list would hide."""
+    """Select among the index members of the time, and show which picks today's member list would hide.
+
+    A date uses the last list published by then. Picks that have since left are not a ``still_member``.
+    """
     market = Market(spark, data_dir)
     return selection.point_in_time_portfolio(market.factors(), market.snapshots(index_code), top_n, step_days)
 
 
 def on_time_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the holdings built from only the data that arrived in time with those built with hindsight."""
+    """Compare the holdings built from only the data that arrived in time with those built with hindsight.
+
+    A fetch is in time if it came before 09:30 on the next day. The ``status`` of a holding is 'both',
+    'on_time_only' or 'hindsight_only'.
+    """
     market = Market(spark, data_dir)
     timely = (fetches.on_time(rows) for rows in (market.bar_fetches("close", "volume"), market.ratio_fetches()))
     on_time, hindsight = together(
@@ -109,7 +129,10 @@ def volatility_scope_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 def buffered_portfolio(
     spark: SparkSession, data_dir: str, *, top_n: int = TOP_N, keep_rank: int = 2 * TOP_N, step_days: int = STEP_DAYS
 ) -> DataFrame:
-    """Cut turnover by keeping a held stock for as long as it stays among the ten best."""
+    """Cut turnover by keeping a held stock for as long as it stays among the ten best.
+
+    Free places go to the best other stocks. ``held_since`` is the start of a stock's unbroken stay.
+    """
     return selection.buffered_portfolio(Market(spark, data_dir).factors(), top_n, keep_rank, step_days)
 
 
@@ -128,7 +151,10 @@ def constrained_portfolio_optimizer(
 def parameter_sweep(
     spark: SparkSession, data_dir: str, *, sizes: Sequence[int] = (5, 10, 20, 50), steps: Sequence[int] = (3, 7, 14, 30)
 ) -> DataFrame:
-    """Build and evaluate the strategy for every combination of basket size and rebalance step in one run."""
+    """Build and evaluate the strategy for every combination of basket size and rebalance step in one run.
+
+    One row per combination. Each has its own stocks and hence its own start date.
+    """
     market = Market(spark, data_dir)
     clean = market.clean("open")
     holdings = selection.portfolio_variants(materialize(factors.factor_table(clean)), sizes, steps)

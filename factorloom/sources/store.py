@@ -43,7 +43,7 @@ class Store:
         self.path = path or new_folder(spark, "store")
         self._initial_partitioning = partitioning
         self._retained_updates = retained_updates
-        self._own_folders_last_used: dict[str, int] = {}
+        self._own_paths_last_used: dict[str, int] = {}
         self._state = self._published_state()
 
     @property
@@ -92,10 +92,10 @@ class Store:
         if not partitions:
             return
         folder = f"{table}/{uuid4().hex}"
-        self._own_folders_last_used[folder] = self._state["version"]
+        self._own_paths_last_used[folder] = self._state["version"]
         labelled = rows.selectExpr("*", f"{self.partitioning} AS part")
         labelled.write.parquet(f"{self.path}/{folder}", partitionBy="part")
-        names = Location(self.spark, f"{self.path}/{folder}").names()
+        names = self._at(folder).names()
         written = {name.removeprefix("part="): f"{folder}/{name}" for name in names if name.startswith("part=")}
         if strays := written.keys() - set(partitions):
             raise ValueError(f"rows for {table} fall outside the partitions being replaced: {sorted(strays)}")
@@ -121,10 +121,7 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned updates, which may be archived once nobody reads them."""
-        tables = self._state["tables"]
-        present = {
-            f"{table}/{name}" for table in tables for name in Location(self.spark, f"{self.path}/{table}").names()
-        }
+        present = {f"{table}/{name}" for table in self._state["tables"] for name in self._at(table).names()}
         return [f"{self.path}/{folder}" for folder in sorted(present - self._folders_in_use())]
 
     def _folders_in_use(self) -> set[str]:
@@ -133,23 +130,29 @@ class Store:
 
     def _remove_expired(self) -> None:
         in_use, version = self._folders_in_use(), self._state["version"]
-        for folder, last_used in list(self._own_folders_last_used.items()):
-            if folder in in_use:
-                self._own_folders_last_used[folder] = version
+        for path, last_used in list(self._own_paths_last_used.items()):
+            if path in in_use:
+                self._own_paths_last_used[path] = version
             elif version - last_used > self._retained_updates:
-                Location(self.spark, f"{self.path}/{folder}").delete()
-                del self._own_folders_last_used[folder]
+                self._at(path).delete()
+                del self._own_paths_last_used[path]
 
     def _published_state(self) -> dict:
-        versions = [name for name in Location(self.spark, f"{self.path}/_versions").names() if name.endswith(".json")]
+        versions = [name for name in self._at("_versions").names() if name.endswith(".json")]
         if not versions:
             return {"version": 0, "last_batch": -1, "partitioning": self._initial_partitioning, "tables": {}}
-        return json.loads(Location(self.spark, f"{self.path}/_versions/{versions[-1]}").read_text())
+        return json.loads(self._at(f"_versions/{versions[-1]}").read_text())
 
     def _publish(self, batch_id: int | None) -> None:
+        if self._published_state()["version"] != self._state["version"]:
+            raise FileExistsError(f"another writer has updated {self.path}")
         self._state["version"] += 1
         if batch_id is not None:
             self._state["last_batch"] = batch_id
-        draft = Location(self.spark, f"{self.path}/_versions/{uuid4().hex}.draft")
+        draft, name = self._at(f"_versions/{uuid4().hex}.draft"), f"_versions/{self._state['version']:012d}.json"
         draft.write_text(json.dumps(self._state))
-        draft.move_to(Location(self.spark, f"{self.path}/_versions/{self._state['version']:012d}.json"))
+        draft.move_to(self._at(name))
+        self._own_paths_last_used[name] = self._state["version"]
+
+    def _at(self, relative_path: str) -> Location:
+        return Location(self.spark, f"{self.path}/{relative_path}")

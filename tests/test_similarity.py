@@ -69,7 +69,7 @@ def test_clusters_follow_long_chains_and_large_hubs(spark):
         *zip(chain, chain[1:]), *((max(hub), code) for code in hub if code != max(hub)), *zip(ring, ring[1:] + ring[:1])
     ]
     pairs = pd.DataFrame(links, columns=["code_a", "code_b"])
-    pieces = pd.concat([components.contract(batch) for batch in (pairs[:50], pairs[50::2], pairs[51::2], pairs[:0])])
+    pieces = pd.concat([components.collapse(batch) for batch in (pairs[:50], pairs[50::2], pairs[51::2], pairs[:0])])
     clusters = components.linked_clusters(
         spark.createDataFrame([(code,) for code in codes], "ts_code string"),
         spark.createDataFrame(pieces, components.PIECE_COLUMNS),
