@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.concurrency import together
 from factorloom.operators import bars, cleaning, factors, fetches
 from factorloom.plans.market import Market
 from factorloom.schemas import BAR_MEASURES, LINE_ORDER, PANEL_KEY, RATIOS
@@ -56,10 +57,13 @@ def merge_landed_bars(spark: SparkSession, data_dir: str, *, store_dir: str | No
     otherwise 'kept'. Nothing is deleted.
     """
     market, store = Market(spark, data_dir), Store(spark, store_dir)
-    with store.update():
-        handlers.update_bars(store, market.table("stock_daily"))
     landed = fetches.latest(provider_files.parse_feed(market.table("provider_files"), "bars"), order=LINE_ORDER)
-    incoming = materialize(landed.drop("file_id", "line_no").withColumn("row_id", F.lit(_LANDED_ROW_ID)))
+    with store.update():
+        _, incoming = together(
+            spark,
+            lambda: handlers.update_bars(store, market.table("stock_daily")),
+            lambda: materialize(landed.drop("file_id", "line_no").withColumn("row_id", F.lit(_LANDED_ROW_ID))),
+        )
     actions = fetches.merge_actions(store.read("bars", store.partitions_of(incoming)), incoming)
     with store.update():
         handlers.update_bars(store, incoming)

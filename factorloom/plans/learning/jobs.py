@@ -2,10 +2,12 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.concurrency import together
 from factorloom.defaults import STEP_DAYS, TOP_N
 from factorloom.models import linear, prediction, styles, volatility
 from factorloom.operators import factors
@@ -81,11 +83,10 @@ def nonlinear_return_ranker(
     """
     rows = materialize(_learning_rows(spark, data_dir).withColumn("in_training", prediction.is_training(cutoff)))
     training = rows.where("in_training")
-    model = prediction.fit_return_model(training, degree)
+    model, baseline = together(spark, *(partial(prediction.fit_return_model, training, n) for n in (degree, 1)))
     if model is not None:
         output = OutputFolder(spark, output_dir, "parquet")
         model.write().overwrite().save(f"{output.path}/return_model")
-        baseline = prediction.fit_return_model(training, degree=1)
         errors = prediction.compare_errors(rows.where(rows.trade_date >= cutoff), model=model, linear=baseline)
         log.info("mean squared errors from %s: %s", cutoff, output.publish("held_out_errors", errors).first().asDict())
     return prediction.with_prediction(rows, model).select(

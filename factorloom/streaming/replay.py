@@ -17,12 +17,12 @@ DELIVERIES = 3
 
 
 def delivery_number(tables: Sequence[DataFrame], deliveries: int = DELIVERIES) -> Column:
-    """Numbers rows from 0 by the time of their fetch, cutting the tables' whole time span into equal parts."""
+    """Numbers rows from 0 by the time of their fetch, so that each delivery gets about as many rows."""
     if deliveries < 1:
         raise ValueError(f"deliveries must be positive, not {deliveries}")
     times = reduce(DataFrame.union, (table.select("fetched_at") for table in tables))
-    first, last = times.selectExpr("min(fetched_at)", "max(fetched_at)").first()
-    starts = [] if first is None else [first + (last - first) * part / deliveries for part in range(1, deliveries)]
+    shares = [part / deliveries for part in range(deliveries)]
+    starts = (times.agg(F.percentile_approx("fetched_at", shares, 100)).first()[0] or [])[1:]
     return F.expr(" + ".join(["0", *(f"int(fetched_at > TIMESTAMP_NTZ '{start}')" for start in starts)]))
 
 

@@ -149,6 +149,23 @@ def test_ratios_and_moves_take_batches_in_any_order_and_twice(spark, awkward_mar
     assert_matches(store.read("moves"), awkward_market, "stream_basket_moves")
 
 
+def test_a_replay_delivers_every_row_once_in_similar_batches(spark, awkward_market):
+    sizes = []
+    replay(awkward_market, ["stock_daily"], Store(spark), lambda _, bars: sizes.append(bars.count()), deliveries=4)
+    assert sum(sizes) == len(awkward_tables()["stock_daily"])
+    assert sizes == pytest.approx([sum(sizes) / 4] * 4, rel=0.1)
+
+
+def test_a_late_row_leaves_the_months_before_it_untouched(spark, awkward_market):
+    store, market = Store(spark), Market(spark, awkward_market)
+    is_late = "ts_code = '000001' AND trade_date BETWEEN DATE '2025-04-21' AND DATE '2025-04-30'"
+    for batch in (f"NOT ({is_late})", is_late):
+        with store.update():
+            revised = handlers.update_factors(store, *(market.table(name).where(batch) for name in BOTH))
+    assert revised == ["2025-04-01", "2025-05-01"]
+    assert_matches(store.read("factors"), awkward_market, "factor_table")
+
+
 def test_a_batch_that_was_stored_but_not_acknowledged_is_not_counted_twice(spark, awkward_market, monkeypatch):
     store = Store(spark, partitioning=handlers.BY_FETCH_MONTH)
     monkeypatch.setattr(store, "_publish", stopping_once(store._publish, at_call=2))
