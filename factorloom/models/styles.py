@@ -64,10 +64,12 @@ def _best_cut(points: DataFrame, styles: int) -> Centres:
 def _regroup(points: DataFrame, centres: Centres, earlier_centres: Centres) -> list[Row]:
     """Assign every point to its nearest centre and describe the nonempty groups."""
     assigned = points.withColumns({"now": _nearest(centres), "before": _nearest(earlier_centres)})
+    # A move that gains only floating-point noise does not count, or two such centres could trade points for ever.
+    gap_if_kept = f"array({', '.join(map(_gap, centres))})[before.centre]"
     groups = assigned.groupBy(F.expr("now.centre AS nearest")).agg(
         F.expr(_CENTRE),
         F.expr("count(*) AS stocks"),
-        F.expr("count_if(now.centre != before.centre) AS moved"),
+        F.expr(f"count_if({gap_if_kept} - now.gap > {double(_SAME_POINT)}) AS moved"),
         F.expr("min(ts_code) AS first_code"),
         F.expr(f"max(struct(now.gap AS gap, array({', '.join(_AXES)}) AS point)) AS farthest"),
     )
