@@ -1,4 +1,4 @@
-"""Connected components of linked stocks.
+"""Connected components of linked stocks, or of any other nodes that can be ordered.
 
 Each task first collapses the links that it found itself, so a dense group leaves one row per stock and
 not one per pair. Large-star and small-star steps (Kiveris and others, 2014) then join the pieces. Their
@@ -15,16 +15,32 @@ from factorloom.sources.scratch import materialize
 PIECE_COLUMNS = "ts_code string, root string, links bigint"
 
 
+def lowest_connected(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest node that the links between ``one`` and ``other`` connect each to."""
+    roots = np.arange(nodes)
+    while len(one):
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots != (onward := roots[roots])).any():
+            roots = onward
+        apart = roots[one] != roots[other]
+        one, other = roots[one[apart]], roots[other[apart]]
+    return roots
+
+
 def collapse(pairs: pd.DataFrame) -> pd.DataFrame:
     """For each stock in a batch of pairs, the lowest code that these connect it to, and its number of links."""
     ends, codes = pd.factorize(pd.concat([pairs["code_a"], pairs["code_b"]]), sort=True)
-    opposite, roots = np.roll(ends, len(pairs)), np.arange(len(codes))
-    while (roots[ends] != roots[opposite]).any():
-        np.minimum.at(roots, ends, roots[opposite])
-        roots = roots[roots]
+    roots = lowest_connected(ends[: len(pairs)], ends[len(pairs) :], len(codes))
     return pd.DataFrame({"ts_code": codes, "root": codes[roots], "links": np.bincount(ends)})
 
 
+def as_stars(edges: DataFrame) -> DataFrame:
+    """Rewire edges from ``node`` to a ``lower`` one until each node points once, at the lowest of its component."""
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)))
+    return edges
+
+
 def linked_clusters(stocks: DataFrame, pieces: DataFrame) -> DataFrame:
     """For every stock, the lowest code and the size of its cluster, and the number of its own links.
 
@@ -32,9 +48,7 @@ def linked_clusters(stocks: DataFrame, pieces: DataFrame) -> DataFrame:
     """
     pieces = materialize(pieces)
     degrees = pieces.groupBy("ts_code").agg(F.expr("sum(links) AS links"))
-    edges = pieces.where("root != ts_code").selectExpr("ts_code AS node", "root AS lower").distinct()
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    edges = as_stars(pieces.where("root != ts_code").selectExpr("ts_code AS node", "root AS lower").distinct())
     roots = edges.selectExpr("node AS ts_code", "lower AS root")
     sizes = materialize(edges.groupBy(F.expr("lower AS cluster_code")).agg(F.expr("count(*) + 1 AS cluster_size")))
     return (

@@ -5,7 +5,6 @@ cache, such a table outlives any executor, lets each reader scan only its own co
 planner its true size, so that Spark broadcasts it only if it really is small.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -17,19 +16,29 @@ from factorloom.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OWN_FOLDER = f"factorloom-{uuid4().hex}"
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without naming one."""
+    """The session's checkpoint folder, or else a folder in its warehouse that goes when the application ends.
+
+    A cluster's warehouse counts only if it is not on a local disk.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="factorloom-"))
-    return context.getCheckpointDir()
+    folder = f"{warehouse}/{_OWN_FOLDER}"
+    location = Location(spark, folder)
+    location.make_folder()
+    location.delete_on_exit()
+    return folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -37,7 +46,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once and return them without their lineage.
 
     The table gets a folder of its own, which goes when the enclosing ``scratch_scope`` or else the
@@ -46,7 +55,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     scope = _scope_folder.get()
     path = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     if not scope:
         Location(spark, path).delete_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
@@ -62,3 +71,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope_folder.reset(token)
         Location(spark, folder).delete()
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop an action's shuffle files as it ends, so that a chain of steps needs the disk of one step.
+
+    Otherwise they stay until the next full garbage collection, which may be half an hour away.
+    """
+    previous = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, previous)
