@@ -5,9 +5,9 @@ cache, such a table outlives any executor, lets each reader scan only its own co
 planner its true size, so that Spark broadcasts it only if it really is small.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,3 +85,10 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, previous)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and discard the tables and shuffle files that it needed on the way."""
+    outside = copy_context()
+    with scratch_scope(spark), prompt_shuffle_cleanup(spark):
+        return outside.run(materialize, build())
