@@ -7,7 +7,18 @@ The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.llm import decontamination, language, packing, quality, token_files, toxicity
+from factorloom.llm import (
+    decontamination,
+    jaccard,
+    language,
+    neighbours,
+    packing,
+    quality,
+    quotations,
+    site_style,
+    token_files,
+    toxicity,
+)
 from factorloom.llm.classifying import in_fold
 from factorloom.llm.tokenizing import Vocabulary
 from factorloom.sources.scratch import new_folder
@@ -39,6 +50,12 @@ def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return inferred.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "known_share", "mixture")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose four-word shingles have a Jaccard similarity of 0.85 or more."""
+    join = jaccard.JaccardJoin(shingle_words=4, percent=85)
+    return jaccard.components(read_table(spark, data_dir, "documents"), join)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document whether it holds a benchmark item, how many, and which most closely."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -46,6 +63,22 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.with_contamination(documents, leaks).drop("text")
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the 20 nearest to each one whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article from every web page."""
+    return site_style.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def formatted_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all conversations in reply order without their quotes, and render them with a chat template."""
+    return quotations.format_conversations(quotations.link_messages(read_table(spark, data_dir, "conversations")))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, with a fifth of the labels held out."""
     documents, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
