@@ -24,6 +24,7 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 # Which open elements a start tag ends, beside the paragraph that every block ends.
 _ENDS = {"dd": "dd dt", "dt": "dd dt", "li": "li", "td": "td th", "th": "td th", "tr": "td th tr"}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -63,7 +64,8 @@ class Page:
 def parse(html: str) -> Page:
     """Read a whole page, closing what it leaves open and ignoring end tags that close nothing."""
     reader = _Reader()
-    reader.feed(html)
+    # The standard parser raises on these two, which browsers read as a comment and as a replacement character.
+    reader.feed(_ENDLESS_REFERENCE.sub("&#xFFFD", html.replace("<![", "<!_[")))
     reader.close()
     reader.end_block()
     return reader.page

@@ -145,7 +145,8 @@ def _improved(adjacency: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
 
 def _per_part(rows: DataFrame, shards: DataFrame, function: Callable, result: str) -> DataFrame:
     """Apply a function to each part of the rows together with that part's copy of its shard."""
-    left, right = (spread(side.toDF(*side.columns), *_SHARD, "part").groupBy(*_SHARD, "part") for side in (rows, shards))
+    keys = [*_SHARD, "part"]
+    left, right = (spread(side.toDF(*side.columns), *keys).groupBy(*keys) for side in (rows, shards))
     return left.cogroup(right).applyInArrow(function, result)
 
 
@@ -172,7 +173,8 @@ def _nearest(index: GraphIndex, queries: DataFrame, k: int, finder: Finder) -> D
                 best.append(proposed[order])
                 scores.append(products[order])
         found = shard.select(["key", "first_id"]).take(np.concatenate(best))
-        return pa.table([block["vec_id"].to_numpy().repeat(len(best[0])), *found, np.concatenate(scores)], schema=columns)
+        query_ids = block["vec_id"].to_numpy().repeat(len(best[0]))
+        return pa.table([query_ids, *found, np.concatenate(scores)], schema=columns)
 
     proposals = _per_part(asking, copies, answer, "query_id long, key long, first_id long, score double")
     # One more than k of each is enough, since only the query's own id drops out.
@@ -200,7 +202,7 @@ def _walk(vectors: np.ndarray, adjacent: np.ndarray, queries: np.ndarray, beam:
         is_new = ~seen[rows, reached] & (np.diff(reached, prepend=-1) > 0)
         seen[rows, reached] = True
         products = np.where(is_new, np.matmul(vectors.take(reached, axis=0), queries[:, :, None])[:, :, 0], -np.inf)
-        nodes, scores, is_open = np.hstack([nodes, reached]), np.hstack([scores, products]), np.hstack([is_open, is_new])
+        nodes, scores, is_open = map(np.hstack, ([nodes, reached], [scores, products], [is_open, is_new]))
         best = np.argsort(-scores, kind="stable")[:, :beam]
         nodes, scores, is_open = nodes[rows, best], scores[rows, best], is_open[rows, best]
     return nodes

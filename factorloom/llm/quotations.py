@@ -41,7 +41,7 @@ def link_messages(messages: DataFrame, min_characters: int = 8) -> DataFrame:
     def build() -> DataFrame:
         numbered = materialize(_numbered(messages))
         quotes = _sources(numbered, min_characters)
-        openers = numbered.groupBy("conv_id").agg(F.min("message").alias("message")).selectExpr("message", "true AS opens")
+        openers = numbered.groupBy("conv_id").agg(F.expr("min(message) AS message"), F.expr("true AS opens"))
         links = materialize(
             numbered.select("message")
             .join(quotes, "message", "left")
@@ -103,7 +103,8 @@ def _has_quote_marks(text: Column) -> Column:
 def _own_text(text: Column) -> Column:
     """A text without its quoted lines and the gaps that they leave. One without quote marks stays as it is."""
     own = F.array_join(F.filter(_lines(text), lambda line: line["level"] == 0)["body"], "\n")
-    return F.when(_has_quote_marks(text), F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit("\n"))).otherwise(text)
+    closed_up = F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit("\n"))
+    return F.when(_has_quote_marks(text), closed_up).otherwise(text)
 
 
 def _passages(messages: DataFrame, quoted: bool, min_characters: int) -> DataFrame:

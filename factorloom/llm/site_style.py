@@ -27,13 +27,15 @@ from factorloom.partitioning import never_broadcast
 from factorloom.sources.scratch import materialize, materialize_result
 
 # Elements that surround an article.
-_CHROME_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_CHROME_TAGS = frozenset("aside dialog footer form menu nav".split())
 # Words in classes, ids and roles that do the same.
 _CHROME_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice"
     " pagination popup promo related replies share sidebar social sponsor sponsored subscribe".split()
 )
+# Words that make a header that of the article.
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 _LANDMARKS = ("article", "main")
 _DIGITS = re.compile(r"\d+")
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
@@ -114,27 +116,25 @@ def _article(page: Page, spine: set[int], weight: list[float], is_chrome: list[b
 def _declared_chrome(page: Page) -> list[bool]:
     """Which branches their markup, or that of a branch around them, marks as no part of an article.
 
-    A header inside an article belongs to it, and a wrapper is not judged by its name: one that holds most
-    of the page's text together with its first title or landmark.
+    A header inside an article belongs to it. A wrapper is not judged by its name: that is a branch which holds
+    a title or the ``main`` element, and either is an ``article`` or has over a quarter of the page's text.
     """
-    chars = [0] * len(page.branches)
+    chars, titles = [0] * len(page.branches), [branch.tag == "main" for branch in page.branches]
     for block in page.blocks:
-        chars[block.branch] += len(block.text)
-    chars = _with_descendants(page, chars)
-    landmark = next((number for number, branch in enumerate(page.branches) if branch.tag in _LANDMARKS), 0)
-    title = next((block.branch for block in page.blocks if block.is_title), None)
-    wrappers = _lineage(page, landmark if title is None else title)
-    if title is not None and page.branches[landmark].tag == "main":
-        wrappers |= _lineage(page, landmark)
+        chars[block.branch] += 0 if block.is_title else len(block.text) - block.link_chars
+        titles[block.branch] |= block.is_title
+    chars, titles = _with_descendants(page, chars), _with_descendants(page, titles)
 
     is_chrome, in_article = [False], [False]
     for number, branch in enumerate(page.branches[1:], 1):
         in_article.append(in_article[branch.parent] or branch.tag in _LANDMARKS)
-        is_header = branch.tag == "header" or branch.names in (("header",), ("header", "site"))
-        by_tag = not in_article[number] if is_header else branch.tag in _CHROME_TAGS
-        is_wrapper = number in wrappers and (branch.tag in _LANDMARKS or 2 * chars[number] > chars[0])
-        declared = (by_tag or not _CHROME_NAMES.isdisjoint(branch.names)) and not (is_wrapper and not is_header)
-        is_chrome.append(is_chrome[branch.parent] or declared)
+        is_large = branch.tag not in ("aside", "footer", "header", "nav") and 4 * chars[number] > chars[0]
+        is_wrapper = titles[number] and (branch.tag in _LANDMARKS or is_large)
+        if branch.tag == "header" or "header" in branch.names:
+            declared = not in_article[number] and _ARTICLE_NAMES.isdisjoint(branch.names)
+        else:
+            declared = branch.tag in _CHROME_TAGS or not _CHROME_NAMES.isdisjoint(branch.names)
+        is_chrome.append(is_chrome[branch.parent] or (declared and not is_wrapper))
     return is_chrome
 
 
@@ -187,7 +187,8 @@ def _outlines(rows: DataFrame) -> DataFrame:
                 styles = {(node, _hash(" ".join(branch.style))): 0 for node, branch in zip(nodes, page.branches)}
                 lines = {(nodes[b.branch], ~_hash(_DIGITS.sub("0", b.text))): len(b.text) for b in page.blocks}
                 features.append([(*key, chars) for key, chars in (styles | lines).items()])
-                articles.append(_hash("\n".join([str(site), *(b.text for b in page.blocks if not is_chrome[b.branch])])))
+                undeclared = (block.text for block in page.blocks if not is_chrome[block.branch])
+                articles.append(_hash("\n".join([str(site), *undeclared])))
             columns = {"page": batch["page"], "article": articles, "features": pa.array(features, pa.list_(_FEATURE))}
             yield pa.record_batch(columns)
 
