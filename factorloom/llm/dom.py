@@ -34,6 +34,7 @@ class Branch:
 
     parent: int
     tag: str
+    classes: str
     names: tuple[str, ...]
     style: list[str] = field(default_factory=list)
 
@@ -45,11 +46,11 @@ class Branch:
 
 @dataclass
 class Block:
-    """A run of text with single spaces, the branch that holds it, and how many of its characters are links."""
+    """A run of text with single spaces, the branch that holds it, and whether most of it is links."""
 
     branch: int
     text: str
-    link_chars: int
+    is_link: bool
     is_title: bool
 
 
@@ -74,7 +75,7 @@ def parse(html: str) -> Page:
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.page = Page([Branch(-1, "html", ())], [])
+        self.page = Page([Branch(-1, "html", "", ())], [])
         self._open: list[tuple[str, int]] = [("", 0)]
         self._open_counts: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -112,7 +113,7 @@ class _Reader(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             tag, branch = self._open[-1]
-            self.page.blocks.append(Block(branch, text, min(self._link_chars, len(text)), tag == "h1"))
+            self.page.blocks.append(Block(branch, text, 2 * self._link_chars > len(text), tag == "h1"))
         self._pieces, self._link_chars = [], 0
 
     def _open_block(self, tag: str, attributes: dict[str, str]) -> None:
@@ -121,10 +122,11 @@ class _Reader(HTMLParser):
             self._close_block()
         parent = self._open[-1][1]
         naming = " ".join(attributes.get(name, "") for name in ("class", "id", "role")) if tag != "body" else ""
-        element = Branch(parent, tag, tuple(sorted({word.lower() for word in _NAME_WORD.findall(naming)})))
+        names = tuple(sorted({word.lower() for word in _NAME_WORD.findall(naming)}))
+        element = Branch(parent, tag, attributes.get("class", ""), names)
         self.page.branches[parent].style.append(element.label)
         in_article = self._open_counts["article"] or self._open_counts["main"]
-        if tag in _CONTAINERS or attributes.get("class") or (tag in _GRIDS and (element.names or not in_article)):
+        if tag in _CONTAINERS or element.classes or (tag in _GRIDS and (element.names or not in_article)):
             parent = len(self.page.branches)
             self.page.branches.append(element)
         self._open.append((tag, parent))

@@ -8,8 +8,8 @@ The tree is a table with a row per node, so no task ever holds a whole host. A n
 
 Both are 0 for what a template repeats and near 1 for what each page has of its own. Every page then loses
 the branches that matter much less than its main one. Entropy cannot tell changing adverts or reader comments
-from an article, and says nothing about a lone page. So links count for nothing, and neither do branches
-whose markup declares them to be such things.
+from an article, and says nothing about a lone page. So blocks of links count for nothing, and neither do
+branches whose markup declares them to be such things.
 """
 
 import re
@@ -85,7 +85,7 @@ def main_text(page: Page, site: int, known: Importances, min_importance: float)
     for block in page.blocks:
         if not is_chrome[block.branch]:
             chars[block.branch] += len(block.text)
-            unlinked[block.branch] += len(block.text) - block.link_chars * (not block.is_title)
+            unlinked[block.branch] += 0 if block.is_link and not block.is_title else len(block.text)
 
     # A branch's importance is that of all its text, raised by the variety of its own layout.
     weight = [own * importance for own, importance in zip(unlinked, content)]
@@ -94,7 +94,8 @@ def main_text(page: Page, site: int, known: Importances, min_importance: float)
     chars, weight = _with_descendants(page, chars), _with_descendants(page, weight)
     unlinked = _with_descendants(page, unlinked)
     spine = _lineage(page, main)
-    top = _article(page, spine, weight, is_chrome)
+    titles = (block.branch for block in page.blocks if block.is_title)
+    top = _article(page, spine, weight, next((n for n in titles if not is_chrome[n] and content[n] >= cut), None))
 
     is_kept = [False] * len(branches)
     for number, branch in enumerate(branches):
@@ -104,13 +105,24 @@ def main_text(page: Page, site: int, known: Importances, min_importance: float)
     return "\n".join(block.text for block in page.blocks if is_kept[block.branch]) if unlinked[0] else ""
 
 
-def _article(page: Page, spine: set[int], weight: list[float], is_chrome: list[bool]) -> int:
-    """The innermost branch around the main one that holds the title and most of the text, and has no twin."""
-    title = next((block.branch for block in page.blocks if block.is_title and not is_chrome[block.branch]), None)
-    around = {n for n in spine if page.branches[n].tag in _LANDMARKS} if title is None else _lineage(page, title)
-    twins = Counter((branch.parent, branch.label) for branch in page.branches)
-    whole = (n for n in spine & around if twins[page.branches[n].parent, page.branches[n].label] == 1)
-    return max((n for n in whole if page.branches[n].tag in _LANDMARKS or 2 * weight[n] >= weight[0]), default=0)
+def _article(page: Page, spine: set[int], weight: list[float], title: int | None) -> int:
+    """The innermost branch around the main one that is a landmark or holds the title and much of the text.
+
+    A branch that has a twin beside it is taken for one section of several.
+    """
+    twins = Counter((branch.parent, branch.tag, branch.classes) for branch in page.branches)
+    around = spine if title is None else spine & _lineage(page, title)
+    is_marked = any(page.branches[number].tag == "article" for number in around)
+
+    def is_whole(number: int) -> bool:
+        branch = page.branches[number]
+        is_bare = title is not None and not branch.classes and branch.tag != "section"
+        if twins[branch.parent, branch.tag, branch.classes] > 1 and not is_bare:
+            return False
+        is_substantial = len(branch.style) > 1 and weight[number] >= weight[0] / (2 if title is None else 4)
+        return branch.tag in _LANDMARKS or (is_substantial and not is_marked)
+
+    return max(filter(is_whole, around), default=0)
 
 
 def _declared_chrome(page: Page) -> list[bool]:
@@ -121,7 +133,7 @@ def _declared_chrome(page: Page) -> list[bool]:
     """
     chars, titles = [0] * len(page.branches), [branch.tag == "main" for branch in page.branches]
     for block in page.blocks:
-        chars[block.branch] += 0 if block.is_title else len(block.text) - block.link_chars
+        chars[block.branch] += 0 if block.is_title or block.is_link else len(block.text)
         titles[block.branch] |= block.is_title
     chars, titles = _with_descendants(page, chars), _with_descendants(page, titles)
 

@@ -43,6 +43,8 @@ def unnamed_page(number, blocks):
         ("<div><p>short</div><div id=userComments><article><p>a much longer remark</article></div>", "short"),
         ("<form><div class='has-sidebar'><h1>Title</h1><p>text</p><form>Search</form></div></form>", "Title\ntext"),
         ("<ul><li><a href=a>Home</a><li><a href=b>About</a></ul><div><p>text</div>", "text"),
+        ("<div><h1>T</h1><p>the article</div><div><div>a remark</div><div>a reply</div></div>", "T\nthe article"),
+        ("<section><h1>T</h1><p>first part</section><section><p>more</section>", "T\nfirst part\nmore"),
         ("<nav>menu</nav><div class=ad>buy</div><article></article><footer>end</footer>", ""),
         ("just <![odd]> text", "just text"),
         pytest.param("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}", id="endless"),
