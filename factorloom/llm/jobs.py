@@ -33,7 +33,7 @@ def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Write all documents as token files, and report each one's place and checksum as read back from them."""
     folder = output_dir or new_folder(spark, "tokens")
     token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, Vocabulary.load())
-    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return token_files.read_token_files(spark, folder, with_ids=False)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from factorloom.llm.batches import pack_runs, record_portions, unpack_runs, whole_text
+from factorloom.llm.batches import pack_runs, record_portions, whole_text
 from factorloom.llm.tokenizing import ENCODING_BYTES, Vocabulary, checksums
 from factorloom.llm.words import bounds_of
 from factorloom.sources.scratch import materialize, prompt_shuffle_cleanup, scratch_scope
@@ -80,7 +81,7 @@ class Block:
         return cls(start, documents, decode_values(control, data, n_tokens))
 
 
-def write_token_files(documents: DataFrame, folder: str, vocabulary: Vocabulary, block_tokens: int = 2**21) -> None:
+def write_token_files(documents: DataFrame, folder: str, vocabulary: Vocabulary, block_tokens: int = 2**22) -> None:
     """Tokenize ``text`` and write the ids into a new folder, in ascending order of ``doc_id``.
 
     Every row is stored. A null or empty text is just the end id, null ids come first, and rows that share an id
@@ -89,10 +90,10 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: Vocabulary,
     """
     spark = documents.sparkSession
     with scratch_scope(spark), prompt_shuffle_cleanup(spark):
-        tokens = materialize(_tokenize_in_order(documents, vocabulary), compression="zstd")
-        rank_of = _write_ranks(tokens, f"{folder}/ranks", vocabulary)
-        # One row for each shuffle partition.
-        totals = tokens.groupBy("shard").sum("n_tokens").orderBy("shard").collect()
+        tokens = materialize(_tokenize_in_order(documents, vocabulary))
+        summaries = tokens.where("occurrences IS NOT NULL")
+        rank_of = _write_ranks(summaries, f"{folder}/ranks", vocabulary.size)
+        totals = sorted(summaries.select("shard", "offset").collect())
         shard_starts = dict(zip((shard for shard, _ in totals), bounds_of([total for _, total in totals]).tolist()))
         dtype = vocabulary.dtype
 
@@ -103,14 +104,15 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: Vocabulary,
                 block = Block(shard_starts[rows[0]["shard"]] + rows[0]["offset"], np.array(table, _DOCUMENT), ranks)
                 yield pa.record_batch({"start": [f"{block.start:016d}"], "content": [block.to_bytes()]})
 
-        blocks = tokens.mapInArrow(encode, "start string, content binary")
+        blocks = tokens.where("ids IS NOT NULL").drop("occurrences").mapInArrow(encode, "start string, content binary")
         blocks.selectExpr("start", "string(content)").write.partitionBy("start").text(f"{folder}/blocks", "none")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
     """Per stored document: ``doc_id``, the number of ids before it as ``start``, ``n_tokens`` and ``ids``.
 
     ``ids`` holds the tokenizer's own ids as little-endian unsigned 32-bit integers, and ``ids_crc32`` their CRC.
+    An audit that needs only the checksums can do without ``ids``.
     """
     ranks = spark.read.parquet(f"{folder}/ranks").select("rank", "token_id").toArrow()
     id_of = ranks.sort_by("rank")["token_id"].to_numpy().astype("<u4")
@@ -118,62 +120,53 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (Block.from_file(content.as_py()) for batch in batches for content in batch["content"]):
             ids, bounds = id_of[block.ranks], bounds_of(block.documents["n_tokens"])
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.array(block.documents["doc_id"].copy(), mask=~block.documents["has_id"]),
-                    "start": block.start + bounds[:-1],
-                    "n_tokens": np.diff(bounds),
-                    "ids_crc32": checksums(ids, bounds),
-                    "ids": pack_runs(ids, bounds),
-                }
-            )
+            found = {
+                "doc_id": pa.array(block.documents["doc_id"].copy(), mask=~block.documents["has_id"]),
+                "start": block.start + bounds[:-1],
+                "n_tokens": np.diff(bounds),
+                "ids_crc32": checksums(ids, bounds),
+            }
+            yield pa.record_batch(found | ({"ids": pack_runs(ids, bounds)} if with_ids else {}))
 
     files = spark.read.load(f"{folder}/blocks", "binaryFile", recursiveFileLookup=True).select("content")
-    return files.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
+    columns = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return files.mapInArrow(decode, f"{columns}, ids binary" if with_ids else columns)
 
 
 def _tokenize_in_order(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Documents in ordered shards, each with its ids and the number of ids before it in its shard."""
-    encoder = vocabulary.encoder(documents.sparkSession)
+    """Documents in ordered shards, each with its ids and the number of ids before it in its shard.
+
+    Every shard, which is one shuffle partition, ends with a summary row that has the ``occurrences`` of all ids.
+    """
+    encoder, size = vocabulary.encoder(documents.sparkSession), vocabulary.size
+    numbers = {name: pa.int64() for name in ("shard", "offset", "doc_id", "n_tokens")}
+    columns = pa.schema({**numbers, "ids": pa.binary(), "occurrences": pa.list_(pa.int64())})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, offset = TaskContext.get().partitionId(), 0
+        shard, offset, occurrences = TaskContext.get().partitionId(), 0, np.zeros(size, np.int64)
         for batch in record_portions(batches, max_bytes=ENCODING_BYTES):
             ids, bounds = encoder().encode(batch["text"])
-            yield pa.record_batch(
-                {
-                    "shard": np.full(len(batch), shard),
-                    "offset": offset + bounds[:-1],
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": np.diff(bounds),
-                    "ids": pack_runs(ids, bounds),
-                }
-            )
+            places = np.full(len(batch), shard), offset + bounds[:-1], batch["doc_id"], np.diff(bounds)
+            yield pa.record_batch([*places, pack_runs(ids, bounds), [None] * len(batch)], columns)
+            occurrences += np.bincount(ids, minlength=size)
             offset += len(ids)
+        yield pa.RecordBatch.from_pylist([{"shard": shard, "offset": offset, "occurrences": occurrences}], columns)
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.mapInArrow(tokenize, "shard long, offset long, doc_id long, n_tokens long, ids binary")
+    return ordered.mapInArrow(tokenize, from_arrow_schema(columns))
 
 
-def _write_ranks(tokens: DataFrame, path: str, vocabulary: Vocabulary) -> np.ndarray:
+def _write_ranks(summaries: DataFrame, path: str, size: int) -> np.ndarray:
     """Rank the whole vocabulary by falling frequency and then by id, and return the rank of each id."""
-    size, dtype = vocabulary.size, vocabulary.dtype
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
-        for batch in record_portions(batches, "ids"):
-            counts += np.bincount(unpack_runs(batch["ids"], dtype)[0], minlength=size)
-        yield pa.record_batch({"token_id": np.flatnonzero(counts), "occurrences": counts[counts > 0]})
-
-    per_task = tokens.select("ids").mapInArrow(count, "token_id long, occurrences long")
-    seen = per_task.groupBy("token_id").agg(F.sum("occurrences").alias("occurrences")).toArrow()
+    per_shard = summaries.selectExpr("posexplode(occurrences) AS (token_id, occurrences)").where("occurrences > 0")
+    seen = per_shard.groupBy("token_id").agg(F.sum("occurrences").alias("occurrences")).toArrow()
     occurrences = np.zeros(size, np.int64)
     occurrences[seen["token_id"].to_numpy()] = seen["occurrences"].to_numpy()
     ranked = np.argsort(-occurrences, kind="stable")
     table = pa.table({"rank": np.arange(size), "token_id": ranked, "occurrences": occurrences[ranked]})
-    tokens.sparkSession.createDataFrame(table).coalesce(1).write.parquet(path)
+    summaries.sparkSession.createDataFrame(table).coalesce(1).write.parquet(path)
     return np.argsort(ranked).astype("<u4")
 
 

@@ -2,15 +2,20 @@
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from factorloom.llm.batches import pack_runs, per_worker, unpack_runs
 from factorloom.llm.words import bounds_of
@@ -18,10 +23,15 @@ from factorloom.llm.words import bounds_of
 DEFAULT_FILE = "byte_bpe_50k.json"
 ENCODING_BYTES = 2 * 2**20
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 1_300_000
 _LONGEST_REMEMBERED = 40
-_WORDS_PER_CALL = 4096
-_CUT_BEFORE, _CUT_BETWEEN = 1, 2
+_WORDS_IN_A_ROW = 128
+_CUT_BEFORE, _CUT_BETWEEN, _ENDS_LETTER, _ENDS_IN_STOP = 1, 2, 4, 8
+# Latin, Greek and Cyrillic letters, on which all versions of Unicode agree.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-ωА-я]"
+_PLAIN_WORD = f"^ ?{_LETTER}+$"
+# Settings under which a model treats a word as a whole or at random.
+_WORD_OPTIONS = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges", "dropout")
 _BLANKS = b" \n"
 _STOPS = b".,;:!?"
 # The bytes that begin white space outside ASCII, in UTF-8.
@@ -71,58 +81,113 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts = _safe_cuts(json.loads(vocabulary.definition)).ravel()
+        self._pair_flags = _pair_flags(json.loads(vocabulary.definition)).ravel()
+        self._plain = _PlainWords.of(self._tokenizer) if self._pair_flags.any() else None
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text followed by the end id, and the bounds of the texts among them."""
         content, text_bounds = unpack_runs(texts, np.uint8)
-        allowed = self._cuts.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+        flags = self._pair_flags.take(content[:-1].astype(np.uint16) << 8 | content[1:])
         is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = allowed == _CUT_BETWEEN
-        is_cut[:-2] |= allowed == _CUT_BEFORE
         is_cut[text_bounds] = True
+        flags[is_cut[1:-1]] = 0
+        is_cut[:-2] |= flags & _CUT_BEFORE != 0
+        is_cut[1:-1] |= flags & _CUT_BETWEEN != 0
+        is_cut[2:-1] |= (flags[:-1] & _ENDS_LETTER != 0) & (flags[1:] & _ENDS_IN_STOP != 0)
         cuts = np.flatnonzero(is_cut)
         words = pack_runs(content, cuts).dictionary_encode()
-        encoded = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = unpack_runs(pa.array(encoded, pa.large_binary()).take(words.indices), self._vocabulary.dtype)
+        ids, word_bounds = unpack_runs(self._ids_of(words.dictionary).take(words.indices), self._vocabulary.dtype)
         bounds = word_bounds[np.searchsorted(cuts, text_bounds)]
         return np.insert(ids, bounds[1:], self._vocabulary.end_id), bounds + np.arange(len(bounds))
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         if len(self._remembered) > _REMEMBERED_WORDS:
             self._remembered.clear()
-        encoded = list(map(self._remembered.get, words))
-        unseen = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unseen), _WORDS_PER_CALL):
-            places = unseen[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._tokenize([words[place].decode() for place in places])):
-                encoded[place] = ids
-                if len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._remembered[words[place]] = ids
-        return encoded
-
-    def _tokenize(self, words: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        ids = np.array([token for encoding in encodings for token in encoding.ids], self._vocabulary.dtype)
-        return pack_runs(ids, bounds_of(list(map(len, encodings)))).to_numpy(zero_copy_only=False).tolist()
-
-
-def _safe_cuts(definition: dict) -> np.ndarray:
-    """For every pair of bytes, where a text that holds it may be cut without changing its ids.
-
-    That is before a blank that a visible character follows, and between a letter or digit and a stop.
+        ids = pa.array(list(map(self._remembered.get, _as_objects(words))), pa.binary())
+        if self._plain:
+            ids = self._filled(ids, words, self._plain.tokenize, _PLAIN_WORD)
+        return self._filled(ids, words, self._tokenize, "")
+
+    def _filled(self, ids: pa.Array, words: pa.Array, tokenize: Callable, pattern: str) -> pa.Array:
+        """Tokenize and remember the words that match a pattern and have no ids yet."""
+        is_wanted = ids.is_null().to_numpy(zero_copy_only=False)
+        matches = pc.match_substring_regex(words.filter(is_wanted).cast(pa.string()), pattern)
+        is_wanted[is_wanted.copy()] = matches.to_numpy(zero_copy_only=False)
+        if not is_wanted.any():
+            return ids
+        wanted = words.filter(is_wanted)
+        tokens, bounds = tokenize(_as_objects(wanted))
+        found = pack_runs(tokens.astype(self._vocabulary.dtype), bounds)
+        is_short = pc.less_equal(pc.binary_length(wanted), _LONGEST_REMEMBERED)
+        self._remembered.update(zip(_as_objects(wanted.filter(is_short)), _as_objects(found.filter(is_short))))
+        return pc.replace_with_mask(ids, is_wanted, found)
+
+    def _tokenize(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return _token_ids(self._tokenizer, [word.decode() for word in words])
+
+
+@dataclass(frozen=True)
+class _PlainWords:
+    """Halves the cost of words that need no splitting, by handing the tokenizer's model many of them in a row.
+
+    They are spelled in the byte-level alphabet and kept apart by a byte that takes part in no merge.
+    """
+
+    model: Tokenizer
+    alphabet: np.ndarray
+    separator_id: int
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> "_PlainWords | None":
+        # Printable bytes stand for themselves, and the others take the characters from 256 on.
+        alphabet = np.arange(256, dtype="<u4")
+        is_moved = ~np.isin(alphabet, list(map(ord, ByteLevel.alphabet())))
+        alphabet[is_moved] = 256 + np.arange(is_moved.sum())
+        model, separator = tokenizer.model, chr(alphabet[0])
+        if not isinstance(model, BPE) or any(getattr(model, option) for option in _WORD_OPTIONS):
+            return None
+        if [token for token in tokenizer.get_vocab() if separator in token] != [separator]:
+            return None
+        return cls(Tokenizer(model), alphabet, tokenizer.token_to_id(separator))
+
+    def tokenize(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        rows = (b"\0".join([*words[at : at + _WORDS_IN_A_ROW], b""]) for at in range(0, len(words), _WORDS_IN_A_ROW))
+        spelled = [self.alphabet.take(np.frombuffer(row, np.uint8)).tobytes().decode("utf-32-le") for row in rows]
+        ids, _ = _token_ids(self.model, spelled)
+        ends = np.flatnonzero(ids == self.separator_id)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
+
+def _token_ids(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids)))
+
+
+def _as_objects(column: pa.Array) -> list[bytes]:
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+def _pair_flags(definition: dict) -> np.ndarray:
+    """For every pair of bytes, what it says about cutting a text without changing its ids.
+
+    That is safe before a blank that a visible character follows, after such a line feed, and between a letter
+    and a stop.
     """
-    cuts = np.zeros((256, 256), np.uint8)
+    flags = np.zeros((256, 256), np.uint8)
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     looks_around = definition.get("normalizer") or splitter.get("add_prefix_space")
     if not is_byte_level or looks_around or not all(map(_is_self_contained, added)):
-        return cuts
+        return flags
     doubtful = {0x7F, *_WIDE_BLANK_LEADS, *(token["content"].encode()[0] for token in added)}
-    cuts[np.ix_(list(_BLANKS), [byte for byte in range(ord("!"), 256) if byte not in doubtful])] = _CUT_BEFORE
-    cuts[np.ix_([byte for byte in range(128) if chr(byte).isalnum()], list(_STOPS))] = _CUT_BETWEEN
-    return cuts
+    visible = [byte for byte in range(ord("!"), 256) if byte not in doubtful]
+    flags[np.ix_(list(_BLANKS), visible)] |= _CUT_BEFORE
+    flags[ord("\n"), visible] |= _CUT_BETWEEN
+    flags[:, list(_STOPS)] |= _ENDS_IN_STOP
+    for letter in re.findall(_LETTER, "".join(map(chr, range(0x800)))):
+        flags[(..., *letter.encode())] |= _ENDS_LETTER
+    return flags
 
 
 def _is_self_contained(added_token: dict) -> bool:
