@@ -5,6 +5,8 @@ The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality
 (conv_id, turn, role, text), each as ``<table>.parquet``.
 """
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.llm import (
@@ -23,6 +25,9 @@ from factorloom.llm.classifying import in_fold
 from factorloom.llm.tokenizing import Vocabulary
 from factorloom.sources.scratch import new_folder
 
+# What ``near_duplicate_components`` returns where ids are unique, as plain DuckDB SQL.
+NEAR_DUPLICATE_COMPONENTS_SQL = Path(__file__).with_name("near_duplicate_components.sql").read_text(encoding="utf-8")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder."""

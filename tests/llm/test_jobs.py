@@ -2,6 +2,7 @@
 
 import zlib
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -31,8 +32,8 @@ def write_corpus(folder, rows, toxic, items):
 
 
 @pytest.fixture(scope="module")
-def scored(spark, medium_market):
-    runs = (jobs.language_mixtures, jobs.toxicity_scores, jobs.quality_scores)
+def results(spark, medium_market):
+    runs = (jobs.language_mixtures, jobs.toxicity_scores, jobs.quality_scores, jobs.near_duplicate_components)
     return dict(zip(runs, together(spark, *(lambda job=job: job(spark, medium_market).toPandas() for job in runs))))
 
 
@@ -44,14 +45,21 @@ def scored(spark, medium_market):
         (jobs.quality_scores, (5, 0), "labels.quality", "predicted", 0.97),
     ],
 )
-def test_classifiers_are_accurate_on_held_out_documents(medium_market, scored, job, fold, truth, prediction, accuracy):
-    found, (table, column) = scored[job], truth.split(".")
+def test_classifiers_are_accurate_on_held_out_documents(medium_market, results, job, fold, truth, prediction, accuracy):
+    found, (table, column) = results[job], truth.split(".")
     assert sorted(found.doc_id) == sorted(pd.read_parquet(f"{medium_market}/documents.parquet").doc_id)
     assert list(found.held_out) == [zlib.crc32(str(doc_id).encode()) % fold[0] == fold[1] for doc_id in found.doc_id]
     held_out = found[found.held_out].merge(pd.read_parquet(f"{medium_market}/{table}.parquet"), on="doc_id")
     assert (held_out[prediction] == held_out[column]).mean() >= accuracy
 
 
+def test_near_duplicates_match_their_sql(medium_market, results):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM read_parquet('{medium_market}/documents.parquet')")
+        wanted = connection.sql(jobs.NEAR_DUPLICATE_COMPONENTS_SQL).fetchall()
+    assert sorted(results[jobs.near_duplicate_components].itertuples(index=False)) == sorted(wanted)
+
+
 def test_the_pipeline_packs_just_the_clean_documents(spark, tmp_path_factory):
     item = prose("item", 20)
     clean = [(n, prose(n, 120)) for n in range(120)]
