@@ -9,7 +9,7 @@ from factorloom.functions.numbers import finite
 from factorloom.functions.text import padded_code
 from factorloom.operators.ordering import with_neighbours
 from factorloom.partitioning import by_group_size
-from factorloom.schemas import BAR_MEASURES, FETCH_ORDER, PANEL_KEY, RATIOS
+from factorloom.schemas import BAR_MEASURES, FETCH_ORDER, PANEL_KEY, RATIOS, SOURCE_ORDER
 
 _MEASURES = f"struct({', '.join(BAR_MEASURES)})"
 
@@ -41,10 +41,15 @@ def on_time(fetches: DataFrame, hour: int = 9, minute: int = 30) -> DataFrame:
     return fetches.where(f"fetched_at < {deadline}")
 
 
+def with_source_order(rows: DataFrame) -> DataFrame:
+    """Fetches or landed lines with all columns of ``SOURCE_ORDER``, null where their kind has none."""
+    return rows.withColumns({name: F.expr("bigint(NULL)") for name in SOURCE_ORDER if name not in rows.columns})
+
+
 def with_first_report(ratios: DataFrame) -> DataFrame:
     """Ratio fetches in the layout that ``first_and_last`` merges: each is its own first and last report."""
-    report = f"struct({', '.join([*FETCH_ORDER, *RATIOS])})"
-    return ratios.selectExpr(*PANEL_KEY, f"{report} AS first_report", f"{report} AS last_report")
+    report = f"struct({', '.join([*SOURCE_ORDER, *RATIOS])})"
+    return with_source_order(ratios).selectExpr(*PANEL_KEY, f"{report} AS first_report", f"{report} AS last_report")
 
 
 def first_and_last(reports: DataFrame) -> DataFrame:
@@ -88,7 +93,9 @@ def price_adjustments(bars: DataFrame, min_bars: int = 3) -> DataFrame:
     """The days on which the provider rescaled a stock's past prices, as it does after a dividend or a split.
 
     A bar counts as rescaled if it comes again with the same volume and amount, but with both its close and
-    its high moved the same way. ``price_factor`` is the ratio of the new closes to the old ones.
+    its high moved the same way. ``price_factor`` is the ratio of the new closes to the old ones. Every such
+    day is returned. Its ``kind`` is 'adjustment' from ``min_bars`` bars on, and below that 'uncertain', since
+    a corrected bar and the adjustment of a newly listed stock look alike.
     """
     rescaled = by_group_size(bars, PANEL_KEY, _with_previous_fetch).where(
         """measures.volume = before.volume AND measures.amount = before.amount
@@ -101,7 +108,7 @@ def price_adjustments(bars: DataFrame, min_bars: int = 3) -> DataFrame:
         F.expr("max(trade_date) AS last_date"),
         F.expr("sum(measures.close) / sum(before.close) AS price_factor"),
     )
-    return events.where(f"bars >= {min_bars}")
+    return events.selectExpr("*", f"IF(bars >= {min_bars}, 'adjustment', 'uncertain') AS kind")
 
 
 def _with_previous_fetch(bars: DataFrame, sliced: bool) -> DataFrame:

@@ -145,3 +145,10 @@ def compare_holdings(**portfolios: DataFrame) -> DataFrame:
     first, second = (rows.selectExpr(*PANEL_KEY, f"'{name}_only' AS status") for name, rows in portfolios.items())
     status = F.expr("IF(count(*) = 2, 'both', max(status)) AS status")
     return first.union(second).groupBy("trade_date", "ts_code").agg(status)
+
+
+def revised_picks(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every pick of either portfolio as 'added', 'kept' or 'removed', with its score and weight in the new one."""
+    both = new.join(old.selectExpr(*PANEL_KEY, "true AS was_held"), list(PANEL_KEY), "full")
+    action = "CASE WHEN weight IS NULL THEN 'removed' WHEN was_held THEN 'kept' ELSE 'added' END AS action"
+    return both.selectExpr("trade_date", "ts_code", action, "composite_score AS score", "weight")

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.concurrency import together
-from factorloom.operators import bars, cleaning, factors, fetches
+from factorloom.defaults import STEP_DAYS, TOP_N
+from factorloom.operators import bars, calendars, cleaning, factors, fetches, scoring, selection
 from factorloom.plans.market import Market
 from factorloom.schemas import BAR_MEASURES, LINE_ORDER, PANEL_KEY, RATIOS
 from factorloom.sources import provider_files
@@ -22,9 +23,6 @@ from factorloom.streaming import handlers
 from factorloom.streaming.feeds import BatchHandler
 from factorloom.streaming.replay import DELIVERIES, delivery_number
 
-# Landed lines have no record number. This one lets them win against a fetch of the same instant.
-_LANDED_ROW_ID = 2**63 - 1
-
 
 def upsert_daily_bars(
     spark: SparkSession, data_dir: str, *, batches: int = DELIVERIES, store_dir: str | None = None
@@ -62,7 +60,7 @@ def merge_landed_bars(spark: SparkSession, data_dir: str, *, store_dir: str | No
         _, incoming = together(
             spark,
             lambda: handlers.update_bars(store, market.table("stock_daily")),
-            lambda: materialize(landed.drop("file_id", "line_no").withColumn("row_id", F.lit(_LANDED_ROW_ID))),
+            lambda: materialize(landed),
         )
     actions = fetches.merge_actions(store.read("bars", store.partitions_of(incoming)), incoming)
     with store.update():
@@ -91,6 +89,43 @@ def incremental_factor_refresh(
     return factors.changed_factors(before, apply(is_new))
 
 
+def roll_strategy_forward(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    top_n: int = TOP_N,
+    step_days: int = STEP_DAYS,
+    store_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The nightly run: merge landed bars and ratios into the history, select again, and show the revised picks.
+
+    Lags and the rebalance grid run on from stored into landed dates. Unreadable files are skipped. The new
+    holdings overwrite 'portfolio_holding'. Against the holdings of the history alone, each pick is 'added',
+    'kept' or 'removed'; a removed one has no score or weight. Raises ``NoDataError`` without a rebalance date.
+    """
+    market, store = Market(spark, data_dir), Store(spark, store_dir)
+
+    def merge(table: str, feed: str, handler: BatchHandler) -> None:
+        landed = provider_files.parse_feed(market.table("provider_files"), feed)
+        handler(store, market.table(table).unionByName(materialize(landed), allowMissingColumns=True))
+
+    with store.update():
+        *_, old_factors = together(
+            spark,
+            lambda: merge("stock_daily", "bars", handlers.update_bars),
+            lambda: merge("valuation", "valuation", handlers.update_ratios),
+            market.factors,
+        )
+    ratios = fetches.restatements(store.read("ratios")).select(*PANEL_KEY, *RATIOS)
+    clean = cleaning.clean(store.read("bars").select(*PANEL_KEY, "close", "volume").join(ratios, list(PANEL_KEY)))
+    table = selection.require_factors(materialize(factors.factor_table(clean)))
+    scored = scoring.composite_scores(calendars.on_rebalance_dates(table, step_days))
+    picks = materialize(selection.best_stocks(scored, "composite_score", top_n))
+    OutputFolder(spark, output_dir).write("portfolio_holding", picks)
+    return selection.revised_picks(selection.build_portfolio(old_factors, top_n, step_days), picks)
+
+
 def bar_revision_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write every version of each bar with the time span in which it was believed, for audits and replays.
 
@@ -100,9 +135,12 @@ def bar_revision_history(spark: SparkSession, data_dir: str, *, output_dir: str
     return OutputFolder(spark, output_dir, "parquet").publish("bar_versions", versions)
 
 
-def price_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which a stock's past prices were rescaled, which explains why old results change."""
-    return fetches.price_adjustments(Market(spark, data_dir).bar_fetches())
+def price_adjustments(spark: SparkSession, data_dir: str, *, min_bars: int = 3) -> DataFrame:
+    """Find the days on which a stock's past prices were rescaled, which explains why old results change.
+
+    All are listed. The ``kind`` is 'adjustment' if at least ``min_bars`` bars changed, and else 'uncertain'.
+    """
+    return fetches.price_adjustments(Market(spark, data_dir).bar_fetches(), min_bars)
 
 
 def join_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +174,12 @@ def resample_bars(spark: SparkSession, data_dir: str, *, frequencies: Sequence[s
 
 
 def _apply_in_batches(store: Store, rows: DataFrame, handler: BatchHandler, batches: int) -> None:
+    """Apply the batches that the store does not have yet. Other rows, or another division of them, start anew."""
     batch = delivery_number([rows], batches)
-    for number in range(batches):
+    count, checksum = rows.select(F.count("*"), F.sum(F.hash(*rows.columns, batch))).first()
+    source = f"{handler.__name__} {count} {checksum}"
+    for number in range(store.progress.get(source, 0), batches):
         with store.update():
             handler(store, rows.where(batch == number))
+            store.progress.clear()
+            store.progress[source] = number + 1

@@ -7,7 +7,7 @@ WITH rescaled AS (
         AND (close > old_close AND high > lag(high) OVER w OR close < old_close AND high < lag(high) OVER w)
 )
 SELECT ts_code, fetched_at::DATE AS adjusted_on, count(*) AS bars, min(trade_date) AS first_date,
-    max(trade_date) AS last_date, sum(close) / sum(old_close) AS price_factor
+    max(trade_date) AS last_date, sum(close) / sum(old_close) AS price_factor,
+    if(count(*) >= 3, 'adjustment', 'uncertain') AS kind
 FROM rescaled
 GROUP BY 1, 2
-HAVING bars >= 3

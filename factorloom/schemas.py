@@ -1,5 +1,6 @@
 """Declared layouts of the tables that the library reads and writes."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
@@ -41,6 +42,8 @@ RATIOS = ("pe_ttm", "pb")
 # Of two fetches, or two landed lines, with the same key, the greater by these columns counts.
 FETCH_ORDER = ("fetched_at", "row_id")
 LINE_ORDER = ("fetched_at", "file_id", "line_no")
+# The same for a table that holds both kinds. A landed line wins against a fetch of the same instant.
+SOURCE_ORDER = ("fetched_at", "file_id", "line_no", "row_id")
 
 
 def _schema(**columns: DataType) -> StructType:
@@ -67,15 +70,29 @@ MARKET_TABLES = {
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, with the CSV header of each column whose header is not its name."""
+    """A table's columns, with the CSV header of each column whose header is not its name.
+
+    ``extras`` are the headers of undeclared columns. In a DataFrame their values form one array, ``extras``.
+    """
 
     schema: StructType
     headers: dict[str, str] = field(default_factory=dict)
+    extras: tuple[str, ...] | None = None
 
     def header(self, column: str) -> str:
         """The name under which a column appears in CSV files."""
         return self.headers.get(column, column)
 
+    def with_extras(self, names: Sequence[str]) -> "Layout":
+        """This layout followed by text columns. A header that is taken, in any letter case, gets underscores."""
+        taken, extras = {self.header(column).lower() for column in self.schema.names}, []
+        for name in names:
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+            extras.append(name)
+        return Layout(self.schema, self.headers, tuple(extras))
+
 
 # The tables through which the stages of a research run hand over to each other.
 STAGE_TABLES = {

@@ -8,6 +8,7 @@ planner its true size, so that Spark broadcasts it only if it really is small.
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,8 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    if warehouse.startswith("file:") and not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", "").rstrip("/")
+    if urlsplit(warehouse).scheme in ("", "file") and not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     folder = f"{warehouse}/{_OWN_FOLDER}"
     location = Location(spark, folder)
@@ -46,19 +47,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them without their lineage.
 
     The table gets a folder of its own, which goes when the enclosing ``scratch_scope`` or else the
     application ends.
     """
+    return rows.sparkSession.read.schema(rows.schema).parquet(materialize_folders(rows))
+
+
+def materialize_folders(rows: DataFrame, *by: str) -> str:
+    """Write rows as ``materialize`` does, into a subfolder for each value of ``by``, and return the path."""
     spark = rows.sparkSession
     scope = _scope_folder.get()
     path = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "scratch")
-    rows.write.parquet(path, compression=compression)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).partitionBy(*by).parquet(path)
     if not scope:
         Location(spark, path).delete_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    return path
 
 
 @contextmanager

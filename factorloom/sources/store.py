@@ -1,20 +1,23 @@
 """Parquet tables that are updated batch by batch and survive a stop at any point.
 
-An update rewrites only the partitions that it touches, into new folders, and then publishes a small
-JSON file that lists the current folder of every partition. Until that file exists, readers and
+An update writes only the rows that it changes, as a delta beside each partition's base rows, and then
+publishes a small JSON file that lists the folders of every partition. Until that file exists, readers and
 restarts see the state before the update. Nothing is changed in place.
+
+Deltas are folded into their base once they have half its rows, so that cost is in proportion to the changes too.
 """
 
 import json
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorloom.partitioning import group_limit
 from factorloom.sources.filesystem import Location
 from factorloom.sources.scratch import new_folder
 
@@ -25,7 +28,27 @@ WHOLE = "'all'"
 
 Merge = Callable[[DataFrame], DataFrame]
 
-_SMALL_BATCH_ROWS = 50_000
+_MAX_DELTAS = 16
+
+
+@dataclass(frozen=True)
+class Scope:
+    """The rows of some partitions that agree with a row of each of the ``filters``, in that filter's columns."""
+
+    partitions: list[str]
+    filters: Sequence[DataFrame]
+
+
+@dataclass(frozen=True)
+class Changes:
+    """The rows that an update inserted, replaced or deleted, and the sorted labels of their partitions."""
+
+    partitions: list[str]
+    rows: DataFrame
+
+    def by(self, *columns: str) -> Scope:
+        """All that shares these columns with a changed row."""
+        return Scope(self.partitions, [self.rows.select(*columns).distinct()])
 
 
 class Store:
@@ -51,6 +74,11 @@ class Store:
         """The number of the last streaming batch that was applied, or -1."""
         return self._state["last_batch"]
 
+    @property
+    def progress(self) -> dict[str, int]:
+        """Counters that a job may set inside ``update``, to be published with its changes."""
+        return self._state.setdefault("progress", {})
+
     @property
     def partitioning(self) -> str:
         """The SQL expression that gives a row the label of its partition."""
@@ -68,12 +96,20 @@ class Store:
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or only some of its partitions. The rows stay as they are for the retained updates."""
         entry = self._state["tables"][table]
-        chosen = entry["folders"].keys() if partitions is None else entry["folders"].keys() & set(partitions)
-        paths = [f"{self.path}/{entry['folders'][label]}" for label in sorted(chosen)]
-        schema = StructType.fromJson(entry["schema"])
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        labels = self.partitions(table) if partitions is None else sorted(entry["folders"].keys() & set(partitions))
+        base = self._scan(StructType.fromJson(entry["schema"]), [entry["folders"][label] for label in labels])
+        if entry.get("deltas", {}).keys().isdisjoint(labels):
+            return base
+        key = F.struct(*entry["keys"])
+        replaced = self._deltas(entry, labels).select(key.alias("_key"))
+        standing = base.join(replaced, key == F.col("_key"), "left_anti")
+        return standing.union(self._last_changes(entry, labels).where("NOT _deleted").select(base.columns))
+
+    def select(self, table: str, scope: Scope) -> DataFrame:
+        """The rows of a table that lie in a scope."""
+        rows = self.read(table, scope.partitions)
+        narrowed = reduce(lambda kept, values: kept.join(values, values.columns, "left_semi"), scope.filters, rows)
+        return narrowed.select(rows.columns)
 
     @contextmanager
     def update(self, batch_id: int | None = None) -> Iterator[None]:
@@ -88,45 +124,100 @@ class Store:
 
     def replace(self, table: str, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make ``rows`` the whole content of the given partitions. Call inside ``update``."""
-        entry = self._state["tables"].setdefault(table, {"schema": rows.schema.jsonValue(), "folders": {}})
+        entry = self._entry(table, rows)
         if not partitions:
             return
-        folder = f"{table}/{uuid4().hex}"
-        self._own_paths_last_used[folder] = self._state["version"]
-        labelled = rows.selectExpr("*", f"{self.partitioning} AS part")
-        labelled.write.parquet(f"{self.path}/{folder}", partitionBy="part")
-        names = self._at(folder).names()
-        written = {name.removeprefix("part="): f"{folder}/{name}" for name in names if name.startswith("part=")}
+        written = self._write(table, rows)
         if strays := written.keys() - set(partitions):
             raise ValueError(f"rows for {table} fall outside the partitions being replaced: {sorted(strays)}")
-        entry["folders"] = {label: old for label, old in entry["folders"].items() if label not in partitions} | written
+        for part in ("folders", "rows", "deltas"):
+            entry[part] = {label: old for label, old in entry[part].items() if label not in partitions}
+        for label, (folder, count) in written.items():
+            entry["folders"][label], entry["rows"][label] = folder, count
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], merge: Merge) -> list[str]:
-        """Add rows to a table and return the partitions that they touched. Call inside ``update``.
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], merge: Merge) -> Changes:
+        """Add rows to a table. Call inside ``update``.
 
-        ``merge`` reduces stored and new rows to one for each value of ``keys``, which hold no nulls. If the
-        new rows are few, their keys are broadcast, and all other stored rows are copied without a shuffle.
+        ``merge`` reduces stored and new rows to one for each value of ``keys``, which hold no nulls.
         """
-        counts = self.partitions_of(rows)
-        if counts.keys().isdisjoint(self.partitions(table)):
-            merged = merge(rows)
-        elif sum(counts.values()) <= min(_SMALL_BATCH_ROWS, group_limit(self.spark)):
-            stored, changed = self.read(table, counts), F.broadcast(rows.select(*keys))
-            affected, others = (stored.join(changed, list(keys), how) for how in ("left_semi", "left_anti"))
-            merged = others.unionByName(merge(affected.unionByName(rows)))
-        else:
-            merged = merge(self.read(table, counts).unionByName(rows))
-        self.replace(table, merged, counts)
-        return list(counts)
+        if self.partitions(table):
+            scope = Scope(list(self.partitions_of(rows)), [rows.select(*keys).distinct()])
+            rows = self.select(table, scope).unionByName(rows)
+        return self._append(table, merge(rows).selectExpr("*", "false AS _deleted"), keys)
+
+    def revise(self, table: str, rows: DataFrame, keys: Sequence[str], scope: Scope) -> Changes:
+        """Make ``rows`` the whole content of a scope, writing only what differs. Call inside ``update``."""
+        if set(scope.partitions).isdisjoint(self.partitions(table)):
+            return self._append(table, rows.selectExpr("*", "false AS _deleted"), keys)
+        old = self.select(table, scope).select(rows.columns).selectExpr(*keys, "struct(*) AS old")
+        both = old.unionByName(rows.selectExpr(*keys, "struct(*) AS new"), allowMissingColumns=True)
+        compared = both.groupBy(*keys).agg(F.expr("max(old) AS old"), F.expr("max(new) AS new"))
+        different = compared.where("NOT old <=> new").selectExpr("coalesce(new, old) AS row", "new IS NULL AS _deleted")
+        return self._append(table, different.select("row.*", "_deleted"), keys)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned updates, which may be archived once nobody reads them."""
         present = {f"{table}/{name}" for table in self._state["tables"] for name in self._at(table).names()}
         return [f"{self.path}/{folder}" for folder in sorted(present - self._folders_in_use())]
 
+    def _entry(self, table: str, rows: DataFrame) -> dict:
+        entry = self._state["tables"].setdefault(table, {"schema": rows.schema.jsonValue()})
+        for part in ("folders", "rows", "deltas"):
+            entry.setdefault(part, {})
+        return entry
+
+    def _append(self, table: str, changes: DataFrame, keys: Sequence[str]) -> Changes:
+        entry = self._entry(table, changes.drop("_deleted"))
+        entry["keys"], entry["appended"] = list(keys), entry.get("appended", 0) + 1
+        written = self._write(table, changes.selectExpr("*", f"{entry['appended']}L AS _order"))
+        for label, (folder, count) in written.items():
+            if label in entry["folders"]:
+                entry["deltas"].setdefault(label, {})[folder] = count
+            else:
+                entry["folders"][label], entry["rows"][label] = folder, count
+        self._compact(table)
+        folders = [folder for folder, _ in written.values()]
+        return Changes(sorted(written), self._scan(StructType.fromJson(entry["schema"]), folders))
+
+    def _compact(self, table: str) -> None:
+        """Fold large deltas into their bases, and merge many small ones into one."""
+        entry = self._state["tables"][table]
+        sizes = {label: sum(deltas.values()) for label, deltas in entry["deltas"].items()}
+        if outgrown := [label for label, size in sizes.items() if 2 * size >= entry["rows"].get(label, 0)]:
+            self.replace(table, self.read(table, outgrown), outgrown)
+        if crowded := [label for label, deltas in entry["deltas"].items() if len(deltas) > _MAX_DELTAS]:
+            for label, (folder, count) in self._write(table, self._last_changes(entry, crowded)).items():
+                entry["deltas"][label] = {folder: count}
+
+    def _deltas(self, entry: dict, labels: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(entry["schema"]).add("_deleted", "boolean").add("_order", "long")
+        return self._scan(schema, [folder for label in labels for folder in entry["deltas"].get(label, ())])
+
+    def _last_changes(self, entry: dict, labels: Sequence[str]) -> DataFrame:
+        deltas = self._deltas(entry, labels)
+        if all(len(entry["deltas"].get(label, ())) <= 1 for label in labels):
+            return deltas
+        return deltas.groupBy(*entry["keys"]).agg(F.expr("max_by(struct(*), _order) AS row")).select("row.*")
+
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _write(self, table: str, rows: DataFrame) -> dict[str, tuple[str, int]]:
+        """Write rows to new folders, a few files per partition, and return each partition's folder and row count."""
+        folder = f"{table}/{uuid4().hex}"
+        self._own_paths_last_used[folder] = self._state["version"]
+        labelled = rows.selectExpr("*", f"{self.partitioning} AS part")
+        labelled.hint("rebalance", "part").write.parquet(f"{self.path}/{folder}", partitionBy="part")
+        counts = self._scan(labelled.schema, [folder]).groupBy("part").count().collect()
+        return {label: (f"{folder}/part={label}", count) for label, count in counts}
+
     def _folders_in_use(self) -> set[str]:
         tables = self._state["tables"].values()
-        return {partition.rpartition("/")[0] for entry in tables for partition in entry["folders"].values()}
+        bases = [folder for entry in tables for folder in entry["folders"].values()]
+        deltas = [folder for entry in tables for folders in entry.get("deltas", {}).values() for folder in folders]
+        return {partition.rpartition("/")[0] for partition in bases + deltas}
 
     def _remove_expired(self) -> None:
         in_use, version = self._folders_in_use(), self._state["version"]

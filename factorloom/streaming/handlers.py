@@ -14,22 +14,23 @@ from factorloom.concurrency import together
 from factorloom.defaults import LOOKBACK, TOP_N
 from factorloom.operators import baskets, cleaning, factors, fetches, scoring, selection
 from factorloom.operators.ordering import first_rows
-from factorloom.schemas import FETCH_ORDER, LINE_ORDER, PANEL_KEY
+from factorloom.schemas import FETCH_ORDER, LINE_ORDER, PANEL_KEY, SOURCE_ORDER
 from factorloom.sources import provider_files
 from factorloom.sources.scratch import materialize
-from factorloom.sources.store import WHOLE, Store
+from factorloom.sources.store import WHOLE, Changes, Scope, Store
 
 # The partitioning that a store for ``update_feed_health`` needs.
 BY_FETCH_MONTH = "string(trunc(date(hour_start), 'month'))"
 
 
-def update_bars(store: Store, bars: DataFrame) -> list[str]:
-    """Keep 'bars': the latest fetch of each stock and date. Returns the partitions touched."""
-    return store.upsert("bars", fetches.normalize(bars), PANEL_KEY, fetches.latest)
+def update_bars(store: Store, bars: DataFrame) -> Changes:
+    """Keep 'bars': the latest fetch or landed line of each stock and date."""
+    rows = fetches.with_source_order(fetches.normalize(bars))
+    return store.upsert("bars", rows, PANEL_KEY, partial(fetches.latest, order=SOURCE_ORDER))
 
 
 def update_ratios(store: Store, ratios: DataFrame) -> None:
-    """Keep 'ratios': the first and the latest report of each stock and date."""
+    """Keep 'ratios': the first and the latest report of each stock and date, whether fetched or landed."""
     store.upsert("ratios", fetches.with_first_report(fetches.normalize(ratios)), PANEL_KEY, fetches.first_and_last)
 
 
@@ -62,9 +63,10 @@ def update_matches(store: Store, bars: DataFrame, ratios: DataFrame, within_hour
         lambda: store.upsert("bar_fetches", _with_measures(bars, "close"), ["row_id"], _without_copies),
         lambda: store.upsert("ratio_fetches", fetches.normalize(ratios), ["row_id"], _without_copies),
     )
-    touched = {*by_bars, *by_ratios}
-    fetched = store.read("bar_fetches", touched), store.read("ratio_fetches", touched)
-    store.replace("matches", fetches.match_fetches(*fetched, within_hours), touched)
+    touched = sorted({*by_bars.partitions, *by_ratios.partitions})
+    scope = Changes(touched, by_bars.rows.unionByName(by_ratios.rows, allowMissingColumns=True)).by(*PANEL_KEY)
+    fetched = store.select("bar_fetches", scope), store.select("ratio_fetches", scope)
+    store.revise("matches", fetches.match_fetches(*fetched, within_hours), ["bar_row_id", "valuation_row_id"], scope)
 
 
 def update_factors(
@@ -73,33 +75,36 @@ def update_factors(
     ratios: DataFrame,
     measures: Sequence[str] = ("close", "volume"),
     lookback: int = LOOKBACK,
-) -> list[str]:
-    """Keep 'current' and 'clean' with the given bar measures, and 'factors'. Returns the partitions revised.
+) -> Changes:
+    """Keep 'current' and 'clean' with the given bar measures, and 'factors', whose changes are returned.
 
     A fetch can move its date's medians, and through them the clean rows of any stock, so the touched
-    partitions are cleaned again. A changed row shifts its stock's later lags across gaps of any length, so
-    factors are revised from the first touched partition onward. Of the partitions before it, only each
-    stock's last ``lookback`` rows are needed. The store must be partitioned by time.
+    dates are cleaned again. A changed row shifts its stock's later lags across gaps of any length, so the
+    factors of those stocks are revised from the first changed partition onward. The store must be
+    partitioned by time.
     """
     sides = cleaning.side_by_side(_with_measures(bars, *measures), fetches.normalize(ratios))
-    touched = store.upsert("current", sides, PANEL_KEY, cleaning.current_sides)
-    store.replace("clean", cleaning.clean(cleaning.paired(store.read("current", touched)), is_stored=True), touched)
+    dates = store.upsert("current", sides, PANEL_KEY, cleaning.current_sides).by("trade_date")
+    changed = store.revise("clean", cleaning.clean(cleaning.paired(store.select("current", dates))), PANEL_KEY, dates)
 
-    revised = [label for label in store.partitions("current") if touched and label >= touched[0]]
-    earlier = [label for label in store.partitions("clean") if label not in revised]
+    first = min(changed.partitions, default=None)
+    stocks = materialize(changed.rows.groupBy("ts_code").agg(F.expr("min(trade_date) AS trade_date")))
+    scope = Scope([label for label in store.partitions("current") if first and label >= first], [stocks[["ts_code"]]])
     needed = [*PANEL_KEY, "close", "pe_ttm"]
-    rows = store.read("clean", revised).selectExpr(*needed, "true AS is_revised")
-    warm_up = first_rows(store.read("clean", earlier), ["ts_code"], [F.desc("trade_date")], lookback)
-    table = factors.factor_table(rows.union(warm_up.selectExpr(*needed, "false")), lookback, keep=["is_revised"])
-    store.replace("factors", table.where("is_revised").drop("is_revised"), revised)
-    return revised
+    rows = store.select("clean", scope).selectExpr(*needed, "true AS is_revised")
+    if earlier := [label for label in store.partitions("clean") if first and label < first]:
+        rows = rows.union(_last_rows(store, stocks[["ts_code"]], earlier, lookback).selectExpr(*needed, "false"))
+    _note_first_dates(store, stocks)
+    table = factors.factor_table(rows, lookback, keep=["is_revised"])
+    return store.revise("factors", table.where("is_revised").drop("is_revised"), PANEL_KEY, scope)
 
 
 def update_picks(store: Store, bars: DataFrame, ratios: DataFrame, top_n: int = TOP_N) -> None:
     """Keep the tables of ``update_factors``, and 'picks': the best scored stocks of every date."""
-    revised = update_factors(store, bars, ratios)
-    best = selection.best_stocks(scoring.composite_scores(store.read("factors", revised)), "composite_score", top_n)
-    store.replace("picks", best.select("trade_date", "place", "ts_code", "composite_score"), revised)
+    dates = update_factors(store, bars, ratios).by("trade_date")
+    best = selection.best_stocks(scoring.composite_scores(store.select("factors", dates)), "composite_score", top_n)
+    key = ["trade_date", "place"]
+    store.revise("picks", best.select(*key, "ts_code", "composite_score"), key, dates)
 
 
 def update_feed_health(store: Store, bars: DataFrame) -> None:
@@ -118,8 +123,8 @@ def update_feed_health(store: Store, bars: DataFrame) -> None:
     deliveries = fetches.normalize(bars).selectExpr(
         *(f"{sql} AS {name}" for name, sql in fetch.items()), "1L AS copies"
     )
-    touched = store.upsert("ledger", deliveries, ["row_id"], counted)
-    hours = store.read("ledger", touched).groupBy("hour_start")
+    touched = store.upsert("ledger", deliveries, ["row_id"], counted).by("hour_start")
+    hours = store.select("ledger", touched).groupBy("hour_start")
     health = hours.agg(
         F.expr("sum(copies) AS deliveries"),
         F.expr("count(*) AS fetches"),
@@ -127,13 +132,38 @@ def update_feed_health(store: Store, bars: DataFrame) -> None:
         F.expr("count_if(is_late) AS late_fetches"),
         F.expr("count_if(is_incomplete) AS incomplete_fetches"),
     )
-    store.replace("health", health, touched)
+    store.revise("health", health, ["hour_start"], touched)
 
 
 def update_basket_moves(store: Store, bars: DataFrame, standing: DataFrame) -> None:
     """Keep 'moves': each portfolio's indicative daily move. ``standing`` is ``baskets.standing_targets``."""
-    touched = store.upsert("bars", _with_measures(bars, "pct_change"), PANEL_KEY, fetches.latest)
-    store.replace("moves", baskets.basket_moves(standing, store.read("bars", touched)), touched)
+    changed = store.upsert("bars", _with_measures(bars, "pct_change"), PANEL_KEY, fetches.latest)
+    holding = standing.join(changed.rows.select("ts_code").distinct(), "ts_code", "left_semi")
+    dates, holders = changed.by("trade_date"), materialize(holding.select("portfolio_id").distinct())
+    moves = baskets.basket_moves(standing.join(holders, "portfolio_id", "left_semi"), store.select("bars", dates))
+    store.revise("moves", moves, baskets.BASKET_KEY, Scope(dates.partitions, [*dates.filters, holders]))
+
+
+def _note_first_dates(store: Store, stocks: DataFrame) -> None:
+    """Keep 'first_dates', which gets a row whenever a stock's clean rows begin earlier than they did."""
+    if store.partitions("first_dates"):
+        known = store.read("first_dates").selectExpr("ts_code AS code", "trade_date AS since")
+        stocks = stocks.join(known, F.expr("ts_code = code AND since <= trade_date"), "left_anti")
+    if not stocks.isEmpty():
+        store.upsert("first_dates", stocks, PANEL_KEY, _without_copies)
+
+
+def _last_rows(store: Store, stocks: DataFrame, partitions: list[str], n: int) -> DataFrame:
+    """The stocks' last ``n`` clean rows in some partitions, which are read backwards only as far as that takes."""
+    span = 1
+    while True:
+        recent = store.select("clean", Scope(partitions[-span:], [stocks]))
+        found = materialize(first_rows(recent, ["ts_code"], [F.desc("trade_date")], n))
+        lacking = stocks.join(found.where(f"place = {n}"), "ts_code", "left_anti")
+        begun_earlier = [label for label in store.partitions("first_dates") if label < partitions[-span:][0]]
+        if span >= len(partitions) or store.select("first_dates", Scope(begun_earlier, [lacking])).isEmpty():
+            return found
+        span *= 4
 
 
 def _with_measures(bars: DataFrame, *measures: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Stores, streams and staged runs that are stopped, fed in any order, or run twice."""
 
 import random
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,14 +15,14 @@ from factorloom.plans import sql, stages
 from factorloom.plans.history import jobs as history
 from factorloom.plans.market import Market
 from factorloom.plans.research import jobs as research
-from factorloom.sources.store import BY_DAY, BY_MONTH, WHOLE, Store
+from factorloom.sources.store import BY_DAY, BY_MONTH, WHOLE, Scope, Store
 from factorloom.sources.tables import OutputFolder
 from factorloom.streaming import handlers
 from factorloom.streaming.feeds import follow
 from factorloom.streaming.replay import replay
 from tests.comparison import assert_same_rows, run_sql
 from tests.frames import day, tuples, values
-from tests.markets import awkward_tables, write_market
+from tests.markets import awkward_tables, weekdays, write_market
 
 BOTH = ["stock_daily", "valuation"]
 
@@ -54,7 +56,7 @@ def test_an_update_rewrites_only_the_partitions_it_touches(either_spark):
     store = Store(either_spark, partitioning=BY_DAY)
 
     def add(*numbers):
-        return store.upsert("t", dated(either_spark, *numbers), ["x"], lambda rows: rows.distinct())
+        return store.upsert("t", dated(either_spark, *numbers), ["x"], lambda rows: rows.distinct()).partitions
 
     with store.update():
         add(1, 2, 3)
@@ -68,6 +70,20 @@ def test_an_update_rewrites_only_the_partitions_it_touches(either_spark):
     assert values(before, "x") == [1, 2, 3]
 
 
+def test_deltas_and_deletions_are_read_through_merged_and_folded_in(spark, monkeypatch):
+    monkeypatch.setattr("factorloom.sources.store._MAX_DELTAS", 2)
+    store, wanted, files = Store(spark), dict.fromkeys(range(12), 0), []
+    for changes in ({}, {0: 1}, {0: None}, {0: 2, 1: None}, {2: 1, 3: None, 4: 1, 20: 1}):
+        wanted = {key: value for key, value in (wanted | changes).items() if value is not None}
+        rows = spark.createDataFrame([(day(1), *row) for row in wanted.items()], "trade_date date, key int, x int")
+        with store.update():
+            changed = store.revise("t", rows, ["key"], Scope([str(day(1))], []))
+        assert values(changed.rows, "key") == sorted(changes or wanted)
+        assert dict(tuples(Store(spark, store.path).read("t"), "key", "x")) == wanted
+        files.append(len(store.read("t").inputFiles()))
+    assert files == [1, 2, 3, 2, 1]
+
+
 def test_a_stopped_update_changes_no_table(spark):
     store = Store(spark, partitioning=WHOLE)
     with store.update():
@@ -162,10 +178,71 @@ def test_a_late_row_leaves_the_months_before_it_untouched(spark, awkward_market)
     for batch in (f"NOT ({is_late})", is_late):
         with store.update():
             revised = handlers.update_factors(store, *(market.table(name).where(batch) for name in BOTH))
-    assert revised == ["2025-04-01", "2025-05-01"]
+    assert revised.partitions == ["2025-04-01", "2025-05-01"]
     assert_matches(store.read("factors"), awkward_market, "factor_table")
 
 
+def test_an_update_costs_what_it_changes(spark, tmp_path, monkeypatch):
+    days = weekdays(date(2024, 9, 2), date(2025, 5, 30))
+    store = Store(spark, str(tmp_path))
+
+    def apply(codes, dates, version):
+        """Returns the number of rows written."""
+        rows = [(code, when, 10.0 + version * when.day) for code in codes for when in dates]
+        fetched = spark.createDataFrame(rows, "ts_code string, trade_date date, close double").selectExpr(
+            "*", "1L AS volume", "20D AS pe_ttm", "2D AS pb", f"{version}L AS row_id", "trade_date AS fetched_at"
+        )
+        before = set(tmp_path.rglob("*.parquet"))
+        with store.update():
+            handlers.update_factors(store, fetched, fetched.drop("close", "volume"))
+        return sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before)
+
+    apply(map(str, range(50)), days, version=1)
+    assert apply(["7"], days, version=2) <= 3 * len(days)
+
+    read, months = store.read, set()
+
+    def recording(table, partitions=None):
+        months.update(partitions if table == "clean" else ())
+        return read(table, partitions)
+
+    monkeypatch.setattr(store, "read", recording)
+    assert apply(["7", "newly listed"], days[-1:], version=3) == 6
+    assert months == {"2025-04-01", "2025-05-01"}
+
+
+def test_a_restarted_upsert_skips_its_finished_batches(spark, awkward_market, tmp_path, monkeypatch):
+    applied, update = [], handlers.update_bars
+    counting = stopping_once(lambda *batch: applied.append(update(*batch)), at_call=3)
+    monkeypatch.setattr(handlers, "update_bars", counting)
+    with pytest.raises(Stop):
+        history.upsert_daily_bars(spark, awkward_market, store_dir=str(tmp_path))
+    stored = history.upsert_daily_bars(spark, awkward_market, store_dir=str(tmp_path))
+    assert len(applied) == 4
+    assert_matches(stored, awkward_market, "upsert_daily_bars")
+
+
+def test_a_later_file_of_the_same_instant_wins_in_a_later_merge(spark, tmp_path):
+    # Made-up files.
+    files = [
+        dict(file_id=n, feed="bars", file_name="1.csv", fetched_at=datetime(2025, 6, 3), body=body)
+        for n, body in enumerate(f"日期,股票代码,开盘\n20250602,1,{price}" for price in (100, 10))
+    ]
+    found = []
+    for number, landed in enumerate((files[:1], files)):
+        market = write_market(tmp_path / str(number), provider_files=landed)
+        found += tuples(history.merge_landed_bars(spark, market, store_dir=str(tmp_path / "store")), "action", "open")
+    assert found == [("inserted", 100), ("updated", 10)]
+
+
+def test_the_nightly_run_can_be_repeated_and_writes_its_holdings(spark, awkward_market, tmp_path):
+    for _ in range(2):
+        picks = history.roll_strategy_forward(spark, awkward_market, store_dir=str(tmp_path), output_dir=str(tmp_path))
+    assert_matches(picks, awkward_market, "roll_strategy_forward")
+    written = OutputFolder(spark, str(tmp_path)).read("portfolio_holding")
+    assert_same_rows(written, picks.where("action != 'removed'").select(written.columns))
+
+
 def test_a_batch_that_was_stored_but_not_acknowledged_is_not_counted_twice(spark, awkward_market, monkeypatch):
     store = Store(spark, partitioning=handlers.BY_FETCH_MONTH)
     monkeypatch.setattr(store, "_publish", stopping_once(store._publish, at_call=2))
