@@ -8,11 +8,13 @@ with weights in whole lots. A stock's successive lots gain less and less, and th
 the best portfolio without a turnover limit is simply the best lots of each industry, and then the best of
 those. Spark finds it for all dates at once. Under a turnover limit, the optimum is reached by repeatedly
 making the best swap, and such swaps only ever buy lots of that ideal portfolio (Gabow and Tarjan, 1984).
-The pass through the dates therefore needs a bounded number of stocks per date, and no stock is overlooked.
+So the dates are walked in spans of bounded length, each of which needs only its own ideal stocks and the lots
+carried into it, and no stock is overlooked.
 """
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -33,6 +35,10 @@ _COLUMNS = {
     "weight": "double",
     "turnover": "double",
 }
+_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
+
+# The industry and the lots of each held stock, or None before the first purchase.
+Carried = dict[str, tuple[str | None, int]] | None
 
 
 @dataclass(frozen=True)
@@ -62,10 +68,13 @@ class Mandate:
         return int(share * self.lots + 1e-9)
 
 
-def optimal_weights(scored: DataFrame, profiles: DataFrame, mandate: Mandate = Mandate()) -> DataFrame:
+def optimal_weights(
+    scored: DataFrame, profiles: DataFrame, mandate: Mandate = Mandate(), span_dates: int = 32
+) -> DataFrame:
     """The holdings on every date of ``scored``, which has a ``composite_score`` and a ``low_vol`` per stock.
 
     A held stock that has no score on a date is worth as much as cash and is the first to be replaced.
+    One task walks ``span_dates`` dates at a time, which does not affect the result.
     """
     volatility = f"greatest(-low_vol * sqrt({TRADING_DAYS_PER_YEAR}), {double(mandate.min_volatility)}) AS volatility"
     stocks = materialize(
@@ -84,24 +93,41 @@ def optimal_weights(scored: DataFrame, profiles: DataFrame, mandate: Mandate = M
     ideal = first_rows(allowed.drop("place"), ["trade_date"], best_first, mandate.lots)
     ideal = materialize(ideal.groupBy("trade_date", "ts_code").agg(F.expr("count(*) AS ideal_lots")))
 
-    wanted = ideal.groupBy("ts_code").agg(F.expr("min(trade_date) AS wanted_since"))
-    followed = stocks.join(wanted, "ts_code").where("trade_date >= wanted_since")
+    dates = sorted(day for (day,) in stocks.select("trade_date").distinct().collect())
+    spans = [scored.sparkSession.createDataFrame([], _SCHEMA).limit(0)]
+    carried = None
+    for first in range(0, len(dates), span_dates):
+        span = dates[first : first + span_dates]
+        in_span = F.col("trade_date").between(span[0], span[-1])
+        spans.append(materialize(_walk_span(stocks.where(in_span), ideal.where(in_span), carried, mandate)))
+        # At most one row for each lot.
+        closing = spans[-1].where(F.col("trade_date") == span[-1]).collect()
+        if closing or carried is not None or not spans[-1].isEmpty():
+            carried = {row.ts_code: (row.industry, mandate.in_lots(row.weight)) for row in closing}
+    return reduce(DataFrame.union, spans)
+
+
+def _walk_span(stocks: DataFrame, ideal: DataFrame, carried: Carried, mandate: Mandate) -> DataFrame:
+    wanted = stocks.join(ideal.selectExpr("ts_code", "true AS is_wanted").distinct(), "ts_code", "left")
+    followed = wanted.where(F.col("is_wanted") | F.col("ts_code").isin(list(carried or ())))
     shortlist = followed.join(ideal, ["trade_date", "ts_code"], "left")
     every_date = stocks.select("trade_date").distinct().join(shortlist, "trade_date", "left").fillna(0, ["ideal_lots"])
 
     def follow(rows: pd.DataFrame) -> pd.DataFrame:
-        return _follow_ideal(rows, mandate)
+        return _follow_ideal(rows, carried, mandate)
 
-    return every_date.groupBy().applyInPandas(follow, ", ".join(f"{n} {kind}" for n, kind in _COLUMNS.items()))
+    return every_date.groupBy().applyInPandas(follow, _SCHEMA)
 
 
-def _follow_ideal(shortlist: pd.DataFrame, mandate: Mandate) -> pd.DataFrame:
+def _follow_ideal(shortlist: pd.DataFrame, carried: Carried, mandate: Mandate) -> pd.DataFrame:
     industry_of = dict(zip(shortlist["ts_code"], shortlist["industry"]))
     held: Counter[str] = Counter()
+    for code, (industry, lots) in (carried or {}).items():
+        industry_of[code], held[code] = industry, lots
     holdings = []
     for day, stocks in shortlist.groupby("trade_date"):
         quotes = {stock.ts_code: stock for stock in stocks.dropna(subset="ts_code").itertuples()}
-        budget = mandate.in_lots(mandate.max_turnover) if holdings else mandate.lots
+        budget = mandate.in_lots(mandate.max_turnover) if holdings or carried is not None else mandate.lots
         held, moves = _rebalance(held, quotes, industry_of, budget, mandate)
         for code, lots in held.items():
             figures = (quotes[code].score, quotes[code].volatility) if code in quotes else (None, None)

@@ -2,21 +2,23 @@
 
 A correlation is taken over the dates that both stocks have. Pairs never exist as rows unless they
 qualify: a group of stocks is cut into blocks of bounded size, and each task multiplies two blocks as
-matrices. A very large group merely makes more tasks.
+matrices. A very large group merely makes more tasks. An industry's blocks are written once to the shared
+folder, from which tasks read the two that they need, so only block numbers are shuffled for every two blocks.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from factorloom.operators.components import PIECE_COLUMNS, collapse, linked_clusters
 from factorloom.operators.factors import series_days, series_matrix
 from factorloom.partitioning import group_limit, spread
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import materialize, materialize_folders
 
 MIN_COMMON_DAYS = 120
 
@@ -30,11 +32,8 @@ def pairs_within_industries(
     series: DataFrame, profiles: DataFrame, min_correlation: float = 0.7, min_days: int = MIN_COMMON_DAYS
 ) -> DataFrame:
     """All pairs in one industry that correlate at least this much. ``series`` is ``factors.return_series``."""
-
-    def pairs(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        return _compare_blocks(tile, min_correlation, min_days).assign(industry=key[0])
-
-    found = _industry_tiles(series, profiles, min_days).applyInPandas(pairs, f"{_PAIR_COLUMNS}, industry string")
+    columns = f"{_PAIR_COLUMNS}, industry string"
+    found = _search_industries(series, profiles, min_correlation, min_days, lambda pairs: pairs, columns)
     return found.select("code_a", "code_b", "industry", "common_days", "correlation")
 
 
@@ -46,11 +45,8 @@ def clusters_within_industries(
     min_days: int = MIN_COMMON_DAYS,
 ) -> DataFrame:
     """The clusters that chains of ``pairs_within_industries`` form among ``stocks``, without listing the pairs."""
-
-    def pieces(tile: pd.DataFrame) -> pd.DataFrame:
-        return collapse(_compare_blocks(tile, min_correlation, min_days))
-
-    return linked_clusters(stocks, _industry_tiles(series, profiles, min_days).applyInPandas(pieces, PIECE_COLUMNS))
+    pieces = _search_industries(series, profiles, min_correlation, min_days, collapse, PIECE_COLUMNS)
+    return linked_clusters(stocks, pieces)
 
 
 def pairs_across_market(
@@ -64,16 +60,16 @@ def pairs_across_market(
 
     Stocks are hashed by the signs of random projections of their returns (Charikar, 2002) and compared
     only within a bucket. Hashes grow with the market so that buckets keep about ``bucket_stocks`` stocks,
-    and are repeated until a pair right at the threshold is missed with a chance of about ``miss_rate``.
+    and are repeated until a pair right at the threshold, with the fewest common days that these stocks allow,
+    is missed with a chance of about ``miss_rate``.
     """
     stocks = materialize(_comparable(series, min_days))
-    per_day = stocks.selectExpr("posexplode(days) AS (i, day)").groupBy("day").agg(
-        F.expr("count(*) AS present"), F.expr("count_if(i = 0) AS starting")
-    )
-    count, present = per_day.selectExpr("coalesce(sum(starting), 1)", "coalesce(avg(present), 1)").first()
-    bits = max(0, math.ceil(math.log2(count / bucket_stocks)))
-    # Days that only one stock of a pair has dilute the angle that the hash sees.
-    same_bucket = (1 - math.acos(min_correlation * present / count) / math.pi) ** bits
+    # There are no more lengths than dates.
+    by_length = dict(stocks.groupBy(F.size("days")).count().collect())
+    market_days = stocks.selectExpr("explode(days)").distinct().count()
+    bits = math.ceil(math.log2(max(1, sum(by_length.values()) / bucket_stocks)))
+    cosine = min_correlation * _least_overlap(list(by_length), market_days, min_days)
+    same_bucket = (1 - math.acos(cosine) / math.pi) ** bits
     repeats = 1 if same_bucket >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-same_bucket))
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,7 +77,8 @@ def pairs_across_market(
             yield batch.assign(buckets=list(_buckets(batch, bits, repeats)))
 
     def pairs(tile: pd.DataFrame) -> pd.DataFrame:
-        return _compare_blocks(tile, min_correlation, min_days)
+        blocks = [tile[tile["block"] == block] for block in tile[["first", "second"]].iloc[0].unique()]
+        return _compare_blocks(blocks, min_correlation, min_days)
 
     columns = "ts_code string, days array<int>, returns array<double>, buckets array<bigint>"
     placed = materialize(stocks.mapInPandas(hashed, columns)).selectExpr(*stocks.columns, "explode(buckets) AS bucket")
@@ -93,18 +90,50 @@ def _comparable(series: DataFrame, min_days: int) -> DataFrame:
     return series.where(f"size(returns) >= {min_days} AND array_min(returns) < array_max(returns)")
 
 
-def _industry_tiles(series: DataFrame, profiles: DataFrame, min_days: int) -> GroupedData:
+def _least_overlap(lengths: list[int], market_days: int, min_days: int) -> float:
+    """The least factor by which the days that only one stock of a pair has can shrink the cosine that a hash sees."""
+    one, other = np.meshgrid(lengths, lengths)
+    return (np.maximum(one + other - market_days, min_days) / np.sqrt(one * other)).min(initial=1)
+
+
+def _in_blocks(stocks: DataFrame, group: str) -> DataFrame:
+    """Add each stock's ``block`` and its group's number of ``blocks``."""
+    block_stocks = min(_BLOCK_STOCKS, group_limit(stocks.sparkSession))
+    sizes = materialize(stocks.groupBy(group).agg(F.expr(f"ceil(count(*) / {block_stocks}) AS blocks")))
+    return stocks.join(sizes, group).selectExpr("*", "pmod(xxhash64(ts_code), blocks) AS block")
+
+
+def _search_industries(
+    series: DataFrame,
+    profiles: DataFrame,
+    min_correlation: float,
+    min_days: int,
+    digest: Callable[[pd.DataFrame], pd.DataFrame],
+    columns: str,
+) -> DataFrame:
+    """What ``digest`` makes of the qualifying pairs of every two blocks of an industry."""
     industries = profiles.where("industry IS NOT NULL").select("ts_code", "industry")
-    return _tiles(materialize(_comparable(series, min_days).join(industries, "ts_code")), "industry")
+    stocks = _in_blocks(materialize(_comparable(series, min_days).join(industries, "ts_code")), "industry")
+    named = stocks.selectExpr("*", "concat('b', md5(industry), '-', block) AS name")
+    folder = materialize_folders(spread(named.select("name", *series.columns), "name"), "name")
+    blocks = materialize(named.select("industry", "name").distinct())
+    meetings = blocks.join(blocks.withColumnRenamed("name", "other"), "industry").where("name <= other")
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for industry, *names in batch.itertuples(index=False):
+                paths = (f"{folder.replace('s3a://', 's3://')}/name={name}" for name in dict.fromkeys(names))
+                loaded = [pq.read_table(path).to_pandas() for path in paths]
+                yield digest(_compare_blocks(loaded, min_correlation, min_days).assign(industry=industry))
+
+    return spread(meetings, "name", "other").mapInPandas(search, columns)
 
 
 def _tiles(stocks: DataFrame, group: str) -> GroupedData:
     """Cut each group into blocks, and gather the stocks of every ``first`` and ``second`` block of it."""
-    block_stocks = min(_BLOCK_STOCKS, group_limit(stocks.sparkSession))
-    sizes = materialize(stocks.groupBy(group).agg(F.expr(f"ceil(count(*) / {block_stocks}) AS blocks")))
     tiles = (
-        stocks.join(sizes, group)
-        .selectExpr("*", "pmod(xxhash64(ts_code), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
+        _in_blocks(stocks, group)
+        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
         .selectExpr(*stocks.columns, "block", "least(block, other) AS first", "greatest(block, other) AS second")
     )
     return spread(tiles, group, "first", "second").groupBy(group, "first", "second")
@@ -125,14 +154,13 @@ def _buckets(stocks: pd.DataFrame, bits: int, repeats: int) -> np.ndarray:
     return signs @ (1 << np.arange(bits)) + (np.arange(repeats) << bits)
 
 
-def _compare_blocks(tile: pd.DataFrame, min_correlation: float, min_days: int) -> pd.DataFrame:
-    """The qualifying pairs with one stock from each of the tile's two blocks."""
-    first, second = tile[["first", "second"]].iloc[0]
-    tile = tile.sort_values("ts_code")
+def _compare_blocks(blocks: list[pd.DataFrame], min_correlation: float, min_days: int) -> pd.DataFrame:
+    """The qualifying pairs within one block, or with one stock from each of two."""
+    tile = pd.concat(block.assign(side=side) for side, block in enumerate(blocks)).sort_values("ts_code")
     matrix = series_matrix(tile, series_days(tile))
-    left, right = (np.flatnonzero(tile["block"] == block) for block in (first, second))
+    left, right = (np.flatnonzero(tile["side"] == side) for side in (0, len(blocks) - 1))
     likely = _screen(matrix[left], matrix[right], min_correlation, min_days)
-    rows, columns = np.nonzero(np.triu(likely, 1) if first == second else likely)
+    rows, columns = np.nonzero(np.triu(likely, 1) if len(blocks) == 1 else likely)
     a, b = np.sort([left[rows], right[columns]], axis=0)
 
     common_days, correlation = np.zeros(len(a), np.int64), np.zeros(len(a))

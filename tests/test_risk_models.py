@@ -112,7 +112,8 @@ def test_optimizer_finds_the_best_allowed_portfolio_on_every_date(spark, seed):
         "trade_date date, ts_code string, composite_score double, low_vol double",
     )
     profiles = spark.createDataFrame(list(industries.items()), "ts_code string, industry string")
-    found = {row[:2]: round(row.weight * 8) for row in optimizer.optimal_weights(scored, profiles, mandate).collect()}
+    holdings = optimizer.optimal_weights(scored, profiles, mandate, span_dates=5)
+    found = {row[:2]: round(row.weight * 8) for row in holdings.collect()}
 
     def utility(when, lots):
         figures = [quotes.get((when, code), (0, 0)) for code in industries]

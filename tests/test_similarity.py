@@ -54,6 +54,17 @@ def test_hashing_finds_nearly_all_pairs_and_only_true_ones(spark):
     assert found == pytest.approx({pair: wanted[pair] for pair in found}, rel=1e-12)
 
 
+def test_hashing_keeps_its_recall_for_stocks_that_list_late_or_delist(spark):
+    chance = np.random.default_rng(4)
+    returns = chance.normal(size=(240, 2000))
+    returns[:, :200] = 0.83 * returns[:, 200:400] + np.sqrt(1 - 0.83**2) * returns[:, :200]
+    returns[:115, :100] = returns[125:, 100:200] = np.nan
+    table = pd.DataFrame(returns / 50, columns=[f"S{number:04d}" for number in range(2000)])
+    wanted = true_pairs(table.iloc[:, :400], 0.8)
+    found = found_pairs(correlation.pairs_across_market(as_series(spark, table), bucket_stocks=32))
+    assert len(found.keys() & wanted.keys()) >= 0.93 * len(wanted) > 130
+
+
 def test_market_wide_search_copes_with_awkward_rows(spark, awkward_market):
     returns = expected(awkward_market, "simple_returns").query("-0.25 <= simple_return <= 0.25")
     table = returns.pivot(index="trade_date", columns="ts_code", values="simple_return").rename_axis(columns=None)
