@@ -1,15 +1,10 @@
 """Recent returns as scenarios for a basket, and the losses that they would cause."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import double
 from factorloom.operators.baskets import BASKET_KEY
-from factorloom.operators.factors import series_days, series_matrix
 from factorloom.partitioning import never_broadcast
 
 WINDOW_DAYS = 90
@@ -22,41 +17,48 @@ def with_history(lines: DataFrame, series: DataFrame) -> DataFrame:
     ``series`` is the result of ``factors.return_series``. It is laid out in overlapping stretches of two
     windows, so a line needs one equi-join and a slice. Lines whose stock has no returns near them are lost.
     """
-    stretches = series.mapInPandas(_stretches, "ts_code string, stretch bigint, returns array<double>")
     placed = lines.selectExpr("*", f"floor(unix_date(trade_date) / {WINDOW_DAYS}) AS stretch")
     history = f"slice(returns, pmod(unix_date(trade_date), {WINDOW_DAYS}) + 2, {WINDOW_DAYS}) AS history"
-    return placed.join(never_broadcast(stretches), ["ts_code", "stretch"]).selectExpr(*lines.columns, history)
+    return placed.join(never_broadcast(_stretches(series)), ["ts_code", "stretch"]).selectExpr(*lines.columns, history)
 
 
 def value_at_risk(targets: DataFrame, series: DataFrame, tail: float = 0.05) -> DataFrame:
     """Each basket's one-day loss, as a share of its value, if one of the recent days were to repeat.
 
     Of the worst ``tail`` of those days, rounded up, ``value_at_risk`` is the least loss and
-    ``expected_shortfall`` the mean one. A stock without a return on a day counts as unchanged.
+    ``expected_shortfall`` the mean one. A stock without a return on a day counts as unchanged, and
+    ``covered_weight`` sums the weights of the stocks that have any. Every basket gets a row; with fewer than
+    ``MIN_RETURNS`` days as ``scenarios``, both losses are null. ``targets`` is read twice.
     """
     if not 0 < tail <= 1:
         raise ValueError(f"tail must be above 0 and at most 1, not {tail}")
     lines = with_history(targets.where("weight != 0"), series)
+    lines = lines.selectExpr("*", "array_position(transform(history, move -> move IS NOT NULL), true) - 1 AS first_day")
     days = lines.selectExpr("*", "posexplode(history) AS (day, move)").where("move IS NOT NULL")
-    scenarios = days.groupBy(*BASKET_KEY, "day").agg(F.expr("0 - sum(weight * move) AS loss"))
-    baskets = scenarios.groupBy(*BASKET_KEY).agg(
-        F.expr("count(*) AS scenarios"),
-        F.expr(f"slice(sort_array(collect_list(loss), false), 1, ceil(count(*) * {double(tail)} - 1e-9)) AS worst"),
+    scenarios = days.groupBy(*BASKET_KEY, "day").agg(
+        F.expr("0 - sum(weight * move) AS loss"), F.expr("sum(weight) FILTER (WHERE day = first_day) AS entering")
+    )
+    every_basket = scenarios.unionByName(targets.select(*BASKET_KEY), allowMissingColumns=True)
+    baskets = every_basket.groupBy(*BASKET_KEY).agg(
+        F.expr("count(loss) AS scenarios"),
+        F.expr("coalesce(sum(entering), 0) AS covered_weight"),
+        F.expr(f"slice(sort_array(collect_list(loss), false), 1, ceil(count(loss) * {double(tail)} - 1e-9)) AS worst"),
     )
-    return baskets.where(f"scenarios >= {MIN_RETURNS}").selectExpr(
+    return baskets.withColumn("worst", F.expr(f"IF(scenarios >= {MIN_RETURNS}, worst, NULL)")).selectExpr(
         *BASKET_KEY,
         "scenarios",
+        "covered_weight",
         "array_min(worst) AS value_at_risk",
         "aggregate(worst, 0D, (total, loss) -> total + loss) / size(worst) AS expected_shortfall",
     )
 
 
-def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        days = series_days(batch)
-        by_day = pd.DataFrame(series_matrix(batch, days), batch["ts_code"], days)
-        for stretch in np.union1d(days // WINDOW_DAYS, days // WINDOW_DAYS + 1):
-            span = range((stretch - 1) * WINDOW_DAYS, (stretch + 1) * WINDOW_DAYS)
-            covered = by_day.reindex(columns=span).dropna(how="all")
-            returns = list(np.ascontiguousarray(covered))
-            yield pd.DataFrame({"ts_code": covered.index, "stretch": stretch, "returns": returns})
+def _stretches(series: DataFrame) -> DataFrame:
+    """Each stock's return, or null, on every day of each two consecutive windows; ``stretch`` numbers the second."""
+    numbered = series.selectExpr("*", f"floor(days[0] / {WINDOW_DAYS}) AS earliest")
+    gap = f"int(day - 1 - IF(i = 0, (earliest - 1) * {WINDOW_DAYS} - 1, days[i - 1]))"
+    laid_out = f"flatten(transform(days, (day, i) -> array_append(array_repeat(double(NULL), {gap}), returns[i])))"
+    daily = numbered.selectExpr("*", f"concat({laid_out}, array_repeat(double(NULL), {2 * WINDOW_DAYS})) AS daily")
+    stretches = f"explode(sequence(earliest, floor(array_max(days) / {WINDOW_DAYS}) + 1)) AS stretch"
+    returns = f"slice(daily, int(stretch - earliest) * {WINDOW_DAYS} + 1, {2 * WINDOW_DAYS}) AS returns"
+    return daily.selectExpr("*", stretches).selectExpr("ts_code", "stretch", returns)

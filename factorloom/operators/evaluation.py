@@ -143,9 +143,14 @@ class Evaluation:
             "slice(marks, day - first_day + 1, coalesce(next_day - day, size(marks))) AS path",
         )
 
+    @cached_property
+    def _leg_prices(self) -> DataFrame:
+        """The ``legs`` with only the ``last_mark`` of each path."""
+        return materialize(self.legs().selectExpr("* EXCEPT (path)", "element_at(path, -1) AS last_mark"))
+
     def periods(self) -> DataFrame:
         """One row per execution, with the portfolio's value then and its ``growth`` until the next one."""
-        sums = self.legs().groupBy(*EXECUTION_KEY).agg(
+        sums = self._leg_prices.groupBy(*EXECUTION_KEY).agg(
             F.expr("sum(weight) AS invested"), F.expr("sum(weight * (next_price / execution_price - 1)) AS gain")
         )
         periods = self.executions().join(sums, EXECUTION_KEY, "left").selectExpr(
@@ -206,7 +211,7 @@ class Evaluation:
     def positions(self) -> DataFrame:
         """The ``legs`` with a nonzero weight, with the ``target_value`` and the ``shares`` bought for it."""
         starts = self.periods().select(*EXECUTION_KEY, "start_value")
-        sized = self.legs().where("weight != 0").join(starts, EXECUTION_KEY)
+        sized = self._leg_prices.where("weight != 0").join(starts, EXECUTION_KEY)
         return sized.selectExpr(
             "*", "start_value * weight AS target_value", "start_value * weight / execution_price AS shares"
         )
@@ -261,7 +266,7 @@ class Evaluation:
     def profits(self) -> DataFrame:
         """Each stock's realized and unrealized profit in each portfolio, and how often it was bought anew."""
         is_entry = "NOT lag(next_day) OVER (PARTITION BY portfolio_id, ts_code ORDER BY day) <=> day AS is_entry"
-        end_value = "shares * coalesce(next_price, element_at(path, -1)) AS end_value"
+        end_value = "shares * coalesce(next_price, last_mark) AS end_value"
         ended = self.positions().selectExpr(*EXECUTION_KEY, "ts_code", "next_day", "target_value", end_value)
         return (
             ended.selectExpr("*", is_entry)

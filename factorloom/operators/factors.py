@@ -60,12 +60,22 @@ def with_forward_returns(clean: DataFrame, horizons: Sequence[int] = FORWARD_HOR
     return spread(clean, "ts_code").selectExpr("*", *columns)
 
 
-def return_series(clean: DataFrame, limit: float = RETURN_LIMIT) -> DataFrame:
+def with_next_return(clean: DataFrame) -> DataFrame:
+    """Add the ``simple_return`` of the stock's following row as ``next_return``, and that row's ``next_date``."""
+    return spread(clean, "ts_code").selectExpr(
+        "*",
+        f"try_divide(lead(close) OVER ({BY_STOCK}), close) - 1 AS next_return",
+        f"lead(trade_date) OVER ({BY_STOCK}) AS next_date",
+    )
+
+
+def return_series(clean: DataFrame, limit: float | None = RETURN_LIMIT) -> DataFrame:
     """One row per stock, with its ``returns`` and their ``days`` since 1970 as arrays in date order.
 
-    Returns beyond ``limit`` either way are mostly bad prices, and are left out.
+    Returns beyond ``limit`` either way are mostly bad prices, and are left out unless it is None.
     """
-    plausible = with_returns(clean).where(f"abs(simple_return) <= {double(limit)}")
+    is_kept = "simple_return IS NOT NULL" if limit is None else f"abs(simple_return) <= {double(limit)}"
+    plausible = with_returns(clean).where(is_kept)
     points = F.expr("sort_array(collect_list(struct(unix_date(trade_date) AS day, simple_return))) AS points")
     series = plausible.groupBy("ts_code").agg(points)
     return series.selectExpr("ts_code", "points.day AS days", "points.simple_return AS returns")

@@ -149,14 +149,14 @@ def drawdown_episodes(curves: DataFrame, min_depth: float = 0.05) -> DataFrame:
     return episodes.where(f"depth >= {double(min_depth)}")
 
 
-def order_flow(trades: DataFrame, clean: DataFrame) -> DataFrame:
+def order_flow(trades: DataFrame, bars: DataFrame) -> DataFrame:
     """All portfolios' trades per stock and date, netted, and the net as a share of the ``amount`` traded that day."""
     orders = trades.groupBy("ts_code", F.expr("execution_date AS trade_date")).agg(
         F.expr("count(*) AS portfolios"),
         F.expr("sum(greatest(trade_value, 0)) AS bought"),
         F.expr("sum(greatest(0 - trade_value, 0)) AS sold"),
     )
-    amounts = clean.where("amount > 0").select(*PANEL_KEY, "amount")
+    amounts = bars.where("amount > 0").select(*PANEL_KEY, "amount")
     return orders.join(amounts, list(PANEL_KEY), "left").selectExpr(
         *orders.columns, "bought - sold AS net_value", "abs(bought - sold) / amount AS participation"
     )

@@ -20,6 +20,13 @@ def current_members(snapshots: DataFrame) -> DataFrame:
     return listed.join(newest, ["index_code", "snapshot_date"], "left_semi").select(*listed.columns)
 
 
+def with_names(members: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Add ``stock_name``: the first name that the member's list gives it, if it gives any."""
+    key = ["index_code", "snapshot_date", "code"]
+    first = F.expr("min(struct(list_pos, stock_name)).stock_name AS stock_name")
+    return members.join(snapshots.where("stock_name IS NOT NULL").groupBy(*key).agg(first), key, "left")
+
+
 def first_members(members: DataFrame, n: int = QUICK_RUN_MEMBERS) -> DataFrame:
     """The first ``n`` members of each index in the provider's order, numbered as ``place``."""
     return first_rows(members, ["index_code"], ["list_pos", "code"], n)

@@ -45,9 +45,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread_small_scan(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle a scan that has too few splits to keep the cores busy into one partition per core."""
+    """Shuffle a scan that has too few files to keep the cores busy into one partition per core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < 2 * cores else rows
+    return rows.repartition(cores, *keys) if len(rows.inputFiles()) < cores else rows
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

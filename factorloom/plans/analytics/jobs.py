@@ -111,7 +111,7 @@ def correlation_clusters(spark: SparkSession, data_dir: str, *, min_correlation:
     stock.
     """
     market = Market(spark, data_dir)
-    clean = market.clean()
+    clean = market.clean(shared=True)
     stocks, returns = clean.select("ts_code").distinct(), factors.return_series(clean)
     return correlation.clusters_within_industries(stocks, returns, market.table("stock_profile"), min_correlation)
 

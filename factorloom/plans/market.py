@@ -59,10 +59,13 @@ class Market:
         """The final weight of every stock in every handed-in basket."""
         return baskets.final_targets(fetches.normalize(self.table("portfolio_targets")))
 
-    def clean(self, *measures: str) -> DataFrame:
-        """The clean panel, with close, volume, both ratios and the further bar measures named."""
+    def clean(self, *measures: str, shared: bool = False) -> DataFrame:
+        """The clean panel, with close, volume, both ratios and the further bar measures named.
+
+        Say that it is ``shared`` if several actions will read it.
+        """
         wanted = [name for name in BAR_MEASURES if name in ("close", "volume", *measures)]
-        return cleaning.clean(cleaning.pair_fetches(self.bar_fetches(*wanted), self.ratio_fetches()))
+        return cleaning.clean(cleaning.pair_fetches(self.bar_fetches(*wanted), self.ratio_fetches()), shared=shared)
 
     def factors(self, *horizons: int) -> DataFrame:
         """The factor table, ready to be read many times, with the forward returns of the horizons given."""

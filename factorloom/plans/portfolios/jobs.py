@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.concurrency import together
 from factorloom.defaults import CAPITAL, COMMISSION
-from factorloom.models import bootstrap, risk_parity, scenarios
-from factorloom.operators import baskets, commission, factors, overlap, performance
-from factorloom.operators.evaluation import Evaluation
+from factorloom.models import bootstrap, factor_risk, risk_parity, scenarios
+from factorloom.operators import baskets, commission, factors, overlap, performance, scoring
 from factorloom.plans.market import Market
 from factorloom.sources.scratch import materialize
 
@@ -90,11 +89,10 @@ def net_order_flow(spark: SparkSession, data_dir: str, *, capital: float = CAPIT
     """Net all portfolios' trades per stock and date, and set them against what the market traded.
 
     A high ``participation`` warns that the portfolios together could not have traded at the assumed price.
+    It is known whenever the current bar has a positive amount, even if cleaning drops that bar.
     """
     market = Market(spark, data_dir)
-    clean = market.clean("open", "amount")
-    evaluation = Evaluation.prepare(market.targets(), clean, market.benchmark(), capital)
-    return performance.order_flow(evaluation.trades(), clean)
+    return performance.order_flow(market.evaluation(capital).trades(), market.current_bars("amount"))
 
 
 def nav_with_commission(
@@ -168,10 +166,29 @@ def portfolio_factor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.factor_exposure(*together(spark, lambda: materialize(market.targets()), market.scores))
 
 
-def basket_value_at_risk(spark: SparkSession, data_dir: str, *, tail: float = 0.05) -> DataFrame:
-    """Estimate what each basket could lose in a day, from the 90 days of returns known when it was chosen."""
+def basket_value_at_risk(
+    spark: SparkSession, data_dir: str, *, tail: float = 0.05, max_return: float | None = None
+) -> DataFrame:
+    """Estimate what each basket could lose in a day, from the 90 days of returns known when it was chosen.
+
+    Every return counts, however large, unless ``max_return`` is given to keep bad prices out. Every basket has
+    a row; its losses are null with under 20 days of history, and ``covered_weight`` says how much had any.
+    """
+    market = Market(spark, data_dir)
+    targets, clean = together(spark, lambda: materialize(market.targets()), market.clean)
+    return scenarios.value_at_risk(targets, factors.return_series(clean, max_return), tail)
+
+
+def basket_risk_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each basket's predicted risk into the part that the three factors explain and its stocks' own.
+
+    The model is fitted on every date, with outliers, and a basket uses the fits of the 90 days up to its own date.
+    With under 20 of them, its variances and ``predicted_vol`` are null.
+    """
     market = Market(spark, data_dir)
-    return scenarios.value_at_risk(market.targets(), factors.return_series(market.clean()), tail)
+    targets, clean = together(spark, lambda: materialize(market.targets()), market.clean)
+    table = factors.factor_table(factors.with_next_return(clean), keep=["next_return", "next_date"])
+    return factor_risk.decompose(targets, materialize(scoring.composite_scores(materialize(table))))
 
 
 def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:

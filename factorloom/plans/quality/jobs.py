@@ -26,7 +26,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     market = Market(spark, data_dir)
     fetched = market.bar_fetches("close", "volume")
     current = materialize(cleaning.current_sides(cleaning.side_by_side(fetched, market.ratio_fetches())))
-    clean = cleaning.clean(cleaning.paired(current), is_stored=True)
+    clean = cleaning.clean(cleaning.paired(current), is_stored=True, shared=True)
     table = materialize(factors.factor_table(clean))
     steps = {
         "fetched": fetched,

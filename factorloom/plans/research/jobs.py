@@ -2,19 +2,28 @@
 
 import logging
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from factorloom.concurrency import together
 from factorloom.defaults import CAPITAL, END_DATE, FACTORS, INDEX_CODE, LOOKBACK, START_DATE, STEP_DAYS, TOP_N
+from factorloom.functions.text import date_text
 from factorloom.operators import bars, calendars, cleaning, evaluation, factors, performance, scoring, selection
 from factorloom.plans import stages
 from factorloom.plans.market import Market
 from factorloom.schemas import PANEL_KEY, RATIOS
+from factorloom.sources import provider_files
 from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import OutputFolder
 
 log = logging.getLogger(__name__)
 
+_SUMMARY_LINE = (
+    "value from %(initial_text)s to %(final_text)s: "
+    "return %(return_text)s, benchmark %(benchmark_text)s, excess %(excess_text)s"
+)
 _STAGE_OUTPUTS = {
     "clean_panel": "clean_data",
     "factor_table": "factor_data",
@@ -100,7 +109,8 @@ def rebalance_dates(spark: SparkSession, data_dir: str, *, step_days: int = STEP
 
 def date_grid(spark: SparkSession, data_dir: str, *, step_days: int = STEP_DAYS) -> DataFrame:
     """List every planned rebalance with its number of candidates, which shows those lost to closed days."""
-    return calendars.grid_coverage(factors.factor_table(Market(spark, data_dir).clean()), step_days)
+    grid = calendars.grid_coverage(factors.factor_table(Market(spark, data_dir).clean()), step_days)
+    return grid.withColumn("date_text", date_text("trade_date"))
 
 
 def rebalance_candidates(spark: SparkSession, data_dir: str, *, step_days: int = STEP_DAYS) -> DataFrame:
@@ -110,20 +120,25 @@ def rebalance_candidates(spark: SparkSession, data_dir: str, *, step_days: int =
 
 
 def build_portfolio(
-    spark: SparkSession, data_dir: str, *, top_n: int = TOP_N, step_days: int = STEP_DAYS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    volatility_scope: str = "stock",
+    top_n: int = TOP_N,
+    step_days: int = STEP_DAYS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Pick the best scored stocks of every rebalance date, and write 'portfolio_holding' as CSV.
 
     Raises ``NoDataError`` if no rebalance date has factors.
     """
-    table = selection.require_factors(Market(spark, data_dir).factors())
-    holdings = selection.build_portfolio(table, top_n, step_days)
+    holdings = _strategy_holdings(Market(spark, data_dir).clean(), top_n, step_days, volatility_scope)
     return OutputFolder(spark, output_dir).publish("portfolio_holding", holdings)
 
 
 def held_stock_bars(spark: SparkSession, data_dir: str, *, top_n: int = TOP_N, step_days: int = STEP_DAYS) -> DataFrame:
     """Extract all clean bars of the stocks that the strategy ever holds, as a price feed for other tools."""
-    clean = Market(spark, data_dir).clean("open", "high", "low")
+    clean = Market(spark, data_dir).clean("open", "high", "low", shared=True)
     feed = evaluation.of_targeted_stocks(clean, _strategy_holdings(clean, top_n, step_days))
     return feed.select(*PANEL_KEY, "open", "high", "low", "close", "volume")
 
@@ -138,25 +153,64 @@ def carry_forward_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_portfolio(
-    spark: SparkSession, data_dir: str, *, top_n: int = TOP_N, step_days: int = STEP_DAYS, capital: float = CAPITAL
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    volatility_scope: str = "stock",
+    top_n: int = TOP_N,
+    step_days: int = STEP_DAYS,
+    capital: float = CAPITAL,
 ) -> DataFrame:
     """Follow the strategy's daily net asset value against the benchmark, both also rebased to 100.
 
     The curve starts once the benchmark and every stock that is ever held have a price. ``excess`` is the
     gap between the two rebased curves, in points.
     """
-    return _strategy_curves(Market(spark, data_dir), top_n, step_days, capital).drop("portfolio_id")
+    return _strategy_curves(Market(spark, data_dir), top_n, step_days, capital, volatility_scope).drop("portfolio_id")
+
+
+def evaluate_table_order_strategy(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    volatility_scope: str = "table",
+    top_n: int = TOP_N,
+    step_days: int = STEP_DAYS,
+    capital: float = CAPITAL,
+) -> DataFrame:
+    """Follow the strategy whose volatility runs over the table's row order, beside the usual one.
+
+    The columns are those of ``evaluate_portfolio``, and ``per_stock_nav`` is that job's value on the same date,
+    if it has one. Each strategy has its own calendar. The first and last value and the returns are logged.
+    """
+    market = Market(spark, data_dir)
+    clean = market.clean("open", shared=True)
+    strategies = (partial(_strategy_holdings, clean, top_n, step_days, scope) for scope in (volatility_scope, "stock"))
+    chosen, usual = together(spark, *strategies)
+    targets = chosen.selectExpr("0 AS portfolio_id", "*").union(usual.selectExpr("1", "*"))
+    curves = materialize(evaluation.Evaluation.prepare(targets, clean, market.benchmark(), capital).curves())
+    curve = curves.where("portfolio_id = 0")
+    if summary := _report(curve).first():
+        log.info(_SUMMARY_LINE, summary.asDict())
+    beside = curves.where("portfolio_id = 1").selectExpr("trade_date", "nav AS per_stock_nav")
+    return calendars.join_per_date(curve.drop("portfolio_id"), beside, "left")
 
 
 def performance_summary(
-    spark: SparkSession, data_dir: str, *, top_n: int = TOP_N, step_days: int = STEP_DAYS, capital: float = CAPITAL
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    volatility_scope: str = "stock",
+    top_n: int = TOP_N,
+    step_days: int = STEP_DAYS,
+    capital: float = CAPITAL,
 ) -> DataFrame:
     """Report the strategy's total, benchmark and excess return, as numbers and as display text.
 
     One row, or none without a benchmark. If a curve does not start above zero, the returns are null and a
     warning is logged.
     """
-    return _report(_strategy_curves(Market(spark, data_dir), top_n, step_days, capital))
+    return _report(_strategy_curves(Market(spark, data_dir), top_n, step_days, capital, volatility_scope))
 
 
 def files_to_holdings(
@@ -220,10 +274,40 @@ def files_to_performance(
     return _report(output.read("value_curve").selectExpr("0 AS portfolio_id", "*"))
 
 
+def carry_extra_columns(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    index_code: str = INDEX_CODE,
+    start: date = START_DATE,
+    end: date = END_DATE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Ingest and clean landed files together with their undeclared columns, for building factors of one's own.
+
+    Each such column is written to the raw tables and to 'clean_data'. The result shows the clean rows with
+    these fields as two maps from header to untouched text, without the empty ones.
+    """
+    output = OutputFolder(spark, output_dir)
+    plan = {
+        "ingest": dict(data_dir=data_dir, index_code=index_code, start=start, end=end, keep_extras=True),
+        "clean_panel": dict(keep_extras=True),
+    }
+    files = Market(spark, data_dir).table("provider_files")
+    _, of_bars, of_ratios = together(
+        spark,
+        lambda: stages.run_stages(output, plan),
+        *(partial(provider_files.extra_headers, files, feed) for feed in ("bars", "valuation")),
+    )
+    maps = _extras_map(of_bars, 0).alias("bar_extras"), _extras_map(of_ratios, len(of_bars)).alias("ratio_extras")
+    return output.read("clean_data", keep_extras=True).select(*PANEL_KEY, "close", *RATIOS, "market_cap", *maps)
+
+
 def research_run(
     spark: SparkSession,
     data_dir: str,
     *,
+    volatility_scope: str = "stock",
     top_n: int = TOP_N,
     step_days: int = STEP_DAYS,
     capital: float = CAPITAL,
@@ -237,7 +321,7 @@ def research_run(
     output = OutputFolder(spark, output_dir, "parquet")
     plan = {
         "clean_panel": dict(data_dir=data_dir),
-        "factor_table": {},
+        "factor_table": dict(volatility_scope=volatility_scope),
         "rebalance_dates": dict(step_days=step_days),
         "build_portfolio": dict(top_n=top_n, step_days=step_days),
         "evaluate_portfolio": dict(capital=capital, data_dir=data_dir),
@@ -259,14 +343,19 @@ def resume_research_run(
     return research_run(spark, data_dir, output_dir=folder)
 
 
-def _strategy_holdings(clean: DataFrame, top_n: int, step_days: int) -> DataFrame:
-    table = selection.require_factors(materialize(factors.factor_table(clean)))
+def _extras_map(headers: list[str], skipped: int) -> Column:
+    fields = F.map_from_arrays(F.lit(headers).cast("array<string>"), F.slice("extras", skipped + 1, len(headers)))
+    return F.map_filter(fields, lambda _, text: text.isNotNull())
+
+
+def _strategy_holdings(clean: DataFrame, top_n: int, step_days: int, volatility_scope: str = "stock") -> DataFrame:
+    table = selection.require_factors(materialize(factors.factor_table(clean, volatility_scope=volatility_scope)))
     return selection.build_portfolio(table, top_n, step_days)
 
 
-def _strategy_curves(market: Market, top_n: int, step_days: int, capital: float) -> DataFrame:
-    clean = market.clean("open")
-    holdings = _strategy_holdings(clean, top_n, step_days)
+def _strategy_curves(market: Market, top_n: int, step_days: int, capital: float, volatility_scope: str) -> DataFrame:
+    clean = market.clean("open", shared=True)
+    holdings = _strategy_holdings(clean, top_n, step_days, volatility_scope)
     return evaluation.Evaluation.of_holdings(holdings, clean, market.benchmark(), capital).curves()
 
 

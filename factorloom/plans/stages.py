@@ -1,8 +1,11 @@
-"""The stages of a research run. Each reads what earlier ones wrote to a folder, so each can run alone."""
+"""The stages of a research run. Each reads what earlier ones wrote to a folder, so each can run alone.
+
+Where a table that a stage is given has several lines for one stock and date, the last of them counts.
+"""
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from uuid import uuid4
 
@@ -22,11 +25,21 @@ from factorloom.sources.tables import OutputFolder
 
 log = logging.getLogger(__name__)
 
+_RAW_TABLES = ("stock_daily", "valuation")
+
 
-def member_rows(files: DataFrame, feed: str, members: DataFrame, start: date, end: date) -> DataFrame:
-    """The newest landed line of a feed for each member and date in the range."""
-    lines = universe.within_dates(provider_files.parse_feed(files, feed), start, end)
-    return universe.restrict_to_members(fetches.latest(lines, order=LINE_ORDER).drop(*LINE_ORDER), members)
+def member_rows(
+    files: DataFrame, feed: str, members: DataFrame, start: date, end: date, extras: Sequence[str] = ()
+) -> DataFrame:
+    """The newest landed line of a feed for each member and date in the range.
+
+    Where a file's name says whose lines it holds, the files of other stocks are not even parsed.
+    """
+    lines_have_codes = "ts_code" in provider_files.FEEDS[feed].required
+    wanted = files if lines_have_codes else provider_files.requested_for(files, members)
+    lines = universe.within_dates(provider_files.parse_feed(wanted, feed, extras), start, end)
+    newest = fetches.latest(lines, order=LINE_ORDER).drop(*LINE_ORDER)
+    return universe.restrict_to_members(newest, members) if lines_have_codes else newest
 
 
 def index_rows(files: DataFrame, symbol: str, start: date, end: date) -> DataFrame:
@@ -43,47 +56,70 @@ def ingest(
     end: date = END_DATE,
     benchmark: str = BENCHMARK,
     max_members: int | None = None,
+    keep_extras: bool = False,
 ) -> None:
-    """Write the members, their bars and ratios, the benchmark, and a report on the stocks that did not load."""
+    """Write the members, their bars and ratios, the benchmark, and a report on the stocks that did not load.
+
+    With ``keep_extras``, the members keep their names, and bars and ratios all undeclared columns of their files.
+    """
     market = Market(output.spark, data_dir)
     files = market.table("provider_files")
     members = materialize(market.members(index_code, max_members))
+
+    def write_members() -> None:
+        if keep_extras:
+            named = universe.with_names(members, market.snapshots(index_code))
+            output.write("index_constituents", named.selectExpr("*", "array(stock_name) AS extras"), ["stock_name"])
+        else:
+            output.write("index_constituents", members)
+
+    def write_feed(table: str, feed: str) -> None:
+        extras = provider_files.extra_headers(files, feed) if keep_extras else ()
+        output.write(table, member_rows(files, feed, members, start, end, extras), extras)
+
     together(
         output.spark,
-        lambda: output.write("index_constituents", members),
-        lambda: output.write("stock_daily", member_rows(files, "bars", members, start, end)),
-        lambda: output.write("valuation", member_rows(files, "valuation", members, start, end)),
+        write_members,
+        lambda: write_feed("stock_daily", "bars"),
+        lambda: write_feed("valuation", "valuation"),
         lambda: output.write("benchmark", index_rows(files, benchmark, start, end)),
     )
     loaded = output.read("stock_daily"), output.read("valuation")
     output.write("ingest_report", universe.load_report(members, provider_files.file_status(files), *loaded))
 
 
-def clean(output: OutputFolder, data_dir: str | None = None) -> None:
-    """Write 'clean_data' in date and code order, from the ingested tables or from a market's whole history."""
+def clean(output: OutputFolder, data_dir: str | None = None, keep_extras: bool = False) -> None:
+    """Write 'clean_data' in date and code order, from the ingested tables or from a market's whole history.
+
+    With ``keep_extras``, the undeclared columns of the ingested bars follow, and then those of the ratios.
+    """
+    extras = []
     if data_dir is None:
-        bars, ratios = (fetches.normalize(output.read(name)) for name in ("stock_daily", "valuation"))
-        rows = cleaning.clean(bars.join(ratios, list(PANEL_KEY)))
+        bars, ratios = (_input(output, name, keep_extras) for name in _RAW_TABLES)
+        panel = bars.join(ratios.withColumnRenamed("extras", "ratio_extras"), list(PANEL_KEY))
+        if keep_extras:
+            extras = [header for name in _RAW_TABLES for header in output.extra_headers(name)]
+            panel = panel.selectExpr("* EXCEPT (extras, ratio_extras)", "concat(extras, ratio_extras) AS extras")
+        rows = cleaning.clean(panel)
     else:
         rows = Market(output.spark, data_dir).clean(*BAR_MEASURES)
-    output.write("clean_data", rows.orderBy("trade_date", "ts_code"))
+    output.write("clean_data", rows.orderBy("trade_date", "ts_code"), extras)
 
 
 def compute_factors(output: OutputFolder, lookback: int = LOOKBACK, volatility_scope: str = "stock") -> None:
     """Write 'factor_data' from 'clean_data'."""
-    rows = fetches.normalize(output.read("clean_data"))
-    output.write("factor_data", factors.factor_table(rows, lookback, volatility_scope))
+    output.write("factor_data", factors.factor_table(_input(output, "clean_data"), lookback, volatility_scope))
 
 
 def schedule(output: OutputFolder, step_days: int = STEP_DAYS) -> None:
     """Write 'rebalance_dates' from 'factor_data'."""
-    rows = selection.require_factors(output.read("factor_data"))
+    rows = selection.require_factors(_input(output, "factor_data"))
     output.write("rebalance_dates", calendars.rebalance_calendar(rows, step_days))
 
 
 def select(output: OutputFolder, top_n: int = TOP_N, step_days: int = STEP_DAYS) -> None:
     """Write 'portfolio_holding' from 'factor_data'."""
-    rows = fetches.normalize(output.read("factor_data"))
+    rows = _input(output, "factor_data")
     # Selection scans the factors three times, which is cheap only in a columnar format.
     rows = selection.require_factors(materialize(rows) if output.file_format == "csv" else rows)
     output.write("portfolio_holding", selection.build_portfolio(rows, top_n, step_days))
@@ -91,14 +127,15 @@ def select(output: OutputFolder, top_n: int = TOP_N, step_days: int = STEP_DAYS)
 
 def evaluate(output: OutputFolder, capital: float = CAPITAL, data_dir: str | None = None) -> None:
     """Write 'value_curve' from 'portfolio_holding', 'clean_data', and the ingested benchmark or a market's."""
-    holdings, prices = (fetches.normalize(output.read(name)) for name in ("portfolio_holding", "clean_data"))
-    if data_dir is None:
-        benchmark = fetches.normalize(output.read("benchmark"))
-    else:
-        benchmark = Market(output.spark, data_dir).benchmark()
+    holdings, prices = _input(output, "portfolio_holding"), _input(output, "clean_data")
+    benchmark = _input(output, "benchmark") if data_dir is None else Market(output.spark, data_dir).benchmark()
     output.write("value_curve", Evaluation.of_holdings(holdings, prices, benchmark, capital).curves())
 
 
+def _input(output: OutputFolder, name: str, keep_extras: bool = False) -> DataFrame:
+    return fetches.normalize(output.read_unique(name, keep_extras))
+
+
 STAGES = {
     "ingest": ingest,
     "clean_panel": clean,

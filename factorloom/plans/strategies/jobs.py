@@ -115,12 +115,12 @@ def on_time_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def volatility_scope_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_scope_holdings(spark: SparkSession, data_dir: str, *, top_n: int = TOP_N) -> DataFrame:
     """Show which picks change when volatility runs over the whole table's row order instead of one stock."""
-    clean = Market(spark, data_dir).clean()
+    clean = Market(spark, data_dir).clean(shared=True)
 
     def holdings(scope: str) -> DataFrame:
-        return selection.build_portfolio(materialize(factors.factor_table(clean, volatility_scope=scope)))
+        return selection.build_portfolio(materialize(factors.factor_table(clean, volatility_scope=scope)), top_n)
 
     by_stock, by_table = together(spark, lambda: holdings("stock"), lambda: holdings("table"))
     return selection.compare_holdings(stock=by_stock, table=by_table)
@@ -156,7 +156,7 @@ def parameter_sweep(
     One row per combination. Each has its own stocks and hence its own start date.
     """
     market = Market(spark, data_dir)
-    clean = market.clean("open")
+    clean = market.clean("open", shared=True)
     holdings = selection.portfolio_variants(materialize(factors.factor_table(clean)), sizes, steps)
     variants = ", ".join(f"struct({size} AS top_n, {step} AS step_days)" for size in sizes for step in steps)
     targets = holdings.selectExpr("struct(top_n, step_days) AS portfolio_id", *PANEL_KEY, "weight").unionByName(

@@ -5,13 +5,14 @@ declared layout through its own header. Files are parsed independently, and noth
 file can fail the job. What cannot be read is listed by ``unreadable``.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.text import code_of_file, padded_code, parse_date, parse_number, parse_whole
-from factorloom.partitioning import spread_small_scan
+from factorloom.partitioning import spread, spread_small_scan
 from factorloom.schemas import LINE_ORDER, STAGE_TABLES, Layout
 
 
@@ -37,6 +38,7 @@ _HEADER = f"split({_STRIPPED.format(_FIRST_LINE)}, ',')"
 _LINES = rf"split({_STRIPPED.format('body')}, '\n')"
 _IS_EMPTY = rf"body IS NULL OR NOT body RLIKE '[^\n\r{_BYTE_ORDER_MARK}]'"
 _LINES_PER_CHUNK = 2000
+_MAX_EXTRAS = 1000
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -54,26 +56,49 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_feed(files: DataFrame, feed_name: str) -> DataFrame:
+def parse_feed(files: DataFrame, feed_name: str, extras: Sequence[str] = ()) -> DataFrame:
     """One typed row per readable line of a feed, with its ``file_id``, ``line_no`` and ``fetched_at``.
 
     A measure that is absent or unreadable is null. Where lines carry no code, they are tagged with the
-    stock that their file was requested for.
+    stock that their file was requested for. If further headers are named as ``extras``, an array of that name
+    has their fields as they stand, with null for an empty or absent one.
     """
     feed = FEEDS[feed_name]
     names = feed.layout.schema.names
     bound = _with_header(files.where(F.col("feed") == feed_name)).selectExpr(
         "*", *(f"{_position(feed, name)} AS {name}_at" for name in names)
     )
+    fields = {name: f"nullif(get(fields, {name}_at), '')" for name in names}
+    if extras:
+        places = F.transform(F.lit(list(extras)), lambda name: F.array_position("header", name).cast("int") - 1)
+        bound = bound.withColumn("extras_at", places)
+        fields["extras"] = "transform(extras_at, place -> IF(get(fields, place) = '', NULL, get(fields, place)))"
     lines = _split_lines(bound).where("line_no > 1 AND size(fields) = width")
-    texts = lines.selectExpr(*LINE_ORDER, "file_name", *(f"nullif(get(fields, {n}_at), '') AS {n}" for n in names))
+    texts = lines.selectExpr(*LINE_ORDER, "file_name", *(f"{field} AS {name}" for name, field in fields.items()))
     values = {column.name: _PARSERS[column.dataType.typeName()](column.name) for column in feed.layout.schema}
     if "ts_code" in names and "ts_code" not in feed.required:
         values["ts_code"] = code_of_file("file_name")
     # Spark would copy the parsing of the date into every filter on it; it leaves the result of a generator alone.
     day = F.explode(F.array(values.pop("trade_date")))
     dated = texts.dropna(subset=list(feed.required)).withColumn("trade_date", day)
-    return dated.where("trade_date IS NOT NULL").withColumns(values).select(*LINE_ORDER, *names)
+    return dated.where("trade_date IS NOT NULL").withColumns(values).select(*LINE_ORDER, *fields)
+
+
+def extra_headers(files: DataFrame, feed_name: str) -> list[str]:
+    """The sorted headers that a feed's readable files have beside the declared ones and ``ts_code``."""
+    layout = FEEDS[feed_name].layout
+    readable = _checked(files.where(F.col("feed") == feed_name)).where("failure IS NULL")
+    declared = ["", "ts_code", *map(layout.header, layout.schema.names)]
+    names = readable.select(F.explode(F.array_except("header", F.lit(declared))).alias("name")).distinct()
+    found = [name for (name,) in names.orderBy("name").take(_MAX_EXTRAS + 1)]
+    if len(found) > _MAX_EXTRAS:
+        raise ValueError(f"the {feed_name} files have more than {_MAX_EXTRAS} extra columns between them")
+    return found
+
+
+def requested_for(files: DataFrame, codes: DataFrame) -> DataFrame:
+    """The files that were requested for the stocks in a table's ``code`` column."""
+    return files.join(codes.select("code"), code_of_file("file_name") == F.col("code"), "left_semi")
 
 
 def file_status(files: DataFrame) -> DataFrame:
@@ -117,12 +142,17 @@ def _with_header(files: DataFrame) -> DataFrame:
 def _split_lines(files: DataFrame) -> DataFrame:
     """A row per line with its ``line_no`` and ``fields``, or one row with nulls for a file without a body.
 
-    Lines travel in chunks, so that a file that makes up much of the input is parsed by many tasks.
+    A file of several chunks of lines is always shuffled, so that many tasks parse it. Others need no shuffle.
     """
     starts = f"sequence(1, array_size(lines), {_LINES_PER_CHUNK})"
     pieces = f"transform({starts}, n -> struct(n AS first_line, slice(lines, n, {_LINES_PER_CHUNK}) AS chunk))"
-    chunks = files.selectExpr("*", f"{_LINES} AS lines").selectExpr("*", f"inline_outer({pieces})")
-    lines = spread_small_scan(chunks, "file_id", "first_line").selectExpr(
+    is_large = F.expr(rf"NOT body <=> substring_index(body, '\n', {_LINES_PER_CHUNK})")
+    large, others = (
+        files.where(condition).selectExpr("*", f"{_LINES} AS lines").selectExpr("*", f"inline_outer({pieces})")
+        for condition in (is_large, ~is_large)
+    )
+    chunks = spread(large, "file_id", "first_line").union(spread_small_scan(others, "file_id"))
+    lines = chunks.selectExpr(
         "*", "posexplode_outer(transform(chunk, line -> split(line, ','))) AS (offset, fields)"
     )
     return lines.selectExpr(*files.columns, "first_line + offset AS line_no", "fields")

@@ -1,11 +1,14 @@
 """Tables with declared schemas: the market data that comes in, and the stage outputs that go out."""
 
 import logging
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from factorloom.functions.text import padded_code
 from factorloom.schemas import MARKET_TABLES, STAGE_TABLES, Layout
 from factorloom.sources.scratch import new_folder
 
@@ -33,17 +36,21 @@ def read_market_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def write_csv(rows: DataFrame, path: str, layout: Layout) -> None:
     """Overwrite a folder of UTF-8 CSV files, each with the layout's header."""
-    named = rows.selectExpr(*(f"`{name}` AS `{layout.header(name)}`" for name in layout.schema.names))
+    named = _flat(rows, layout, map(layout.header, layout.schema.names))
     named.write.options(**_CSV_DIALECT, **_CSV_WRITING).csv(path, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read a CSV file or folder against a layout, binding columns by name and ignoring extra ones.
+    """Read a CSV file or folder against a layout, binding columns by name and ignoring any that it lacks.
 
     Spark binds a schema by position, which would silently swap columns, so the declared types are
     first put into the order of the header. A missing column or a malformed value is an error.
     """
-    return _read_csv_as(spark, path, layout, spark.read.options(**_CSV_DIALECT, **_CSV_READING).csv(path).columns)
+    return _read_csv_as(spark, path, layout, _csv_headers(spark, path))
+
+
+def _csv_headers(spark: SparkSession, path: str) -> list[str]:
+    return spark.read.options(**_CSV_DIALECT, **_CSV_READING).csv(path).columns
 
 
 def _read_csv_as(spark: SparkSession, path: str, layout: Layout, found: list[str]) -> DataFrame:
@@ -53,7 +60,8 @@ def _read_csv_as(spark: SparkSession, path: str, layout: Layout, found: list[str
     parsed = {header: column.dataType for header, column in declared.items() if column.dataType != LongType()}
     in_file_order = StructType([StructField(header, parsed.get(header, StringType())) for header in found])
     columns = (f"{_csv_value(header, column)} AS `{column.name}`" for header, column in declared.items())
-    return spark.read.options(**_CSV_DIALECT, **_CSV_READING).csv(path, in_file_order).selectExpr(*columns)
+    rows = spark.read.options(**_CSV_DIALECT, **_CSV_READING).csv(path, in_file_order)
+    return rows.selectExpr(*columns, *_gathered_extras(layout))
 
 
 def _csv_value(header: str, column: StructField) -> str:
@@ -63,6 +71,19 @@ def _csv_value(header: str, column: StructField) -> str:
     return f"coalesce(`{header}`, '')" if column.name in _CODE_COLUMNS else f"`{header}`"
 
 
+def _flat(rows: DataFrame, layout: Layout, headers: Iterable[str]) -> DataFrame:
+    extras = layout.extras or ()
+    values = rows.selectExpr(*layout.schema.names, *(f"extras[{place}]" for place in range(len(extras))))
+    return values.toDF(*headers, *extras)
+
+
+def _gathered_extras(layout: Layout) -> list[str]:
+    if layout.extras is None:
+        return []
+    quoted = ("`" + header.replace("`", "``") + "`" for header in layout.extras)
+    return [f"CAST(array({', '.join(f'string({name})' for name in quoted)}) AS ARRAY<STRING>) AS extras"]
+
+
 class OutputFolder:
     """A folder of result tables, each named ``<table>.csv`` or ``<table>.parquet``.
 
@@ -81,25 +102,58 @@ class OutputFolder:
         """Where the named table lies."""
         return f"{self.path}/{name}.{self.file_format}"
 
-    def read(self, name: str) -> DataFrame:
-        """A stage table, or any table written through this object, read against its layout."""
-        layout, path = self._written.get(name) or STAGE_TABLES[name], self.path_of(name)
+    def extra_headers(self, name: str) -> tuple[str, ...]:
+        """The headers of a stage table's undeclared columns. A redundant ``ts_code`` is none of them."""
+        if name in self._written:
+            return self._written[name].extras or ()
+        layout, path = STAGE_TABLES[name], self.path_of(name)
+        if self.file_format == "csv":
+            found, declared = _csv_headers(self.spark, path), list(map(layout.header, layout.schema.names))
+        else:
+            found, declared = self.spark.read.parquet(path).columns, layout.schema.names
+        return tuple(header for header in found if header not in (*declared, "ts_code"))
+
+    def read(self, name: str, keep_extras: bool = False) -> DataFrame:
+        """A stage table, or any table written through this object, read against its layout.
+
+        With ``keep_extras``, the array ``extras`` has the text of the columns named by ``extra_headers``.
+        """
+        stored, path = self._written.get(name) or STAGE_TABLES[name], self.path_of(name)
+        layout = replace(stored, extras=self.extra_headers(name) if keep_extras else None)
         if self.file_format == "parquet":
-            return self.spark.read.schema(layout.schema).parquet(path)
+            reader = self.spark.read if keep_extras else self.spark.read.schema(layout.schema)
+            return reader.parquet(path).selectExpr(*layout.schema.names, *_gathered_extras(layout))
         if name in self._written:
-            return _read_csv_as(self.spark, path, layout, [layout.header(column) for column in layout.schema.names])
+            headers = [*map(stored.header, stored.schema.names), *(stored.extras or ())]
+            return _read_csv_as(self.spark, path, layout, headers)
         return read_csv(self.spark, path, layout)
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Overwrite a table, and log how many rows and dates it has. They are counted while being written."""
+    def read_unique(self, name: str, keep_extras: bool = False) -> DataFrame:
+        """A stage table with one row per date and padded code, as every stage needs its input.
+
+        In files that were not written through this object, the last line of a key counts, in the order of their names.
+        """
+        rows = self.read(name, keep_extras)
+        if name in self._written:
+            return rows
+        key = ["trade_date", padded_code("ts_code")] if "ts_code" in rows.columns else ["trade_date"]
+        lines = rows.selectExpr("*", "struct(input_file_name(), monotonically_increasing_id(), *) AS _line")
+        return lines.groupBy(*key).agg(F.max("_line").alias("_line")).select("_line.*").select(rows.columns)
+
+    def write(self, name: str, rows: DataFrame, extras: Sequence[str] = ()) -> None:
+        """Overwrite a table, and log how many rows and dates it has. They are counted while being written.
+
+        ``extras`` names further columns, whose values the rows have in an array of that name.
+        """
         layout = STAGE_TABLES.get(name) or Layout(rows.schema)
+        layout = (layout if self.file_format == "csv" else Layout(layout.schema)).with_extras(extras)
         counts = ["count(*) AS rows"] + ["size(collect_set(trade_date)) AS dates"] * ("trade_date" in rows.columns)
         written = Observation()
         rows = rows.observe(written, *map(F.expr, counts))
         if self.file_format == "csv":
             write_csv(rows, self.path_of(name), layout)
         else:
-            rows.select(*layout.schema.names).write.parquet(self.path_of(name), mode="overwrite")
+            _flat(rows, layout, layout.schema.names).write.parquet(self.path_of(name), mode="overwrite")
         self._written[name] = layout
         log.info("wrote %s: %s", self.path_of(name), ", ".join(f"{n} {unit}" for unit, n in written.get.items()))
 

@@ -28,6 +28,8 @@ NEED_FACTORS = [
     "rebalance_dates",
     "build_portfolio",
     "evaluate_portfolio",
+    "evaluate_table_order_strategy",
+    "roll_strategy_forward",
     "performance_summary",
     "held_stock_bars",
     "files_to_holdings",

@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from factorloom.operators import commission
+from factorloom.operators import baskets, commission, fetches
 from factorloom.operators.evaluation import Evaluation
 from factorloom.partitioning import lookup_table
 from factorloom.plans import catalog
+from factorloom.sources.scratch import materialize
 
 JOBS = catalog.jobs()
 
@@ -27,6 +28,7 @@ def cluster_like(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "1000")
     return session
 
 
@@ -80,7 +82,33 @@ def test_a_huge_basket_is_split_in_every_join_on_its_key(cluster_like, written):
     clean = stocks.selectExpr("*", "open AS close", days)
     holdings = stocks.selectExpr("ts_code", "DATE '2025-06-01' AS trade_date", "open / 12000 AS weight")
     accounts = Evaluation.of_holdings(holdings, clean, cluster_like.sql(f"SELECT 1D AS close, {days}"))
+    trades, shared_legs = accounts.trades(), written[-1]
     commission.net_values(accounts)
-    for rows, hot_joins in ((accounts.statements(), 2), (accounts.trades(), 2), (written[-1], 1)):
+    for rows, hot_joins in ((accounts.statements(), 2), (shared_legs, 1), (trades, 1), (written[-1], 1)):
         rows.collect()
         assert plan_of(rows).count("SortMergeJoin(skew=true)") >= hot_joins
+
+
+def test_a_hot_stock_is_split_in_the_joins_on_its_code(cluster_like, monkeypatch):
+    monkeypatch.setattr("factorloom.partitioning._BROADCAST_LIMIT_BYTES", 0)
+    rows = cluster_like.range(0, 8000, 1, 8).selectExpr(
+        *(f"id AS {name}" for name in ("portfolio_id", "row_id", "volume")),
+        *(f"1 + rand(1) AS {name}" for name in ("weight", "close", "pe_ttm", "pb")),
+        "IF(id % 100 = 0, string(id), 'hot') AS ts_code",
+        "DATE '2025-06-01' AS trade_date",
+    )
+    days = "explode(sequence(DATE '2025-06-01', DATE '2025-06-02')) AS trade_date"
+    prices = rows.select("ts_code").distinct().selectExpr("*", "1D AS open", "1D AS close", "1D AS pct_change", days)
+    rows, prices = materialize(rows), materialize(prices)
+    for joined in (
+        Evaluation.prepare(rows, prices, cluster_like.sql(f"SELECT 1D AS close, {days}")).legs(),
+        fetches.join_fetches(rows, rows.where("row_id < 3")),
+        baskets.basket_moves(rows.selectExpr("*", "date(NULL) AS next_date"), prices),
+    ):
+        joined.collect()
+        assert "SortMergeJoin(skew=true) [ts_code" in plan_of(joined)
+
+
+def test_medians_are_computed_once_for_all_readers_of_the_clean_panel(cluster_like, small_market, written):
+    result = JOBS["evaluate_portfolio"](cluster_like, small_market)
+    assert sum("collect_list(pe_ttm" in plan_of(rows) for rows in [*written, result]) == 1

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
+from factorloom.plans import stages
 from factorloom.plans.ingestion import jobs
 from factorloom.schemas import BAR_HEADERS, MARKET_TABLES, STAGE_TABLES
 from factorloom.sources import provider_files
@@ -103,6 +104,39 @@ def test_one_huge_file_is_parsed_by_several_tasks_and_keeps_its_line_numbers(spa
     assert len(set(values(lines, "task"))) > 1
 
 
+def test_a_large_file_is_split_however_many_splits_the_scan_has(spark, tmp_path):
+    bodies = ["trade_date,pb\n" + "20250602,1\n" * lines for lines in [40_000, *[1] * 200]]
+    rows = [(number, "valuation", "1", datetime(2025, 7, 1), body) for number, body in enumerate(bodies)]
+    splits = 2 * spark.sparkContext.defaultParallelism + 1
+    spark.createDataFrame(rows, MARKET_TABLES["provider_files"]).repartition(splits).write.parquet(str(tmp_path / "t"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    files = session.read.parquet(str(tmp_path / "t"))
+    lines = provider_files.parse_feed(files, "valuation").selectExpr("file_id", "spark_partition_id() AS task")
+    tasks = [task for file_id, task in lines.collect() if file_id == 0]
+    assert files.rdd.getNumPartitions() >= splits and len(tasks) == 40_000 and len(set(tasks)) > 3
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_extra_columns_survive_stages_that_start_alone(spark, tmp_path, file_format):
+    bodies = {
+        "bars": '日期,股票代码,收盘,成交量,ts_code,note,a.`b,,note,close\n20250602,1,9,5,1, x ,"q",lost,lost,007',
+        "valuation": "trade_date,pe_ttm,pb,PB,note\n20250602,1,1,old,old\n20250602,10,2,high,",
+    }
+    files = [
+        dict(file_id=number, feed=feed, file_name="1.csv", fetched_at=datetime(2025, 7, 1), body=body)
+        for number, (feed, body) in enumerate(bodies.items())
+    ]
+    members = [dict(index_code="000300", snapshot_date=day(1), list_pos=1, code="1", stock_name="一号")]
+    market, folder = write_market(tmp_path, provider_files=files, index_constituents=members), str(tmp_path / "out")
+    stages.ingest(OutputFolder(spark, folder, file_format), market, keep_extras=True)
+    stages.clean(OutputFolder(spark, folder, file_format), keep_extras=True)
+    output = OutputFolder(spark, folder, file_format)
+    found = dict(zip(output.extra_headers("clean_data"), output.read("clean_data", keep_extras=True).first().extras))
+    assert found == {"a.`b": '"q"', "close_": "007", "note": " x ", "PB_": "high", "note_": None}
+    assert output.read("index_constituents", keep_extras=True).first().extras == ["一号"]
+
+
 def test_landing_folder_reads_like_the_table_of_files(spark, tmp_path):
     (tmp_path / "monday" / "valuation").mkdir(parents=True)
     (tmp_path / "monday" / "valuation" / "42.csv").write_text("pb,trade_date\n1.5,20250602\n")
@@ -126,3 +160,10 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_single_machine_falls_back_on_a_folder_of_its_own_in_the_warehouse(spark, tmp_path):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": str(tmp_path)}
+    folder = shared_folder(SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc))
+    assert list(tmp_path.iterdir()) == [Path(folder)]
