@@ -6,6 +6,7 @@ import re
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 from pathlib import Path
 
@@ -18,13 +19,15 @@ from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from factorloom.llm.batches import pack_runs, per_worker, unpack_runs
-from factorloom.llm.words import bounds_of
+from factorloom.llm.words import bounds_of, ngram_hashes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 ENCODING_BYTES = 2 * 2**20
 
-_REMEMBERED_WORDS = 1_300_000
-_LONGEST_REMEMBERED = 40
+_SLOT_BITS = 20
+_FIELD_BYTES = 24
+# For every length, which bytes of a field it fills.
+_IS_FILLED = np.tri(_FIELD_BYTES, k=-1, dtype=bool)
 _WORDS_IN_A_ROW = 128
 _CUT_BEFORE, _CUT_BETWEEN, _ENDS_LETTER, _ENDS_IN_STOP = 1, 2, 4, 8
 # Latin, Greek and Cyrillic letters, on which all versions of Unicode agree.
@@ -40,17 +43,19 @@ _WIDE_BLANK_LEADS = b"\xc2\xe1\xe2\xe3"
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition, the number of its ids, and the id that ends each document."""
+    """A tokenizer's definition, the number of its ids, the id that ends each document, and its ``settings``."""
 
     definition: str
     size: int
     end_id: int
+    settings: dict
 
     @classmethod
     def load(cls, path: str | None = None, end_id: int = 0) -> "Vocabulary":
         """Read a tokenizer file, by default the byte-level one in ``$TOKENIZER_DIR``. Executors need no copy of it."""
         definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
-        return cls(definition, max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1, end_id)
+        size = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
+        return cls(definition, size, end_id, json.loads(definition) | {"model": None})
 
     @property
     def dtype(self) -> np.dtype:
@@ -81,9 +86,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._pair_flags = _pair_flags(json.loads(vocabulary.definition)).ravel()
+        self._pair_flags = _pair_flags(vocabulary.settings).ravel()
         self._plain = _PlainWords.of(self._tokenizer) if self._pair_flags.any() else None
-        self._remembered: dict[bytes, bytes] = {}
+        self._cache = _WordCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text followed by the end id, and the bounds of the texts among them."""
@@ -102,9 +107,7 @@ class Encoder:
         return np.insert(ids, bounds[1:], self._vocabulary.end_id), bounds + np.arange(len(bounds))
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        ids = pa.array(list(map(self._remembered.get, _as_objects(words))), pa.binary())
+        ids = self._cache.get(words)
         if self._plain:
             ids = self._filled(ids, words, self._plain.tokenize, _PLAIN_WORD)
         return self._filled(ids, words, self._tokenize, "")
@@ -117,16 +120,41 @@ class Encoder:
         if not is_wanted.any():
             return ids
         wanted = words.filter(is_wanted)
-        tokens, bounds = tokenize(_as_objects(wanted))
+        tokens, bounds = tokenize(wanted.to_numpy(zero_copy_only=False).tolist())
         found = pack_runs(tokens.astype(self._vocabulary.dtype), bounds)
-        is_short = pc.less_equal(pc.binary_length(wanted), _LONGEST_REMEMBERED)
-        self._remembered.update(zip(_as_objects(wanted.filter(is_short)), _as_objects(found.filter(is_short))))
+        self._cache.put(wanted, found)
         return pc.replace_with_mask(ids, is_wanted, found)
 
     def _tokenize(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         return _token_ids(self._tokenizer, [word.decode() for word in words])
 
 
+class _WordCache:
+    """The ids of short words in 48 MB. A word's hash names its slot, which keeps the last word put there."""
+
+    def __init__(self):
+        self._entries = np.zeros((2**_SLOT_BITS, 2, _FIELD_BYTES), np.uint8)
+
+    def get(self, words: pa.Array) -> pa.Array:
+        """Each word's ids, or null."""
+        keys = _as_fields(words)
+        entries = self._entries.take(self._slots(keys), axis=0)
+        is_known = reduce(np.logical_and, (entries[:, 0].view(np.uint64) == keys.view(np.uint64)).T, keys[:, -1] > 0)
+        lengths = entries[:, 1, -1] * is_known
+        ids = entries[:, 1].ravel().compress(_IS_FILLED.take(lengths, axis=0).ravel())
+        return pc.if_else(is_known, pack_runs(ids, bounds_of(lengths)), None)
+
+    def put(self, words: pa.Array, ids: pa.Array) -> None:
+        entries = np.stack([_as_fields(words), _as_fields(ids)], axis=1)
+        entries = entries[entries[:, :, -1].all(axis=1)]
+        self._entries[self._slots(entries[:, 0])] = entries
+
+    @staticmethod
+    def _slots(keys: np.ndarray) -> np.ndarray:
+        parts = _FIELD_BYTES // 8
+        return (ngram_hashes(keys.view(np.uint64).ravel(), parts)[::parts] >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+
 @dataclass(frozen=True)
 class _PlainWords:
     """Halves the cost of words that need no splitting, by handing the tokenizer's model many of them in a row.
@@ -164,8 +192,14 @@ def _token_ids(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.n
     return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids)))
 
 
-def _as_objects(column: pa.Array) -> list[bytes]:
-    return column.to_numpy(zero_copy_only=False).tolist()
+def _as_fields(column: pa.Array) -> np.ndarray:
+    """Each value padded with zeros to a fixed width, with its length in the last byte; one too long is all zeros."""
+    content, bounds = unpack_runs(column, np.uint8)
+    lengths = np.where(np.diff(bounds) < _FIELD_BYTES, np.diff(bounds), 0)
+    fields = np.lib.stride_tricks.sliding_window_view(np.pad(content, (0, _FIELD_BYTES)), _FIELD_BYTES)[bounds[:-1]]
+    fields *= _IS_FILLED.take(lengths, axis=0)
+    fields[:, -1] = lengths
+    return fields
 
 
 def _pair_flags(definition: dict) -> np.ndarray:
