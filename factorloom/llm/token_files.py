@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from factorloom.functions.numbers import array_sum
 from factorloom.llm.batches import pack_runs, record_portions, whole_text
 from factorloom.llm.tokenizing import ENCODING_BYTES, Vocabulary, checksums
 from factorloom.llm.words import bounds_of
@@ -160,10 +161,9 @@ def _tokenize_in_order(documents: DataFrame, vocabulary: Vocabulary) -> DataFram
 
 def _write_ranks(summaries: DataFrame, path: str, size: int) -> np.ndarray:
     """Rank the whole vocabulary by falling frequency and then by id, and return the rank of each id."""
-    per_shard = summaries.selectExpr("posexplode(occurrences) AS (token_id, occurrences)").where("occurrences > 0")
-    seen = per_shard.groupBy("token_id").agg(F.sum("occurrences").alias("occurrences")).toArrow()
-    occurrences = np.zeros(size, np.int64)
-    occurrences[seen["token_id"].to_numpy()] = seen["occurrences"].to_numpy()
+    unseen = summaries.sparkSession.sql(f"SELECT array_repeat(0L, {size}) AS occurrences")
+    total = summaries.select("occurrences").union(unseen).select(array_sum("occurrences")).first()[0]
+    occurrences = np.array(total, np.int64)
     ranked = np.argsort(-occurrences, kind="stable")
     table = pa.table({"rank": np.arange(size), "token_id": ranked, "occurrences": occurrences[ranked]})
     summaries.sparkSession.createDataFrame(table).coalesce(1).write.parquet(path)
