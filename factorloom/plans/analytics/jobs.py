@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.defaults import STEP_DAYS
 from factorloom.models import principal_components
-from factorloom.operators import components, correlation, diagnostics, factors, series
+from factorloom.operators import correlation, diagnostics, factors, series
 from factorloom.plans.market import Market
 
 
