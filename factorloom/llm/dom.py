@@ -1,9 +1,9 @@
 """A page as a tree of layout branches, each with its blocks of visible text. Any markup is accepted."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 # Elements that group other blocks wherever they stand.
 _CONTAINERS = frozenset("article aside body center dialog div footer form header main menu nav section".split())
@@ -23,28 +23,40 @@ _UNSHOWN = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Which open elements a start tag ends, beside the paragraph that every block ends.
 _ENDS = {"dd": "dd dt", "dt": "dd dt", "li": "li", "td": "td th", "th": "td th", "tr": "td th tr"}
+# Elements inside which nothing is markup but their own end tag.
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in "script style textarea title".split()}
+# A tag with its slash, name and attributes, a comment, or a declaration. One left open runs to the end of the page.
+_MARKUP = re.compile(
+    r"""<(?: (/?) ([A-Za-z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >?
+           | !-- (?: -?> | .*? (?: --!?> | \Z ) )
+           | [!?/] [^>]*+ >? )""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_REMEMBERED_TAGS = 2**13
+_REMEMBERED_TAG_CHARACTERS = 200
 
 
-@dataclass
+@dataclass(slots=True)
 class Branch:
-    """An element that groups text. ``names`` are the words of its class, id and role, without any digits."""
+    """An element that groups text. ``names`` are the words of its class, id and role, without any digits.
+
+    ``label`` identifies the element among its siblings on other pages.
+    """
 
     parent: int
     tag: str
     classes: str
     names: tuple[str, ...]
+    label: str
     style: list[str] = field(default_factory=list)
 
-    @property
-    def label(self) -> str:
-        """What identifies the element among its siblings on other pages."""
-        return ".".join([self.tag, *self.names])
 
-
-@dataclass
+@dataclass(slots=True)
 class Block:
     """A run of text with single spaces, the branch that holds it, and whether most of it is links."""
 
@@ -63,73 +75,126 @@ class Page:
 
 
 def parse(html: str) -> Page:
-    """Read a whole page, closing what it leaves open and ignoring end tags that close nothing."""
-    reader = _Reader()
-    # The standard parser raises on these two, which browsers read as a comment and as a replacement character.
-    reader.feed(_ENDLESS_REFERENCE.sub("&#xFFFD", html.replace("<![", "<!_[")))
-    reader.close()
+    """Read a whole page in linear time, closing what it leaves open and ignoring end tags that close nothing."""
+    reader, position = _Reader(), 0
+    while markup := _MARKUP.search(html, position):
+        if position < markup.start():
+            reader.text(html[position : markup.start()])
+        position = markup.end()
+        slash, name, attributes = markup.groups()
+        if slash:
+            reader.end(name.lower())
+        elif name:
+            element = _known_tags.get(markup[0]) or _remember(markup[0], _start_tag(name, attributes))
+            reader.start(element)
+            if element.closes_itself:
+                reader.end(element.tag)
+            elif element.tag in _RAW_TEXT_ENDS:
+                position = _RAW_TEXT_ENDS[element.tag].search(html, position).start()
+    reader.text(html[position:])
     reader.end_block()
     return reader.page
 
 
-class _Reader(HTMLParser):
+@dataclass(frozen=True, slots=True)
+class _StartTag:
+    """What a start tag says, wherever it stands."""
+
+    tag: str
+    classes: str
+    names: tuple[str, ...]
+    label: str
+    ends: tuple[str, ...]
+    is_link: bool
+    hides: bool
+    closes_itself: bool
+
+
+def _start_tag(name: str, written: str) -> _StartTag:
+    tag = name.lower()
+    attributes = {key.lower(): _decoded("".join(value)) for key, *value in _ATTRIBUTE.findall(written)}
+    naming = " ".join(attributes.get(key, "") for key in ("class", "id", "role")) if tag != "body" else ""
+    names = tuple(sorted({word.lower() for word in _NAME_WORD.findall(naming)}))
+    return _StartTag(
+        tag=tag,
+        classes=attributes.get("class", ""),
+        names=names,
+        label=".".join([tag, *names]),
+        ends=("p", *_ENDS.get(tag, "").split()),
+        is_link="href" in attributes,
+        hides=tag in _UNSHOWN or (tag not in _VOID and tag not in ("html", "body") and _is_hidden(attributes)),
+        closes_itself=bool(_SELF_CLOSING.search(written[-2:])),
+    )
+
+
+# The pages of a site repeat the same few start tags.
+_known_tags: dict[str, _StartTag] = {}
+
+
+def _remember(written: str, element: _StartTag) -> _StartTag:
+    if len(_known_tags) >= _REMEMBERED_TAGS:
+        _known_tags.clear()
+    if len(written) <= _REMEMBERED_TAG_CHARACTERS:
+        _known_tags[written] = element
+    return element
+
+
+class _Reader:
     def __init__(self):
-        super().__init__()
-        self.page = Page([Branch(-1, "html", "", ())], [])
+        self.page = Page([Branch(-1, "html", "", (), "html")], [])
         self._open: list[tuple[str, int]] = [("", 0)]
-        self._open_counts: Counter[str] = Counter()
+        self._open_counts: dict[str, int] = defaultdict(int)
         self._pieces: list[str] = []
         self._link_chars, self._in_link = 0, False
         # The tag that hides the text at hand, how often it is open, and how many blocks were open at it.
         self._hider, self._hider_count, self._hider_depth = "", 0, 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes = {name: value or "" for name, value in attrs}
-        if tag in _BLOCKS:
-            self._open_block(tag, attributes)
-        elif tag in ("br", "hr"):
+    def start(self, element: _StartTag) -> None:
+        if element.tag in _BLOCKS:
+            self._open_block(element)
+        elif element.tag in ("br", "hr"):
             self.end_block()
-        elif tag == "a":
-            self._in_link = "href" in attributes
+        elif element.tag == "a":
+            self._in_link = element.is_link
         if self._hider_count:
-            self._hider_count += tag == self._hider
-        elif tag in _UNSHOWN or (tag not in _VOID and tag not in ("html", "body") and _is_hidden(attributes)):
-            self._hider, self._hider_count, self._hider_depth = tag, 1, len(self._open)
+            self._hider_count += element.tag == self._hider
+        elif element.hides:
+            self._hider, self._hider_count, self._hider_depth = element.tag, 1, len(self._open)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if self._hider_count and tag == self._hider:
             self._hider_count -= 1
         if tag == "a":
             self._in_link = False
-        elif self._open_counts[tag]:
+        elif self._open_counts.get(tag):
             while self._close_block() != tag:
                 continue
 
-    def handle_data(self, data: str) -> None:
+    def text(self, written: str) -> None:
         if not self._hider_count:
-            self._pieces.append(data)
-            self._link_chars += self._in_link * len(data.strip())
+            self._pieces.append(_decoded(written))
+            if self._in_link:
+                self._link_chars += len(self._pieces[-1].strip())
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
+        if not self._pieces:
+            return
+        if text := _single_spaced("".join(self._pieces)):
             tag, branch = self._open[-1]
             self.page.blocks.append(Block(branch, text, 2 * self._link_chars > len(text), tag == "h1"))
         self._pieces, self._link_chars = [], 0
 
-    def _open_block(self, tag: str, attributes: dict[str, str]) -> None:
+    def _open_block(self, element: _StartTag) -> None:
         self.end_block()
-        while self._open[-1][0] in ("p", *_ENDS.get(tag, "").split()):
+        while self._open[-1][0] in element.ends:
             self._close_block()
-        parent = self._open[-1][1]
-        naming = " ".join(attributes.get(name, "") for name in ("class", "id", "role")) if tag != "body" else ""
-        names = tuple(sorted({word.lower() for word in _NAME_WORD.findall(naming)}))
-        element = Branch(parent, tag, attributes.get("class", ""), names)
-        self.page.branches[parent].style.append(element.label)
+        tag, branches, branch = element.tag, self.page.branches, self._open[-1][1]
+        branches[branch].style.append(element.label)
         in_article = self._open_counts["article"] or self._open_counts["main"]
         if tag in _CONTAINERS or element.classes or (tag in _GRIDS and (element.names or not in_article)):
-            parent = len(self.page.branches)
-            self.page.branches.append(element)
-        self._open.append((tag, parent))
+            branches.append(Branch(branch, tag, element.classes, element.names, element.label))
+            branch = len(branches) - 1
+        self._open.append((tag, branch))
         self._open_counts[tag] += 1
 
     def _close_block(self) -> str:
@@ -142,6 +207,16 @@ class _Reader(HTMLParser):
         return tag
 
 
+def _decoded(written: str) -> str:
+    # Python refuses to read so long a number, which browsers show as a replacement character.
+    return unescape(_ENDLESS_REFERENCE.sub("&#xFFFD", written)) if "&" in written else written
+
+
+def _single_spaced(text: str) -> str:
+    # The space is the only white space that counts as printable.
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     by_style = _HIDING_STYLE.search(attributes.get("style", ""))
     return bool(by_style) or "hidden" in attributes or attributes.get("aria-hidden") == "true"

@@ -3,8 +3,9 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
-from factorloom.llm import site_style
+from factorloom.llm import dom, site_style
 from factorloom.llm.dom import parse
 from tests.llm.corpora import prose, unordered, with_clashes
 
@@ -47,6 +48,11 @@ def unnamed_page(number, blocks):
         ("<section><h1>T</h1><p>first part</section><section><p>more</section>", "T\nfirst part\nmore"),
         ("<nav>menu</nav><div class=ad>buy</div><article></article><footer>end</footer>", ""),
         ("just <![odd]> text", "just text"),
+        ("<P Title='a>b'>1 < 2 <img alt=\"<p>\">and 3 > 2</P >", "1 < 2 and 3 > 2"),
+        ("<p>a<svg/>b<script src='x'/>c<SCRIPT>if (a<b) '<!--'</Script >d", "abcd"),
+        ("<p>a<!-->b<!-- <p>c --!>d<?e f?>g<!-- left open <p>h", "abdg"),
+        ("<p>a&#9;b\N{IDEOGRAPHIC SPACE}c  d<p>e<span class='cut", "a b c d\ne"),
+        ("<div><a href=/home/>Home</a></div><div><p>text</div>", "text"),
         pytest.param("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}", id="endless"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
     ],
@@ -55,6 +61,20 @@ def test_a_lone_page_is_judged_by_its_markup(html, text):
     assert alone(html) == text
 
 
+@pytest.mark.parametrize("opener", ["<a ", "<!--", '<a b="', "<a b= ", "<script>"])
+def test_a_long_run_of_unclosed_markup_is_read_in_one_pass(opener):
+    assert alone("<p>text" + opener * 200_000) == "text"
+
+
+def test_the_reader_can_be_sent_to_executors_that_lack_the_library():
+    cloudpickle.register_pickle_by_value(dom)
+    try:
+        sent = cloudpickle.loads(cloudpickle.dumps(parse))
+    finally:
+        cloudpickle.unregister_pickle_by_value(dom)
+    assert [block.text for block in sent("<div class=new><p>a &amp; b").blocks] == ["a & b"]
+
+
 @settings(max_examples=300)
 @given(st.lists(st.sampled_from(MARKUP) | st.text(max_size=3)).map("".join))
 def test_any_markup_gives_trimmed_lines(html):
