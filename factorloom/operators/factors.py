@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from factorloom.defaults import FACTORS, LOOKBACK, RETURN_LIMIT
 from factorloom.functions.numbers import double
 from factorloom.operators import rolling
-from factorloom.operators.ordering import with_neighbours
+from factorloom.operators.ordering import with_predecessors
 from factorloom.partitioning import spread
 from factorloom.schemas import PANEL_KEY
 
@@ -110,13 +110,13 @@ def factor_table(
     if volatility_scope == "stock":
         rows = rows.withColumn("low_vol", low_vol(lookback))
     elif volatility_scope == "table":
-        rows = with_neighbours(
+        rows = with_predecessors(
             rows.select(*PANEL_KEY, "value", "momentum", "simple_return", *keep),
-            keys=[],
-            order=["trade_date", "ts_code"],
+            major="trade_date",
+            minor="ts_code",
             columns=lambda table_order: {"low_vol": low_vol(lookback, table_order)},
+            inputs=["simple_return"],
             reach=lookback - 1,
-            sliced=True,
         )
     else:
         raise ValueError(f"volatility_scope must be 'stock' or 'table', not {volatility_scope!r}")

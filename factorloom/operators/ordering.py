@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from factorloom.partitioning import group_limit, spread
+from factorloom.partitioning import by_group_size, group_limit, spread
 from factorloom.sources.scratch import materialize
 
 Order = Sequence[str | Column]
@@ -97,3 +97,41 @@ def with_neighbours(
         .where(f"_block = position DIV {size}")
         .drop("_block")
     )
+
+
+def with_predecessors(
+    rows: DataFrame,
+    major: str,
+    minor: str,
+    columns: Callable[[WindowSpec], dict[str, Column]],
+    *,
+    inputs: Sequence[str],
+    reach: int,
+) -> DataFrame:
+    """Add window ``columns`` that read the ``inputs`` of at most ``reach`` earlier rows of the whole table.
+
+    The table is ordered by ``major`` and then ``minor``. Each value of ``major`` is a slice, or is cut into bands
+    of ``minor`` if it has too many rows. A slice borrows just the rows before its first, so none needs a number.
+    """
+
+    def in_bands(groups: DataFrame, are_large: bool) -> DataFrame:
+        if not are_large:
+            return groups.selectExpr("*", "0L AS _band")
+        numbered = with_positions(groups.select(minor).distinct(), [], [minor], sliced=True)
+        bands = numbered.selectExpr(minor, f"position DIV {group_limit(rows.sparkSession)} AS _band")
+        return materialize(groups.join(materialize(bands), minor))
+
+    own = by_group_size(materialize(rows), [major], in_bands).selectExpr("*", f"struct({major}, _band) AS _slice")
+    lent = [major, minor, *inputs]
+    last_rows = first_rows(own.select("_slice", *lent), ["_slice"], [F.desc(minor)], reach)
+    tails = last_rows.groupBy("_slice").agg(F.collect_list(F.struct(*lent)).alias("tail"))
+    # This window has one row per slice. No slice is empty, so `reach` of them are always enough.
+    earlier = F.flatten(F.collect_list("tail").over(Window.orderBy("_slice").rowsBetween(-reach, -1)))
+    nearest = tails.select("_slice", F.slice(F.sort_array(earlier, asc=False), 1, reach).alias("lent"))
+    borrowed = nearest.selectExpr("_slice", "inline(lent)", "true AS _borrowed")
+    return (
+        spread(own.unionByName(borrowed, allowMissingColumns=True), "_slice")
+        .withColumns(columns(Window.partitionBy("_slice").orderBy(major, minor)))
+        .where("_borrowed IS NULL")
+        .drop("_slice", "_band", "_borrowed")
+    )

@@ -57,6 +57,19 @@ def test_neighbours_reach_across_blocks(sliced_spark, skewed, sliced):
     assert values(rows, "near", "id") == sums.tolist()
 
 
+def test_predecessors_reach_across_tiny_groups_and_the_bands_of_large_ones(either_spark):
+    def columns(order):
+        return {"recent": F.sum("x").over(order.rowsBetween(-4, 0))}
+
+    sizes = [1, 1, 30, 2, 1, 1, 1, 1, 12]
+    table = pd.DataFrame([(key, n * (key + 1)) for key, size in enumerate(sizes) for n in range(size)])
+    table = table.set_axis(["key", "code"], axis=1).assign(x=np.arange(sum(sizes)) ** 2)
+    rows = either_spark.createDataFrame(table.sample(frac=1, random_state=0))
+    found = ordering.with_predecessors(rows, "key", "code", columns, inputs=["x"], reach=4)
+    assert found.columns == [*rows.columns, "recent"]
+    assert values(found, "recent", "x") == table["x"].rolling(5, min_periods=1).sum().tolist()
+
+
 @pytest.mark.parametrize("n", [2, 60])
 def test_first_rows_below_and_above_the_pushdown_limit(sliced_spark, skewed, n):
     first = ordering.first_rows(sliced_spark.createDataFrame(skewed), ["key"], [F.desc("x"), "id"], n)
