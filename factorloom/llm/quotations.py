@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.operators.ordering import with_positions
-from factorloom.partitioning import never_broadcast
+from factorloom.partitioning import never_broadcast, salted_join
 from factorloom.sources.scratch import materialize, materialize_result
 
 TEMPLATE = "<|%s|>\n%s<|end|>\n"
@@ -129,23 +129,80 @@ def _passages(messages: DataFrame, quoted: bool, min_characters: int) -> DataFra
 def _sources(messages: DataFrame, min_characters: int) -> DataFrame:
     """Per quoting message, the earlier message that accounts for most of each level; the latest, if several tie.
 
-    A passage that several messages have counts for less, and goes to the last of them if that is early enough.
+    A passage that several messages have counts for less, but for each of them. The nearest earlier holders of a
+    quote's passages are tried first. One that has all of them cannot be beaten, and else the search goes on.
     """
-    holders = ["min(message) AS earliest", "max(message) AS latest", "count(*) AS holders"]
-    # Written out, because Spark cannot split a much-quoted passage in a join that reuses an aggregate's partitioning.
-    originals = materialize(_passages(messages, False, min_characters).groupBy("passage").agg(*map(F.expr, holders)))
-    quotes = _passages(messages.where(_has_quote_marks(F.col("text"))), True, min_characters)
+    quotes = materialize(_passages(messages.where(_has_quote_marks(F.col("text"))), True, min_characters))
+    own = materialize(_passages(messages, False, min_characters).selectExpr("passage", "message AS source"))
+    held = _holders_of(quotes, own)
+    traced = materialize(_with_nearest_holder(quotes, held))
+    best = materialize(_best_of(traced, traced, held))
+    if not (unsettled := best.where("NOT has_all")).isEmpty():
+        best = best.where("has_all").unionByName(_best_of(_rivals(unsettled, traced, held), traced, held))
+    return best.groupBy("message").agg(F.expr("sort_array(collect_list(struct(level, source))) AS quoted"))
+
+
+def _holders_of(quotes: DataFrame, held: DataFrame) -> DataFrame:
+    """Every ``source`` that holds a ``passage`` of these quotes, and the passage's number of ``holders``."""
+    counts = held.groupBy("passage").agg(F.expr("count(*) AS holders"))
+    # Written out, because Spark cannot split a much-held passage in a join that reuses an aggregate's partitioning.
+    counts = materialize(never_broadcast(counts).join(quotes.select("passage").distinct(), "passage"))
+    return materialize(never_broadcast(held.select("passage", "source")).join(counts, "passage"))
+
+
+def _with_nearest_holder(quotes: DataFrame, held: DataFrame) -> DataFrame:
+    """The quoted passages that an earlier message holds, with their ``weight`` and the last such ``source``.
+
+    A common passage stays split into blocks of message numbers, each of which is handed the last holder before it.
+    """
+    rows = held.selectExpr("passage", "source AS message", "struct(source, holders) AS holder")
+    rows = rows.unionByName(quotes, allowMissingColumns=True).selectExpr("*", f"message DIV {_RUN_MESSAGES} AS block")
+    earlier_blocks = Window.partitionBy("passage").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.groupBy("passage", "block")
+        .agg(F.max("holder").alias("holder"))
+        .select("passage", "block", F.max("holder").over(earlier_blocks).alias("holder"))
+        .where("holder IS NOT NULL")
+        .withColumn("message", F.col("holder.source"))
+    )
+    earlier = Window.partitionBy("passage", "block").orderBy("message").rangeBetween(Window.unboundedPreceding, -1)
+    weight = "greatest(1000L * characters DIV holder.holders, 1) AS weight"
+    return (
+        rows.unionByName(carried, allowMissingColumns=True)
+        .withColumn("holder", F.max("holder").over(earlier))
+        .where("level IS NOT NULL AND holder IS NOT NULL")
+        .selectExpr("message", "level", "passage", "holder.*", weight)
+    )
+
+
+def _best_of(candidates: DataFrame, traced: DataFrame, held: DataFrame) -> DataFrame:
+    """Per quote, the candidate ``source`` with the most ``evidence``, and whether it ``has_all`` traced passages."""
     return (
-        never_broadcast(quotes)
-        .join(originals, "passage")
-        .where("earliest < message")
-        .groupBy("message", "level", F.expr("IF(latest < message, latest, earliest)").alias("source"))
-        .agg(F.expr("sum(1000L * characters DIV holders) AS evidence"))
+        never_broadcast(candidates.select("message", "level", "source").distinct())
+        .join(traced.select("message", "level", "passage", "weight"), ["message", "level"])
+        .join(never_broadcast(held.selectExpr("passage", "source", "true AS holds")), ["passage", "source"], "left")
+        .groupBy("message", "level", "source")
+        .agg(F.expr("sum(IF(holds, weight, 0)) AS evidence"), F.expr("every(holds IS NOT NULL) AS has_all"))
         .groupBy("message", "level")
-        .agg(F.expr("max(struct(evidence, source)).source AS source"))
-        .groupBy("message")
-        .agg(F.expr("sort_array(collect_list(struct(level, source))) AS quoted"))
+        .agg(F.expr("max(struct(evidence, source, has_all)) AS best"))
+        .select("message", "level", "best.*")
+    )
+
+
+def _rivals(best: DataFrame, traced: DataFrame, held: DataFrame) -> DataFrame:
+    """Per quote, every earlier ``source`` that may have as much evidence as the best so far, that one included.
+
+    The commonest passages are not looked up while they weigh less together, since a rival must hold another too.
+    """
+    commonest_first = Window.partitionBy("message", "level").orderBy(F.desc("holders"), "passage")
+    deciding = materialize(
+        never_broadcast(traced)
+        .join(best.select("message", "level", "evidence"), ["message", "level"])
+        .withColumn("reach", F.sum("weight").over(commonest_first))
+        .where("reach >= evidence")
+        .select("message", "level", "passage")
     )
+    return salted_join(deciding, _holders_of(deciding, held), "passage", "message").where("source < message")
 
 
 def _threads(links: DataFrame) -> DataFrame:

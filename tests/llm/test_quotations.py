@@ -1,6 +1,8 @@
 """Quotation linking on threads worked out by hand. All chat turns are made up."""
 
+import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -48,6 +50,31 @@ def test_messages_reply_to_what_they_quote_and_lose_their_quotes(linked):
     assert [row.text for row in board] == [own or text for text, own in BOARD]
 
 
+def test_each_reply_to_a_repost_goes_to_the_copy_before_it(spark, monkeypatch):
+    monkeypatch.setattr(quotations, "_RUN_MESSAGES", 4)
+    post, reply = "The build failed again.", "> The build failed again.\nOh."
+    texts = [post, "Hi", reply, post, *["Hi"] * 9, reply, post, "Hi", f"{reply}\n{post}", "Hi", reply]
+    found = quotations.link_messages(messages(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)]))
+    rows = found.collect()
+    turn_of = {row.message: row.turn for row in rows}
+    assert {row.turn: turn_of[row.reply_to] for row in rows if row.quoted} == {2: 0, 13: 3, 16: 14, 18: 16}
+
+
+def test_sources_equal_those_from_comparing_all_earlier_messages(spark, monkeypatch):
+    monkeypatch.setattr(quotations, "_RUN_MESSAGES", 16)
+    chance, stock = random.Random(0), [f"sentence{'x' * (n % 3)}{n}" for n in range(10)]
+    own, quoted = ([chance.sample(stock, chance.randint(1, 4)) for _ in range(120)] for _ in range(2))
+    holders, rows, wanted = Counter(line for lines in own for line in lines), [], {}
+    for turn, quote in enumerate(quoted):
+        rows.append((1, turn, "user", "\n\n".join([*(f"> {line}" for line in quote), *own[turn]])))
+        evidence = [sum(1000 * len(line) // holders[line] for line in quote if line in lines) for lines in own[:turn]]
+        if any(evidence):
+            wanted[turn] = max(zip(evidence, range(turn)))[1]
+    found = quotations.link_messages(messages(spark, rows)).collect()
+    turn_of = {row.message: row.turn for row in found}
+    assert {row.turn: turn_of[row.reply_to] for row in found if row.quoted} == wanted
+
+
 def test_threads_follow_replies_and_open_with_what_they_answer(threads):
     turns = [[message.turn for message in row.messages] for row in threads if row.conv_id == 1]
     assert turns == [[0, 1, 3], [0, 2, 4], [1, 5, 6, 7, 8]]
