@@ -3,6 +3,7 @@
 One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a document is
 compressed with both. A window counts once the toxic dictionary saves enough bytes, with a threshold for each
 compressed length, and the stretch of the document with the most such evidence gives its score.
+A word counts once in every stretch that has it, however often it stands there or elsewhere in the document.
 
 Compressed lengths come in whole bytes and an insult saves only a few, which the noise of a long window
 would drown. So a window is one word with its edges. And since most of a toxic document is ordinary prose,
@@ -82,11 +83,11 @@ def fit_examples(sample: pa.Table) -> ToxicityModel:
     if len(sample["label"].unique()) < 2:
         return ToxicityModel((b"", b""), np.zeros(_LENGTHS * _SAVINGS), np.array([-np.inf, 0, 0]))
     examples = _Examples.of(sample)
-    outcomes = np.zeros(len(examples.windows.codes), np.intp)
+    outcomes = np.zeros(len(examples.windows.codes), np.int16)
     for fold in range(_FOLDS):
         held_out = examples.families % _FOLDS == fold
         compare = _comparer(examples.train_dictionaries(~held_out))
-        unseen = held_out[examples.windows.documents]
+        unseen = held_out.repeat(examples.windows.lengths)
         codes, places = np.unique(examples.windows.codes[unseen], return_inverse=True)
         outcomes[unseen] = np.array([compare(examples.vocabulary[code]) for code in codes.tolist()])[places]
     evidence = examples.calibrate_evidence(outcomes)
@@ -107,28 +108,37 @@ def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float =
 
 @dataclass(frozen=True)
 class _Windows:
-    """The first occurrence of each window in each of some documents, and the documents' numbers of windows."""
+    """All windows of some documents, in order, and the documents' numbers of windows."""
 
     codes: np.ndarray
-    documents: np.ndarray
-    positions: np.ndarray
     lengths: np.ndarray
 
     @classmethod
     def of(cls, words: Words) -> "_Windows":
-        owners = owners_of(words.bounds)
-        firsts = np.sort(np.unique(owners * len(words.spellings) + words.codes, return_index=True)[1])
-        positions = (firsts - words.bounds[owners[firsts]]).astype(np.int32)
-        return cls(words.codes[firsts], owners[firsts].astype(np.int32), positions, np.diff(words.bounds))
+        return cls(words.codes, np.diff(words.bounds))
+
+    def firsts(self) -> np.ndarray:
+        """Whether each window is the first of its word in its document."""
+        keys = owners_of(bounds_of(self.lengths)) << 32 | self.codes
+        firsts = np.zeros(len(keys), bool)
+        firsts[np.unique(keys, return_index=True)[1]] = True
+        return firsts
 
     def features(self, evidence: np.ndarray) -> np.ndarray:
         """Per document: 1, the most evidence in any stretch, and how much text had the chance to give it."""
         counting = np.flatnonzero(evidence)
-        documents = self.documents[counting]
-        places = bounds_of(self.lengths + _STRETCH_WINDOWS)[documents] + self.positions[counting]
-        running = np.concatenate([[0], np.cumsum(evidence[counting])])
+        codes, evidence = self.codes[counting], evidence[counting]
+        documents = np.searchsorted(bounds_of(self.lengths), counting, "right") - 1
+        places = counting + documents * _STRETCH_WINDOWS
+        # A stretch begins at each of these windows. One counts in those that reach it and miss its word's previous use.
+        first_stretch = np.searchsorted(places, places - _STRETCH_WINDOWS, "right")
+        by_word = np.argsort(codes, kind="stable")
+        same_word = np.diff(codes[by_word]) == 0
+        previous, repeats = by_word[:-1][same_word], by_word[1:][same_word]
+        first_stretch[repeats] = np.maximum(first_stretch[repeats], previous + 1)
+        changes = np.bincount(first_stretch, evidence, len(evidence)) - np.concatenate([[0], evidence])[:-1]
         strongest = np.zeros(len(self.lengths))
-        np.maximum.at(strongest, documents, running[np.searchsorted(places, places + _STRETCH_WINDOWS)] - running[:-1])
+        np.maximum.at(strongest, documents, np.cumsum(changes))
         exposure = np.log1p(np.minimum(self.lengths, _STRETCH_WINDOWS)) - np.log1p(_STRETCH_WINDOWS)
         return np.column_stack([np.ones(len(strongest)), np.sqrt(strongest), exposure])
 
@@ -140,6 +150,7 @@ class _Examples:
     vocabulary: list[str]
     stems: np.ndarray
     windows: _Windows
+    firsts: np.ndarray
     toxic: np.ndarray
     families: np.ndarray
     shares: np.ndarray
@@ -151,18 +162,23 @@ class _Examples:
             words = Words.of(texts[portion].to_pylist())
             codes = np.array([vocabulary.setdefault(word, len(vocabulary)) for word in words.vocabulary()], np.int32)
             part = _Windows.of(words)
-            parts.append((codes[part.codes], part.documents + portion.start, part.positions, part.lengths))
+            parts.append((codes[part.codes], part.lengths, part.firsts()))
             for hashes in np.split(words.hashes(), words.bounds[1:-1]):
                 signatures.append(ngram_hashes(hashes, min(len(hashes), _FAMILY_SHINGLE_WORDS)).min())
         _, families, sizes = np.unique(signatures, return_inverse=True, return_counts=True)
         stems = pa.array([word[:_STEM_CHARACTERS] for word in vocabulary], pa.string()).dictionary_encode().indices
-        windows, toxic = _Windows(*map(np.concatenate, zip(*parts))), sample["label"].to_numpy() == 1
-        return cls(list(vocabulary), stems.to_numpy(), windows, toxic, families, 1 / sizes[families])
+        codes, lengths, firsts = map(np.concatenate, zip(*parts))
+        windows, toxic = _Windows(codes, lengths), sample["label"].to_numpy() == 1
+        return cls(list(vocabulary), stems.to_numpy(), windows, firsts, toxic, families, 1 / sizes[families])
 
     def votes(self, values: np.ndarray, size: int, chosen: np.ndarray) -> list[np.ndarray]:
-        """How often the chosen toxic documents, and the chosen ordinary ones, have a window of each value."""
+        """How often the chosen toxic documents, and the chosen ordinary ones, have a window of each value.
+
+        A document votes once for each of its words, so that one repetitive text cannot make a word typical.
+        """
+        documents = np.arange(len(chosen), dtype=np.int32).repeat(self.windows.lengths)[self.firsts]
         weights = (self.shares * (chosen & (self.toxic == label)) for label in (True, False))
-        return [np.bincount(values, weight[self.windows.documents], size) for weight in weights]
+        return [np.bincount(values[self.firsts], weight[documents], size) for weight in weights]
 
     def train_dictionaries(self, chosen: np.ndarray) -> tuple[bytes, bytes]:
         """The toxic and the ordinary dictionary, from the chosen documents."""

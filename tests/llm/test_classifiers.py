@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from factorloom.llm import language, quality, toxicity
 from factorloom.llm.classifying import labelled_sample
+from factorloom.llm.words import Words
 from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose
 
 INSULTS = "blorthead snivelwick grubnose dunderpuff muckwhistle".split()
@@ -94,6 +96,26 @@ def test_toxic_passages_are_found_wherever_they_stand(spark):
     assert (kept.count(), kept.columns) == (len(rows) - 126, table.columns)
 
 
+def test_a_toxic_passage_counts_in_full_after_stray_uses_of_its_words():
+    texts = [insulting(prose(n, 80), n) if n % 4 == 0 else prose(n, 80) for n in range(400)]
+    model = toxicity.fit_examples(pa.table({"text": texts, "label": [1, 0, 0, 0] * 100, "weight": [1.0] * 400}))
+    strays, passage = " ".join(f"{insult} {prose(insult, 300)}" for insult in INSULTS), " ".join(INSULTS)
+    cases = [strays, f"{strays} {passage}", f"{prose('calm', 1500)} {passage}"]
+    scattered, late, alone = model.scorer()(cases).to_pylist()
+    assert late == pytest.approx(alone) and late > max(scattered, toxicity.THRESHOLD)
+
+
+def test_every_stretch_counts_each_of_its_words_once():
+    texts = [prose(n, length) for n, length in enumerate([0, 1, 199, 200, 201, 0, 900, 3000])]
+    words = Words.of([*texts, "kato " * 500, *(f"kato {'mi ' * gap} rora" for gap in (198, 199))])
+    evidence = np.array([len(word) / 7 * (word[0] in "kr") for word in words.vocabulary()])
+    wanted = [
+        max((evidence[np.unique(codes[at : at + 200])].sum() for at in range(len(codes))), default=0)
+        for codes in np.split(words.codes, words.bounds[1:-1])
+    ]
+    assert toxicity._Windows.of(words).features(evidence[words.codes])[:, 1] ** 2 == pytest.approx(wanted)
+
+
 def test_one_update_follows_the_regularised_leader():
     rule, z, n = quality.Ftrl(alpha=0.5, beta=1, l1=0.1, l2=1), np.zeros(3), np.zeros(3)
     rule.update(z, n, np.array([0, 2]), np.array([1, 0.1]), label=1)
