@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from factorloom.llm.batches import record_portions, whole_text
 from factorloom.llm.rows import with_matching
-from factorloom.llm.words import Words, bounds_of, ngram_hashes, owners_of, ranges
+from factorloom.llm.words import Words, bounds_of, code_points, ngram_hashes, owners_of, ranges
 from factorloom.partitioning import lookup_table
 from factorloom.sources.scratch import materialize
 
@@ -27,6 +27,7 @@ _MATCH = pa.schema(
     {name: pa.int64() for name in ("doc_id", "text_hash", "item_id", "edits", "item_words", "start", "end")}
 )
 _FILTER_MASK = np.uint64(2**22 - 1)
+_LINE_BREAKS = list(map(ord, "\n\v\f\r\x85\u2028\u2029"))
 
 
 def find_leaks(
@@ -40,8 +41,9 @@ def find_leaks(
 
     The columns are ``doc_id``, ``text_hash``, ``item_id``, ``edits``, ``item_words``, and the characters from
     ``start`` to before ``end`` of the closest passage, the first one if several tie. Items of fewer than
-    ``min_words`` words occur by chance and match nothing, nor do null or empty texts. Null and repeated ids
-    are passed on, repeated items count once, and other columns are ignored.
+    ``min_words`` words occur by chance in running text, so they match where they are exactly the words of a
+    whole line or document; with ``min_words=1`` they match anywhere. Texts that are null or have no word match
+    nothing. Null and repeated ids are passed on, repeated items count once, and other columns are ignored.
 
     Items are sent to the tasks in blocks of about ``block_bytes``, with one pass over the documents per block.
     """
@@ -108,6 +110,13 @@ def closest_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int
     return best
 
 
+def _line_bounds(texts: list[str], words: Words) -> np.ndarray:
+    """The number of each line's first word, followed by the number of all words."""
+    points, text_bounds = code_points(texts)
+    starts = words.starts + text_bounds[owners_of(words.bounds)]
+    return np.union1d(words.bounds, np.searchsorted(starts, np.flatnonzero(np.isin(points, _LINE_BREAKS))))
+
+
 class _PieceIndex:
     """The pieces of a block of items, sorted by hash."""
 
@@ -115,9 +124,10 @@ class _PieceIndex:
         words = Words.of(texts)
         self._item_ids, self._words, self._bounds = item_ids, words.hashes(), words.bounds
         self._sizes = np.diff(words.bounds)
-        self._budgets = self._sizes * error_percent // 100
+        self._short = (self._sizes > 0) & (self._sizes < min_words)
+        self._budgets = np.where(self._short, 0, self._sizes * error_percent // 100)
 
-        piece_bounds = bounds_of(np.where(self._sizes >= min_words, self._budgets + 1, 0))
+        piece_bounds = bounds_of(np.where(self._sizes > 0, self._budgets + 1, 0))
         items = owners_of(piece_bounds)
         numbers = np.arange(len(items)) - piece_bounds[items]
         offsets, ends = ((numbers + step) * self._sizes[items] // (self._budgets[items] + 1) for step in (0, 1))
@@ -134,10 +144,12 @@ class _PieceIndex:
         may_be_piece = np.zeros(_FILTER_MASK + 1, bool)
         may_be_piece[self._hashes & _FILTER_MASK] = True
         for batch in record_portions(batches):
-            words = Words.of(batch["text"].to_pylist())
+            texts = batch["text"].to_pylist()
+            words = Words.of(texts)
             hashes = words.hashes()
+            lines = _line_bounds(texts, words) if self._short.any() else words.bounds
             matches = []
-            for (document, item), origins in self._piece_hits(hashes, words.bounds, may_be_piece).items():
+            for (document, item), origins in self._piece_hits(hashes, words.bounds, lines, may_be_piece).items():
                 if found := self._verify(item, sorted(origins), hashes, *words.bounds[document : document + 2]):
                     edits, first, last = found
                     start, end = words.starts[first], words.starts[last] + words.lengths[last]
@@ -147,7 +159,7 @@ class _PieceIndex:
                 yield pa.record_batch(list(zip(*matches)), _MATCH)
 
     def _piece_hits(
-        self, hashes: np.ndarray, bounds: np.ndarray, may_be_piece: np.ndarray
+        self, hashes: np.ndarray, bounds: np.ndarray, lines: np.ndarray, may_be_piece: np.ndarray
     ) -> dict[tuple[int, int], set[int]]:
         """Per document and item, the words at which its pieces say that the item would begin."""
         hits = defaultdict(set)
@@ -156,6 +168,9 @@ class _PieceIndex:
             places = np.flatnonzero(may_be_piece[ngrams & _FILTER_MASK])
             first, last = (np.searchsorted(self._hashes, ngrams[places], side) for side in ("left", "right"))
             places, pieces = places.repeat(last - first), ranges(first, last - first)
+            if (short := self._short[self._items[pieces]]).any():
+                counting = ~short | (np.isin(places, lines) & np.isin(places + length, lines))
+                places, pieces = places[counting], pieces[counting]
             documents = np.searchsorted(bounds, places, "right") - 1
             origins = places - self._offsets[pieces]
             for document, item, origin in zip(documents.tolist(), self._items[pieces].tolist(), origins.tolist()):

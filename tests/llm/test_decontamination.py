@@ -70,6 +70,17 @@ def test_odd_rows_get_defined_verdicts(spark):
     assert unordered(row[:2] for row in kept.collect()) == unordered([*odd_rows(), *halves])
 
 
+def test_short_items_match_as_whole_lines_or_documents(spark):
+    items = spark.createDataFrame([(0, "Who wrote Hamlet?"), (1, "yes"), (2, "燕子"), (3, "?")], ITEMS)
+    leaking = ["WHO wrote\nHamlet", "Ask who wrote Hamlet\r\n- Who wrote Hamlet?\r\nNo idea", "é\nYes.\nyes", "问\n燕子"]
+    in_passing = ["I know who wrote Hamlet", "yes and no", "一只燕子"]
+    table = documents(spark, enumerate([*leaking, *in_passing, "Who wrote", "Hamlet", "Who wrote Faust", "?", None]))
+    found = decontamination.find_leaks(table, items).select("doc_id", "item_id", "edits", "start", "end").collect()
+    assert sorted(found) == [(0, 0, 0, 0, 16), (1, 0, 0, 24, 40), (2, 1, 0, 2, 5), (3, 2, 0, 2, 4)]
+    anywhere = decontamination.find_leaks(table, items, min_words=1).collect()
+    assert sorted(row.doc_id for row in anywhere) == list(range(7))
+
+
 def test_empty_tables_leak_nothing(spark):
     text = [(1, prose(1, 20))]
     for rows, items in ((text, []), ([], text)):
