@@ -44,6 +44,10 @@ def runs(names: list[str], market: str, session: str = "spark") -> list:
     return [pytest.param((name, market, session), id=f"{name}-{market}") for name in names]
 
 
+def _is_a_run(item: pytest.Item, module: object) -> bool:
+    return item.module is module and "results" in item.fixturenames
+
+
 @pytest.fixture(scope="module")
 def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple, Future]]:
     """Starts the selected runs side by side; on tables this small, a job mostly waits for its own planning."""
@@ -51,7 +55,7 @@ def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple, Future]]:
     def result(name: str, data_dir: str, session: object) -> pa.Table:
         return JOBS[name](session, data_dir).toArrow()
 
-    selected = [item.callspec.params["run"] for item in request.session.items if "results" in item.fixturenames]
+    selected = [item.callspec.params["run"] for item in request.session.items if _is_a_run(item, request.module)]
     pool = ThreadPoolExecutor(4)
     yield {run: pool.submit(result, run[0], *map(request.getfixturevalue, run[1:])) for run in selected}
     pool.shutdown(cancel_futures=True)
