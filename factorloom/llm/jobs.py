@@ -1,6 +1,6 @@
 """Each operator applied to its whole table in a corpus folder, with the settings used in production.
 
-The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark``
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark``
 (item_id, text), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and ``conversations``
 (conv_id, turn, role, text), each as ``<table>.parquet``.
 """
@@ -8,9 +8,12 @@ The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorloom.llm import (
+    concatenation,
     decontamination,
+    divergence,
     jaccard,
     language,
     neighbours,
@@ -20,13 +23,16 @@ from factorloom.llm import (
     site_style,
     token_files,
     toxicity,
+    whitening,
 )
 from factorloom.llm.classifying import in_fold
 from factorloom.llm.tokenizing import Vocabulary
-from factorloom.sources.scratch import new_folder
+from factorloom.sources.scratch import materialize, new_folder
 
 # What ``near_duplicate_components`` returns where ids are unique, as plain DuckDB SQL.
 NEAR_DUPLICATE_COMPONENTS_SQL = Path(__file__).with_name("near_duplicate_components.sql").read_text(encoding="utf-8")
+# The same for ``source_divergence``.
+SOURCE_DIVERGENCE_SQL = Path(__file__).with_name("source_divergence.sql").read_text(encoding="utf-8")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,3 +101,32 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and report where each piece lies and its checksum."""
     pieces = packing.cut_into_pieces(read_table(spark, data_dir, "documents"), Vocabulary.load())
     return packing.pack(pieces.drop("ids"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten all embeddings onto their eight leading components, with a row per vector and component.
+
+    ``identity_error`` is measured on the returned values. A ``deviation`` that does not fit 64 bits is null.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(embeddings, components=8)
+    rows = materialize(model.transform(embeddings).drop("embedding"))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(F.lit(model.explained).cast("array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error(rows, len(model.variances))).alias("identity_error"),
+    )
+
+
+def concatenated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut all documents, end to end, into sequences of 1,024 tokens, and report each piece's place and checksum."""
+    return concatenation.concatenate_and_cut(read_table(spark, data_dir, "documents"), Vocabulary.load()).drop("ids")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for every language and source, the other sources by distance and the 50 terms that it most overuses."""
+    return divergence.audit(divergence.count_terms(read_table(spark, data_dir, "documents")))
