@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import finite
 from factorloom.functions.text import padded_code
+from factorloom.operators.grid_join import grid_join, key_sizes
 from factorloom.operators.ordering import with_neighbours
 from factorloom.partitioning import by_group_size
 from factorloom.schemas import BAR_MEASURES, FETCH_ORDER, PANEL_KEY, RATIOS, SOURCE_ORDER
@@ -144,17 +145,31 @@ def _versions(bars: DataFrame, sliced: bool) -> DataFrame:
 
 def join_fetches(bars: DataFrame, ratios: DataFrame) -> DataFrame:
     """Every bar row with every ratio row of its stock and date, so repeated keys multiply."""
-    return bars.selectExpr(*PANEL_KEY, "row_id AS bar_row_id", "close", "volume").join(
-        ratios.selectExpr(*PANEL_KEY, "row_id AS valuation_row_id", *RATIOS), list(PANEL_KEY)
+    return grid_join(
+        bars.selectExpr(*PANEL_KEY, "row_id AS bar_row_id", "close", "volume"),
+        ratios.selectExpr(*PANEL_KEY, "row_id AS valuation_row_id", *RATIOS),
+        PANEL_KEY,
     )
 
 
+def join_fan_out(bars: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Per stock, how many rows ``join_fetches`` would make and how many dates it would lose, found by counting alone."""
+    dates = key_sizes(bars, ratios, PANEL_KEY).selectExpr("*", "left_rows * right_rows AS pairs")
+    stocks = dates.groupBy("ts_code").agg(
+        F.expr("count_if(pairs > 0) AS paired_dates"),
+        F.expr("count_if(right_rows = 0) AS dates_without_ratios"),
+        F.expr("count_if(left_rows = 0) AS dates_without_bar"),
+        F.expr("sum(pairs) AS joined_rows"),
+        F.expr("max(pairs) AS worst_pairs"),
+        F.expr("min(struct(-pairs, trade_date)) FILTER (WHERE pairs > 0) AS worst"),
+    )
+    return stocks.selectExpr("* EXCEPT (worst)", "worst.trade_date AS worst_date")
+
+
 def match_fetches(bars: DataFrame, ratios: DataFrame, within_hours: int) -> DataFrame:
     """Each bar fetch with the ratio fetches of its stock and date made near it in time, or with nulls."""
-    candidates = ratios.selectExpr(
-        "ts_code AS _code", "trade_date AS _date", "fetched_at AS _at", "row_id AS valuation_row_id", *RATIOS
-    )
+    candidates = ratios.selectExpr(*PANEL_KEY, "fetched_at AS _at", "row_id AS valuation_row_id", *RATIOS)
     span = f"INTERVAL {within_hours} HOURS"
-    is_near = f"ts_code = _code AND trade_date = _date AND _at >= fetched_at - {span} AND _at <= fetched_at + {span}"
-    matches = bars.select(*PANEL_KEY, *FETCH_ORDER, "close").join(candidates, F.expr(is_near), "left")
+    is_near = f"_at >= fetched_at - {span} AND _at <= fetched_at + {span}"
+    matches = grid_join(bars.select(*PANEL_KEY, *FETCH_ORDER, "close"), candidates, PANEL_KEY, "left", is_near)
     return matches.selectExpr("row_id AS bar_row_id", "valuation_row_id", *PANEL_KEY, "close", *RATIOS)

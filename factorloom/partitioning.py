@@ -32,16 +32,19 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], transform: Callable[[Dat
     return transform(ordinary, False).unionByName(transform(oversized, True))
 
 
+def task_count(spark: SparkSession) -> int:
+    """The configured number of shuffle partitions, but at least one per core."""
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, None) or 0) for name in settings))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into the configured number of partitions, and into at least one per core.
+    """Shuffle by ``keys`` into ``task_count`` partitions.
 
     Adaptive execution merges partitions by their bytes, which leaves cores idle when the next step
     multiplies its rows or computes a lot per row. This takes the place of that step's own shuffle.
     """
-    spark = rows.sparkSession
-    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
-    configured = (int(spark.conf.get(setting, None) or 0) for setting in settings)
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, *configured), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def spread_small_scan(rows: DataFrame, *keys: str) -> DataFrame:
