@@ -2,16 +2,16 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. The first four
 return the rows that they keep, with all columns unchanged, whatever their names. An empty table stays empty.
+Every stage judges a text whole, however long. Repeated rows share one verdict, so they stay or go together, except
+that the stage for near duplicates keeps only one of them.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.llm import decontamination, jaccard, language, packing, toxicity
 from factorloom.llm.jobs import read_table
 from factorloom.llm.tokenizing import Vocabulary
-from factorloom.sources.scratch import materialize_result
+from factorloom.sources.scratch import materialize_chain
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +55,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read back for the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``. Each result is written as Parquet, read back for the next, and then freed."""
+    steps = [lambda docs, stage=stage: stage(spark, docs, sf_dir) for _, stage in STAGES]
+    return materialize_chain(read_table(spark, sf_dir, "documents"), steps)

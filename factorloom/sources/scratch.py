@@ -5,7 +5,7 @@ cache, such a table outlives any executor, lets each reader scan only its own co
 planner its true size, so that Spark broadcasts it only if it really is small.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from urllib.parse import urlsplit
@@ -98,3 +98,10 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
     outside = copy_context()
     with scratch_scope(spark), prompt_shuffle_cleanup(spark):
         return outside.run(materialize, build())
+
+
+def materialize_chain(rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in turn and materialize each result, keeping it only until the next one is written."""
+    if not steps:
+        return rows
+    return materialize_result(rows.sparkSession, lambda: steps[-1](materialize_chain(rows, steps[:-1])))
