@@ -1,68 +1,72 @@
-"""Toxicity by compression distance: does a passage compress better beside toxic text than beside ordinary text?
+"""Toxicity by compression distance: does a passage compress better once the compressor has seen toxic text?
 
-One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a document is
-compressed with both. A window counts once the toxic dictionary saves enough bytes, with a threshold for each
-compressed length, and the stretch of the document with the most such evidence gives its score.
-A word counts once in every stretch that has it, however often it stands there or elsewhere in the document.
+One zstandard dictionary is trained on toxic passages and one on ordinary text. A text is cut into windows of eight
+running words, and each window is compressed twice: with the ordinary dictionary, and with the toxic one laid
+before it. Even abuse is mostly ordinary words, which thus cost the same both times and add no noise. A window gets
+a flag from a calibrated number of saved bytes on. The score rises with the number and the density of the flags in the
+text's worst stretch, so repeating an insult never lowers it.
 
-Compressed lengths come in whole bytes and an insult saves only a few, which the noise of a long window
-would drown. So a window is one word with its edges. And since most of a toxic document is ordinary prose,
-the toxic dictionary is trained only on the windows that set toxic documents apart.
+A match costs about as many bytes as a short word has. So that a four-letter insult saves as much as a long one,
+the compressor gets every word, lower-cased, as a code of sixteen bytes.
 
-Thresholds and scores are calibrated on documents that the dictionaries at hand were not trained on.
+Labels are given to whole documents, so the toxic passages are those around the words that set such documents apart.
+Thresholds and scores are calibrated on documents that the toxic dictionary at hand was not trained on.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 
-from factorloom.llm.batches import per_text, portions
+from factorloom.llm.batches import pack_runs, per_text, portions
 from factorloom.llm.classifying import labelled_sample, logistic, with_verdict
-from factorloom.llm.words import Words, bounds_of, ngram_hashes, owners_of
+from factorloom.llm.words import Words, bounds_of, ngram_hashes, owners_of, ranges
 
 THRESHOLD = 0.7
+WINDOW_WORDS = 8
+STRETCH_WINDOWS = 25
+# Zeros after each window. The compressor seeks no match at the very end, and stores as it is what it cannot shrink.
+PADDING_WORDS = 2
 
 _FOLDS = 5
-_DICTIONARY_BYTES = 2**17
-_DICTIONARY_WINDOWS = 6_000
-# The compressor looks for no match in the last eight bytes of its input.
-_WINDOW_END = b" " * 8
-_STRETCH_WINDOWS = 200
+_CODE_BYTES = 16
+_CONTEXT_WORDS = 1
+_SEGMENT_BYTES = 2 * _CODE_BYTES
+_ORDINARY_BYTES = 2**18
+_TOXIC_BYTES_PER_WORD = 10 * _SEGMENT_BYTES
+# The trainer refuses less.
+_MIN_DICTIONARY_BYTES, _MIN_PASSAGES = 1024, 64
 _STEM_CHARACTERS = 5
 _FAMILY_SHINGLE_WORDS = 5
 _MIN_LOG_LIKELIHOOD_RATIO = 9.0
 _MIN_LIFT = 4.0
-_LENGTHS, _SAVINGS = 24, 6
-_REMEMBERED_WINDOWS = 2**18
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two dictionaries, the evidence of each outcome of compressing a window, and the calibrated curve."""
+    """The two dictionaries, the saving in bytes from which a window is flagged, and the calibrated curve."""
 
-    dictionaries: tuple[bytes, bytes]
-    evidence: np.ndarray
+    toxic: bytes
+    ordinary: bytes
+    min_saving: int
     coefficients: np.ndarray
 
     def score(self, column: str = "text") -> Column:
-        """The probability that each whole text is toxic. One that is null or has no word scores 0."""
+        """The probability that each whole text, however long, is toxic. One that is null or has no word scores 0."""
         return per_text(self.scorer, "double", column)
 
     def scorer(self) -> Callable[[list[str]], pa.Array]:
         """A function that scores a list of texts."""
-        compare = lru_cache(_REMEMBERED_WINDOWS)(_comparer(self.dictionaries))
+        savings = _comparer(self.toxic, self.ordinary)
 
         def score(texts: list[str]) -> pa.Array:
             words = Words.of(texts)
-            windows = _Windows.of(words)
-            evidence = self.evidence[np.fromiter(map(compare, words.vocabulary()), np.intp)]
-            scores = logistic(windows.features(evidence[windows.codes]) @ self.coefficients)
-            return pa.array(np.where(windows.lengths > 0, scores, 0))
+            windows, counts = _windows(words.hashes(), words.bounds)
+            features = _features(_flags(savings(windows), self.min_saving), counts)
+            return pa.array(np.where(counts > 0, logistic(features @ self.coefficients), 0))
 
         return score
 
@@ -72,7 +76,8 @@ def fit(
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from a sample of at most ``max_documents`` whole texts and ``max_bytes`` in all.
 
-    Without examples of both classes nothing can be told apart, and every text scores 0.
+    Without examples of both classes nothing can be told apart, and every text scores 0. If no word sets the
+    toxic examples apart, every text with a word gets the share of toxic labels as its score.
     """
     sample = labelled_sample(documents, labels, "toxic", max_documents, max_bytes)
     return fit_examples(sample.toArrow().sort_by("lot"))
@@ -81,19 +86,22 @@ def fit(
 def fit_examples(sample: pa.Table) -> ToxicityModel:
     """Learn from a table of ``text``, ``label`` and ``weight``."""
     if len(sample["label"].unique()) < 2:
-        return ToxicityModel((b"", b""), np.zeros(_LENGTHS * _SAVINGS), np.array([-np.inf, 0, 0]))
+        return ToxicityModel(b"", b"", 1, np.array([-np.inf, 0, 0]))
     examples = _Examples.of(sample)
-    outcomes = np.zeros(len(examples.windows.codes), np.int16)
+    windows, counts = _windows(examples.codes, examples.bounds)
+    ordinary = examples.ordinary_dictionary()
+
+    savings = np.zeros(len(windows), np.int64)
     for fold in range(_FOLDS):
-        held_out = examples.families % _FOLDS == fold
-        compare = _comparer(examples.train_dictionaries(~held_out))
-        unseen = held_out.repeat(examples.windows.lengths)
-        codes, places = np.unique(examples.windows.codes[unseen], return_inverse=True)
-        outcomes[unseen] = np.array([compare(examples.vocabulary[code]) for code in codes.tolist()])[places]
-    evidence = examples.calibrate_evidence(outcomes)
-    features = examples.windows.features(evidence[outcomes])
-    coefficients = _fit_curve(features, examples.toxic, examples.shares * sample["weight"].to_numpy())
-    return ToxicityModel(examples.train_dictionaries(np.ones(len(sample), bool)), evidence, coefficients)
+        learning = examples.families % _FOLDS != fold
+        toxic, unseen = examples.toxic_dictionary(learning, ordinary), ~learning.repeat(counts)
+        savings[unseen] = _comparer(toxic, ordinary)(windows[unseen])
+    min_saving = examples.calibrate_threshold(savings, counts)
+    # In enough text some window saves bytes by chance. One imagined document says so where the sample is too small to.
+    features = _features(np.append(_flags(savings, min_saving), 1), np.append(counts, STRETCH_WINDOWS))
+    weights = examples.shares * sample["weight"].to_numpy()
+    coefficients = _fit_curve(features, np.append(examples.is_toxic, False), np.append(weights / weights.mean(), 1))
+    return ToxicityModel(examples.toxic_dictionary(True, ordinary), ordinary, min_saving, coefficients)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -106,98 +114,114 @@ def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float =
     return documents.where(model.score() < threshold)
 
 
-@dataclass(frozen=True)
-class _Windows:
-    """All windows of some documents, in order, and the documents' numbers of windows."""
+def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    """A compressor for windows. It uses a dictionary's text but not its codes, so that only matches save bytes."""
+    settings = zstandard.ZstdCompressionParameters(
+        format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+        strategy=zstandard.STRATEGY_GREEDY,
+        window_log=22,
+        hash_log=20,
+        chain_log=20,
+        search_log=4,
+        min_match=zstandard.MINMATCH_MAX,
+        write_content_size=False,
+        write_dict_id=False,
+    )
+    content = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
 
-    codes: np.ndarray
-    lengths: np.ndarray
 
-    @classmethod
-    def of(cls, words: Words) -> "_Windows":
-        return cls(words.codes, np.diff(words.bounds))
-
-    def firsts(self) -> np.ndarray:
-        """Whether each window is the first of its word in its document."""
-        keys = owners_of(bounds_of(self.lengths)) << 32 | self.codes
-        firsts = np.zeros(len(keys), bool)
-        firsts[np.unique(keys, return_index=True)[1]] = True
-        return firsts
-
-    def features(self, evidence: np.ndarray) -> np.ndarray:
-        """Per document: 1, the most evidence in any stretch, and how much text had the chance to give it."""
-        counting = np.flatnonzero(evidence)
-        codes, evidence = self.codes[counting], evidence[counting]
-        documents = np.searchsorted(bounds_of(self.lengths), counting, "right") - 1
-        places = counting + documents * _STRETCH_WINDOWS
-        # A stretch begins at each of these windows. One counts in those that reach it and miss its word's previous use.
-        first_stretch = np.searchsorted(places, places - _STRETCH_WINDOWS, "right")
-        by_word = np.argsort(codes, kind="stable")
-        same_word = np.diff(codes[by_word]) == 0
-        previous, repeats = by_word[:-1][same_word], by_word[1:][same_word]
-        first_stretch[repeats] = np.maximum(first_stretch[repeats], previous + 1)
-        changes = np.bincount(first_stretch, evidence, len(evidence)) - np.concatenate([[0], evidence])[:-1]
-        strongest = np.zeros(len(self.lengths))
-        np.maximum.at(strongest, documents, np.cumsum(changes))
-        exposure = np.log1p(np.minimum(self.lengths, _STRETCH_WINDOWS)) - np.log1p(_STRETCH_WINDOWS)
-        return np.column_stack([np.ones(len(strongest)), np.sqrt(strongest), exposure])
+def _windows(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of some documents as rows of codes, filled up with zeros, and each document's number of them."""
+    lengths = np.diff(bounds)
+    counts = -(-lengths // WINDOW_WORDS)
+    filled = np.zeros(counts.sum() * WINDOW_WORDS, "<u8")
+    filled[ranges(bounds_of(counts)[:-1] * WINDOW_WORDS, lengths)] = codes
+    return np.pad(filled.reshape(-1, WINDOW_WORDS), [(0, 0), (0, PADDING_WORDS)]), counts
 
 
 @dataclass(frozen=True)
 class _Examples:
-    """Labelled documents. Near copies form a family, whose members share one vote and lie in one fold."""
+    """Labelled documents. Near copies form a family, whose members share one vote and lie in one fold.
+
+    The running words are given as ``codes`` for the compressor and as numbers in ``words``, which point into
+    ``stems``. ``holders`` and ``held`` pair every document with each of its distinct words.
+    """
 
-    vocabulary: list[str]
+    codes: np.ndarray
+    bounds: np.ndarray
+    words: np.ndarray
     stems: np.ndarray
-    windows: _Windows
-    firsts: np.ndarray
-    toxic: np.ndarray
+    holders: np.ndarray
+    held: np.ndarray
+    is_toxic: np.ndarray
     families: np.ndarray
     shares: np.ndarray
 
     @classmethod
     def of(cls, sample: pa.Table) -> "_Examples":
-        texts, vocabulary, parts, signatures = sample["text"].combine_chunks(), {}, [], []
+        texts, vocabulary, coded, numbered = sample["text"].combine_chunks(), {}, [], []
         for portion in portions(texts):
             words = Words.of(texts[portion].to_pylist())
-            codes = np.array([vocabulary.setdefault(word, len(vocabulary)) for word in words.vocabulary()], np.int32)
-            part = _Windows.of(words)
-            parts.append((codes[part.codes], part.lengths, part.firsts()))
-            for hashes in np.split(words.hashes(), words.bounds[1:-1]):
-                signatures.append(ngram_hashes(hashes, min(len(hashes), _FAMILY_SHINGLE_WORDS)).min())
+            numbers = np.array([vocabulary.setdefault(word, len(vocabulary)) for word in words.vocabulary()], np.int32)
+            numbered += np.split(numbers[words.codes], words.bounds[1:-1])
+            coded += np.split(words.hashes(), words.bounds[1:-1])
+        signatures = [ngram_hashes(codes, min(len(codes), _FAMILY_SHINGLE_WORDS)).min() for codes in coded]
         _, families, sizes = np.unique(signatures, return_inverse=True, return_counts=True)
         stems = pa.array([word[:_STEM_CHARACTERS] for word in vocabulary], pa.string()).dictionary_encode().indices
-        codes, lengths, firsts = map(np.concatenate, zip(*parts))
-        windows, toxic = _Windows(codes, lengths), sample["label"].to_numpy() == 1
-        return cls(list(vocabulary), stems.to_numpy(), windows, firsts, toxic, families, 1 / sizes[families])
-
-    def votes(self, values: np.ndarray, size: int, chosen: np.ndarray) -> list[np.ndarray]:
-        """How often the chosen toxic documents, and the chosen ordinary ones, have a window of each value.
+        distinct = list(map(np.unique, numbered))
+        return cls(
+            codes=np.concatenate(coded),
+            bounds=bounds_of(list(map(len, coded))),
+            words=np.concatenate(numbered),
+            stems=stems.to_numpy(),
+            holders=np.arange(len(distinct), dtype=np.int32).repeat(list(map(len, distinct))),
+            held=np.concatenate(distinct),
+            is_toxic=sample["label"].to_numpy() == 1,
+            families=families,
+            shares=1 / sizes[families],
+        )
 
-        A document votes once for each of its words, so that one repetitive text cannot make a word typical.
-        """
-        documents = np.arange(len(chosen), dtype=np.int32).repeat(self.windows.lengths)[self.firsts]
-        weights = (self.shares * (chosen & (self.toxic == label)) for label in (True, False))
-        return [np.bincount(values[self.firsts], weight[documents], size) for weight in weights]
+    def votes(self, voters: np.ndarray, values: np.ndarray, size: int, chosen: np.ndarray | bool) -> list[np.ndarray]:
+        """How often the chosen toxic documents, and the chosen ordinary ones, vote for each value."""
+        weights = (self.shares * (chosen & (self.is_toxic == label)) for label in (True, False))
+        return [np.bincount(values, weight[voters], size) for weight in weights]
 
-    def train_dictionaries(self, chosen: np.ndarray) -> tuple[bytes, bytes]:
-        """The toxic and the ordinary dictionary, from the chosen documents."""
-        toxic, ordinary = self.votes(self.windows.codes, len(self.vocabulary), chosen)
+    def telling_words(self, chosen: np.ndarray | bool) -> np.ndarray:
+        """Which words, on their own or by their stem, set the toxic ones among the chosen documents apart."""
+        toxic, ordinary = self.votes(self.holders, self.held, len(self.stems), chosen)
         by_stem = _set_apart(np.bincount(self.stems, toxic), np.bincount(self.stems, ordinary))[self.stems]
-        typical = _set_apart(toxic, ordinary) | (by_stem & (ordinary == 0))
-        return tuple(
-            _train_dictionary([self.vocabulary[code] for code in _most_frequent(votes)])
-            for votes in (toxic * typical, ordinary * ~typical)
-        )
+        return _set_apart(toxic, ordinary) | (by_stem & (_lift(toxic, ordinary) >= _MIN_LIFT))
+
+    def ordinary_dictionary(self) -> bytes:
+        """A dictionary of the whole text of all ordinary documents, without any stray uses of telling words."""
+        is_kept = ~self.is_toxic.repeat(np.diff(self.bounds)) & ~self.telling_words(True)[self.words]
+        return _train(self.codes[is_kept], np.unique(bounds_of(is_kept)[self.bounds]), _ORDINARY_BYTES)
 
-    def calibrate_evidence(self, outcomes: np.ndarray) -> np.ndarray:
-        """Per outcome, the log of how much likelier it is in toxic documents, or 0 below its length's threshold.
+    def toxic_dictionary(self, chosen: np.ndarray | bool, ordinary: bytes) -> bytes:
+        """A dictionary of the passages around all telling words of the chosen toxic documents, with room for each.
 
-        The threshold is the least saving that is, beyond doubt, several times likelier there.
+        A rare neighbour that the ``ordinary`` dictionary lacks is left out, since it would pass for an insult.
         """
-        toxic, ordinary = self.votes(outcomes, _LENGTHS * _SAVINGS, np.ones(len(self.toxic), bool))
-        reached = np.logical_or.accumulate(_set_apart(toxic, ordinary).reshape(_LENGTHS, _SAVINGS), axis=1)
-        return np.log(np.maximum(_lift(toxic, ordinary), 1)) * reached.ravel()
+        telling = self.telling_words(chosen)
+        places = np.flatnonzero(telling[self.words] & (chosen & self.is_toxic).repeat(np.diff(self.bounds)))
+        # The trainer takes one segment from each part of its input, so every word's passages are spread over all parts.
+        places = np.random.default_rng(0).permutation(places)
+        documents = np.searchsorted(self.bounds, places, "right") - 1
+        starts = np.maximum(places - _CONTEXT_WORDS, self.bounds[documents])
+        lengths = np.minimum(places + _CONTEXT_WORDS + 1, self.bounds[documents + 1]) - starts
+        around = ranges(starts, lengths)
+        known = np.ndarray(max(len(ordinary) - _CODE_BYTES, 0), "<u8", ordinary, strides=(1,))
+        is_kept = telling[self.words[around]] | np.isin(self.codes[around], known)
+        passages = self.codes[around[is_kept]], bounds_of(is_kept)[bounds_of(lengths)]
+        return _train(*passages, _TOXIC_BYTES_PER_WORD * int(telling.sum()))
+
+    def calibrate_threshold(self, savings: np.ndarray, counts: np.ndarray) -> int:
+        """The saving that best parts the windows of toxic documents from the others; the middle one, if several do."""
+        votes = self.votes(owners_of(bounds_of(counts)), savings.clip(0, _CODE_BYTES), _CODE_BYTES + 1, True)
+        splits = ([np.add.reduceat(side, [0, least]) for side in votes] for least in range(1, _CODE_BYTES + 1))
+        merits = np.array([_likelihood_ratio(*split).sum() * (_lift(*split)[1] > 1) for split in splits])
+        return 1 + int(np.median(np.flatnonzero(merits >= 0.99 * merits.max())))
 
 
 def _lift(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
@@ -205,68 +229,74 @@ def _lift(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     return toxic / (ordinary + 1) * (ordinary.sum() + 1) / (toxic.sum() + 1)
 
 
-def _set_apart(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """Which things are far more common in toxic text, by a likelihood-ratio test of their counts."""
+def _likelihood_ratio(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """For each thing, the log of how much better two rates explain its counts than one."""
     both, ratio = toxic + ordinary, np.zeros(len(toxic))
     for counts in (toxic, ordinary):
         seen = counts > 0
         ratio[seen] += counts[seen] * np.log(counts[seen] * both.sum() / (both[seen] * counts.sum()))
-    return (ratio >= _MIN_LOG_LIKELIHOOD_RATIO) & (_lift(toxic, ordinary) >= _MIN_LIFT)
+    return ratio.clip(0)
 
 
-def _most_frequent(votes: np.ndarray) -> list[int]:
-    seen = np.flatnonzero(votes)
-    return seen[np.argsort(-votes[seen], kind="stable")[:_DICTIONARY_WINDOWS]].tolist()
+def _set_apart(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """Which things are, beyond doubt, several times more common in toxic text."""
+    return (_likelihood_ratio(toxic, ordinary) >= _MIN_LOG_LIKELIHOOD_RATIO) & (_lift(toxic, ordinary) >= _MIN_LIFT)
 
 
-def _window(word: str) -> bytes:
-    return b" " + word.encode() + _WINDOW_END
+def _spelled(codes: np.ndarray) -> np.ndarray:
+    """Words as the compressor gets them: each one's hash, followed by that hash with its bytes reversed."""
+    return np.stack([codes, codes.byteswap()], axis=-1).ravel()
 
 
-def _train_dictionary(words: Sequence[str]) -> bytes:
-    """A dictionary for the windows of some words. Too little text for the trainer is a dictionary as it stands."""
-    windows = list(map(_window, words))
-    try:
-        trained = zstandard.train_dictionary(_DICTIONARY_BYTES, windows * 4, k=1024, d=8, split_point=1.0, level=3)
-    except zstandard.ZstdError:
-        return b"".join(windows)[:_DICTIONARY_BYTES]
-    return trained.as_bytes()
+def _train(codes: np.ndarray, bounds: np.ndarray, size: int) -> bytes:
+    """A dictionary of the phrases that recur most in all passages between these bounds; empty if there are none."""
+    if not (passages := pack_runs(_spelled(codes), 2 * bounds).to_pylist()):
+        return b""
+    passages *= -(-_MIN_PASSAGES // len(passages))
+    settings = dict(k=_SEGMENT_BYTES, d=8, f=22, split_point=1.0, level=1)
+    return zstandard.train_dictionary(max(size, _MIN_DICTIONARY_BYTES), passages, **settings).as_bytes()
 
 
-def _comparer(dictionaries: tuple[bytes, bytes]) -> Callable[[str], int]:
-    """A function from a word to its window's outcome: its toxic length and the bytes that saves, as one number."""
-    settings = zstandard.ZstdCompressionParameters(
-        format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-        strategy=zstandard.STRATEGY_GREEDY,
-        window_log=18,
-        hash_log=18,
-        chain_log=18,
-        search_log=6,
-        min_match=6,
-        write_content_size=False,
-        write_dict_id=False,
-    )
-    toxic, ordinary = (
-        zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(content), compression_params=settings)
-        for content in dictionaries
-    )
+def _comparer(toxic: bytes, ordinary: bytes) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from windows to the bytes that the toxic dictionary saves on each."""
+    without, with_toxic = compressor(ordinary), compressor(toxic + ordinary)
 
-    def compare(word: str) -> int:
-        window = _window(word)
-        length = len(toxic.compress(window))
-        saving = len(ordinary.compress(window)) - length
-        return min(length, _LENGTHS - 1) * _SAVINGS + min(max(saving, 0), _SAVINGS - 1)
+    def savings(windows: np.ndarray) -> np.ndarray:
+        contents = _spelled(windows).view(f"V{windows.shape[1] * _CODE_BYTES}").tolist()
+        return _lengths(without, contents) - _lengths(with_toxic, contents)
 
-    return compare
+    return savings
+
+
+def _lengths(coder: zstandard.ZstdCompressor, contents: Sequence[bytes]) -> np.ndarray:
+    return np.fromiter(map(len, map(coder.compress, contents)), np.int64, len(contents))
+
+
+def _flags(savings: np.ndarray, min_saving: int) -> np.ndarray:
+    """One for a window that reaches the threshold, and one more for each further word's worth that it saves."""
+    return np.maximum((savings - min_saving) // _CODE_BYTES + 1, 0)
+
+
+def _features(flags: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For documents with these ``counts`` of windows: 1, and the roots of the worst stretch's flags and their density."""
+    flagged = np.arange(len(flags)).repeat(flags)
+    documents = np.searchsorted(bounds_of(counts), flagged, "right") - 1
+    places, most = flagged + documents * STRETCH_WINDOWS, np.zeros(len(counts))
+    np.maximum.at(most, documents, np.searchsorted(places, places + STRETCH_WINDOWS) - np.arange(len(places)))
+    density = np.minimum(most / counts.clip(1, STRETCH_WINDOWS), 1)
+    return np.sqrt(np.column_stack([np.ones(len(counts)), most, density]))
 
 
 def _fit_curve(features: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Platt scaling by Newton's method. A slight ridge keeps the curve finite where the classes are separable."""
-    weights = weights / weights.mean()
+    """Platt scaling by Newton's method. A slight ridge keeps the curve finite where the classes are separable.
+
+    No feature may count against toxicity, so one that would is left out.
+    """
     coefficients, ridge = np.zeros(features.shape[1]), np.diag([0.01] + [0.3] * (features.shape[1] - 1))
     for _ in range(50):
         scores = logistic(features @ coefficients)
         curvature = features.T * (weights * scores * (1 - scores)) @ features + ridge
         step = np.linalg.solve(curvature, features.T @ (weights * (toxic - scores)) - ridge @ coefficients)
         coefficients += step / max(1, np.abs(step).max())
-    return coefficients
+    is_kept = np.append(True, coefficients[1:] >= 0)
+    return coefficients if is_kept.all() else _fit_curve(features * is_kept, toxic, weights)

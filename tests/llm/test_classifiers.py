@@ -1,14 +1,16 @@
 """Language, toxicity and quality on held-out documents and odd rows. The insults and the junk are made up."""
 
+import math
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
+import zstandard
 
 from factorloom.llm import language, quality, toxicity
 from factorloom.llm.classifying import labelled_sample
-from factorloom.llm.words import Words
 from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose
 
 INSULTS = "blorthead snivelwick grubnose dunderpuff muckwhistle".split()
@@ -96,24 +98,61 @@ def test_toxic_passages_are_found_wherever_they_stand(spark):
     assert (kept.count(), kept.columns) == (len(rows) - 126, table.columns)
 
 
-def test_a_toxic_passage_counts_in_full_after_stray_uses_of_its_words():
+@pytest.fixture(scope="module")
+def abuse():
     texts = [insulting(prose(n, 80), n) if n % 4 == 0 else prose(n, 80) for n in range(400)]
-    model = toxicity.fit_examples(pa.table({"text": texts, "label": [1, 0, 0, 0] * 100, "weight": [1.0] * 400}))
-    strays, passage = " ".join(f"{insult} {prose(insult, 300)}" for insult in INSULTS), " ".join(INSULTS)
-    cases = [strays, f"{strays} {passage}", f"{prose('calm', 1500)} {passage}"]
-    scattered, late, alone = model.scorer()(cases).to_pylist()
+    return toxicity.fit_examples(pa.table({"text": texts, "label": [1, 0, 0, 0] * 100, "weight": [1.0] * 400}))
+
+
+def toxicity_by_hand(model, text):
+    hashes = [xxhash.xxh3_64_digest(word.encode("utf-32-le")) for word in text.lower().split()]
+    without, with_toxic = toxicity.compressor(model.ordinary), toxicity.compressor(model.toxic + model.ordinary)
+    flags = []
+    for first in range(0, len(hashes), 8):
+        window = b"".join(word[::-1] + word for word in hashes[first : first + 8]).ljust(160, b"\0")
+        saving = len(without.compress(window)) - len(with_toxic.compress(window))
+        flags.append(len(range(model.min_saving, saving + 1, 16)))
+    most = max((sum(flags[first : first + 25]) for first in range(len(flags))), default=0)
+    features = np.sqrt([1, most, min(most / min(len(flags) or 1, 25), 1)])
+    return bool(hashes) / (1 + math.exp(-model.coefficients @ features))
+
+
+def test_toxicity_scores_equal_those_of_a_plain_loop(abuse):
+    texts = ["", "Grubnose", *(insulting(prose(n, length), n) for n, length in enumerate([1, 5, 197, 198, 900, 3000]))]
+    texts += ["", prose("calm", 500), *(f"grubnose {'mi ' * gap} blorthead" for gap in (198, 199))]
+    scores = abuse.scorer()(texts).to_pylist()
+    assert scores == pytest.approx([toxicity_by_hand(abuse, text) for text in texts]) and scores[-2] > scores[-1]
+
+
+def test_a_toxic_passage_counts_in_full_after_stray_uses_of_its_words(abuse):
+    strays = " ".join(f"{insult} {prose(insult, 303)}" for insult in INSULTS)
+    passage = " ".join(f"{insult} {prose(insult, 5)}" for insult in INSULTS)
+    cases = [strays, f"{strays} {passage}", f"{prose('calm', 1520)} {passage}"]
+    scattered, late, alone = abuse.scorer()(cases).to_pylist()
     assert late == pytest.approx(alone) and late > max(scattered, toxicity.THRESHOLD)
 
 
-def test_every_stretch_counts_each_of_its_words_once():
-    texts = [prose(n, length) for n, length in enumerate([0, 1, 199, 200, 201, 0, 900, 3000])]
-    words = Words.of([*texts, "kato " * 500, *(f"kato {'mi ' * gap} rora" for gap in (198, 199))])
-    evidence = np.array([len(word) / 7 * (word[0] in "kr") for word in words.vocabulary()])
-    wanted = [
-        max((evidence[np.unique(codes[at : at + 200])].sum() for at in range(len(codes))), default=0)
-        for codes in np.split(words.codes, words.bounds[1:-1])
-    ]
-    assert toxicity._Windows.of(words).features(evidence[words.codes])[:, 1] ** 2 == pytest.approx(wanted)
+@pytest.mark.parametrize("opening", ["", prose("opening", 13)])
+def test_repeating_an_insult_never_lowers_the_score(abuse, opening):
+    for insult in INSULTS:
+        scores = abuse.scorer()([f"{opening}{f' {insult}' * times}" for times in range(301)]).to_numpy()
+        assert np.diff(scores).min() > -1e-12 and scores[-1] > 0.99
+
+
+@pytest.mark.parametrize("texts", [["grubnose", "kato"], ["grubnose", ""], ["", "kato"], ["", ""]])
+def test_the_least_examples_give_trained_or_empty_dictionaries(texts):
+    distinct = [text and f"{text} w{n}" for n in range(30) for text in texts]
+    model = toxicity.fit_examples(pa.table({"text": distinct, "label": [1, 0] * 30, "weight": [1.0] * 60}))
+    assert all(zstandard.ZstdCompressionDict(content).dict_id() for content in (model.toxic, model.ordinary) if content)
+    assert bool(model.toxic) == all(texts) and bool(model.ordinary) == bool(texts[1])
+    assert all(0 < score < 1 for score in model.scorer()(["grubnose", "kato"]).to_pylist())
+
+
+def test_of_labels_that_disagree_the_higher_counts(spark):
+    table = documents(spark, [(1, "one"), (2, "same"), (3, "same"), (4, "four")])
+    labels = spark.createDataFrame([(1, 0, 0), (1, 0, 1), (2, 0, 0), (3, 0, 1), (4, 0, 0)], LABELS)
+    sample = labelled_sample(table, labels, "toxic", max_documents=80, max_bytes=400)
+    assert sorted(sample.select("text", "label").collect()) == [("four", 0), ("one", 1), ("same", 1)]
 
 
 def test_one_update_follows_the_regularised_leader():
