@@ -1,8 +1,9 @@
 """Finding benchmark items in documents, even after a few words were changed.
 
-An item that may differ by k word edits is split into k + 1 pieces. The edits cannot touch them all, so one
-piece occurs unchanged in any passage that matches. Pieces are looked up by hash at every word of every
-document, and the words around each hit are verified with the bit-parallel edit distance of Myers (1999).
+An item that may differ by k word edits gives k + 1 pieces that do not overlap. The edits cannot touch them all, so
+one piece occurs unchanged in any passage that matches. One scan of the corpus notes where pieces may occur, and a
+join on their hashes names the items. The words around each hit must hold enough of the item's words, and are then
+verified with the bit-parallel edit distance of Myers (1999).
 
 Words are runs of letters and digits, and case is ignored. In scripts without spaces each character is a word.
 """
@@ -10,55 +11,64 @@ Words are runs of letters and digits, and case is ignored. In scripts without sp
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from factorloom.llm.batches import record_portions, whole_text
+from factorloom.llm import pigeonholes
+from factorloom.llm.batches import pack_runs, record_portions, unpack_runs, whole_text
 from factorloom.llm.rows import with_matching
-from factorloom.llm.words import Words, bounds_of, code_points, ngram_hashes, owners_of, ranges
-from factorloom.partitioning import lookup_table
-from factorloom.sources.scratch import materialize
-
-_MATCH = pa.schema(
-    {name: pa.int64() for name in ("doc_id", "text_hash", "item_id", "edits", "item_words", "start", "end")}
-)
-_FILTER_MASK = np.uint64(2**22 - 1)
+from factorloom.llm.words import Words, bounds_of, code_points, owners_of, ranges
+from factorloom.operators.grid_join import grid_join
+from factorloom.partitioning import lookup_table, never_broadcast, spread
+from factorloom.sources.scratch import materialize, materialize_result
+
+_NUMBERS = ("text_hash", "item_id", "edits", "item_words", "start", "end")
+_MATCH = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "whole_line": pa.bool_()})
 _LINE_BREAKS = list(map(ord, "\n\v\f\r\x85\u2028\u2029"))
+_WORDS_AT_ONCE = 2**19
 
 
-def find_leaks(
-    documents: DataFrame,
-    items: DataFrame,
-    error_percent: int = 20,
-    min_words: int = 5,
-    block_bytes: int = 8 * 2**20,
-) -> DataFrame:
+def find_leaks(documents: DataFrame, items: DataFrame, error_percent: int = 20, block_bytes: int = 2**20) -> DataFrame:
     """A row for each document and each item that it holds with at most ``error_percent`` edits per 100 words.
 
-    The columns are ``doc_id``, ``text_hash``, ``item_id``, ``edits``, ``item_words``, and the characters from
-    ``start`` to before ``end`` of the closest passage, the first one if several tie. Items of fewer than
-    ``min_words`` words occur by chance in running text, so they match where they are exactly the words of a
-    whole line or document; with ``min_words=1`` they match anywhere. Texts that are null or have no word match
-    nothing. Null and repeated ids are passed on, repeated items count once, and other columns are ignored.
+    The columns are ``doc_id``, ``text_hash``, ``item_id``, ``edits``, ``item_words``, the characters from ``start`` to
+    before ``end`` of the closest passage, and whether that is a ``whole_line`` or several. Of passages that tie, one
+    that is the item word for word and a whole line wins, and else the first. All items are searched alike, so one of
+    a few words may occur by chance; filter on ``item_words`` and ``whole_line`` to let such matches pass.
 
-    Items are sent to the tasks in blocks of about ``block_bytes``, with one pass over the documents per block.
+    Texts and items are taken whole, however long. Those that are null or have no word match nothing, and an empty
+    table gives no rows. Null and repeated ids are passed on, repeated items count once, and other columns are ignored.
+    A document is checked against about ``block_bytes`` of its candidate items at a time.
     """
-    if not 0 <= error_percent < 100 or min_words < 1:
-        raise ValueError("error_percent must lie between 0 and 99, and min_words must be positive")
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    items = materialize(items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct())
-    blocks = math.ceil(items.selectExpr("coalesce(sum(octet_length(text) + 8), 1)").first()[0] / block_bytes)
-    found = []
-    for block in range(blocks):
-        chosen = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").toArrow()
-        index = _PieceIndex(chosen["item_id"].to_pylist(), chosen["text"].to_pylist(), error_percent, min_words)
-        found.append(materialize(texts.mapInArrow(index.search, ", ".join(f"{name} long" for name in _MATCH.names))))
-    return reduce(DataFrame.unionByName, found)
+    if not 0 <= error_percent < 100:
+        raise ValueError(f"error_percent must lie between 0 and 99, not {error_percent}")
+
+    def search() -> DataFrame:
+        patterns = materialize(_patterns(items, error_percent))
+        blocks = math.ceil(patterns.selectExpr("coalesce(sum(length(words) + 32), 1)").first()[0] / block_bytes)
+        pieces = materialize(pigeonholes.rare_pieces(patterns))
+        texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        suspects = materialize(pigeonholes.with_hits(texts, pieces).withColumn("text_hash", F.xxhash64("text")))
+
+        distinct = suspects.dropDuplicates(["text_hash"])
+        hits = never_broadcast(distinct.selectExpr("text_hash", "inline(hits)"))
+        candidates = (
+            grid_join(hits, pieces, ["piece"])
+            .groupBy("text_hash", "item")
+            .agg(F.expr("sort_array(collect_set(place - offset)) AS origins"))
+            .join(lookup_table(patterns, "64 + length(words)"), "item")
+            .groupBy("text_hash", F.pmod("item", F.lit(blocks)).alias("block"))
+            .agg(F.expr("collect_list(struct(item_id, budget, words, origins)) AS candidates"))
+        )
+        work = candidates.join(never_broadcast(distinct.select("text_hash", "text")), "text_hash")
+        matches = spread(work, "text_hash", "block").mapInArrow(_verify, from_arrow_schema(_MATCH))
+        return suspects.join(never_broadcast(matches), "text_hash").select("doc_id", *_MATCH.names)
+
+    return materialize_result(documents.sparkSession, search)
 
 
 def with_contamination(documents: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -110,88 +120,94 @@ def closest_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int
     return best
 
 
-def _line_bounds(texts: list[str], words: Words) -> np.ndarray:
-    """The number of each line's first word, followed by the number of all words."""
-    points, text_bounds = code_points(texts)
-    starts = words.starts + text_bounds[owners_of(words.bounds)]
-    return np.union1d(words.bounds, np.searchsorted(starts, np.flatnonzero(np.isin(points, _LINE_BREAKS))))
-
-
-class _PieceIndex:
-    """The pieces of a block of items, sorted by hash."""
-
-    def __init__(self, item_ids: list[int | None], texts: list[str], error_percent: int, min_words: int):
-        words = Words.of(texts)
-        self._item_ids, self._words, self._bounds = item_ids, words.hashes(), words.bounds
-        self._sizes = np.diff(words.bounds)
-        self._short = (self._sizes > 0) & (self._sizes < min_words)
-        self._budgets = np.where(self._short, 0, self._sizes * error_percent // 100)
-
-        piece_bounds = bounds_of(np.where(self._sizes > 0, self._budgets + 1, 0))
-        items = owners_of(piece_bounds)
-        numbers = np.arange(len(items)) - piece_bounds[items]
-        offsets, ends = ((numbers + step) * self._sizes[items] // (self._budgets[items] + 1) for step in (0, 1))
-        self._piece_lengths = np.unique(ends - offsets).tolist()
-        hashes = np.zeros(len(items), np.uint64)
-        for length in self._piece_lengths:
-            alike = ends - offsets == length
-            hashes[alike] = ngram_hashes(self._words, length)[(words.bounds[items] + offsets)[alike]]
-        order = np.argsort(hashes, kind="stable")
-        self._hashes, self._items, self._offsets = hashes[order], items[order], offsets[order]
-
-    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The matches in a task's documents."""
-        may_be_piece = np.zeros(_FILTER_MASK + 1, bool)
-        may_be_piece[self._hashes & _FILTER_MASK] = True
+def _patterns(items: DataFrame, error_percent: int) -> DataFrame:
+    """Each distinct item that has words: a key ``item``, its ``item_id``, its hashed ``words`` and its edit ``budget``."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in record_portions(batches):
-            texts = batch["text"].to_pylist()
-            words = Words.of(texts)
-            hashes = words.hashes()
-            lines = _line_bounds(texts, words) if self._short.any() else words.bounds
-            matches = []
-            for (document, item), origins in self._piece_hits(hashes, words.bounds, lines, may_be_piece).items():
-                if found := self._verify(item, sorted(origins), hashes, *words.bounds[document : document + 2]):
-                    edits, first, last = found
-                    start, end = words.starts[first], words.starts[last] + words.lengths[last]
-                    source = batch["doc_id"][document].as_py(), batch["text_hash"][document].as_py()
-                    matches.append((*source, self._item_ids[item], edits, self._sizes[item], start, end))
-            if matches:
-                yield pa.record_batch(list(zip(*matches)), _MATCH)
-
-    def _piece_hits(
-        self, hashes: np.ndarray, bounds: np.ndarray, lines: np.ndarray, may_be_piece: np.ndarray
-    ) -> dict[tuple[int, int], set[int]]:
-        """Per document and item, the words at which its pieces say that the item would begin."""
-        hits = defaultdict(set)
-        for length in self._piece_lengths:
-            ngrams = ngram_hashes(hashes, length)
-            places = np.flatnonzero(may_be_piece[ngrams & _FILTER_MASK])
-            first, last = (np.searchsorted(self._hashes, ngrams[places], side) for side in ("left", "right"))
-            places, pieces = places.repeat(last - first), ranges(first, last - first)
-            if (short := self._short[self._items[pieces]]).any():
-                counting = ~short | (np.isin(places, lines) & np.isin(places + length, lines))
-                places, pieces = places[counting], pieces[counting]
-            documents = np.searchsorted(bounds, places, "right") - 1
-            origins = places - self._offsets[pieces]
-            for document, item, origin in zip(documents.tolist(), self._items[pieces].tolist(), origins.tolist()):
-                hits[document, item].add(origin)
-        return hits
-
-    def _verify(
-        self, item: int, origins: list[int], hashes: np.ndarray, low: int, high: int
-    ) -> tuple[int, int, int] | None:
-        """The edits and the first and last word of the closest passage near the origins, if it is close enough."""
-        pattern, budget = self._words[self._bounds[item] : self._bounds[item + 1]].tolist(), self._budgets[item]
-        stretches: list[list[int]] = []
-        for origin in origins:
-            first, last = max(low, origin - budget), min(high, origin + len(pattern) + budget)
-            if stretches and first <= stretches[-1][1]:
-                stretches[-1][1] = last
+            words = Words.of(batch["text"].to_pylist())
+            sizes = np.diff(words.bounds)
+            found = {"words": pack_runs(words.hashes(), words.bounds), "budget": sizes * error_percent // 100}
+            yield pa.record_batch({"item": batch["item"], "item_id": batch["item_id"], **found}).filter(sizes > 0)
+
+    distinct = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    keyed = spread(distinct.withColumn("item", F.xxhash64("item_id", "text")), "item")
+    return keyed.mapInArrow(split, "item long, item_id long, words binary, budget long")
+
+
+def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in record_portions(batches):
+        if matches := list(_Candidates(batch).matches()):
+            yield pa.record_batch(list(zip(*matches)), _MATCH)
+
+
+class _Candidates:
+    """Some texts, and items that may be in them, each with the words at which its pieces say that it would begin."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        texts, self._rows = batch["text"].to_pylist(), batch["candidates"].flatten()
+        self._words, self._text_hashes = Words.of(texts), batch["text_hash"].to_pylist()
+        self._hashes, self._lines = self._words.hashes(), _line_bounds(texts, self._words)
+        self._texts = batch["candidates"].value_parent_indices().to_numpy()
+        self._patterns, self._bounds = unpack_runs(self._rows.field("words"), np.uint64)
+        self._sizes, self._budgets = np.diff(self._bounds), self._rows.field("budget").to_numpy()
+
+    def matches(self) -> Iterator[tuple]:
+        """The values of ``_MATCH`` for each candidate that is close enough."""
+        stretches = defaultdict(list)
+        for candidate, *stretch in self._promising(self._stretches()):
+            stretches[candidate].append(stretch)
+        for candidate, near in stretches.items():
+            pattern = self._patterns[self._bounds[candidate] : self._bounds[candidate + 1]].tolist()
+            scored = ((closest_match(pattern, self._hashes[low:high].tolist()), low) for low, high in near)
+            edits, end, low = min((edits, low + end, low) for (edits, end), low in scored)
+            if edits > self._budgets[candidate]:
+                continue
+            if edits:
+                first = end - closest_match(pattern[::-1], self._hashes[low:end][::-1].tolist())[1]
             else:
-                stretches.append([first, last])
-        scored = ((closest_match(pattern, hashes[first:last].tolist()), first) for first, last in stretches)
-        edits, end, first = min((edits, first + end, first) for (edits, end), first in scored)
-        if edits > budget:
-            return None
-        _, length = closest_match(pattern[::-1], hashes[first:end][::-1].tolist())
-        return edits, end - length, end - 1
+                first = next(self._as_whole_lines(candidate, pattern), end - len(pattern))
+                end = first + len(pattern)
+            span = self._words.starts[first], self._words.starts[end - 1] + self._words.lengths[end - 1]
+            source = self._text_hashes[self._texts[candidate]], self._rows[candidate]["item_id"].as_py()
+            yield *source, edits, len(pattern), *span, self._lines.issuperset((first, end))
+
+    def _stretches(self) -> np.ndarray:
+        """Rows of a candidate and the bounds of the words within reach of its origins, merged where they overlap."""
+        lists = self._rows.field("origins")
+        owners = lists.value_parent_indices().to_numpy()
+        low, high = (self._words.bounds[self._texts[owners] + side] for side in (0, 1))
+        origins, budgets = low + lists.flatten().to_numpy(), self._budgets[owners]
+        firsts, ends = np.maximum(origins - budgets, low), np.minimum(origins + self._sizes[owners] + budgets, high)
+        is_apart = (owners[1:] != owners[:-1]) | (firsts[1:] > ends[:-1])
+        opens, closes = np.append(True, is_apart), np.append(is_apart, True)
+        return np.column_stack([owners[opens], firsts[opens], ends[closes]])
+
+    def _promising(self, stretches: np.ndarray) -> Iterator[list[int]]:
+        """The stretches that lack no more of their item's words than its budget. Each such word costs an edit."""
+        vocabulary, codes = np.unique(self._hashes, return_inverse=True)
+        uses = np.append(np.sort(codes << 32 | np.arange(len(codes))), np.iinfo(np.int64).max)
+        wanted = np.minimum(vocabulary.searchsorted(self._patterns), len(vocabulary) - 1)
+        wanted = np.where(vocabulary[wanted] == self._patterns, wanted, -1) << 32
+        rounds = np.cumsum(self._sizes[stretches[:, 0]]) // _WORDS_AT_ONCE
+        for some in np.split(stretches, np.flatnonzero(np.diff(rounds)) + 1):
+            owners, firsts, ends = some.T
+            sizes = self._sizes[owners]
+            words = wanted[ranges(self._bounds[owners], sizes)]
+            is_lacking = uses[uses.searchsorted(words + firsts.repeat(sizes))] >= words + ends.repeat(sizes)
+            yield from some[np.diff(bounds_of(is_lacking)[bounds_of(sizes)]) <= self._budgets[owners]].tolist()
+
+    def _as_whole_lines(self, candidate: int, pattern: list[int]) -> Iterator[int]:
+        """The origins at which the item stands word for word, from the start of a line to the end of one."""
+        low, high = self._words.bounds[self._texts[candidate] :][:2].tolist()
+        for first in (low + origin for origin in self._rows[candidate]["origins"].as_py() if origin >= 0):
+            end = first + len(pattern)
+            if end <= high and self._lines.issuperset((first, end)) and self._hashes[first:end].tolist() == pattern:
+                yield first
+
+
+def _line_bounds(texts: list[str], words: Words) -> set[int]:
+    """The number of each line's first word, and the number of all words."""
+    points, text_bounds = code_points(texts)
+    starts = words.starts + text_bounds[owners_of(words.bounds)]
+    return {*words.bounds.tolist(), *np.searchsorted(starts, np.flatnonzero(np.isin(points, _LINE_BREAKS))).tolist()}

@@ -2,12 +2,15 @@
 
 import random
 import re
+from itertools import combinations, pairwise
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from factorloom.llm import decontamination
-from tests.llm.corpora import documents, odd_rows, prose, unordered, with_clashes
+from factorloom.llm import decontamination, pigeonholes
+from factorloom.sources.scratch import materialize
+from tests.llm.corpora import documents, edited, odd_rows, prose, unordered, with_clashes
 
 ITEMS = "item_id long, text string"
 
@@ -57,7 +60,7 @@ def test_odd_rows_get_defined_verdicts(spark):
     item, unspaced = "What is the airspeed of an unladen swallow?", "一只空载的燕子飞得多快"
     shouted = re.sub(" ", ",\n", item.upper())
     leaking = [(1, f"é {shouted}"), (None, item), (2, prose("x", 200_000) + " " + item), (3, f"问题{unspaced}呢")]
-    halves = [(4, "What is the airspeed"), (5, "of an unladen swallow yes")]
+    halves = [(4, "What is the airspeed"), (5, "of an unladen swallow yet")]
     table = documents(spark, [*odd_rows(), *leaking, leaking[0], *halves])
     items = [(7, item), (7, item), (6, item), (None, unspaced), (8, None), (9, ""), (10, "yes")]
     leaks = decontamination.find_leaks(table, with_clashes(spark.createDataFrame(items, ITEMS)))
@@ -70,15 +73,61 @@ def test_odd_rows_get_defined_verdicts(spark):
     assert unordered(row[:2] for row in kept.collect()) == unordered([*odd_rows(), *halves])
 
 
-def test_short_items_match_as_whole_lines_or_documents(spark):
-    items = spark.createDataFrame([(0, "Who wrote Hamlet?"), (1, "yes"), (2, "燕子"), (3, "?")], ITEMS)
-    leaking = ["WHO wrote\nHamlet", "Ask who wrote Hamlet\r\n- Who wrote Hamlet?\r\nNo idea", "é\nYes.\nyes", "问\n燕子"]
-    in_passing = ["I know who wrote Hamlet", "yes and no", "一只燕子"]
-    table = documents(spark, enumerate([*leaking, *in_passing, "Who wrote", "Hamlet", "Who wrote Faust", "?", None]))
-    found = decontamination.find_leaks(table, items).select("doc_id", "item_id", "edits", "start", "end").collect()
+def test_short_items_are_found_anywhere_and_whole_lines_are_marked(spark):
+    items = [(0, "Who wrote Hamlet?"), (1, "yes"), (2, "燕子"), (3, "?"), (4, "Name the largest planet")]
+    as_lines = ["WHO wrote\nHamlet", "Ask who wrote Hamlet\r\n- Who wrote Hamlet?\r\nNo idea", "é\nYes.\nyes", "问\n燕子"]
+    in_passing = ["I know who wrote Hamlet", "yes and no", "一只燕子", "Now name the largest planet, please"]
+    table = documents(spark, enumerate([*as_lines, *in_passing, "Who wrote", "Hamlet", "Who wrote Faust", "?", None]))
+    leaks = decontamination.find_leaks(table, spark.createDataFrame(items, ITEMS))
+    found = leaks.where("whole_line").select("doc_id", "item_id", "edits", "start", "end").collect()
     assert sorted(found) == [(0, 0, 0, 0, 16), (1, 0, 0, 24, 40), (2, 1, 0, 2, 5), (3, 2, 0, 2, 4)]
-    anywhere = decontamination.find_leaks(table, items, min_words=1).collect()
-    assert sorted(row.doc_id for row in anywhere) == list(range(7))
+    assert sorted(leaks.where("NOT whole_line")[["doc_id", "item_id"]].collect()) == [(4, 0), (5, 1), (6, 2), (7, 4)]
+
+
+def test_a_stem_that_all_items_share_gives_no_hits_and_loses_no_match(spark):
+    stem, chance = "which of the following is true", random.Random(1)
+    items = [f"{stem} {prose(('item', n), 6 + n % 12)}" for n in range(2000)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    clean = [(1000 + n, f"{stem} {prose(n, 20, 'bb')} " * 5) for n in range(80)]
+    pieces = materialize(pigeonholes.rare_pieces(materialize(decontamination._patterns(benchmark, 20))))
+    assert pigeonholes.with_hits(documents(spark, clean).select("text"), pieces).isEmpty()
+
+    leaking = [(n, f"{stem} no {garbled(items[n * 97], chance)}") for n in range(8)]
+    wanted = [
+        (doc_id, item_id, edits)
+        for doc_id, text in leaking
+        for item_id, words in enumerate(map(str.split, items))
+        if (edits := closest_by_table(words, text.split())[0]) <= len(words) // 5
+    ]
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    table = documents(spark, clean + leaking).select("doc_id", "text").mapInArrow(counted, "doc_id long, text string")
+    found = decontamination.find_leaks(table, benchmark, block_bytes=1000).select("doc_id", "item_id", "edits")
+    assert wanted and sorted(found.collect()) == wanted
+    assert scanned.value == len(clean + leaking)
+
+
+def test_items_that_are_nearly_alike_are_all_found_when_their_pieces_are_split_over_tasks(cramped_spark):
+    stem, long = prose("stem", 19), prose("long item", 3000)
+    items = cramped_spark.createDataFrame([*((n, f"{stem} w{n}") for n in range(30)), (30, long)], ITEMS)
+    texts = [(n, f"{prose(n, 5)} {stem} w{n}") for n in range(5)] + [(5, edited(long, 0, 500)), (6, stem[:70])]
+    found = decontamination.find_leaks(documents(cramped_spark, texts), items).select("doc_id", "item_id", "edits")
+    assert sorted(found.collect()) == [(n, item, int(n != item)) for n in range(5) for item in range(30)] + [(5, 30, 500)]
+
+
+@settings(max_examples=60)
+@given(st.integers(1, 9), st.integers(1, 3), st.integers(0, 99))
+def test_the_cheapest_pieces_equal_those_from_trying_all(words, count, seed):
+    count, costs = min(count, words), np.random.default_rng(seed).random((pigeonholes.MAX_PIECE_WORDS, words))
+    spans = [(start, length) for start in range(words) for length in range(1, min(words - start, len(costs)) + 1)]
+    apart = (chosen for chosen in combinations(spans, count) if all(sum(a) <= b[0] for a, b in pairwise(chosen)))
+    wanted = min(apart, key=lambda chosen: sum(costs[length - 1, start] for start, length in chosen))
+    assert sorted(pigeonholes.cheapest_pieces(costs, count)) == list(wanted)
 
 
 def test_empty_tables_leak_nothing(spark):
