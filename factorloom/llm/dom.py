@@ -5,6 +5,8 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
+NO_HEADING = 7
+
 # Elements that group other blocks wherever they stand.
 _CONTAINERS = frozenset("article aside body center dialog div footer form header main menu nav section".split())
 # Elements that lay out a page around its article, but are part of the text inside it.
@@ -37,13 +39,16 @@ _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# First words of classes that tell a state or a topic, such as has-sidebar or tag-cookies, and not what an element is.
+_MODIFIERS = frozenset("category has is no tag topic with without".split())
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, NO_HEADING)}
 _REMEMBERED_TAGS = 2**13
 _REMEMBERED_TAG_CHARACTERS = 200
 
 
 @dataclass(slots=True)
 class Branch:
-    """An element that groups text. ``names`` are the words of its class, id and role, without any digits.
+    """An element that groups text. ``names`` are the words of its id, role and classes, without digits and modifiers.
 
     ``label`` identifies the element among its siblings on other pages.
     """
@@ -58,12 +63,12 @@ class Branch:
 
 @dataclass(slots=True)
 class Block:
-    """A run of text with single spaces, the branch that holds it, and whether most of it is links."""
+    """A run of text with single spaces, the branch that holds it, whether most of it is links, and its heading level."""
 
     branch: int
     text: str
     is_link: bool
-    is_title: bool
+    level: int
 
 
 @dataclass
@@ -114,7 +119,8 @@ def _start_tag(name: str, written: str) -> _StartTag:
     tag = name.lower()
     attributes = {key.lower(): _decoded("".join(value)) for key, *value in _ATTRIBUTE.findall(written)}
     naming = " ".join(attributes.get(key, "") for key in ("class", "id", "role")) if tag != "body" else ""
-    names = tuple(sorted({word.lower() for word in _NAME_WORD.findall(naming)}))
+    tokens = ([word.lower() for word in _NAME_WORD.findall(token)] for token in naming.split())
+    names = tuple(sorted({word for words in tokens for word in words if len(words) == 1 or words[0] not in _MODIFIERS}))
     return _StartTag(
         tag=tag,
         classes=attributes.get("class", ""),
@@ -181,7 +187,8 @@ class _Reader:
             return
         if text := _single_spaced("".join(self._pieces)):
             tag, branch = self._open[-1]
-            self.page.blocks.append(Block(branch, text, 2 * self._link_chars > len(text), tag == "h1"))
+            level = _HEADING_LEVELS.get(tag, NO_HEADING)
+            self.page.blocks.append(Block(branch, text, 2 * self._link_chars > len(text), level))
         self._pieces, self._link_chars = [], 0
 
     def _open_block(self, element: _StartTag) -> None:

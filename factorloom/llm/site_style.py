@@ -7,14 +7,18 @@ The tree is a table with a row per node, so no task ever holds a whole host. A n
 - content, one minus the entropy with which its lines of text are spread over the pages.
 
 Both are 0 for what a template repeats and near 1 for what each page has of its own. Every page then loses
-the branches that matter much less than its main one. Entropy cannot tell changing adverts or reader comments
-from an article, and says nothing about a lone page. So blocks of links count for nothing, and neither do
-branches whose markup declares them to be such things.
+the branches that matter much less than its main one, with blocks of links counting for nothing.
+
+Markup serves as a prior. A name that is usual for boilerplate, such as ``share`` or ``notice``, counts like some repeated
+text, which the branch's own text can outweigh. Entropy cannot tell changing adverts, reader comments or sidebars from
+an article, so branches that are declared to be such count for nothing, unless it is they that hold the article.
 """
 
+import math
+import operator
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import xxhash
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.batches import record_portions, whole_text
-from factorloom.llm.dom import Page, parse
+from factorloom.llm.dom import NO_HEADING, Page, parse
 from factorloom.partitioning import never_broadcast
 from factorloom.sources.scratch import materialize, materialize_result
 
@@ -30,14 +34,22 @@ from factorloom.sources.scratch import materialize, materialize_result
 _CHROME_TAGS = frozenset("aside dialog footer form menu nav".split())
 # Words in classes, ids and roles that do the same.
 _CHROME_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice"
-    " pagination popup promo related replies share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs complementary contentinfo footer masthead menu modal"
+    " nav navbar navigation pagination popup promo sidebar sponsor sponsored".split()
+)
+# Words for what readers add.
+_COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
+# Words for boilerplate that are also topics of articles.
+_DOUBTFUL_NAMES = frozenset(
+    "banner consent cookie cookies copyright newsletter notice related share social subscribe".split()
 )
+# The prior of such a word, in characters of repeated text.
+_PRIOR_CHARACTERS = 80
 # Words that make a header that of the article.
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 _LANDMARKS = ("article", "main")
 _DIGITS = re.compile(r"\d+")
+_LETTERS = re.compile("[a-z]+")
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _FEATURE = pa.struct({"node": pa.int64(), "feature": pa.int64(), "chars": pa.int64()})
 
@@ -47,9 +59,10 @@ Importances = Mapping[int, tuple[float, float]]
 def extract_main_text(pages: DataFrame, min_importance: float = 0.75) -> DataFrame:
     """For every row, ``page_id``, ``url``, the main ``text`` with a line per block, and its length ``n_chars``.
 
-    A branch goes if its importance is below ``min_importance`` times that of the page's main branch. A null
-    or empty page gives an empty text. Pages without a host are judged alone. Ids may be null or repeated, and
-    copies of an article count once in their host's tree. Other columns are ignored.
+    A branch goes if its importance is below ``min_importance`` times that of the page's main branch, which has
+    the most text of its own, and is the first of any that tie. A null or empty page gives an empty text, a very long
+    one is read whole, and an empty table gives no rows. Pages without a host are judged alone. Ids may be null or
+    repeated, and copies of an article count once in their host's tree. Other columns are ignored.
     """
     rows = _keyed(pages)
 
@@ -79,28 +92,34 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
 def main_text(page: Page, site: int, known: Importances, min_importance: float) -> str:
     """The text that is left of a page, given the importances of the nodes that it shares with others."""
-    branches, is_chrome = page.branches, _declared_chrome(page)
+    branches = page.branches
     presentation, content = zip(*(known.get(node, (0.0, 1.0)) for node in _nodes(page, site)))
-    chars, unlinked = [0] * len(branches), [0] * len(branches)
+    is_chrome, prior = _priors(page, content)
+    chars, unlinked, blocks, headings = ([0] * len(branches) for _ in range(4))
     for block in page.blocks:
         if not is_chrome[block.branch]:
             chars[block.branch] += len(block.text)
-            unlinked[block.branch] += 0 if block.is_link and not block.is_title else len(block.text)
+            unlinked[block.branch] += 0 if block.is_link and block.level > 1 else len(block.text)
+            blocks[block.branch] += 1
+            headings[block.branch] += block.level < NO_HEADING and content[block.branch] >= min_importance
 
     # A branch's importance is that of all its text, raised by the variety of its own layout.
     weight = [own * importance for own, importance in zip(unlinked, content)]
-    main = max(range(len(branches)), key=lambda branch: (weight[branch], unlinked[branch]))
+    main = max(range(len(branches)), key=lambda n: (weight[n] - prior[n] if unlinked[n] else -math.inf, unlinked[n]))
     cut = min_importance * weight[main] / max(chars[main], 1)
-    chars, weight = _with_descendants(page, chars), _with_descendants(page, weight)
-    unlinked = _with_descendants(page, unlinked)
+    totals = (_with_descendants(page, own) for own in (chars, weight, unlinked, blocks, headings))
+    chars, weight, unlinked, blocks, headings = totals
     spine = _lineage(page, main)
-    titles = (block.branch for block in page.blocks if block.is_title)
+    titles = (block.branch for block in page.blocks if block.level == 1)
     top = _article(page, spine, weight, next((n for n in titles if not is_chrome[n] and content[n] >= cut), None))
 
     is_kept = [False] * len(branches)
     for number, branch in enumerate(branches):
         varied = weight[number] + presentation[number] * (unlinked[number] - weight[number])
-        matters = number in spine or (not is_chrome[number] and varied >= cut * chars[number])
+        # A lone heading of the page's own goes with the text around it, even if it is a link.
+        is_heading = blocks[number] == headings[number] == 1 and not prior[number]
+        is_important = is_heading or varied >= cut * (chars[number] + prior[number])
+        matters = number in spine or (not is_chrome[number] and is_important)
         is_kept[number] = number == top or (number > 0 and is_kept[branch.parent] and matters)
     return "\n".join(block.text for block in page.blocks if is_kept[block.branch]) if unlinked[0] else ""
 
@@ -125,35 +144,85 @@ def _article(page: Page, spine: set[int], weight: list[float], title: int | None
     return max(filter(is_whole, around), default=0)
 
 
-def _declared_chrome(page: Page) -> list[bool]:
-    """Which branches their markup, or that of a branch around them, marks as no part of an article.
+def _priors(page: Page, content: Sequence[float]) -> tuple[list[bool], list[int]]:
+    """Which branches are declared, or lie in one declared, to be no part of an article, and each one's prior."""
+    branches, is_section = page.branches, _sections(page)
+    is_declared, in_article, prior = [False], [False], [0]
+    for number, branch in enumerate(branches[1:], 1):
+        names = () if is_section[number] else branch.names
+        in_article.append(in_article[branch.parent] or branch.tag in _LANDMARKS)
+        prior.append(0 if _DOUBTFUL_NAMES.isdisjoint(names) else _PRIOR_CHARACTERS)
+        if branch.tag == "header" or "header" in names:
+            is_declared.append(not in_article[number] and _ARTICLE_NAMES.isdisjoint(names))
+        else:
+            is_named = not (_CHROME_NAMES.isdisjoint(names) and _COMMENT_NAMES.isdisjoint(branch.names))
+            is_declared.append(branch.tag in _CHROME_TAGS or is_named)
+    wrappers = _wrappers(page, content, is_declared)
+    return _inherited(page, [declared and n not in wrappers for n, declared in enumerate(is_declared)]), prior
+
 
-    A header inside an article belongs to it. A wrapper is not judged by its name: that is a branch which holds
-    a title or the ``main`` element, and either is an ``article`` or has over a quarter of the page's text.
+def _sections(page: Page) -> list[bool]:
+    """Which branches are named after their topic and not their role.
+
+    Such a one opens with a heading, has a name that no template uses, and is a ``section`` or repeats that name there.
     """
-    chars, titles = [0] * len(page.branches), [branch.tag == "main" for branch in page.branches]
+    is_section, has_begun = [False] * len(page.branches), [False] * len(page.branches)
     for block in page.blocks:
-        chars[block.branch] += 0 if block.is_title or block.is_link else len(block.text)
-        titles[block.branch] |= block.is_title
-    chars, titles = _with_descendants(page, chars), _with_descendants(page, titles)
+        number = block.branch
+        while number > 0 and not has_begun[number]:
+            branch, has_begun[number] = page.branches[number], True
+            if block.level < NO_HEADING and set(branch.names) - _CHROME_NAMES - _DOUBTFUL_NAMES:
+                is_anchor = branch.tag == "section" and not branch.classes
+                is_section[number] = is_anchor or {*_LETTERS.findall(block.text.lower()), "section"} >= {*branch.names}
+            number = branch.parent
+    return is_section
 
-    is_chrome, in_article = [False], [False]
-    for number, branch in enumerate(page.branches[1:], 1):
-        in_article.append(in_article[branch.parent] or branch.tag in _LANDMARKS)
-        is_large = branch.tag not in ("aside", "footer", "header", "nav") and 4 * chars[number] > chars[0]
-        is_wrapper = titles[number] and (branch.tag in _LANDMARKS or is_large)
-        if branch.tag == "header" or "header" in branch.names:
-            declared = not in_article[number] and _ARTICLE_NAMES.isdisjoint(branch.names)
-        else:
-            declared = branch.tag in _CHROME_TAGS or not _CHROME_NAMES.isdisjoint(branch.names)
-        is_chrome.append(is_chrome[branch.parent] or (declared and not is_wrapper))
-    return is_chrome
+
+def _wrappers(page: Page, content: Sequence[float], is_declared: list[bool]) -> set[int]:
+    """The declared branches that hold the article, as a form around a whole page does.
+
+    They have the page's highest heading, and over a quarter of the text that the style tree finds to be its own.
+    Without a title or the ``main`` element, they must also have far more of that text than all undeclared branches.
+    """
+    branches, is_inside = page.branches, _inherited(page, is_declared)
+    weight = [0.0] * len(branches)
+    level = [1 if branch.tag == "main" else NO_HEADING for branch in branches]
+    for block in page.blocks:
+        weight[block.branch] += 0 if block.level == 1 or block.is_link else len(block.text) * content[block.branch]
+        level[block.branch] = min(level[block.branch], block.level if content[block.branch] > 0 else NO_HEADING)
+    outside = [number for number, inside in enumerate(is_inside) if not inside]
+    level_outside, weight_outside = min(level[n] for n in outside), sum(weight[n] for n in outside)
+    weight, level = _with_descendants(page, weight), _with_descendants(page, level, min)
+
+    def may_wrap(number: int) -> bool:
+        branch = branches[number]
+        if branch.tag in ("aside", "footer", "header", "nav"):
+            return False
+        if level[number] == 1:
+            return branch.tag in _LANDMARKS or 4 * weight[number] > weight[0]
+        if not _COMMENT_NAMES.isdisjoint(branch.names) or 4 * weight[number] <= weight[0]:
+            return False
+        outweighs = weight[number] > 4 * (weight_outside + (_PRIOR_CHARACTERS if level[number] == NO_HEADING else 0))
+        return level[number] <= level_outside and outweighs
+
+    found = [number for number, declared in enumerate(is_declared) if declared and may_wrap(number)]
+    highest = min((level[number] for number in found), default=NO_HEADING)
+    return {number for number in found if level[number] == highest}
+
+
+def _inherited(page: Page, marks: list[bool]) -> list[bool]:
+    """Which branches are marked or lie in a marked one."""
+    inside = marks[:1]
+    for branch, is_marked in zip(page.branches[1:], marks[1:]):
+        inside.append(is_marked or inside[branch.parent])
+    return inside
 
 
-def _with_descendants(page: Page, amounts: list[float]) -> list[float]:
+def _with_descendants(page: Page, amounts: list[float], combine: Callable = operator.add) -> list[float]:
     totals = list(amounts)
     for number in range(len(totals) - 1, 0, -1):
-        totals[page.branches[number].parent] += totals[number]
+        parent = page.branches[number].parent
+        totals[parent] = combine(totals[parent], totals[number])
     return totals
 
 
@@ -195,11 +264,11 @@ def _outlines(rows: DataFrame) -> DataFrame:
             articles, features = [], []
             for site, html in zip(batch["site"].to_pylist(), batch["html"].to_pylist()):
                 page = parse(html)
-                nodes, is_chrome = _nodes(page, site), _declared_chrome(page)
+                nodes, (is_chrome, prior) = _nodes(page, site), _priors(page, [1.0] * len(page.branches))
                 styles = {(node, _hash(" ".join(branch.style))): 0 for node, branch in zip(nodes, page.branches)}
                 lines = {(nodes[b.branch], ~_hash(_DIGITS.sub("0", b.text))): len(b.text) for b in page.blocks}
                 features.append([(*key, chars) for key, chars in (styles | lines).items()])
-                undeclared = (block.text for block in page.blocks if not is_chrome[block.branch])
+                undeclared = (b.text for b in page.blocks if not is_chrome[b.branch] and not prior[b.branch])
                 articles.append(_hash("\n".join([str(site), *undeclared])))
             columns = {"page": batch["page"], "article": articles, "features": pa.array(features, pa.list_(_FEATURE))}
             yield pa.record_batch(columns)

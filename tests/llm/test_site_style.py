@@ -1,15 +1,34 @@
 """Main-text extraction. All sites and pages are made up."""
 
+import math
+import re
+from collections import Counter, defaultdict
+
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
-from factorloom.llm import dom, site_style
+from factorloom.llm import dom, jobs, site_style
 from factorloom.llm.dom import parse
 from tests.llm.corpora import prose, unordered, with_clashes
 
 MARKUP = ["<p>", "</p>", "<div hidden>", "</div>", "<li>", "<script>", "<!--", "<![", "<a href>", "&#", "x ", "<"]
+# Articles of a heading, a paragraph, a sub-heading and another paragraph, in markup that suggests something else.
+MISLEADING = [
+    '<div class="content has-sidebar"><article><h2>{0}</h2><p>{1}<h3>{2}</h3><p>{3}</article><aside>{4}</aside></div>',
+    '<div class="layout-sidebar"><div><h2>{0}</h2><p>{1}<h3>{2}</h3><p>{3}</div><div id=sidebar><h4>{4}</h4>{4}</div>',
+    '<article class="post category-social-media tag-cookies"><h2>{0}</h2><p>{1}<h3>{2}</h3><p>{3}</article>',
+    "<form><nav>{4}</nav><div><h2>{0}</h2><p>{1}<h3>{2}</h3><p>{3}</div><div class=ad>{4}</div></form>",
+    *(
+        f'<article><h1>{{0}}</h1><p>{{1}}<section id="{name}"><h2>{{2}}</h2><p>{{3}}</section></article>'
+        for name in ("related-work", "market-share", "social-history", "ad-hoc-networks")
+    ),
+    '<article><h1>{0}</h1><p>{1}<h2 class="anchored"><a href="#more">{2}</a></h2><p>{3}</article>',
+    '<article><h1>{0}</h1><p>{1}<h2>{2}</h2><p>{3}<div id="disqus_thread"><h3>{4}</h3><p>{4}{4}{4}</div></article>',
+    '<article><h1>{0}</h1><div class="share-box">Share {2}</div><p>{1}<h2>{2}</h2><p>{3}</article>',
+]
 
 
 def alone(html):
@@ -94,6 +113,60 @@ def test_the_style_tree_removes_what_a_site_repeats(spark):
     assert prose("terms", 150) in alone(cases[0][2])
 
 
+def test_misleading_names_lose_no_article_on_a_lone_page_or_a_whole_host(spark):
+    rows, wanted = [], []
+    for host, template in enumerate(MISLEADING):
+        for number in range(20):
+            blocks = [prose((host, number, place), words) for place, words in enumerate([4, 40, 3, 12, 25])]
+            rows.append((len(rows), f"https://{host}.example/{number}", template.format(*blocks)))
+            wanted.append("\n".join(blocks[:4]))
+    assert [alone(html) for *_, html in rows] == wanted
+    assert [row.text for row in sorted(site_style.extract_main_text(pages(spark, rows)).collect())] == wanted
+
+
+def test_the_tree_decides_whether_a_doubtful_name_is_outweighed(spark):
+    def page(number, notice):
+        return f"<article><h1>{prose(number, 4)}</h1><p>{prose(-number, 90)}<div class=notice>{notice}</div></article>"
+
+    own = [(n, "https://own.example", page(n, prose(("notice", n), 50))) for n in range(1, 9)]
+    repeated = [(n, "https://repeated.example", page(n, prose("notice", 50))) for n in range(9, 17)]
+    found = sorted(site_style.extract_main_text(pages(spark, own + repeated)).collect())
+    assert [row.text.count("\n") for row in found] == [2] * 8 + [1] * 8
+
+
+def test_the_first_of_two_equal_branches_is_the_main_one():
+    assert alone("<article class=a><p>one</article><article class=b><p>two</article>") == "one"
+
+
+def test_importances_equal_those_of_a_tree_merged_by_hand(spark):
+    htmls = [unnamed_page(n, article(n)) + "<div class=e5>Sale</div>" * (n % 3) for n in range(12)]
+    styles, lines = defaultdict(Counter), defaultdict(lambda: defaultdict(list))
+    for page in map(parse, htmls):
+        paths = [()]
+        for branch in page.branches[1:]:
+            step = (*paths[branch.parent], branch.label)
+            paths.append((*step, sum(path[:-1] == step for path in paths)))
+        for path, branch in zip(paths, page.branches):
+            styles[path][tuple(branch.style)] += 1
+        for block in page.blocks:
+            lines[paths[block.branch]][re.sub(r"\d+", "0", block.text)].append(len(block.text))
+    wanted = []
+    for path, counts in styles.items():
+        n, uses = counts.total(), lines[path].values()
+        presentation = sum(count / n * math.log(n / count, n) for count in counts.values())
+        spread = sum(sum(sizes) * math.log(len(sizes), n) for sizes in uses) / max(sum(map(sum, uses)), 1)
+        wanted.append((n, round(presentation, 6), round(1 - spread, 6)))
+    tree = site_style.style_tree(pages(spark, [(n, "http://a.example", html) for n, html in enumerate(htmls)]))
+    assert sorted(row[1:] for row in tree.collect()) == sorted(wanted)
+
+
+def test_the_job_returns_the_article_element_of_every_sample_page(spark, medium_market):
+    stored = pd.read_parquet(f"{medium_market}/pages.parquet").sort_values("page_id")
+    articles = (parse(re.search("<article>.*</article>", html, re.DOTALL)[0]) for html in stored.html)
+    wanted = ["\n".join(block.text for block in page.blocks) for page in articles]
+    assert [row.text for row in sorted(jobs.main_texts(spark, medium_market).collect())] == wanted
+
+
 def test_importances_are_entropies_to_the_base_of_the_page_count(spark):
     bodies = ["<p>aa", "<p>aa<p>bb", "<p>cc", "<p>dd<p>ee"]
     tree = site_style.style_tree(pages(spark, [(n, "http://a.example", body) for n, body in enumerate(bodies)]))
