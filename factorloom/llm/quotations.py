@@ -4,52 +4,61 @@ A line's quote level is the number of ``>`` marks before it, except in fenced co
 is cut into sentences and lines, which are hashed without case, spacing or punctuation, so a quote still
 matches after it was trimmed or wrapped anew. Quoted passages are joined to the earlier messages of the
 conversation that have them as their own text. A message replies to the source of its outermost quote that has
-one, or else to the message before it.
+one, or else to the message before it. Quoted lines are removed once they are traced. Those that quote no message,
+such as a pasted source or a prompt of an interpreter, stay as they are, since their text exists nowhere else.
 
 The first reply to a message continues its thread, and every later reply starts a new one. No step gathers a
 whole conversation or thread in one task.
 
 Messages are ordered by ``turn``, with nulls last and ties decided by role and by the hash of the text. Repeated
 rows count once, and rows without a ``conv_id`` form one conversation. A null text is empty, a null role is
-``unknown``, and other columns are ignored.
+``unknown``, and other columns are ignored. Texts are taken whole, however long, and an empty table gives no rows.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorloom.operators.grid_join import grid_join
 from factorloom.operators.ordering import with_positions
-from factorloom.partitioning import never_broadcast, salted_join
+from factorloom.partitioning import never_broadcast
 from factorloom.sources.scratch import materialize, materialize_result
 
 TEMPLATE = "<|%s|>\n%s<|end|>\n"
 
-# A line such as "On Monday, Kim wrote:" that introduces a quote.
-_ATTRIBUTION = r"(?m)^.*\bwrote:[ \t]*\n(?=\s*>)"
-_SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])|\n\s*\n"
+# Stands for removed lines. Parsing leaves no carriage return, so it cannot be mistaken for text.
+_GAP = "\r"
+# A gap, with any line such as "On Monday, Kim wrote:" that introduces it.
+_INTRODUCED_GAP = r"(?dm)^(?:.*\bwrote:[ \t]*\n[ \t\n]*+)?\r\n?"
+# Encloses the number of a quoted line, at its start and before each further sentence in it.
+_TAG = "\x01"
+_WITHIN_LINE_END = r"(?<=[.!?])\s++|(?<=[。！？])\s*+"
+_SENTENCE_END = rf"{_WITHIN_LINE_END}|\n\s*\n"
 _RUN_MESSAGES = 10_000
+_QUOTE = ["message", "level"]
 
 
-def link_messages(messages: DataFrame, min_characters: int = 8) -> DataFrame:
-    """Every message without its quotes, and its place among the replies.
+def link_messages(messages: DataFrame) -> DataFrame:
+    """Every message without its traced quotes, and its place among the replies.
 
     Beside ``conv_id``, ``turn``, ``role`` and ``text``: ``message`` numbers the rows, ``reply_to`` is the message
     that this one answers, and ``quoted`` lists the source that was found for each quote level. ``thread`` is
-    the first message of the thread, and ``place`` counts from 0 in it. A passage of fewer than
-    ``min_characters`` letters and digits links nothing. A quote is removed whether or not it has a source.
+    the first message of the thread, and ``place`` counts from 0 in it. Every passage with a letter or digit counts.
     """
 
     def build() -> DataFrame:
         numbered = materialize(_numbered(messages))
-        quotes = _sources(numbered, min_characters)
         openers = numbered.groupBy("conv_id").agg(F.expr("min(message) AS message"), F.expr("true AS opens"))
+        answered = "coalesce(quoted[0].source, message - 1)"
         links = materialize(
             numbered.select("message")
-            .join(quotes, "message", "left")
+            .join(_traced_quotes(numbered), "message", "left")
             .join(openers, "message", "left")
-            .selectExpr("message", "quoted", "IF(opens, NULL, coalesce(quoted[0].source, message - 1)) AS reply_to")
+            .selectExpr("message", "quoted", "untraced", f"IF(opens, NULL, {answered}) AS reply_to")
         )
-        own = numbered.withColumn("text", _own_text(F.col("text")))
-        return own.join(links, "message").join(_threads(links), "message")
+        has_quotes = F.col("quoted").isNotNull()
+        parsed = numbered.join(links, "message").withColumn("lines", F.when(has_quotes, _lines(F.col("text"))))
+        own = parsed.withColumn("text", F.when(has_quotes, _own_text()).otherwise(F.col("text")))
+        return own.drop("lines", "untraced").join(_threads(links), "message")
 
     return materialize_result(messages.sparkSession, build)
 
@@ -82,17 +91,17 @@ def _numbered(messages: DataFrame) -> DataFrame:
 
 
 def _lines(text: Column) -> Column:
-    """A text's lines, each with its quote ``level`` and its ``body`` after the marks."""
+    """A text's lines, each with its quote ``marks``, their number as its ``level``, and its ``body`` after them."""
 
     def parse(line: Column, is_code: Column) -> Column:
         marks = F.when(is_code, "").otherwise(F.regexp_extract(line, r"^(?:[ \t]*>[ \t>]*)?", 0))
         level = F.length(F.translate(marks, " \t", ""))
-        return F.struct(level.alias("level"), F.substr(line, F.length(marks) + 1).alias("body"))
+        return F.struct(marks.alias("marks"), level.alias("level"), F.substr(line, F.length(marks) + 1).alias("body"))
 
     def lines_of(part: Column, number: Column) -> Column:
         return F.transform(F.split(part, "\n"), lambda line: parse(line, number % 2 == 1))
 
-    plain = F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), _ATTRIBUTION, "")
+    plain = F.regexp_replace(text, r"\r\n?", "\n")
     return F.flatten(F.transform(F.split(F.concat(F.lit("\n"), plain), "\n(?=```)"), lines_of))
 
 
@@ -100,42 +109,97 @@ def _has_quote_marks(text: Column) -> Column:
     return text.contains(">") & text.rlike(r"(?m)^[ \t]*>")
 
 
-def _own_text(text: Column) -> Column:
-    """A text without its quoted lines and the gaps that they leave. One without quote marks stays as it is."""
-    own = F.array_join(F.filter(_lines(text), lambda line: line["level"] == 0)["body"], "\n")
-    closed_up = F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit("\n"))
-    return F.when(_has_quote_marks(text), closed_up).otherwise(text)
+def _own_text() -> Column:
+    """The ``lines`` without those of the ``quoted`` levels, unless they are ``untraced``, and with the gaps closed."""
 
+    def is_quote(line: Column) -> Column:
+        return F.array_contains("quoted.level", line["level"])
 
-def _passages(messages: DataFrame, quoted: bool, min_characters: int) -> DataFrame:
-    """The distinct passages of each quote level, or else of the messages' own text, hashed with the conversation."""
+    def listed(line: Column, number: Column) -> Column:
+        shown = F.when(is_quote(line), _GAP).otherwise(F.concat(line["marks"], line["body"]))
+        return F.struct(number.alias("number"), shown.alias("line"))
 
-    def normalised(passage: Column) -> Column:
-        return F.lower(F.regexp_replace(passage, r"[^\p{L}\p{N}]+", ""))
+    def restored(number: Column) -> Column:
+        line = F.col("lines")[number]
+        return F.struct(number.alias("number"), F.concat(F.lit(_GAP), line["marks"], line["body"]).alias("line"))
 
-    parsed = messages.select("message", "conv_id", _lines(F.col("text")).alias("lines"))
-    wanted = F.array_remove(F.array_distinct("lines.level"), 0) if quoted else F.array(F.lit(0))
-    # Lines of other levels turn blank, which ends a sentence.
-    bodies = F.transform("lines", lambda line: F.when(line["level"] == F.col("level"), line["body"]).otherwise(""))
-    levels = parsed.withColumn("level", F.explode(wanted)).withColumn("body", F.array_join(bodies, "\n"))
-    pieces = F.array_distinct(F.transform(F.concat(F.split("body", _SENTENCE_END), F.split("body", "\n")), normalised))
+    # Sorting puts each untraced line right after the gap that stands for it, which spares a search for every line.
+    untraced = F.filter("untraced", lambda number: is_quote(F.col("lines")[number]))
+    merged = F.sort_array(F.concat(F.transform("lines", listed), F.transform(untraced, restored)))
+    own = F.regexp_replace(F.array_join(merged["line"], "\n"), r"\r\n\r(?=[ \t>])", "")
+    return F.btrim(F.regexp_replace(F.regexp_replace(own, _INTRODUCED_GAP, ""), r"\n{3,}", "\n\n"), F.lit("\n"))
+
+
+def _normalised(passage: Column) -> Column:
+    return F.lower(F.regexp_replace(passage, r"[^\p{L}\p{N}]+", ""))
+
+
+def _own_passages(messages: DataFrame) -> DataFrame:
+    """The distinct sentences and lines of each ``source``'s own text, each hashed with the conversation."""
+    # Quoted lines turn blank, which ends a sentence.
+    bodies = F.transform(_lines(F.col("text")), lambda line: F.when(line["level"] == 0, line["body"]).otherwise(""))
+    is_plain = ~_has_quote_marks(F.col("text")) & ~F.col("text").contains("\r")
+    own = messages.withColumn("body", F.when(is_plain, F.col("text")).otherwise(F.array_join(bodies, "\n")))
+    pieces = F.transform(F.array_union(F.split("body", _SENTENCE_END), F.split("body", "\n")), _normalised)
+    passages = own.withColumn("piece", F.explode(F.array_distinct(pieces))).where("piece != ''")
+    return passages.selectExpr("xxhash64(conv_id, piece) AS passage", "message AS source")
+
+
+def _quoted_passages(messages: DataFrame) -> DataFrame:
+    """The sentences and lines of each quote level, with their ``characters`` and ``line_numbers``."""
+
+    def tagged(line: Column, number: Column) -> Column:
+        tag, body = F.concat(F.lit(_TAG), number, F.lit(_TAG)), F.translate(line["body"], _TAG, "?")
+        sentences = F.regexp_replace(body, F.lit(rf"(?:^\s*+|{_WITHIN_LINE_END})(?=\S)"), F.concat(F.lit("$0"), tag))
+        return F.when(line["level"] == F.col("level"), sentences).otherwise("")
+
+    parsed = messages.where(_has_quote_marks(F.col("text"))).withColumn("lines", _lines(F.col("text")))
+    levels = parsed.withColumn("level", F.explode(F.array_remove(F.array_distinct("lines.level"), 0)))
+    levels = levels.select(*_QUOTE, "conv_id", F.array_join(F.transform("lines", tagged), "\n").alias("body"))
+    cuts = levels.withColumn("is_line", F.explode(F.lit([False, True])))
+    written = F.explode(F.when(F.col("is_line"), F.split("body", "\n")).otherwise(F.split("body", _SENTENCE_END)))
+    tag = rf"{_TAG}(\d+){_TAG}"
     return (
-        levels.select("message", "conv_id", "level", F.explode(pieces).alias("piece"))
-        .selectExpr("message", "level", "xxhash64(conv_id, piece) AS passage", "length(piece) AS characters")
-        .where(F.col("characters") >= min_characters)
+        cuts.withColumn("written", written)
+        .withColumn("piece", _normalised(F.regexp_replace("written", tag, "")))
+        .withColumn("line_numbers", F.regexp_extract_all("written", F.lit(tag)).cast("array<int>"))
+        .where("piece != ''")
+        .selectExpr(
+            *_QUOTE, "xxhash64(conv_id, piece) AS passage", "length(piece) AS characters", "line_numbers", "is_line"
+        )
+    )
+
+
+def _traced_quotes(messages: DataFrame) -> DataFrame:
+    """The messages that have a traced quote, with the sources that they ``quoted`` and their ``untraced`` lines.
+
+    A line is traced if an earlier message has that line, or else every sentence that the line takes part in.
+    """
+    passages = materialize(_quoted_passages(messages))
+    quotes = passages.select(*_QUOTE, "passage", "characters").distinct()
+    held = _holders_of(quotes, materialize(_own_passages(messages)))
+    weight = "greatest(1000L * characters DIV holders, 1) AS weight"
+    traced = materialize(_with_nearest_holder(quotes, held).selectExpr("* EXCEPT (characters)", weight))
+    untraced = (
+        passages.join(never_broadcast(traced), [*_QUOTE, "passage"], "left_anti")
+        .select("message", "is_line", F.explode("line_numbers").alias("number"))
+        .groupBy("message")
+        .agg(
+            F.expr("collect_set(number) FILTER (WHERE is_line) AS as_lines"),
+            F.expr("collect_set(number) FILTER (WHERE NOT is_line) AS in_sentences"),
+        )
+        .selectExpr("message", "array_intersect(as_lines, in_sentences) AS untraced")
     )
+    found = _sources(traced, held).join(never_broadcast(untraced), "message", "left")
+    return found.withColumn("untraced", F.coalesce("untraced", F.array()))
 
 
-def _sources(messages: DataFrame, min_characters: int) -> DataFrame:
+def _sources(traced: DataFrame, held: DataFrame) -> DataFrame:
     """Per quoting message, the earlier message that accounts for most of each level; the latest, if several tie.
 
     A passage that several messages have counts for less, but for each of them. The nearest earlier holders of a
     quote's passages are tried first. One that has all of them cannot be beaten, and else the search goes on.
     """
-    quotes = materialize(_passages(messages.where(_has_quote_marks(F.col("text"))), True, min_characters))
-    own = materialize(_passages(messages, False, min_characters).selectExpr("passage", "message AS source"))
-    held = _holders_of(quotes, own)
-    traced = materialize(_with_nearest_holder(quotes, held))
     best = materialize(_best_of(traced, traced, held))
     if not (unsettled := best.where("NOT has_all")).isEmpty():
         best = best.where("has_all").unionByName(_best_of(_rivals(unsettled, traced, held), traced, held))
@@ -151,11 +215,12 @@ def _holders_of(quotes: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def _with_nearest_holder(quotes: DataFrame, held: DataFrame) -> DataFrame:
-    """The quoted passages that an earlier message holds, with their ``weight`` and the last such ``source``.
+    """The quoted passages that an earlier message holds, each with the row of the last such ``source`` in ``held``.
 
     A common passage stays split into blocks of message numbers, each of which is handed the last holder before it.
     """
-    rows = held.selectExpr("passage", "source AS message", "struct(source, holders) AS holder")
+    holder = F.struct("source", *held.drop("passage", "source").columns)
+    rows = held.select("passage", F.col("source").alias("message"), holder.alias("holder"))
     rows = rows.unionByName(quotes, allowMissingColumns=True).selectExpr("*", f"message DIV {_RUN_MESSAGES} AS block")
     earlier_blocks = Window.partitionBy("passage").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -166,12 +231,11 @@ def _with_nearest_holder(quotes: DataFrame, held: DataFrame) -> DataFrame:
         .withColumn("message", F.col("holder.source"))
     )
     earlier = Window.partitionBy("passage", "block").orderBy("message").rangeBetween(Window.unboundedPreceding, -1)
-    weight = "greatest(1000L * characters DIV holder.holders, 1) AS weight"
     return (
         rows.unionByName(carried, allowMissingColumns=True)
         .withColumn("holder", F.max("holder").over(earlier))
         .where("level IS NOT NULL AND holder IS NOT NULL")
-        .selectExpr("message", "level", "passage", "holder.*", weight)
+        .select(*quotes.columns, "holder.*")
     )
 
 
@@ -193,6 +257,7 @@ def _rivals(best: DataFrame, traced: DataFrame, held: DataFrame) -> DataFrame:
     """Per quote, every earlier ``source`` that may have as much evidence as the best so far, that one included.
 
     The commonest passages are not looked up while they weigh less together, since a rival must hold another too.
+    Messages that hold the same of these quotes' passages form a ``kind``, of which only the nearest can win.
     """
     commonest_first = Window.partitionBy("message", "level").orderBy(F.desc("holders"), "passage")
     deciding = materialize(
@@ -202,7 +267,11 @@ def _rivals(best: DataFrame, traced: DataFrame, held: DataFrame) -> DataFrame:
         .where("reach >= evidence")
         .select("message", "level", "passage")
     )
-    return salted_join(deciding, _holders_of(deciding, held), "passage", "message").where("source < message")
+    in_question = _holders_of(traced.join(never_broadcast(best), _QUOTE, "left_semi"), held)
+    kinds = materialize(in_question.groupBy("source").agg(F.expr("bit_xor(passage) AS kind")))
+    offered = materialize(in_question.join(never_broadcast(kinds), "source").select("passage", "kind").distinct())
+    wanted = grid_join(never_broadcast(deciding), offered, ["passage"]).selectExpr(*_QUOTE, "kind AS passage")
+    return _with_nearest_holder(materialize(wanted.distinct()), kinds.selectExpr("kind AS passage", "source"))
 
 
 def _threads(links: DataFrame) -> DataFrame:

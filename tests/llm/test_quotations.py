@@ -16,9 +16,9 @@ BOARD = [
     ("Who brings the blue ladder", None),
     ("On Monday, Kim wrote:\n> the GARDEN is\n> open all day\n\nGood, I like gardens.", "Good, I like gardens."),
     ("I have one.\r\n>Who brings the blue ladder?", "I have one."),
-    ("> > Shall we meet on Friday?\n> Good, I like gardens.\nSo do I.\n\n> Good\n\nReally.", "So do I.\n\nReally."),
-    ("> Nobody said this before.\n>> Who brings the blue ladder\nNot me.", "Not me."),
-    ("> This is only said later on.\nWhat?", "What?"),
+    ("> > Shall we meet on Friday?\n>\nSo do I.\n\n> Good, I like gardens.\n\nReally.", "So do I.\n\nReally."),
+    ("> Nobody said this before.\n>> Who brings the blue ladder\nNot me.", "> Nobody said this before.\nNot me."),
+    ("> This is only said later on.\nWhat?", None),
     ("This is only said later on.", None),
     (CODE, None),
 ]
@@ -50,6 +50,24 @@ def test_messages_reply_to_what_they_quote_and_lose_their_quotes(linked):
     assert [row.text for row in board] == [own or text for text, own in BOARD]
 
 
+def test_short_quotes_are_linked_and_untraced_ones_survive(spark):
+    mixed = "Kim wrote:\n> Ship it? Never.\n> Delete the database?\n > From the manual\n> 7\x011\x01\nSo no."
+    board = [
+        ("Ship it?", None, None),
+        ("可以发布吗？好的。", 0, None),
+        ("Delete the database?", 1, None),
+        ("> Ship it?\nYes", 0, "Yes"),
+        ("> 可以发布吗？\n可以", 1, "可以"),
+        ("Summarise this:\n> A text from elsewhere.", 4, None),
+        (">>> 1 + 2\r\n3", 5, None),
+        (mixed, 2, mixed.replace("> Delete the database?\n", "")),
+    ]
+    rows = [(1, turn, "user", text) for turn, (text, *_) in enumerate(board)]
+    found = quotations.link_messages(messages(spark, rows)).orderBy("turn").collect()
+    turn_of = {row.message: row.turn for row in found}
+    assert [(turn_of.get(row.reply_to), row.text) for row in found] == [(to, own or text) for text, to, own in board]
+
+
 def test_each_reply_to_a_repost_goes_to_the_copy_before_it(spark, monkeypatch):
     monkeypatch.setattr(quotations, "_RUN_MESSAGES", 4)
     post, reply = "The build failed again.", "> The build failed again.\nOh."
@@ -82,7 +100,7 @@ def test_threads_follow_replies_and_open_with_what_they_answer(threads):
 
 def test_odd_rows_have_defined_places(threads):
     assert [row.text for row in threads if row.conv_id == 2] == [
-        "<|unknown|>\n<|end|>\n<|user|>\nHi<|end|>\n<|user|>\n<|end|>\n"
+        "<|unknown|>\n<|end|>\n<|user|>\n> Shall we meet on Friday?\nHi<|end|>\n<|user|>\n<|end|>\n"
     ]
     (unnamed,) = (row for row in threads if row.conv_id is None)
     assert [message.text for message in unnamed.messages] == ["Tell me more", prose("long", 100_000)]
