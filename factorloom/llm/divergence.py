@@ -11,29 +11,34 @@ or source is the empty string. Every row counts, repeated or not and however lon
 empty table gives empty results.
 """
 
-import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.concurrency import together
-from factorloom.llm.batches import whole_text
+from factorloom.llm.batches import pack_runs, portions, unpack_runs, whole_text
 from factorloom.llm.words import bounds_of
 from factorloom.operators.ordering import first_rows
 from factorloom.partitioning import lookup_table, spread
 from factorloom.sources.scratch import materialize, materialize_folders
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 PARTS = 10**9
 
 _WHOLE_VOCABULARY = 2**31 - 1
 _LANGUAGES_AT_ONCE = 4
 _GROUP = ["lang", "source"]
+_SPACE = ord(" ")
+# What each byte of UTF-8 becomes in a list of terms.
+_IN_TERMS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else _SPACE for byte in range(256)).lower()
+_STRIPE_TERMS = 2**13
 # A band of sources has about so many nonzero counts, each source counting for at least the second number.
 _BAND_ENTRIES, _SOURCE_ENTRIES = 2**20, 2**12
 
@@ -61,8 +66,7 @@ def count_terms(documents: DataFrame, min_documents: int = 30) -> TermCounts:
     if min_documents < 1:
         raise ValueError(f"min_documents must be positive, not {min_documents}")
     spark = documents.sparkSession
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    terms = F.array_join(F.regexp_extract_all(lowered, F.lit(TERM), 0), " ")
+    terms = F.arrow_udf(_spaced_terms, "string")(whole_text())
     rows = documents.select(*(whole_text(name).alias(name) for name in _GROUP), terms.alias("terms"))
     rows = rows.withColumn("folder", F.concat(F.lit("l"), F.md5("lang")))
     folder = materialize_folders(rows.drop("lang"), "folder")
@@ -76,7 +80,7 @@ def count_terms(documents: DataFrame, min_documents: int = 30) -> TermCounts:
         model = CountVectorizer(**settings).fit(texts)
         spellings = pa.array(model.vocabulary, pa.string())
         kept = spark.createDataFrame(pa.table({"term": np.arange(len(spellings), dtype="i4"), "spelling": spellings}))
-        tables = kept, sum_vectors(model.transform(texts), "source")
+        tables = kept, _sum_vectors(model.transform(texts), len(spellings))
         return tuple(materialize(table.select(F.lit(lang).alias("lang"), "*")) for table in tables)
 
     actions = [partial(vectorize, lang, name) for lang, name, _ in languages.collect()]
@@ -88,13 +92,6 @@ def count_terms(documents: DataFrame, min_documents: int = 30) -> TermCounts:
     return TermCounts(vocabulary, counts, _groups(sizes.select(*_GROUP), vocabulary, counts))
 
 
-def sum_vectors(rows: DataFrame, key: str) -> DataFrame:
-    """The exact sum of each key's sparse ``vector`` column, as a ``count`` for every ``term`` at which it is not 0."""
-    vector = F.unwrap_udt("vector")
-    entries = rows.select(key, F.inline(F.arrays_zip(vector["indices"].alias("term"), vector["values"].alias("count"))))
-    return entries.groupBy(key, "term").agg(F.expr("sum(bigint(count)) AS count"))
-
-
 def audit(counted: TermCounts, smoothing: int = 5, top_terms: int = 50) -> DataFrame:
     """``source_distances`` as the ``part`` 'pair' and ``overused_terms`` as the part 'term', in one table."""
     parts = {"pair": source_distances(counted, smoothing), "term": overused_terms(counted, smoothing, top_terms)}
@@ -142,6 +139,52 @@ def overused_terms(counted: TermCounts, smoothing: int = 5, top_terms: int = 50)
     return first_rows(terms, _GROUP, [F.desc("value"), "item"], top_terms).withColumnRenamed("place", "rank")
 
 
+def _spaced_terms(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Each text's terms with one space between them. All separators are ASCII, so no character need be decoded."""
+    for texts in columns:
+        for portion in portions(texts):
+            content, bounds = unpack_runs(texts[portion], np.uint8)
+            content = np.frombuffer(content.tobytes().translate(_IN_TERMS), np.uint8)
+            doubled = np.flatnonzero((content[1:] == _SPACE) & (content[:-1] == _SPACE))
+            spaced = pack_runs(np.delete(content, doubled), bounds - doubled.searchsorted(bounds))
+            yield pc.ascii_trim(spaced.view(pa.string()), " ")
+
+
+def _sum_vectors(rows: DataFrame, size: int) -> DataFrame:
+    """The exact sum of each source's sparse ``vector``, as a ``count`` for every ``term`` at which it is not 0.
+
+    The sums of each batch travel in interleaved stripes of terms, so many tasks add up a large source.
+    """
+    stripes = size // _STRIPE_TERMS + 1
+
+    def add_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sources = batch["source"].dictionary_encode()
+            owners = sources.indices.take(batch["indices"].value_parent_indices())
+            columns = [owners, batch["indices"].flatten(), batch["values"].flatten().cast(pa.int64())]
+            entries = pa.table(columns, ["owner", "term", "count"])
+            sums = entries.group_by(["owner", "term"], use_threads=False).aggregate([("count", "sum")])
+            sums = sums.append_column("stripe", [sums["term"].to_numpy() % stripes])
+            parts = sums.group_by(["owner", "stripe"], use_threads=False)
+            parts = parts.aggregate([("term", "list"), ("count_sum", "list")])
+            yield from parts.set_column(0, "source", sources.dictionary.take(parts["owner"])).to_batches()
+
+    def add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in zip(*batch.columns))
+        for (source, stripe), alike in groupby(parts, lambda part: (part[0].as_py(), part[1].as_py())):
+            total = np.zeros(_STRIPE_TERMS, np.int64)
+            for *_, terms, counts in alike:
+                total[terms.values.to_numpy() // stripes] += counts.values.to_numpy()
+            used = np.flatnonzero(total).astype(np.int32)
+            columns = [pa.repeat(source, len(used)), used * stripes + stripe, total[used]]
+            yield pa.record_batch(columns, ["source", "term", "count"])
+
+    vectors = rows.select("source", F.unwrap_udt("vector").alias("vector")).select("source", "vector.*")
+    layout = "source string, stripe int, term_list array<int>, count_sum_list array<long>"
+    parts = vectors.mapInArrow(add_documents, layout).repartition("source", "stripe")
+    return parts.sortWithinPartitions("source", "stripe").mapInArrow(add_parts, "source string, term int, count long")
+
+
 def _groups(occurring: DataFrame, vocabulary: DataFrame, counts: DataFrame) -> DataFrame:
     totals = counts.groupBy(*_GROUP).agg(F.sum("count").alias("total"))
     terms = vocabulary.groupBy("lang").agg(F.count("*").alias("terms"))
