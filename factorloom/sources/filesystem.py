@@ -1,5 +1,8 @@
 """Small-file operations on any file system that Spark can write to."""
 
+import hashlib
+import json
+
 from pyspark.sql import SparkSession
 
 
@@ -7,8 +10,26 @@ class Location:
     """A path on the local disk, HDFS or an object store, reached with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(given)
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self}/{name}")
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
+    @property
+    def parent(self) -> "Location":
+        """The folder that holds this."""
+        return Location(self._spark, self._path.getParent().toString())
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
@@ -19,6 +40,24 @@ class Location:
         entries = self._system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def files(self) -> dict[str, str]:
+        """The path of every file that Spark would read at or below this one, with its size and modification time."""
+        found, waiting = {}, [self._system.getFileStatus(self._path)] if self.exists() else []
+        while waiting:
+            entry = waiting.pop()
+            if entry.isDirectory():
+                inside = self._system.listStatus(entry.getPath())
+                waiting += (child for child in inside if not child.getPath().getName().startswith(("_", ".")))
+            else:
+                found[entry.getPath().toString()] = f"{entry.getLen()} {entry.getModificationTime()}"
+        return found
+
+    def fingerprint(self) -> str:
+        """A digest of ``files`` that changes when one is added, removed or rewritten, but not when the folder moves."""
+        root = str(self)
+        relative = sorted((path.removeprefix(root), version) for path, version in self.files().items())
+        return hashlib.sha256(json.dumps(relative).encode()).hexdigest()
+
     def make_folder(self) -> None:
         """Create this folder and its parents."""
         self._system.mkdirs(self._path)

@@ -10,20 +10,16 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from factorloom.functions.text import padded_code
 from factorloom.schemas import MARKET_TABLES, STAGE_TABLES, Layout
+from factorloom.sources import staging, text_lines
+from factorloom.sources.filesystem import Location
 from factorloom.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
 # RFC 4180 quoting, with white space kept as part of a value.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_CSV_READING = {
-    "multiLine": True,
-    "enforceSchema": False,
-    "mode": "FAILFAST",
-    "positiveInf": "inf",
-    "negativeInf": "-inf",
-}
-# A file whose values may hold line breaks is read by one task, so no file may grow large.
+_CSV_READING = {**_CSV_DIALECT, "enforceSchema": False, "mode": "FAILFAST", "positiveInf": "inf", "negativeInf": "-inf"}
+# Files of this size can be read back by one task each, without a look at their quotes first.
 _CSV_WRITING = {"maxRecordsPerFile": 1_000_000}
 # Never null, so an empty field in these columns is an empty code.
 _CODE_COLUMNS = ("ts_code", "code")
@@ -35,33 +31,53 @@ def read_market_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def write_csv(rows: DataFrame, path: str, layout: Layout) -> None:
-    """Overwrite a folder of UTF-8 CSV files, each with the layout's header."""
+    """Replace a folder of UTF-8 CSV files, each with the layout's header. If that fails, the old one stays."""
     named = _flat(rows, layout, map(layout.header, layout.schema.names))
-    named.write.options(**_CSV_DIALECT, **_CSV_WRITING).csv(path, mode="overwrite")
+    staging.replace_table(Location(rows.sparkSession, path), named.write.options(**_CSV_DIALECT, **_CSV_WRITING).csv)
 
 
-def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, layout: Layout, with_position: bool = False) -> DataFrame:
     """Read a CSV file or folder against a layout, binding columns by name and ignoring any that it lacks.
 
-    Spark binds a schema by position, which would silently swap columns, so the declared types are
-    first put into the order of the header. A missing column or a malformed value is an error.
+    Many tasks read a large file, even if its values hold line breaks; one quick scan finds out whether any does.
+    ``with_position`` adds a column ``_position`` that sorts the rows by file name and then as their file has them.
+    A missing column, a malformed value and files with different headers are errors.
     """
-    return _read_csv_as(spark, path, layout, _csv_headers(spark, path))
+    fields = _csv_fields(path, layout, _csv_headers(spark, path))
+    if text_lines.has_quoted_breaks(spark.read.text(path)):
+        records = text_lines.csv_records(spark.read.text(path, lineSep="\n"))
+        options = {name: str(value) for name, value in _CSV_READING.items() if name != "header"}
+        as_text = StructType([StructField(name, StringType()) for name in fields.names])
+        if records.where("is_header").select(F.from_csv("record", as_text.toDDL(), options)).distinct().count() > 1:
+            raise ValueError(f"the files of {path} have different headers")
+        parsed = F.from_csv("record", fields.toDDL(), options).alias("fields")
+        rows = records.where("NOT is_header").select(parsed, "position").selectExpr("fields.*", "position AS _position")
+    else:
+        rows = spark.read.options(**_CSV_READING).csv(path, fields)
+        rows = _positioned(rows) if with_position else rows
+    return rows.selectExpr(*_csv_values(layout), *["_position"] * with_position)
+
+
+def _positioned(scan: DataFrame) -> DataFrame:
+    return scan.selectExpr("*", f"{text_lines.POSITION} AS _position")
 
 
 def _csv_headers(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.options(**_CSV_DIALECT, **_CSV_READING).csv(path).columns
+    return spark.read.options(**_CSV_READING).csv(path, multiLine=True).columns
 
 
-def _read_csv_as(spark: SparkSession, path: str, layout: Layout, found: list[str]) -> DataFrame:
+def _csv_fields(path: str, layout: Layout, found: list[str]) -> StructType:
+    """The declared types in the order of a header. Spark binds a schema by position, and would silently swap columns."""
     declared = {layout.header(column.name): column for column in layout.schema}
     if missing := [header for header in declared if header not in found]:
         raise ValueError(f"{path} lacks the columns {missing}")
     parsed = {header: column.dataType for header, column in declared.items() if column.dataType != LongType()}
-    in_file_order = StructType([StructField(header, parsed.get(header, StringType())) for header in found])
-    columns = (f"{_csv_value(header, column)} AS `{column.name}`" for header, column in declared.items())
-    rows = spark.read.options(**_CSV_DIALECT, **_CSV_READING).csv(path, in_file_order)
-    return rows.selectExpr(*columns, *_gathered_extras(layout))
+    return StructType([StructField(header, parsed.get(header, StringType())) for header in found])
+
+
+def _csv_values(layout: Layout) -> list[str]:
+    columns = (f"{_csv_value(layout.header(column.name), column)} AS `{column.name}`" for column in layout.schema)
+    return [*columns, *_gathered_extras(layout)]
 
 
 def _csv_value(header: str, column: StructField) -> str:
@@ -87,7 +103,8 @@ def _gathered_extras(layout: Layout) -> list[str]:
 class OutputFolder:
     """A folder of result tables, each named ``<table>.csv`` or ``<table>.parquet``.
 
-    Without a path, a new folder under the session's shared folder is used.
+    Without a path, a new folder under the session's shared folder is used. A table is replaced whole or not at all;
+    see ``staging``.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, file_format: str = "csv"):
@@ -95,6 +112,7 @@ class OutputFolder:
             raise ValueError(f"file_format must be 'csv' or 'parquet', not {file_format!r}")
         self.spark = spark
         self.path = path or new_folder(spark, "output")
+        self.is_named = path is not None
         self.file_format = file_format
         self._written: dict[str, Layout] = {}
 
@@ -102,11 +120,15 @@ class OutputFolder:
         """Where the named table lies."""
         return f"{self.path}/{name}.{self.file_format}"
 
+    def location_of(self, name: str) -> Location:
+        """Where the named table can be read, even if a run stopped while replacing it."""
+        return staging.current_version(Location(self.spark, self.path_of(name)))
+
     def extra_headers(self, name: str) -> tuple[str, ...]:
         """The headers of a stage table's undeclared columns. A redundant ``ts_code`` is none of them."""
         if name in self._written:
             return self._written[name].extras or ()
-        layout, path = STAGE_TABLES[name], self.path_of(name)
+        layout, path = STAGE_TABLES[name], str(self.location_of(name))
         if self.file_format == "csv":
             found, declared = _csv_headers(self.spark, path), list(map(layout.header, layout.schema.names))
         else:
@@ -118,30 +140,22 @@ class OutputFolder:
 
         With ``keep_extras``, the array ``extras`` has the text of the columns named by ``extra_headers``.
         """
-        stored, path = self._written.get(name) or STAGE_TABLES[name], self.path_of(name)
-        layout = replace(stored, extras=self.extra_headers(name) if keep_extras else None)
-        if self.file_format == "parquet":
-            reader = self.spark.read if keep_extras else self.spark.read.schema(layout.schema)
-            return reader.parquet(path).selectExpr(*layout.schema.names, *_gathered_extras(layout))
-        if name in self._written:
-            headers = [*map(stored.header, stored.schema.names), *(stored.extras or ())]
-            return _read_csv_as(self.spark, path, layout, headers)
-        return read_csv(self.spark, path, layout)
+        return self._scan(name, keep_extras, with_position=False)
 
     def read_unique(self, name: str, keep_extras: bool = False) -> DataFrame:
         """A stage table with one row per date and padded code, as every stage needs its input.
 
         In files that were not written through this object, the last line of a key counts, in the order of their names.
         """
-        rows = self.read(name, keep_extras)
         if name in self._written:
-            return rows
+            return self.read(name, keep_extras)
+        rows = self._scan(name, keep_extras, with_position=True)
         key = ["trade_date", padded_code("ts_code")] if "ts_code" in rows.columns else ["trade_date"]
-        lines = rows.selectExpr("*", "struct(input_file_name(), monotonically_increasing_id(), *) AS _line")
-        return lines.groupBy(*key).agg(F.max("_line").alias("_line")).select("_line.*").select(rows.columns)
+        last = F.max_by(F.struct(*rows.drop("_position").columns), "_position")
+        return rows.groupBy(*key).agg(last.alias("_line")).select("_line.*")
 
     def write(self, name: str, rows: DataFrame, extras: Sequence[str] = ()) -> None:
-        """Overwrite a table, and log how many rows and dates it has. They are counted while being written.
+        """Replace a table, and log how many rows and dates it has. They are counted while being written.
 
         ``extras`` names further columns, whose values the rows have in an array of that name.
         """
@@ -153,7 +167,8 @@ class OutputFolder:
         if self.file_format == "csv":
             write_csv(rows, self.path_of(name), layout)
         else:
-            _flat(rows, layout, layout.schema.names).write.parquet(self.path_of(name), mode="overwrite")
+            flat = _flat(rows, layout, layout.schema.names)
+            staging.replace_table(Location(self.spark, self.path_of(name)), flat.write.parquet)
         self._written[name] = layout
         log.info("wrote %s: %s", self.path_of(name), ", ".join(f"{n} {unit}" for unit, n in written.get.items()))
 
@@ -161,3 +176,15 @@ class OutputFolder:
         """``write`` a table and return it as read back from its files."""
         self.write(name, rows)
         return self.read(name)
+
+    def _scan(self, name: str, keep_extras: bool, with_position: bool) -> DataFrame:
+        stored, path = self._written.get(name) or STAGE_TABLES[name], str(self.location_of(name))
+        layout = replace(stored, extras=self.extra_headers(name) if keep_extras else None)
+        if self.file_format == "parquet":
+            rows = (self.spark.read if keep_extras else self.spark.read.schema(layout.schema)).parquet(path)
+            rows = _positioned(rows) if with_position else rows
+            return rows.selectExpr(*layout.schema.names, *_gathered_extras(layout), *["_position"] * with_position)
+        if name not in self._written:
+            return read_csv(self.spark, path, layout, with_position)
+        fields = _csv_fields(path, layout, [*map(stored.header, stored.schema.names), *(stored.extras or ())])
+        return self.spark.read.options(**_CSV_READING).csv(path, fields, multiLine=True).selectExpr(_csv_values(layout))
