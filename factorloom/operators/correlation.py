@@ -2,27 +2,30 @@
 
 A correlation is taken over the dates that both stocks have. Pairs never exist as rows unless they
 qualify: a group of stocks is cut into blocks of bounded size, and each task multiplies two blocks as
-matrices. A very large group merely makes more tasks. An industry's blocks are written once to the shared
-folder, from which tasks read the two that they need, so only block numbers are shuffled for every two blocks.
+matrices. A very large group merely makes more tasks. An industry's blocks travel eight at a time, as a
+compressed bundle in one row, and a task that is joined two bundles compares all their blocks. So a stock is copied once
+for every eight thousand stocks of its industry.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
-import pyarrow.parquet as pq
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from factorloom.operators.components import PIECE_COLUMNS, collapse, linked_clusters
 from factorloom.operators.factors import series_days, series_matrix
-from factorloom.partitioning import group_limit, spread
-from factorloom.sources.scratch import materialize, materialize_folders
+from factorloom.partitioning import group_limit, never_broadcast, spread
+from factorloom.sources.scratch import materialize
 
 MIN_COMMON_DAYS = 120
 
 _BLOCK_STOCKS = 1024
+_BUNDLE_BLOCKS = 8
 # More than the square root of any single-precision error in a sum over a series of length 1.
 _SCREEN_MARGIN = 0.01
 _PAIR_COLUMNS = "code_a string, code_b string, common_days bigint, correlation double"
@@ -114,19 +117,34 @@ def _search_industries(
     """What ``digest`` makes of the qualifying pairs of every two blocks of an industry."""
     industries = profiles.where("industry IS NOT NULL").select("ts_code", "industry")
     stocks = _in_blocks(materialize(_comparable(series, min_days).join(industries, "ts_code")), "industry")
-    named = stocks.selectExpr("*", "concat('b', md5(industry), '-', block) AS name")
-    folder = materialize_folders(spread(named.select("name", *series.columns), "name"), "name")
-    blocks = materialize(named.select("industry", "name").distinct())
-    meetings = blocks.join(blocks.withColumnRenamed("name", "other"), "industry").where("name <= other")
+    bundled = spread(stocks.selectExpr("*", f"block DIV {_BUNDLE_BLOCKS} AS bundle"), "industry", "bundle")
+    layout = "industry string, bundle long, blocks long, packed binary"
+    bundles = materialize(bundled.groupBy("industry", "bundle").applyInArrow(_pack, layout))
+    later = f"explode(sequence(bundle, (blocks - 1) DIV {_BUNDLE_BLOCKS})) AS second"
+    ones = bundles.selectExpr("industry", "bundle AS first", later, "packed AS one")
+    earlier = "explode(sequence(0, bundle - 1)) AS first"
+    others = bundles.where("bundle > 0").selectExpr("industry", earlier, "bundle AS second", "packed AS other")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for industry, *names in batch.itertuples(index=False):
-                paths = (f"{folder.replace('s3a://', 's3://')}/name={name}" for name in dict.fromkeys(names))
-                loaded = [pq.read_table(path).to_pandas() for path in paths]
-                yield digest(_compare_blocks(loaded, min_correlation, min_days).assign(industry=industry))
+        for meeting in (row for batch in batches for row in batch.itertuples()):
+            own = _unpack(meeting.one)
+            tiles = product(own, _unpack(meeting.other)) if meeting.other else [*zip(own), *combinations(own, 2)]
+            for blocks in tiles:
+                yield digest(_compare_blocks(blocks, min_correlation, min_days).assign(industry=meeting.industry))
+
+    key = ["industry", "first", "second"]
+    return spread(ones, *key).join(never_broadcast(spread(others, *key)), key, "left").mapInPandas(search, columns)
+
+
+def _pack(bundle: pa.Table) -> pa.Table:
+    stocks, sink = bundle.select(["block", "ts_code", "days", "returns"]), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, stocks.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(stocks)
+    return bundle.select(["industry", "bundle", "blocks"])[:1].append_column("packed", [[sink.getvalue().to_pybytes()]])
+
 
-    return spread(meetings, "name", "other").mapInPandas(search, columns)
+def _unpack(packed: bytes) -> list[pd.DataFrame]:
+    return [block for _, block in pa.ipc.open_stream(packed).read_pandas().groupby("block")]
 
 
 def _tiles(stocks: DataFrame, group: str) -> GroupedData:
@@ -154,7 +172,7 @@ def _buckets(stocks: pd.DataFrame, bits: int, repeats: int) -> np.ndarray:
     return signs @ (1 << np.arange(bits)) + (np.arange(repeats) << bits)
 
 
-def _compare_blocks(blocks: list[pd.DataFrame], min_correlation: float, min_days: int) -> pd.DataFrame:
+def _compare_blocks(blocks: Sequence[pd.DataFrame], min_correlation: float, min_days: int) -> pd.DataFrame:
     """The qualifying pairs within one block, or with one stock from each of two."""
     tile = pd.concat(block.assign(side=side) for side, block in enumerate(blocks)).sort_values("ts_code")
     matrix = series_matrix(tile, series_days(tile))

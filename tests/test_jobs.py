@@ -14,6 +14,8 @@ JOBS = catalog.jobs()
 STATED_IN_SQL = [name for name in JOBS if name in sql.names()]
 SPLIT_LARGE_GROUPS = [
     "bar_revision_history",
+    "join_valuation",
+    "correlated_pairs",
     "cleaning_rejects",
     "table_order_factors",
     "winsorized_scores",
