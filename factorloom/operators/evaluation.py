@@ -129,7 +129,7 @@ class Evaluation:
     def legs(self) -> DataFrame:
         """One row per priced target of an executed basket, with the prices of its holding period.
 
-        ``next_price`` is its price at the next execution, and ``path`` its marks on the days until then.
+        ``next_price`` and ``next_mark`` are those of the next execution, and ``path`` has its marks until then.
         """
         lines = self.targets.withColumnRenamed("trade_date", "signal_date")
         priced = lines.join(self.executions(), ["portfolio_id", "signal_date"]).join(self._series, "ts_code")
@@ -140,6 +140,7 @@ class Evaluation:
             "coalesce(opens[day - first_day], marks[day - first_day]) AS execution_price",
             "opens[day - first_day] IS NULL AS stale_price",
             "coalesce(opens[next_day - first_day], marks[next_day - first_day]) AS next_price",
+            "marks[next_day - first_day] AS next_mark",
             "slice(marks, day - first_day + 1, coalesce(next_day - day, size(marks))) AS path",
         )
 
@@ -238,6 +239,28 @@ class Evaluation:
             "try_divide(shares * mark, nav) AS drifted_weight",
         )
 
+    def overnight_moves(self) -> DataFrame:
+        """Each position of ``statements`` on its portfolio's next date, with its drifted ``weight`` and its ``move``.
+
+        The move is that of its mark, so that date's trades are ignored. No mark changes between two dates of a
+        portfolio's calendar, which is why the mark of the market day before will do.
+        """
+        steps = (
+            self.legs()
+            .where("weight != 0")
+            .selectExpr("*", "array_append(slice(path, 2, size(path)), next_mark) AS following")
+            .selectExpr("*", "posexplode(arrays_zip(path, following)) AS (age, marks)")
+            .withColumn("day", F.expr("day + age + 1"))
+        )
+        before = (f"lag({name}) OVER ({BY_PORTFOLIO}) AS {name}" for name in ("start_value", "nav"))
+        days = self.values().selectExpr(*EXECUTION_KEY, "trade_date", *before)
+        return never_broadcast(steps).join(days, EXECUTION_KEY).selectExpr(
+            "portfolio_id",
+            *PANEL_KEY,
+            "try_divide(start_value * weight / execution_price * marks.path, nav) AS weight",
+            "marks.following / marks.path - 1 AS move",
+        )
+
     def trades(self) -> DataFrame:
         """What every execution buys and sells: each position opens at one execution and closes at the next."""
         ends = """

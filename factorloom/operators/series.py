@@ -60,13 +60,13 @@ def ewma_volatility(clean: DataFrame, decay: float = 0.94) -> DataFrame:
     )
 
 
-def industry_indexes(clean: DataFrame, profiles: DataFrame, base: float = CURVE_BASE) -> DataFrame:
-    """Each industry's daily return, weighted by the previous market values, compounded into a level."""
+def industry_returns(clean: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each industry's daily return, weighted by the previous market values, and the sum of those values."""
     steps = clean.selectExpr(
         *PANEL_KEY, "close", f"lag(close) OVER ({BY_STOCK}) AS before", f"lag(market_cap) OVER ({BY_STOCK}) AS weight"
     )
     industries = profiles.where("industry IS NOT NULL").select("ts_code", "industry")
-    daily = (
+    return (
         steps.where("close > 0 AND before > 0 AND weight > 0")
         .join(industries, "ts_code")
         .groupBy("industry", "trade_date")
@@ -74,7 +74,12 @@ def industry_indexes(clean: DataFrame, profiles: DataFrame, base: float = CURVE_
             F.expr("count(*) AS stocks"),
             F.expr("count_if(close > before) AS advancers"),
             F.expr("sum(weight * (close / before - 1)) / sum(weight) AS index_return"),
+            F.expr("sum(weight) AS market_value"),
         )
     )
+
+
+def industry_indexes(clean: DataFrame, profiles: DataFrame, base: float = CURVE_BASE) -> DataFrame:
+    """The ``industry_returns``, compounded into a level."""
     growth = F.product(F.expr("1 + index_return")).over(Window.partitionBy("industry").orderBy("trade_date"))
-    return daily.withColumn("index_level", growth * base)
+    return industry_returns(clean, profiles).drop("market_value").withColumn("index_level", growth * base)

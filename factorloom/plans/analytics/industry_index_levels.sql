@@ -1,13 +1,4 @@
--- uses: clean_panel
-WITH steps AS (
-    SELECT ts_code, trade_date, close, lag(close) OVER w AS earlier, lag(market_cap) OVER w AS weight
-    FROM clean_panel
-    WINDOW w AS (PARTITION BY ts_code ORDER BY trade_date)
-), days AS (
-    SELECT industry, trade_date, count(*) AS stocks, count(*) FILTER (close > earlier) AS advancers,
-        weighted_avg(close / earlier - 1, weight) AS index_return
-    FROM steps JOIN stock_profile USING (ts_code)
-    WHERE close > 0 AND earlier > 0 AND weight > 0 AND industry IS NOT NULL
-    GROUP BY industry, trade_date
-)
-SELECT *, 100 * product(1 + index_return) OVER (PARTITION BY industry ORDER BY trade_date) AS index_level FROM days
+-- uses: industry_returns
+SELECT * EXCLUDE (market_value),
+    100 * product(1 + index_return) OVER (PARTITION BY industry ORDER BY trade_date) AS index_level
+FROM industry_returns

@@ -1,14 +1,19 @@
 """Jobs over all the portfolios in ``portfolio_targets`` at once. No portfolio affects another."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.concurrency import together
 from factorloom.defaults import CAPITAL, COMMISSION
-from factorloom.models import bootstrap, factor_risk, risk_parity, scenarios
-from factorloom.operators import baskets, commission, factors, overlap, performance, scoring
+from factorloom.models import bootstrap, factor_risk, overfitting, risk_parity, scenarios
+from factorloom.operators import attribution, baskets, commission, factors, overlap, performance, scoring, series
+from factorloom.operators.evaluation import Evaluation
 from factorloom.plans.market import Market
 from factorloom.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def holdings_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather each portfolio's lines into one map of stock to weight per signal date.
@@ -157,6 +162,35 @@ def profit_attribution(spark: SparkSession, data_dir: str, *, capital: float = C
     return labelled.select("portfolio_id", "ts_code", "industry", "entries", "final_value", "profit")
 
 
+def allocation_selection_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain what each portfolio earned over the value-weighted market, by industry weights and by picks.
+
+    One row per portfolio and industry that it held or that was in the market on one of its days. Each day judges
+    the holdings of the close before it. ``active_weight`` is the mean weight beyond the market's.
+    """
+    market = Market(spark, data_dir)
+    clean, profiles = market.clean("open", "turnover", shared=True), market.table("stock_profile")
+    moves, industries = together(
+        spark,
+        lambda: Evaluation.prepare(market.targets(), clean, market.benchmark()).overnight_moves(),
+        lambda: materialize(series.industry_returns(clean, profiles)),
+    )
+    return attribution.allocation_and_selection(moves, industries, profiles)
+
+
+def backtest_overfitting(spark: SparkSession, data_dir: str, *, blocks: int = 16, min_returns: int = 20) -> DataFrame:
+    """Pick the best portfolio on every half of the history, and rank it on the other half.
+
+    Portfolios are judged by their mean daily return over the benchmark. The share of splits whose winner falls below
+    the median is logged; near one half or above, choosing the best backtest is no better than chance.
+    """
+    returns = performance.with_daily_returns(Market(spark, data_dir).evaluation().curves())
+    splits = materialize(overfitting.cross_validate(returns, blocks, min_returns))
+    overfit, total = splits.selectExpr("count_if(overfit)", "count(*)").first()
+    log.info("%d of %d splits are overfit (%.1f%%)", overfit, total, 100 * overfit / max(total, 1))
+    return splits
+
+
 def portfolio_factor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strongly each basket leans towards value, momentum and low volatility.
 
