@@ -67,19 +67,21 @@ def membership_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def load_report(members: DataFrame, files: DataFrame, bars: DataFrame, ratios: DataFrame) -> DataFrame:
+def load_report(members: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
     """For every member and feed, whether rows 'loaded', or its files are 'missing', 'failed' or 'empty'.
 
-    ``files`` is the result of ``provider_files.file_status``; ``bars`` and ``ratios`` are what loaded.
+    ``files`` has each file's ``failure`` and ``lines`` each loaded line's ``trade_date``, by ``ts_code`` and ``feed``.
+    All three are reduced together, in one aggregate whose groups are bounded by the calendar.
     """
     key = ["ts_code", "feed"]
-    expected = members.selectExpr("code AS ts_code", "explode(array('bars', 'valuation')) AS feed")
-    arrived = files.groupBy(*key).agg(F.expr("count(*) AS files"), F.expr("count(failure) AS failed_files"))
-    rows = bars.selectExpr("ts_code", "'bars' AS feed", "trade_date").union(
-        ratios.selectExpr("ts_code", "'valuation' AS feed", "trade_date")
-    )
-    loaded = rows.groupBy(*key).agg(
-        F.expr("count(*) AS loaded_rows"),
+    expected = members.selectExpr("code AS ts_code", "explode(array('bars', 'valuation')) AS feed", "true AS is_due")
+    arrived = files.selectExpr(*key, "failure IS NOT NULL AS has_failed")
+    rows = expected.unionByName(arrived, True).unionByName(lines.select(*key, "trade_date"), True)
+    counted = rows.groupBy(*key).agg(
+        F.expr("any(is_due) AS is_due"),
+        F.expr("count(has_failed) AS files"),
+        F.expr("count_if(has_failed) AS failed_files"),
+        F.expr("bigint(size(collect_set(trade_date))) AS loaded_rows"),
         F.expr("min(trade_date) AS first_date"),
         F.expr("max(trade_date) AS last_date"),
     )
@@ -90,5 +92,4 @@ def load_report(members: DataFrame, files: DataFrame, bars: DataFrame, ratios: D
             WHEN failed_files = files THEN 'failed'
             ELSE 'empty'
         END AS status"""
-    report = expected.join(arrived, key, "left").join(loaded, key, "left")
-    return report.fillna(0, ["files", "failed_files", "loaded_rows"]).selectExpr("*", status)
+    return counted.where("is_due").selectExpr("* EXCEPT (is_due)", status)

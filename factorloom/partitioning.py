@@ -47,12 +47,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def spread_small_scan(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle a scan that has too few files to keep the cores busy into one partition per core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if len(rows.inputFiles()) < cores else rows
-
-
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Make the next join of these rows a shuffled one, for neither side of which a size bound is known.
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from factorloom.concurrency import together
 from factorloom.defaults import STEP_DAYS, TOP_N
 from factorloom.operators import bars, calendars, cleaning, factors, fetches, scoring, selection
+from factorloom.plans.fetch_buckets import BUCKET_FOLDER_SETTING, FetchBuckets
 from factorloom.plans.market import Market
 from factorloom.schemas import BAR_MEASURES, LINE_ORDER, PANEL_KEY, RATIOS
 from factorloom.sources import provider_files
-from factorloom.sources.scratch import materialize, scratch_scope
+from factorloom.sources.scratch import materialize, new_folder, scratch_scope
 from factorloom.sources.store import Store
 from factorloom.sources.tables import OutputFolder
 from factorloom.streaming import handlers
@@ -154,6 +155,29 @@ def join_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select(*PANEL_KEY, "bar_row_id", "valuation_row_id", "close", "volume", *RATIOS)
 
 
+def join_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each stock how far a join of the raw tables multiplies its rows, and how many dates it loses.
+
+    No pair is made. ``worst_date`` is the earliest date with the most pairs, null if the stock has none.
+    """
+    market = Market(spark, data_dir)
+    return fetches.join_fan_out(market.bar_fetches(), market.ratio_fetches())
+
+
+def bucketed_clean_panel(
+    spark: SparkSession, data_dir: str, *, buckets: int | None = None, bucket_dir: str | None = None
+) -> DataFrame:
+    """Take new fetches into bucketed tables of bars and ratios, and clean those without shuffling them again.
+
+    The rows are those of ``clean_panel``. ``bucket_dir`` defaults to the setting ``spark.factorloom.bucketDir``,
+    through which all other jobs that clean find the same buckets.
+    """
+    folder = bucket_dir or spark.conf.get(BUCKET_FOLDER_SETTING, None) or new_folder(spark, "buckets")
+    stored = FetchBuckets(spark, folder, data_dir)
+    stored.refresh(buckets)
+    return cleaning.clean(stored.paired(BAR_MEASURES))
+
+
 def valuation_asof_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every bar its stock's latest known ratios, so that days without a ratio row are not lost.
 

@@ -2,6 +2,9 @@
 
 A file or line that cannot be read is skipped and affects nothing else. ``ingest_quarantine`` and
 ``ingest_report`` account for what was skipped.
+
+Files come from the market's table, or from a folder of downloads if a ``landing_dir`` is given. Jobs for a date range
+keep a zone map in ``zone_dir``, by default in their ``output_dir``, and then parse only the files that can match.
 """
 
 from datetime import date
@@ -11,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.defaults import BENCHMARK, END_DATE, INDEX_CODE, QUICK_RUN_MEMBERS, START_DATE
 from factorloom.operators import bars, fetches, universe
 from factorloom.plans import stages
+from factorloom.plans.intake import update_zone_map
 from factorloom.plans.market import Market
 from factorloom.schemas import BAR_MEASURES, PANEL_KEY
 from factorloom.sources import provider_files
+from factorloom.sources.scratch import new_folder
 from factorloom.sources.tables import OutputFolder
+from factorloom.sources.zone_maps import ZoneMap
 
 
 def ingest_constituents(
@@ -59,15 +65,16 @@ def ingest_daily_bars(
     index_code: str = INDEX_CODE,
     start: date = START_DATE,
     end: date = END_DATE,
+    landing_dir: str | None = None,
+    zone_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Collect the members' newest landed bars in the date range, as CSV under the provider's headers.
 
     One row per stock and date. The last line of the latest file wins whole, nulls included.
     """
-    market = Market(spark, data_dir)
-    rows = stages.member_rows(market.table("provider_files"), "bars", market.members(index_code), start, end)
-    return OutputFolder(spark, output_dir).publish("stock_daily", rows).select(*PANEL_KEY, *BAR_MEASURES)
+    wanted = dict(index_code=index_code, start=start, end=end, landing_dir=landing_dir, zone_dir=zone_dir)
+    return _ingested("stock_daily", spark, data_dir, output_dir, wanted).select(*PANEL_KEY, *BAR_MEASURES)
 
 
 def ingest_valuation(
@@ -77,15 +84,16 @@ def ingest_valuation(
     index_code: str = INDEX_CODE,
     start: date = START_DATE,
     end: date = END_DATE,
+    landing_dir: str | None = None,
+    zone_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Collect the members' newest landed ratios in the date range, tagged with their stock, as CSV.
 
     One row per stock and date. Ratio files carry no code, so it is taken from the file's name.
     """
-    market = Market(spark, data_dir)
-    rows = stages.member_rows(market.table("provider_files"), "valuation", market.members(index_code), start, end)
-    return OutputFolder(spark, output_dir).publish("valuation", rows)
+    wanted = dict(index_code=index_code, start=start, end=end, landing_dir=landing_dir, zone_dir=zone_dir)
+    return _ingested("valuation", spark, data_dir, output_dir, wanted)
 
 
 def ingest_index_daily(
@@ -95,14 +103,28 @@ def ingest_index_daily(
     benchmark: str = BENCHMARK,
     start: date = START_DATE,
     end: date = END_DATE,
+    landing_dir: str | None = None,
+    zone_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Cut the benchmark's landed history to the date range, as CSV.
 
     One row per date, from the latest file that has it.
     """
-    rows = stages.index_rows(Market(spark, data_dir).table("provider_files"), benchmark, start, end)
-    return OutputFolder(spark, output_dir).publish("benchmark", rows)
+    wanted = dict(benchmark=benchmark, start=start, end=end, landing_dir=landing_dir, zone_dir=zone_dir)
+    return _ingested("benchmark", spark, data_dir, output_dir, wanted)
+
+
+def landed_file_zones(
+    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None, zone_dir: str | None = None
+) -> DataFrame:
+    """Bring the zone map of all landed files up to date, and show which dates and codes each file holds.
+
+    One row per file, with the stock that it was requested for, any ``failure``, and its ``readable_lines``.
+    Only files that the map in ``zone_dir`` does not know yet are parsed.
+    """
+    zone_map = ZoneMap(spark, zone_dir or new_folder(spark, "zones"))
+    return update_zone_map(Market(spark, data_dir).landing(landing_dir), zone_map).drop("stamp")
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -122,20 +144,16 @@ def ingest_report(
     index_code: str = INDEX_CODE,
     start: date = START_DATE,
     end: date = END_DATE,
+    landing_dir: str | None = None,
+    zone_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write a status table that says whether each member's bars and ratios loaded, failed or never arrived.
 
     One row per member and feed, with its counts of files and loaded rows, even if nothing arrived.
     """
-    market = Market(spark, data_dir)
-    files = market.table("provider_files")
-    loaded = (
-        universe.within_dates(provider_files.parse_feed(files, feed), start, end).select(*PANEL_KEY).distinct()
-        for feed in ("bars", "valuation")
-    )
-    report = universe.load_report(market.members(index_code), provider_files.file_status(files), *loaded)
-    return OutputFolder(spark, output_dir).publish("ingest_report", report)
+    wanted = dict(index_code=index_code, start=start, end=end, landing_dir=landing_dir, zone_dir=zone_dir)
+    return _ingested("ingest_report", spark, data_dir, output_dir, wanted)
 
 
 def ingest_all(
@@ -146,6 +164,8 @@ def ingest_all(
     start: date = START_DATE,
     end: date = END_DATE,
     max_members: int | None = None,
+    landing_dir: str | None = None,
+    zone_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write members, bars, ratios and benchmark as four CSV tables, and describe them as read back.
@@ -153,7 +173,8 @@ def ingest_all(
     Members that did not load are skipped, and listed in a fifth table, 'ingest_report'.
     """
     output = OutputFolder(spark, output_dir)
-    stages.ingest(output, data_dir, index_code, start, end, max_members=max_members)
+    sources = dict(landing_dir=landing_dir, zone_dir=zone_dir)
+    stages.ingest(output, data_dir, index_code, start, end, max_members=max_members, **sources)
     tables = {name: output.read(name) for name in ("index_constituents", "stock_daily", "valuation", "benchmark")}
     tables["index_constituents"] = tables["index_constituents"].selectExpr(
         "code AS ts_code", "snapshot_date AS trade_date"
@@ -168,3 +189,9 @@ def bars_csv_round_trip(spark: SparkSession, data_dir: str, *, output_dir: str |
     """
     fetched = fetches.without_unknowns(Market(spark, data_dir).table("stock_daily"))
     return OutputFolder(spark, output_dir).publish("stock_daily", fetched).select(*PANEL_KEY, *BAR_MEASURES)
+
+
+def _ingested(table: str, spark: SparkSession, data_dir: str, output_dir: str | None, wanted: dict) -> DataFrame:
+    output = OutputFolder(spark, output_dir)
+    stages.ingest(output, data_dir, tables=[table], **wanted)
+    return output.read(table)

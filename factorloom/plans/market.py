@@ -1,5 +1,6 @@
 """The tables of a market data folder, and the derived tables that many jobs start from."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,14 @@ from factorloom.concurrency import together
 from factorloom.defaults import BENCHMARK, CAPITAL, INDEX_CODE
 from factorloom.operators import baskets, calendars, cleaning, factors, fetches, scoring, universe
 from factorloom.operators.evaluation import Evaluation
+from factorloom.plans.fetch_buckets import BUCKET_FOLDER_SETTING, FetchBuckets
 from factorloom.schemas import BAR_MEASURES, FETCH_ORDER, PANEL_KEY
+from factorloom.sources.landing import LandedTable, Landing, LandingFolder
 from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import read_market_table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Market:
@@ -25,6 +30,10 @@ class Market:
         """A table as it is stored."""
         return read_market_table(self.spark, self.data_dir, name)
 
+    def landing(self, landing_dir: str | None = None) -> Landing:
+        """The landed files: those in a folder of downloads if one is named, and else those of the market's table."""
+        return LandingFolder(self.spark, landing_dir) if landing_dir else LandedTable(self.spark, self.data_dir)
+
     def bar_fetches(self, *measures: str) -> DataFrame:
         """Every fetch of a bar, with the named measures, or with all if none is named."""
         return fetches.normalize(
@@ -59,13 +68,25 @@ class Market:
         """The final weight of every stock in every handed-in basket."""
         return baskets.final_targets(fetches.normalize(self.table("portfolio_targets")))
 
+    def panel(self, *measures: str) -> DataFrame:
+        """Current bars, with the named measures, paired with current ratios.
+
+        They come from the ``FetchBuckets`` that the session names, if these are up to date, and else from the logs.
+        """
+        if folder := self.spark.conf.get(BUCKET_FOLDER_SETTING, None):
+            buckets = FetchBuckets(self.spark, folder, self.data_dir)
+            if buckets.is_current():
+                return buckets.paired(measures)
+            log.warning("the buckets in %s are behind %s and are not used", folder, self.data_dir)
+        return cleaning.pair_fetches(self.bar_fetches(*measures), self.ratio_fetches())
+
     def clean(self, *measures: str, shared: bool = False) -> DataFrame:
         """The clean panel, with close, volume, both ratios and the further bar measures named.
 
         Say that it is ``shared`` if several actions will read it.
         """
         wanted = [name for name in BAR_MEASURES if name in ("close", "volume", *measures)]
-        return cleaning.clean(cleaning.pair_fetches(self.bar_fetches(*wanted), self.ratio_fetches()), shared=shared)
+        return cleaning.clean(self.panel(*wanted), shared=shared)
 
     def factors(self, *horizons: int) -> DataFrame:
         """The factor table, ready to be read many times, with the forward returns of the horizons given."""

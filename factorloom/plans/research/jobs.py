@@ -24,13 +24,6 @@ _SUMMARY_LINE = (
     "value from %(initial_text)s to %(final_text)s: "
     "return %(return_text)s, benchmark %(benchmark_text)s, excess %(excess_text)s"
 )
-_STAGE_OUTPUTS = {
-    "clean_panel": "clean_data",
-    "factor_table": "factor_data",
-    "rebalance_dates": "rebalance_dates",
-    "build_portfolio": "portfolio_holding",
-    "evaluate_portfolio": "value_curve",
-}
 
 
 def clean_panel(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -49,10 +42,7 @@ def impute_daily_median(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per stock and date that has a complete bar and a ratio row, with both medians and a flag for
     each fill.
     """
-    market = Market(spark, data_dir)
-    panel = cleaning.drop_incomplete(
-        cleaning.pair_fetches(market.bar_fetches("close", "volume"), market.ratio_fetches())
-    )
+    panel = cleaning.drop_incomplete(Market(spark, data_dir).panel("close", "volume"))
     return cleaning.fill_with_medians(materialize(panel.select(*PANEL_KEY, *RATIOS))).selectExpr(
         *PANEL_KEY, *RATIOS, "pe_ttm_median AS pe_median", "pb_median", "pe_ttm_filled AS pe_filled", "pb_filled"
     )
@@ -224,21 +214,25 @@ def files_to_holdings(
     volatility_scope: str = "stock",
     top_n: int = TOP_N,
     step_days: int = STEP_DAYS,
+    landing_dir: str | None = None,
     output_dir: str | None = None,
     file_format: str = "csv",
+    resume: bool = False,
 ) -> DataFrame:
     """Go from landed provider files to holdings: ingest, clean, compute factors and select.
 
     Every stage writes its tables to the output folder. One that fails is named in a ``StageError``.
+    With ``resume``, stages that have finished there on the same input are reused.
     """
     output = OutputFolder(spark, output_dir, file_format)
+    wanted = dict(index_code=index_code, start=start, end=end, max_members=max_members)
     plan = {
-        "ingest": dict(data_dir=data_dir, index_code=index_code, start=start, end=end, max_members=max_members),
+        "ingest": dict(data_dir=data_dir, landing_dir=landing_dir, **wanted),
         "clean_panel": {},
         "factor_table": dict(volatility_scope=volatility_scope),
         "build_portfolio": dict(top_n=top_n, step_days=step_days),
     }
-    stages.run_stages(output, plan)
+    stages.run_stages(output, plan, resume)
     return output.read("portfolio_holding")
 
 
@@ -316,7 +310,7 @@ def research_run(
 ) -> DataFrame:
     """Run the research stages over the full history, reusing those that have finished in the output folder.
 
-    Returns a description of each stage's output. New market data calls for a new folder.
+    Returns a description of each stage's output. A stage whose input has changed runs again.
     """
     output = OutputFolder(spark, output_dir, "parquet")
     plan = {
@@ -330,7 +324,7 @@ def research_run(
         raise ValueError(f"stop_after must be one of {list(plan)}, not {stop_after!r}")
     wanted = list(plan)[: list(plan).index(stop_after) + 1]
     stages.run_stages(output, {name: plan[name] for name in wanted}, resume=True)
-    written = {name: output.read(_STAGE_OUTPUTS[name]) for name in wanted}
+    written = {name: output.read(*stages.WRITES[name]) for name in wanted}
     return bars.describe_tables(written).withColumnRenamed("name", "stage")
 
 

@@ -7,6 +7,7 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -16,36 +17,46 @@ from factorloom.defaults import BENCHMARK, CAPITAL, END_DATE, INDEX_CODE, LOOKBA
 from factorloom.errors import StageError
 from factorloom.operators import calendars, cleaning, factors, fetches, selection, universe
 from factorloom.operators.evaluation import Evaluation
+from factorloom.partitioning import lookup_table
+from factorloom.plans.intake import Intake, Request
 from factorloom.plans.market import Market
-from factorloom.schemas import BAR_MEASURES, LINE_ORDER, PANEL_KEY
+from factorloom.schemas import BAR_MEASURES, PANEL_KEY
 from factorloom.sources import provider_files
 from factorloom.sources.filesystem import Location
 from factorloom.sources.scratch import materialize, scratch_scope
 from factorloom.sources.tables import OutputFolder
+from factorloom.sources.zone_maps import ZoneMap
 
 log = logging.getLogger(__name__)
 
 _RAW_TABLES = ("stock_daily", "valuation")
-
-
-def member_rows(
-    files: DataFrame, feed: str, members: DataFrame, start: date, end: date, extras: Sequence[str] = ()
-) -> DataFrame:
-    """The newest landed line of a feed for each member and date in the range.
-
-    Where a file's name says whose lines it holds, the files of other stocks are not even parsed.
-    """
-    lines_have_codes = "ts_code" in provider_files.FEEDS[feed].required
-    wanted = files if lines_have_codes else provider_files.requested_for(files, members)
-    lines = universe.within_dates(provider_files.parse_feed(wanted, feed, extras), start, end)
-    newest = fetches.latest(lines, order=LINE_ORDER).drop(*LINE_ORDER)
-    return universe.restrict_to_members(newest, members) if lines_have_codes else newest
-
-
-def index_rows(files: DataFrame, symbol: str, start: date, end: date) -> DataFrame:
-    """The newest landed line of one index for each date in the range."""
-    lines = provider_files.parse_feed(files.where(files.file_name == f"{symbol}.csv"), "index")
-    return fetches.latest(universe.within_dates(lines, start, end), ["trade_date"], LINE_ORDER).drop(*LINE_ORDER)
+# The tables that ingestion can write, and the feeds that each needs.
+_INGESTED = {
+    "index_constituents": (),
+    "stock_daily": ("bars",),
+    "valuation": ("valuation",),
+    "benchmark": ("index",),
+    "ingest_report": ("bars", "valuation"),
+}
+# The tables that each stage reads and writes.
+_READS = {
+    "ingest": ("provider_files", "index_constituents"),
+    "clean_panel": _RAW_TABLES,
+    "factor_table": ("clean_data",),
+    "rebalance_dates": ("factor_data",),
+    "build_portfolio": ("factor_data",),
+    "evaluate_portfolio": ("portfolio_holding", "clean_data", "benchmark"),
+}
+WRITES = {
+    "ingest": tuple(_INGESTED),
+    "clean_panel": ("clean_data",),
+    "factor_table": ("factor_data",),
+    "rebalance_dates": ("rebalance_dates",),
+    "build_portfolio": ("portfolio_holding",),
+    "evaluate_portfolio": ("value_curve",),
+}
+# What a stage that is given a market data folder reads there, in place of a table of the output folder.
+_IN_MARKET = {name: name for name in (*_READS["ingest"], *_RAW_TABLES)} | {"benchmark": "index_daily"}
 
 
 def ingest(
@@ -57,35 +68,40 @@ def ingest(
     benchmark: str = BENCHMARK,
     max_members: int | None = None,
     keep_extras: bool = False,
+    landing_dir: str | None = None,
+    zone_dir: str | None = None,
+    tables: Sequence[str] = WRITES["ingest"],
 ) -> None:
     """Write the members, their bars and ratios, the benchmark, and a report on the stocks that did not load.
 
-    With ``keep_extras``, the members keep their names, and bars and ratios all undeclared columns of their files.
+    The files are those in ``landing_dir``, or else those of the market's table, and are scanned once for all
+    ``tables``. A zone map in ``zone_dir``, or else in a named output folder, spares later runs the files that cannot
+    match. With ``keep_extras``, members keep their names, and bars and ratios all undeclared columns of their files.
     """
     market = Market(output.spark, data_dir)
-    files = market.table("provider_files")
-    members = materialize(market.members(index_code, max_members))
-
-    def write_members() -> None:
-        if keep_extras:
+    landing, members = market.landing(landing_dir), lookup_table(market.members(index_code, max_members), "96")
+    feeds = list(dict.fromkeys(feed for table in tables for feed in _INGESTED[table]))
+    extras = {}
+    if keep_extras:
+        files = landing.read()
+        extras = {feed: provider_files.extra_headers(files, feed) for feed in feeds if feed != "index"}
+    zone_dir = zone_dir or (f"{output.path}/_zones" if output.is_named else None)
+    zone_map = ZoneMap(output.spark, zone_dir) if zone_dir else None
+    intake = Intake(landing, Request(feeds, members, start, end, benchmark), zone_map, extras)
+
+    def write(table: str) -> None:
+        if table == "ingest_report":
+            output.write(table, intake.report())
+        elif table != "index_constituents":
+            (feed,) = _INGESTED[table]
+            output.write(table, intake.rows(feed), extras.get(feed, ()))
+        elif keep_extras:
             named = universe.with_names(members, market.snapshots(index_code))
-            output.write("index_constituents", named.selectExpr("*", "array(stock_name) AS extras"), ["stock_name"])
+            output.write(table, named.selectExpr("*", "array(stock_name) AS extras"), ["stock_name"])
         else:
-            output.write("index_constituents", members)
+            output.write(table, members)
 
-    def write_feed(table: str, feed: str) -> None:
-        extras = provider_files.extra_headers(files, feed) if keep_extras else ()
-        output.write(table, member_rows(files, feed, members, start, end, extras), extras)
-
-    together(
-        output.spark,
-        write_members,
-        lambda: write_feed("stock_daily", "bars"),
-        lambda: write_feed("valuation", "valuation"),
-        lambda: output.write("benchmark", index_rows(files, benchmark, start, end)),
-    )
-    loaded = output.read("stock_daily"), output.read("valuation")
-    output.write("ingest_report", universe.load_report(members, provider_files.file_status(files), *loaded))
+    together(output.spark, intake.remember, *(partial(write, table) for table in tables))
 
 
 def clean(output: OutputFolder, data_dir: str | None = None, keep_extras: bool = False) -> None:
@@ -149,16 +165,19 @@ STAGES = {
 def run_stages(output: OutputFolder, plan: Mapping[str, dict], resume: bool = False) -> list[str]:
     """Run the named stages in order with their parameters, and return those that ran. Raises ``StageError``.
 
-    A stage's record is blanked before it starts and filled in once its output is complete. The record
-    holds the stage's parameters and identifies the input that it was built on, so with ``resume`` a
-    stage is reused only if it finished, with the same parameters, and no earlier stage has run since.
+    A stage's record is blanked before it starts and filled in once its output is complete. It holds the stage's
+    parameters and the fingerprints that its inputs had then. With ``resume``, a stage is reused only if all of these
+    are the same, its tables are still there, and no earlier stage has run since. So new market data, or a table
+    that was corrected by hand, reruns the first stage that reads it and those after that.
     """
     ran, upstream = [], ""
     for name, parameters in plan.items():
         record = Location(output.spark, f"{output.path}/_finished/{name}")
-        basis = json.dumps({"upstream": upstream, **parameters}, default=str, sort_keys=True)
+        inputs = {table: _source_of(output, table, parameters).fingerprint() for table in _READS.get(name, ())}
+        basis = json.dumps({"upstream": upstream, "inputs": inputs, **parameters}, default=str, sort_keys=True)
         attempt, _, recorded_basis = (record.read_text() if resume and record.exists() else "").partition(" ")
-        if recorded_basis == basis:
+        tables = parameters.get("tables", WRITES.get(name, ()))
+        if recorded_basis == basis and all(output.location_of(table).exists() for table in tables):
             log.info("stage %s has finished before and is reused", name)
         else:
             record.write_text("")
@@ -172,3 +191,12 @@ def run_stages(output: OutputFolder, plan: Mapping[str, dict], resume: bool = Fa
             ran.append(name)
         upstream = attempt
     return ran
+
+
+def _source_of(output: OutputFolder, table: str, parameters: Mapping[str, object]) -> Location:
+    """Where a stage with these parameters finds one of its inputs."""
+    if table == "provider_files" and parameters.get("landing_dir"):
+        return Location(output.spark, parameters["landing_dir"])
+    if table in _IN_MARKET and parameters.get("data_dir"):
+        return Location(output.spark, f"{parameters['data_dir']}/{_IN_MARKET[table]}.parquet")
+    return output.location_of(table)

@@ -1,19 +1,22 @@
-"""Parsing the provider's answers, which land as one row per file with the CSV text in ``body``.
+"""Parsing the provider's answers, which are CSV text without quoting.
 
 Files of one feed differ in their columns and in the order of them, so every file is bound to the
 declared layout through its own header. Files are parsed independently, and nothing in a
 file can fail the job. What cannot be read is listed by ``unreadable``.
+
+Files come in either of two forms. One has a row per file, with its text as ``body``. The other has a row per chunk
+of ``lines``, with the number of its ``first_line``, its file's ``header_line``, and whether that file ``is_empty``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.text import code_of_file, padded_code, parse_date, parse_number, parse_whole
-from factorloom.partitioning import spread, spread_small_scan
-from factorloom.schemas import LINE_ORDER, STAGE_TABLES, Layout
+from factorloom.partitioning import spread
+from factorloom.schemas import LINE_ORDER, PANEL_KEY, STAGE_TABLES, Layout
 
 
 @dataclass(frozen=True)
@@ -23,153 +26,130 @@ class Feed:
     layout: Layout
     required: tuple[str, ...]
 
+    def reads(self, column: str) -> bool:
+        """Whether a column comes from the fields of a line. A code that is not required comes from the file's name."""
+        return column in (self.required if column in PANEL_KEY else self.layout.schema.names)
+
 
 FEEDS = {
     "bars": Feed(STAGE_TABLES["stock_daily"], ("trade_date", "ts_code")),
     "valuation": Feed(STAGE_TABLES["valuation"], ("trade_date",)),
     "index": Feed(STAGE_TABLES["benchmark"], ("trade_date",)),
 }
+LINES_PER_CHUNK = 2000
 
-_PARSERS = {"date": parse_date, "double": parse_number, "long": parse_whole, "string": padded_code}
+_PARSERS = {"double": parse_number, "long": parse_whole}
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_STRIPPED = rf"replace(replace({{}}, '{_BYTE_ORDER_MARK}'), '\r')"
-_FIRST_LINE = r"substring_index(body, '\n', 1)"
-_HEADER = f"split({_STRIPPED.format(_FIRST_LINE)}, ',')"
-_LINES = rf"split({_STRIPPED.format('body')}, '\n')"
 _IS_EMPTY = rf"body IS NULL OR NOT body RLIKE '[^\n\r{_BYTE_ORDER_MARK}]'"
-_LINES_PER_CHUNK = 2000
 _MAX_EXTRAS = 1000
 
 
-def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Downloads kept as ``<path>/.../<feed>/<code>.csv``, in the layout of the ``provider_files`` table.
-
-    A file's modification time stands for the time of its fetch, and a hash of its path for its number.
-    """
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(path)
-    return files.selectExpr(
-        "xxhash64(path) AS file_id",
-        "element_at(split(path, '/'), -2) AS feed",
-        "substring_index(path, '/', -1) AS file_name",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS fetched_at",
-        "make_valid_utf8(string(content)) AS body",
-    )
+def stripped(text: str) -> str:
+    """SQL for some text without byte order marks and carriage returns."""
+    return rf"replace(replace({text}, '{_BYTE_ORDER_MARK}'), '\r')"
 
 
-def parse_feed(files: DataFrame, feed_name: str, extras: Sequence[str] = ()) -> DataFrame:
-    """One typed row per readable line of a feed, with its ``file_id``, ``line_no`` and ``fetched_at``.
+def parse_feeds(files: DataFrame, feeds: Sequence[str], extras: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """In one scan, a row for each file of some feeds and a typed row for each readable line, in all feeds' columns.
 
-    A measure that is absent or unreadable is null. Where lines carry no code, they are tagged with the
-    stock that their file was requested for. If further headers are named as ``extras``, an array of that name
-    has their fields as they stand, with null for an empty or absent one.
+    A file's own row has ``line_no`` 1, the stock that it was requested for, and a ``failure`` if it is useless as a
+    whole. Lines that carry no code get that stock too. A measure that is absent or unreadable is null. If further
+    headers are named for a feed, the array ``extras`` has their fields as they stand, null if empty or absent.
     """
-    feed = FEEDS[feed_name]
-    names = feed.layout.schema.names
-    bound = _with_header(files.where(F.col("feed") == feed_name)).selectExpr(
-        "*", *(f"{_position(feed, name)} AS {name}_at" for name in names)
-    )
-    fields = {name: f"nullif(get(fields, {name}_at), '')" for name in names}
-    if extras:
-        places = F.transform(F.lit(list(extras)), lambda name: F.array_position("header", name).cast("int") - 1)
-        bound = bound.withColumn("extras_at", places)
-        fields["extras"] = "transform(extras_at, place -> IF(get(fields, place) = '', NULL, get(fields, place)))"
-    lines = _split_lines(bound).where("line_no > 1 AND size(fields) = width")
-    texts = lines.selectExpr(*LINE_ORDER, "file_name", *(f"{field} AS {name}" for name, field in fields.items()))
-    values = {column.name: _PARSERS[column.dataType.typeName()](column.name) for column in feed.layout.schema}
-    if "ts_code" in names and "ts_code" not in feed.required:
-        values["ts_code"] = code_of_file("file_name")
+    declared = {column.name: column.dataType.typeName() for feed in feeds for column in FEEDS[feed].layout.schema}
+    measures = {name: _PARSERS[kind](name) for name, kind in declared.items() if name not in PANEL_KEY}
+    chunks = _bound(_chunks(files.where(F.col("feed").isin(*feeds))), *measures)
+    fields = {name: F.expr(f"nullif(get(fields, {name}_at), '')") for name in (*PANEL_KEY, *measures)}
+    if named := {feed: headers for feed, headers in (extras or {}).items() if headers}:
+        wanted = F.coalesce(*(F.when(F.col("feed") == feed, F.lit(list(headers))) for feed, headers in named.items()))
+        chunks = chunks.withColumn("extras_at", F.transform(wanted, _place_in_header))
+        fields["extras"] = F.expr("transform(extras_at, place -> IF(get(fields, place) = '', NULL, get(fields, place)))")
+    lines = _split_lines(chunks.withColumn("requested", code_of_file("file_name")))
+    texts = lines.where("line_no = 1 OR size(fields) = width").withColumns(fields)
     # Spark would copy the parsing of the date into every filter on it; it leaves the result of a generator alone.
-    day = F.explode(F.array(values.pop("trade_date")))
-    dated = texts.dropna(subset=list(feed.required)).withColumn("trade_date", day)
-    return dated.where("trade_date IS NOT NULL").withColumns(values).select(*LINE_ORDER, *fields)
+    dated = texts.withColumn("trade_date", F.explode(F.array(parse_date("trade_date"))))
+    readable = dated.where("line_no = 1 OR (trade_date IS NOT NULL AND (ts_code IS NOT NULL OR ts_code_at IS NULL))")
+    code = F.when(F.expr("line_no = 1 OR ts_code_at IS NULL"), F.col("requested")).otherwise(padded_code("ts_code"))
+    described = [name for name in (*LINE_ORDER, "stamp", "feed") if name in lines.columns]
+    return readable.withColumns({"ts_code": code, **measures}).select(*described, "failure", *fields)
+
 
+def parse_feed(files: DataFrame, feed: str) -> DataFrame:
+    """One typed row per readable line of a feed, with its ``file_id``, ``line_no`` and ``fetched_at``."""
+    return parse_feeds(files, [feed]).where("line_no > 1").select(*LINE_ORDER, *FEEDS[feed].layout.schema.names)
 
-def extra_headers(files: DataFrame, feed_name: str) -> list[str]:
+
+def extra_headers(files: DataFrame, feed: str) -> list[str]:
     """The sorted headers that a feed's readable files have beside the declared ones and ``ts_code``."""
-    layout = FEEDS[feed_name].layout
-    readable = _checked(files.where(F.col("feed") == feed_name)).where("failure IS NULL")
+    layout = FEEDS[feed].layout
+    readable = _bound(_with_header(files.where(F.col("feed") == feed))).where("failure IS NULL")
     declared = ["", "ts_code", *map(layout.header, layout.schema.names)]
     names = readable.select(F.explode(F.array_except("header", F.lit(declared))).alias("name")).distinct()
     found = [name for (name,) in names.orderBy("name").take(_MAX_EXTRAS + 1)]
     if len(found) > _MAX_EXTRAS:
-        raise ValueError(f"the {feed_name} files have more than {_MAX_EXTRAS} extra columns between them")
+        raise ValueError(f"the {feed} files have more than {_MAX_EXTRAS} extra columns between them")
     return found
 
 
-def requested_for(files: DataFrame, codes: DataFrame) -> DataFrame:
-    """The files that were requested for the stocks in a table's ``code`` column."""
-    return files.join(codes.select("code"), code_of_file("file_name") == F.col("code"), "left_semi")
-
-
-def file_status(files: DataFrame) -> DataFrame:
-    """Every file with the stock it was requested for and, if it is useless as a whole, its ``failure``."""
-    return _checked(files).select("file_id", "feed", code_of_file("file_name").alias("ts_code"), "failure")
-
-
 def unreadable(files: DataFrame) -> DataFrame:
     """The files (as line 0) and the nonempty lines that ``parse_feed`` skips, each with its reason."""
-    bound = _checked(files).withColumns(
-        {
-            "date_at": _required_position("trade_date"),
-            "code_at": _required_position("ts_code"),
-            "body": F.expr("IF(failure IS NULL, body, NULL)"),
-        }
-    )
-    lines = _split_lines(bound)
+    lines = _split_lines(_bound(_chunks(files.where(F.col("feed").isin(*FEEDS)))))
     reason = """
         CASE
             WHEN failure IS NOT NULL THEN failure
             WHEN line_no = 1 OR fields = array('') THEN NULL
             WHEN size(fields) != width THEN 'field_count'
             WHEN trade_date IS NULL THEN 'bad_date'
-            WHEN get(fields, code_at) = '' THEN 'no_code'
+            WHEN get(fields, ts_code_at) = '' THEN 'no_code'
         END AS reason"""
-    checked = lines.withColumn("trade_date", parse_date("get(fields, date_at)")).selectExpr(
+    checked = lines.withColumn("trade_date", parse_date("get(fields, trade_date_at)")).selectExpr(
         "file_id",
-        "coalesce(line_no, 0) AS line_no",
+        "IF(failure IS NULL, line_no, 0) AS line_no",
         "feed",
         reason,
-        "array_join(fields, ',') AS raw_line",
+        "IF(failure IS NULL, array_join(fields, ','), NULL) AS raw_line",
         "fetched_at",
     )
     return checked.where("reason IS NOT NULL")
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    return files.selectExpr("*", f"{_HEADER} AS header").selectExpr("*", "size(header) AS width")
+    if "body" not in files.columns:
+        return files
+    first_line = stripped(r"substring_index(body, '\n', 1)")
+    return files.selectExpr("*", f"{first_line} AS header_line", f"{_IS_EMPTY} AS is_empty")
 
 
-def _split_lines(files: DataFrame) -> DataFrame:
-    """A row per line with its ``line_no`` and ``fields``, or one row with nulls for a file without a body.
+def _chunks(files: DataFrame) -> DataFrame:
+    """Files in the form of chunks, dealt over all tasks, so that no task parses a large file alone."""
+    if "body" not in files.columns:
+        return files
+    whole = _with_header(files).selectExpr("* EXCEPT (body)", rf"split(coalesce({stripped('body')}, ''), '\n') AS whole")
+    starts = f"sequence(1, size(whole), {LINES_PER_CHUNK})"
+    pieces = f"transform({starts}, n -> struct(n AS first_line, slice(whole, n, {LINES_PER_CHUNK}) AS lines))"
+    return spread(whole.selectExpr("* EXCEPT (whole)", f"inline_outer({pieces})"), "file_id", "first_line")
 
-    A file of several chunks of lines is always shuffled, so that many tasks parse it. Others need no shuffle.
-    """
-    starts = f"sequence(1, array_size(lines), {_LINES_PER_CHUNK})"
-    pieces = f"transform({starts}, n -> struct(n AS first_line, slice(lines, n, {_LINES_PER_CHUNK}) AS chunk))"
-    is_large = F.expr(rf"NOT body <=> substring_index(body, '\n', {_LINES_PER_CHUNK})")
-    large, others = (
-        files.where(condition).selectExpr("*", f"{_LINES} AS lines").selectExpr("*", f"inline_outer({pieces})")
-        for condition in (is_large, ~is_large)
-    )
-    chunks = spread(large, "file_id", "first_line").union(spread_small_scan(others, "file_id"))
-    lines = chunks.selectExpr(
-        "*", "posexplode_outer(transform(chunk, line -> split(line, ','))) AS (offset, fields)"
-    )
-    return lines.selectExpr(*files.columns, "first_line + offset AS line_no", "fields")
 
+def _bound(files: DataFrame, *measures: str) -> DataFrame:
+    """Add the ``header``, its ``width``, the file's ``failure``, and as ``<column>_at`` where keys and measures stand.
 
-def _checked(files: DataFrame) -> DataFrame:
-    lacks_column = F.least(_required_position("trade_date"), _required_position("ts_code")) < 0
-    failure = F.when(F.expr(_IS_EMPTY), "empty_file").when(lacks_column, "bad_header")
-    return _with_header(files.where(F.col("feed").isin(*FEEDS))).withColumn("failure", failure)
+    A place is -1 if the header lacks the column, and null if the feed does not read it.
+    """
+    places = {}
+    for column in (*PANEL_KEY, *measures):
+        cases = (f"WHEN '{name}' THEN '{feed.layout.header(column)}'" for name, feed in FEEDS.items() if feed.reads(column))
+        places[f"{column}_at"] = _place_in_header(F.expr(f"CASE feed {' '.join(cases)} END"))
+    failure = "CASE WHEN is_empty THEN 'empty_file' WHEN least(trade_date_at, ts_code_at) < 0 THEN 'bad_header' END"
+    placed = files.selectExpr("*", "split(header_line, ',') AS header").withColumns(places)
+    return placed.selectExpr("*", "size(header) AS width", f"{failure} AS failure")
 
 
-def _position(feed: Feed, column: str) -> str:
-    """Where a column first occurs in the header, counted from 0; -1 if it is absent."""
-    return f"int(array_position(header, '{feed.layout.header(column)}')) - 1"
+def _place_in_header(name: Column) -> Column:
+    return F.array_position("header", name).cast("int") - 1
 
 
-def _required_position(column: str) -> Column:
-    """The position of a column in the files of feeds that require it, and null in other files."""
-    cases = (f"WHEN '{name}' THEN {_position(feed, column)}" for name, feed in FEEDS.items() if column in feed.required)
-    return F.expr(f"CASE feed {' '.join(cases)} END")
+def _split_lines(chunks: DataFrame) -> DataFrame:
+    """A row per line with its ``line_no`` and ``fields``. A file that failed has just its first line."""
+    lines = "IF(failure IS NULL, lines, slice(lines, 1, int(first_line = 1)))"
+    split = chunks.selectExpr("*", f"posexplode(transform({lines}, line -> split(line, ','))) AS (offset, fields)")
+    return split.selectExpr("*", "first_line + offset AS line_no")

@@ -112,3 +112,9 @@ def test_a_hot_stock_is_split_in_the_joins_on_its_code(cluster_like, monkeypatch
 def test_medians_are_computed_once_for_all_readers_of_the_clean_panel(cluster_like, small_market, written):
     result = JOBS["evaluate_portfolio"](cluster_like, small_market)
     assert sum("collect_list(pe_ttm" in plan_of(rows) for rows in [*written, result]) == 1
+
+
+@pytest.mark.parametrize("name", ["ingest_all", "ingest_report"])
+def test_ingestion_scans_the_bodies_of_the_files_once(cluster_like, small_market, written, tmp_path, name):
+    result = JOBS[name](cluster_like, small_market, output_dir=str(tmp_path))
+    assert sum(len(re.findall("ReadSchema: .*body", plan_of(rows))) for rows in [*written, result]) == 1

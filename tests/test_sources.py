@@ -13,6 +13,7 @@ from factorloom.plans import stages
 from factorloom.plans.ingestion import jobs
 from factorloom.schemas import BAR_HEADERS, MARKET_TABLES, STAGE_TABLES
 from factorloom.sources import provider_files
+from factorloom.sources.landing import LandingFolder
 from factorloom.sources.scratch import materialize, scratch_scope, shared_folder
 from factorloom.sources.tables import OutputFolder, read_csv
 from tests.comparison import assert_same_rows
@@ -141,7 +142,7 @@ def test_landing_folder_reads_like_the_table_of_files(spark, tmp_path):
     (tmp_path / "monday" / "valuation").mkdir(parents=True)
     (tmp_path / "monday" / "valuation" / "42.csv").write_text("pb,trade_date\n1.5,20250602\n")
     (tmp_path / "monday" / "valuation" / "43.csv").write_bytes(b"\xff\xfe\x00broken")
-    files = provider_files.read_landing_folder(spark, str(tmp_path))
+    files = LandingFolder(spark, str(tmp_path)).read()
     ratios = provider_files.parse_feed(files, "valuation")
     assert tuples(ratios, "ts_code", "trade_date", "pe_ttm", "pb") == [("000042", day(2), None, 1.5)]
     assert values(provider_files.unreadable(files), "reason") == ["bad_header"]
