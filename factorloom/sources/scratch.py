@@ -47,6 +47,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new empty folder, which goes when the enclosing ``scratch_scope`` or else the application ends."""
+    scope = _scope_folder.get()
+    folder = Location(spark, f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "scratch"))
+    folder.make_folder()
+    if not scope:
+        folder.delete_on_exit()
+    return str(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them without their lineage.
 
@@ -58,12 +68,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_folders(rows: DataFrame, *by: str) -> str:
     """Write rows as ``materialize`` does, into a subfolder for each value of ``by``, and return the path."""
-    spark = rows.sparkSession
-    scope = _scope_folder.get()
-    path = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "scratch")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).partitionBy(*by).parquet(path)
-    if not scope:
-        Location(spark, path).delete_on_exit()
+    path = scratch_folder(rows.sparkSession)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.partitionBy(*by).parquet(path, mode="append")
     return path
 
 
