@@ -1,102 +1,142 @@
-"""Approximate nearest neighbours by largest inner product, on graphs built with NN-descent (Dong and others, 2011).
+"""Approximate nearest neighbours by largest inner product, on one graph built with NN-descent (Dong and others, 2011).
 
-Distinct vectors are dealt at random into shards of bounded size, each with its own graph. A node starts
-with random neighbours. In every pass Spark joins the graph with itself, and each node keeps the nearest
-of its neighbours' neighbours. A query walks every shard's graph greedily, always from the best nodes that it has
-not yet left. Since no graph grows with the table, recall does not fall as the table does, and no task outgrows
-its memory; the price is that a query's cost grows with the number of shards.
+Every distinct vector is a node, which starts with the nearest of a few random others. In each pass Spark joins the
+edges with the vectors to gather every node's neighbourhood. Any two of its members are neighbours of a neighbour, and
+each keeps the nearest that it meets. The finished neighbourhoods are stored in buckets, a row per node.
+
+A query walks the graph greedily: in each round, the best nodes that it has seen and not yet left are joined with
+their neighbourhoods. So the index is never copied or shuffled, and a search shuffles in proportion to its steps.
+The graph is built and walked with a byte per dimension, and the best finds are then scored exactly.
 
 A row takes no part if its id is null, or its vector is null, empty, zero or holds a null or non-finite number.
 Rows that share an id count once, with the vector that sorts first. Vectors meet only those of their own length.
+An empty table, of rows or of queries, gives no results.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.words import bounds_of, owners_of
+from factorloom.llm.neighbour_lists import introductions, matrix_of, merged, sightings, with_records
 from factorloom.operators.ordering import first_rows
-from factorloom.partitioning import never_broadcast, spread
-from factorloom.sources.scratch import materialize, materialize_result
-
-_PART_NODES = 2048
-_BLOCK_QUERIES = 1024
-_QUERIES_AT_ONCE = 64
-_STEPS_AT_ONCE = 4
-_NEW, _KNOWN = 1, 2
-_SHARD = ["dims", "shard"]
+from factorloom.partitioning import lookup_table, never_broadcast, spread, task_count
+from factorloom.sources.buckets import BucketedFolder
+from factorloom.sources.scratch import materialize, materialize_result, prompt_shuffle_cleanup, scratch_folder
 
-Finder = Callable[[pa.Table, np.ndarray], Callable[[np.ndarray], np.ndarray]]
+_OFFERS_PER_MEMBER = 3
+# Links from the random start that stay in the graph, so that a walk can cross between clusters.
+_LONG_LINKS = 4
+# As shares of the beam: the nodes that a walk starts from, leaves in a round, may leave unvisited, and scores exactly.
+_ENTRY_SHARE, _STEP_SHARE, _UNVISITED_SHARE, _EXACT_SHARE = 1 / 8, 1 / 3, 1 / 16, 1 / 8
+_TILE_QUERIES, _TILE_NODES, _QUERIES_AT_ONCE = 4096, 4096, 256
 
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """``nodes`` has each distinct vector with its adjacent nodes, and ``members`` the ids that have that vector."""
+    """The ``size`` distinct vectors as ``nodes``, their ``neighbourhoods``, and the ids that are their ``members``.
 
+    ``counts`` has the number of nodes of each length.
+    """
+
+    size: int
+    counts: DataFrame
     nodes: DataFrame
+    neighbourhoods: DataFrame
     members: DataFrame
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """The ``vec_id``, ``vector`` and ``dims`` of the rows that take part. Other columns are ignored."""
+    """The ``vec_id``, ``vector``, ``dims`` and hash ``key`` of the rows that take part. Other columns are ignored."""
     is_finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     usable = rows.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(embedding, x -> x != 0)")
     vectors = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("vector"))
-    return vectors.withColumn("dims", F.size("vector"))
+    return vectors.selectExpr("*", "size(vector) AS dims", "xxhash64(vector) AS key")
 
 
-def build_index(
-    rows: DataFrame, degree: int = 20, shard_nodes: int = 12_000, max_passes: int = 10, settled_share: float = 0.1
-) -> GraphIndex:
+def build_index(rows: DataFrame, degree: int = 24, max_passes: int = 20, settled_share: float = 0.3) -> GraphIndex:
     """Index every usable row. Passes end once one replaces less than ``settled_share`` of the neighbours."""
-    vectors = materialize(usable_vectors(rows).withColumn("key", F.xxhash64("vector")))
-    distinct = vectors.groupBy("dims", "key").agg(F.expr("min(vec_id) AS first_id"), F.expr("first(vector) AS vector"))
-    shards = vectors.groupBy("dims").agg(F.expr(f"ceil(count(DISTINCT key) / {shard_nodes}) AS shards"))
-    of_shard = Window.partitionBy(*_SHARD)
-    nodes = materialize(
-        distinct.join(materialize(shards), "dims")
-        .withColumn("shard", F.expr("int(pmod(key, shards))"))
-        .withColumn("node", F.row_number().over(of_shard.orderBy("key")) - 1)
-        .withColumn("nodes", F.count("*").over(of_shard))
-    )
+    spark = rows.sparkSession
+    vectors = materialize(usable_vectors(rows))
+    nodes = materialize(_distinct(vectors))
+    size, counts = nodes.count(), lookup_table(nodes.groupBy("dims").count(), "32")
+    records = lookup_table(nodes.selectExpr("node AS other", "dims", "record"), "64 + length(record)")
+
+    def neighbourhoods(graph: DataFrame) -> DataFrame:
+        """Each node with its neighbours, and then with the nodes that rank it highest, up to twice the degree."""
+        edges = graph.selectExpr("owner", "posexplode(array_prepend(nodes, owner)) AS (rank, other)")
+        both_ways = f"stack(2, owner, rank, other, other, rank + {2 * degree}, owner) AS (node, rank, other)"
+        adjacent = edges.selectExpr(both_ways).where(f"rank != {2 * degree}")
+        return _gathered(first_rows(adjacent, ["node"], ["rank", "other"], 2 * degree).join(records, "other"))
 
     def descend() -> DataFrame:
-        at_random = f"transform(sequence(1, {degree}), i -> int(pmod(xxhash64(key, i), nodes))) AS neighbours"
-        graph = nodes.selectExpr(*_SHARD, "node", at_random)
+        groups = (f"xxhash64(dims, {n}, pmod(xxhash64(key, {n}), ceil(count / {2 * degree})))" for n in range(2))
+        dealt = nodes.join(counts, "dims").withColumn("node", F.explode(F.array(*map(F.expr, groups))))
+        graph, replaced = merged(introductions(_gathered(dealt), degree // 2 + 1, degree), None, size, degree, degree)
+        far = graph.selectExpr("owner", f"slice(nodes, 1, {_LONG_LINKS}) AS far")
         for _ in range(max_passes):
-            graph = materialize(_improved(_adjacency(graph, degree), nodes, degree))
-            if not graph.selectExpr(f"sum(replaced) > {settled_share} * sum(size(neighbours))").first()[0]:
+            if replaced <= settled_share * degree * size:
                 break
-        return nodes.join(never_broadcast(_adjacency(graph, degree)), [*_SHARD, "node"])
+            offers = introductions(neighbourhoods(graph), _OFFERS_PER_MEMBER, degree)
+            graph, replaced = merged(offers, graph, size, degree, degree)
+        links = nodes.selectExpr("node AS owner").join(never_broadcast(graph).join(far, "owner"), "owner", "left")
+        return links.selectExpr("owner", "coalesce(array_union(nodes, far), array()) AS nodes")
 
-    return GraphIndex(materialize_result(rows.sparkSession, descend), vectors.select("key", "vec_id"))
+    finished = neighbourhoods(materialize_result(spark, descend)).drop("dims")
+    stored = BucketedFolder(spark, scratch_folder(spark), finished.schema, ["node"], task_count(spark))
+    with prompt_shuffle_cleanup(spark):
+        stored.append(finished)
+    return GraphIndex(size, counts, nodes, stored.read(), vectors.select("key", "vec_id"))
 
 
-def search(index: GraphIndex, queries: DataFrame, k: int, beam: int = 160) -> DataFrame:
+def search(
+    index: GraphIndex, queries: DataFrame, k: int, beam: int = 400, min_recall: float = 0.93, probes: int = 256
+) -> DataFrame:
     """Each query's ``k`` nearest rows that the walk finds, its own id left out; all of them, if there are fewer.
 
     The columns are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision.
-    Ties go to the smaller id. A walk remembers its ``beam`` best nodes, so a wider one finds more.
+    Ties go to the smaller id. A walk remembers its ``beam`` best nodes. A larger graph may need a wider beam, so
+    ``probes`` random queries are also answered by brute force, and the beam doubles until they reach ``min_recall``.
     """
-
-    def walker(shard: pa.Table, vectors: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-        adjacent = _padded(shard["adjacent"].combine_chunks())
-        return lambda block: _walk(vectors, adjacent, block, min(max(beam, k + 1), len(vectors)))
-
-    return _nearest(index, queries, k, walker)
+    spark = queries.sparkSession
+    asked = materialize(usable_vectors(queries))
+    sample = asked.orderBy(F.xxhash64("vec_id")).limit(probes).selectExpr("vec_id", "vector AS embedding")
+    exact = materialize_result(spark, lambda: search_exactly(index, sample, k))
+    walkers = materialize(_distinct(asked).withColumnRenamed("node", "owner"))
+    beam = max(beam, int((k + 1) / _EXACT_SHARE))
+    while True:
+        found = materialize_result(spark, lambda: _ranked(index, asked, walkers, _walk(index, walkers, beam), k))
+        if beam * _ENTRY_SHARE >= index.size or recall(found, exact) >= min_recall:
+            return found
+        beam *= 2
 
 
 def search_exactly(index: GraphIndex, queries: DataFrame, k: int) -> DataFrame:
-    """What ``search`` would return if it missed nothing, by scoring blocks of queries against whole shards."""
-
-    def scanner(_: pa.Table, vectors: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-        return lambda block: np.broadcast_to(np.arange(len(vectors)), (len(block), len(vectors)))
+    """What ``search`` would return if it missed nothing, by scoring blocks of queries against blocks of nodes."""
+    asked = materialize(usable_vectors(queries))
+    askers = materialize(_distinct(asked).withColumnRenamed("node", "owner"))
+    bands = askers.groupBy("dims").agg(F.expr(f"ceil(count(*) / {_TILE_QUERIES}) AS bands"))
+    layout = lookup_table(bands.join(index.counts, "dims").selectExpr("*", f"ceil(count / {_TILE_NODES}) AS shards"), "48")
+    tile = ["dims", "band", "shard"]
+
+    def in_tiles(rows: DataFrame, name: str, own: str, across: str) -> DataFrame:
+        places = f"pmod(key, {own}s) AS {own}", f"explode(sequence(0, {across}s - 1)) AS {across}"
+        return spread(rows.join(layout, "dims").selectExpr("dims", name, "vector", *places), *tile)
+
+    def scan(band: pa.Table, shard: pa.Table) -> pa.Table:
+        if not len(band) or not len(shard):
+            return pa.schema({"owner": pa.int64(), "node": pa.int64()}).empty_table()
+        shard = shard.sort_by("node")
+        asking, vectors = (matrix_of(side["vector"].combine_chunks()) for side in (band, shard))
+        blocks = np.split(asking, range(_QUERIES_AT_ONCE, len(asking), _QUERIES_AT_ONCE))
+        best = np.vstack([np.argsort(-block @ vectors.T, kind="stable")[:, : k + 1].copy() for block in blocks])
+        return pa.table({"owner": band["owner"].to_numpy().repeat(best.shape[1]), "node": shard["node"].take(best.ravel())})
 
-    return _nearest(index, queries, k, scanner)
+    sides = in_tiles(askers, "owner", "band", "shard"), in_tiles(index.nodes, "node", "shard", "band")
+    finds = sides[0].groupBy(*tile).cogroup(sides[1].groupBy(*tile)).applyInArrow(scan, "owner long, node long")
+    return _ranked(index, asked, askers, finds, k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -105,117 +145,47 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits.selectExpr("coalesce(try_divide(count(hit), count(*)), 1D)").first()[0]
 
 
-def _adjacency(graph: DataFrame, degree: int) -> DataFrame:
-    """Each node's neighbours, followed by the nodes that rank it highest, up to twice the degree in all."""
-    edges = graph.selectExpr(*_SHARD, "node", "posexplode(neighbours) AS (place, other)")
-    both_ways = f"stack(2, node, place, other, other, place + {degree}, node) AS (node, place, other)"
-    adjacent = f"slice(array_distinct(sort_array(collect_list(struct(place, other))).other), 1, {2 * degree})"
-    return edges.selectExpr(*_SHARD, both_ways).groupBy(*_SHARD, "node").agg(F.expr(f"{adjacent} AS adjacent"))
-
-
-def _improved(adjacency: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
-    """One pass: join every node to its neighbours' neighbours, and keep the nearest."""
-    steps = adjacency.selectExpr(*_SHARD, "node", "explode(adjacent) AS via")
-    onward = adjacency.selectExpr(*_SHARD, "node AS via", "adjacent AS beyond")
-    candidates = steps.join(never_broadcast(onward), [*_SHARD, "via"])
-    candidates = candidates.selectExpr("*", f"node DIV {_PART_NODES} AS part")
-    copies = nodes.selectExpr(*_SHARD, "node", "vector", f"explode(sequence(0, (nodes - 1) DIV {_PART_NODES})) AS part")
-
-    def keep_nearest(offered: pa.Table, shard: pa.Table) -> pa.Table:
-        vectors, offered = _matrix(shard.sort_by("node")), offered.sort_by("node")
-        owners, counts = np.unique(offered["node"].to_numpy(), return_counts=True)
-        beyond, vias, bounds = offered["beyond"].combine_chunks(), offered["via"].to_numpy(), bounds_of(counts)
-        reached, reached_bounds = beyond.values.to_numpy(), beyond.offsets.to_numpy()[bounds]
-        kept, replaced, offer = [], [], np.zeros(len(vectors), np.int8)
-        for row, node in enumerate(owners.tolist()):
-            offer[:] = 0
-            offer[reached[reached_bounds[row] : reached_bounds[row + 1]]] = _NEW
-            offer[vias[bounds[row] : bounds[row + 1]]] = _KNOWN
-            others = np.flatnonzero(offer != 0)
-            scores = np.where(others == node, -np.inf, vectors.take(others, axis=0) @ vectors[node])
-            best = np.argpartition(-scores, min(degree, len(scores)) - 1)[:degree]
-            kept.append(others[best[np.argsort(-scores[best], kind="stable")]].astype(np.int32))
-            replaced.append(np.count_nonzero(offer[kept[-1]] == _NEW))
-        keys = offered.select([*_SHARD, "node"]).take(bounds[:-1])
-        return keys.append_column("neighbours", pa.array(kept)).append_column("replaced", pa.array(replaced))
-
-    result = "dims int, shard int, node int, neighbours array<int>, replaced long"
-    return _per_part(candidates, copies, keep_nearest, result)
-
-
-def _per_part(rows: DataFrame, shards: DataFrame, function: Callable, result: str) -> DataFrame:
-    """Apply a function to each part of the rows together with that part's copy of its shard."""
-    keys = [*_SHARD, "part"]
-    left, right = (spread(side.toDF(*side.columns), *keys).groupBy(*keys) for side in (rows, shards))
-    return left.cogroup(right).applyInArrow(function, result)
-
-
-def _nearest(index: GraphIndex, queries: DataFrame, k: int, finder: Finder) -> DataFrame:
-    """Score the nodes that ``finder`` proposes in each shard, and merge the shards' best."""
-    queries = materialize(usable_vectors(queries))
-    blocks = queries.groupBy("dims").agg(F.expr(f"ceil(count(*) / {_BLOCK_QUERIES}) AS blocks"))
-    layout = materialize(blocks.join(index.nodes.select("dims", "shards").distinct(), "dims"))
-    each_shard = ("explode(sequence(0, int(shards) - 1)) AS shard", "pmod(xxhash64(vec_id), blocks) AS part")
-    asking = queries.join(layout, "dims").selectExpr("dims", "vec_id", "vector", *each_shard)
-    copies = index.nodes.drop("shards").join(layout, "dims").selectExpr("*", "explode(sequence(0, blocks - 1)) AS part")
-    columns = pa.schema({"query_id": pa.int64(), "key": pa.int64(), "first_id": pa.int64(), "score": pa.float64()})
-
-    def answer(block: pa.Table, shard: pa.Table) -> pa.Table:
-        if not len(block) or not len(shard):
-            return columns.empty_table()
-        shard = shard.sort_by("node")
-        vectors, first_ids, asked = _matrix(shard), shard["first_id"].to_numpy(), _matrix(block)
-        propose, best, scores = finder(shard, vectors), [], []
-        for some in np.split(asked, range(_QUERIES_AT_ONCE, len(asked), _QUERIES_AT_ONCE)):
-            for query, proposed in zip(some, propose(some)):
-                products = np.einsum("ij,j->i", vectors.take(proposed, axis=0), query)
-                order = np.lexsort((first_ids[proposed], -products))[: k + 1]
-                best.append(proposed[order])
-                scores.append(products[order])
-        found = shard.select(["key", "first_id"]).take(np.concatenate(best))
-        query_ids = block["vec_id"].to_numpy().repeat(len(best[0]))
-        return pa.table([query_ids, *found, np.concatenate(scores)], schema=columns)
-
-    proposals = _per_part(asking, copies, answer, "query_id long, key long, first_id long, score double")
+def _distinct(vectors: DataFrame) -> DataFrame:
+    """Each distinct vector with its ``record``, and the smallest of its ids as ``node``."""
+    firsts = F.expr("min(vec_id) AS node"), F.expr("first(vector) AS vector")
+    return with_records(vectors.groupBy("dims", "key").agg(*firsts))
+
+
+def _gathered(members: DataFrame) -> DataFrame:
+    """Each ``node`` with the distinct ``records`` of its rows, end to end."""
+    records = F.expr("binary(concat_ws('', collect_set(string(record)))) AS records")
+    return members.groupBy("node").agg(F.max("dims").alias("dims"), records)
+
+
+def _walk(index: GraphIndex, walkers: DataFrame, beam: int) -> DataFrame:
+    """The best nodes that each ``owner`` finds. It starts from random ones, and from its own if it is in the graph."""
+    group = F.expr(f"pmod(key, greatest(count DIV {int(beam * _ENTRY_SHARE)}, 1)) AS group")
+    entries, starting = (rows.join(index.counts, "dims").select("*", group) for rows in (index.nodes, walkers))
+    steps = starting.select("owner", "dims", "group").join(entries.select("node", "dims", "group"), ["dims", "group"])
+    steps = steps.selectExpr("owner", "node", "double('-inf') AS floor")
+    records, count = lookup_table(walkers.select("owner", "dims", "record"), "64 + length(record)"), walkers.count()
+    seen = None
+    while True:
+        offers = sightings(steps.join(records, "owner").join(never_broadcast(index.neighbourhoods), "node"))
+        seen, unvisited = merged(offers, seen, count, beam, int(beam * _STEP_SHARE))
+        if unvisited <= count * min(beam, index.size) * _UNVISITED_SHARE:
+            return seen.selectExpr("owner", f"explode(slice(nodes, 1, {int(beam * _EXACT_SHARE)})) AS node")
+        steps = seen.selectExpr("owner", "explode(taken) AS node", "floor")
+
+
+def _ranked(index: GraphIndex, asked: DataFrame, askers: DataFrame, finds: DataFrame, k: int) -> DataFrame:
+    """Score the nodes that each distinct query found, and hand the best on to all ids of the query and of the nodes."""
+    product = "aggregate(zip_with(query, vector, (x, y) -> double(x) * y), 0D, (total, term) -> total + term) AS score"
+    asking = never_broadcast(askers.selectExpr("owner", "key AS query_key", "vector AS query"))
+    scored = finds.join(never_broadcast(index.nodes.select("node", "key", "vector")), "node").join(asking, "owner")
     # One more than k of each is enough, since only the query's own id drops out.
-    nodes = first_rows(proposals, ["query_id"], [F.desc("score"), "first_id"], k + 1).drop("place")
+    best = first_rows(scored.selectExpr("owner", "query_key", "node", "key", product), ["owner"], _by_score("node"), k + 1)
     members = materialize(first_rows(index.members, ["key"], ["vec_id"], k + 1).drop("place"))
-    rows = nodes.join(members, "key").where("vec_id != query_id")
-    ranked = first_rows(rows, ["query_id"], [F.desc("score"), "vec_id"], k)
+    rows = first_rows(best.drop("place").join(members, "key"), ["owner"], _by_score("vec_id"), k + 1).drop("place")
+    answers = materialize(rows).join(asked.selectExpr("key AS query_key", "vec_id AS query_id"), "query_key")
+    ranked = first_rows(answers.where("vec_id != query_id"), ["query_id"], _by_score("vec_id"), k)
     return ranked.selectExpr("query_id", "place AS rank", "vec_id", "score")
 
 
-def _walk(vectors: np.ndarray, adjacent: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
-    """Each query's ``beam`` best nodes, once it has looked around from all of them.
-
-    Nodes are numbered at random, so the first ones serve as entry points.
-    """
-    rows = np.arange(len(queries))[:, None]
-    nodes, scores = np.tile(np.arange(beam), (len(queries), 1)), queries @ vectors[:beam].T
-    is_open, seen = np.ones(nodes.shape, bool), np.zeros((len(queries), len(vectors)), bool)
-    seen[:, :beam] = True
-    steps = min(_STEPS_AT_ONCE, beam)
-    while is_open.any():
-        leaving = np.lexsort((-scores, ~is_open))[:, :steps]
-        is_open[rows, leaving] = False
-        reached = np.sort(adjacent[nodes[rows, leaving]].reshape(len(queries), -1))
-        is_new = ~seen[rows, reached] & (np.diff(reached, prepend=-1) > 0)
-        seen[rows, reached] = True
-        products = np.where(is_new, np.matmul(vectors.take(reached, axis=0), queries[:, :, None])[:, :, 0], -np.inf)
-        nodes, scores, is_open = map(np.hstack, ([nodes, reached], [scores, products], [is_open, is_new]))
-        best = np.argsort(-scores, kind="stable")[:, :beam]
-        nodes, scores, is_open = nodes[rows, best], scores[rows, best], is_open[rows, best]
-    return nodes
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["vector"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(rows), -1)
-
-
-def _padded(lists: pa.ListArray) -> np.ndarray:
-    """Lists of nodes as a matrix, each row filled up with its own number."""
-    bounds = bounds_of(lists.value_lengths().to_numpy())
-    owners = owners_of(bounds)
-    matrix = np.arange(len(lists))[:, None].repeat(np.diff(bounds).max(), axis=1)
-    matrix[owners, np.arange(len(owners)) - bounds[owners]] = lists.flatten().to_numpy()
-    return matrix
+def _by_score(tie_break: str) -> list:
+    return [F.desc("score"), tie_break]

@@ -3,10 +3,11 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from factorloom.concurrency import together
-from factorloom.llm import neighbours
+from factorloom.llm import jobs, neighbours
 from tests.llm.corpora import with_clashes
 
 UNUSABLE = [(90, None), (91, []), (92, [0.0, -0.0]), (93, [None, 1.0]), (94, [math.nan, 1.0]), (95, [math.inf, 1.0])]
@@ -27,17 +28,18 @@ def vectors():
 
 @pytest.fixture(scope="module")
 def results(spark, vectors):
-    def sharded():
+    def large():
         rows = table(spark, enumerate(vectors.tolist()))
-        index, queries = neighbours.build_index(rows, shard_nodes=1300), rows.where("vec_id % 50 = 0")
-        found, exact = neighbours.search(index, queries, 10, beam=40), neighbours.search_exactly(index, queries, 10)
+        index, queries = neighbours.build_index(rows), rows.where("vec_id % 50 = 0")
+        found = neighbours.search(index, queries, 10, beam=40, min_recall=0)
+        exact = neighbours.search_exactly(index, queries, 10)
         return sorted(found.collect()), sorted(exact.collect()), neighbours.recall(found, exact)
 
     def small(rows):
         return sorted(neighbours.search(neighbours.build_index(table(spark, rows)), table(spark, rows), 5).collect())
 
     odd = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 1.0]), (3, [2.0, -1.0]), (4, [1.0]), (None, [1.0, 1.0])]
-    return together(spark, sharded, lambda: small(odd + UNUSABLE), lambda: small([]))
+    return together(spark, large, lambda: small(odd + UNUSABLE), lambda: small([]))
 
 
 def test_the_walk_finds_nearly_all_true_neighbours_with_their_exact_scores(vectors, results):
@@ -57,3 +59,25 @@ def test_the_walk_finds_nearly_all_true_neighbours_with_their_exact_scores(vecto
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(results):
     assert results[1] == [(1, 1, 2, 2), (1, 2, 3, 2), (2, 1, 3, 3), (2, 2, 1, 2), (3, 1, 2, 3), (3, 2, 1, 2)]
     assert results[2] == []
+
+
+def test_the_beam_widens_until_queries_from_outside_find_their_own_tight_cluster(spark, monkeypatch):
+    chance, beams, walk = np.random.default_rng(1), [], neighbours._walk
+    centres = chance.normal(size=(30, 12))
+    stored, asked = (centres.repeat(n, axis=0) + chance.normal(0, 0.003, (30 * n, 12)) for n in (20, 1))
+    monkeypatch.setattr(neighbours, "_walk", lambda *given: beams.append(given[-1]) or walk(*given))
+    index = neighbours.build_index(table(spark, enumerate(stored.tolist())), degree=8, max_passes=2)
+    found = neighbours.search(index, table(spark, enumerate(asked.tolist(), 1000)), 10, beam=88, min_recall=1)
+    wanted = np.argsort(-asked @ stored.T)[:, :10]
+    assert [row.vec_id for row in sorted(found.collect())] == wanted.ravel().tolist() and beams[:2] == [88, 176]
+    step = spark.range(9).toDF("node").join(index.neighbourhoods.hint("merge"), "node")
+    assert step._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_the_job_finds_twenty_neighbours_of_every_twentieth_sample_row(spark, medium_market):
+    stored = pd.read_parquet(f"{medium_market}/embeddings.parquet")
+    ids, matrix = stored.vec_id.to_numpy(), np.stack(stored.embedding).astype(float)
+    ranked = {query: ids[np.argsort(-matrix @ vector)] for query, vector in zip(ids, matrix) if query % 20 == 0}
+    wanted = {(query, other) for query, others in ranked.items() for other in others[others != query][:20]}
+    found = jobs.nearest_neighbours(spark, medium_market).select("query_id", "vec_id").collect()
+    assert len(found) == len(wanted) and len(wanted & set(found)) >= 0.99 * len(wanted)
