@@ -2,7 +2,8 @@
 
 Words are separated by ASCII white space, and A to Z count as small letters. A text with fewer words than a
 shingle has is one shingle. A null text or one without words has none and is linked with nothing, not even
-with its like. Texts and shingles are compared by 64-bit hashes.
+with its like. A very long text is taken whole, and an empty table gives no rows. Texts and shingles are compared
+by 64-bit hashes.
 
 Links are found by T-occurrence search (see ``divide_skip``). The steps before it lose no link, and only
 decide which sets meet in which task:

@@ -31,6 +31,7 @@ def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int
 
     Only a document longer than ``capacity`` is cut, and only its first piece may be short. A null or empty
     text is one piece, the end id. Rows with null or repeated ids count like any other; other columns are ignored.
+    An empty table has no pieces, and ``pack`` makes no sequence of those.
     """
     encoder = vocabulary.encoder(documents.sparkSession)
 

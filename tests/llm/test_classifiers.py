@@ -2,6 +2,8 @@
 
 import math
 import random
+from collections import defaultdict
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +58,38 @@ def test_a_mixture_has_just_its_languages_in_their_proportions(spark, languages)
     assert sorted(row.doc_id for row in language.keep_known_languages(table, languages).collect()) == [0, 1, 2, 3, 5]
 
 
+def mixture_by_hand(model, text):
+    """The best of all sets of components, each fitted by plain expectation-maximisation."""
+    buckets, _ = language._ngram_buckets([text])
+    n_spans = max(len(buckets) // 32, 1)
+    table = np.vstack([model.log_probabilities, np.full(2**17, -17 * math.log(2))])
+    edges = pairwise(span * len(buckets) // n_spans for span in range(n_spans + 1))
+    spans = np.array([table[:, buckets[first:last]].sum(axis=1) for first, last in edges])
+    fits = []
+    for chosen in (list(some) for size in range(len(table)) for some in combinations(range(len(table)), size + 1)):
+        peaks, shares = spans[:, chosen].max(axis=1), np.full(len(chosen), 1 / len(chosen))
+        likelihoods = np.exp(spans[:, chosen] - peaks[:, None])
+        for _ in range(100):
+            shares = np.mean([row * shares / (row @ shares) for row in likelihoods], axis=0)
+        merit = (peaks + np.log(likelihoods @ shares)).sum() - len(chosen) * math.log(len(buckets)) / 2
+        fits.append((merit, {name: shares[chosen.index(n)] for n, name in enumerate(model.languages) if n in chosen}))
+    return max(fits, key=lambda fit: fit[0])[1]
+
+
+def test_mixtures_equal_the_best_of_all_language_sets(spark, languages):
+    chance = random.Random(0)
+    parts = ([prose(n, chance.choice([3, 20, 70]), name) for name in chance.choices([*SYLLABLES], k=3)] for n in range(15))
+    texts = [" ".join(part) + " αβγδ εζηθ" * chance.choice([0, 20]) for part in parts]
+    found = language.with_languages(documents(spark, enumerate(texts)), languages).orderBy("doc_id").collect()
+    wanted = [pytest.approx(mixture_by_hand(languages, text), abs=0.005) for text in texts]
+    assert [dict(row.mixture) for row in found] == wanted
+
+
+def test_of_two_equal_languages_the_first_name_wins(spark):
+    table = documents(spark, [(1, prose(1, 50), "zz"), (2, prose(1, 50), "mm")], ", lang string")
+    assert [row.lang_pred for row in language.with_languages(table, language.fit(table)).collect()] == ["mm", "mm"]
+
+
 def test_texts_without_letters_have_no_language(spark, languages):
     rows = [*odd_rows(), (1, "12 + 3 = ½ 😀"), (2, "k")]
     found = language.with_languages(documents(spark, rows), languages).collect()
@@ -162,6 +196,27 @@ def test_one_update_follows_the_regularised_leader():
     assert rule.weights(z, n).tolist() == pytest.approx([0.4 / 4, 0, 0])
 
 
+def test_quality_scores_equal_those_of_a_plain_online_learner(spark):
+    texts = [junk(prose(n, 30), n) if n % 2 else prose(n, 30) for n in range(30)]
+    table, labels = documents(spark, enumerate(texts)), spark.createDataFrame([(n, 1 - n % 2, 0) for n in range(20)], LABELS)
+    z, squares, rule = defaultdict(float), defaultdict(float), quality.Ftrl()
+
+    def predict(text):
+        features = dict(zip(*(part.tolist() for part in quality.sparse_features([text])[:2])))
+        shrunk = {i: math.copysign(max(abs(z[i]) - rule.l1, 0), -z[i]) for i in features}
+        weights = {i: shrunk[i] / ((rule.beta + math.sqrt(squares[i])) / rule.alpha + rule.l2) for i in features}
+        return features, weights, 1 / (1 + math.exp(-sum(weights[i] * x for i, x in features.items())))
+
+    for example in labelled_sample(table, labels, "quality", 100, 10**6).orderBy("lot").collect() * 2:
+        features, weights, score = predict(example.text)
+        for i, x in features.items():
+            gradient = (score - example.label) * x
+            z[i] += gradient - (math.sqrt(squares[i] + gradient**2) - math.sqrt(squares[i])) / rule.alpha * weights[i]
+            squares[i] += gradient**2
+    found = quality.with_quality(table, quality.fit(table, labels, epochs=2)).orderBy("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx([predict(text)[2] for text in texts])
+
+
 def test_features_do_not_depend_on_the_neighbouring_texts():
     buckets, values, bounds = quality.sparse_features(["a b", "", "b b, c", "c"])
     alone = quality.sparse_features(["b b, c"])

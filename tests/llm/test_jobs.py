@@ -1,6 +1,9 @@
 """The jobs on the sample corpus, and the pipeline on a corpus with planted cases. Its insults are made up."""
 
+import re
 import zlib
+from functools import partial
+from itertools import accumulate
 
 import duckdb
 import numpy as np
@@ -34,6 +37,7 @@ def write_corpus(folder, rows, toxic, items):
 @pytest.fixture(scope="module")
 def results(spark, medium_market):
     runs = (jobs.language_mixtures, jobs.toxicity_scores, jobs.quality_scores, jobs.near_duplicate_components)
+    runs += (jobs.stored_tokens, jobs.packed_pieces, jobs.benchmark_contamination, jobs.formatted_threads)
     return dict(zip(runs, together(spark, *(lambda job=job: job(spark, medium_market).toPandas() for job in runs))))
 
 
@@ -60,6 +64,47 @@ def test_near_duplicates_match_their_sql(medium_market, results):
     assert sorted(results[jobs.near_duplicate_components].itertuples(index=False)) == sorted(wanted)
 
 
+def test_stored_and_packed_tokens_are_those_of_the_plain_tokenizer(medium_market, results):
+    stored = pd.read_parquet(f"{medium_market}/documents.parquet").sort_values("doc_id")
+    ids = dict(zip(stored.doc_id, (np.array(tokens, "<u4") for tokens in plain_ids(stored.text))))
+    sizes = list(map(len, ids.values()))
+    wanted = zip(ids, accumulate(sizes, initial=0), sizes, map(zlib.crc32, ids.values()))
+    assert sorted(results[jobs.stored_tokens].itertuples(index=False)) == list(wanted)
+
+    pieces = results[jobs.packed_pieces]
+    assert all(zlib.crc32(ids[row.doc_id][row.start :][: row.length]) == row.ids_crc32 for row in pieces.itertuples())
+    assert list(pieces.groupby("doc_id").length.sum()) == sizes and set(pieces.length[pieces.piece > 0]) == {2048}
+    assert pieces.groupby("sequence_id").length.sum().max() == 2048
+
+
+def test_contaminated_documents_are_those_that_share_long_runs_with_an_item(medium_market, results):
+    def runs_of(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        return set(zip(*(words[shift:] for shift in range(7))))
+
+    known = set().union(*map(runs_of, pd.read_parquet(f"{medium_market}/benchmark.parquet").text))
+    stored, found = pd.read_parquet(f"{medium_market}/documents.parquet"), results[jobs.benchmark_contamination]
+    wanted = {doc_id: bool(runs_of(text) & known) for doc_id, text in zip(stored.doc_id, stored.text)}
+    assert dict(zip(found.doc_id, found.contaminated)) == wanted and any(wanted.values())
+
+
+def test_conversations_without_quotes_are_rendered_turn_by_turn(medium_market, results):
+    turns = pd.read_parquet(f"{medium_market}/conversations.parquet").sort_values("turn")
+    wanted = ("<|" + turns.role + "|>\n" + turns.text + "<|end|>\n").groupby(turns.conv_id).agg("".join)
+    found = results[jobs.formatted_threads]
+    assert sorted(zip(found.conv_id, found.text)) == list(wanted.items())
+
+
+def test_every_stage_has_a_defined_result_for_odd_rows_on_its_own(spark, tmp_path):
+    corpus = write_corpus(tmp_path, odd_rows(), [], [prose("item", 20)])
+    docs = jobs.read_table(spark, corpus, "documents")
+    *filtered, packed = together(spark, *(partial(stage, spark, docs, corpus) for _, stage in corpus_pipeline.STAGES))
+    wanted = [[row for row in odd_rows() if (row[1] or "").strip()], odd_rows(), set(odd_rows()), odd_rows()]
+    assert [unordered(row[:2] for row in kept.collect()) for kept in filtered] == list(map(unordered, wanted))
+    assert all(kept.columns == docs.columns for kept in filtered)
+    assert packed.where("piece = 0").count() == len(odd_rows())
+
+
 def test_the_pipeline_packs_just_the_clean_documents(spark, tmp_path_factory):
     item = prose("item", 20)
     clean = [(n, prose(n, 120)) for n in range(120)]

@@ -1,7 +1,7 @@
 """Tokenizing, token files and packing, against the plain tokenizer and cases worked out by hand."""
 
 import zlib
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +91,27 @@ def test_sequences_have_no_gaps_and_at_most_one_is_half_empty(lengths):
     assert sum(used <= 15 for used in filled.values()) <= 1
 
 
+@settings(max_examples=200)
+@given(st.lists(st.integers(1, 30), max_size=40))
+def test_packing_equals_trying_every_pair_of_unpacked_pieces(lengths):
+    unpacked, wanted = list(lengths), []
+    while unpacked:
+        content = []
+        for length in sorted(unpacked, reverse=True):
+            if sum(content) + length <= 30:
+                content.append(length)
+                unpacked.remove(length)
+        pairs = [(a + b, a, b) for a, b in combinations(sorted(unpacked), 2) if 0 < a + b - content[-1] <= 30 - sum(content)]
+        if pairs and len(content) > 1:
+            unpacked.append(content.pop())
+            for length in max(pairs)[:0:-1]:
+                content.append(length)
+                unpacked.remove(length)
+        wanted.append(content)
+    placed = sorted(zip(*packing.best_two_fit(np.array(lengths, int), 30), lengths))
+    assert [[length for sequence, _, length in placed if sequence == n] for n in range(len(wanted))] == wanted
+
+
 def test_packed_sequences_hold_every_token_and_little_air(spark):
     rows = [(number, prose(number, 3 + number * 7 % 150)) for number in range(600)] + odd_rows()
     pieces = packing.cut_into_pieces(documents(spark, rows), Vocabulary.load(), capacity=256)
