@@ -46,6 +46,19 @@ def test_no_pair_within_an_industry_is_missed(either_spark):
     assert found == pytest.approx(true_pairs(table, 0.7), rel=1e-12)
 
 
+def test_bundles_meet_through_a_shared_folder_that_only_spark_can_open(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(correlation, "_BUNDLE_BLOCKS", 2)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.bundles.link./shared", tmp_path.as_uri())
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", "viewfs://bundles/shared")
+    session.conf.set("spark.factorloom.maxGroupRows", "4")
+    table = return_table(stocks=30, themes=3, seed=2)
+    profiles = session.createDataFrame([(code, "steel") for code in table], "ts_code string, industry string")
+    found = found_pairs(correlation.pairs_within_industries(as_series(session, table), profiles))
+    assert found == pytest.approx(true_pairs(table, 0.7), rel=1e-12) and any(tmp_path.iterdir())
+
+
 def test_hashing_finds_nearly_all_pairs_and_only_true_ones(spark):
     table = return_table(stocks=600, themes=150, seed=1)
     wanted = true_pairs(table, 0.8)

@@ -3,9 +3,12 @@
 import math
 from datetime import date, datetime, timedelta
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from factorloom.concurrency import together
+from factorloom.models import overfitting
 from factorloom.operators import diagnostics, performance
 from factorloom.plans import catalog, stages
 from factorloom.schemas import STAGE_TABLES
@@ -41,6 +44,14 @@ def rows_of(spark, job, market, *columns, **parameters):
     return tuples(result, *(columns or result.columns))
 
 
+def landed(*files):
+    """Files given as a feed, a code, the days by which they came after the stored fetches, and their lines."""
+    return [
+        dict(file_id=number, feed=feed, file_name=code, fetched_at=FETCHED + timedelta(later), body="\n".join(lines))
+        for number, (feed, code, later, *lines) in enumerate(files)
+    ]
+
+
 def curve(spark, first_day, navs, closes):
     rows = [(1, day(first_day + n), float(nav), float(close)) for n, (nav, close) in enumerate(zip(navs, closes))]
     return spark.createDataFrame(rows, "portfolio_id long, trade_date date, nav double, benchmark_close double")
@@ -140,6 +151,78 @@ def test_the_last_line_of_a_repeated_key_counts_when_a_stage_starts_alone(spark,
     assert values(output.read("value_curve"), "nav", "trade_date") == pytest.approx([1e7, 1e7, 1.05e7, 1.1e7, 1.15e7])
 
 
+def test_a_restated_ratio_revises_a_pick_and_a_new_day_needs_no_warm_up(spark, tmp_path):
+    files = landed(
+        ("valuation", "second", 1, "trade_date,pe_ttm,pb", f"{day(12)},10,2", f"{day(13)},20,2"),
+        ("valuation", "second", -1, "trade_date,pe_ttm,pb", f"{day(11)},10,2"),
+        ("bars", "second", 1, "日期,股票代码,收盘,成交量", f"{day(13)},second,10,1"),
+        ("bars", "favour", 1, "<html>busy</html>"),
+    )
+    market = market_of(tmp_path, {"favour": [10.0] * 12, "second": [10.0] * 12}, provider_files=files)
+    assert rows_of(spark, "roll_strategy_forward", market, top_n=1, step_days=1) == [
+        (day(11), "favour", "kept", 0, 1),
+        (day(12), "favour", "removed", None, None),
+        (day(12), "second", "added", pytest.approx(math.sqrt(0.5)), 1),
+        (day(13), "second", "added", 0, 1),
+    ]
+
+
+def test_extra_fields_are_those_of_the_winning_lines_as_they_stand(spark, tmp_path):
+    files = landed(
+        ("bars", "1", 0, "日期,股票代码,收盘,成交量,old,note", f"{day(2)},1,9,5,lost,lost"),
+        ("bars", "1", 1, "日期,股票代码,收盘,成交量,ts_code,note,blank,note", f"{day(2)},1,10,5,1, 007,,second"),
+        ("valuation", "1", 0, "trade_date,pe,pe_ttm,pb,note", f"{day(2)},1e1,20,2,ratio"),
+    )
+    members = [dict(index_code="000300", snapshot_date=day(1), list_pos=1, code="1")]
+    market = write_market(tmp_path, provider_files=files, index_constituents=members)
+    (row,) = JOBS["carry_extra_columns"](spark, market).collect()
+    assert (row.close, row.bar_extras, row.ratio_extras) == (10, {"note": " 007"}, {"pe": "1e1", "note": "ratio"})
+
+
+def test_risk_decomposition_equals_a_model_fitted_with_numpy(spark, tmp_path):
+    moves = np.random.default_rng(0).normal(0, 0.02, (41, 8))
+    closes = pd.DataFrame(10 * np.exp(moves.cumsum(axis=0)), range(1, 42), [f"stock{n}" for n in range(8)])
+    earnings, returns = pd.Series(range(10, 18), closes.columns, float), closes.pct_change()
+    factors = (0 * closes + 1 / earnings, np.log(closes / closes.shift(10)), -returns.rolling(10).std())
+    scores = [table.sub(table.mean(axis=1), axis=0).div(table.std(axis=1), axis=0) for table in factors]
+    design = {n: np.column_stack([np.ones(8), *(table.loc[n] for table in scores)]) for n in range(11, 42)}
+    fits = {n: np.linalg.lstsq(design[n - 1], returns.loc[n])[0] for n in range(12, 42)}
+    weights = np.array([0.5, -0.2, 0.3, 0, 0, 0, 0, 0])
+    common = np.var([weights @ design[41] @ fit for fit in fits.values()], ddof=1)
+    own = weights**2 @ np.mean([(returns.loc[n] - design[n - 1] @ fit) ** 2 for n, fit in fits.items()], axis=0)
+
+    ratios = [fetch(code, n, pe_ttm=pe, pb=2.0) for code, pe in earnings.items() for n in closes.index]
+    targets = [(1, code, 41, weight) for code, weight in [*zip(closes, weights[:3]), ("absent", -0.1)]]
+    market = market_of(tmp_path, closes.to_dict("list"), targets, valuation=ratios)
+    (found,) = rows_of(spark, "basket_risk_decomposition", market)
+    assert found[2:] == pytest.approx((30, common, own, 0.1, math.sqrt(252 * (common + own))))
+
+
+def test_an_overweight_industry_and_a_good_pick_in_it_are_told_apart(spark, tmp_path):
+    """Steel and banks are half the market each, and move by 10% and -10%, so the market stands still."""
+    closes = {"steel1": [10, 10, 12], "steel2": [10, 10, 10], "banker": [20, 20, 18], "nobody": [10, 10, 15]}
+    bars = [fetch(code, n, close=c, volume=1, turnover=1) for code in closes for n, c in enumerate(closes[code], 1)]
+    profiles = [dict(ts_code=code, industry=name) for code, name in zip(closes, ["steel", "steel", "banks"])]
+    targets = [(1, "steel1", 1, 0.8), (1, "nobody", 1, 0.1)]
+    market = market_of(tmp_path, closes, targets, stock_daily=bars, stock_profile=profiles)
+    wanted = [(1, None, 0.1, 0, 0.05), (1, "banks", -0.5, 0.05, 0), (1, "steel", 0.3, 0.03, 0.08)]
+    assert rows_of(spark, "allocation_selection_effects", market) == list(map(pytest.approx, wanted))
+
+
+def test_a_winner_that_comes_last_on_the_other_half_is_overfit(spark):
+    histories = {1: (0.03, -0.01), 2: (0.01, 0.02), 3: (0.0, 0.02 + 1e-13), 4: (0.5, None)}
+    rows = [(owner, day(n), excess) for owner, history in histories.items() for n, excess in enumerate(history)]
+    returns = spark.createDataFrame(rows, "portfolio_id long, trade_date date, excess_return double")
+    found = sorted(overfitting.cross_validate(returns, blocks=2, min_returns=1).collect())
+    assert found == [(1, 3, 1, 0.03, -0.01, 3, True), (2, 3, 2, 0.02, 0.01, 2, False)]
+
+
+def test_fan_out_counts_the_pairs_and_the_lost_dates(spark, tmp_path):
+    bars, ratios = ([fetch("1", n) for n in days] for days in ([1, 2, 2, 3, 3, 3, 4], [2, 2, 2, 3, 3, 4, 5, 6]))
+    market = write_market(tmp_path, stock_daily=[*bars, fetch("2", 1)], valuation=ratios)
+    assert rows_of(spark, "join_fan_out", market) == [("000001", 3, 1, 2, 13, 6, day(2)), ("000002", 0, 1, 0, 0, 0, None)]
+
+
 def test_drawdowns_months_and_risk_figures(spark):
     falls = curve(spark, 1, [100, 90, 80, 100, 98, 120, 90], [1] * 7)
     found = tuples(performance.drawdown_episodes(falls), "peak_date", "trough_date", "recovery_date", "depth")
