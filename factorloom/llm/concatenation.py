@@ -92,7 +92,7 @@ def window_pieces(places: np.ndarray, sizes: np.ndarray, window: int) -> tuple[n
 def _tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every document's ``ids``, with its ``partition`` and the number of ids ``before`` it there.
 
-    These are written in one file by one attempt of a task, so they agree even if a retry gets its rows in another order.
+    One attempt of a task writes all of these, so they agree even if a retry gets its rows in another order.
     """
     encoder = vocabulary.encoder(documents.sparkSession)
 

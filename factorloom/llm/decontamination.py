@@ -121,7 +121,7 @@ def closest_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int
 
 
 def _patterns(items: DataFrame, error_percent: int) -> DataFrame:
-    """Each distinct item that has words: a key ``item``, its ``item_id``, its hashed ``words`` and its edit ``budget``."""
+    """Each distinct item that has words: a key ``item``, ``item_id``, its hashed ``words`` and its edit ``budget``."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in record_portions(batches):

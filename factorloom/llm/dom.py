@@ -63,7 +63,7 @@ class Branch:
 
 @dataclass(slots=True)
 class Block:
-    """A run of text with single spaces, the branch that holds it, whether most of it is links, and its heading level."""
+    """A run of text with single spaces, its branch, whether most of it is links, and its heading level."""
 
     branch: int
     text: str

@@ -24,7 +24,7 @@ _TAKEN_PER_MERGE = 2**13
 
 
 def with_records(nodes: DataFrame) -> DataFrame:
-    """Add the ``record`` of each ``node`` and its ``vector``, which is scaled so that its largest entry fills a byte."""
+    """Add the ``record`` of each ``node`` and its ``vector``, scaled so that its largest entry fills a byte."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for layout, batch in _by_dims(batches):
@@ -50,7 +50,7 @@ def introductions(neighbourhoods: DataFrame, each: int, limit: int) -> DataFrame
 
 
 def sightings(steps: DataFrame) -> DataFrame:
-    """Offer each step's ``owner`` the members of the neighbourhood that score above its ``floor`` with its ``record``."""
+    """Offer each step's ``owner`` the members of the neighbourhood that reach its ``floor`` with its ``record``."""
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for layout, alike in _by_dims(batches):
@@ -68,7 +68,7 @@ def sightings(steps: DataFrame) -> DataFrame:
 def merged(offers: DataFrame, earlier: DataFrame | None, owners: int, limit: int, take: int) -> tuple[DataFrame, int]:
     """Each owner's ``limit`` best ``nodes`` among the offers and its ``earlier`` list, and how many were ``taken``.
 
-    ``taken`` are the best ``take`` of them that were never taken before. ``floor`` is the score that it takes to get in.
+    ``taken`` are the best ``take`` of them that were never taken before. ``floor`` is the score needed to get in.
     """
 
     def merge(group: pa.Table) -> pa.Table:

@@ -118,8 +118,8 @@ def search_exactly(index: GraphIndex, queries: DataFrame, k: int) -> DataFrame:
     asked = materialize(usable_vectors(queries))
     askers = materialize(_distinct(asked).withColumnRenamed("node", "owner"))
     bands = askers.groupBy("dims").agg(F.expr(f"ceil(count(*) / {_TILE_QUERIES}) AS bands"))
-    layout = lookup_table(bands.join(index.counts, "dims").selectExpr("*", f"ceil(count / {_TILE_NODES}) AS shards"), "48")
-    tile = ["dims", "band", "shard"]
+    shards = index.counts.selectExpr("dims", f"ceil(count / {_TILE_NODES}) AS shards")
+    layout, tile = lookup_table(bands.join(shards, "dims"), "48"), ["dims", "band", "shard"]
 
     def in_tiles(rows: DataFrame, name: str, own: str, across: str) -> DataFrame:
         places = f"pmod(key, {own}s) AS {own}", f"explode(sequence(0, {across}s - 1)) AS {across}"
@@ -132,7 +132,8 @@ def search_exactly(index: GraphIndex, queries: DataFrame, k: int) -> DataFrame:
         asking, vectors = (matrix_of(side["vector"].combine_chunks()) for side in (band, shard))
         blocks = np.split(asking, range(_QUERIES_AT_ONCE, len(asking), _QUERIES_AT_ONCE))
         best = np.vstack([np.argsort(-block @ vectors.T, kind="stable")[:, : k + 1].copy() for block in blocks])
-        return pa.table({"owner": band["owner"].to_numpy().repeat(best.shape[1]), "node": shard["node"].take(best.ravel())})
+        owners = band["owner"].to_numpy().repeat(best.shape[1])
+        return pa.table({"owner": owners, "node": shard["node"].take(best.ravel())})
 
     sides = in_tiles(askers, "owner", "band", "shard"), in_tiles(index.nodes, "node", "shard", "band")
     finds = sides[0].groupBy(*tile).cogroup(sides[1].groupBy(*tile)).applyInArrow(scan, "owner long, node long")
@@ -178,8 +179,9 @@ def _ranked(index: GraphIndex, asked: DataFrame, askers: DataFrame, finds: DataF
     product = "aggregate(zip_with(query, vector, (x, y) -> double(x) * y), 0D, (total, term) -> total + term) AS score"
     asking = never_broadcast(askers.selectExpr("owner", "key AS query_key", "vector AS query"))
     scored = finds.join(never_broadcast(index.nodes.select("node", "key", "vector")), "node").join(asking, "owner")
+    scored = scored.selectExpr("owner", "query_key", "node", "key", product)
     # One more than k of each is enough, since only the query's own id drops out.
-    best = first_rows(scored.selectExpr("owner", "query_key", "node", "key", product), ["owner"], _by_score("node"), k + 1)
+    best = first_rows(scored, ["owner"], _by_score("node"), k + 1)
     members = materialize(first_rows(index.members, ["key"], ["vec_id"], k + 1).drop("place"))
     rows = first_rows(best.drop("place").join(members, "key"), ["owner"], _by_score("vec_id"), k + 1).drop("place")
     answers = materialize(rows).join(asked.selectExpr("key AS query_key", "vec_id AS query_id"), "query_key")

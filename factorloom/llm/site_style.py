@@ -9,9 +9,9 @@ The tree is a table with a row per node, so no task ever holds a whole host. A n
 Both are 0 for what a template repeats and near 1 for what each page has of its own. Every page then loses
 the branches that matter much less than its main one, with blocks of links counting for nothing.
 
-Markup serves as a prior. A name that is usual for boilerplate, such as ``share`` or ``notice``, counts like some repeated
-text, which the branch's own text can outweigh. Entropy cannot tell changing adverts, reader comments or sidebars from
-an article, so branches that are declared to be such count for nothing, unless it is they that hold the article.
+Markup serves as a prior. A name that is usual for boilerplate, such as ``share`` or ``notice``, counts like some
+repeated text, which the branch's own text can outweigh. Entropy cannot tell changing adverts, reader comments or
+sidebars from an article, so branches that are declared to be such count for nothing, unless they hold the article.
 """
 
 import math

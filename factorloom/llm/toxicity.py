@@ -278,7 +278,7 @@ def _flags(savings: np.ndarray, min_saving: int) -> np.ndarray:
 
 
 def _features(flags: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For documents with these ``counts`` of windows: 1, and the roots of the worst stretch's flags and their density."""
+    """For documents with these ``counts`` of windows: 1, and the roots of the worst stretch's flags and density."""
     flagged = np.arange(len(flags)).repeat(flags)
     documents = np.searchsorted(bounds_of(counts), flagged, "right") - 1
     places, most = flagged + documents * STRETCH_WINDOWS, np.zeros(len(counts))

@@ -78,7 +78,8 @@ def mixture_by_hand(model, text):
 
 def test_mixtures_equal_the_best_of_all_language_sets(spark, languages):
     chance = random.Random(0)
-    parts = ([prose(n, chance.choice([3, 20, 70]), name) for name in chance.choices([*SYLLABLES], k=3)] for n in range(15))
+    mixes = (chance.choices([*SYLLABLES], k=3) for _ in range(15))
+    parts = ([prose(n, chance.choice([3, 20, 70]), name) for name in mix] for n, mix in enumerate(mixes))
     texts = [" ".join(part) + " αβγδ εζηθ" * chance.choice([0, 20]) for part in parts]
     found = language.with_languages(documents(spark, enumerate(texts)), languages).orderBy("doc_id").collect()
     wanted = [pytest.approx(mixture_by_hand(languages, text), abs=0.005) for text in texts]
@@ -198,7 +199,8 @@ def test_one_update_follows_the_regularised_leader():
 
 def test_quality_scores_equal_those_of_a_plain_online_learner(spark):
     texts = [junk(prose(n, 30), n) if n % 2 else prose(n, 30) for n in range(30)]
-    table, labels = documents(spark, enumerate(texts)), spark.createDataFrame([(n, 1 - n % 2, 0) for n in range(20)], LABELS)
+    table = documents(spark, enumerate(texts))
+    labels = spark.createDataFrame([(n, 1 - n % 2, 0) for n in range(20)], LABELS)
     z, squares, rule = defaultdict(float), defaultdict(float), quality.Ftrl()
 
     def predict(text):

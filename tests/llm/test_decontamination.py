@@ -117,7 +117,8 @@ def test_items_that_are_nearly_alike_are_all_found_when_their_pieces_are_split_o
     items = cramped_spark.createDataFrame([*((n, f"{stem} w{n}") for n in range(30)), (30, long)], ITEMS)
     texts = [(n, f"{prose(n, 5)} {stem} w{n}") for n in range(5)] + [(5, edited(long, 0, 500)), (6, stem[:70])]
     found = decontamination.find_leaks(documents(cramped_spark, texts), items).select("doc_id", "item_id", "edits")
-    assert sorted(found.collect()) == [(n, item, int(n != item)) for n in range(5) for item in range(30)] + [(5, 30, 500)]
+    wanted = [(n, item, int(n != item)) for n in range(5) for item in range(30)]
+    assert sorted(found.collect()) == [*wanted, (5, 30, 500)]
 
 
 @settings(max_examples=60)

@@ -101,7 +101,8 @@ def test_packing_equals_trying_every_pair_of_unpacked_pieces(lengths):
             if sum(content) + length <= 30:
                 content.append(length)
                 unpacked.remove(length)
-        pairs = [(a + b, a, b) for a, b in combinations(sorted(unpacked), 2) if 0 < a + b - content[-1] <= 30 - sum(content)]
+        room = 30 - sum(content)
+        pairs = [(a + b, a, b) for a, b in combinations(sorted(unpacked), 2) if 0 < a + b - content[-1] <= room]
         if pairs and len(content) > 1:
             unpacked.append(content.pop())
             for length in max(pairs)[:0:-1]:

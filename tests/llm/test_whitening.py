@@ -50,7 +50,8 @@ def test_the_job_equals_numpy_on_the_sample(spark, medium_market):
 
 def test_odd_rows_far_from_zero_have_an_exact_scatter(spark):
     """Squares of these entries have 80 bits, so sums of doubles would leave nothing of the variance."""
-    vectors = [[2.0**30 + n % 7 / 1024, -(n % 5) / 3, n % 2] for n in range(200)] + [[2.0**30], [2.0**30, 1.0, 0.0, 4.0]]
+    vectors = [[2.0**30 + n % 7 / 1024, -(n % 5) / 3, n % 2] for n in range(200)]
+    vectors += [[2.0**30], [2.0**30, 1.0, 0.0, 4.0]]
     rows = [(None if n % 50 == 0 else n // 2, list(map(float, vector))) for n, vector in enumerate(vectors)]
     given_rows = table(spark, rows + UNUSABLE)
     x, n = quantised(vectors), len(vectors)
