@@ -73,7 +73,7 @@ def cross_validate(returns: DataFrame, blocks: int = 16, min_returns: int = 20)
 
 def _block_totals(returns: DataFrame, blocks: int) -> DataFrame:
     """Each portfolio's ``sums`` and ``counts`` of returns, as arrays with an entry per block of dates."""
-    known = materialize(returns.select("portfolio_id", "trade_date", "excess_return").where("excess_return IS NOT NULL"))
+    known = materialize(returns.select("portfolio_id", "trade_date", "excess_return").dropna())
     dates = returns.sparkSession.range(1, numPartitions=1).select(all_dates(known).alias("dates"))
     placed = dates.selectExpr("size(dates) AS n", "posexplode(dates) AS (place, trade_date)")
     dated = join_per_date(known, placed.selectExpr("trade_date", f"{blocks} * place DIV n AS block"))

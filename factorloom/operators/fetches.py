@@ -153,7 +153,7 @@ def join_fetches(bars: DataFrame, ratios: DataFrame) -> DataFrame:
 
 
 def join_fan_out(bars: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Per stock, how many rows ``join_fetches`` would make and how many dates it would lose, found by counting alone."""
+    """Per stock, how many rows ``join_fetches`` would make and how many dates it would lose, from counts alone."""
     dates = key_sizes(bars, ratios, PANEL_KEY).selectExpr("*", "left_rows * right_rows AS pairs")
     stocks = dates.groupBy("ts_code").agg(
         F.expr("count_if(pairs > 0) AS paired_dates"),

@@ -1,7 +1,7 @@
 """Where the provider's answers land: in a table with a row per file, or in a folder of downloads.
 
-Both give rows with ``file_id``, ``feed``, ``file_name``, ``fetched_at`` and a ``stamp`` that changes whenever the stored
-bytes may have. Their content is in one of the two forms that ``provider_files`` parses.
+Both give rows with ``file_id``, ``feed``, ``file_name``, ``fetched_at`` and a ``stamp`` that changes whenever the
+stored bytes may have. Their content is in one of the two forms that ``provider_files`` parses.
 """
 
 from collections.abc import Callable

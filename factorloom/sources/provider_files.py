@@ -63,7 +63,7 @@ def parse_feeds(files: DataFrame, feeds: Sequence[str], extras: Mapping[str, Seq
     if named := {feed: headers for feed, headers in (extras or {}).items() if headers}:
         wanted = F.coalesce(*(F.when(F.col("feed") == feed, F.lit(list(headers))) for feed, headers in named.items()))
         chunks = chunks.withColumn("extras_at", F.transform(wanted, _place_in_header))
-        fields["extras"] = F.expr("transform(extras_at, place -> IF(get(fields, place) = '', NULL, get(fields, place)))")
+        fields["extras"] = F.expr("transform(extras_at, n -> IF(get(fields, n) = '', NULL, get(fields, n)))")
     lines = _split_lines(chunks.withColumn("requested", code_of_file("file_name")))
     texts = lines.where("line_no = 1 OR size(fields) = width").withColumns(fields)
     # Spark would copy the parsing of the date into every filter on it; it leaves the result of a generator alone.
@@ -124,7 +124,8 @@ def _chunks(files: DataFrame) -> DataFrame:
     """Files in the form of chunks, dealt over all tasks, so that no task parses a large file alone."""
     if "body" not in files.columns:
         return files
-    whole = _with_header(files).selectExpr("* EXCEPT (body)", rf"split(coalesce({stripped('body')}, ''), '\n') AS whole")
+    lines = rf"split(coalesce({stripped('body')}, ''), '\n')"
+    whole = _with_header(files).selectExpr("* EXCEPT (body)", f"{lines} AS whole")
     starts = f"sequence(1, size(whole), {LINES_PER_CHUNK})"
     pieces = f"transform({starts}, n -> struct(n AS first_line, slice(whole, n, {LINES_PER_CHUNK}) AS lines))"
     return spread(whole.selectExpr("* EXCEPT (whole)", f"inline_outer({pieces})"), "file_id", "first_line")
@@ -137,7 +138,8 @@ def _bound(files: DataFrame, *measures: str) -> DataFrame:
     """
     places = {}
     for column in (*PANEL_KEY, *measures):
-        cases = (f"WHEN '{name}' THEN '{feed.layout.header(column)}'" for name, feed in FEEDS.items() if feed.reads(column))
+        headers = {name: feed.layout.header(column) for name, feed in FEEDS.items() if feed.reads(column)}
+        cases = (f"WHEN '{name}' THEN '{header}'" for name, header in headers.items())
         places[f"{column}_at"] = _place_in_header(F.expr(f"CASE feed {' '.join(cases)} END"))
     failure = "CASE WHEN is_empty THEN 'empty_file' WHEN least(trade_date_at, ts_code_at) < 0 THEN 'bad_header' END"
     placed = files.selectExpr("*", "split(header_line, ',') AS header").withColumns(places)

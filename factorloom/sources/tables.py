@@ -67,7 +67,7 @@ def _csv_headers(spark: SparkSession, path: str) -> list[str]:
 
 
 def _csv_fields(path: str, layout: Layout, found: list[str]) -> StructType:
-    """The declared types in the order of a header. Spark binds a schema by position, and would silently swap columns."""
+    """The declared types in the order of a header. Spark binds by position, and would else silently swap columns."""
     declared = {layout.header(column.name): column for column in layout.schema}
     if missing := [header for header in declared if header not in found]:
         raise ValueError(f"{path} lacks the columns {missing}")

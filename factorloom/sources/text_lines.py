@@ -81,7 +81,7 @@ def _composed(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
 
 
 def _range_entries(lines: DataFrame) -> DataFrame:
-    """Per byte range: whether it ``begins_inside`` quotes, where that record began, and where the file's header does."""
+    """Per byte range: whether it ``begins_inside`` quotes, where that record began, and where the header does."""
     ends = "max_by(struct(from_outside, from_inside, start_from_outside, start_from_inside), place) AS last"
     filled = r"min(struct(range, place)) FILTER (WHERE line NOT IN ('', '\r')) AS first_filled"
     ranges = lines.groupBy(*_RANGE).agg(F.expr(ends), F.expr(filled)).select(*_RANGE, "first_filled", "last.*")

@@ -14,7 +14,7 @@ from tests.frames import day
 
 VALUATION = STAGE_TABLES["valuation"]
 HEADER = "pb,note,ts_code,trade_date,pe_ttm"
-# Fields as they stand in a file. Some hold what looks like a record, and a quote inside a bare field is just a character.
+# Fields as they stand in a file. One holds what looks like a record. A quote inside a bare field means nothing.
 ON_ONE_LINE = ["plain", '5" disk', '"a,b"', '"say ""hi"", twice"', "股票", '""""', "#x", "\\"]
 WITH_BREAKS = [
     '"a\nb"', '"\n"', '"a\r\nb\rc"', '"x\n1,fake,000001,2025-06-01,1\ny"', '"""\n"""', '"\n"",""\n"', '"a,\n"',
@@ -38,7 +38,8 @@ def test_many_tasks_read_one_file_and_its_last_line_wins(small_ranges, tmp_path,
     lines = [f"{number},{note},{chance.randrange(50):06d},2025-06-01,1" for number, note in enumerate(chosen)]
     text = line_end.join([HEADER, *lines[:300], "", *lines[300:]])
     (tmp_path / "valuation.csv").write_bytes(f"\N{BYTE ORDER MARK}{text}".encode())
-    wanted = [(row["ts_code"], float(row["pb"]), [row["note"]]) for row in csv.DictReader(io.StringIO(text, newline=""))]
+    records = csv.DictReader(io.StringIO(text, newline=""))
+    wanted = [(row["ts_code"], float(row["pb"]), [row["note"]]) for row in records]
 
     rows = read_csv(small_ranges, str(tmp_path / "valuation.csv"), VALUATION.with_extras(["note"]), with_position=True)
     found = sorted(rows.selectExpr("_position", "spark_partition_id() AS task", "ts_code", "pb", "extras").collect())
@@ -56,7 +57,7 @@ def test_the_last_row_of_a_split_parquet_file_wins(small_ranges, tmp_path):
 
 @pytest.mark.parametrize(
     ("second_file", "complaint"),
-    [(f'{HEADER}\n1,"never closed,1,2025-06-01,1\n', "b.csv ends inside"), ("pe_ttm,note,ts_code,trade_date,pb", "headers")],
+    [(f'{HEADER}\n1,"never closed\n', "b.csv ends inside"), ("pe_ttm,note,ts_code,trade_date,pb", "different headers")],
 )
 def test_files_that_cannot_be_bound_are_refused(spark, tmp_path, second_file, complaint):
     (tmp_path / "a.csv").write_text(f'{HEADER}\n1,"two\nlines of remarks",1,2025-06-01,1\n')

@@ -20,7 +20,7 @@ def test_rows_equal_those_of_nested_loops(cramped_spark, how):
     for key, x in left:
         partners = [y for other, y in right if key is not None and key == other and x < y]
         wanted.update((key, x, y) for y in partners or [None] * (how == "left"))
-    sides = cramped_spark.createDataFrame(left, "k string, x int"), cramped_spark.createDataFrame(right, "k string, y int")
+    sides = map(cramped_spark.createDataFrame, (left, right), ("k string, x int", "k string, y int"))
     assert Counter(map(tuple, grid_join(*sides, ["k"], how, "x < y").collect())) == wanted
 
 
@@ -44,7 +44,7 @@ def test_a_key_of_3000_by_3000_spreads_over_all_tasks_even_if_its_rows_are_copie
     plain = rows.selectExpr("ts_code", "row_id AS a").join(rows.selectExpr("ts_code", "row_id AS b"), "ts_code")
     checksum = plain.selectExpr("sum(hash(a, b))").first()[0]
     for pairs in (fetches.join_fetches(rows, rows), fetches.match_fetches(rows, rows, 24)):
-        placed = pairs.selectExpr("spark_partition_id() AS task", "hash(bar_row_id, valuation_row_id) AS pair", "1 AS n")
-        _, sums, counts = zip(*placed.groupBy("task").sum("pair", "n").collect())
+        placed = pairs.selectExpr("spark_partition_id() AS task", "hash(bar_row_id, valuation_row_id) AS h", "1 AS n")
+        _, sums, counts = zip(*placed.groupBy("task").sum("h", "n").collect())
         assert (sum(counts), sum(sums)) == (9_000_100, checksum)
         assert sum(count > 100 for count in counts) >= 12 and max(counts) < 9_000_000 / 5

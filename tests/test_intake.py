@@ -33,8 +33,8 @@ def land(spark, folder, kind, bodies):
     bodies = {name: f"股票代码,日期\n{lines}" if lines else "<html>busy</html>" for name, lines in bodies.items()}
     if kind is LandedTable:
         files = [
-            dict(file_id=number, feed="bars", file_name=f"{name}.csv", fetched_at=datetime(2025, 7, 9 - number), body=body)
-            for number, (name, body) in enumerate(bodies.items())
+            dict(file_id=n, feed="bars", file_name=f"{name}.csv", fetched_at=datetime(2025, 7, 9 - n), body=body)
+            for n, (name, body) in enumerate(bodies.items())
         ]
         return LandedTable(spark, write_market(folder, provider_files=files))
     (folder / "bars").mkdir(parents=True, exist_ok=True)
@@ -94,7 +94,7 @@ def test_a_folder_read_by_byte_range_gives_the_lines_of_whole_files(spark, awkwa
     chunks = LandingFolder(session, str(tmp_path)).read()
     sizes = values(chunks.where("file_name = 'a+b %.csv'").selectExpr("size(lines) AS size"), "size")
     assert len(sizes) >= 5 and sum(sizes) == 8999 and max(sizes) <= provider_files.LINES_PER_CHUNK
-    rows = [(n, feed, name, datetime(1970, 1, 1, 0, *divmod(n, 60)), body) for n, (feed, name, body) in enumerate(files)]
+    rows = [(n, *named, datetime(1970, 1, 1, 0, *divmod(n, 60)), body) for n, (*named, body) in enumerate(files)]
     whole = session.createDataFrame(rows, MARKET_TABLES["provider_files"])
     for read in (lambda landed: provider_files.parse_feeds(landed, ["bars", "valuation"]), provider_files.unreadable):
         wanted = read(whole).drop("file_id")

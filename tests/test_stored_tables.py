@@ -23,15 +23,16 @@ from tests.frames import values
 def deliver(market, folder, part, name=None):
     """Give both logs a file with every third fetch of a market."""
     for table in ("stock_daily", "valuation"):
-        (folder / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
-        rows = pq.read_table(f"{market}/{table}.parquet")
-        pq.write_table(rows.take(list(range(part, len(rows), 3))), folder / f"{table}.parquet" / f"{name or part}.parquet")
+        log, rows = folder / f"{table}.parquet", pq.read_table(f"{market}/{table}.parquet")
+        log.mkdir(parents=True, exist_ok=True)
+        pq.write_table(rows.take(list(range(part, len(rows), 3))), log / f"{name or part}.parquet")
 
 
 def assert_paired_like_the_logs(buckets):
     market = Market(buckets.spark, buckets.data_dir)
     assert buckets.is_current()
-    assert_same_rows(buckets.paired(["close"]), cleaning.pair_fetches(market.bar_fetches("close"), market.ratio_fetches()))
+    wanted = cleaning.pair_fetches(market.bar_fetches("close"), market.ratio_fetches())
+    assert_same_rows(buckets.paired(["close"]), wanted)
 
 
 def holdings(spark, weight):

@@ -220,7 +220,8 @@ def test_a_winner_that_comes_last_on_the_other_half_is_overfit(spark):
 def test_fan_out_counts_the_pairs_and_the_lost_dates(spark, tmp_path):
     bars, ratios = ([fetch("1", n) for n in days] for days in ([1, 2, 2, 3, 3, 3, 4], [2, 2, 2, 3, 3, 4, 5, 6]))
     market = write_market(tmp_path, stock_daily=[*bars, fetch("2", 1)], valuation=ratios)
-    assert rows_of(spark, "join_fan_out", market) == [("000001", 3, 1, 2, 13, 6, day(2)), ("000002", 0, 1, 0, 0, 0, None)]
+    wanted = [("000001", 3, 1, 2, 13, 6, day(2)), ("000002", 0, 1, 0, 0, 0, None)]
+    assert rows_of(spark, "join_fan_out", market) == wanted
 
 
 def test_drawdowns_months_and_risk_figures(spark):
