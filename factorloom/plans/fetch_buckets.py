@@ -62,7 +62,9 @@ class FetchBuckets:
 
         def take_in(name: str) -> None:
             if new[name]:
-                rows = self.spark.read.schema(MARKET_TABLES[name]).parquet(*new[name])
+                root, reader = str(self._log(name)), self.spark.read.schema(MARKET_TABLES[name])
+                # A log that is partitioned has some of its columns only in the names of its subfolders.
+                rows = (reader if root in present[name] else reader.option("basePath", root)).parquet(*new[name])
                 self._folder(record, name).append(fetches.latest(fetches.normalize(rows)))
 
         self._publish(record | {"begun": present})
@@ -85,8 +87,11 @@ class FetchBuckets:
         path = f"{self.path}/{record['folder']}/{name}"
         return BucketedFolder(self.spark, path, MARKET_TABLES[name], PANEL_KEY, record["buckets"])
 
+    def _log(self, name: str) -> Location:
+        return Location(self.spark, f"{self.data_dir}/{name}.parquet")
+
     def _log_files(self) -> dict[str, dict[str, str]]:
-        return {name: Location(self.spark, f"{self.data_dir}/{name}.parquet").files() for name in _LOGS}
+        return {name: self._log(name).files() for name in _LOGS}
 
     def _records(self) -> tuple[Location, list[str]]:
         folder = Location(self.spark, f"{self.path}/_records")

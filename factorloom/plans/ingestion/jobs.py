@@ -8,9 +8,11 @@ keep a zone map in ``zone_dir``, by default in their ``output_dir``, and then pa
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.concurrency import together
 from factorloom.defaults import BENCHMARK, END_DATE, INDEX_CODE, QUICK_RUN_MEMBERS, START_DATE
 from factorloom.operators import bars, fetches, universe
 from factorloom.plans import stages
@@ -175,7 +177,8 @@ def ingest_all(
     output = OutputFolder(spark, output_dir)
     sources = dict(landing_dir=landing_dir, zone_dir=zone_dir)
     stages.ingest(output, data_dir, index_code, start, end, max_members=max_members, **sources)
-    tables = {name: output.read(name) for name in ("index_constituents", "stock_daily", "valuation", "benchmark")}
+    names = ("index_constituents", "stock_daily", "valuation", "benchmark")
+    tables = dict(zip(names, together(spark, *(partial(output.read, name) for name in names))))
     tables["index_constituents"] = tables["index_constituents"].selectExpr(
         "code AS ts_code", "snapshot_date AS trade_date"
     )

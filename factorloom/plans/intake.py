@@ -3,10 +3,12 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.concurrency import together
 from factorloom.defaults import BENCHMARK
 from factorloom.functions.text import code_of_file
 from factorloom.operators import fetches, universe
@@ -29,13 +31,15 @@ class Request:
     benchmark: str = BENCHMARK
 
     def concerning(self, files: DataFrame) -> DataFrame:
-        """The files that their feed and name do not rule out. A bar file may hold any stock, whatever its name."""
+        """The files that their feed and name do not rule out.
+
+        A bar file may hold any stock, whatever its name. Ratio files on their own are limited to those of members.
+        """
         is_benchmark = F.col("file_name") == f"{self.benchmark}.csv"
-        named = files.where(F.col("feed").isin(*self.feeds) & ((F.col("feed") != "index") | is_benchmark))
-        if "valuation" not in self.feeds:
+        named = files.where(F.col("feed").isin(*self.feeds) & (F.expr("feed != 'index'") | is_benchmark))
+        if list(self.feeds) != ["valuation"]:
             return named
-        marked = named.join(self.members.select("code"), code_of_file("file_name") == F.col("code"), "left")
-        return marked.where("feed != 'valuation' OR code IS NOT NULL").drop("code")
+        return named.join(self.members.select("code"), code_of_file("file_name") == F.col("code"), "left_semi")
 
 
 class Intake:
@@ -55,28 +59,17 @@ class Intake:
         self._request, self._zone_map, self._extras = request, zone_map, extras or {}
         self._known: DataFrame | None = None
         if zone_map and zone_map.exists():
-            listed = request.concerning(landing.listing())
-            known = zone_maps.with_verdict(zone_map.of(listed), request.members, request.start, request.end)
-            self._known = materialize(known)
-            needed = listed.join(self._known.where("NOT can_match"), FILE_VERSION, "left_anti")
-            needed = lookup_table(needed.select(*FILE_VERSION, "fetched_at"), "48")
-            earliest = needed.selectExpr("string(min(fetched_at))").first()[0]
-            is_recent = f"fetched_at >= TIMESTAMP_NTZ '{earliest}'" if earliest else "false"
-            files = landing.read(is_recent, lambda rows: rows.join(needed, FILE_VERSION, "left_semi"))
-        else:
-            files = landing.read(choose=request.concerning)
-        lines = provider_files.parse_feeds(files, request.feeds, extras)
-        # Lines of other dates stay for the sake of their files' zones, but their measures are never parsed.
-        is_due = F.col("trade_date").between(request.start, request.end)
-        measures = lines.drop(*LINE_ORDER, *PANEL_KEY, "stamp", "feed", "failure").columns
-        self.lines = materialize(lines.withColumns({name: F.when(is_due, F.col(name)) for name in measures}))
+            zones = zone_map.of(request.concerning(landing.listing()))
+            self._known = materialize(zone_maps.with_verdict(zones, request.members, request.start, request.end))
+        steps = partial(self._scan, landing), partial(lookup_table, request.members, "96")
+        self.lines, self.members = together(landing.spark, *steps)
 
     def rows(self, feed: str) -> DataFrame:
         """A feed's newest line for each date in the range, and for each member if it is a feed of stocks."""
         columns = provider_files.FEEDS[feed].layout.schema.names + ["extras"] * bool(self._extras.get(feed))
         lines = self._due_lines().where(F.col("feed") == feed).select(*LINE_ORDER, *columns)
         newest = fetches.latest(lines, [name for name in PANEL_KEY if name in columns], LINE_ORDER).drop(*LINE_ORDER)
-        return universe.restrict_to_members(newest, self._request.members) if feed == "bars" else newest
+        return newest if feed == "index" else universe.restrict_to_members(newest, self.members)
 
     def report(self) -> DataFrame:
         """The ``universe.load_report`` of the members. Files that were not parsed count by their zones."""
@@ -84,7 +77,7 @@ class Intake:
         files = self.lines.where("line_no = 1").select(*status)
         if self._known is not None:
             files = files.union(self._known.where("NOT can_match").select(*status))
-        return universe.load_report(self._request.members, files, self._due_lines())
+        return universe.load_report(self.members, files, self._due_lines())
 
     def remember(self) -> None:
         """Add the files that were parsed for the first time to the zone map, if there is one."""
@@ -92,6 +85,23 @@ class Intake:
             zones = zone_maps.zones_of(self.lines)
             self._zone_map.add(zones if self._known is None else zones.join(self._known, FILE_VERSION, "left_anti"))
 
+    def _scan(self, landing: Landing) -> DataFrame:
+        request = self._request
+        if self._known is None:
+            files = landing.read(choose=request.concerning)
+        else:
+            listed = request.concerning(landing.listing()).select(*FILE_VERSION, "fetched_at")
+            needed = lookup_table(listed.join(self._known.where("NOT can_match"), FILE_VERSION, "left_anti"), "48")
+            earliest = needed.selectExpr("string(min(fetched_at))").first()[0]
+            is_recent = f"fetched_at >= TIMESTAMP_NTZ '{earliest}'" if earliest else "false"
+            files = landing.read(is_recent, lambda rows: rows.join(needed, FILE_VERSION, "left_semi"))
+        lines = provider_files.parse_feeds(files, request.feeds, self._extras)
+        # Lines of other dates stay for the sake of their files' zones, but their measures are never parsed.
+        is_due = f"trade_date >= DATE '{request.start}' AND trade_date <= DATE '{request.end}'"
+        kept = [*LINE_ORDER, *PANEL_KEY, "stamp", "feed", "failure"]
+        measures = (f"IF({is_due}, {name}, NULL) AS {name}" for name in lines.columns if name not in kept)
+        return materialize(lines.selectExpr(*kept, *measures))
+
     def _due_lines(self) -> DataFrame:
         return universe.within_dates(self.lines, self._request.start, self._request.end)
 

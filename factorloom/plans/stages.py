@@ -17,7 +17,6 @@ from factorloom.defaults import BENCHMARK, CAPITAL, END_DATE, INDEX_CODE, LOOKBA
 from factorloom.errors import StageError
 from factorloom.operators import calendars, cleaning, factors, fetches, selection, universe
 from factorloom.operators.evaluation import Evaluation
-from factorloom.partitioning import lookup_table
 from factorloom.plans.intake import Intake, Request
 from factorloom.plans.market import Market
 from factorloom.schemas import BAR_MEASURES, PANEL_KEY
@@ -79,7 +78,7 @@ def ingest(
     match. With ``keep_extras``, members keep their names, and bars and ratios all undeclared columns of their files.
     """
     market = Market(output.spark, data_dir)
-    landing, members = market.landing(landing_dir), lookup_table(market.members(index_code, max_members), "96")
+    landing, members = market.landing(landing_dir), market.members(index_code, max_members)
     feeds = list(dict.fromkeys(feed for table in tables for feed in _INGESTED[table]))
     extras = {}
     if keep_extras:
@@ -96,10 +95,10 @@ def ingest(
             (feed,) = _INGESTED[table]
             output.write(table, intake.rows(feed), extras.get(feed, ()))
         elif keep_extras:
-            named = universe.with_names(members, market.snapshots(index_code))
+            named = universe.with_names(intake.members, market.snapshots(index_code))
             output.write(table, named.selectExpr("*", "array(stock_name) AS extras"), ["stock_name"])
         else:
-            output.write(table, members)
+            output.write(table, intake.members)
 
     together(output.spark, intake.remember, *(partial(write, table) for table in tables))
 

@@ -66,11 +66,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(materialize_folders(rows))
 
 
-def materialize_folders(rows: DataFrame, *by: str) -> str:
+def materialize_folders(rows: DataFrame, *by: str, compression: str | None = None) -> str:
     """Write rows as ``materialize`` does, into a subfolder for each value of ``by``, and return the path."""
     path = scratch_folder(rows.sparkSession)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.partitionBy(*by).parquet(path, mode="append")
+    writer.partitionBy(*by).parquet(path, mode="append", compression=compression)
     return path
 
 
