@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from factorloom.llm.batches import pack_runs, portions, unpack_runs
+from factorloom.llm.batches import pack_runs, record_portions, unpack_runs
 from factorloom.llm.words import bounds_of, owners_of
 from factorloom.partitioning import spread
 from factorloom.sources.scratch import materialize
@@ -38,12 +38,14 @@ def with_records(nodes: DataFrame) -> DataFrame:
 
 
 def introductions(neighbourhoods: DataFrame, each: int, limit: int) -> DataFrame:
-    """Offer every member of a neighbourhood the ``each`` nearest other members, and at most ``limit`` per batch."""
+    """Offer every member of a neighbourhood the ``each`` nearest other members.
+
+    A megabyte of neighbourhoods gives a node at most ``limit`` offers, so one that is in all of them is not swamped.
+    """
 
     def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for layout, batch in _by_dims(batches):
-            groups = (unpack_runs(batch["records"][portion], layout) for portion in portions(batch["records"]))
-            offers = [offer for members, bounds in groups for offer in _nearest_members(members, bounds, each)]
+        for layout, batch in _by_dims(record_portions(batches, "records")):
+            offers = _nearest_members(*unpack_runs(batch["records"], layout), each)
             yield _as_lists(*_best(*map(np.concatenate, zip(*offers)), limit))
 
     return neighbourhoods.select("dims", "records").mapInArrow(introduce, _LISTS)
@@ -53,14 +55,13 @@ def sightings(steps: DataFrame) -> DataFrame:
     """Offer each step's ``owner`` the members of the neighbourhood that reach its ``floor`` with its ``record``."""
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for layout, alike in _by_dims(batches):
-            for batch in (alike[portion] for portion in portions(alike["records"])):
-                members, bounds = unpack_runs(batch["records"], layout)
-                queries, rows = unpack_runs(batch["record"], layout)[0], owners_of(bounds)
-                codes = members["code"].astype(np.float32), queries["code"].astype(np.float32).take(rows, axis=0)
-                scores = np.einsum("ij,ij->i", *codes) * (members["scale"] * queries["scale"][rows])
-                kept = np.flatnonzero(scores >= batch["floor"].to_numpy()[rows])
-                yield _as_lists(batch["owner"].to_numpy()[rows[kept]], _entries(members["node"][kept], scores[kept]))
+        for layout, batch in _by_dims(record_portions(batches, "records")):
+            members, bounds = unpack_runs(batch["records"], layout)
+            queries, rows = unpack_runs(batch["record"], layout)[0], owners_of(bounds)
+            codes = members["code"].astype(np.float32), queries["code"].astype(np.float32).take(rows, axis=0)
+            scores = np.einsum("ij,ij->i", *codes) * (members["scale"] * queries["scale"][rows])
+            kept = np.flatnonzero(scores >= batch["floor"].to_numpy()[rows])
+            yield _as_lists(batch["owner"].to_numpy()[rows[kept]], _entries(members["node"][kept], scores[kept]))
 
     return steps.select("owner", "dims", "floor", "record", "records").mapInArrow(look, _LISTS)
 
