@@ -38,7 +38,7 @@ def record_portions(
     for batch in batches:
         for portion in portions(batch[column], max_bytes):
             yield batch[portion]
-    _release_memory()
+    release_memory()
 
 
 def per_text(prepare: Callable[[], Callable[[list[str]], pa.Array]], result_type: str, column: str) -> Column:
@@ -49,7 +49,7 @@ def per_text(prepare: Callable[[], Callable[[list[str]], pa.Array]], result_type
         for texts in columns:
             for portion in portions(texts):
                 yield function(texts[portion].to_pylist())
-        _release_memory()
+        release_memory()
 
     return F.arrow_udf(compute, result_type)(whole_text(column))
 
@@ -85,6 +85,6 @@ def unpack_runs(column: pa.Array, dtype: np.dtype | str) -> tuple[np.ndarray, np
     return values, (bounds - bounds[0]) // values.itemsize
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Return Arrow's spare buffers at the end of a task, since its worker may then stand idle for long."""
     pa.default_memory_pool().release_unused()

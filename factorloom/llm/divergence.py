@@ -14,7 +14,7 @@ empty table gives empty results.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.concurrency import together
-from factorloom.llm.batches import pack_runs, portions, unpack_runs, whole_text
+from factorloom.llm.batches import pack_runs, record_portions, release_memory, unpack_runs, whole_text
 from factorloom.llm.words import bounds_of
 from factorloom.operators.ordering import first_rows
 from factorloom.partitioning import lookup_table, spread
@@ -66,10 +66,10 @@ def count_terms(documents: DataFrame, min_documents: int = 30) -> TermCounts:
     if min_documents < 1:
         raise ValueError(f"min_documents must be positive, not {min_documents}")
     spark = documents.sparkSession
-    terms = F.arrow_udf(_spaced_terms, "string")(whole_text())
-    rows = documents.select(*(whole_text(name).alias(name) for name in _GROUP), terms.alias("terms"))
+    rows = documents.select(*(whole_text(name).alias(name) for name in (*_GROUP, "text")))
     rows = rows.withColumn("folder", F.concat(F.lit("l"), F.md5("lang")))
-    folder = materialize_folders(rows.drop("lang"), "folder")
+    spaced = rows.drop("lang").mapInArrow(_spaced_terms, "source string, folder string, terms string")
+    folder = materialize_folders(spaced, "folder", compression="none")
     sizes = materialize(rows.groupBy(*_GROUP, "folder").count())
     languages = sizes.groupBy("lang", "folder").agg(F.sum("count").alias("n")).where(F.col("n") >= min_documents)
 
@@ -139,15 +139,14 @@ def overused_terms(counted: TermCounts, smoothing: int = 5, top_terms: int = 50)
     return first_rows(terms, _GROUP, [F.desc("value"), "item"], top_terms).withColumnRenamed("place", "rank")
 
 
-def _spaced_terms(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _spaced_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's terms with one space between them. All separators are ASCII, so no character need be decoded."""
-    for texts in columns:
-        for portion in portions(texts):
-            content, bounds = unpack_runs(texts[portion], np.uint8)
-            content = np.frombuffer(content.tobytes().translate(_IN_TERMS), np.uint8)
-            doubled = np.flatnonzero((content[1:] == _SPACE) & (content[:-1] == _SPACE))
-            spaced = pack_runs(np.delete(content, doubled), bounds - doubled.searchsorted(bounds))
-            yield pc.ascii_trim(spaced.view(pa.string()), " ")
+    for batch in record_portions(batches):
+        content, bounds = unpack_runs(batch["text"], np.uint8)
+        content = np.frombuffer(content.tobytes().translate(_IN_TERMS), np.uint8)
+        doubled = np.flatnonzero((content[1:] == _SPACE) & (content[:-1] == _SPACE))
+        spaced = pack_runs(np.delete(content, doubled), bounds - doubled.searchsorted(bounds)).view(pa.string())
+        yield batch.drop_columns("text").append_column("terms", pc.ascii_trim(spaced, " "))
 
 
 def _sum_vectors(rows: DataFrame, size: int) -> DataFrame:
@@ -157,17 +156,19 @@ def _sum_vectors(rows: DataFrame, size: int) -> DataFrame:
     """
     stripes = size // _STRIPE_TERMS + 1
 
+    def add_batch(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        sources, (*_, terms, counts) = batch["source"].dictionary_encode(), batch["vector"].flatten()
+        owners = sources.indices.take(terms.value_parent_indices())
+        entries = pa.table({"owner": owners, "term": terms.flatten(), "count": counts.flatten().cast(pa.int64())})
+        sums = entries.group_by(["owner", "term"], use_threads=False).aggregate([("count", "sum")])
+        sums = sums.append_column("stripe", [sums["term"].to_numpy() % stripes])
+        parts = sums.group_by(["owner", "stripe"], use_threads=False)
+        parts = parts.aggregate([("term", "list"), ("count_sum", "list")])
+        return parts.set_column(0, "source", sources.dictionary.take(parts["owner"])).to_batches()
+
     def add_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sources = batch["source"].dictionary_encode()
-            owners = sources.indices.take(batch["indices"].value_parent_indices())
-            columns = [owners, batch["indices"].flatten(), batch["values"].flatten().cast(pa.int64())]
-            entries = pa.table(columns, ["owner", "term", "count"])
-            sums = entries.group_by(["owner", "term"], use_threads=False).aggregate([("count", "sum")])
-            sums = sums.append_column("stripe", [sums["term"].to_numpy() % stripes])
-            parts = sums.group_by(["owner", "stripe"], use_threads=False)
-            parts = parts.aggregate([("term", "list"), ("count_sum", "list")])
-            yield from parts.set_column(0, "source", sources.dictionary.take(parts["owner"])).to_batches()
+        yield from chain.from_iterable(map(add_batch, batches))
+        release_memory()
 
     def add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in zip(*batch.columns))
@@ -179,7 +180,7 @@ def _sum_vectors(rows: DataFrame, size: int) -> DataFrame:
             columns = [pa.repeat(source, len(used)), used * stripes + stripe, total[used]]
             yield pa.record_batch(columns, ["source", "term", "count"])
 
-    vectors = rows.select("source", F.unwrap_udt("vector").alias("vector")).select("source", "vector.*")
+    vectors = rows.select("source", F.unwrap_udt("vector").alias("vector"))
     layout = "source string, stripe int, term_list array<int>, count_sum_list array<long>"
     parts = vectors.mapInArrow(add_documents, layout).repartition("source", "stripe")
     return parts.sortWithinPartitions("source", "stripe").mapInArrow(add_parts, "source string, term int, count long")
