@@ -15,13 +15,14 @@ Thresholds and scores are calibrated on documents that the toxic dictionary at h
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 
-from factorloom.llm.batches import pack_runs, per_text, portions
+from factorloom.llm.batches import per_text, portions, release_memory
 from factorloom.llm.classifying import labelled_sample, logistic, with_verdict
 from factorloom.llm.words import Words, bounds_of, ngram_hashes, owners_of, ranges
 
@@ -87,9 +88,10 @@ def fit_examples(sample: pa.Table) -> ToxicityModel:
     """Learn from a table of ``text``, ``label`` and ``weight``."""
     if len(sample["label"].unique()) < 2:
         return ToxicityModel(b"", b"", 1, np.array([-np.inf, 0, 0]))
+    release_memory()
     examples = _Examples.of(sample)
-    windows, counts = _windows(examples.codes, examples.bounds)
     ordinary = examples.ordinary_dictionary()
+    windows, counts = _windows(examples.codes, examples.bounds)
 
     savings = np.zeros(len(windows), np.int64)
     for fold in range(_FOLDS):
@@ -135,9 +137,10 @@ def _windows(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     """The windows of some documents as rows of codes, filled up with zeros, and each document's number of them."""
     lengths = np.diff(bounds)
     counts = -(-lengths // WINDOW_WORDS)
-    filled = np.zeros(counts.sum() * WINDOW_WORDS, "<u8")
-    filled[ranges(bounds_of(counts)[:-1] * WINDOW_WORDS, lengths)] = codes
-    return np.pad(filled.reshape(-1, WINDOW_WORDS), [(0, 0), (0, PADDING_WORDS)]), counts
+    sizes = np.minimum(lengths.repeat(counts) - ranges(np.zeros_like(counts), counts) * WINDOW_WORDS, WINDOW_WORDS)
+    windows = np.zeros((len(sizes), WINDOW_WORDS + PADDING_WORDS), "<u8")
+    windows[np.arange(windows.shape[1]) < sizes[:, None]] = codes
+    return windows, counts
 
 
 @dataclass(frozen=True)
@@ -250,7 +253,7 @@ def _spelled(codes: np.ndarray) -> np.ndarray:
 
 def _train(codes: np.ndarray, bounds: np.ndarray, size: int) -> bytes:
     """A dictionary of the phrases that recur most in all passages between these bounds; empty if there are none."""
-    if not (passages := pack_runs(_spelled(codes), 2 * bounds).to_pylist()):
+    if not (passages := [_spelled(codes[first:last]).tobytes() for first, last in pairwise(bounds)]):
         return b""
     passages *= -(-_MIN_PASSAGES // len(passages))
     settings = dict(k=_SEGMENT_BYTES, d=8, f=22, split_point=1.0, level=1)
