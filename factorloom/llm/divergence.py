@@ -11,6 +11,7 @@ or source is the empty string. Every row counts, repeated or not and however lon
 empty table gives empty results.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -38,6 +39,8 @@ _GROUP = ["lang", "source"]
 _SPACE = ord(" ")
 # What each byte of UTF-8 becomes in a list of terms.
 _IN_TERMS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else _SPACE for byte in range(256)).lower()
+_PORTION_BYTES = 2**21
+_TALLIED_TERMS = 2**14
 _STRIPE_TERMS = 2**13
 # A band of sources has about so many nonzero counts, each source counting for at least the second number.
 _BAND_ENTRIES, _SOURCE_ENTRIES = 2**20, 2**12
@@ -61,23 +64,28 @@ class TermCounts:
 def count_terms(documents: DataFrame, min_documents: int = 30) -> TermCounts:
     """Count, per language and source, the terms that at least ``min_documents`` documents of the language have.
 
-    The texts are read once and written by language, so that each vectorizer scans only its own.
+    The texts are read once and written by language, so that each vectorizer scans only its own. It is fitted on each
+    document's ``_Tally.evidence``, which keeps the same terms as the whole texts would, and then vectorizes those.
     """
     if min_documents < 1:
         raise ValueError(f"min_documents must be positive, not {min_documents}")
     spark = documents.sparkSession
     rows = documents.select(*(whole_text(name).alias(name) for name in (*_GROUP, "text")))
     rows = rows.withColumn("folder", F.concat(F.lit("l"), F.md5("lang")))
-    spaced = rows.drop("lang").mapInArrow(_spaced_terms, "source string, folder string, terms string")
+    stored = "source string, terms string, evidence string"
+    spaced = rows.drop("lang").mapInArrow(partial(_term_lists, min_documents), f"folder string, {stored}")
     folder = materialize_folders(spaced, "folder", compression="none")
     sizes = materialize(rows.groupBy(*_GROUP, "folder").count())
     languages = sizes.groupBy("lang", "folder").agg(F.sum("count").alias("n")).where(F.col("n") >= min_documents)
 
     def vectorize(lang: str, name: str) -> tuple[DataFrame, DataFrame]:
-        texts = spark.read.schema("source string, terms string").parquet(f"{folder}/folder={name}")
-        texts = texts.where("terms != ''").withColumn("terms", F.split("terms", " "))
+        lists = spark.read.schema(stored).parquet(f"{folder}/folder={name}")
+        evidence, texts = (
+            lists.where(F.col(column) != "").select("source", F.split(column, " ").alias("terms"))
+            for column in ("evidence", "terms")
+        )
         settings = dict(minDF=min_documents, vocabSize=_WHOLE_VOCABULARY, inputCol="terms", outputCol="vector")
-        model = CountVectorizer(**settings).fit(texts)
+        model = CountVectorizer(**settings).fit(evidence)
         spellings = pa.array(model.vocabulary, pa.string())
         kept = spark.createDataFrame(pa.table({"term": np.arange(len(spellings), dtype="i4"), "spelling": spellings}))
         tables = kept, _sum_vectors(model.transform(texts), len(spellings))
@@ -139,14 +147,59 @@ def overused_terms(counted: TermCounts, smoothing: int = 5, top_terms: int = 50)
     return first_rows(terms, _GROUP, [F.desc("value"), "item"], top_terms).withColumnRenamed("place", "rank")
 
 
-def _spaced_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _Tally:
+    """How many of one task's documents in one language have held each of its commonest terms so far.
+
+    Once ``enough`` have, the term is certain to be kept, and further holders cannot change that. A term that drops out
+    of the tally is only reported more often than it need be.
+    """
+
+    def __init__(self, enough: int):
+        self._enough, self._terms, self._holders = enough, pa.array([], pa.string()), np.zeros(0, np.int64)
+
+    def evidence(self, spaced: pa.Array) -> pa.Array:
+        """Each document's distinct terms, without those that enough documents before it have held."""
+        lists, known = pc.split_pattern(spaced, " "), len(self._terms)
+        # The tallied terms go first, so that they keep their numbers.
+        numbered = pa.concat_arrays([self._terms, lists.flatten()]).dictionary_encode()
+        spellings = numbered.dictionary
+        terms, owners = _distinct_pairs(numbered.indices.to_numpy()[known:], lists.value_parent_indices().to_numpy())
+        before = np.pad(self._holders, (0, len(spellings) - known))
+        added = np.bincount(terms, minlength=len(spellings))
+        is_needed = np.arange(len(terms)) + (before - bounds_of(added)[:-1]).repeat(added) < self._enough
+
+        commonest = np.argsort(before + added)[-_TALLIED_TERMS:]
+        self._terms, self._holders = spellings.take(commonest), (before + added)[commonest]
+        owners, terms = _distinct_pairs(owners[is_needed], terms[is_needed])
+        bounds = owners.searchsorted(np.arange(len(spaced) + 1))
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, spellings.take(terms)), " ")
+
+
+def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of non-negative 32-bit numbers, sorted and each once."""
+    pairs = np.sort(firsts.astype(np.int64) << 32 | seconds)
+    pairs = pairs.compress(np.diff(pairs, prepend=-1) > 0)
+    return pairs >> 32, pairs & (2**32 - 1)
+
+
+def _term_lists(min_documents: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's ``terms``, and the ``evidence`` that it gives for its language's vocabulary."""
+    tallies = defaultdict(partial(_Tally, min_documents))
+    for batch in record_portions(batches, max_bytes=_PORTION_BYTES):
+        for folder in batch["folder"].unique().to_pylist():
+            rows = batch.filter(pc.equal(batch["folder"], folder))
+            terms = _spaced_terms(rows["text"])
+            columns = [rows["folder"], rows["source"], terms, tallies[folder].evidence(terms)]
+            yield pa.record_batch(columns, ["folder", "source", "terms", "evidence"])
+
+
+def _spaced_terms(texts: pa.Array) -> pa.Array:
     """Each text's terms with one space between them. All separators are ASCII, so no character need be decoded."""
-    for batch in record_portions(batches):
-        content, bounds = unpack_runs(batch["text"], np.uint8)
-        content = np.frombuffer(content.tobytes().translate(_IN_TERMS), np.uint8)
-        doubled = np.flatnonzero((content[1:] == _SPACE) & (content[:-1] == _SPACE))
-        spaced = pack_runs(np.delete(content, doubled), bounds - doubled.searchsorted(bounds)).view(pa.string())
-        yield batch.drop_columns("text").append_column("terms", pc.ascii_trim(spaced, " "))
+    content, bounds = unpack_runs(texts, np.uint8)
+    content = np.frombuffer(content.tobytes().translate(_IN_TERMS), np.uint8)
+    doubled = np.flatnonzero((content[1:] == _SPACE) & (content[:-1] == _SPACE))
+    spaced = pack_runs(np.delete(content, doubled), bounds - doubled.searchsorted(bounds)).view(pa.string())
+    return pc.ascii_trim(spaced, " ")
 
 
 def _sum_vectors(rows: DataFrame, size: int) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from factorloom.llm import divergence, jobs
@@ -50,6 +51,29 @@ def test_the_audit_equals_dense_arithmetic_on_odd_rows(spark, monkeypatch, band_
     assert sorted(found.collect()) == sorted(audit_by_hand(rows, 3, 7))
 
 
+@pytest.mark.parametrize("tallied_terms", [1, 20, 2**15])
+@pytest.mark.parametrize("min_documents", [1, 4, 30])
+def test_evidence_keeps_the_terms_that_whole_texts_keep(monkeypatch, tallied_terms, min_documents):
+    monkeypatch.setattr(divergence, "_TALLIED_TERMS", tallied_terms)
+    monkeypatch.setattr(divergence, "_PORTION_BYTES", 2000)
+    rows = [dict(folder="ab"[n % 3 == 0], source="", text=f"{prose(n, n % 40)} é" * (n % 4)) for n in range(600)]
+    tasks = [[pa.RecordBatch.from_pylist(rows[first : first + 200])] for first in (0, 200, 400)]
+    found = [row for task in tasks for part in divergence._term_lists(min_documents, task) for row in part.to_pylist()]
+    held = Counter((row["folder"], term) for row in found for term in set(row["terms"].split()))
+    reported = Counter((row["folder"], term) for row in found for term in row["evidence"].split())
+    assert len(found) == len(rows) and reported.keys() == held.keys()
+    assert all(min(n, min_documents) <= reported[term] <= n for term, n in held.items())
+    assert reported["a", "é"] == len(tasks) * min_documents
+
+
+def test_a_term_is_kept_by_exactly_enough_holders_in_different_tasks(spark):
+    rows = [(n, "all all" + " enough" * (n % 4 == 0) + " short short" * (n % 6 == 0), "aa", "s") for n in range(12)]
+    rows += [(12, "short", "bb", "s")]
+    counted = divergence.count_terms(documents(spark, rows, MORE).repartitionByRange(3, "doc_id"), min_documents=3)
+    spelled = counted.counts.join(counted.vocabulary, ["lang", "term"]).select("spelling", "count")
+    assert dict(spelled.collect()) == {"all": 24, "enough": 3}
+
+
 def test_shares_are_exact_for_counts_beyond_64_bit_products(spark):
     count, total = 10**15 + 1, 3 * 10**15 + 7
     counted = divergence.TermCounts(
