@@ -41,6 +41,8 @@ _SPACE = ord(" ")
 _IN_TERMS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else _SPACE for byte in range(256)).lower()
 _PORTION_BYTES = 2**21
 _TALLIED_TERMS = 2**14
+# Evidence is a small part of a split's bytes, and every task of a fit shuffles each term that it meets.
+_SPLITS_PER_FIT_TASK = 8
 _STRIPE_TERMS = 2**13
 # A band of sources has about so many nonzero counts, each source counting for at least the second number.
 _BAND_ENTRIES, _SOURCE_ENTRIES = 2**20, 2**12
@@ -85,7 +87,8 @@ def count_terms(documents: DataFrame, min_documents: int = 30) -> TermCounts:
             for column in ("evidence", "terms")
         )
         settings = dict(minDF=min_documents, vocabSize=_WHOLE_VOCABULARY, inputCol="terms", outputCol="vector")
-        model = CountVectorizer(**settings).fit(evidence)
+        tasks = evidence.rdd.getNumPartitions() // _SPLITS_PER_FIT_TASK + 1
+        model = CountVectorizer(**settings).fit(evidence.coalesce(tasks))
         spellings = pa.array(model.vocabulary, pa.string())
         kept = spark.createDataFrame(pa.table({"term": np.arange(len(spellings), dtype="i4"), "spelling": spellings}))
         tables = kept, _sum_vectors(model.transform(texts), len(spellings))
