@@ -7,6 +7,8 @@ import pytest
 
 from factorloom.operators import fetches
 from factorloom.operators.grid_join import grid_join, grids
+from factorloom.partitioning import GROUP_LIMIT_SETTING
+from tests.retries import unreliable, with_retries
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -48,3 +50,15 @@ def test_a_key_of_3000_by_3000_spreads_over_all_tasks_even_if_its_rows_are_copie
         _, sums, counts = zip(*placed.groupBy("task").sum("h", "n").collect())
         assert (sum(counts), sum(sums)) == (9_000_100, checksum)
         assert sum(count > 100 for count in counts) >= 12 and max(counts) < 9_000_000 / 5
+
+
+def join_unreliable_sides(spark):
+    spark.conf.set(GROUP_LIMIT_SETTING, "25")
+    rows = unreliable(spark.range(0, 40, 1, 2).selectExpr("greatest(id, 29) AS k", "id AS x"))
+    return grid_join(rows, rows.withColumnRenamed("x", "y"), ["k"], "left", "x < y").collect()
+
+
+def test_no_pair_is_lost_or_doubled_when_tasks_are_tried_again(tmp_path):
+    pairs = [(29, x, y) for y in range(30) for x in range(y)]
+    unmatched = [(x, x, None) for x in range(29, 40)]
+    assert Counter(with_retries(join_unreliable_sides, tmp_path)) == Counter(pairs + unmatched)
