@@ -46,6 +46,7 @@ def test_the_audit_equals_dense_arithmetic_on_odd_rows(spark, monkeypatch, band_
     rows += [(n, "Éa_ÉA éa\0x ￿ 😀 İx"[n % 3 :], lang, "ab"[n % 2]) for n in range(9) for lang in (None, "", "A/=")]
     rows += [(n, "same words", "twins", source) for n in range(3) for source in ("😀", "￿", "z")]
     rows += [(n, prose(n, 1, "bb") * (n + 1), "termless", f"s{n}") for n in range(4)]
+    rows += [(n, [None, "", "1 + 2"][n % 3], "mute", f"s{n % 2}") for n in range(4)]
     rows += [(1, "few", "rare", "one"), (2, "few", "rare", "two"), (3, "few", "lone", "one")]
     found = divergence.audit(divergence.count_terms(documents(spark, rows, MORE), min_documents=3), top_terms=7)
     assert sorted(found.collect()) == sorted(audit_by_hand(rows, 3, 7))
