@@ -4,12 +4,14 @@ A correlation is taken over the dates that both stocks have. Pairs never exist a
 qualify: a group of stocks is cut into blocks of bounded size, and each task multiplies two blocks as
 matrices. A very large group merely makes more tasks. An industry's blocks travel eight at a time, as a
 compressed bundle in one row, and a task that is joined two bundles compares all their blocks. So a stock is copied once
-for every eight thousand stocks of its industry.
+for every eight thousand stocks of its industry. The whole market is cut into sections of up to 32 blocks, or is
+hashed into buckets if that copies a stock less often.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations, product
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,18 +21,27 @@ from pyspark.sql import functions as F
 
 from factorloom.operators.components import PIECE_COLUMNS, collapse, linked_clusters
 from factorloom.operators.factors import series_days, series_matrix
-from factorloom.partitioning import group_limit, never_broadcast, spread
+from factorloom.partitioning import group_limit, never_broadcast, spread, task_count
 from factorloom.sources.scratch import materialize
 
 MIN_COMMON_DAYS = 120
 
 _BLOCK_STOCKS = 1024
 _BUNDLE_BLOCKS = 8
+_SECTION_STOCKS = 32 * _BLOCK_STOCKS
 # More than the square root of any single-precision error in a sum over a series of length 1.
 _SCREEN_MARGIN = 0.01
 _PAIR_COLUMNS = "code_a string, code_b string, common_days bigint, correlation double"
 
 
+class _Block(NamedTuple):
+    """Stocks as matrices with a column per day: their returns, and those as ``_unit_rows`` in single precision."""
+
+    codes: np.ndarray
+    returns: np.ndarray
+    units: np.ndarray
+
+
 def pairs_within_industries(
     series: DataFrame, profiles: DataFrame, min_correlation: float = 0.7, min_days: int = MIN_COMMON_DAYS
 ) -> DataFrame:
@@ -65,15 +76,22 @@ def pairs_across_market(
     only within a bucket. Hashes grow with the market so that buckets keep about ``bucket_stocks`` stocks,
     and are repeated until a pair right at the threshold, with the fewest common days that these stocks allow,
     is missed with a chance of about ``miss_rate``.
+
+    Each repeat copies every stock, and a large market takes hundreds of them. Wherever it makes fewer copies, the
+    market is cut into sections instead, every two of which meet in one task. Then no pair is missed.
     """
     stocks = materialize(_comparable(series, min_days))
     # There are no more lengths than dates.
     by_length = dict(stocks.groupBy(F.size("days")).count().collect())
-    market_days = stocks.selectExpr("explode(days)").distinct().count()
-    bits = math.ceil(math.log2(max(1, sum(by_length.values()) / bucket_stocks)))
-    cosine = min_correlation * _least_overlap(list(by_length), market_days, min_days)
+    days = np.array(sorted(day for (day,) in stocks.selectExpr("explode(days)").distinct().collect()))
+    count = sum(by_length.values())
+    bits = math.ceil(math.log2(max(1, count / bucket_stocks)))
+    cosine = min_correlation * _least_overlap(list(by_length), len(days), min_days)
     same_bucket = (1 - math.acos(cosine) / math.pi) ** bits
     repeats = 1 if same_bucket >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-same_bucket))
+    sections = _section_count(count, task_count(stocks.sparkSession))
+    if sections <= repeats:
+        return _search_sections(stocks, sections, days, min_correlation, min_days)
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -99,6 +117,33 @@ def _least_overlap(lengths: list[int], market_days: int, min_days: int) -> float
     return (np.maximum(one + other - market_days, min_days) / np.sqrt(one * other)).min(initial=1)
 
 
+def _section_count(stocks: int, tasks: int) -> int:
+    """Enough sections to keep each within its size, and to give all tasks work if the stocks fill so many blocks."""
+    busy = min(math.ceil(math.sqrt(2 * tasks)), math.ceil(stocks / _BLOCK_STOCKS))
+    return max(1, busy, math.ceil(stocks / _SECTION_STOCKS))
+
+
+def _search_sections(
+    stocks: DataFrame, sections: int, days: np.ndarray, min_correlation: float, min_days: int
+) -> DataFrame:
+    """All qualifying pairs, from one task for each section and one for every two sections."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sides: dict[int, list[_Block]] = {}
+        for section, rows in (group for batch in batches for group in batch.groupby("section")):
+            parts = (rows.iloc[start : start + _BLOCK_STOCKS] for start in range(0, len(rows), _BLOCK_STOCKS))
+            sides.setdefault(section, []).extend(_as_block(part, days) for part in parts)
+        own, *other = sides.values() or [[]]
+        for blocks in product(own, *other) if other else [*zip(own), *combinations(own, 2)]:
+            yield _qualifying_pairs(blocks, min_correlation, min_days)
+
+    copies = stocks.selectExpr(
+        "*", f"pmod(xxhash64(ts_code), {sections}) AS section", f"explode(sequence(0, {sections - 1})) AS other"
+    )
+    meeting = F.expr("int(greatest(section, other) * (greatest(section, other) + 1) DIV 2 + least(section, other))")
+    return copies.repartitionById(math.comb(sections + 1, 2), meeting).mapInPandas(search, _PAIR_COLUMNS)
+
+
 def _in_blocks(stocks: DataFrame, group: str) -> DataFrame:
     """Add each stock's ``block`` and its group's number of ``blocks``."""
     block_stocks = min(_BLOCK_STOCKS, group_limit(stocks.sparkSession))
@@ -172,30 +217,35 @@ def _buckets(stocks: pd.DataFrame, bits: int, repeats: int) -> np.ndarray:
     return signs @ (1 << np.arange(bits)) + (np.arange(repeats) << bits)
 
 
+def _as_block(stocks: pd.DataFrame, days: np.ndarray) -> _Block:
+    returns = series_matrix(stocks, days)
+    return _Block(stocks["ts_code"].to_numpy(), returns, _unit_rows(returns).astype(np.float32))
+
+
 def _compare_blocks(blocks: Sequence[pd.DataFrame], min_correlation: float, min_days: int) -> pd.DataFrame:
+    days = series_days(pd.concat(blocks))
+    return _qualifying_pairs([_as_block(block, days) for block in blocks], min_correlation, min_days)
+
+
+def _qualifying_pairs(blocks: Sequence[_Block], min_correlation: float, min_days: int) -> pd.DataFrame:
     """The qualifying pairs within one block, or with one stock from each of two."""
-    tile = pd.concat(block.assign(side=side) for side, block in enumerate(blocks)).sort_values("ts_code")
-    matrix = series_matrix(tile, series_days(tile))
-    left, right = (np.flatnonzero(tile["side"] == side) for side in (0, len(blocks) - 1))
-    likely = _screen(matrix[left], matrix[right], min_correlation, min_days)
-    rows, columns = np.nonzero(np.triu(likely, 1) if len(blocks) == 1 else likely)
-    a, b = np.sort([left[rows], right[columns]], axis=0)
+    left, right = blocks[0], blocks[-1]
+    likely = _screen(left, right, min_correlation, min_days)
+    a, b = np.nonzero(np.triu(likely, 1) if len(blocks) == 1 else likely)
 
     common_days, correlation = np.zeros(len(a), np.int64), np.zeros(len(a))
     for start in range(0, len(a), _BLOCK_STOCKS):
         part = slice(start, start + _BLOCK_STOCKS)
-        common_days[part], correlation[part] = _row_correlations(matrix[a[part]], matrix[b[part]])
-    codes = tile["ts_code"].to_numpy()
-    pairs = pd.DataFrame(
-        {"code_a": codes[a], "code_b": codes[b], "common_days": common_days, "correlation": correlation}
-    )
+        common_days[part], correlation[part] = _row_correlations(left.returns[a[part]], right.returns[b[part]])
+    lower, higher = np.sort([left.codes[a], right.codes[b]], axis=0)
+    pairs = pd.DataFrame({"code_a": lower, "code_b": higher, "common_days": common_days, "correlation": correlation})
     return pairs[correlation >= min_correlation]
 
 
-def _screen(left: np.ndarray, right: np.ndarray, min_correlation: float, min_days: int) -> np.ndarray:
-    """Which rows of one matrix may correlate enough with which of the other, in single precision and erring to yes."""
-    x, y = _unit_rows(left).astype(np.float32), _unit_rows(right).T.astype(np.float32)
-    has_x, has_y = np.isfinite(left).astype(np.float32), np.isfinite(right).T.astype(np.float32)
+def _screen(left: _Block, right: _Block, min_correlation: float, min_days: int) -> np.ndarray:
+    """Which stocks of a block may correlate enough with which of another, in single precision and erring to yes."""
+    x, y = left.units, right.units.T
+    has_x, has_y = np.isfinite(left.returns).astype(np.float32), np.isfinite(right.returns).T.astype(np.float32)
     common = has_x @ has_y
     sum_x, sum_y, per_day = x @ has_y, has_x @ y, 1 / np.maximum(common, 1)
     covariance = x @ y - sum_x * sum_y * per_day

@@ -11,6 +11,7 @@ from factorloom.operators import components, correlation, overlap
 from factorloom.plans.analytics import jobs
 from tests.comparison import expected
 from tests.frames import as_series, tuples
+from tests.shuffles import shuffled_rows
 
 
 def return_table(stocks, themes, seed):
@@ -78,6 +79,19 @@ def test_hashing_keeps_its_recall_for_stocks_that_list_late_or_delist(spark):
     assert len(found.keys() & wanted.keys()) >= 0.93 * len(wanted) > 130
 
 
+def test_hashing_has_that_recall_where_sections_would_make_more_copies(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "_SECTION_STOCKS", 1)
+    test_hashing_finds_nearly_all_pairs_and_only_true_ones(spark)
+    test_hashing_keeps_its_recall_for_stocks_that_list_late_or_delist(spark)
+
+
+def test_market_wide_search_copies_a_stock_once_per_section_and_misses_nothing(spark):
+    table = return_table(stocks=1100, themes=275, seed=5)
+    pairs = correlation.pairs_across_market(as_series(spark, table))
+    assert shuffled_rows(pairs) == 2 * 1100
+    assert found_pairs(pairs) == pytest.approx(true_pairs(table, 0.8), rel=1e-12)
+
+
 def test_market_wide_search_copes_with_awkward_rows(spark, awkward_market):
     returns = expected(awkward_market, "simple_returns").query("-0.25 <= simple_return <= 0.25")
     table = returns.pivot(index="trade_date", columns="ts_code", values="simple_return").rename_axis(columns=None)
