@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +13,14 @@ from factorloom.functions.numbers import correlation
 from factorloom.operators.calendars import join_per_date, rebalance_calendar
 from factorloom.operators.factors import BY_STOCK, FORWARD_HORIZONS
 from factorloom.operators.ordering import with_positions, with_ranks
-from factorloom.partitioning import by_group_size, spread
+from factorloom.partitioning import by_group_size, group_limit, tasks_for
 from factorloom.schemas import PANEL_KEY
 
 _MIN_STOCKS = 3
 # Numbers that agree to this many decimals are ranked as ties, whatever their floating-point noise.
 _RANK_DECIMALS = 10
+# Bare numbers in arrays are so much smaller than rows that a task can rank this many times ``group_limit`` of them.
+_ARRAY_GAIN = 4
 
 
 def rank_ic(rows: DataFrame, factors: Sequence[str] = FACTORS, horizons: Sequence[int] = FORWARD_HORIZONS) -> DataFrame:
@@ -24,40 +28,64 @@ def rank_ic(rows: DataFrame, factors: Sequence[str] = FACTORS, horizons: Sequenc
     numbers = [*factors, *(f"forward_{h}" for h in horizons)]
     rounded = rows.selectExpr(*PANEL_KEY, *(f"rint({name} * 1e{_RANK_DECIMALS}) AS {name}" for name in numbers))
 
-    def ranked(dates: DataFrame, are_large: bool) -> DataFrame:
-        return (_ranks_in_slices if are_large else _ranks_in_windows)(dates, factors, horizons)
+    def correlated(dates: DataFrame, are_large: bool) -> DataFrame:
+        if not are_large:
+            return _correlations_in_arrays(dates, factors, horizons)
+        ranks = _ranks_in_slices(dates, factors, horizons).groupBy("trade_date", "horizon")
+        return ranks.agg(F.expr("count(*) AS stocks"), *(correlation(name, "outcome").alias(name) for name in factors))
 
-    ranks = by_group_size(rounded, ["trade_date"], ranked)
-    wide = ranks.groupBy("trade_date", "horizon").agg(
-        F.expr("count(*) AS stocks"), *(correlation(name, "outcome").alias(name) for name in factors)
-    )
+    wide = by_group_size(rounded, ["trade_date"], correlated, _ARRAY_GAIN * group_limit(rows.sparkSession))
     long = wide.unpivot(["trade_date", "horizon", "stocks"], list(factors), "factor", "rank_ic")
     return long.where(f"stocks >= {_MIN_STOCKS}").select("trade_date", "factor", "horizon", "stocks", "rank_ic")
 
 
-def _ranks_in_windows(rows: DataFrame, factors: Sequence[str], horizons: Sequence[int]) -> DataFrame:
-    """The mean ranks of factors and ``outcome`` among the rows that have an outcome at each ``horizon``.
+def _correlations_in_arrays(rows: DataFrame, factors: Sequence[str], horizons: Sequence[int]) -> DataFrame:
+    """Per date and ``horizon``, the ``stocks`` that have an outcome and each factor's rank correlation with it.
 
-    A rank is a running count of such rows, so one sort by a factor serves all horizons.
+    A rank is a running count of such stocks, so one sort by a factor serves all horizons.
     """
+    outcomes = [f"forward_{h}" for h in horizons]
+
+    def correlate(date: pa.Table) -> pa.Table:
+        levels = {name: _levels(date[name]) for name in (*factors, *outcomes)}
+        stocks, figures = [], {name: [] for name in factors}
+        for outcome in outcomes:
+            known = levels[outcome] > 0
+            y = _centred_ranks(levels[outcome][known])
+            stocks.append(len(y))
+            for name in factors:
+                x = _centred_ranks(levels[name][known])
+                scale = np.sqrt((x * x).sum() * (y * y).sum())
+                figures[name].append(np.clip((x * y).sum() / scale, -1, 1) if scale else None)
+        return pa.table(
+            {
+                "trade_date": pa.repeat(date["trade_date"][0], len(horizons)),
+                "horizon": pa.array(horizons, pa.int32()),
+                "stocks": pa.array(stocks, pa.int64()),
+                **{name: pa.array(figures[name], pa.float64()) for name in factors},
+            }
+        )
 
-    def rank(column: str, horizon: int) -> str:
-        counted = f"count(forward_{horizon}) OVER (PARTITION BY trade_date ORDER BY {column} RANGE"
-        return f"{counted} UNBOUNDED PRECEDING) - ({counted} CURRENT ROW) - 1) / 2 AS {column}_at_{horizon}"
+    numbers = rows.select("trade_date", *factors, *outcomes)
+    dates = numbers.repartition(tasks_for(rows.sparkSession, rows.count()), "trade_date").groupBy("trade_date")
+    keys = f"trade_date {dict(rows.dtypes)['trade_date']}, horizon int, stocks bigint"
+    return dates.applyInArrow(correlate, ", ".join([keys, *(f"{name} double" for name in factors)]))
 
-    ranked = spread(rows, "trade_date").selectExpr(
-        "*", *(rank(column, h) for h in horizons for column in (*factors, f"forward_{h}"))
-    )
-    entries = (
-        f"{h}, {', '.join(f'{name}_at_{h}' for name in factors)}, IF(forward_{h} IS NULL, NULL, forward_{h}_at_{h})"
-        for h in horizons
-    )
-    by_horizon = f"stack({len(horizons)}, {', '.join(entries)}) AS (horizon, {', '.join(factors)}, outcome)"
-    return ranked.selectExpr("trade_date", by_horizon).where("outcome IS NOT NULL")
+
+def _levels(numbers: pa.ChunkedArray) -> np.ndarray:
+    """Each number's place among the distinct ones, from 1, and 0 for a null."""
+    places = np.unique(numbers.to_numpy(), return_inverse=True)[1] + 1
+    return places * numbers.is_valid().to_numpy()
+
+
+def _centred_ranks(levels: np.ndarray) -> np.ndarray:
+    """Ranks less their mean, with ties getting the mean of theirs."""
+    ties = np.bincount(levels)
+    return (ties.cumsum() - (ties + len(levels)) / 2)[levels]
 
 
 def _ranks_in_slices(rows: DataFrame, factors: Sequence[str], horizons: Sequence[int]) -> DataFrame:
-    """The same ranks for dates that are too large for a window."""
+    """The mean ranks of factors and ``outcome`` at each ``horizon``, for dates that are too large for one task."""
     outcomes = ", ".join(f"{h}, forward_{h}" for h in horizons)
     pairs = rows.selectExpr(*PANEL_KEY, *factors, f"stack({len(horizons)}, {outcomes}) AS (horizon, outcome)")
     ranks = pairs.where("outcome IS NOT NULL")

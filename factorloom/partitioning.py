@@ -1,5 +1,6 @@
 """How much work one task gets."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +13,7 @@ GROUP_LIMIT_SETTING = "spark.factorloom.maxGroupRows"
 _DEFAULT_GROUP_LIMIT = 250_000
 _BROADCAST_LIMIT_BYTES = 64 * 2**20
 _SALTS = 16
+_TASK_ROWS = 500_000
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -19,12 +21,14 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
 
 
-def by_group_size(rows: DataFrame, keys: Sequence[str], transform: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
-    """Apply ``transform(rows, are_large)`` separately to the groups within and beyond ``group_limit``.
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], transform: Callable[[DataFrame, bool], DataFrame], limit: int | None = None
+) -> DataFrame:
+    """Apply ``transform(rows, are_large)`` separately to the groups within and beyond ``limit``, or ``group_limit``.
 
     This costs one counting job over the key columns, which must hold no nulls.
     """
-    large = rows.groupBy(*keys).count().where(f"count > {group_limit(rows.sparkSession)}").select(*keys)
+    large = rows.groupBy(*keys).count().where(f"count > {limit or group_limit(rows.sparkSession)}").select(*keys)
     if large.isEmpty():
         return transform(rows, False)
     large = materialize(large)
@@ -38,6 +42,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, None) or 0) for name in settings))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """``task_count``, or as many more as it takes to give each task a bounded share of so many rows."""
+    return max(task_count(spark), math.ceil(rows / _TASK_ROWS))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` into ``task_count`` partitions.
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from factorloom.operators import baskets, commission, fetches
+from factorloom.operators import baskets, commission, diagnostics, fetches
 from factorloom.operators.evaluation import Evaluation
 from factorloom.partitioning import lookup_table
 from factorloom.plans import catalog
@@ -118,3 +118,17 @@ def test_medians_are_computed_once_for_all_readers_of_the_clean_panel(cluster_li
 def test_ingestion_scans_the_bodies_of_the_files_once(cluster_like, small_market, written, tmp_path, name):
     result = JOBS[name](cluster_like, small_market, output_dir=str(tmp_path))
     assert sum(len(re.findall("ReadSchema: .*body", plan_of(rows))) for rows in [*written, result]) == 1
+
+
+def test_dates_are_ranked_with_one_sort_in_tasks_that_grow_in_number(cluster_like, monkeypatch):
+    monkeypatch.setattr("factorloom.partitioning._TASK_ROWS", 10)
+    rows = cluster_like.range(400).selectExpr(
+        "string(id) AS ts_code",
+        "DATE '2025-06-01' + int(id % 2) AS trade_date",
+        "double(id DIV 8) AS value",
+        "IF(id % 5 = 0, NULL, -double(id DIV 8)) AS forward_1",
+    )
+    ranked = diagnostics.rank_ic(rows, ["value"], [1])
+    assert plan_of(ranked).count("Sort [") == 1
+    assert int(re.search(r"hashpartitioning\(trade_date#\d+, (\d+)\)", plan_of(ranked))[1]) >= 40
+    assert [(row.stocks, row.rank_ic) for row in ranked.collect()] == [(160, -1), (160, -1)]
