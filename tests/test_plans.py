@@ -132,3 +132,8 @@ def test_dates_are_ranked_with_one_sort_in_tasks_that_grow_in_number(cluster_lik
     assert plan_of(ranked).count("Sort [") == 1
     assert int(re.search(r"hashpartitioning\(trade_date#\d+, (\d+)\)", plan_of(ranked))[1]) >= 40
     assert [(row.stocks, row.rank_ic) for row in ranked.collect()] == [(160, -1), (160, -1)]
+
+
+def test_the_summary_of_rank_correlations_holds_one_sort_per_task(cluster_like, small_market):
+    plan = plan_of(JOBS["factor_ic_summary"](cluster_like, small_market))
+    assert plan.count("Sort [") == 1 and "Window" not in plan
