@@ -60,11 +60,13 @@ def daily_medians(panel: DataFrame, columns: Sequence[str] = RATIOS) -> DataFram
     return percentiles_by_date(panel, {f"{name}_median": (name, 0.5) for name in columns})
 
 
-def fill_with_medians(panel: DataFrame, columns: Sequence[str] = RATIOS, shared: bool = False) -> DataFrame:
+def fill_with_medians(
+    panel: DataFrame, columns: Sequence[str] = RATIOS, shared: bool = False, medians: DataFrame | None = None
+) -> DataFrame:
     """Fill nulls with the date's median, adding ``<column>_median`` and the flag ``<column>_filled``."""
     flags = {f"{name}_filled": F.expr(f"{name} IS NULL AND {name}_median IS NOT NULL") for name in columns}
     values = {name: F.expr(f"coalesce({name}, {name}_median)") for name in columns}
-    medians = daily_medians(panel, columns)
+    medians = daily_medians(panel, columns) if medians is None else medians
     return join_per_date(panel, materialize(medians) if shared else medians).withColumns(flags | values)
 
 
@@ -78,15 +80,22 @@ def with_market_cap(panel: DataFrame) -> DataFrame:
     return panel.selectExpr("*", "try_divide(close * volume, turnover) * 100 AS market_cap")
 
 
-def clean(panel: DataFrame, bounds: Bounds = RATIO_BOUNDS, is_stored: bool = False, shared: bool = False) -> DataFrame:
+def clean(
+    panel: DataFrame,
+    bounds: Bounds = RATIO_BOUNDS,
+    is_stored: bool = False,
+    shared: bool = False,
+    medians: DataFrame | None = None,
+) -> DataFrame:
     """Clean rows that pair a bar with its ratios. Further columns are carried along.
 
     ``market_cap`` is added if the rows have a ``turnover``. The medians need several scans, so the input
     is first written to scratch unless it ``is_stored`` already; pass only the columns that are needed.
     If the result is ``shared`` by several actions, the medians are written too, and so are computed only once.
+    To clean only some rows of a date, pass the ``daily_medians`` of all its complete rows as ``medians``.
     """
     complete = drop_incomplete(panel) if is_stored else materialize(drop_incomplete(panel))
-    sound = drop_outliers(fill_with_medians(complete, list(bounds), shared), bounds).select(*panel.columns)
+    sound = drop_outliers(fill_with_medians(complete, list(bounds), shared, medians), bounds).select(*panel.columns)
     return with_market_cap(sound) if "turnover" in panel.columns else sound
 
 

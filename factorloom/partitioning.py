@@ -1,7 +1,8 @@
 """How much work one task gets."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,31 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, rows: int, task_bytes: int | None = None) -> Iterator[None]:
+    """Have the actions inside the block shuffle into ``tasks_for`` partitions, if those are more than usual.
+
+    Unlike a repartition, this leaves Spark free to combine rows in map tasks, to split skewed joins, and to merge
+    small partitions, up to ``task_bytes`` if that is given.
+    """
+    tasks, settings = tasks_for(spark, rows), {}
+    if tasks > task_count(spark):
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = tasks
+        if task_bytes:
+            settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = task_bytes
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Make the next join of these rows a shuffled one, for neither side of which a size bound is known.
 

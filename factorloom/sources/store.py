@@ -5,20 +5,23 @@ publishes a small JSON file that lists the folders of every partition. Until tha
 restarts see the state before the update. Nothing is changed in place.
 
 Deltas are folded into their base once they have half its rows, so that cost is in proportion to the changes too.
+Stored rows are found and hidden through a ``KeySet``, so those that an update leaves alone are not shuffled.
 """
 
 import json
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from factorloom.partitioning import group_limit, shuffles_sized_for
 from factorloom.sources.filesystem import Location
+from factorloom.sources.key_sets import KeySet
 from factorloom.sources.scratch import new_folder
 
 # Ways to partition a store. Labels of the first two sort by time.
@@ -26,17 +29,25 @@ BY_MONTH = "string(trunc(trade_date, 'month'))"
 BY_DAY = "string(trade_date)"
 WHOLE = "'all'"
 
+COMPRESSION = "zstd"
+
 Merge = Callable[[DataFrame], DataFrame]
+Filter = DataFrame | Callable[[DataFrame], DataFrame]
 
 _MAX_DELTAS = 16
 
 
 @dataclass(frozen=True)
 class Scope:
-    """The rows of some partitions that agree with a row of each of the ``filters``, in that filter's columns."""
+    """The rows of some partitions that pass all ``filters``.
+
+    A filter is a function that drops rows, or a table with one of whose rows they must agree in its columns.
+    ``size`` is the number of changed rows that the scope was made for, if that is known.
+    """
 
     partitions: list[str]
-    filters: Sequence[DataFrame]
+    filters: Sequence[Filter]
+    size: int = 0
 
 
 @dataclass(frozen=True)
@@ -45,10 +56,13 @@ class Changes:
 
     partitions: list[str]
     rows: DataFrame
+    count: int = 0
 
     def by(self, *columns: str) -> Scope:
         """All that shares these columns with a changed row."""
-        return Scope(self.partitions, [self.rows.select(*columns).distinct()])
+        values = self.rows.select(*columns).distinct()
+        # Spark would shuffle the stored rows before it learns how few dates there are.
+        return Scope(self.partitions, [F.broadcast(values) if columns == ("trade_date",) else values], self.count)
 
 
 class Store:
@@ -68,6 +82,7 @@ class Store:
         self._retained_updates = retained_updates
         self._own_paths_last_used: dict[str, int] = {}
         self._state = self._published_state()
+        self._shuffle_sizes, self._sizing = ExitStack(), Lock()
 
     @property
     def last_batch(self) -> int:
@@ -100,34 +115,42 @@ class Store:
         base = self._scan(StructType.fromJson(entry["schema"]), [entry["folders"][label] for label in labels])
         if entry.get("deltas", {}).keys().isdisjoint(labels):
             return base
-        key = F.struct(*entry["keys"])
-        replaced = self._deltas(entry, labels).select(key.alias("_key"))
-        standing = base.join(replaced, key == F.col("_key"), "left_anti")
+        count = sum(self._delta_rows(table, label) for label in labels)
+        standing = KeySet(self._deltas(entry, labels).select(*entry["keys"]), count).remove(base)
         return standing.union(self._last_changes(entry, labels).where("NOT _deleted").select(base.columns))
 
     def select(self, table: str, scope: Scope) -> DataFrame:
         """The rows of a table that lie in a scope."""
-        rows = self.read(table, scope.partitions)
-        narrowed = reduce(lambda kept, values: kept.join(values, values.columns, "left_semi"), scope.filters, rows)
-        return narrowed.select(rows.columns)
+        rows = kept = self.read(table, scope.partitions)
+        for wanted in scope.filters:
+            kept = kept.join(wanted, wanted.columns, "left_semi") if isinstance(wanted, DataFrame) else wanted(kept)
+        return kept.select(rows.columns)
+
+    def scope_of(self, table: str, rows: DataFrame, keys: Sequence[str]) -> Scope:
+        """The partitions of ``rows``, and in those that the table already has, all that shares ``keys`` with a row."""
+        counts = self.partitions_of(rows)
+        stored = [label for label in self.partitions(table) if label in counts]
+        known = rows.where(F.expr(self.partitioning).isin(stored)).select(*keys)
+        return Scope(list(counts), [KeySet(known, sum(map(counts.get, stored))).keep], sum(counts.values()))
 
     @contextmanager
     def update(self, batch_id: int | None = None) -> Iterator[None]:
         """Publish all changes made inside the block at once, or none of them if it fails."""
         try:
-            yield
+            with self._shuffle_sizes:
+                yield
             self._publish(batch_id)
         except BaseException:
             self._state = self._published_state()
             raise
         self._remove_expired()
 
-    def replace(self, table: str, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Make ``rows`` the whole content of the given partitions. Call inside ``update``."""
+    def replace(self, table: str, rows: DataFrame, partitions: Collection[str], size: int = 0) -> None:
+        """Make ``rows``, about ``size`` if known, the whole content of the given partitions. Call inside ``update``."""
         entry = self._entry(table, rows)
         if not partitions:
             return
-        written = self._write(table, rows)
+        written = self._write(table, rows, gather=size <= group_limit(self.spark))
         if strays := written.keys() - set(partitions):
             raise ValueError(f"rows for {table} fall outside the partitions being replaced: {sorted(strays)}")
         for part in ("folders", "rows", "deltas"):
@@ -140,20 +163,24 @@ class Store:
 
         ``merge`` reduces stored and new rows to one for each value of ``keys``, which hold no nulls.
         """
+        scope = self.scope_of(table, rows, keys)
+        stored = self._stored_rows(table, scope.partitions)
+        self._size_shuffles(rows.sparkSession, scope.size + stored)
         if self.partitions(table):
-            scope = Scope(list(self.partitions_of(rows)), [rows.select(*keys).distinct()])
             rows = self.select(table, scope).unionByName(rows)
-        return self._append(table, merge(rows).selectExpr("*", "false AS _deleted"), keys)
+        # The merge has a shuffle of its own, after which few rows are in few tasks already.
+        return self._append(table, merge(rows).selectExpr("*", "false AS _deleted"), keys, gather=False)
 
     def revise(self, table: str, rows: DataFrame, keys: Sequence[str], scope: Scope) -> Changes:
         """Make ``rows`` the whole content of a scope, writing only what differs. Call inside ``update``."""
+        gather = scope.size <= group_limit(self.spark)
         if set(scope.partitions).isdisjoint(self.partitions(table)):
-            return self._append(table, rows.selectExpr("*", "false AS _deleted"), keys)
+            return self._append(table, rows.selectExpr("*", "false AS _deleted"), keys, gather)
         old = self.select(table, scope).select(rows.columns).selectExpr(*keys, "struct(*) AS old")
         both = old.unionByName(rows.selectExpr(*keys, "struct(*) AS new"), allowMissingColumns=True)
         compared = both.groupBy(*keys).agg(F.expr("max(old) AS old"), F.expr("max(new) AS new"))
         different = compared.where("NOT old <=> new").selectExpr("coalesce(new, old) AS row", "new IS NULL AS _deleted")
-        return self._append(table, different.select("row.*", "_deleted"), keys)
+        return self._append(table, different.select("row.*", "_deleted"), keys, gather)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned updates, which may be archived once nobody reads them."""
@@ -166,10 +193,23 @@ class Store:
             entry.setdefault(part, {})
         return entry
 
-    def _append(self, table: str, changes: DataFrame, keys: Sequence[str]) -> Changes:
+    def _delta_rows(self, table: str, label: str) -> int:
+        return sum(self._state["tables"].get(table, {}).get("deltas", {}).get(label, {}).values())
+
+    def _stored_rows(self, table: str, labels: Sequence[str]) -> int:
+        bases = self._state["tables"].get(table, {}).get("rows", {})
+        return sum(bases.get(label, 0) + self._delta_rows(table, label) for label in labels)
+
+    def _size_shuffles(self, batch_session: SparkSession, rows: int) -> None:
+        """Until the update ends, shuffle into enough tasks for so many rows. A stream's batch has its own session."""
+        with self._sizing:
+            for session in (self.spark, batch_session):
+                self._shuffle_sizes.enter_context(shuffles_sized_for(session, rows))
+
+    def _append(self, table: str, changes: DataFrame, keys: Sequence[str], gather: bool) -> Changes:
         entry = self._entry(table, changes.drop("_deleted"))
         entry["keys"], entry["appended"] = list(keys), entry.get("appended", 0) + 1
-        written = self._write(table, changes.selectExpr("*", f"{entry['appended']}L AS _order"))
+        written = self._write(table, changes.selectExpr("*", f"{entry['appended']}L AS _order"), gather)
         for label, (folder, count) in written.items():
             if label in entry["folders"]:
                 entry["deltas"].setdefault(label, {})[folder] = count
@@ -177,14 +217,15 @@ class Store:
                 entry["folders"][label], entry["rows"][label] = folder, count
         self._compact(table)
         folders = [folder for folder, _ in written.values()]
-        return Changes(sorted(written), self._scan(StructType.fromJson(entry["schema"]), folders))
+        rows = self._scan(StructType.fromJson(entry["schema"]), folders)
+        return Changes(sorted(written), rows, sum(count for _, count in written.values()))
 
     def _compact(self, table: str) -> None:
         """Fold large deltas into their bases, and merge many small ones into one."""
         entry = self._state["tables"][table]
         sizes = {label: sum(deltas.values()) for label, deltas in entry["deltas"].items()}
         if outgrown := [label for label, size in sizes.items() if 2 * size >= entry["rows"].get(label, 0)]:
-            self.replace(table, self.read(table, outgrown), outgrown)
+            self.replace(table, self.read(table, outgrown), outgrown, self._stored_rows(table, outgrown))
         if crowded := [label for label, deltas in entry["deltas"].items() if len(deltas) > _MAX_DELTAS]:
             for label, (folder, count) in self._write(table, self._last_changes(entry, crowded)).items():
                 entry["deltas"][label] = {folder: count}
@@ -204,12 +245,16 @@ class Store:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _write(self, table: str, rows: DataFrame) -> dict[str, tuple[str, int]]:
-        """Write rows to new folders, a few files per partition, and return each partition's folder and row count."""
+    def _write(self, table: str, rows: DataFrame, gather: bool = True) -> dict[str, tuple[str, int]]:
+        """Write rows to new folders, and return each partition's folder and row count.
+
+        To ``gather`` them into a few files per partition takes a shuffle, which pays only if they are few.
+        """
         folder = f"{table}/{uuid4().hex}"
         self._own_paths_last_used[folder] = self._state["version"]
         labelled = rows.selectExpr("*", f"{self.partitioning} AS part")
-        labelled.hint("rebalance", "part").write.parquet(f"{self.path}/{folder}", partitionBy="part")
+        placed = labelled.hint("rebalance", "part") if gather else labelled
+        placed.write.parquet(f"{self.path}/{folder}", partitionBy="part", compression=COMPRESSION)
         counts = self._scan(labelled.schema, [folder]).groupBy("part").count().collect()
         return {label: (f"{folder}/part={label}", count) for label, count in counts}
 

@@ -14,7 +14,8 @@ from factorloom.concurrency import together
 from factorloom.defaults import LOOKBACK, TOP_N
 from factorloom.operators import baskets, cleaning, factors, fetches, scoring, selection
 from factorloom.operators.ordering import first_rows
-from factorloom.schemas import FETCH_ORDER, LINE_ORDER, PANEL_KEY, SOURCE_ORDER
+from factorloom.partitioning import lookup_table
+from factorloom.schemas import FETCH_ORDER, LINE_ORDER, PANEL_KEY, RATIOS, SOURCE_ORDER
 from factorloom.sources import provider_files
 from factorloom.sources.scratch import materialize
 from factorloom.sources.store import WHOLE, Changes, Scope, Store
@@ -78,24 +79,29 @@ def update_factors(
 ) -> Changes:
     """Keep 'current' and 'clean' with the given bar measures, and 'factors', whose changes are returned.
 
-    A fetch can move its date's medians, and through them the clean rows of any stock, so the touched
-    dates are cleaned again. A changed row shifts its stock's later lags across gaps of any length, so the
-    factors of those stocks are revised from the first changed partition onward. The store must be
-    partitioned by time.
+    A fetch can move its date's medians, so the rows that a median fills are cleaned again along with the
+    fetched ones. A changed row shifts its stock's later lags across gaps of any length, so each such stock's
+    factors are revised from its first changed row onward. The store must be partitioned by time.
     """
     sides = cleaning.side_by_side(_with_measures(bars, *measures), fetches.normalize(ratios))
-    dates = store.upsert("current", sides, PANEL_KEY, cleaning.current_sides).by("trade_date")
-    changed = store.revise("clean", cleaning.clean(cleaning.paired(store.select("current", dates))), PANEL_KEY, dates)
+    changed = _revise_clean(store, store.upsert("current", sides, PANEL_KEY, cleaning.current_sides))
 
     first = min(changed.partitions, default=None)
+    later = [label for label in store.partitions("current") if first and label >= first]
     stocks = materialize(changed.rows.groupBy("ts_code").agg(F.expr("min(trade_date) AS trade_date")))
-    scope = Scope([label for label in store.partitions("current") if first and label >= first], [stocks[["ts_code"]]])
+    starts = lookup_table(stocks.toDF("code", "since"), "64 + octet_length(code)")
+
+    def since_first_change(rows: DataFrame) -> DataFrame:
+        return rows.join(starts, F.expr("ts_code = code AND trade_date >= since"), "left_semi")
+
     needed = [*PANEL_KEY, "close", "pe_ttm"]
-    rows = store.select("clean", scope).selectExpr(*needed, "true AS is_revised")
+    rows = store.read("clean", later).join(starts, F.expr("ts_code = code"))
+    rows = rows.selectExpr(*needed, "trade_date >= since AS is_revised")
     if earlier := [label for label in store.partitions("clean") if first and label < first]:
         rows = rows.union(_last_rows(store, stocks[["ts_code"]], earlier, lookback).selectExpr(*needed, "false"))
     _note_first_dates(store, stocks)
     table = factors.factor_table(rows, lookback, keep=["is_revised"])
+    scope = Scope(later, [since_first_change], changed.count)
     return store.revise("factors", table.where("is_revised").drop("is_revised"), PANEL_KEY, scope)
 
 
@@ -144,6 +150,20 @@ def update_basket_moves(store: Store, bars: DataFrame, standing: DataFrame) -> N
     store.revise("moves", moves, baskets.BASKET_KEY, Scope(dates.partitions, [*dates.filters, holders]))
 
 
+def _revise_clean(store: Store, fetched: Changes) -> Changes:
+    """Clean the changed rows of 'current', and the other rows of their dates that lack a ratio."""
+    panel = cleaning.paired(store.select("current", fetched.by("trade_date")))
+    lacks_ratio = F.expr(" OR ".join(f"{name} IS NULL" for name in RATIOS))
+    ratios, lacking = together(
+        store.spark,
+        lambda: materialize(cleaning.drop_incomplete(panel).select("trade_date", *RATIOS)),
+        lambda: materialize(panel.where(lacks_ratio)),
+    )
+    rows = cleaning.paired(fetched.rows).where(~lacks_ratio).union(lacking)
+    clean = cleaning.clean(rows, is_stored=True, medians=cleaning.daily_medians(ratios))
+    return store.revise("clean", clean, PANEL_KEY, store.scope_of("clean", rows, PANEL_KEY))
+
+
 def _note_first_dates(store: Store, stocks: DataFrame) -> None:
     """Keep 'first_dates', which gets a row whenever a stock's clean rows begin earlier than they did."""
     if store.partitions("first_dates"):

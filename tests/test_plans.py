@@ -9,7 +9,12 @@ from factorloom.operators import baskets, commission, diagnostics, fetches
 from factorloom.operators.evaluation import Evaluation
 from factorloom.partitioning import lookup_table
 from factorloom.plans import catalog
+from factorloom.sources.key_sets import KeySet
 from factorloom.sources.scratch import materialize
+from factorloom.sources.store import Store
+from factorloom.streaming import handlers
+from tests.frames import values
+from tests.shuffles import shuffled_rows
 
 JOBS = catalog.jobs()
 
@@ -137,3 +142,44 @@ def test_dates_are_ranked_with_one_sort_in_tasks_that_grow_in_number(cluster_lik
 def test_the_summary_of_rank_correlations_holds_one_sort_per_task(cluster_like, small_market):
     plan = plan_of(JOBS["factor_ic_summary"](cluster_like, small_market))
     assert plan.count("Sort [") == 1 and "Window" not in plan
+
+
+def made_up_fetches(spark, stocks: int, version: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Bars and ratios of so many stocks on the 30 days of June 2025."""
+    rows = spark.range(0, 30 * stocks, 1, 2).selectExpr(
+        f"id + {version} * 1000000 AS row_id",
+        "string(id DIV 30) AS ts_code",
+        "DATE '2025-06-01' + int(id % 30) AS trade_date",
+        "CAST(trade_date AS TIMESTAMP_NTZ) AS fetched_at",
+    )
+    bars = rows.selectExpr("*", f"10D + {version} * (id % 7) AS close", "1L AS volume")
+    return bars, rows.selectExpr("*", "20D AS pe_ttm", "2D AS pb")
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_key_sets_are_exact_however_full_their_filter_is(either_spark, monkeypatch, words):
+    monkeypatch.setattr("factorloom.sources.key_sets._MAX_WORDS", words)
+    rows = either_spark.range(5000).selectExpr("nullif(id, 0) AS key")
+    keys = KeySet(either_spark.range(200).selectExpr("int(nullif(id % 100, 0)) AS key"), 200)
+    assert values(keys.keep(rows), "key") == [None, *range(1, 100)]
+    assert values(keys.remove(rows), "key") == list(range(100, 5000))
+
+
+def test_a_refresh_does_not_shuffle_the_rows_that_it_leaves_alone(cluster_like, written):
+    store = Store(cluster_like)
+    for stocks, version in ((200, 1), (1, 2)):
+        written.clear()
+        with store.update():
+            changes = handlers.update_factors(store, *made_up_fetches(cluster_like, stocks, version))
+    assert changes.rows.count() == 20
+    assert shuffled_rows(*written, store.read("factors")) < 200 * 30 / 4
+
+
+def test_a_large_update_gets_more_tasks_for_as_long_as_it_lasts(spark, monkeypatch):
+    monkeypatch.setattr("factorloom.partitioning._TASK_ROWS", 1)
+    session, setting = spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    store = Store(session)
+    with store.update():
+        handlers.update_bars(store, made_up_fetches(session, 10)[0])
+        assert session.conf.get(setting) == "300"
+    assert session.conf.get(setting, None) is None
