@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import double
 from factorloom.operators.baskets import BASKET_KEY
-from factorloom.partitioning import never_broadcast
+from factorloom.partitioning import never_broadcast, shuffles_sized_for
+from factorloom.sources.scratch import materialize
 
 WINDOW_DAYS = 90
 MIN_RETURNS = 20
 
+# A line grows many times over when it gets its history, so a task takes fewer shuffled bytes than usual.
+_TASK_BYTES = 16 * 2**20
+
 
 def with_history(lines: DataFrame, series: DataFrame) -> DataFrame:
     """Add ``history``: the stock's return, or null, on each calendar day of the window ending on the line's date.
@@ -28,29 +32,32 @@ def value_at_risk(targets: DataFrame, series: DataFrame, tail: float = 0.05) ->
     Of the worst ``tail`` of those days, rounded up, ``value_at_risk`` is the least loss and
     ``expected_shortfall`` the mean one. A stock without a return on a day counts as unchanged, and
     ``covered_weight`` sums the weights of the stocks that have any. Every basket gets a row; with fewer than
-    ``MIN_RETURNS`` days as ``scenarios``, both losses are null. ``targets`` is read twice.
+    ``MIN_RETURNS`` days as ``scenarios``, both losses are null. ``targets`` is read more than once.
     """
     if not 0 < tail <= 1:
         raise ValueError(f"tail must be above 0 and at most 1, not {tail}")
     lines = with_history(targets.where("weight != 0"), series)
-    lines = lines.selectExpr("*", "array_position(transform(history, move -> move IS NOT NULL), true) - 1 AS first_day")
-    days = lines.selectExpr("*", "posexplode(history) AS (day, move)").where("move IS NOT NULL")
-    scenarios = days.groupBy(*BASKET_KEY, "day").agg(
-        F.expr("0 - sum(weight * move) AS loss"), F.expr("sum(weight) FILTER (WHERE day = first_day) AS entering")
-    )
-    every_basket = scenarios.unionByName(targets.select(*BASKET_KEY), allowMissingColumns=True)
-    baskets = every_basket.groupBy(*BASKET_KEY).agg(
-        F.expr("count(loss) AS scenarios"),
-        F.expr("coalesce(sum(entering), 0) AS covered_weight"),
-        F.expr(f"slice(sort_array(collect_list(loss), false), 1, ceil(count(loss) * {double(tail)} - 1e-9)) AS worst"),
+    # With a sum for each day side by side, a basket is one row of the shuffle and map tasks still combine its lines.
+    losses = ", ".join(f"0 - sum(weight * history[{day}])" for day in range(WINDOW_DAYS))
+    baskets = lines.groupBy(*BASKET_KEY).agg(
+        F.expr(f"array({losses}) AS losses"),
+        F.expr("sum(weight) FILTER (WHERE array_max(history) IS NOT NULL) AS covered_weight"),
     )
-    return baskets.withColumn("worst", F.expr(f"IF(scenarios >= {MIN_RETURNS}, worst, NULL)")).selectExpr(
+    counted = baskets.withColumn("scenarios", F.expr("bigint(size(array_compact(losses)))"))
+    worst = f"slice(sort_array(losses, false), 1, ceil(scenarios * {double(tail)} - 1e-9))"
+    risks = counted.withColumn("worst", F.expr(f"IF(scenarios >= {MIN_RETURNS}, {worst}, NULL)")).selectExpr(
         *BASKET_KEY,
         "scenarios",
         "covered_weight",
         "array_min(worst) AS value_at_risk",
         "aggregate(worst, 0D, (total, loss) -> total + loss) / size(worst) AS expected_shortfall",
     )
+    with shuffles_sized_for(targets.sparkSession, targets.count(), _TASK_BYTES):
+        every_basket = materialize(risks).unionByName(targets.select(*BASKET_KEY), allowMissingColumns=True)
+    return every_basket.groupBy(*BASKET_KEY).agg(
+        *(F.expr(f"coalesce(max({name}), 0) AS {name}") for name in ("scenarios", "covered_weight")),
+        *(F.expr(f"max({name}) AS {name}") for name in ("value_at_risk", "expected_shortfall")),
+    )
 
 
 def _stretches(series: DataFrame) -> DataFrame:

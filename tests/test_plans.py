@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from factorloom.models import scenarios
 from factorloom.operators import baskets, commission, diagnostics, fetches
 from factorloom.operators.evaluation import Evaluation
 from factorloom.partitioning import lookup_table
@@ -183,3 +184,15 @@ def test_a_large_update_gets_more_tasks_for_as_long_as_it_lasts(spark, monkeypat
         handlers.update_bars(store, made_up_fetches(session, 10)[0])
         assert session.conf.get(setting) == "300"
     assert session.conf.get(setting, None) is None
+
+
+def test_value_at_risk_shuffles_baskets_and_not_each_of_their_days(cluster_like, written):
+    series = cluster_like.range(5).selectExpr(
+        "string(id) AS ts_code", "sequence(1, 90) AS days", "array_repeat(-0.01D, 90) AS returns"
+    )
+    targets = cluster_like.range(200).selectExpr(
+        "id DIV 5 AS portfolio_id", "date_from_unix_date(90) AS trade_date", "string(id % 5) AS ts_code", "0.2D weight"
+    )
+    risks = scenarios.value_at_risk(targets, series)
+    assert shuffled_rows(*written, risks) < 4 * 200
+    assert [row[2:] for row in risks.collect()] == [pytest.approx((90, 1, 0.01, 0.01))] * 40
