@@ -196,3 +196,10 @@ def test_value_at_risk_shuffles_baskets_and_not_each_of_their_days(cluster_like,
     risks = scenarios.value_at_risk(targets, series)
     assert shuffled_rows(*written, risks) < 4 * 200
     assert [row[2:] for row in risks.collect()] == [pytest.approx((90, 1, 0.01, 0.01))] * 40
+
+
+def test_the_rows_of_changed_dates_are_found_without_shuffling_them(cluster_like):
+    store = Store(cluster_like)
+    with store.update():
+        changes = handlers.update_bars(store, made_up_fetches(cluster_like, 200)[0])
+    assert shuffled_rows(store.select("bars", changes.by("trade_date"))) < 200 * 30 / 4
