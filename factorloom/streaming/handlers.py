@@ -64,10 +64,18 @@ def update_matches(store: Store, bars: DataFrame, ratios: DataFrame, within_hour
         lambda: store.upsert("bar_fetches", _with_measures(bars, "close"), ["row_id"], _without_copies),
         lambda: store.upsert("ratio_fetches", fetches.normalize(ratios), ["row_id"], _without_copies),
     )
-    touched = sorted({*by_bars.partitions, *by_ratios.partitions})
-    scope = Changes(touched, by_bars.rows.unionByName(by_ratios.rows, allowMissingColumns=True)).by(*PANEL_KEY)
-    fetched = store.select("bar_fetches", scope), store.select("ratio_fetches", scope)
-    store.revise("matches", fetches.match_fetches(*fetched, within_hours), ["bar_row_id", "valuation_row_id"], scope)
+    touched = store.scope_of("matches", by_bars.rows[[*PANEL_KEY]].union(by_ratios.rows[[*PANEL_KEY]]), PANEL_KEY)
+    known = [label for label in touched.partitions if label in store.partitions("matches")]
+    fresh = [label for label in touched.partitions if label not in known]
+    tables, key = ("bar_fetches", "ratio_fetches"), ["bar_row_id", "valuation_row_id"]
+    if known:
+        scope = Scope(known, touched.filters)
+        fetched = together(store.spark, *(partial(materialize, store.select(table, scope)) for table in tables))
+        store.revise("matches", fetches.match_fetches(*fetched, within_hours), key, scope)
+    # A partition without matches is matched whole, with nothing to look up or to compare.
+    if fresh or not known:
+        fetched = [store.read(table, fresh) for table in tables]
+        store.revise("matches", fetches.match_fetches(*fetched, within_hours), key, Scope(fresh, [], touched.size))
 
 
 def update_factors(

@@ -203,3 +203,15 @@ def test_the_rows_of_changed_dates_are_found_without_shuffling_them(cluster_like
     with store.update():
         changes = handlers.update_bars(store, made_up_fetches(cluster_like, 200)[0])
     assert shuffled_rows(store.select("bars", changes.by("trade_date"))) < 200 * 30 / 4
+
+
+def test_the_matches_of_a_new_month_are_neither_looked_up_nor_compared(cluster_like, written):
+    store, june = Store(cluster_like), made_up_fetches(cluster_like, 100)
+    may = [rows.withColumn("trade_date", rows.trade_date - 30) for rows in made_up_fetches(cluster_like, 1, 2)]
+    for batch in (may, june):
+        written.clear()
+        with store.update():
+            handlers.update_matches(store, *batch)
+    # A fetch is shuffled to drop its copies, to count its key and to be joined, and so few matches are gathered.
+    assert shuffled_rows(*written) <= (3 * 2 + 1) * 3000
+    assert store.read("matches", ["2025-06-01"]).where("bar_row_id = valuation_row_id").count() == 3000
