@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factorloom.concurrency import together
 from factorloom.sources.filesystem import Location
-from factorloom.sources.store import Store
+from factorloom.sources.store import COMPRESSION, Store
 from factorloom.sources.tables import read_market_table
 from factorloom.streaming.feeds import BatchHandler, follow
 
@@ -62,8 +62,8 @@ def _prepare_deliveries(store: Store, history: Mapping[str, DataFrame], deliveri
         name, delivery = uuid4().hex, delivery_number(list(history.values()), deliveries)
 
         def write(table: str) -> None:
-            rows = history[table].withColumn("delivery", delivery)
-            rows.write.parquet(f"{store.path}/_waiting/{name}/{table}", partitionBy="delivery")
+            writer = history[table].withColumn("delivery", delivery).write.partitionBy("delivery")
+            writer.parquet(f"{store.path}/_waiting/{name}/{table}", compression=COMPRESSION)
 
         together(store.spark, *(partial(write, table) for table in history))
         record.write_text(name)

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -14,6 +15,7 @@ from factorloom.sources.key_sets import KeySet
 from factorloom.sources.scratch import materialize
 from factorloom.sources.store import Store
 from factorloom.streaming import handlers
+from factorloom.streaming.replay import replay
 from tests.frames import values
 from tests.shuffles import shuffled_rows
 
@@ -215,3 +217,10 @@ def test_the_matches_of_a_new_month_are_neither_looked_up_nor_compared(cluster_l
     # A fetch is shuffled to drop its copies, to count its key and to be joined, and so few matches are gathered.
     assert shuffled_rows(*written) <= (3 * 2 + 1) * 3000
     assert store.read("matches", ["2025-06-01"]).where("bar_row_id = valuation_row_id").count() == 3000
+
+
+def test_deliveries_and_stored_tables_are_compressed_tightly(spark, small_market, tmp_path):
+    replay(small_market, ["stock_daily"], Store(spark, str(tmp_path)), handlers.update_bars, deliveries=1)
+    for folder in ("inbox", "bars"):
+        files = (tmp_path / folder).rglob("*.parquet")
+        assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
