@@ -224,3 +224,8 @@ def test_deliveries_and_stored_tables_are_compressed_tightly(spark, small_market
     for folder in ("inbox", "bars"):
         files = (tmp_path / folder).rglob("*.parquet")
         assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_the_nightly_run_shuffles_each_history_once_to_store_it(cluster_like, small_market, written):
+    JOBS["roll_strategy_forward"](cluster_like, small_market)
+    assert [plan_of(rows).count("Exchange") for rows in written if "part" in rows.columns] == [1, 1]
