@@ -17,6 +17,7 @@ from factorloom.plans.fetch_buckets import BUCKET_FOLDER_SETTING, FetchBuckets
 from factorloom.plans.market import Market
 from factorloom.schemas import BAR_MEASURES, LINE_ORDER, PANEL_KEY, RATIOS
 from factorloom.sources import provider_files
+from factorloom.sources.key_sets import KeySet
 from factorloom.sources.scratch import materialize, new_folder, scratch_scope
 from factorloom.sources.store import Store
 from factorloom.sources.tables import OutputFolder
@@ -63,10 +64,11 @@ def merge_landed_bars(spark: SparkSession, data_dir: str, *, store_dir: str | No
             lambda: handlers.update_bars(store, market.table("stock_daily")),
             lambda: materialize(landed),
         )
-    actions = fetches.merge_actions(store.read("bars", store.partitions_of(incoming)), incoming)
+    actions = fetches.merge_actions(store.select("bars", store.scope_of("bars", incoming, PANEL_KEY)), incoming)
     with store.update():
-        handlers.update_bars(store, incoming)
-    merged = store.read("bars").join(actions, list(PANEL_KEY), "left")
+        changes = handlers.update_bars(store, incoming)
+    touched, others = KeySet(incoming.select(*PANEL_KEY), changes.count).split(store.read("bars"))
+    merged = touched.join(materialize(actions), list(PANEL_KEY), "left").unionByName(others, allowMissingColumns=True)
     return merged.selectExpr(*PANEL_KEY, *BAR_MEASURES, "coalesce(action, 'kept') AS action")
 
 

@@ -229,3 +229,9 @@ def test_deliveries_and_stored_tables_are_compressed_tightly(spark, small_market
 def test_the_nightly_run_shuffles_each_history_once_to_store_it(cluster_like, small_market, written):
     JOBS["roll_strategy_forward"](cluster_like, small_market)
     assert [plan_of(rows).count("Exchange") for rows in written if "part" in rows.columns] == [1, 1]
+
+
+def test_a_merge_labels_its_bars_without_shuffling_the_history(cluster_like, small_market, monkeypatch):
+    monkeypatch.setattr("factorloom.sources.key_sets._BROADCAST_KEYS", 0)
+    merged = JOBS["merge_landed_bars"](cluster_like, small_market)
+    assert shuffled_rows(merged) < merged.count()
