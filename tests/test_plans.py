@@ -155,7 +155,7 @@ def made_up_fetches(spark, stocks: int, version: int = 1) -> tuple[DataFrame, Da
         "DATE '2025-06-01' + int(id % 30) AS trade_date",
         "CAST(trade_date AS TIMESTAMP_NTZ) AS fetched_at",
     )
-    bars = rows.selectExpr("*", f"10D + {version} * (id % 7) AS close", "1L AS volume")
+    bars = rows.selectExpr("*", f"10D + {version} * (row_id % 1000000 % 7) AS close", "1L AS volume")
     return bars, rows.selectExpr("*", "20D AS pe_ttm", "2D AS pb")
 
 
