@@ -1,8 +1,10 @@
 """How much work one task gets."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,16 @@ _DEFAULT_GROUP_LIMIT = 250_000
 _BROADCAST_LIMIT_BYTES = 64 * 2**20
 _SALTS = 16
 _TASK_ROWS = 500_000
+# Spark heeds the second only while it merges small partitions.
+_TASK_COUNT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+# An eighth of Spark's defaults, since a row that is being sorted is about ten times as large as on disk.
+_TASK_INPUT_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 * 2**20,
+    "spark.sql.files.openCostInBytes": 2**19,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 * 2**20,
+}
+
+_sizing = Lock()
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -39,8 +51,8 @@ def by_group_size(
 
 def task_count(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, but at least one per core."""
-    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
-    return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, None) or 0) for name in settings))
+    counts = (int(spark.conf.get(name, None) or 0) for name in _TASK_COUNT_SETTINGS)
+    return max(spark.sparkContext.defaultParallelism, *counts)
 
 
 def tasks_for(spark: SparkSession, rows: int) -> int:
@@ -66,9 +78,35 @@ def shuffles_sized_for(spark: SparkSession, rows: int, task_bytes: int | None =
     """
     tasks, settings = tasks_for(spark, rows), {}
     if tasks > task_count(spark):
-        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = tasks
+        settings = dict.fromkeys(_TASK_COUNT_SETTINGS, tasks)
         if task_bytes:
             settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = task_bytes
+    with _overridden(spark, settings):
+        yield
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, rows: int = 0) -> Iterator[None]:
+    """Give each task of the actions inside the block a share of so many rows that it can sort in memory.
+
+    Shuffles are sized for the rows, and neither file splits nor merged partitions grow beyond a few megabytes.
+    Settings that are stricter already stay as they are.
+    """
+    with ExitStack() as stack:
+        with _sizing:
+            caps = {name: cap for name, cap in _TASK_INPUT_BYTES.items() if cap < _bytes(spark.conf.get(name))}
+            stack.enter_context(_overridden(spark, caps))
+            stack.enter_context(shuffles_sized_for(spark, rows))
+        yield
+
+
+def _bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+@contextmanager
+def _overridden(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
     previous = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)

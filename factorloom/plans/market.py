@@ -10,6 +10,7 @@ from factorloom.concurrency import together
 from factorloom.defaults import BENCHMARK, CAPITAL, INDEX_CODE
 from factorloom.operators import baskets, calendars, cleaning, factors, fetches, scoring, universe
 from factorloom.operators.evaluation import Evaluation
+from factorloom.partitioning import bounded_tasks
 from factorloom.plans.fetch_buckets import BUCKET_FOLDER_SETTING, FetchBuckets
 from factorloom.schemas import BAR_MEASURES, FETCH_ORDER, PANEL_KEY
 from factorloom.sources.landing import LandedTable, Landing, LandingFolder
@@ -44,6 +45,10 @@ class Market:
         """Every fetch of a stock's valuation ratios."""
         return fetches.normalize(self.table("valuation"))
 
+    def fetch_count(self) -> int:
+        """How many fetches of bars and ratios there are. No column is read for this."""
+        return self.table("stock_daily").select().union(self.table("valuation").select()).count()
+
     def current_bars(self, *measures: str) -> DataFrame:
         """The latest fetch of every bar."""
         return fetches.latest(self.bar_fetches(*measures))
@@ -91,7 +96,9 @@ class Market:
     def factors(self, *horizons: int) -> DataFrame:
         """The factor table, ready to be read many times, with the forward returns of the horizons given."""
         outcomes = [f"forward_{horizon}{suffix}" for horizon in horizons for suffix in ("", "_date")]
-        return materialize(factors.factor_table(factors.with_forward_returns(self.clean(), horizons), keep=outcomes))
+        with bounded_tasks(self.spark, self.fetch_count()):
+            rows = factors.with_forward_returns(self.clean(), horizons)
+            return materialize(factors.factor_table(rows, keep=outcomes))
 
     def scores(self, *horizons: int) -> DataFrame:
         """The ``factors`` with their z-scores and composite score on every date."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from factorloom.models import scenarios
 from factorloom.operators import baskets, commission, diagnostics, fetches
 from factorloom.operators.evaluation import Evaluation
-from factorloom.partitioning import lookup_table
+from factorloom.partitioning import bounded_tasks, lookup_table
 from factorloom.plans import catalog
 from factorloom.sources.key_sets import KeySet
 from factorloom.sources.scratch import materialize
@@ -17,6 +17,7 @@ from factorloom.sources.store import Store
 from factorloom.streaming import handlers
 from factorloom.streaming.replay import replay
 from tests.frames import values
+from tests.markets import awkward_tables
 from tests.shuffles import shuffled_rows
 
 JOBS = catalog.jobs()
@@ -147,6 +148,32 @@ def test_the_summary_of_rank_correlations_holds_one_sort_per_task(cluster_like,
     assert plan.count("Sort [") == 1 and "Window" not in plan
 
 
+def test_fetches_are_paired_and_lagged_in_tasks_that_grow_in_number(cluster_like, awkward_market, monkeypatch):
+    fetched = sum(len(awkward_tables()[name]) for name in ("stock_daily", "valuation"))
+    monkeypatch.setattr("factorloom.partitioning._TASK_ROWS", fetched // 20)
+    plans, construct = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(plan_of(rows))
+        construct(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    JOBS["factor_ic_summary"](cluster_like, awkward_market)
+    tasks = re.findall(r"hashpartitioning\(ts_code#[^)]*, (\d+)\)", "".join(plans))
+    assert len(tasks) == 2 and min(map(int, tasks)) >= 20
+
+
+def test_bounded_tasks_keep_stricter_settings_and_restore_the_others(spark):
+    session = spark.newSession()
+    splits, merged = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session.conf.set(splits, "1GB")
+    session.conf.set(merged, "2k")
+    before = session.conf.getAll
+    with bounded_tasks(session, 10**9):
+        assert (session.conf.get(splits), session.conf.get(merged)) == (str(16 * 2**20), "2k")
+    assert session.conf.getAll == before
+
+
 def made_up_fetches(spark, stocks: int, version: int = 1) -> tuple[DataFrame, DataFrame]:
     """Bars and ratios of so many stocks on the 30 days of June 2025."""
     rows = spark.range(0, 30 * stocks, 1, 2).selectExpr(
