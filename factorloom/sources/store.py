@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorloom.partitioning import group_limit, shuffles_sized_for
+from factorloom.partitioning import bounded_tasks, group_limit
 from factorloom.sources.filesystem import Location
 from factorloom.sources.key_sets import KeySet
 from factorloom.sources.scratch import new_folder
@@ -172,15 +172,22 @@ class Store:
         return self._append(table, merge(rows).selectExpr("*", "false AS _deleted"), keys, gather=False)
 
     def revise(self, table: str, rows: DataFrame, keys: Sequence[str], scope: Scope) -> Changes:
-        """Make ``rows`` the whole content of a scope, writing only what differs. Call inside ``update``."""
+        """Make ``rows`` the whole content of a scope, writing only what differs. Call inside ``update``.
+
+        In a large scope ``rows`` may be read twice, so that those of new partitions need no shuffle to be compared.
+        """
         gather = scope.size <= group_limit(self.spark)
-        if set(scope.partitions).isdisjoint(self.partitions(table)):
-            return self._append(table, rows.selectExpr("*", "false AS _deleted"), keys, gather)
-        old = self.select(table, scope).select(rows.columns).selectExpr(*keys, "struct(*) AS old")
-        both = old.unionByName(rows.selectExpr(*keys, "struct(*) AS new"), allowMissingColumns=True)
-        compared = both.groupBy(*keys).agg(F.expr("max(old) AS old"), F.expr("max(new) AS new"))
-        different = compared.where("NOT old <=> new").selectExpr("coalesce(new, old) AS row", "new IS NULL AS _deleted")
-        return self._append(table, different.select("row.*", "_deleted"), keys, gather)
+        fresh = set(scope.partitions).difference(self.partitions(table))
+        inserted = rows.selectExpr("*", "false AS _deleted")
+        if fresh.issuperset(scope.partitions):
+            changes = inserted
+        elif gather or not fresh:
+            changes = _differences(self.select(table, scope), rows, keys)
+        else:
+            is_fresh = F.expr(self.partitioning).isin(list(fresh)).eqNullSafe(True)
+            revised = _differences(self.select(table, scope), rows.where(~is_fresh), keys)
+            changes = revised.union(inserted.where(is_fresh))
+        return self._append(table, changes, keys, gather)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned updates, which may be archived once nobody reads them."""
@@ -204,7 +211,7 @@ class Store:
         """Until the update ends, shuffle into enough tasks for so many rows. A stream's batch has its own session."""
         with self._sizing:
             for session in (self.spark, batch_session):
-                self._shuffle_sizes.enter_context(shuffles_sized_for(session, rows))
+                self._shuffle_sizes.enter_context(bounded_tasks(session, rows))
 
     def _append(self, table: str, changes: DataFrame, keys: Sequence[str], gather: bool) -> Changes:
         entry = self._entry(table, changes.drop("_deleted"))
@@ -292,3 +299,12 @@ class Store:
 
     def _at(self, relative_path: str) -> Location:
         return Location(self.spark, f"{self.path}/{relative_path}")
+
+
+def _differences(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that are new or differ from the stored ones, and as ``_deleted`` the stored ones that are gone."""
+    old = stored.select(rows.columns).selectExpr(*keys, "struct(*) AS old")
+    both = old.unionByName(rows.selectExpr(*keys, "struct(*) AS new"), allowMissingColumns=True)
+    compared = both.groupBy(*keys).agg(F.expr("max(old) AS old"), F.expr("max(new) AS new"))
+    different = compared.where("NOT old <=> new").selectExpr("coalesce(new, old) AS row", "new IS NULL AS _deleted")
+    return different.select("row.*", "_deleted")

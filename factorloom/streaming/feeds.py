@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from factorloom.partitioning import bounded_tasks
 from factorloom.schemas import MARKET_TABLES
 from factorloom.sources.scratch import scratch_scope
 from factorloom.sources.store import Store
@@ -43,4 +44,6 @@ def follow(
 
     merged = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), streams)
     writer = merged.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{store.path}/_checkpoint")
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    # A stream splits its files by the settings with which it was started.
+    with bounded_tasks(store.spark):
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

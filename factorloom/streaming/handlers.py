@@ -23,6 +23,9 @@ from factorloom.sources.store import WHOLE, Changes, Scope, Store
 # The partitioning that a store for ``update_feed_health`` needs.
 BY_FETCH_MONTH = "string(trunc(date(hour_start), 'month'))"
 
+# Calendar days within which a stock usually has a clean row. Results do not depend on it.
+_DAYS_PER_ROW = 3
+
 
 def update_bars(store: Store, bars: DataFrame) -> Changes:
     """Keep 'bars': the latest fetch or landed line of each stock and date."""
@@ -104,6 +107,8 @@ def update_factors(
 
     needed = [*PANEL_KEY, "close", "pe_ttm"]
     rows = store.read("clean", later).join(starts, F.expr("ts_code = code"))
+    if len(set(later).intersection(store.partitions("factors"))) > 2:
+        rows = _within_reach(rows, lookback)
     rows = rows.selectExpr(*needed, "trade_date >= since AS is_revised")
     if earlier := [label for label in store.partitions("clean") if first and label < first]:
         rows = rows.union(_last_rows(store, stocks[["ts_code"]], earlier, lookback).selectExpr(*needed, "false"))
@@ -168,7 +173,7 @@ def _revise_clean(store: Store, fetched: Changes) -> Changes:
         lambda: materialize(panel.where(lacks_ratio)),
     )
     rows = cleaning.paired(fetched.rows).where(~lacks_ratio).union(lacking)
-    clean = cleaning.clean(rows, is_stored=True, medians=cleaning.daily_medians(ratios))
+    clean = cleaning.clean(rows, is_stored=True, shared=True, medians=cleaning.daily_medians(ratios))
     return store.revise("clean", clean, PANEL_KEY, store.scope_of("clean", rows, PANEL_KEY))
 
 
@@ -181,6 +186,17 @@ def _note_first_dates(store: Store, stocks: DataFrame) -> None:
         store.upsert("first_dates", stocks, PANEL_KEY, _without_copies)
 
 
+def _within_reach(rows: DataFrame, n: int) -> DataFrame:
+    """Drop the older rows of the stocks that have ``n`` rows shortly before their ``since``, as no lag gets there.
+
+    Otherwise one old correction would have the whole history of every fetched stock shuffled.
+    """
+    is_old = f"trade_date < date_sub(since, {_DAYS_PER_ROW * n})"
+    recent = rows.where(f"trade_date < since AND NOT {is_old}").groupBy("ts_code").count()
+    covered = lookup_table(recent.where(f"count >= {n}").selectExpr("ts_code AS covered"), "64 + octet_length(covered)")
+    return rows.join(covered, F.expr(f"ts_code = covered AND {is_old}"), "left_anti")
+
+
 def _last_rows(store: Store, stocks: DataFrame, partitions: list[str], n: int) -> DataFrame:
     """The stocks' last ``n`` clean rows in some partitions, which are read backwards only as far as that takes."""
     span = 1

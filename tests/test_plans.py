@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from factorloom.models import scenarios
-from factorloom.operators import baskets, commission, diagnostics, fetches
+from factorloom.operators import baskets, commission, diagnostics, factors, fetches
 from factorloom.operators.evaluation import Evaluation
-from factorloom.partitioning import bounded_tasks, lookup_table
+from factorloom.partitioning import GROUP_LIMIT_SETTING, bounded_tasks, lookup_table
 from factorloom.plans import catalog
 from factorloom.sources.key_sets import KeySet
 from factorloom.sources.scratch import materialize
-from factorloom.sources.store import Store
+from factorloom.sources.store import Scope, Store
 from factorloom.streaming import handlers
 from factorloom.streaming.replay import replay
 from tests.frames import values
@@ -234,6 +234,44 @@ def test_the_rows_of_changed_dates_are_found_without_shuffling_them(cluster_like
     assert shuffled_rows(store.select("bars", changes.by("trade_date"))) < 200 * 30 / 4
 
 
+def test_a_large_revision_compares_only_the_rows_of_stored_months(spark, written):
+    session = spark.newSession()
+    session.conf.set(GROUP_LIMIT_SETTING, "100")
+    store, months = Store(session), ["2025-05-01", "2025-06-01"]
+    rows = session.range(1000).selectExpr("id", "DATE '2025-06-01' - int(id < 10) AS trade_date", "0 AS x")
+    for content in (rows.where("id < 10"), rows.where("id > 0").withColumn("x", (rows.id == 1).cast("int"))):
+        written.clear()
+        with store.update():
+            changes = store.revise("t", content, ["id"], Scope(months, [], 1000))
+    assert shuffled_rows(*written) < 100
+    assert values(changes.rows, "id") == [0, 1, *range(10, 1000)]
+    assert sorted(store.read("t").collect()) == sorted(content.collect())
+
+
+def test_an_old_correction_does_not_shuffle_the_history_of_other_stocks(spark, monkeypatch):
+    # Made-up fetches of 20 stocks on 120 days. Stock 1 pauses for seven weeks before its last days.
+    rows = spark.range(0, 2400, 1, 2).selectExpr(
+        "id AS row_id",
+        "string(id DIV 120) AS ts_code",
+        "DATE '2025-01-01' + int(id % 120) AS trade_date",
+        "CAST(trade_date AS TIMESTAMP_NTZ) AS fetched_at",
+    )
+    rows, is_late = rows.where("row_id NOT BETWEEN 181 AND 229"), "row_id = 3 OR row_id % 120 = 119"
+    store, lagged, factor_table = Store(spark), [], factors.factor_table
+
+    def counting(clean, *arguments, **options):
+        lagged.append(clean.count())
+        return factor_table(clean, *arguments, **options)
+
+    monkeypatch.setattr(factors, "factor_table", counting)
+    for batch in (rows.where(f"NOT ({is_late})"), rows.where(is_late)):
+        bars = batch.selectExpr("*", "10D + row_id % 7 AS close", "1L AS volume")
+        with store.update():
+            handlers.update_factors(store, bars, batch.selectExpr("*", "20D AS pe_ttm", "2D AS pb"))
+    assert lagged[1] == 120 + 71 + 18 * 31
+    assert sorted(store.read("factors").collect()) == sorted(factor_table(store.read("clean")).collect())
+
+
 def test_the_matches_of_a_new_month_are_neither_looked_up_nor_compared(cluster_like, written):
     store, june = Store(cluster_like), made_up_fetches(cluster_like, 100)
     may = [rows.withColumn("trade_date", rows.trade_date - 30) for rows in made_up_fetches(cluster_like, 1, 2)]
