@@ -13,6 +13,7 @@ from factorloom.partitioning import by_group_size
 from factorloom.schemas import BAR_MEASURES, FETCH_ORDER, PANEL_KEY, RATIOS, SOURCE_ORDER
 
 _MEASURES = f"struct({', '.join(BAR_MEASURES)})"
+_FIRST_REPORT = "coalesce(first_report, last_report)"
 
 
 def without_unknowns(rows: DataFrame) -> DataFrame:
@@ -54,16 +55,20 @@ def with_first_report(ratios: DataFrame) -> DataFrame:
 
 
 def first_and_last(reports: DataFrame) -> DataFrame:
-    """The earliest and the latest report of each stock and date. The result can be merged again."""
-    return reports.groupBy(*PANEL_KEY).agg(
-        F.expr("min(first_report) AS first_report"), F.expr("max(last_report) AS last_report")
+    """The earliest and the latest report of each stock and date. The result can be merged again.
+
+    ``first_report`` is null where there is only one report, so that it is not stored twice.
+    """
+    merged = reports.groupBy(*PANEL_KEY).agg(
+        F.expr(f"min({_FIRST_REPORT}) AS first_report"), F.expr("max(last_report) AS last_report")
     )
+    return merged.withColumn("first_report", F.expr("IF(first_report <=> last_report, NULL, first_report)"))
 
 
 def restatements(reports: DataFrame) -> DataFrame:
     """Current ratios beside those first reported, and whether the two differ."""
     unchanged = " AND ".join(f"first_report.{name} <=> last_report.{name}" for name in RATIOS)
-    return reports.selectExpr(
+    return reports.withColumn("first_report", F.expr(_FIRST_REPORT)).selectExpr(
         *PANEL_KEY,
         *(f"last_report.{name}" for name in (*RATIOS, "fetched_at")),
         *(f"first_report.{name} AS first_{name}" for name in RATIOS),

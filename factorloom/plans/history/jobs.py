@@ -7,12 +7,13 @@ simply run again on the same ``store_dir``.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.concurrency import together
 from factorloom.defaults import STEP_DAYS, TOP_N
 from factorloom.operators import bars, calendars, cleaning, factors, fetches, scoring, selection
+from factorloom.partitioning import bounded_tasks, lookup_table
 from factorloom.plans.fetch_buckets import BUCKET_FOLDER_SETTING, FetchBuckets
 from factorloom.plans.market import Market
 from factorloom.schemas import BAR_MEASURES, LINE_ORDER, PANEL_KEY, RATIOS
@@ -108,21 +109,27 @@ def roll_strategy_forward(
     'kept' or 'removed'; a removed one has no score or weight. Raises ``NoDataError`` without a rebalance date.
     """
     market, store = Market(spark, data_dir), Store(spark, store_dir)
+    is_new_store = not (store.partitions("bars") or store.partitions("ratios"))
 
-    def merge(table: str, feed: str, handler: BatchHandler) -> None:
-        landed = provider_files.parse_feed(market.table("provider_files"), feed)
-        handler(store, market.table(table).unionByName(materialize(landed), allowMissingColumns=True))
+    def merge(table: str, feed: str, handler: BatchHandler) -> DataFrame:
+        landed = materialize(provider_files.parse_feed(market.table("provider_files"), feed))
+        handler(store, market.table(table).unionByName(landed, allowMissingColumns=True))
+        return fetches.normalize(landed.select(*PANEL_KEY))
 
     with store.update():
-        *_, old_factors = together(
+        bar_keys, ratio_keys = together(
             spark,
             lambda: merge("stock_daily", "bars", handlers.update_bars),
             lambda: merge("valuation", "valuation", handlers.update_ratios),
-            market.factors,
         )
+    prices = store.read("bars").select(*PANEL_KEY, "close", "volume")
     ratios = fetches.restatements(store.read("ratios")).select(*PANEL_KEY, *RATIOS)
-    clean = cleaning.clean(store.read("bars").select(*PANEL_KEY, "close", "volume").join(ratios, list(PANEL_KEY)))
-    table = selection.require_factors(materialize(factors.factor_table(clean)))
+    with bounded_tasks(spark, prices.count() + ratios.count()):
+        merged = materialize(prices.join(ratios, list(PANEL_KEY)))
+        table = selection.require_factors(materialize(factors.factor_table(cleaning.clean(merged, is_stored=True))))
+    # An older store may hold rows that are neither in the logs nor in these files.
+    old_panel = _panel_before_merge(market, merged, bar_keys.union(ratio_keys)) if is_new_store else None
+    old_factors = market.factors(panel=old_panel)
     scored = scoring.composite_scores(calendars.on_rebalance_dates(table, step_days))
     picks = materialize(selection.best_stocks(scored, "composite_score", top_n))
     OutputFolder(spark, output_dir).write("portfolio_holding", picks)
@@ -199,6 +206,22 @@ def resample_bars(spark: SparkSession, data_dir: str, *, frequencies: Sequence[s
     return bars.resample(cleaning.drop_incomplete(current), frequencies)
 
 
+def _panel_before_merge(market: Market, merged: DataFrame, landed_keys: DataFrame) -> DataFrame:
+    """The market's own panel, given the one that has landed rows ``merged`` into it.
+
+    The two agree before a stock's first landed date, so only the fetches from there on are paired again.
+    """
+    first_dates = landed_keys.groupBy("ts_code").agg(F.expr("min(trade_date) AS since"))
+    starts = lookup_table(first_dates, "64 + octet_length(ts_code)")
+    may_differ = F.expr("ts_code IS NULL OR coalesce(trade_date >= since, false)")
+
+    def only(rows: DataFrame, condition: Column) -> DataFrame:
+        return rows.join(starts, "ts_code", "left").where(condition).drop("since")
+
+    logs = (market.bar_fetches("close", "volume"), market.ratio_fetches())
+    return cleaning.pair_fetches(*(only(log, may_differ) for log in logs)).unionByName(only(merged, ~may_differ))
+
+
 def _apply_in_batches(store: Store, rows: DataFrame, handler: BatchHandler, batches: int) -> None:
     """Apply the batches that the store does not have yet. Other rows, or another division of them, start anew."""
     batch = delivery_number([rows], batches)

@@ -93,11 +93,14 @@ class Market:
         wanted = [name for name in BAR_MEASURES if name in ("close", "volume", *measures)]
         return cleaning.clean(self.panel(*wanted), shared=shared)
 
-    def factors(self, *horizons: int) -> DataFrame:
-        """The factor table, ready to be read many times, with the forward returns of the horizons given."""
+    def factors(self, *horizons: int, panel: DataFrame | None = None) -> DataFrame:
+        """The factor table, ready to be read many times, with the forward returns of the horizons given.
+
+        Pass the rows of ``panel``, with close and volume, if they are at hand already.
+        """
         outcomes = [f"forward_{horizon}{suffix}" for horizon in horizons for suffix in ("", "_date")]
         with bounded_tasks(self.spark, self.fetch_count()):
-            rows = factors.with_forward_returns(self.clean(), horizons)
+            rows = factors.with_forward_returns(self.clean() if panel is None else cleaning.clean(panel), horizons)
             return materialize(factors.factor_table(rows, keep=outcomes))
 
     def scores(self, *horizons: int) -> DataFrame:

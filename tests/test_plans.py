@@ -1,23 +1,25 @@
 """The shapes of the physical plans on which the jobs' behaviour at scale depends."""
 
 import re
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from factorloom.models import scenarios
-from factorloom.operators import baskets, commission, diagnostics, factors, fetches
+from factorloom.operators import baskets, cleaning, commission, diagnostics, factors, fetches
 from factorloom.operators.evaluation import Evaluation
 from factorloom.partitioning import GROUP_LIMIT_SETTING, bounded_tasks, lookup_table
-from factorloom.plans import catalog
+from factorloom.plans import catalog, sql
 from factorloom.sources.key_sets import KeySet
 from factorloom.sources.scratch import materialize
 from factorloom.sources.store import Scope, Store
 from factorloom.streaming import handlers
 from factorloom.streaming.replay import replay
+from tests.comparison import assert_same_rows, run_sql
 from tests.frames import values
-from tests.markets import awkward_tables
+from tests.markets import awkward_tables, weekdays, write_market
 from tests.shuffles import shuffled_rows
 
 JOBS = catalog.jobs()
@@ -296,6 +298,36 @@ def test_the_nightly_run_shuffles_each_history_once_to_store_it(cluster_like, sm
     assert [plan_of(rows).count("Exchange") for rows in written if "part" in rows.columns] == [1, 1]
 
 
+def test_the_nightly_run_pairs_only_restated_days_again_and_stores_a_lone_report_once(spark, tmp_path, monkeypatch):
+    # Made-up fetches, and files that take a close away from one stock and restate the ratios of another.
+    keys = [(code, day) for code in range(1, 5) for day in weekdays(date(2025, 5, 1), date(2025, 5, 30))]
+    fetched = [
+        dict(row_id=n, ts_code=str(code), trade_date=day, fetched_at=datetime(2025, 6, 1))
+        for n, (code, day) in enumerate(keys)
+    ]
+    files = {"bars": "日期,股票代码,开盘\n20250529,1,10", "valuation": "trade_date,pe_ttm,pb\n20250530,3,2"}
+    market = write_market(
+        tmp_path / "market",
+        stock_daily=[dict(row, close=10.0 + row["row_id"] ** 2 % 17, volume=1) for row in fetched],
+        valuation=[dict(row, pe_ttm=20.0 + row["row_id"] % 13, pb=2.0) for row in fetched],
+        provider_files=[
+            dict(file_id=n, feed=feed, file_name=f"{n}.csv", fetched_at=datetime(2025, 6, 3), body=body)
+            for n, (feed, body) in enumerate(files.items(), 1)
+        ],
+    )
+    paired, pair_fetches = [], cleaning.pair_fetches
+
+    def counting(*logs):
+        paired.extend(log.count() for log in logs)
+        return pair_fetches(*logs)
+
+    monkeypatch.setattr(cleaning, "pair_fetches", counting)
+    picks = JOBS["roll_strategy_forward"](spark, market, store_dir=str(tmp_path / "store"))
+    assert_same_rows(picks, run_sql(market, sql.statement("roll_strategy_forward")))
+    assert paired == [3, 3]
+    assert Store(spark, str(tmp_path / "store")).read("ratios").where("first_report IS NOT NULL").count() == 1
+
+
 def test_a_merge_labels_its_bars_without_shuffling_the_history(cluster_like, small_market, monkeypatch):
     monkeypatch.setattr("factorloom.sources.key_sets._BROADCAST_KEYS", 0)
     merged = JOBS["merge_landed_bars"](cluster_like, small_market)
