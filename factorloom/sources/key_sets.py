@@ -30,7 +30,11 @@ class KeySet:
     def remove(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys. They may be read twice."""
         possible, others = self.split(rows)
-        return self._join(possible, "left_anti").union(others)
+        return self.remove_by_join(possible).union(others)
+
+    def remove_by_join(self, rows: DataFrame) -> DataFrame:
+        """Like ``remove``, for rows that were narrowed down already: they are read once, but may all be shuffled."""
+        return self._join(rows, "left_anti")
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that may have one of the keys, and those that surely have none."""

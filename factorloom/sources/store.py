@@ -9,20 +9,21 @@ Stored rows are found and hidden through a ``KeySet``, so those that an update l
 """
 
 import json
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factorloom.partitioning import bounded_tasks, group_limit
 from factorloom.sources.filesystem import Location
 from factorloom.sources.key_sets import KeySet
-from factorloom.sources.scratch import new_folder
+from factorloom.sources.scratch import materialize, new_folder
 
 # Ways to partition a store. Labels of the first two sort by time.
 BY_MONTH = "string(trunc(trade_date, 'month'))"
@@ -39,7 +40,7 @@ _MAX_DELTAS = 16
 
 @dataclass(frozen=True)
 class Scope:
-    """The rows of some partitions that pass all ``filters``.
+    """The rows of some partitions that pass all ``filters`` and have one of the ``keys``, if those are given.
 
     A filter is a function that drops rows, or a table with one of whose rows they must agree in its columns.
     ``size`` is the number of changed rows that the scope was made for, if that is known.
@@ -48,21 +49,32 @@ class Scope:
     partitions: list[str]
     filters: Sequence[Filter]
     size: int = 0
+    keys: KeySet | None = None
 
 
 @dataclass(frozen=True)
 class Changes:
-    """The rows that an update inserted, replaced or deleted, and the sorted labels of their partitions."""
+    """The rows that an update inserted, replaced or deleted, and the sorted labels of their partitions.
+
+    ``dates`` has each ``trade_date`` of these rows, as text, with the label of its partition.
+    """
 
     partitions: list[str]
     rows: DataFrame
     count: int = 0
+    dates: Mapping[str, str] = field(default_factory=dict)
 
     def by(self, *columns: str) -> Scope:
         """All that shares these columns with a changed row."""
-        values = self.rows.select(*columns).distinct()
-        # Spark would shuffle the stored rows before it learns how few dates there are.
-        return Scope(self.partitions, [F.broadcast(values) if columns == ("trade_date",) else values], self.count)
+        if columns == ("trade_date",):
+            return Scope(self.partitions, [lambda rows: on_dates(rows, self.dates)], self.count)
+        return Scope(self.partitions, [self.rows.select(*columns).distinct()], self.count)
+
+
+def on_dates(rows: DataFrame, dates: Collection[str]) -> DataFrame:
+    """The rows of some dates. Unlike a join, this lets a scan skip the files that have none of them."""
+    listed = ", ".join(f"DATE '{day}'" for day in dates)
+    return rows.where(f"trade_date IN ({listed})" if dates else "false")
 
 
 class Store:
@@ -110,28 +122,34 @@ class Store:
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or only some of its partitions. The rows stay as they are for the retained updates."""
-        entry = self._state["tables"][table]
-        labels = self.partitions(table) if partitions is None else sorted(entry["folders"].keys() & set(partitions))
-        base = self._scan(StructType.fromJson(entry["schema"]), [entry["folders"][label] for label in labels])
-        if entry.get("deltas", {}).keys().isdisjoint(labels):
-            return base
-        count = sum(self._delta_rows(table, label) for label in labels)
-        standing = KeySet(self._deltas(entry, labels).select(*entry["keys"]), count).remove(base)
-        return standing.union(self._last_changes(entry, labels).where("NOT _deleted").select(base.columns))
+        plain, revised = self._plain_and_revised(table, self.partitions(table) if partitions is None else partitions)
+        if not revised:
+            return self._bases(table, plain)
+        superseded, newer = self._revisions(table, revised)
+        rows = superseded.remove(self._bases(table, revised)).union(newer)
+        return self._bases(table, plain).union(rows) if plain else rows
 
     def select(self, table: str, scope: Scope) -> DataFrame:
         """The rows of a table that lie in a scope."""
-        rows = kept = self.read(table, scope.partitions)
+        rows = kept = self._look_up(table, scope) if scope.keys else self.read(table, scope.partitions)
         for wanted in scope.filters:
             kept = kept.join(wanted, wanted.columns, "left_semi") if isinstance(wanted, DataFrame) else wanted(kept)
         return kept.select(rows.columns)
 
     def scope_of(self, table: str, rows: DataFrame, keys: Sequence[str]) -> Scope:
-        """The partitions of ``rows``, and in those that the table already has, all that shares ``keys`` with a row."""
-        counts = self.partitions_of(rows)
-        stored = [label for label in self.partitions(table) if label in counts]
-        known = rows.where(F.expr(self.partitioning).isin(stored)).select(*keys)
-        return Scope(list(counts), [KeySet(known, sum(map(counts.get, stored))).keep], sum(counts.values()))
+        """The partitions of ``rows``, and in those that the table already has, all that shares ``keys`` with a row.
+
+        The rows are read once, however often the scope is used: the keys to look up are written to scratch.
+        """
+        if not self.partitions(table):
+            counts = self.partitions_of(rows)
+            return Scope(list(counts), [], sum(counts.values()), KeySet(rows.select(*keys).limit(0), 0))
+        is_stored, measured = F.col("part").isin(self.partitions(table)), Observation()
+        labelled = rows.selectExpr(*keys, f"{self.partitioning} AS part").observe(
+            measured, F.expr("collect_set(part) AS labels"), F.expr("count(*) AS size"), F.count_if(is_stored).alias("n")
+        )
+        known = materialize(labelled.where(is_stored).select(*keys))
+        return Scope(sorted(measured.get["labels"]), [], measured.get["size"], KeySet(known, measured.get["n"]))
 
     @contextmanager
     def update(self, batch_id: int | None = None) -> Iterator[None]:
@@ -150,7 +168,7 @@ class Store:
         entry = self._entry(table, rows)
         if not partitions:
             return
-        written = self._write(table, rows, gather=size <= group_limit(self.spark))
+        written, _ = self._write(table, rows, gather=size <= group_limit(self.spark))
         if strays := written.keys() - set(partitions):
             raise ValueError(f"rows for {table} fall outside the partitions being replaced: {sorted(strays)}")
         for part in ("folders", "rows", "deltas"):
@@ -200,6 +218,33 @@ class Store:
             entry.setdefault(part, {})
         return entry
 
+    def _plain_and_revised(self, table: str, partitions: Collection[str]) -> tuple[list[str], list[str]]:
+        """The labels of those of the partitions that have only base rows, and of those that have deltas too."""
+        entry = self._state["tables"][table]
+        labels, with_deltas = entry["folders"].keys() & set(partitions), entry.get("deltas", {}).keys()
+        return sorted(labels - with_deltas), sorted(labels & with_deltas)
+
+    def _bases(self, table: str, labels: Sequence[str]) -> DataFrame:
+        entry = self._state["tables"][table]
+        return self._scan(StructType.fromJson(entry["schema"]), [entry["folders"][label] for label in labels])
+
+    def _revisions(self, table: str, labels: Sequence[str]) -> tuple[KeySet, DataFrame]:
+        """The keys whose base rows the deltas supersede, and the rows that stand in their place."""
+        entry = self._state["tables"][table]
+        count = sum(self._delta_rows(table, label) for label in labels)
+        newer = self._last_changes(entry, labels).where("NOT _deleted")
+        superseded = KeySet(self._deltas(entry, labels).select(*entry["keys"]), count)
+        return superseded, newer.select(StructType.fromJson(entry["schema"]).names)
+
+    def _look_up(self, table: str, scope: Scope) -> DataFrame:
+        """The rows with a scope's keys. These are picked before deltas are applied, so the bases are read once."""
+        plain, revised = self._plain_and_revised(table, scope.partitions)
+        found = scope.keys.keep(self._bases(table, plain + revised))
+        if not revised:
+            return found
+        superseded, newer = self._revisions(table, revised)
+        return superseded.remove_by_join(found).union(scope.keys.keep(newer))
+
     def _delta_rows(self, table: str, label: str) -> int:
         return sum(self._state["tables"].get(table, {}).get("deltas", {}).get(label, {}).values())
 
@@ -216,7 +261,7 @@ class Store:
     def _append(self, table: str, changes: DataFrame, keys: Sequence[str], gather: bool) -> Changes:
         entry = self._entry(table, changes.drop("_deleted"))
         entry["keys"], entry["appended"] = list(keys), entry.get("appended", 0) + 1
-        written = self._write(table, changes.selectExpr("*", f"{entry['appended']}L AS _order"), gather)
+        written, dates = self._write(table, changes.selectExpr("*", f"{entry['appended']}L AS _order"), gather)
         for label, (folder, count) in written.items():
             if label in entry["folders"]:
                 entry["deltas"].setdefault(label, {})[folder] = count
@@ -225,7 +270,7 @@ class Store:
         self._compact(table)
         folders = [folder for folder, _ in written.values()]
         rows = self._scan(StructType.fromJson(entry["schema"]), folders)
-        return Changes(sorted(written), rows, sum(count for _, count in written.values()))
+        return Changes(sorted(written), rows, sum(count for _, count in written.values()), dates)
 
     def _compact(self, table: str) -> None:
         """Fold large deltas into their bases, and merge many small ones into one."""
@@ -234,7 +279,8 @@ class Store:
         if outgrown := [label for label, size in sizes.items() if 2 * size >= entry["rows"].get(label, 0)]:
             self.replace(table, self.read(table, outgrown), outgrown, self._stored_rows(table, outgrown))
         if crowded := [label for label, deltas in entry["deltas"].items() if len(deltas) > _MAX_DELTAS]:
-            for label, (folder, count) in self._write(table, self._last_changes(entry, crowded)).items():
+            written, _ = self._write(table, self._last_changes(entry, crowded))
+            for label, (folder, count) in written.items():
                 entry["deltas"][label] = {folder: count}
 
     def _deltas(self, entry: dict, labels: Sequence[str]) -> DataFrame:
@@ -252,8 +298,10 @@ class Store:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _write(self, table: str, rows: DataFrame, gather: bool = True) -> dict[str, tuple[str, int]]:
-        """Write rows to new folders, and return each partition's folder and row count.
+    def _write(
+        self, table: str, rows: DataFrame, gather: bool = True
+    ) -> tuple[dict[str, tuple[str, int]], dict[str, str]]:
+        """Write rows to new folders, and return each partition's folder and row count, and each date's partition.
 
         To ``gather`` them into a few files per partition takes a shuffle, which pays only if they are few.
         """
@@ -262,8 +310,14 @@ class Store:
         labelled = rows.selectExpr("*", f"{self.partitioning} AS part")
         placed = labelled.hint("rebalance", "part") if gather else labelled
         placed.write.parquet(f"{self.path}/{folder}", partitionBy="part", compression=COMPRESSION)
-        counts = self._scan(labelled.schema, [folder]).groupBy("part").count().collect()
-        return {label: (f"{folder}/part={label}", count) for label, count in counts}
+        day = F.col("trade_date") if "trade_date" in rows.columns else F.lit(None)
+        groups = self._scan(labelled.schema, [folder]).groupBy("part", day.alias("day")).count()
+        counts, dates = Counter(), {}
+        for label, text, count in groups.selectExpr("part", "string(day)", "count").collect():
+            counts[label] += count
+            if text is not None:
+                dates[text] = label
+        return {label: (f"{folder}/part={label}", count) for label, count in counts.items()}, dates
 
     def _folders_in_use(self) -> set[str]:
         tables = self._state["tables"].values()

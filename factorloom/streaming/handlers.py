@@ -72,7 +72,7 @@ def update_matches(store: Store, bars: DataFrame, ratios: DataFrame, within_hour
     fresh = [label for label in touched.partitions if label not in known]
     tables, key = ("bar_fetches", "ratio_fetches"), ["bar_row_id", "valuation_row_id"]
     if known:
-        scope = Scope(known, touched.filters)
+        scope = Scope(known, [], keys=touched.keys)
         fetched = together(store.spark, *(partial(materialize, store.select(table, scope)) for table in tables))
         store.revise("matches", fetches.match_fetches(*fetched, within_hours), key, scope)
     # A partition without matches is matched whole, with nothing to look up or to compare.
@@ -123,7 +123,8 @@ def update_picks(store: Store, bars: DataFrame, ratios: DataFrame, top_n: int =
     dates = update_factors(store, bars, ratios).by("trade_date")
     best = selection.best_stocks(scoring.composite_scores(store.select("factors", dates)), "composite_score", top_n)
     key = ["trade_date", "place"]
-    store.revise("picks", best.select(*key, "ts_code", "composite_score"), key, dates)
+    # However many factors changed, the picks are few. Taken for many, they would be computed twice.
+    store.revise("picks", best.select(*key, "ts_code", "composite_score"), key, Scope(dates.partitions, dates.filters))
 
 
 def update_feed_health(store: Store, bars: DataFrame) -> None:
