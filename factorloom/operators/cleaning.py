Stop computing the same rows twice in stream_daily_picks

Symptom: Each batch decoded both feeds four times, scanned the current rows of its dates twice, and read its rows to clean three times and computed its factor windows twice.
Evidence: For 4.9M fetches the job read 95.6M rows in 229 scans and 245 stages; 19.5M came from the stream's files and 14.5M from the two scans of the current rows.
Fix: Steps that need the same rows share one pass: the batch's needed columns wait on executor disk, one scan yields the ratios and the rows to fill, a large revision writes its rows once and compares only those of stored months, and lookups skip new months. The tests' row counter now passes over skipped stages that Spark has forgotten.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2376 -> 1905 s, shuffle 3.28 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 19.18 -> 10.00 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 10494 -> 8230 s, shuffle 18.85 -> 18.01 GB, spill 0.35 -> 0.46 GB, read 119.54 -> 65.01 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 2545 -> 1817 s, shuffle 3.03 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 16.99 -> 8.86 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -6,7 +6,7 @@ outliers count towards a median, and a filled value can itself be rejected.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.defaults import RATIO_BOUNDS
@@ -55,6 +55,11 @@ def drop_incomplete(panel: DataFrame) -> DataFrame:
     return panel.dropna(subset=list(_REQUIRED))
 
 
+def is_complete() -> Column:
+    """Whether ``drop_incomplete`` keeps a row."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL AND NOT isnan({name})" for name in _REQUIRED))
+
+
 def daily_medians(panel: DataFrame, columns: Sequence[str] = RATIOS) -> DataFrame:
     """The exact median of each column on each date, as ``<column>_median``."""
     return percentiles_by_date(panel, {f"{name}_median": (name, 0.5) for name in columns})

@@ -11,6 +11,7 @@ from contextvars import ContextVar, copy_context
 from urllib.parse import urlsplit
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.sources.filesystem import Location
@@ -86,6 +87,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         Location(spark, folder).delete()
 
 
+@contextmanager
+def computed_once(*tables: DataFrame) -> Iterator[None]:
+    """Keep the tables on the executors' disks until the block ends, unless the caller has cached them already.
+
+    This suits a stream's batch, each use of which decodes all columns of all its feeds. It takes no memory,
+    and what is lost with an executor is read again from the batch's files.
+    """
+    own = [table.persist(StorageLevel.DISK_ONLY) for table in tables if table.storageLevel == StorageLevel.NONE]
+    try:
+        yield
+    finally:
+        for table in own:
+            table.unpersist()
+
+
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop an action's shuffle files as it ends, so that a chain of steps needs the disk of one step.

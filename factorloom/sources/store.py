@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +36,8 @@ Merge = Callable[[DataFrame], DataFrame]
 Filter = DataFrame | Callable[[DataFrame], DataFrame]
 
 _MAX_DELTAS = 16
+# The label of written rows that still have to be compared with stored ones. It is never published.
+_DRAFT = "_draft"
 
 
 @dataclass(frozen=True)
@@ -56,13 +58,23 @@ class Scope:
 class Changes:
     """The rows that an update inserted, replaced or deleted, and the sorted labels of their partitions.
 
-    ``dates`` has each ``trade_date`` of these rows, as text, with the label of its partition.
+    ``dates`` has each ``trade_date`` of these rows, as text, with the label of its partition, and ``folders`` has
+    each label with the path and the number of its rows.
     """
 
     partitions: list[str]
     rows: DataFrame
     count: int = 0
     dates: Mapping[str, str] = field(default_factory=dict)
+    folders: Mapping[str, tuple[str, int]] = field(default_factory=dict)
+
+    def within(self, partitions: Collection[str]) -> "Changes":
+        """The changes of some partitions only, for which the files of the others are not read."""
+        folders = {label: folder for label, folder in self.folders.items() if label in partitions}
+        paths = [path for path, _ in folders.values()]
+        rows = self.rows.sparkSession.read.schema(self.rows.schema).parquet(*paths) if paths else self.rows.limit(0)
+        dates = {day: label for day, label in self.dates.items() if label in folders}
+        return Changes(sorted(folders), rows, sum(count for _, count in folders.values()), dates, folders)
 
     def by(self, *columns: str) -> Scope:
         """All that shares these columns with a changed row."""
@@ -192,20 +204,24 @@ class Store:
     def revise(self, table: str, rows: DataFrame, keys: Sequence[str], scope: Scope) -> Changes:
         """Make ``rows`` the whole content of a scope, writing only what differs. Call inside ``update``.
 
-        In a large scope ``rows`` may be read twice, so that those of new partitions need no shuffle to be compared.
+        ``rows`` are computed once, and in a large scope those of new partitions need no shuffle to be compared.
         """
         gather = scope.size <= group_limit(self.spark)
         fresh = set(scope.partitions).difference(self.partitions(table))
         inserted = rows.selectExpr("*", "false AS _deleted")
         if fresh.issuperset(scope.partitions):
-            changes = inserted
-        elif gather or not fresh:
-            changes = _differences(self.select(table, scope), rows, keys)
-        else:
-            is_fresh = F.expr(self.partitioning).isin(list(fresh)).eqNullSafe(True)
-            revised = _differences(self.select(table, scope), rows.where(~is_fresh), keys)
-            changes = revised.union(inserted.where(is_fresh))
-        return self._append(table, changes, keys, gather)
+            return self._append(table, inserted, keys, gather)
+        if gather or not fresh:
+            return self._append(table, _differences(self.select(table, scope), rows, keys), keys, gather)
+
+        # The rows of new partitions go straight to their place, and the others into a draft beside them.
+        order = self._next_order(table, rows, keys)
+        written, dates = self._write(table, inserted.withColumn("_order", order), gather=False, only=fresh)
+        drafts = [written.pop(_DRAFT)[0]] if _DRAFT in written else []
+        self._own_paths_last_used.update(dict.fromkeys(drafts, self._state["version"]))
+        revised = _differences(self.select(table, scope), self._scan(rows.schema, drafts), keys)
+        deltas, revised_dates = self._write(table, revised.withColumn("_order", order), gather=False)
+        return self._record(table, written | deltas, dates | revised_dates)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned updates, which may be archived once nobody reads them."""
@@ -259,9 +275,18 @@ class Store:
                 self._shuffle_sizes.enter_context(bounded_tasks(session, rows))
 
     def _append(self, table: str, changes: DataFrame, keys: Sequence[str], gather: bool) -> Changes:
-        entry = self._entry(table, changes.drop("_deleted"))
+        order = self._next_order(table, changes.drop("_deleted"), keys)
+        return self._record(table, *self._write(table, changes.withColumn("_order", order), gather))
+
+    def _next_order(self, table: str, rows: DataFrame, keys: Sequence[str]) -> Column:
+        """The ``_order`` that puts a table's next changes after all its earlier ones."""
+        entry = self._entry(table, rows)
         entry["keys"], entry["appended"] = list(keys), entry.get("appended", 0) + 1
-        written, dates = self._write(table, changes.selectExpr("*", f"{entry['appended']}L AS _order"), gather)
+        return F.lit(entry["appended"]).cast("long")
+
+    def _record(self, table: str, written: Mapping[str, tuple[str, int]], dates: Mapping[str, str]) -> Changes:
+        """Make written folders the bases of new partitions, and deltas of the others."""
+        entry = self._state["tables"][table]
         for label, (folder, count) in written.items():
             if label in entry["folders"]:
                 entry["deltas"].setdefault(label, {})[folder] = count
@@ -270,7 +295,8 @@ class Store:
         self._compact(table)
         folders = [folder for folder, _ in written.values()]
         rows = self._scan(StructType.fromJson(entry["schema"]), folders)
-        return Changes(sorted(written), rows, sum(count for _, count in written.values()), dates)
+        paths = {label: (f"{self.path}/{folder}", count) for label, (folder, count) in written.items()}
+        return Changes(sorted(written), rows, sum(count for _, count in written.values()), dates, paths)
 
     def _compact(self, table: str) -> None:
         """Fold large deltas into their bases, and merge many small ones into one."""
@@ -299,15 +325,18 @@ class Store:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _write(
-        self, table: str, rows: DataFrame, gather: bool = True
+        self, table: str, rows: DataFrame, gather: bool = True, only: Collection[str] = ()
     ) -> tuple[dict[str, tuple[str, int]], dict[str, str]]:
         """Write rows to new folders, and return each partition's folder and row count, and each date's partition.
 
         To ``gather`` them into a few files per partition takes a shuffle, which pays only if they are few.
+        If ``only`` names some partitions, the rows of all others go under ``_DRAFT``, and their dates are left out.
         """
         folder = f"{table}/{uuid4().hex}"
         self._own_paths_last_used[folder] = self._state["version"]
         labelled = rows.selectExpr("*", f"{self.partitioning} AS part")
+        if only:
+            labelled = labelled.withColumn("part", F.when(labelled.part.isin(*only), labelled.part).otherwise(_DRAFT))
         placed = labelled.hint("rebalance", "part") if gather else labelled
         placed.write.parquet(f"{self.path}/{folder}", partitionBy="part", compression=COMPRESSION)
         day = F.col("trade_date") if "trade_date" in rows.columns else F.lit(None)
@@ -315,7 +344,7 @@ class Store:
         counts, dates = Counter(), {}
         for label, text, count in groups.selectExpr("part", "string(day)", "count").collect():
             counts[label] += count
-            if text is not None:
+            if text is not None and label != _DRAFT:
                 dates[text] = label
         return {label: (f"{folder}/part={label}", count) for label, count in counts.items()}, dates
 

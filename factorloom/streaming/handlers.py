@@ -17,7 +17,7 @@ from factorloom.operators.ordering import first_rows
 from factorloom.partitioning import lookup_table
 from factorloom.schemas import FETCH_ORDER, LINE_ORDER, PANEL_KEY, RATIOS, SOURCE_ORDER
 from factorloom.sources import provider_files
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import computed_once, materialize
 from factorloom.sources.store import WHOLE, Changes, Scope, Store
 
 # The partitioning that a store for ``update_feed_health`` needs.
@@ -26,6 +26,8 @@ BY_FETCH_MONTH = "string(trunc(date(hour_start), 'month'))"
 # Calendar days within which a stock usually has a clean row. Results do not depend on it.
 _DAYS_PER_ROW = 3
 
+_FACTOR_MEASURES = ("close", "volume")
+
 
 def update_bars(store: Store, bars: DataFrame) -> Changes:
     """Keep 'bars': the latest fetch or landed line of each stock and date."""
@@ -85,7 +87,7 @@ def update_factors(
     store: Store,
     bars: DataFrame,
     ratios: DataFrame,
-    measures: Sequence[str] = ("close", "volume"),
+    measures: Sequence[str] = _FACTOR_MEASURES,
     lookback: int = LOOKBACK,
 ) -> Changes:
     """Keep 'current' and 'clean' with the given bar measures, and 'factors', whose changes are returned.
@@ -95,6 +97,7 @@ def update_factors(
     factors are revised from its first changed row onward. The store must be partitioned by time.
     """
     sides = cleaning.side_by_side(_with_measures(bars, *measures), fetches.normalize(ratios))
+    cleaned_before = store.partitions("clean")
     changed = _revise_clean(store, store.upsert("current", sides, PANEL_KEY, cleaning.current_sides))
 
     first = min(changed.partitions, default=None)
@@ -108,7 +111,9 @@ def update_factors(
     needed = [*PANEL_KEY, "close", "pe_ttm"]
     rows = store.read("clean", later).join(starts, F.expr("ts_code = code"))
     if len(set(later).intersection(store.partitions("factors"))) > 2:
-        rows = _within_reach(rows, lookback)
+        # The rows before a stock's first change were there already, so no new partition has any.
+        history = store.read("clean", set(later).intersection(cleaned_before)).join(starts, F.expr("ts_code = code"))
+        rows = _within_reach(rows, history, lookback)
     rows = rows.selectExpr(*needed, "trade_date >= since AS is_revised")
     if earlier := [label for label in store.partitions("clean") if first and label < first]:
         rows = rows.union(_last_rows(store, stocks[["ts_code"]], earlier, lookback).selectExpr(*needed, "false"))
@@ -120,10 +125,12 @@ def update_factors(
 
 def update_picks(store: Store, bars: DataFrame, ratios: DataFrame, top_n: int = TOP_N) -> None:
     """Keep the tables of ``update_factors``, and 'picks': the best scored stocks of every date."""
-    dates = update_factors(store, bars, ratios).by("trade_date")
+    prices = bars.select(*PANEL_KEY, *_FACTOR_MEASURES, *FETCH_ORDER)
+    with computed_once(prices, ratios):
+        dates = update_factors(store, prices, ratios).by("trade_date")
     best = selection.best_stocks(scoring.composite_scores(store.select("factors", dates)), "composite_score", top_n)
     key = ["trade_date", "place"]
-    # However many factors changed, the picks are few. Taken for many, they would be computed twice.
+    # However many factors changed, the picks are few. Taken for many, they would not be gathered.
     store.revise("picks", best.select(*key, "ts_code", "composite_score"), key, Scope(dates.partitions, dates.filters))
 
 
@@ -168,32 +175,41 @@ def _revise_clean(store: Store, fetched: Changes) -> Changes:
     """Clean the changed rows of 'current', and the other rows of their dates that lack a ratio."""
     panel = cleaning.paired(store.select("current", fetched.by("trade_date")))
     lacks_ratio = F.expr(" OR ".join(f"{name} IS NULL" for name in RATIOS))
-    ratios, lacking = together(
-        store.spark,
-        lambda: materialize(cleaning.drop_incomplete(panel).select("trade_date", *RATIOS)),
-        lambda: materialize(panel.where(lacks_ratio)),
-    )
-    rows = cleaning.paired(fetched.rows).where(~lacks_ratio).union(lacking)
-    clean = cleaning.clean(rows, is_stored=True, shared=True, medians=cleaning.daily_medians(ratios))
-    return store.revise("clean", clean, PANEL_KEY, store.scope_of("clean", rows, PANEL_KEY))
+    # One pass keeps the ratios of all rows, for the medians, and the whole of those rows that a median fills.
+    to_fill = F.when(lacks_ratio, F.struct(*panel.columns)).alias("to_fill")
+    ratios = materialize(panel.select("trade_date", *RATIOS, cleaning.is_complete().alias("is_complete"), to_fill))
+    lacking = materialize(ratios.where(lacks_ratio).select("to_fill.*"))
+    medians = cleaning.daily_medians(ratios.where("is_complete").select("trade_date", *RATIOS))
+
+    def to_clean(changes: Changes) -> DataFrame:
+        return cleaning.paired(changes.rows).where(~lacks_ratio).union(lacking)
+
+    clean = cleaning.clean(to_clean(fetched), is_stored=True, shared=True, medians=medians)
+    # Only a partition that has clean rows already has any to look up.
+    known, scope = fetched.within(store.partitions("clean")), Scope(fetched.partitions, [], fetched.count)
+    if known.partitions:
+        found = store.scope_of("clean", to_clean(known), PANEL_KEY)
+        labels = set(fetched.partitions).difference(known.partitions).union(found.partitions)
+        scope = Scope(sorted(labels), [], fetched.count - known.count + found.keys.count, found.keys)
+    return store.revise("clean", clean, PANEL_KEY, scope)
 
 
 def _note_first_dates(store: Store, stocks: DataFrame) -> None:
     """Keep 'first_dates', which gets a row whenever a stock's clean rows begin earlier than they did."""
     if store.partitions("first_dates"):
         known = store.read("first_dates").selectExpr("ts_code AS code", "trade_date AS since")
-        stocks = stocks.join(known, F.expr("ts_code = code AND since <= trade_date"), "left_anti")
+        stocks = materialize(stocks.join(known, F.expr("ts_code = code AND since <= trade_date"), "left_anti"))
     if not stocks.isEmpty():
         store.upsert("first_dates", stocks, PANEL_KEY, _without_copies)
 
 
-def _within_reach(rows: DataFrame, n: int) -> DataFrame:
-    """Drop the older rows of the stocks that have ``n`` rows shortly before their ``since``, as no lag gets there.
+def _within_reach(rows: DataFrame, history: DataFrame, n: int) -> DataFrame:
+    """Drop the older rows of the stocks with ``n`` rows of ``history`` shortly before ``since``, as no lag gets there.
 
     Otherwise one old correction would have the whole history of every fetched stock shuffled.
     """
     is_old = f"trade_date < date_sub(since, {_DAYS_PER_ROW * n})"
-    recent = rows.where(f"trade_date < since AND NOT {is_old}").groupBy("ts_code").count()
+    recent = history.where(f"trade_date < since AND NOT {is_old}").groupBy("ts_code").count()
     covered = lookup_table(recent.where(f"count >= {n}").selectExpr("ts_code AS covered"), "64 + octet_length(covered)")
     return rows.join(covered, F.expr(f"ts_code = covered AND {is_old}"), "left_anti")
 

@@ -17,4 +17,5 @@ def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
+    # Once a session has run many stages, Spark forgets the skipped ones first. These have read nothing.
+    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))

@@ -1,16 +1,19 @@
 """How often a store and its handlers read their rows, and that odd rows come through the shorter ways."""
 
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 import pytest
+from pyspark import StorageLevel
+from pyspark.sql import functions as F
 
-from factorloom.operators import fetches, scoring
+from factorloom.operators import cleaning, fetches, scoring
 from factorloom.partitioning import GROUP_LIMIT_SETTING
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import computed_once, materialize
 from factorloom.sources.store import WHOLE, Scope, Store
 from factorloom.streaming import handlers
-from tests.frames import values
+from factorloom.streaming.feeds import follow
+from tests.frames import tuples, values
 from tests.scans import rows_read
 
 MAY, JUNE = "2025-05-01", "2025-06-01"
@@ -44,6 +47,25 @@ def applied(store, handler, *batch):
         return handler(store, *batch)
 
 
+def passes_over_a_batch(spark, folder, handler, *feeds):
+    """How often a stream reads the files of a batch for a handler."""
+    for feed in feeds:
+        month(spark, MAY, 500).write.parquet(str(folder / feed))
+    query = follow({feed: str(folder / feed) for feed in feeds}, Store(spark), handler)
+    query.awaitTermination()
+    return sum(progress.numInputRows for progress in query.recentProgress) / (500 * len(feeds))
+
+
+def odd_fetches(spark, hour: int, *rows):
+    """Made-up fetches of 2 June, made in one hour: row_id, code, close and pe_ttm."""
+    table = spark.createDataFrame(
+        [(*row, date(2025, 6, 2), datetime(2025, 6, 2, hour)) for row in rows],
+        "row_id long, ts_code string, close double, pe_ttm double, trade_date date, fetched_at timestamp_ntz",
+    )
+    table = materialize(table.coalesce(1).selectExpr("*", "1L AS volume", "close AS pct_change", "2D AS pb"))
+    return table.drop("pe_ttm", "pb"), table.drop("close", "volume", "pct_change")
+
+
 @pytest.fixture(scope="module")
 def corrected(session):
     """A store with 2,000 bars in May, 100 of them corrected, and 2,000 in June, and its last changes."""
@@ -109,3 +131,69 @@ def test_null_keys_copies_and_empty_batches_pass_through_lookups(either_spark):
     assert found == [(0, 4), (1, 3), (2, 3), (3, 2), (None, 3)]
     assert store.read("t").count() == 21
     assert store.select("t", changes.by("trade_date")).count() == 20
+
+
+def test_the_changes_of_some_partitions_are_read_without_the_others(session, corrected):
+    changes = corrected[1].within([MAY, "2025-07-01"])
+    assert (changes.partitions, changes.count, set(changes.dates.values())) == ([MAY], 100, {MAY})
+    assert rows_read(session, changes.rows.collect) == 100
+    assert changes.within([JUNE]).rows.isEmpty()
+
+
+def test_a_failed_batch_is_released_and_a_cache_of_the_caller_is_not(session):
+    batch, cached = session.range(7), session.range(8).cache()
+    with pytest.raises(ZeroDivisionError), computed_once(batch, cached):
+        assert batch.storageLevel == StorageLevel.DISK_ONLY
+        raise ZeroDivisionError
+    assert batch.storageLevel == StorageLevel.NONE
+    assert cached.storageLevel.useMemory
+    cached.unpersist()
+
+
+def test_picks_read_a_batch_once_for_each_feed(session, tmp_path):
+    assert passes_over_a_batch(session, tmp_path, handlers.update_picks, "stock_daily", "valuation") == 2
+
+
+def test_cleaning_scans_a_new_month_once_for_its_medians_and_once_to_clean_it(session):
+    store, rows = Store(session), month(session, MAY, 1000)
+    sides = cleaning.side_by_side(rows.drop("pe_ttm", "pb"), rows.drop("close", "volume", "pct_change"))
+    with store.update():
+        fetched = store.upsert("current", sides, ["ts_code", "trade_date"], cleaning.current_sides)
+        # Besides, the narrow copy of the ratios is read three times, and the store counts the rows that it wrote.
+        assert rows_read(session, lambda: handlers._revise_clean(store, fetched)) < (2 + 3 + 1) * 1000 + 100
+    assert store.read("clean").count() == 1000
+
+
+def test_odd_rows_are_cleaned_again_when_a_late_row_moves_their_median(spark):
+    store = Store(spark)
+
+    def cleaned(hour, *rows):
+        applied(store, handlers.update_picks, *odd_fetches(spark, hour, *rows))
+        return tuples(store.read("clean"), "ts_code", "pe_ttm")
+
+    first = [(1, "1", 5.0, 10.0), (1, "1", 5.0, 10.0), (2, None, 5.0, 30.0), (3, "3", 5.0, None), (4, "4", 5.0, None)]
+    filled = cleaned(9, *first, (5, "5", float("nan"), 50.0))
+    assert filled == [(None, 30), ("000001", 10), ("000003", 20), ("000004", 20)]
+    revised = cleaned(10, (6, "1", 5.0, 40.0), (7, "4", None, None))
+    assert revised == [(None, 30), ("000001", 40), ("000003", 35)]
+    assert cleaned(11) == revised
+
+
+@pytest.mark.parametrize("kept_in_may", [0, 8])
+def test_a_large_revision_of_old_and_new_months_computes_its_rows_once(session, kept_in_may):
+    store, computed = Store(session), session.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(number):
+        computed.add(1)
+        return number
+
+    rows = session.range(0, 200, 1, 2).selectExpr(
+        "nullif(id, 9) AS key", f"DATE '{JUNE}' - int(id < 10) AS trade_date", "id AS x"
+    )
+    applied(store, Store.revise, "t", rows.where("x < 10"), ["key"], Scope([MAY], []))
+    wanted, scope = rows.where(f"x >= {10 - kept_in_may}"), Scope([MAY, JUNE], [], 200)
+    changes = applied(store, Store.revise, "t", wanted.withColumn("x", counted("x")), ["key"], scope)
+    assert computed.value == 190 + kept_in_may
+    assert (changes.count, changes.dates) == (200 - kept_in_may, {"2025-05-31": MAY, JUNE: JUNE})
+    assert tuples(Store(session, store.path).read("t"), *rows.columns) == tuples(wanted, *rows.columns)
