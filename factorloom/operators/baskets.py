@@ -87,12 +87,12 @@ def crowded_stocks(targets: DataFrame, min_share: float = 0.002) -> DataFrame:
     return crowded.selectExpr("trade_date AS month_start", "ts_code", "total_picks", "picks")
 
 
-def basket_moves(standing: DataFrame, bars: DataFrame) -> DataFrame:
+def basket_moves(standing: DataFrame, bars: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """On every date of the current ``bars``, the weighted ``pct_change`` of the last basket before that date.
 
-    ``standing`` is the result of ``standing_targets``.
+    ``standing`` is the result of ``standing_targets``. Given a ``calendar`` of their dates, the bars are read once.
     """
-    spans = standing.withColumn("dates", all_dates(bars)).withColumns(
+    spans = standing.withColumn("dates", all_dates(bars if calendar is None else calendar)).withColumns(
         {"skipped": dates_through("dates", "trade_date"), "reached": dates_through("dates", "next_date")}
     )
     in_force = "slice(dates, skipped + 1, coalesce(reached, size(dates)) - skipped)"

@@ -27,6 +27,10 @@ class KeySet:
         """The rows that have one of the keys."""
         return self._join(self.split(rows)[0], "left_semi")
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Like ``keep``, but without any shuffle of the rows. Some other keys may pass too, always the same ones."""
+        return self.keep(rows) if self._is_small() else self.split(rows)[0]
+
     def remove(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys. They may be read twice."""
         possible, others = self.split(rows)

@@ -76,6 +76,11 @@ class Changes:
         dates = {day: label for day, label in self.dates.items() if label in folders}
         return Changes(sorted(folders), rows, sum(count for _, count in folders.values()), dates, folders)
 
+    def calendar(self) -> DataFrame:
+        """One row for each changed ``trade_date``, for which no file is read."""
+        days = F.lit(list(self.dates)).cast("array<date>")
+        return self.rows.sparkSession.range(1, numPartitions=1).select(F.explode(days).alias("trade_date"))
+
     def by(self, *columns: str) -> Scope:
         """All that shares these columns with a changed row."""
         if columns == ("trade_date",):

@@ -7,16 +7,18 @@ come. Pass one to ``feeds.follow``, or call it inside ``Store.update`` for a sch
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from factorloom.concurrency import together
 from factorloom.defaults import LOOKBACK, TOP_N
 from factorloom.operators import baskets, cleaning, factors, fetches, scoring, selection
+from factorloom.operators.calendars import date_bounds
 from factorloom.operators.ordering import first_rows
 from factorloom.partitioning import lookup_table
 from factorloom.schemas import FETCH_ORDER, LINE_ORDER, PANEL_KEY, RATIOS, SOURCE_ORDER
 from factorloom.sources import provider_files
+from factorloom.sources.key_sets import KeySet
 from factorloom.sources.scratch import computed_once, materialize
 from factorloom.sources.store import WHOLE, Changes, Scope, Store
 
@@ -164,11 +166,29 @@ def update_feed_health(store: Store, bars: DataFrame) -> None:
 
 def update_basket_moves(store: Store, bars: DataFrame, standing: DataFrame) -> None:
     """Keep 'moves': each portfolio's indicative daily move. ``standing`` is ``baskets.standing_targets``."""
-    changed = store.upsert("bars", _with_measures(bars, "pct_change"), PANEL_KEY, fetches.latest)
-    holding = standing.join(changed.rows.select("ts_code").distinct(), "ts_code", "left_semi")
-    dates, holders = changed.by("trade_date"), materialize(holding.select("portfolio_id").distinct())
-    moves = baskets.basket_moves(standing.join(holders, "portfolio_id", "left_semi"), store.select("bars", dates))
-    store.revise("moves", moves, baskets.BASKET_KEY, Scope(dates.partitions, [*dates.filters, holders]))
+    fetched, stored = _with_measures(bars, "pct_change"), store.partitions("bars")
+    with computed_once(fetched):
+        changed = store.upsert("bars", fetched, PANEL_KEY, fetches.latest)
+    dates, known = changed.by("trade_date"), changed.within(stored)
+    filters = dates.filters
+    # Without this, one old correction would have the past moves of every portfolio computed again.
+    if known.partitions:
+        touched = _touched_baskets(standing, known, changed.within(set(changed.partitions).difference(stored)))
+        standing = touched.narrow(standing.selectExpr("*", "trade_date AS signal_date")).drop("signal_date")
+        filters = [*filters, touched.narrow]
+    moves = baskets.basket_moves(standing, store.select("bars", dates), changed.calendar())
+    store.revise("moves", moves, baskets.BASKET_KEY, Scope(dates.partitions, filters))
+
+
+def _touched_baskets(standing: DataFrame, known: Changes, fresh: Changes) -> KeySet:
+    """The baskets in force while one of their stocks has changes in ``known`` partitions, or during ``fresh`` ones."""
+    stocks = known.rows.groupBy("ts_code").agg(F.expr("min(trade_date) AS since"), F.expr("max(trade_date) AS until"))
+    lines = standing.join(stocks, "ts_code", "left").crossJoin(F.broadcast(date_bounds(fresh.calendar())))
+    begun = lines.where("trade_date < greatest(until, last_date)")
+    in_force = begun.where("next_date IS NULL OR next_date >= least(since, first_date)")
+    touched, measured = in_force.selectExpr("portfolio_id", "trade_date AS signal_date"), Observation()
+    keys = materialize(touched.distinct().observe(measured, F.expr("count(*) AS baskets")))
+    return KeySet(keys, measured.get["baskets"])
 
 
 def _revise_clean(store: Store, fetched: Changes) -> Changes:

@@ -7,7 +7,7 @@ import pytest
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
-from factorloom.operators import cleaning, fetches, scoring
+from factorloom.operators import baskets, cleaning, fetches, scoring
 from factorloom.partitioning import GROUP_LIMIT_SETTING
 from factorloom.sources.scratch import computed_once, materialize
 from factorloom.sources.store import WHOLE, Scope, Store
@@ -197,3 +197,59 @@ def test_a_large_revision_of_old_and_new_months_computes_its_rows_once(session,
     assert computed.value == 190 + kept_in_may
     assert (changes.count, changes.dates) == (200 - kept_in_may, {"2025-05-31": MAY, JUNE: JUNE})
     assert tuples(Store(session, store.path).read("t"), *rows.columns) == tuples(wanted, *rows.columns)
+
+
+def standing_baskets(spark):
+    """Made-up portfolios 0 to 39 of one stock each, with the same number, and baskets on 30 April, 10 and 20 May."""
+    targets = spark.range(0, 120, 1, 2).selectExpr(
+        "id DIV 3 AS portfolio_id",
+        "DATE '2025-04-30' + int(id % 3 * 10) AS trade_date",
+        "lpad(portfolio_id, 6, '0') AS ts_code",
+        "0.5D AS weight",
+    )
+    return materialize(baskets.standing_targets(targets))
+
+
+def test_moves_read_a_batch_once(session, tmp_path):
+    handler = partial(handlers.update_basket_moves, standing=standing_baskets(session))
+    assert passes_over_a_batch(session, tmp_path, handler, "stock_daily") == 1
+
+
+def test_moves_do_not_scan_the_bars_for_their_dates(session, corrected):
+    june = corrected[1].within([JUNE])
+    moves = baskets.basket_moves(standing_baskets(session), june.rows, june.calendar())
+    assert rows_read(session, moves.collect) < 2000 + 200
+    assert moves.count() == 40 * 25
+
+
+def test_an_old_correction_revises_only_the_baskets_that_hold_its_stock(either_spark, monkeypatch):
+    store, standing = Store(either_spark), standing_baskets(either_spark)
+    lines, basket_moves = [], baskets.basket_moves
+
+    def counting(held, *arguments):
+        lines.append(held.count())
+        return basket_moves(held, *arguments)
+
+    monkeypatch.setattr(baskets, "basket_moves", counting)
+    # Stock 0 is corrected from the last day of its first basket on, and stock 1 loses those days' quotes.
+    corrections = month(either_spark, MAY, 50, 2).where("day(trade_date) >= 10")
+    corrections = corrections.withColumn("pct_change", F.expr("IF(ts_code = '000000', pct_change, NULL)"))
+    for batch in (month(either_spark, MAY, 1000), corrections.union(month(either_spark, JUNE, 1000))):
+        applied(store, handlers.update_basket_moves, batch, standing)
+    assert lines[1] < 50
+    assert store.read("moves").count() == 2000 - 16
+    assert sorted(store.read("moves").collect()) == sorted(basket_moves(standing, store.read("bars")).collect())
+
+
+def test_moves_take_null_codes_copies_unheld_stocks_and_empty_batches(spark):
+    store, standing = Store(spark), standing_baskets(spark)
+
+    def moved(hour, *rows):
+        applied(store, handlers.update_basket_moves, odd_fetches(spark, hour, *rows)[0], standing)
+        return tuples(store.read("moves"), "portfolio_id", "quoted_stocks", "move_pct")
+
+    assert moved(8) == []
+    first = [(1, "1", 4.0, None), (1, "1", 4.0, None), (2, None, 6.0, None), (3, "3", float("inf"), None)]
+    assert moved(9, *first) == [(1, 1, 2)]
+    assert moved(10, (4, None, 8.0, None), (5, "99", 8.0, None)) == moved(11) == [(1, 1, 2)]
+    assert moved(12, (6, "1", None, None), (7, "3", 8.0, None)) == [(3, 1, 4)]
