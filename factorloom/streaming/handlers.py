Stop rereading new fetches in stream_bar_valuation_match

Symptom: Only to learn which months a batch touches, the job decoded both feeds twice more and then scanned every fetch that it had just stored.
Evidence: For 4.9M fetches the job read 68.3M rows in 125 scans; 19.5M came from the stream's files and 4.9M from the scan for touched keys, of which 0.2M were needed.
Fix: Each feed's needed columns wait on executor disk during its upsert, the touched months come from the upserts, and keys are read only for months that have matches already.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1763 -> 1520 s, shuffle 3.62 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 11.43 -> 6.54 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6360 -> 6387 s, shuffle 23.37 -> 23.24 GB, spill 0.00 -> 0.00 GB, read 68.00 -> 39.40 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1800 -> 2349 s, shuffle 3.88 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 11.37 -> 6.41 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -66,23 +66,27 @@ def update_quotes(store: Store, bars: DataFrame) -> None:
 
 def update_matches(store: Store, bars: DataFrame, ratios: DataFrame, within_hours: int = 24) -> None:
     """Keep 'matches' of bar and ratio fetches. A lone bar shows at once and is revised if its ratios come."""
-    by_bars, by_ratios = together(
-        store.spark,
-        lambda: store.upsert("bar_fetches", _with_measures(bars, "close"), ["row_id"], _without_copies),
-        lambda: store.upsert("ratio_fetches", fetches.normalize(ratios), ["row_id"], _without_copies),
-    )
-    touched = store.scope_of("matches", by_bars.rows[[*PANEL_KEY]].union(by_ratios.rows[[*PANEL_KEY]]), PANEL_KEY)
-    known = [label for label in touched.partitions if label in store.partitions("matches")]
-    fresh = [label for label in touched.partitions if label not in known]
+    bars, ratios = _with_measures(bars, "close"), fetches.normalize(ratios)
+    with computed_once(bars, ratios):
+        by_bars, by_ratios = together(
+            store.spark,
+            lambda: store.upsert("bar_fetches", bars, ["row_id"], _without_copies),
+            lambda: store.upsert("ratio_fetches", ratios, ["row_id"], _without_copies),
+        )
+    touched = sorted({*by_bars.partitions, *by_ratios.partitions})
+    known = [label for label in touched if label in store.partitions("matches")]
+    fresh = [label for label in touched if label not in known]
     tables, key = ("bar_fetches", "ratio_fetches"), ["bar_row_id", "valuation_row_id"]
     if known:
-        scope = Scope(known, [], keys=touched.keys)
+        changed = by_bars.within(known).rows[[*PANEL_KEY]].union(by_ratios.within(known).rows[[*PANEL_KEY]])
+        scope = Scope(known, [], keys=store.scope_of("matches", changed, PANEL_KEY).keys)
         fetched = together(store.spark, *(partial(materialize, store.select(table, scope)) for table in tables))
         store.revise("matches", fetches.match_fetches(*fetched, within_hours), key, scope)
     # A partition without matches is matched whole, with nothing to look up or to compare.
     if fresh or not known:
+        scope = Scope(fresh, [], by_bars.count + by_ratios.count)
         fetched = [store.read(table, fresh) for table in tables]
-        store.revise("matches", fetches.match_fetches(*fetched, within_hours), key, Scope(fresh, [], touched.size))
+        store.revise("matches", fetches.match_fetches(*fetched, within_hours), key, scope)
 
 
 def update_factors(

@@ -253,3 +253,38 @@ def test_moves_take_null_codes_copies_unheld_stocks_and_empty_batches(spark):
     assert moved(9, *first) == [(1, 1, 2)]
     assert moved(10, (4, None, 8.0, None), (5, "99", 8.0, None)) == moved(11) == [(1, 1, 2)]
     assert moved(12, (6, "1", None, None), (7, "3", 8.0, None)) == [(3, 1, 4)]
+
+
+def test_matches_read_a_batch_once_for_each_feed(session, tmp_path):
+    assert passes_over_a_batch(session, tmp_path, handlers.update_matches, "stock_daily", "valuation") == 2
+
+
+def test_matches_take_their_keys_to_look_up_from_stored_months_only(session, monkeypatch):
+    store, scanned = Store(session), []
+    scope_of = store.scope_of
+
+    def counting(table, rows, keys):
+        if table == "matches":
+            scanned.append(rows_read(session, rows.collect))
+        return scope_of(table, rows, keys)
+
+    monkeypatch.setattr(store, "scope_of", counting)
+    for rows in (month(session, MAY, 500), month(session, MAY, 10, 2).union(month(session, JUNE, 500))):
+        applied(store, handlers.update_matches, rows, rows.drop("close", "volume", "pct_change"))
+    assert scanned == [2 * 10]
+    assert store.read("matches").count() == 1000 + 3 * 10
+
+
+def test_matches_take_null_codes_copies_late_ratios_and_empty_batches(spark):
+    store = Store(spark)
+
+    def matched(hour, bars, ratios):
+        batch = odd_fetches(spark, hour, *bars)[0], odd_fetches(spark, hour, *ratios)[1]
+        applied(store, handlers.update_matches, *batch)
+        return tuples(store.read("matches"), "bar_row_id", "valuation_row_id", "close")
+
+    assert matched(8, [], []) == []
+    bars = [(1, "1", 4.0, None), (1, "1", 4.0, None), (2, None, 6.0, None), (3, "3", float("nan"), None)]
+    assert matched(9, bars, [(7, None, None, 9.0)]) == [(1, None, 4), (2, None, 6), (3, None, None)]
+    late = [(8, "000001", None, 9.0), (8, "000001", None, 9.0), (9, None, None, 9.0)]
+    assert matched(10, bars[:1], late) == matched(11, [], []) == [(1, 8, 4), (2, None, 6), (3, None, None)]
